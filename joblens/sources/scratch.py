@@ -1,0 +1,55 @@
+"""Scratch space that every executor can reach and that survives the loss of any of them."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, below ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on one machine gets a temporary folder and a cluster an error.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="joblens-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Rows saved in the shared folder, and how many of them were counted."""
+
+    rows: DataFrame
+    count: int
+
+
+def snapshot(rows: DataFrame, counted: str = "true") -> Snapshot:
+    """Cut the lineage of ``rows``, counting those that meet the SQL condition ``counted``.
+
+    A written table, unlike a checkpoint, has a true size, so Spark broadcasts it only while it is
+    small, and size estimates do not compound from one iteration of a loop to the next.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "snapshot")
+    observation = Observation()
+    rows.observe(observation, F.expr(f"count_if({counted}) AS count")).write.parquet(folder)
+    return Snapshot(spark.read.schema(rows.schema).parquet(folder), observation.get["count"])
