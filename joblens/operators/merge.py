@@ -37,15 +37,17 @@ def upsert(
     as equal. Rows are reduced per key before the shuffle.
     """
     rows = _both(stored, incoming)
-    columns = rows.drop("_incoming").columns
-    replaced = [column for column in columns if column not in (*key, *preserve)]
-    winners = [F.max_by(F.struct(*replaced), F.struct("_incoming", *order)).alias("_replaced")]
-    if preserve:
-        stored_last = F.struct(F.expr("NOT _incoming"), *order)
-        winners.append(F.max_by(F.struct(*preserve), stored_last).alias("_preserved"))
-    merged = rows.groupBy(*key).agg(*winners)
-    expanded = (f"{winner}.*" for winner in merged.columns[len(key) :])
-    return merged.select(*key, *expanded).select(*columns)
+    last_first = [F.desc(column) for column in order]
+    merged = first_per_key(rows, key, F.desc("_incoming"), *last_first).drop("_incoming")
+    if not preserve:
+        return merged
+    kept = first_per_key(rows, key, "_incoming", *last_first).selectExpr(
+        *(f"{column} AS _kept_{column}" for column in (*key, *preserve))
+    )
+    same_key = " AND ".join(f"{column} <=> _kept_{column}" for column in key)
+    return merged.join(kept, F.expr(same_key)).selectExpr(
+        *(f"_kept_{c} AS {c}" if c in preserve else c for c in merged.columns)
+    )
 
 
 def insert_missing(

@@ -50,7 +50,7 @@ def _unescape(field: Column) -> Column:
 
 
 def _fields(record: Column | str) -> Column:
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.transform(raw, _unescape)
 
 
