@@ -9,7 +9,7 @@ from joblens.ingest.upkeep import registered_jobs
 from joblens.operators import graph
 from joblens.operators.merge import delete_matching, keep_matching, mark_matching, union_all
 from joblens.operators.windows import latest_per_key
-from joblens.sources.scratch import snapshot
+from joblens.operators.snapshots import snapshot
 from joblens.tables import COMPONENT, JOB, JOB_CALLER
 
 _IS_CALL = f"aud_componentname = '{JOB_CALLER}' AND aud_nameelementnode = 'PROCESS'"
@@ -19,10 +19,18 @@ def _node(name: str = "namejob", kind: str = "'job'") -> str:
     return f"named_struct('nameproject', nameproject, 'kind', {kind}, 'name', {name})"
 
 
+def _edges(rows: DataFrame, source: str, target: str) -> DataFrame:
+    return rows.selectExpr("nameproject AS scope", f"{source} AS source", f"{target} AS target")
+
+
+def _start(jobs: DataFrame) -> DataFrame:
+    return jobs.selectExpr("nameproject AS scope", f"{_node()} AS node")
+
+
 def call_edges(parameters: DataFrame) -> DataFrame:
     """An edge from caller to callee for every stored call, old and switched-off ones included."""
     calls = parameters.where(f"{_IS_CALL} AND aud_valueelementnode IS NOT NULL")
-    return calls.selectExpr(f"{_node()} AS source", f"{_node('aud_valueelementnode')} AS target")
+    return _edges(calls, _node(), _node("aud_valueelementnode"))
 
 
 def scheduled_jobs(executions: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def depth_from_schedule(
     parameters: DataFrame, executions: DataFrame, registry: DataFrame
 ) -> DataFrame:
     """Each registered job's least level below the schedule; a job that has none ``is_dead``."""
-    reached = graph.reachable(_nodes(scheduled_jobs(executions)), call_edges(parameters))
+    reached = graph.reachable(_start(scheduled_jobs(executions)), call_edges(parameters))
     jobs = _nodes(registered_jobs(registry).dropna()).distinct()
     return jobs.join(reached, "node", "left").selectExpr(
         "node.nameproject AS project_name",
@@ -75,7 +83,7 @@ def depth_from_schedule(
 
 def _with_group_facts(members: DataFrame, name: str, size: str) -> DataFrame:
     """Add the least job name and the size of each group; a job without a label stands alone."""
-    members = snapshot(members.withColumn("label", F.coalesce("label", "node"))).rows
+    members = snapshot(members.withColumn("label", F.coalesce("label", F.to_json("node")))).rows
     groups = members.groupBy("label").agg(
         F.expr(f"min(node.name) AS {name}"), F.expr(f"count(*) AS {size}")
     )
@@ -109,19 +117,20 @@ def change_impact(parameters: DataFrame, changed: DataFrame) -> DataFrame:
 
     Datasets are nodes of the search, so their writers are never paired with their readers.
     """
-    callers = call_edges(parameters).selectExpr("target AS via", "source AS node")
-    access = component_datasets(parameters).selectExpr(
-        f"{_node('dataset', 'dataset_kind')} AS via", f"{_node()} AS node", "reads"
+    job, dataset = _node(), _node("dataset", "dataset_kind")
+    by_data = _edges(
+        component_datasets(parameters),
+        f"if(reads, {dataset}, {job})",
+        f"if(reads, {job}, {dataset})",
     )
-    # A caller depends on a job in the same way as a reader depends on a dataset.
-    links = snapshot(access.union(callers.selectExpr("*", "true")).distinct()).rows
-
-    def advance(jobs: DataFrame) -> DataFrame:
-        written = links.where("NOT reads").join(jobs, "node", "left_semi").select("via")
-        return keep_matching(links.where("reads"), written.union(jobs))
-
-    return graph.breadth_first(_nodes(changed), advance).selectExpr(
-        "node.nameproject", "node.name AS namejob", "distance"
+    # A call gets a node in the middle as well, so that every effect is two edges long.
+    calls = parameters.where(f"{_IS_CALL} AND aud_valueelementnode IS NOT NULL")
+    callee, call = _node("aud_valueelementnode"), _node("aud_valueelementnode", "'call'")
+    edges = union_all(by_data, _edges(calls, callee, call), _edges(calls, call, job))
+    return (
+        graph.reachable(_start(changed), edges)
+        .where("distance % 2 = 0")
+        .selectExpr("node.nameproject", "node.name AS namejob", "int(distance DIV 2) AS distance")
     )
 
 

@@ -59,46 +59,34 @@ class Load:
 
 
 PARAMETERS = Load(tables.PARAMETERS, nodes.parameters, ("parameters",))
-NODES = Load(tables.NODES, nodes.placements, ("parameters",), drop_inactive=True)
+NODES = Load(tables.NODES, nodes.placements, ("nodes",), drop_inactive=True)
 PARAMETER_CELLS = Load(
     tables.PARAMETER_CELLS, nodes.parameter_cells, ("cells",), drop_inactive=True
 )
-SCHEMA_COLUMNS = Load(
-    tables.SCHEMA_COLUMNS, nodes.schema_columns, ("parameters", "columns"), drop_inactive=True
-)
+SCHEMA_COLUMNS = Load(tables.SCHEMA_COLUMNS, nodes.schema_columns, ("columns",), drop_inactive=True)
 LIBRARIES = Load(tables.LIBRARIES, nodes.libraries, ("parameters",))
 CHILD_JOB_CALLS = Load(tables.CHILD_JOB_CALLS, nodes.child_job_calls, ("parameters",))
 JOBLETS = Load(tables.JOBLETS, nodes.joblets, ("parameters",), drop_inactive=True)
 
-MAPPER_INPUTS = Load(
-    tables.MAPPER_INPUTS, mappers.inputs, ("parameters", "inputs"), drop_inactive=True
-)
-MAPPER_OUTPUTS = Load(
-    tables.MAPPER_OUTPUTS, mappers.outputs, ("parameters", "outputs"), drop_inactive=True
-)
+MAPPER_INPUTS = Load(tables.MAPPER_INPUTS, mappers.inputs, ("inputs",), drop_inactive=True)
+MAPPER_OUTPUTS = Load(tables.MAPPER_OUTPUTS, mappers.outputs, ("outputs",), drop_inactive=True)
 MAPPER_VARIABLES = Load(
-    tables.MAPPER_VARIABLES,
-    mappers.variables,
-    ("parameters", "windows", "variables"),
-    drop_inactive=True,
+    tables.MAPPER_VARIABLES, mappers.variables, ("windows", "variables"), drop_inactive=True
 )
 XML_MAPPER_INPUTS = Load(
     tables.XML_MAPPER_INPUTS,
     mappers.xml_inputs,
-    ("parameters", "input_roots"),
+    ("input_roots",),
     preserve=("exec_date",),
     drop_inactive=True,
 )
 XML_MAPPER_OUTPUTS = Load(
-    tables.XML_MAPPER_OUTPUTS,
-    mappers.xml_outputs,
-    ("parameters", "output_nodes"),
-    drop_inactive=True,
+    tables.XML_MAPPER_OUTPUTS, mappers.xml_outputs, ("output_nodes",), drop_inactive=True
 )
 XML_MAPPER_VARIABLES = Load(
     tables.XML_MAPPER_VARIABLES,
     mappers.xml_variables,
-    ("parameters", "windows", "variables"),
+    ("windows", "variables"),
     mode=Mode.APPEND,
     drop_inactive=True,
 )

@@ -15,10 +15,6 @@ from joblens.tables import JOB
 
 ORIGIN = ("file_path", "position")
 
-ACTIVE_NODES = """filter(nodes, n -> NOT exists(
-    n.parameters, p -> p.field <=> 'CHECK' AND p.name <=> 'ACTIVATE' AND p.value <=> 'false'))"""
-_OWN_COMPONENT = """try_element_at(
-    filter(node_parameters, p -> p.field = 'TEXT' AND p.name = 'UNIQUE_NAME'), -1).value"""
 _NAMES_COMPONENT = "parameter_field = 'TEXT' AND parameter_name = 'UNIQUE_NAME'"
 
 
@@ -43,11 +39,9 @@ def elements(documents: DataFrame, part: str, prefix: str, *per_file: str) -> Da
 
 
 def active_nodes(documents: DataFrame, node_type: str | None = None) -> DataFrame:
-    """The nodes that are not switched off; ``component`` is the last name each gives itself."""
-    nodes = elements(documents.withColumn("nodes", F.expr(ACTIVE_NODES)), "nodes", "node")
-    if node_type is not None:
-        nodes = nodes.where(f"node_componentName = '{node_type}'")
-    return nodes.selectExpr("*", f"{_OWN_COMPONENT} AS component")
+    """One row per node, or per node of one type; ``component`` is the node's own name."""
+    nodes = elements(documents, "nodes", "node").withColumnRenamed("node_component", "component")
+    return nodes.where(f"node_componentName = '{node_type}'") if node_type else nodes
 
 
 def carried_parameters(nodes: DataFrame, wanted: str = "true") -> DataFrame:

@@ -16,11 +16,11 @@ from joblens.analysis.datasets import DATASET, component_datasets
 from joblens.ingest.upkeep import is_off_switch
 from joblens.lineage.aggregates import aggregation_lineage
 from joblens.lineage.mappers import MAPPER, OUTPUT, VARIABLE, Mappers
-from joblens.lineage.transitive import computation_steps
+from joblens.lineage.transitive import JOB_SCOPE, computation_steps
 from joblens.operators.graph import reachable
 from joblens.operators.merge import delete_matching, mark_matching, union_all
 from joblens.operators.windows import latest_per_key
-from joblens.sources.scratch import snapshot
+from joblens.operators.snapshots import snapshot
 from joblens.tables import COMPONENT, JOB, PLAIN_MAPPER, XML_MAPPER
 
 _SCHEMA_PORT = "''"
@@ -71,7 +71,9 @@ def _mapper_edges(mappers: Mappers, flows: DataFrame) -> DataFrame:
     return (
         steps.join(inlets, [*MAPPER, "field_table", "is_input"], "left")
         .where("sender IS NOT NULL OR NOT is_input")
-        .selectExpr(f"{computed} AS source", f"if(is_input, {received}, {variable}) AS target")
+        .selectExpr(
+            JOB_SCOPE, f"{computed} AS source", f"if(is_input, {received}, {variable}) AS target"
+        )
     )
 
 
@@ -86,6 +88,7 @@ def _other_edges(columns: DataFrame, cells: DataFrame, flows: DataFrame) -> Data
         .distinct()
         .join(flows, list(MAPPER))
         .selectExpr(
+            JOB_SCOPE,
             f"{_column_at('component', _SCHEMA_PORT, 'output_column')} AS source",
             f"{_column_at('sender', 'sender_port', 'input_column')} AS target",
         )
@@ -96,8 +99,13 @@ def _sources_within_jobs(ends: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``written`` column with the stored columns it ``fills`` and ``reads``, if any."""
     written = ends.where("NOT reads").selectExpr("node AS written", "stored AS fills")
     read = ends.where("reads").selectExpr("node", "stored AS reads")
-    found = reachable(written.selectExpr("written", "written AS node"), edges).join(read, "node")
-    return written.join(found.select("written", "reads").distinct(), "written", "left")
+    start = written.selectExpr(
+        "struct(written.nameproject, written.namejob) AS scope",
+        "written AS origin",
+        "written AS node",
+    )
+    found = reachable(start, edges).join(read, "node").selectExpr("origin AS written", "reads")
+    return written.join(found.distinct(), "written", "left")
 
 
 def written_column_sources(
@@ -136,11 +144,11 @@ def written_column_sources(
     )
     direct = snapshot(_sources_within_jobs(snapshot(ends.distinct()).rows, edges)).rows
 
-    sourced = direct.where("reads IS NOT NULL")
+    sourced = direct.where("reads IS NOT NULL").selectExpr("*", "written.nameproject AS scope")
     upstream = reachable(
-        sourced.selectExpr("written", "fills", "reads AS node"),
-        sourced.selectExpr("fills AS source", "reads AS target"),
-    )
+        sourced.selectExpr("scope", "struct(written, fills) AS origin", "reads AS node"),
+        sourced.selectExpr("scope", "fills AS source", "reads AS target"),
+    ).select("origin.*", "node", "distance")
     upstream = mark_matching(upstream, direct.selectExpr("fills AS node"), "is_written")
     return union_all(upstream, direct.where("reads IS NULL")).selectExpr(
         "written.nameproject",

@@ -5,29 +5,25 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblens.lineage.mappers import MAPPER, Mappers
-from joblens.operators.graph import breadth_first
-from joblens.operators.merge import union_all
-from joblens.sources.scratch import snapshot
-from joblens.tables import JOB
+from joblens.lineage.mappers import MAPPER, OUTPUT, Mappers
+from joblens.operators.graph import reachable
+from joblens.operators.snapshots import snapshot
 
-_ORIGIN = ("origin_component", "origin_table", "origin_column")
-_FIELD = ("field_table", "field_column")
-_TARGET = ("component", "is_output", "target_table", "target_column")
-# Two senders are enough to tell whether a column comes from a mapper other than a given one.
-_SENDERS = ("min(component) AS first_sender", "max(component) AS last_sender")
-_SENT_BY_ANOTHER = "(first_sender != component OR last_sender != component)"
+JOB_SCOPE = "struct(nameproject, namejob) AS scope"
+
+
+def _computed(component: str, is_output: str, table: str, column: str) -> str:
+    return f"""struct(nameproject, namejob, {component} AS component, {is_output} AS is_output,
+        {table} AS table_name, {column} AS column_name)"""
 
 
 def computation_steps(mappers: Mappers, outputs: DataFrame, variables: DataFrame) -> DataFrame:
     """Each field with the given output columns and variables that name it as a whole word."""
-    columns = (*JOB, *_TARGET, "expression")
-    targets = outputs.selectExpr(
-        *MAPPER, "true", "output_table", "output_column", "expression"
-    ).union(
-        variables.selectExpr(*MAPPER, "false", "variable_table", "variable_column", "expression")
+    targets = outputs.selectExpr(*OUTPUT, "true", "expression").union(
+        variables.selectExpr(*MAPPER, "variable_table", "variable_column", "false", "expression")
     )
-    return replace(mappers, whole_word=True).fields_in(targets.toDF(*columns)).drop("expression")
+    targets = targets.toDF(*MAPPER, "target_table", "target_column", "is_output", "expression")
+    return replace(mappers, whole_word=True).fields_in(targets).drop("expression")
 
 
 def column_origins(mappers: Mappers) -> DataFrame:
@@ -36,48 +32,31 @@ def column_origins(mappers: Mappers) -> DataFrame:
     A hop is one expression. An output column continues as the like-named input column of any other
     mapper of the job; an origin is an input column that continues nothing.
     """
-    # Input columns are found by name across the job, variables only within their mapper.
+    sent = mappers.outputs.select(*OUTPUT).distinct()
+    sent = sent.toDF("sent_project", "sent_job", "sender", "sent_table", "sent_column")
+    continues = """is_input AND sender != component
+        AND sent_project = nameproject AND sent_job = namejob
+        AND sent_table = field_table AND sent_column = field_column"""
+    steps = computation_steps(mappers, mappers.outputs, mappers.variables).distinct()
     steps = snapshot(
-        computation_steps(mappers, mappers.outputs, mappers.variables)
-        .distinct()
-        .selectExpr("*", "if(is_input, '', component) AS owner")
+        steps.join(sent.hint("merge"), F.expr(continues), "left").select(*steps.columns, "sender")
     ).rows
-    field = [*JOB, "is_input", "owner", *_FIELD]
 
-    def advance(reached: DataFrame) -> DataFrame:
-        sent = reached.selectExpr(
-            *MAPPER,
-            *_ORIGIN,
-            "is_output AS is_input",
-            "if(is_output, '', component) AS owner",
-            "target_table AS field_table",
-            "target_column AS field_column",
-        )
-        senders = sent.groupBy(*field, *_ORIGIN).agg(*map(F.expr, _SENDERS))
-        return senders.join(steps, field).where(f"NOT is_input OR {_SENT_BY_ANOTHER}")
-
-    produced = (
-        mappers.outputs.selectExpr(
-            *MAPPER, "output_table AS field_table", "output_column AS field_column"
-        )
-        .groupBy(*JOB, *_FIELD)
-        .agg(*map(F.expr, _SENDERS))
-    )
-    first_hops = (
-        steps.where("is_input")
-        .join(produced, [*JOB, *_FIELD], "left")
-        .where(f"{_SENT_BY_ANOTHER} IS NOT TRUE")
-        .select(*JOB, "component", *_FIELD, *_TARGET)
-        .toDF(*JOB, *_ORIGIN, *_TARGET)
+    source = _computed("coalesce(sender, component)", "is_input", "field_table", "field_column")
+    target = _computed("component", "is_output", "target_table", "target_column")
+    from_origin = "is_input AND sender IS NULL"
+    reached = reachable(
+        steps.where(from_origin).selectExpr(JOB_SCOPE, f"{source} AS origin", f"{target} AS node"),
+        steps.where(f"NOT ({from_origin})").selectExpr(
+            JOB_SCOPE, f"{source} AS source", f"{target} AS target"
+        ),
     )
-    return (
-        breadth_first(first_hops, advance)
-        .where("is_output")
-        .selectExpr(
-            *MAPPER,
-            "target_table AS output_table",
-            "target_column AS output_column",
-            *_ORIGIN,
-            "distance + 1 AS hops",
-        )
+    return reached.where("node.is_output").selectExpr(
+        *(f"node.{column}" for column in MAPPER),
+        "node.table_name AS output_table",
+        "node.column_name AS output_column",
+        "origin.component AS origin_component",
+        "origin.table_name AS origin_table",
+        "origin.column_name AS origin_column",
+        "distance + 1 AS hops",
     )

@@ -1,156 +1,98 @@
-"""Graph searches as iterated joins.
+"""Searches, without any depth limit, in graphs that fall apart into scopes.
 
-Edges are rows of ``source`` and ``target``, of any one type. Neighbours are only ever aggregated
-or joined, never gathered into a list, so a node may have any number of them. Every iteration ends
-in a snapshot in the shared folder, and none of the searches has a depth limit.
+Edges are rows of ``scope``, ``source`` and ``target``. Nodes are structs, and no edge leaves its
+scope, such as a project or a job. Nearly all scopes are small, and a pass over the whole data per
+step of the longest path would be wasted on them. So scopes are counted first: each small one is
+searched by a single task after one shuffle, and only the large ones by iterated joins.
 """
 
-import itertools
 from collections.abc import Callable
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType
 
-from joblens.operators.merge import keep_matching, union_all
-from joblens.sources.scratch import Snapshot, snapshot
+from joblens.operators import graph_joins, graph_tasks
+from joblens.operators.merge import delete_matching, keep_matching
+from joblens.operators.partitioning import hot_keys
+from joblens.operators.snapshots import snapshot
 
-_LEVELS_PER_UNION = 16
-# Trimming goes on while a pass keeps at most this share of the edges.
-_TRIM_WHILE_KEEPING = 0.9
+SMALL_SCOPE_EDGES = 50_000
 
+_DISTANCES = pa.schema({"origin": pa.string(), "node": pa.string(), "distance": pa.int32()})
+_LABELS = pa.schema({"node": pa.string(), "label": pa.string()})
 
-def breadth_first(start: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Every state reachable from ``start``, with the fewest steps to it as ``distance``.
 
-    A state is a row without nulls; ``advance`` gives the states one step after the given ones.
-    """
-    state = start.columns
-    frontier = snapshot(start.distinct())
-    levels = [frontier.rows.selectExpr("*", "0 AS distance")]
-    for distance in itertools.count(1):
-        seen = union_all(*levels)
-        reached = advance(frontier.rows).select(*state).distinct()
-        frontier = snapshot(reached.join(seen, state, "left_anti"))
-        if not frontier.count:
-            return seen
-        if len(levels) == _LEVELS_PER_UNION:
-            levels = [snapshot(seen).rows]
-        levels.append(frontier.rows.selectExpr("*", f"{distance} AS distance"))
-
-
-def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``distance`` of each ``node`` that edges lead to from a ``node`` in ``start``.
-
-    Other columns of ``start`` are carried along, so each of their values is a search of its own.
-    """
-    steps = snapshot(edges.selectExpr("source AS node", "target").distinct()).rows
-
-    def advance(frontier: DataFrame) -> DataFrame:
-        return frontier.join(steps, "node").drop("node").withColumnRenamed("target", "node")
+def _encode(rows: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
+    # Two scopes that share a hash are merely searched together.
+    return rows.selectExpr(
+        "xxhash64(scope) AS scope", f"to_json({source}) AS source", f"to_json({target}) AS target"
+    )
 
-    return breadth_first(start, advance)
 
+def _decode(rows: DataFrame, **types: DataType) -> DataFrame:
+    return rows.withColumns({name: F.from_json(name, kind) for name, kind in types.items()})
 
-def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
-    return edges
 
+def _search(
+    edges: DataFrame,
+    in_task: graph_tasks.Search,
+    with_joins: Callable[[DataFrame], DataFrame],
+    result: pa.Schema,
+    small_scope_edges: int,
+) -> DataFrame:
+    def in_tasks(small: DataFrame) -> DataFrame:
+        search = partial(graph_tasks.search_each_scope, in_task, result)
+        together = small.repartition("scope").sortWithinPartitions("scope")
+        return together.mapInArrow(search, from_arrow_schema(result))
 
-def _links(edges: DataFrame, one: str, other: str) -> Snapshot:
-    ordered = (f"least({one}, {other}) AS source", f"greatest({one}, {other}) AS target")
-    return snapshot(edges.where(f"{one} != {other}").selectExpr(*ordered).distinct())
+    saved = snapshot(edges.distinct())
+    if saved.count > small_scope_edges:
+        large = hot_keys([saved.rows], ["scope"], small_scope_edges)
+        if large.count:
+            scopes = large.rows.select("scope")
+            in_large = with_joins(snapshot(keep_matching(saved.rows, scopes).drop("scope")).rows)
+            return in_tasks(delete_matching(saved.rows, scopes)).unionByName(in_large)
+    return in_tasks(saved.rows)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` with a neighbour, shared by all nodes that edges tie together.
+def reachable(
+    start: DataFrame, edges: DataFrame, small_scope_edges: int = SMALL_SCOPE_EDGES
+) -> DataFrame:
+    """Each ``node`` that edges lead to from ``start``, with the fewest edges as ``distance``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    of least hash, which shrinks any graph to nothing in a logarithmic number of passes.
+    ``start`` has a ``scope`` and a ``node``. If it has an ``origin`` too, each origin is a search
+    of its own, and the result says from which one a node was reached.
     """
-    links = _links(edges, "source", "target")
-    merges = []
-    while links.count:
-        neighbourhoods = links.rows.selectExpr(
-            "explode(array(source, target)) AS node",
-            f"""if(xxhash64({len(merges)}, source) < xxhash64({len(merges)}, target),
-                source, target) AS label""",
-        )
-        least = F.expr(f"min_by(label, xxhash64({len(merges)}, label)) AS label")
-        merges.append(snapshot(neighbourhoods.groupBy("node").agg(least)).rows)
-        links = _links(_label_ends(links.rows, merges[-1]), "source_label", "target_label")
-
-    labels = links.rows.toDF("node", "label")
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS final")
-        labels = merge.join(later, "label", "left").selectExpr(
-            "node", "coalesce(final, label) AS label"
-        )
-    return labels
-
-
-def _trim(edges: Snapshot) -> Snapshot:
-    """Drop edges that nothing leads into or that lead nowhere, for as long as that pays."""
-    while edges.count:
-        entered = keep_matching(edges.rows, edges.rows.selectExpr("target AS source"))
-        trimmed = snapshot(keep_matching(entered, edges.rows.selectExpr("source AS target")))
-        if trimmed.count > _TRIM_WHILE_KEEPING * edges.count:
-            return trimmed
-        edges = trimmed
-    return edges
-
-
-def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with its ancestor and its descendant of least hash, itself included."""
-    arcs = edges.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (forward, node, next)"
-    )
-    labels = arcs.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
-    labels = labels.distinct()
-    while True:
-        passed_on = labels.join(arcs, ["forward", "node"])
-        # A relative's relative is a relative, which crosses long paths in few iterations.
-        further = labels.selectExpr("forward", "node AS label", "label AS further")
-        offers = union_all(
-            labels.selectExpr("forward", "node", "label", "label AS previous"),
-            passed_on.selectExpr("forward", "next AS node", "label"),
-            labels.join(further, ["forward", "label"]).selectExpr(
-                "forward", "node", "further AS label"
-            ),
-        )
-        best = offers.groupBy("forward", "node").agg(
-            F.expr(f"min(struct(xxhash64({seed}, label), label)).label AS label"),
-            F.expr("max(previous) AS previous"),
-        )
-        updated = snapshot(best, counted="label != previous")
-        labels = updated.rows.drop("previous")
-        if not updated.count:
-            break
-    return labels.groupBy("node").agg(
-        F.expr(
-            """named_struct('ancestor', max(if(forward, label, NULL)),
-                'descendant', max(if(forward, NULL, label))) AS label"""
-        )
+    carried = {c.name: c.dataType for c in start.schema if c.name in ("origin", "node")}
+    entries = _encode(start, "origin" if "origin" in carried else "struct()", "node")
+    rows = entries.selectExpr("*", "true AS is_start").union(_encode(edges).selectExpr("*", "false"))
+    found = _search(
+        rows, graph_tasks.reachable, graph_joins.reachable, _DISTANCES, small_scope_edges
     )
+    return _decode(found, **carried).select(*carried, "distance")
+
 
+def connected_components(edges: DataFrame, small_scope_edges: int = SMALL_SCOPE_EDGES) -> DataFrame:
+    """A text ``label`` per ``node``, shared by the nodes that edges of either direction tie.
+
+    A node that is tied to no other may be left out.
+    """
+    searches = graph_tasks.connected_components, graph_joins.connected_components
+    labels = _search(_encode(edges), *searches, _LABELS, small_scope_edges)
+    return _decode(labels, node=edges.schema["source"].dataType)
 
-def strongly_connected_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` per ``node``, shared by the nodes that reach each other.
 
-    A node that shares a cycle with no other node may be left out.
+def strongly_connected_components(
+    edges: DataFrame, small_scope_edges: int = SMALL_SCOPE_EDGES
+) -> DataFrame:
+    """A text ``label`` per ``node``, shared by the nodes that reach each other.
 
-    A node whose least ancestor is also its least descendant lies on a cycle with it. Nodes that
-    differ in either cannot share a cycle, so the edges between them go and the rest is searched
-    again.
+    A node that shares a cycle with no other may be left out.
     """
-    remaining = snapshot(edges.where("source != target").select("source", "target").distinct())
-    found = [remaining.rows.toDF("node", "label").limit(0)]
-    while (remaining := _trim(remaining)).count:
-        relatives = _least_relatives(remaining.rows, seed=len(found))
-        settled = "label.ancestor = label.descendant"
-        found.append(relatives.where(settled).selectExpr("node", "label.ancestor AS label"))
-        open_edges = _label_ends(remaining.rows, relatives.where(f"NOT {settled}"))
-        remaining = snapshot(
-            open_edges.where("source_label = target_label").select("source", "target")
-        )
-    return union_all(*found)
+    searches = graph_tasks.strongly_connected_components, graph_joins.strongly_connected_components
+    labels = _search(_encode(edges), *searches, _LABELS, small_scope_edges)
+    return _decode(labels, node=edges.schema["source"].dataType)

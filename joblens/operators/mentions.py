@@ -1,8 +1,8 @@
 """Join dotted names such as ``row1.id`` to the texts that mention them.
 
-Testing every name of a scope against every text of that scope is quadratic in the size of the
-scope and lands in one task. Instead, each text is cut into the few substrings that could be a
-name, and those are joined by equality:
+Testing every name of a scope against every text of that scope is cheapest for a small scope, but
+for a large one it is quadratic and lands in one task. There each text is cut into the few
+substrings that could be a name, and those are joined by equality:
 
 * A *span* is a dot with the words directly before and after it. A name's *anchor* is its first
   span, which is the whole name unless it holds unusual characters.
@@ -11,7 +11,7 @@ name, and those are joined by equality:
 * So a text need only offer its spans or, for matches inside longer words, their parts in the
   sizes that the anchors of its scope have.
 
-The join key includes the anchor, so a huge scope spreads over all tasks.
+The anchor is part of the join key, so a large scope spreads over all tasks.
 """
 
 from collections.abc import Sequence
@@ -20,36 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.text import WORD_CHARACTERS, scan
+from joblens.operators.merge import keep_matching, mark_matching
+from joblens.operators.partitioning import hot_keys
+from joblens.operators.snapshots import snapshot
+
+# A scope with at most this many names and texts together is matched directly.
+SMALL_SCOPE_ROWS = 2000
 
 _RUN = f"[{WORD_CHARACTERS}]*+"
 _SPAN = rf"{_RUN}\.{_RUN}"
 # The spans of a.b.c overlap in b, so only the part up to the dot is consumed.
 _NEXT_SPAN = rf"(?=({_SPAN})){_RUN}\."
 
-_ANCHOR_SIZES = """
-    collect_set(named_struct(
-        'head', instr(_anchor, '.'), 'tail', length(_anchor) - instr(_anchor, '.')
-    )) AS _sizes"""
-
-
-def _spans(text: str) -> Column:
-    return F.explode(F.array_distinct(scan(text, _NEXT_SPAN)))
-
-
-def _span_parts(
-    texts: DataFrame, anchors: DataFrame, scope: Sequence[str], text: str
-) -> DataFrame:
-    # A scope's set of sizes is bounded by the length of its names, not by their number.
-    sizes = anchors.groupBy(*scope).agg(F.expr(_ANCHOR_SIZES))
-    return (
-        texts.join(sizes, list(scope))
-        .withColumn("_span", _spans(text))
-        .selectExpr("*", "instr(_span, '.') AS _dot", "length(_span) AS _length")
-        .selectExpr("*", "inline(_sizes) AS (_head, _tail)")
-        .where("_head <= _dot AND _dot + _tail <= _length")
-        .selectExpr(*texts.columns, "substring(_span, _dot - _head + 1, _head + _tail) AS _anchor")
-    )
-
 
 def mentions(text: str, name: Column | str, *, whole_word: bool = False) -> Column:
     """Whether the text contains the name; with ``whole_word``, not as part of a longer word."""
@@ -60,6 +42,35 @@ def mentions(text: str, name: Column | str, *, whole_word: bool = False) -> Colu
     return F.regexp_like(text, F.concat(before, escaped, after))
 
 
+def _anchor() -> Column:
+    return F.regexp_extract("_name", _SPAN, 0)
+
+
+def _spans(text: str) -> Column:
+    return F.array_distinct(scan(text, _NEXT_SPAN))
+
+
+def _anchor_sizes(names: DataFrame, scope: list[str]) -> DataFrame:
+    """Each scope's set of anchor sizes, which the length of its names bounds, not their number."""
+    size = "named_struct('head', instr(_anchor, '.'), 'total', length(_anchor))"
+    sizes = names.select(*scope, _anchor().alias("_anchor")).groupBy(*scope)
+    return sizes.agg(F.expr(f"collect_set({size}) AS _sizes"))
+
+
+def _span_parts(texts: DataFrame, sizes: DataFrame, scope: list[str], text: str) -> DataFrame:
+    """The anchors that each text offers. In a scope without ``sizes`` that is just the dot."""
+    spans = F.when(F.expr("_sizes IS NULL"), F.array(F.lit("."))).otherwise(_spans(text))
+    only_dot = "array(named_struct('head', 1, 'total', 1))"
+    return (
+        texts.join(sizes, scope, "left")
+        .withColumn("_span", F.explode(spans))
+        .selectExpr("*", "instr(_span, '.') AS _dot", "length(_span) AS _length")
+        .selectExpr("*", f"inline(coalesce(_sizes, {only_dot})) AS (_head, _total)")
+        .where("_head <= _dot AND _dot - _head + _total <= _length")
+        .selectExpr(*texts.columns, "substring(_span, _dot - _head + 1, _total) AS _anchor")
+    )
+
+
 def join_mentions(
     names: DataFrame,
     texts: DataFrame,
@@ -68,6 +79,7 @@ def join_mentions(
     text: str,
     *,
     whole_word: bool = False,
+    small_scope_rows: int = SMALL_SCOPE_ROWS,
 ) -> DataFrame:
     """Pair the distinct rows of ``names`` with the ``texts`` of their scope that mention them.
 
@@ -76,17 +88,22 @@ def join_mentions(
 
     A pair can appear more than once when the text mentions the name in different surroundings.
     """
-    anchors = names.withColumn("_name", name).withColumn(
-        "_anchor", F.regexp_extract("_name", _SPAN, 0)
-    )
+    scope, key = list(scope), [*scope, "_anchor"]
+    names = names.withColumn("_name", name)
     texts = texts.where(f"contains({text}, '.')")
+    confirmed = mentions(text, "_name", whole_word=whole_word)
     if whole_word:
-        candidates = texts.withColumn("_anchor", _spans(text))
+        names = names.distinct().withColumn("_anchor", _anchor())
+        texts = texts.withColumn("_anchor", F.explode(_spans(text)))
+        confirmed = F.expr("_name = _anchor") | confirmed
+    elif (large := hot_keys([names, texts], scope, small_scope_rows)).count:
+        large_scopes = large.rows.select(*scope)
+        sizes = snapshot(_anchor_sizes(keep_matching(names, large_scopes), scope)).rows
+        names = mark_matching(names.distinct(), large_scopes, "_is_large")
+        names = names.withColumn("_anchor", F.when(F.col("_is_large"), _anchor()).otherwise("."))
+        texts = _span_parts(texts, sizes, scope, text)
     else:
-        candidates = _span_parts(texts, anchors, scope, text)
-    return (
-        anchors.distinct()
-        .join(candidates, [*scope, "_anchor"])
-        .where(F.expr("_name = _anchor") | mentions(text, "_name", whole_word=whole_word))
-        .drop("_name", "_anchor")
-    )
+        names, key = names.repartition(*scope).distinct(), scope
+    # Both sides grow with the data and compress well enough on disk to pass for broadcastable.
+    pairs = names.hint("merge").join(texts, key)
+    return pairs.where(confirmed).drop("_name", "_anchor", "_is_large")

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joblens.operators.merge import union_all
+from joblens.operators.snapshots import Snapshot, snapshot
+
 
 def task_count(spark: SparkSession) -> int:
     """A number of tasks that fills the cluster and honours the configured shuffle width."""
@@ -20,33 +23,38 @@ def fill_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     return rows.repartition(cores, unique_column)
 
 
+def hot_keys(frames: Sequence[DataFrame], key: Sequence[str], more_than: int) -> Snapshot:
+    """The keys that have ``more_than`` so many rows in the frames together, and their ``_rows``."""
+    keys = union_all(*(rows.selectExpr(*key) for rows in frames))
+    counts = keys.groupBy(*key).agg(F.expr("count(*) AS _rows"))
+    return snapshot(counts.where(f"_rows > {more_than}"))
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = 500
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = 1000
 ) -> DataFrame:
     """An inner join for keys that are many-to-many by nature.
 
     The result of such a key is far larger than its input, which hides it from Spark's own skew
-    handling. Each side of a key is salted into bands of about ``tile_rows`` rows, and each
-    combination of two bands is joined separately. Small keys have one band and are not copied.
+    handling. So both sides of a large key are salted into bands, and each combination of two bands
+    is joined separately, as a tile of about ``tile_rows`` input rows.
     """
     key = list(key)
-
-    def bands(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*key).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS {name}_bands"))
-
-    grid = bands(left, "_left").join(bands(right, "_right"), key)
+    large = hot_keys([left, right], key, tile_rows)
+    if not large.count:
+        return left.join(right, key)
     tile = [*key, "_left_band", "_right_band"]
-    tasks = task_count(left.sparkSession)
+    bands = f"coalesce(ceil(_rows / {tile_rows}), 1)"
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            side.join(grid, key)
+            side.join(large.rows, key, "left")
             .selectExpr(
                 *side.columns,
-                f"pmod(xxhash64({', '.join(side.columns)}), {own}_bands) AS {own}_band",
-                f"explode(sequence(0, {other}_bands - 1)) AS {other}_band",
+                f"pmod(xxhash64({', '.join(side.columns)}), {bands}) AS {own}_band",
+                f"explode(sequence(0, {bands} - 1)) AS {other}_band",
             )
-            .repartition(tasks, *tile)
+            .repartition(task_count(side.sparkSession), *tile)
         )
 
     joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), tile)

@@ -10,7 +10,7 @@ from joblens.sources.workspace import JOB_ITEM, JOB_PROPERTIES, current_document
 def mapper_links(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The links drawn inside each job's mappers."""
     files = AuditStore(spark, data_dir, target).files
-    return mappers.links(current_documents(files, JOB_ITEM, ["parameters", "links"]))
+    return mappers.links(current_documents(files, JOB_ITEM, ["links"]))
 
 
 def property_extras(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from joblens.analysis import calls, changes, column_types, contexts, datasets, p
 from joblens.ingest import upkeep
 from joblens.lineage import end_to_end, transitive, usage
 from joblens.lineage.mappers import stored_mappers
-from joblens.sources.scratch import snapshot
+from joblens.operators.snapshots import snapshot
 from joblens.sources.store import AuditStore
 from joblens.sources.workspace import JOB_ITEM, current_documents
 from joblens.tables import (
@@ -129,7 +129,7 @@ def context_variable_audit(
 ) -> DataFrame:
     """The context variables that each exported job declares, against those it uses."""
     store = AuditStore(spark, data_dir, target)
-    parts = ("parameters", "descendants", "own_variables")
+    parts = ("descendants", "own_variables")
     return contexts.variable_audit(current_documents(store.files, JOB_ITEM, parts))
 
 

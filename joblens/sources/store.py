@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from joblens import tables
 from joblens.operators.merge import union_all
 from joblens.operators.partitioning import fill_cores
-from joblens.sources.scratch import new_folder
+from joblens.scratch import new_folder
 from joblens.sources.warehouse import Warehouse
 from joblens.tables import Table
 

@@ -42,6 +42,11 @@ _CONTEXT_FILE_NAME = r"(?s)\A(.*?)(_[^_]*)?\.[a-z]+\z"
 _IS_JOB_FILE = "startswith(kind, 'job_')"
 _IS_CONTEXT_FILE = "startswith(kind, 'context_')"
 
+_IS_SWITCHED_OFF = """exists(
+    node.parameters, p -> p.field <=> 'CHECK' AND p.name <=> 'ACTIVATE' AND p.value <=> 'false')"""
+_OWN_NAME = """try_element_at(
+    filter(node.parameters, p -> p.field = 'TEXT' AND p.name = 'UNIQUE_NAME'), -1).value"""
+
 
 def identify(files: DataFrame) -> DataFrame:
     """Read ``kind``, ``nameproject``, ``name`` and ``version`` from each file's path.
@@ -74,17 +79,35 @@ def identify(files: DataFrame) -> DataFrame:
 
 def document_schema(parts: Collection[str]) -> StructType:
     """The columns of a parsed file from which the given parts of the layout were read."""
-    return schema_of(prune(FILE_LAYOUT, parts), " ".join(IDENTITY))
+    schema = schema_of(prune(FILE_LAYOUT, parts), " ".join(IDENTITY))
+    if "nodes" in schema.names:
+        schema["nodes"].dataType.elementType.add("component", "string")
+    return schema
+
+
+def _active_nodes(node: StructType) -> str:
+    fields = (f"node.{field}" for field in node.names if field != "component")
+    return f"""transform(
+        filter(nodes, node -> NOT {_IS_SWITCHED_OFF}),
+        node -> struct({", ".join(fields)}, {_OWN_NAME} AS component)) AS nodes"""
 
 
 def parse_files(files: DataFrame, kinds: Collection[str], parts: Collection[str]) -> DataFrame:
-    """Parse the files of the given kinds; misnamed and malformed ones get a reject reason."""
+    """Parse the files of the given kinds; misnamed and malformed ones get a reject reason.
+
+    Switched-off nodes are left out. A node's ``component`` is the last name that it gives itself.
+    """
     wanted = identify(files).where(F.col("kind").isin(*kinds))
     named = wanted.selectExpr(*IDENTITY, "if(name IS NULL, NULL, file_text) AS file_text")
+    schema = document_schema(parts)
+    columns = {name: name for name in schema.names}
+    if "nodes" in columns:
+        columns["nodes"] = _active_nodes(schema["nodes"].dataType.elementType)
+        parts = [*parts, "parameters"]
     reason = f"""CASE WHEN kind = '{OTHER}' THEN NULL WHEN name IS NULL THEN 'misnamed'
         ELSE 'malformed: ' || {XML_ERROR} END AS {REJECT_REASON}"""
     parsed = parse_xml(named, "file_text", prune(FILE_LAYOUT, parts))
-    return parsed.selectExpr("*", reason).drop(XML_ERROR)
+    return parsed.selectExpr(*columns.values(), reason)
 
 
 def drop_superseded(documents: DataFrame) -> DataFrame:

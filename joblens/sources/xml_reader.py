@@ -83,7 +83,8 @@ def _record(element: ElementTree.Element, declared: Elements) -> dict:
         values = [value for key, value in record.items() if key.endswith("}" + name)]
         record[f"{prefix}_{name}"] = values[0] if values else None
     for name, part in declared.parts.items():
-        record[name] = [_record(match, part) for match in _find(element, part)]
+        is_leaf = not (part.parts or part.prefixed)
+        record[name] = [m.attrib if is_leaf else _record(m, part) for m in _find(element, part)]
     return record
 
 

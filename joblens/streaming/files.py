@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from joblens.functions.flags import flag
-from joblens.ingest.shredding import ACTIVE_NODES, active_nodes, component_rows, unnest
+from joblens.ingest.shredding import active_nodes, component_rows, unnest
 from joblens.operators.merge import keep_matching
 from joblens.operators.partitioning import fill_cores
 from joblens.plans.steps import Step
@@ -63,8 +63,8 @@ def _file_sizes(documents: DataFrame) -> DataFrame:
         "version",
         "file_path",
         "1L AS files",
-        f"bigint(size({ACTIVE_NODES})) AS active_nodes",
-        f"aggregate({ACTIVE_NODES}, 0L, (total, n) -> total + size(n.parameters)) AS parameters",
+        "bigint(size(nodes)) AS active_nodes",
+        "aggregate(nodes, 0L, (total, n) -> total + size(n.parameters)) AS parameters",
     )
 
 
