@@ -129,11 +129,13 @@ class Warehouse:
         return self._files.exists(self._path(path))
 
     def _scan(self, table: str, folders: list[str], schema: StructType | None) -> DataFrame:
-        schema = schema or self._written_schemas.get(table)
-        if schema is None:
-            if not folders:
-                raise LookupError(f"no such rows of {table} below {self.root}")
-            return self.spark.read.parquet(*folders)
+        schema = schema or self._written_schemas.get(table) or self._stored_schema(table)
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
+
+    def _stored_schema(self, table: str) -> StructType:
+        folders = self.current_folders(table)
+        if not folders:
+            raise LookupError(f"table {table} has not been written to {self.root}")
+        return self.spark.read.parquet(*folders, recursiveFileLookup=True).schema

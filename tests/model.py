@@ -404,3 +404,10 @@ class Model:
 def last_per_key(rows, key, allows_nulls: bool = False) -> list[dict]:
     keyed = {pick(row, key): row for row in rows}
     return [row for values, row in keyed.items() if allows_nulls or None not in values]
+
+
+def grouped(rows, key) -> dict[tuple, list[dict]]:
+    groups = {}
+    for row in rows:
+        groups.setdefault(pick(row, key), []).append(row)
+    return groups

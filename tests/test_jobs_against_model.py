@@ -16,6 +16,7 @@ from joblens.sources.store import AuditStore
 from joblens.tables import COMPONENT, JOB
 from tests.model import (
     active_nodes,
+    grouped,
     is_table,
     last_per_key,
     parameters_of,
@@ -173,13 +174,6 @@ def restarted_sizes(model, _):
         }
 
 
-def grouped(rows, key) -> dict:
-    groups = {}
-    for row in rows:
-        groups.setdefault(pick(row, key), []).append(row)
-    return groups
-
-
 def exported_inputs(model):
     """Each exported input column: its key, row and name, and its mapper's outputs and variables."""
 
