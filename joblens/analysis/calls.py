@@ -7,9 +7,15 @@ from joblens.analysis.datasets import component_datasets
 from joblens.functions.text import fold_name
 from joblens.ingest.upkeep import registered_jobs
 from joblens.operators import graph
-from joblens.operators.merge import delete_matching, keep_matching, mark_matching, union_all
-from joblens.operators.windows import latest_per_key
+from joblens.operators.merge import (
+    delete_matching,
+    keep_matching,
+    lookup_table,
+    mark_matching,
+    union_all,
+)
 from joblens.operators.snapshots import snapshot
+from joblens.operators.windows import latest_per_key
 from joblens.tables import COMPONENT, JOB, JOB_CALLER
 
 _IS_CALL = f"aud_componentname = '{JOB_CALLER}' AND aud_nameelementnode = 'PROCESS'"
@@ -84,9 +90,7 @@ def depth_from_schedule(
 def _with_group_facts(members: DataFrame, name: str, size: str) -> DataFrame:
     """Add the least job name and the size of each group; a job without a label stands alone."""
     members = snapshot(members.withColumn("label", F.coalesce("label", F.to_json("node")))).rows
-    groups = members.groupBy("label").agg(
-        F.expr(f"min(node.name) AS {name}"), F.expr(f"count(*) AS {size}")
-    )
+    groups = lookup_table(members, ["label"], f"min(node.name) AS {name}", f"count(*) AS {size}")
     extras = members.drop("node", "label").columns
     return members.join(groups, "label").selectExpr(
         "node.nameproject", "node.name AS namejob", name, size, *extras
@@ -96,10 +100,8 @@ def _with_group_facts(members: DataFrame, name: str, size: str) -> DataFrame:
 def call_cycles(parameters: DataFrame) -> DataFrame:
     """The jobs that can end up calling themselves, grouped by the loop they share."""
     edges = call_edges(parameters)
-    self_callers = edges.where("source = target").selectExpr("source AS node", "true AS calls_itself")
-    members = graph.strongly_connected_components(edges).join(
-        self_callers.distinct(), "node", "full"
-    )
+    loops = edges.where("source = target").selectExpr("source AS node", "true AS calls_itself")
+    members = graph.strongly_connected_components(edges).join(loops.distinct(), "node", "full")
     cycles = _with_group_facts(members.fillna(False), "cycle_name", "cycle_size")
     return cycles.where("cycle_size > 1 OR calls_itself")
 

@@ -9,6 +9,7 @@ minus its own: no column is judged by a model that saw its job.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joblens.operators.merge import lookup_table
 from joblens.tables import JOB
 
 _NAME = "lower(aud_columnname)"
@@ -25,33 +26,25 @@ _CUES = (
 _DOUBT = 1.0
 
 
-def _with_cues(columns: DataFrame, folds: int) -> DataFrame:
+def _with_cues(profiles: DataFrame) -> DataFrame:
     cues = ", ".join(f"xxhash64({number}, {cue})" for number, cue in enumerate(_CUES))
-    return columns.selectExpr(
-        "row_id",
-        "declared_type",
-        "fallback_type",
-        f"int(pmod(xxhash64(nameproject, namejob), {folds})) AS fold",
-        f"explode(array({cues})) AS cue",
+    return profiles.select("*", "profile.*").selectExpr(
+        *profiles.columns, f"explode(array({cues})) AS cue"
     )
 
 
 def _rules(labelled: DataFrame, folds: int) -> DataFrame:
     """For each cue and fold, the best ``rule`` (reliability and type) among the other folds."""
-    per_fold = ", ".join(f"count_if(fold != {fold})" for fold in range(folds))
-    return (
-        labelled.groupBy("cue", "declared_type")
-        .agg(F.expr(f"array({per_fold}) AS counts"))
+    others = ", ".join(f"count_if(fold != {fold})" for fold in range(folds))
+    counts = (
+        _with_cues(labelled)
+        .groupBy("cue", "declared_type")
+        .agg(F.expr(f"array({others}) AS counts"))
         .selectExpr("cue", "declared_type", "posexplode(counts) AS (fold, seen)")
-        .where("seen > 0")
-        .groupBy("cue", "fold")
-        .agg(
-            F.expr(
-                f"""named_struct('reliability', max(seen) / (sum(seen) + {_DOUBT}D),
-                'type', max(struct(seen, declared_type)).declared_type) AS rule"""
-            )
-        )
     )
+    rule = f"""struct(max(seen) / (sum(seen) + {_DOUBT}D) AS reliability,
+        max(struct(seen, declared_type)).declared_type AS type) AS rule"""
+    return lookup_table(counts.where("seen > 0"), ["cue", "fold"], rule)
 
 
 def _with_fallback(columns: DataFrame) -> DataFrame:
@@ -70,19 +63,20 @@ def _with_fallback(columns: DataFrame) -> DataFrame:
 
 def suggest_types(schema_columns: DataFrame, folds: int = 10) -> DataFrame:
     """A ``suggested_type`` for every named column; it ``is_suspect`` if declared otherwise."""
-    columns = schema_columns.where("aud_columnname IS NOT NULL").withColumnRenamed(
-        "aud_type", "declared_type"
+    columns = schema_columns.where("aud_columnname IS NOT NULL").selectExpr(
+        "row_id",
+        *JOB,
+        "aud_type AS declared_type",
+        f"int(pmod(xxhash64(nameproject, namejob), {folds})) AS fold",
+        "struct(aud_columnname, aud_sourcetype, aud_length, aud_precision, aud_pattern) AS profile",
     )
-    cued = _with_cues(_with_fallback(columns), folds)
-    rules = _rules(cued.where("declared_type IS NOT NULL"), folds)
+    rules = _rules(columns.where("declared_type IS NOT NULL"), folds)
+    # Like columns abound, so each profile is judged once per fold rather than once per row.
+    votes = _with_cues(columns.select("profile", "fold").distinct()).join(rules, ["cue", "fold"])
+    verdicts = lookup_table(votes, ["profile", "fold"], "max(rule).type AS learnt_type")
     return (
-        cued.join(rules, ["cue", "fold"], "left")
-        .groupBy("row_id", "declared_type", "fallback_type")
-        .agg(F.expr("coalesce(max(rule).type, fallback_type) AS suggested_type"))
-        .selectExpr(
-            "row_id",
-            "declared_type",
-            "suggested_type",
-            "(declared_type != suggested_type) IS TRUE AS is_suspect",
-        )
+        _with_fallback(columns)
+        .join(verdicts, ["profile", "fold"], "left")
+        .selectExpr("row_id", "declared_type", "nvl(learnt_type, fallback_type) AS suggested_type")
+        .selectExpr("*", "(declared_type != suggested_type) IS TRUE AS is_suspect")
     )

@@ -57,6 +57,11 @@ class Load:
         """Whether the table's rows belong to jobs, and so can go stale."""
         return "namejob" in self.table.column_names
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether the table's rows bear the date of the run that wrote them."""
+        return "exec_date" in self.table.column_names
+
 
 PARAMETERS = Load(tables.PARAMETERS, nodes.parameters, ("parameters",))
 NODES = Load(tables.NODES, nodes.placements, ("nodes",), drop_inactive=True)
@@ -192,7 +197,8 @@ def apply_load(
     load: Load,
     documents: DataFrame,
     stored: DataFrame,
-    run_date: Column,
+    *,
+    run_date: Column | None = None,
     registry: DataFrame | None = None,
     inactive: DataFrame | None = None,
 ) -> DataFrame:
@@ -200,9 +206,10 @@ def apply_load(
 
     Either purge is skipped if its input is not given.
     """
-    columns = load.table.column_names
-    incoming = load.shred(documents).withColumn("exec_date", run_date)
-    if "row_id" in columns:
+    incoming = load.shred(documents)
+    if run_date is not None:
+        incoming = incoming.withColumn("exec_date", run_date)
+    if "row_id" in load.table.column_names:
         first_free = stored.selectExpr("coalesce(max(row_id) + 1, 0)").scalar()
         incoming = incoming.withColumn("row_id", first_free + F.monotonically_increasing_id())
     if load.table in tables.XML_TWINS:

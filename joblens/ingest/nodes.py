@@ -20,6 +20,7 @@ from joblens.tables import JOB, JOB_CALLER
 _IS_TABLE = "parameter_field = 'TABLE' AND parameter_name IS DISTINCT FROM 'TRIM_COLUMN'"
 # A table is stored as a flat list of cells. Its first cell's reference starts every record.
 _LEAD = "get(parameter_cells, 0).elementRef AS lead"
+_STARTS_RECORD = "cell_elementRef <=> lead"
 
 
 def placements(documents: DataFrame) -> DataFrame:
@@ -53,8 +54,7 @@ def parameter_cells(documents: DataFrame) -> DataFrame:
     """
     tables = carried_parameters(active_nodes(documents), _IS_TABLE).selectExpr("*", _LEAD)
     cells = unnest(tables, "parameter_cells", "cell").withColumn("value", unquote("cell_value"))
-    starts_record = "cell_elementRef <=> lead"
-    starts_later_record = F.expr(f"{starts_record} AND element_at(position, -1) > 0")
+    starts_later_record = F.expr(f"{_STARTS_RECORD} AND element_at(position, -1) > 0")
     return component_rows(
         cells,
         aud_posx="node_posX",
@@ -63,7 +63,7 @@ def parameter_cells(documents: DataFrame) -> DataFrame:
         aud_elementref="cell_elementRef",
         aud_valueelementref="value",
         aud_id=running_count(starts_later_record, *ORIGIN) + 1,
-        aud_columnname=forward_fill("value", F.expr(starts_record), *ORIGIN),
+        aud_columnname=forward_fill("value", F.expr(_STARTS_RECORD), *ORIGIN),
     )
 
 
@@ -75,15 +75,13 @@ def parameter_records(documents: DataFrame) -> DataFrame:
         .withColumn("table_number", running_count(F.lit(True), *ORIGIN))
         .selectExpr("*", _LEAD)
     )
-    cells = unnest(tables, "parameter_cells", "cell").withColumn(
-        "record_number", running_count(F.expr("cell_elementRef <=> lead"), *ORIGIN)
-    )
+    number = running_count(F.expr(_STARTS_RECORD), ["file_path", "table_number"], "position")
     record = [*JOB, "table_number", "record_number", "component", "parameter_name"]
-    first_record = forward_fill("record_number", F.expr("element_at(position, -1) = 0"), *ORIGIN)
     cell = F.struct("position", "cell_elementRef", unquote("cell_value").alias("value"))
     # A record lies within one file, so its list of cells is no larger than the row it came from.
     return (
-        cells.withColumn("record_number", F.col("record_number") - first_record + 1)
+        unnest(tables, "parameter_cells", "cell")
+        .withColumn("record_number", number)
         .groupBy("file_path", *record)
         .agg(F.sort_array(F.collect_list(cell)).alias("ordered"))
         .selectExpr(*record, "ordered.cell_elementRef AS refs", "ordered.value AS cells")

@@ -5,15 +5,16 @@ and filters are Java text that names fields as ``table.column``.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.text import qualified
-from joblens.operators.mentions import join_mentions, mentions
+from joblens.operators.mentions import join_mentions, large_scopes, mentions
 from joblens.operators.merge import union_all
+from joblens.operators.snapshots import Snapshot
 from joblens.sources.store import AuditStore
 from joblens.tables import JOB, MAPPER_INPUTS, MAPPER_OUTPUTS, MAPPER_VARIABLES, Table
 
@@ -34,6 +35,11 @@ class Mappers:
     read: Callable[[Table], DataFrame]
     types: tuple[str, ...]
     whole_word: bool = False
+    large: Snapshot | None = None
+
+    def measured(self) -> "Mappers":
+        """The same mappers with the large ones found once, for a run of many joins."""
+        return replace(self, large=large_scopes([self.names], MAPPER))
 
     def _view(self, table: Table, *columns: str) -> DataFrame:
         listed = ", ".join(f"'{mapper_type}'" for mapper_type in self.types)
@@ -129,7 +135,9 @@ class Mappers:
         self, names: DataFrame, name: Column, texts: DataFrame, text: str = "expression"
     ) -> DataFrame:
         """Pair rows that have a ``name`` with the texts of their mapper that mention it."""
-        return join_mentions(names, texts, MAPPER, name, text, whole_word=self.whole_word)
+        return join_mentions(
+            names, texts, MAPPER, name, text, whole_word=self.whole_word, large=self.large
+        )
 
     def inputs_unused(self, texts: list[DataFrame], uses_itself: Column) -> DataFrame:
         """The input columns that no ``expression`` mentions and no row of their own uses."""

@@ -59,8 +59,8 @@ def dangling_references(mappers: Mappers) -> DataFrame:
     fields = mappers.fields.selectExpr(
         *MAPPER, "field_table AS missing_table", "field_column AS missing_column"
     )
-    unknown = delete_matching(references, fields)
-    return keep_matching(unknown.distinct(), fields.drop("missing_column"))
+    unknown = delete_matching(references.distinct(), fields)
+    return keep_matching(unknown, fields.drop("missing_column"))
 
 
 def input_reach(mappers: Mappers, input_output: DataFrame) -> DataFrame:
@@ -68,9 +68,7 @@ def input_reach(mappers: Mappers, input_output: DataFrame) -> DataFrame:
 
     A column is also in use as a join key, or in its table's filter, a variable or an output filter.
     """
-    texts = union_all(
-        *(rows.select(*MAPPER, "expression") for rows in (mappers.output_filters, mappers.variables))
-    )
+    texts = union_all(mappers.output_filters, mappers.variables).select(*MAPPER, "expression")
     uses_itself = has_content("join_expression") | mappers.in_own_filter
     evidence = union_all(
         mappers.inputs.select(*INPUT, uses_itself.alias("used")),

@@ -69,7 +69,8 @@ def reachable(
     """
     carried = {c.name: c.dataType for c in start.schema if c.name in ("origin", "node")}
     entries = _encode(start, "origin" if "origin" in carried else "struct()", "node")
-    rows = entries.selectExpr("*", "true AS is_start").union(_encode(edges).selectExpr("*", "false"))
+    steps = _encode(edges).selectExpr("*", "false AS is_start")
+    rows = steps.union(entries.selectExpr("*", "true"))
     found = _search(
         rows, graph_tasks.reachable, graph_joins.reachable, _DISTANCES, small_scope_edges
     )

@@ -110,9 +110,9 @@ def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
             F.expr(f"min(struct(xxhash64({seed}, label), label)).label AS label"),
             F.expr("max(previous) AS previous"),
         )
-        updated = snapshot(best, mark="label != previous")
+        updated = snapshot(best, total_of="int(label != previous)")
         labels = updated.rows.drop("previous")
-        if not updated.marked:
+        if not updated.total:
             break
     return labels.groupBy("node").agg(
         F.expr(

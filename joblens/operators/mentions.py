@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from joblens.functions.text import WORD_CHARACTERS, scan
 from joblens.operators.merge import keep_matching, mark_matching
 from joblens.operators.partitioning import hot_keys
-from joblens.operators.snapshots import snapshot
+from joblens.operators.snapshots import Snapshot, snapshot
 
 # A scope with at most this many names and texts together is matched directly.
 SMALL_SCOPE_ROWS = 2000
@@ -71,6 +71,18 @@ def _span_parts(texts: DataFrame, sizes: DataFrame, scope: list[str], text: str)
     )
 
 
+def large_scopes(frames: Sequence[DataFrame], scope: Sequence[str]) -> Snapshot:
+    """The scopes that are too large to be matched directly."""
+    return hot_keys(frames, scope, SMALL_SCOPE_ROWS)
+
+
+def _without_copies(texts: DataFrame) -> DataFrame:
+    # Copies of one text share all their keys, and compress too well for Spark to notice the skew.
+    if "row_id" not in texts.columns:
+        return texts.distinct()
+    return texts.groupBy(*texts.drop("row_id").columns).agg(F.expr("max(row_id) AS row_id"))
+
+
 def join_mentions(
     names: DataFrame,
     texts: DataFrame,
@@ -79,14 +91,16 @@ def join_mentions(
     text: str,
     *,
     whole_word: bool = False,
-    small_scope_rows: int = SMALL_SCOPE_ROWS,
+    large: Snapshot | None = None,
 ) -> DataFrame:
-    """Pair the distinct rows of ``names`` with the ``texts`` of their scope that mention them.
+    """Pair the rows of ``names`` with the ``texts`` of their scope that mention them.
 
     ``name`` is computed on ``names`` and must contain a dot; ``text`` is a column of ``texts``.
-    The two frames share only the ``scope`` columns.
+    The two frames share only the ``scope`` columns. Several joins over the same scopes can share
+    one result of ``large_scopes`` as ``large``.
 
-    A pair can appear more than once when the text mentions the name in different surroundings.
+    The result is a set: how often a pair appears means nothing, and of texts that differ only in
+    their ``row_id`` only the greatest is sure to appear.
     """
     scope, key = list(scope), [*scope, "_anchor"]
     names = names.withColumn("_name", name)
@@ -94,14 +108,14 @@ def join_mentions(
     confirmed = mentions(text, "_name", whole_word=whole_word)
     if whole_word:
         names = names.distinct().withColumn("_anchor", _anchor())
-        texts = texts.withColumn("_anchor", F.explode(_spans(text)))
+        texts = _without_copies(texts).withColumn("_anchor", F.explode(_spans(text)))
         confirmed = F.expr("_name = _anchor") | confirmed
-    elif (large := hot_keys([names, texts], scope, small_scope_rows)).count:
-        large_scopes = large.rows.select(*scope)
-        sizes = snapshot(_anchor_sizes(keep_matching(names, large_scopes), scope)).rows
-        names = mark_matching(names.distinct(), large_scopes, "_is_large")
+    elif (large := large or large_scopes([names, texts], scope)).count:
+        scopes = large.rows.select(*scope)
+        sizes = snapshot(_anchor_sizes(keep_matching(names, scopes), scope)).rows
+        names = mark_matching(names.distinct(), scopes, "_is_large")
         names = names.withColumn("_anchor", F.when(F.col("_is_large"), _anchor()).otherwise("."))
-        texts = _span_parts(texts, sizes, scope, text)
+        texts = _span_parts(_without_copies(texts), sizes, scope, text)
     else:
         names, key = names.repartition(*scope).distinct(), scope
     # Both sides grow with the data and compress well enough on disk to pass for broadcastable.

@@ -57,8 +57,20 @@ def insert_missing(
     return first_per_key(_both(stored, incoming), key, "_incoming", *order).drop("_incoming")
 
 
+def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
+    """One row per key with its SQL ``aggregates``, to be joined to rows that may have a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, but it would reuse
+    the partitioning of a plain ``groupBy(*key)``. Grouping by a struct of the key prevents that.
+    """
+    packed = F.expr(f"struct({', '.join(key)}) AS _key")
+    if not aggregates:
+        return rows.select(packed).distinct().select("_key.*")
+    return rows.groupBy(packed).agg(*map(F.expr, aggregates)).select("_key.*", "*").drop("_key")
+
+
 def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(keys.distinct(), keys.columns, how).selectExpr(*rows.columns)
+    return rows.join(lookup_table(keys, keys.columns), keys.columns, how).selectExpr(*rows.columns)
 
 
 def delete_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -73,7 +85,7 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def mark_matching(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
     """All rows, with a boolean column ``mark`` telling whether ``keep_matching`` keeps them."""
-    marked = keys.distinct().selectExpr("*", f"true AS {mark}")
+    marked = lookup_table(keys, keys.columns).selectExpr("*", f"true AS {mark}")
     return rows.join(marked, keys.columns, "left").selectExpr(
         *rows.columns, f"{mark} IS NOT NULL AS {mark}"
     )

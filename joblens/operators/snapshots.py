@@ -10,15 +10,15 @@ from joblens.scratch import new_folder
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Rows saved in the shared folder, their number, and how many of them were ``marked``."""
+    """Rows saved in the shared folder, with what was measured while they were written."""
 
     rows: DataFrame
     count: int
-    marked: int
+    total: int
 
 
-def snapshot(rows: DataFrame, mark: str = "false") -> Snapshot:
-    """Cut the lineage of ``rows``, counting on the way those that meet the SQL condition ``mark``.
+def snapshot(rows: DataFrame, total_of: str = "0") -> Snapshot:
+    """Cut the lineage of ``rows``, counting them and summing the SQL expression ``total_of``.
 
     A written table, unlike a checkpoint, has a true size, so Spark broadcasts it only while it is
     small, and size estimates do not compound from one iteration of a loop to the next.
@@ -26,6 +26,6 @@ def snapshot(rows: DataFrame, mark: str = "false") -> Snapshot:
     spark = rows.sparkSession
     folder = new_folder(spark, "snapshot")
     observation = Observation()
-    counts = map(F.expr, ("count(*) AS count", f"count_if({mark}) AS marked"))
-    rows.observe(observation, *counts).write.parquet(folder)
+    measures = map(F.expr, ("count(*) AS count", f"coalesce(sum({total_of}), 0) AS total"))
+    rows.observe(observation, *measures).write.parquet(folder)
     return Snapshot(spark.read.schema(rows.schema).parquet(folder), **observation.get)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -23,7 +23,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(rows, key, F.desc("row_id"))
 
 
-def _so_far(sequence: str, order: str):
+def _so_far(sequence: str | list[str], order: str) -> WindowSpec:
     return (
         Window.partitionBy(sequence)
         .orderBy(order)
@@ -40,6 +40,6 @@ def forward_fill(value: str, marker: Column, sequence: str, order: str) -> Colum
     return F.last(marked, ignorenulls=True).over(_so_far(sequence, order))[value]
 
 
-def running_count(marker: Column, sequence: str, order: str) -> Column:
+def running_count(marker: Column, sequence: str | list[str], order: str) -> Column:
     """The number of marked rows at or before this one in a ``sequence`` of bounded size."""
     return F.count_if(marker).over(_so_far(sequence, order)).cast("int")

@@ -1,6 +1,7 @@
 """The ingest stage: from exported files to the audit tables."""
 
 import re
+import uuid
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -48,7 +49,11 @@ class Ingest:
 
     @cached_property
     def run_id(self) -> str:
-        return self.run_name or re.sub(r"\W", "", self.store.run_date_text or "undated")
+        if self.run_name:
+            return self.run_name
+        if any(load.is_dated for load in self.recipes):
+            return re.sub(r"\W", "", self.store.run_date_text or "undated")
+        return uuid.uuid4().hex
 
     @cached_property
     def parse_step(self) -> Step:
@@ -80,14 +85,15 @@ class Ingest:
         run_steps(self.store.warehouse, *phases, run_id=self.run_id)
 
     def _loaded(self, load: Load) -> DataFrame:
-        store = self.store
-        registry = store.read(tables.REGISTRY) if load.has_jobs else None
-        inactive = None
+        store, needs = self.store, {}
+        if load.is_dated:
+            needs["run_date"] = store.run_date
+        if load.has_jobs:
+            needs["registry"] = store.read(tables.REGISTRY)
         if load.drop_inactive:
-            inactive = upkeep.inactive_components(store.read(tables.PARAMETERS), store.run_date)
-        return loads.apply_load(
-            load, self.documents(load), store.read(load.table), store.run_date, registry, inactive
-        )
+            parameters = store.read(tables.PARAMETERS)
+            needs["inactive"] = upkeep.inactive_components(parameters, store.run_date)
+        return loads.apply_load(load, self.documents(load), store.read(load.table), **needs)
 
 
 def table_sizes(store: AuditStore, counted: Sequence[Table]) -> DataFrame:

@@ -33,7 +33,7 @@ def _derive_step(table: LineageTable, mappers: Mappers) -> Step:
 def _run(
     store: AuditStore, mappers: Mappers, counted: dict[str, LineageTable], inputs: LineageTable
 ) -> DataFrame:
-    warehouse = store.warehouse
+    warehouse, mappers = store.warehouse, mappers.measured()
     run_steps(warehouse, [_derive_step(table, mappers) for table in (*counted.values(), inputs)])
     written = {measure: warehouse.read(table.name) for measure, table in counted.items()}
     return sizes_per_mapper(mappers, written, warehouse.read(inputs.name))

@@ -62,7 +62,7 @@ def run_steps(warehouse: Warehouse, *phases: Sequence[Step], run_id: str | None
                 )
                 for step in phase
             }
-            errors = {table: error for table, done in running.items() if (error := done.exception())}
+            errors = {table: run.exception() for table, run in running.items() if run.exception()}
             for table, error in errors.items():
                 log.error("writing %s failed", table, exc_info=error)
             if errors:

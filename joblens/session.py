@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Graph searches checkpoint at every level; let Spark drop the levels it no longer needs.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split the hot keys of a join even where that costs another shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from joblens.operators.partitioning import task_count
+from joblens.operators.snapshots import snapshot
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 READ_EXTENSIONS = (".item", ".properties", ".screenshot", ".csv")
 
 _BATCH_BYTES = 16 * 1024 * 1024
-_ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
+_TASK_BYTES = 128 * 1024 * 1024
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 64 * 1024
+_ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -39,16 +42,19 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
-def _list_folders(folder: str, recursive: bool, batches: Batches) -> Batches:
+def _list_folders(folder: str, batches: Batches, *, recursive: bool) -> Batches:
     """Pass files through and replace each folder by its contents."""
     files, root = open_folder(folder)
     for batch in batches:
         yield pa.record_batch(batch.filter(pc.invert(batch["is_folder"])).columns, _ENTRIES)
         for path in batch["file_path"].filter(batch["is_folder"]).to_pylist():
             selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
-            found = [e for e in files.get_file_info(selector) if e.type != fs.FileType.NotFound]
-            paths = [entry.path[len(root) + 1 :] for entry in found]
-            yield pa.record_batch([paths, [not entry.is_file for entry in found]], _ENTRIES)
+            entries = [
+                (entry.path.removeprefix(f"{root}/"), not entry.is_file, entry.size)
+                for entry in files.get_file_info(selector)
+                if entry.type in (fs.FileType.File, fs.FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
 
 
 def _read_text(files: fs.FileSystem, path: str) -> str | None:
@@ -79,16 +85,20 @@ def read_folder_tree(spark: SparkSession, folder: str) -> DataFrame:
 
     The text is null if the file is not UTF-8 or has an extension that no job reads.
     """
-    tasks = task_count(spark)
-    entries = spark.sql("SELECT '' AS file_path, true AS is_folder")
-    # The root lists the workspaces, which are then walked in parallel.
-    for recursive in (False, True):
-        entries = entries.mapInArrow(
-            partial(_list_folders, folder, recursive), from_arrow_schema(_ENTRIES)
-        ).repartition(tasks, "file_path")
+    cores = spark.sparkContext.defaultParallelism
+
+    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        listing = partial(_list_folders, folder, recursive=recursive)
+        return entries.mapInArrow(listing, from_arrow_schema(_ENTRIES))
+
+    root = spark.sql("SELECT '' AS file_path, true AS is_folder, 0L AS size")
+    workspaces = descend(root, False).repartition(cores, "file_path")
+    # The folders inside the areas are dealt out anew, so that no task walks a whole workspace.
+    inside_areas = descend(descend(workspaces, False), False).repartition(cores, "file_path")
+    files = snapshot(descend(inside_areas, True).where("NOT is_folder"), f"size + {_OPENING_BYTES}")
     return (
-        entries.where("NOT is_folder")
-        .select("file_path")
+        files.rows.select("file_path")
+        .repartition(max(cores, files.total // _TASK_BYTES), "file_path")
         .mapInArrow(partial(_read_files, folder), "file_path string, file_text string")
         .selectExpr("file_path", "substring_index(file_path, '/', 1) AS workspace", "file_text")
     )

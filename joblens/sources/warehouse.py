@@ -10,6 +10,7 @@ retention job may remove.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,13 @@ from joblens.operators.constraints import REJECT_REASON
 # Some clusters switch the marker off, and a version without it would never count.
 SUCCESS_MARKER_ON = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_VERSION_NAME = re.compile(r"(\d+)-(full|append)-([\w.-]+)")
+_NUMBER_DIGITS = 8
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Version:
     number: int
     mode: str
-    label: str
     folder: str
 
 
@@ -79,10 +79,18 @@ class Warehouse:
         return self._scan(table, folders, schema).drop(REJECT_REASON)
 
     def rejects(
-        self, table: str, schema: StructType | None = None, *, label: str | None = None
+        self, table: str, schema: StructType | None = None, *, label_prefix: str | None = None
     ) -> DataFrame:
-        """The rows that the writes behind ``read`` set aside, with their reason."""
-        folders = (f"{folder}/rejected=true" for folder in self.current_folders(table, label))
+        """The rows that the table's current versions set aside, with their reason.
+
+        A ``label_prefix``, such as a run id, chooses versions instead, replaced ones included.
+        """
+        if label_prefix is None:
+            versions = self.current_folders(table)
+        else:
+            labelled = self._versions(table, f"{label_prefix}*")
+            versions = [version.folder for version in labelled if self._is_complete(version)]
+        folders = (f"{version}/rejected=true" for version in versions)
         if schema is not None:
             schema = StructType(list(schema)).add(REJECT_REASON, "string")
         return self._scan(table, list(filter(self._exists, folders)), schema)
@@ -93,17 +101,17 @@ class Warehouse:
 
     def next_folder(self, table: str, label: str, *, append: bool = False) -> str:
         """Where to write the table's next version."""
-        number = max((version.number for version in self._versions(table)), default=0) + 1
-        name = f"{number:08d}-{'append' if append else 'full'}-{label}"
-        if not _VERSION_NAME.fullmatch(name):
+        if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label holds only letters, digits and '_.-': {label!r}")
+        number = next((version.number for version in self._versions(table)), 0) + 1
+        name = f"{number:0{_NUMBER_DIGITS}d}-{'append' if append else 'full'}-{label}"
         return f"{self.root}/{table}/{name}"
 
     def current_folders(self, table: str, label: str | None = None) -> list[str]:
         """The folders that make up the table, newest first."""
         folders = []
-        for version in sorted(self._versions(table), reverse=True):
-            if label in (None, version.label) and self._exists(f"{version.folder}/_SUCCESS"):
+        for version in self._versions(table, label or "*"):
+            if self._is_complete(version):
                 folders.append(version.folder)
                 if version.mode == "full":
                     break
@@ -114,16 +122,17 @@ class Warehouse:
         current = set(self.current_folders(table))
         return sorted({version.folder for version in self._versions(table)} - current)
 
-    def _versions(self, table: str) -> list[_Version]:
+    def _versions(self, table: str, label_glob: str = "*") -> Iterator[_Version]:
+        """Newest first and one at a time, since a stream leaves many and few are looked at."""
         home = f"{self.root}/{table}"
-        if not self._exists(home):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path(home)))
-        return [
-            _Version(int(match[1]), match[2], match[3], f"{home}/{match[0]}")
-            for match in map(_VERSION_NAME.fullmatch, names)
-            if match
-        ]
+        pattern = f"{home}/{'[0-9]' * _NUMBER_DIGITS}-{{full,append}}-{label_glob}"
+        for status in reversed(self._files.globStatus(self._path(pattern)) or []):
+            name = status.getPath().getName()
+            number, mode, _ = name.split("-", 2)
+            yield _Version(int(number), mode, f"{home}/{name}")
+
+    def _is_complete(self, version: _Version) -> bool:
+        return self._exists(f"{version.folder}/_SUCCESS")
 
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))

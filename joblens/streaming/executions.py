@@ -35,6 +35,11 @@ def _per_execution(rows: DataFrame) -> DataFrame:
     )
 
 
+def _in_order_of_day(rows: DataFrame) -> DataFrame:
+    # Stored in this order, a batch skips the row groups that are older than its oldest row.
+    return _per_execution(rows).sortWithinPartitions("run_day")
+
+
 def _most_complete(days: DataFrame) -> DataFrame:
     # A day's figures only ever grow, so the greatest are the latest.
     return first_per_key(days, _JOB_DAY, *map(F.desc, ("runs", "failed_runs", "last_start")))
@@ -53,7 +58,7 @@ def follow_executions(
     An execution is logged several times, possibly weeks apart. So executions are kept one by one,
     and the days that a batch touches are counted anew.
     """
-    seen = FoldedTable(warehouse, SEEN_EXECUTIONS, _per_execution)
+    seen = FoldedTable(warehouse, SEEN_EXECUTIONS, _in_order_of_day)
 
     def plan(batch: DataFrame, _run_id: str) -> list[list[Step]]:
         checked = reject_null_keys(batch, ["generatedprojectname", "jobname", "started_at"])
@@ -65,7 +70,8 @@ def follow_executions(
             "(run_status IN ('ERROR', 'KILLED')) IS TRUE AS failed",
             "started_at AS last_start",
         )
-        earlier = keep_matching(seen.parts(), accepted.select(*_JOB_DAY))
+        recent = seen.parts().where(F.col("run_day") >= accepted.agg(F.min("run_day")).scalar())
+        earlier = keep_matching(recent, accepted.select(*_JOB_DAY))
         days = (
             _per_execution(earlier.union(accepted))
             .groupBy(*_JOB_DAY)

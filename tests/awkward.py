@@ -9,7 +9,7 @@ from datetime import timedelta
 from pathlib import Path
 
 from joblens import tables
-from tests.support import EARLIER, document, file_row, read_rows, write_tables, xml
+from tests.support import EARLIER, document, file_row, parameter, read_rows, write_tables, xml
 
 PROJECTS = ["P", "Q"]
 JOBS = ["load", "Load", "load ", "été_2", "a.b", "gone", "z", "𠮷", "ｚ"]
@@ -35,6 +35,7 @@ VALUES = {
     "SUBJOB_TITLE": WORDS,
     None: WORDS,
 }
+CONNECTORS = ["FLOW", "FLOW", "FLOW", "REJECT", None]
 REFERENCES = ["INPUT_COLUMN", "OUTPUT_COLUMN", "FUNCTION", None]
 PNG = "iVBORw0KGgoAAAANSUhEUv////4AAAIS"
 PICTURES = [PNG, PNG + "AQ==", PNG + "AQ", PNG + "A===", PNG + "\n", PNG[:-1] + "=", "A" * 32, ""]
@@ -79,7 +80,7 @@ class _Maker(random.Random):
             **self.picks(COLUMN_NAMES, "aud_namecolumninput aud_namecolumnoutput aud_namevar"),
             **self.picks(COMPONENTS, "aud_componentvalue aud_sourcecomponent aud_targetcomponent"),
             **self.picks(COMPONENTS, "aud_metaname aud_namecomponentview"),
-            **self.picks(["FLOW", "FLOW", "FLOW", "REJECT", None], "aud_connector aud_connectorname"),
+            **self.picks(CONNECTORS, "aud_connector aud_connectorname"),
             "nameproject": self.choice(PROJECTS),
             "namejob": self.choice(JOBS if is_parameter else JOBS[:6]),
             "aud_componentname": self.choice(
@@ -181,10 +182,8 @@ class _Maker(random.Random):
         return xml("metadata", *columns, connector=self.choice(["FLOW", "FLOW", None]), **names)
 
     def node(self) -> str:
-        own = xml("elementParameter", field="TEXT", name="UNIQUE_NAME", value=self.choice(COMPONENTS))
-        switch = xml(
-            "elementParameter", field=self.choice(["CHECK", "TEXT"]), name="ACTIVATE", value="false"
-        )
+        own = parameter("UNIQUE_NAME", self.choice(COMPONENTS))
+        switch = parameter("ACTIVATE", "false", self.choice(["CHECK", "TEXT"]))
         parts = [
             *self.choice([[own], [own], [own], [own], [own], [own, switch], []]),
             *self.some(self.parameter, 7),
@@ -233,10 +232,13 @@ class _Maker(random.Random):
         return document("jobfile:ProcessType", *parts)
 
     def properties(self) -> str:
+        def extra() -> str:
+            return xml("additionalProperties", **self.picks(WORDS, "key value"))
+
         def one() -> str:
-            extra = self.some(lambda: xml("additionalProperties", **self.picks(WORDS, "key value")), 6)
-            texts = self.picks(WORDS, "xmi:id purpose description version statusCode item displayName")
-            return xml("props:Property", *extra, **texts, **self.picks(["a", "b", None], "id label"))
+            texts = "xmi:id purpose description version statusCode item displayName"
+            names = self.picks(["a", "b", None], "id label")
+            return xml("props:Property", *self.some(extra, 6), **self.picks(WORDS, texts), **names)
 
         return document("xmi:XMI", *self.some(one, 3))
 
@@ -249,7 +251,8 @@ class _Maker(random.Random):
 
     def context_item(self) -> str:
         def environment(make) -> str:
-            return make("jobfile:ContextType", *self.variables(), name=self.choice(WORDS[:2] + [None]))
+            name = self.choice(["dev", "prod", None])
+            return make("jobfile:ContextType", *self.variables(), name=name)
 
         if self.random() < 0.4:
             return environment(document)
@@ -262,7 +265,8 @@ class _Maker(random.Random):
     def files(self) -> list[dict]:
         versions = ["0.9", "0.10", "1", "1.0", "01.0", "x", "1.", "9" * 19]
         job_stems = [f"{p}.{j}_{v}" for p in PROJECTS for j in JOBS[:7] for v in versions]
-        job_stems = self.sample(job_stems, 30) + ["P.load_x", "draft", ".j_1", "P._1", "P.j_", "_P.j_1"]
+        job_stems = self.sample(job_stems, 30)
+        job_stems += ["P.load_x", "draft", ".j_1", "P._1", "P.j_", "_P.j_1"]
         group_stems = ["db_0.9", "db_0.10", "db", "a_b_1", "_1", "mail_"]
         makers = {
             ("process", ".item"): self.job_item,
@@ -277,7 +281,8 @@ class _Maker(random.Random):
             for stem in (job_stems if area == "process" else group_stems)
             for folder in self.sample(["P/*", "Q/*/old jobs/v1.2", "P/*/_é/[a]%20:b"], 2)
         }
-        texts |= dict.fromkeys(["P/process/P.z_1.ITEM", "P/other/P.z_1.item", "P/conf/x.csv"], "<a/>")
+        for stray in ("P/process/P.z_1.ITEM", "P/other/P.z_1.item", "P/conf/x.csv"):
+            texts[stray] = "<a/>"
         for number, text in enumerate(SETTINGS_TEXTS):
             texts[f"P/conf/{self.choice(['jobserver', 'scheduler'])}_{number}.csv"] = text
         return [file_row(path, text) for path, text in texts.items()]

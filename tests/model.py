@@ -148,7 +148,8 @@ def _xml_outputs(root):
             yield {
                 **_output(owner, tree, entry),
                 **take(tree, "filterIncomingConnections", ""),
-                **take(entry, "incomingConnections filterOutGoingConnections", "", aud_xpath="xpath"),
+                **take(entry, "incomingConnections filterOutGoingConnections", ""),
+                **take(entry, "xpath"),
             }
 
 
@@ -337,8 +338,9 @@ class Model:
         flags = [f.name for f in table.schema if f.dataType.simpleString() == "boolean"]
         columns, rows = table.column_names, []
         for job, root in self.current(kind):
+            of_file = {**job, "namecontextgroup": job["namejob"], "exec_date": self.run_date}
             for found in shred(root):
-                row = {**job, "namecontextgroup": job["namejob"], "exec_date": self.run_date, **found}
+                row = of_file | found
                 row |= {name: FLAG.get(row[name], _FLAG_DEFAULTS.get(table.name)) for name in flags}
                 rows.append({column: row.get(column) for column in columns})
         if table in (tables.CONNECTIONS, tables.RUN_SETTINGS):

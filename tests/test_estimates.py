@@ -40,7 +40,8 @@ def test_cardinalities_hold_for_large_counts_and_for_none(spark):
 
 def test_length_quantiles_have_nearly_the_right_rank(spark, sample_root):
     data_dir = str(sample_root / "sf0.01")
-    rows = [r for r in read_rows(data_dir, "aud_elementnode") if r["aud_valueelementnode"] is not None]
+    stored = read_rows(data_dir, "aud_elementnode")
+    rows = [row for row in stored if row["aud_valueelementnode"] is not None]
     groups = grouped(rows, ["aud_nameelementnode"])
     groups.pop((None,), None)
     for found in reports.approx_value_length_quantiles(spark, data_dir).collect():
@@ -67,8 +68,8 @@ def test_a_job_never_informs_its_own_type_suggestions(spark, tmp_path):
     def suggestions(folder, *columns):
         names = ("namejob", "aud_columnname", "aud_type")
         rows = [dict(zip(names, column, strict=True)) for column in columns]
-        found = reports.suggest_column_types(spark, write_tables(tmp_path / folder, aud_metadata=rows))
-        return [row[2] for row in tuples(found)]
+        data_dir = write_tables(tmp_path / folder, aud_metadata=rows)
+        return [row[2] for row in tuples(reports.suggest_column_types(spark, data_dir))]
 
     same_name = [("a", "x", "int"), ("a", "x", "int"), ("b", "x", "text")]
     assert suggestions("same", *same_name) == ["text", "text", "int"]

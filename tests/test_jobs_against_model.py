@@ -2,7 +2,6 @@
 
 import csv
 import io
-import re
 from collections import Counter
 
 import pytest
@@ -28,6 +27,9 @@ from tests.model import (
 from tests.support import assert_same_rows, lay_out, run_sql
 from tests.test_jobs_against_sql import STATEMENTS
 
+CONTEXT_USE = regex.compile(r"(?<![\pL\p{Nd}_])context\.([\pL\p{Nd}_]+)")
+SETTINGS_PATH = regex.compile(r"[^/]+/conf/(?:.*/)?(jobserver|scheduler)_[^/]*\.csv")
+
 LOADS = {
     loads.load_node_parameters: tables.PARAMETERS,
     loads.load_nodes: tables.NODES,
@@ -93,7 +95,8 @@ def own_contexts(model, _):
 
 def parameter_records(model, _):
     for job, root in model.current():
-        found = [(o, p) for node, o in active_nodes(root) for p in parameters_of(node) if is_table(p)]
+        nodes = active_nodes(root)
+        found = [(owner, p) for node, owner in nodes for p in parameters_of(node) if is_table(p)]
         for table_number, (owner, parameter) in enumerate(found, 1):
             for record_number, record in enumerate(records_of(parameter), 1):
                 yield {
@@ -114,9 +117,7 @@ def variable_audit(model, _):
             for node, _ in active_nodes(root)
             for part in list(node.iter())[1:]
             for attribute in ("value", "expression", "expressionFilter")
-            for name in regex.findall(
-                r"(?<![\pL\p{Nd}_])context\.([\pL\p{Nd}_]+)", part.get(attribute, ""), overlapped=True
-            )
+            for name in CONTEXT_USE.findall(part.get(attribute, ""), overlapped=True)
         )
         declared = [
             {variable.get("name") for variable in context.findall("contextParameter")} - {None}
@@ -152,7 +153,7 @@ def parameter_changes(model, _):
 def settings(model, _):
     columns = dict.fromkeys(["host", "setting", "setting_value", "remark"])
     for file in model.rows["workspace_files"]:
-        path = re.fullmatch(r"[^/]+/conf/(?:.*/)?(jobserver|scheduler)_[^/]*\.csv", file["file_path"])
+        path = SETTINGS_PATH.fullmatch(file["file_path"])
         if path and file["file_text"]:
             header, *records = filter(None, csv.reader(io.StringIO(file["file_text"], newline="")))
             if len(columns.keys() & header) == len(header):

@@ -15,7 +15,7 @@ from joblens.operators.merge import (
     mark_matching,
     upsert,
 )
-from joblens.operators.partitioning import tiled_join
+from joblens.operators.partitioning import hot_keys, tiled_join
 from joblens.operators.windows import forward_fill
 from tests.support import tuples
 
@@ -45,14 +45,13 @@ def test_mention_join_equals_testing_all_pairs(spark, whole_word, small_scope_ro
         for (scope, name), (text_scope, body) in itertools.product(names, texts)
         if scope is not None and scope == text_scope and mentioned(name, body, whole_word)
     }
-    pairs = join_mentions(
+    sides = (
         spark.createDataFrame([*names, (1, None)], "scope int, name string"),
         spark.createDataFrame([*texts, (1, None)], "scope int, body string"),
-        ["scope"],
-        F.col("name"),
-        "body",
-        whole_word=whole_word,
-        small_scope_rows=small_scope_rows,
+    )
+    large = hot_keys(sides, ["scope"], small_scope_rows)
+    pairs = join_mentions(
+        *sides, ["scope"], F.col("name"), "body", whole_word=whole_word, large=large
     )
     assert set(tuples(pairs)) == expected
 

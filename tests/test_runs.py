@@ -42,7 +42,8 @@ def mapper(component: str, expression: str) -> str:
 
 
 def next_week(folder, **rows) -> str:
-    return write_tables(folder / "next", executiondate=[{"lastexecutiondate": NEXT_RUN_DATE}], **rows)
+    audit_runs = [{"lastexecutiondate": NEXT_RUN_DATE}]
+    return write_tables(folder / "next", executiondate=audit_runs, **rows)
 
 
 def test_a_later_run_updates_changed_jobs_keeps_others_and_drops_deleted(spark, tmp_path, target):
@@ -66,7 +67,8 @@ def test_rows_that_are_already_there_keep_their_date(spark, tmp_path, target):
         cells = (xml("elementValue", value=value) for value in values)
         return [job_file("P.a_1", xml("parameters", parameter("LIST", None, "TABLE", *cells)))]
 
-    loads.load_job_parameter_values(spark, write_tables(tmp_path, workspace_files=files(None)), target)
+    first = write_tables(tmp_path, workspace_files=files(None))
+    loads.load_job_parameter_values(spark, first, target)
     second = next_week(tmp_path, workspace_files=files(None, "x"), audit_jobs=registry("a"))
     loaded = loads.load_job_parameter_values(spark, second, target)
     assert tuples(loaded, "aud_value", "exec_date") == [("x", NEXT_RUN_DATE), (None, RUN_DATE)]

@@ -42,7 +42,8 @@ def example() -> Canvas:
     canvas.component("tDBInput_1", "id rate", TABLE='"rates"')
     canvas.flow("tFileInput_1", "row1", "tMap_1", "id id_shop price qty")
     canvas.flow("tDBInput_1", "row2", "tMap_1", "id rate")
-    canvas.add("vartable", "tMap_1", var="Var", namevar="net", expressionvar="row1.price * row2.rate")
+    net = "row1.price * row2.rate"
+    canvas.add("vartable", "tMap_1", var="Var", namevar="net", expressionvar=net)
     canvas.output("tMap_1", "out.shop", "row1.id")
     canvas.output("tMap_1", "out.shop", "row1.id_shop", expressionfilteroutput="row1.qty > 0")
     canvas.output("tMap_1", "out.amount", "Var.net")
@@ -59,7 +60,8 @@ def example() -> Canvas:
     canvas.component("tDBInput_1", "shop amount note", TABLE="`staged`")
     canvas.flow("tDBInput_1", "row1", "tAggregateRow_1")
     canvas.component("tAggregateRow_1", "shop")
-    for cell, value in {"OUTPUT_COLUMN": "sum", "FUNCTION": "sum", "INPUT_COLUMN": "amount"}.items():
+    operation = {"OUTPUT_COLUMN": "sum", "FUNCTION": "sum", "INPUT_COLUMN": "amount"}
+    for cell, value in operation.items():
         record = {"typefield": "OPERATIONS", "id": 1, "elementref": cell, "valueelementref": value}
         canvas.add("elementvaluenode", "tAggregateRow_1", **record)
     canvas.flow("tAggregateRow_1", "row2", "tXMLMap_1", "sum")

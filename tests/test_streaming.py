@@ -42,7 +42,8 @@ def test_each_key_keeps_its_newest_parameter(spark, data_dir, model, warehouse,
         result = streams.follow_parameters(spark, data_dir, warehouse.root, source=inbox)
     assert_same_rows(result, newest_parameters(rows))
     rejected = [row for row in rows if None in pick(row, tables.PARAMETERS.key)]
-    assert_same_rows(warehouse.rejects(parameters.REJECTED_PARAMETERS).drop("reject_reason"), rejected)
+    side_output = warehouse.rejects(parameters.REJECTED_PARAMETERS)
+    assert_same_rows(side_output.drop("reject_reason"), rejected)
 
 
 def test_a_replayed_batch_and_merging_parts_double_nothing(
