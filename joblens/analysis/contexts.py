@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens import tables
-from joblens.functions.text import WORD, scan
+from joblens.functions.text import WORD, has_content, scan, unquote
 from joblens.ingest.shredding import active_nodes, elements, unnest
 from joblens.operators.merge import union_all
+from joblens.operators.windows import latest_per_key
 from joblens.tables import JOB, Table
 
 # The stored columns that hold Java text.
@@ -19,6 +20,8 @@ EXPRESSION_COLUMNS = {
     tables.MAPPER_OUTPUTS: ("aud_expressionoutput", "aud_expressionfilteroutput"),
     tables.MAPPER_VARIABLES: ("aud_expressionvar",),
 }
+# The parameters by which a component finds and enters a database.
+CONNECTION_PARAMETER_NAMES = ("HOST", "PORT", "DBNAME", "USER", "PASS")
 
 
 def _expressions(table: Table, rows: DataFrame) -> DataFrame:
@@ -49,13 +52,8 @@ def variable_audit(documents: DataFrame) -> DataFrame:
     uses = texts.where("contains(text, 'context.')").select(*JOB, used)
 
     environments = elements(documents, "own_contexts", "environment", "size(own_contexts) AS total")
-    declarations = (
-        environments.selectExpr(
-            *JOB,
-            "total",
-            "explode(array_distinct(environment_own_variables.name)) AS variable_name",
-        )
-    ).where("variable_name IS NOT NULL")
+    declared = "explode(array_distinct(array_compact(environment_own_variables.name)))"
+    declarations = environments.selectExpr(*JOB, "total", f"{declared} AS variable_name")
 
     status = """CASE WHEN uses = 0 THEN 'unused' WHEN environments = 0 THEN 'undeclared'
         WHEN environments < total THEN 'incomplete' ELSE 'ok' END AS status"""
@@ -69,3 +67,25 @@ def variable_audit(documents: DataFrame) -> DataFrame:
         )
         .selectExpr(*JOB, "variable_name", "uses", "environments", status)
     )
+
+
+def hardcoded_settings(parameters: DataFrame) -> DataFrame:
+    """Connection settings that hold a literal where a context variable belongs.
+
+    Such a job reaches the same server from every environment. Passwords are reported without
+    their value.
+    """
+    named = parameters.where(F.col("aud_nameelementnode").isin(*CONNECTION_PARAMETER_NAMES))
+    latest = latest_per_key(named.where("aud_componentvalue IS NOT NULL"), tables.PARAMETERS.key)
+    is_secret = "aud_nameelementnode = 'PASS' OR aud_field <=> 'PASSWORD'"
+    return (
+        latest.where(has_content(unquote("aud_valueelementnode")))
+        .where("NOT contains(aud_valueelementnode, 'context.')")
+        .selectExpr(
+            *JOB,
+            "aud_componentvalue AS component",
+            "aud_nameelementnode AS parameter_name",
+            f"({is_secret}) AS is_secret",
+            f"if({is_secret}, NULL, aud_valueelementnode) AS literal",
+        )
+    )

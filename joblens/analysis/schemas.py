@@ -1,9 +1,11 @@
-"""Whether the two ends of a row flow agree on its columns."""
+"""Whether those who send rows and those who receive them agree on the columns."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblens.operators.merge import keep_matching
+from joblens.analysis.datasets import DATASET, component_datasets
+from joblens.operators.merge import keep_matching, lookup_table
+from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
 from joblens.tables import JOB
 
@@ -11,15 +13,8 @@ _FLOW = (*JOB, "source_component", "target_component", "schema_name")
 _SCHEMA = (*JOB, "component", "view_name")
 
 
-def flow_mismatches(connections: DataFrame, schema_columns: DataFrame) -> DataFrame:
-    """Columns of a flow that are ``not_received``, ``not_sent`` or differ in ``type``.
-
-    A flow is compared only if both its schemas are known. Flows into aggregators are left out,
-    because an aggregator's schema describes what it emits.
-    """
-    columns = schema_columns.where(
-        "aud_connector = 'FLOW' AND aud_columnname IS NOT NULL"
-    ).selectExpr(
+def _flow_columns(schema_columns: DataFrame) -> DataFrame:
+    return schema_columns.where("aud_connector = 'FLOW' AND aud_columnname IS NOT NULL").selectExpr(
         *JOB,
         "aud_componentvalue AS component",
         "aud_namecomponentview AS view_name",
@@ -27,6 +22,15 @@ def flow_mismatches(connections: DataFrame, schema_columns: DataFrame) -> DataFr
         "aud_type",
         "row_id",
     )
+
+
+def flow_mismatches(connections: DataFrame, schema_columns: DataFrame) -> DataFrame:
+    """Columns of a flow that are ``not_received``, ``not_sent`` or differ in ``type``.
+
+    A flow is compared only if both its schemas are known. Flows into aggregators are left out,
+    because an aggregator's schema describes what it emits.
+    """
+    columns = _flow_columns(schema_columns)
     flows = (
         connections.where("aud_connectorname = 'FLOW'")
         .select(*JOB, "aud_sourcecomponent", "aud_targetcomponent", "aud_metaname")
@@ -58,3 +62,31 @@ def flow_mismatches(connections: DataFrame, schema_columns: DataFrame) -> DataFr
         .selectExpr(*_FLOW, "column_name", problem, "sent_type", "received_type")
         .where("problem IS NOT NULL")
     )
+
+
+def dataset_drift(parameters: DataFrame, schema_columns: DataFrame) -> DataFrame:
+    """Columns on which the writers and readers of one table or file disagree.
+
+    A column is ``never_written``, ``never_read`` or declared with more than one ``type``. Only
+    datasets that their project both writes and reads with a known schema are compared. Both sides
+    are counted per column, so writers are never paired with readers.
+    """
+    columns = _flow_columns(schema_columns).where("component = view_name")
+    uses = latest_per_key(columns, [*_SCHEMA, "column_name"]).join(
+        component_datasets(parameters), [*JOB, "component"]
+    )
+    measures = (
+        "count_if(NOT reads) AS writers",
+        "count_if(reads) AS readers",
+        "min(aud_type) AS first_type",
+        "max(aud_type) AS last_type",
+    )
+    counts = snapshot(uses.groupBy(*DATASET, "column_name").agg(*map(F.expr, measures))).rows
+    sides = lookup_table(counts, DATASET, "max(writers) > 0 AND max(readers) > 0 AS is_shared")
+    problem = """CASE WHEN writers = 0 THEN 'never_written' WHEN readers = 0 THEN 'never_read'
+        WHEN first_type != last_type THEN 'type' END AS problem"""
+    return (
+        counts.join(sides.where("is_shared"), list(DATASET), "left_semi")
+        .selectExpr("*", problem)
+        .where("problem IS NOT NULL")
+    )

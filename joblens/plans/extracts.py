@@ -3,25 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from joblens.ingest import contexts, documentation, mappers, nodes
+from joblens.operators.constraints import REJECT_REASON
 from joblens.sources.store import AuditStore
-from joblens.sources.workspace import JOB_ITEM, JOB_PROPERTIES, current_documents
+from joblens.sources.workspace import (
+    JOB_ITEM,
+    JOB_PROPERTIES,
+    KINDS,
+    current_documents,
+    parse_files,
+)
 
 
 def mapper_links(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The links drawn inside each job's mappers."""
-    files = AuditStore(spark, data_dir, target).files
+    files = AuditStore(spark, data_dir, target).files()
     return mappers.links(current_documents(files, JOB_ITEM, ["links"]))
 
 
 def property_extras(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The free key-value properties attached to each job's documentation."""
-    files = AuditStore(spark, data_dir, target).files
+    files = AuditStore(spark, data_dir, target).files()
     return documentation.property_extras(current_documents(files, JOB_PROPERTIES, ["extras"]))
 
 
 def job_own_contexts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The context variables that each job declares itself, per environment."""
-    files = AuditStore(spark, data_dir, target).files
+    files = AuditStore(spark, data_dir, target).files()
     return contexts.own_variables(current_documents(files, JOB_ITEM, ["own_variables"]))
 
 
@@ -29,5 +36,11 @@ def table_parameter_records(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The cells of table-typed parameters, regrouped into whole records."""
-    files = AuditStore(spark, data_dir, target).files
+    files = AuditStore(spark, data_dir, target).files()
     return nodes.parameter_records(current_documents(files, JOB_ITEM, ["cells"]))
+
+
+def quarantined_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The files that an ingest would set aside, with the line and column of any XML error."""
+    parsed = parse_files(AuditStore(spark, data_dir, target).files(), KINDS, parts=())
+    return parsed.where(f"{REJECT_REASON} IS NOT NULL")

@@ -3,12 +3,13 @@
 import re
 import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from joblens import tables
 from joblens.ingest import loads, upkeep
@@ -25,6 +26,7 @@ from joblens.tables import JOB, Table
 PARSED_FILES = "parsed_files"
 # Every file of a scanned export, with the same side output.
 SCANNED_FILES = "scanned_files"
+INACTIVE_COMPONENTS = Table("inactive_components", " ".join(tables.COMPONENT))
 
 AUDIT_TABLES = (
     *(load.table for load in loads.ALL_LOADS),
@@ -35,7 +37,7 @@ AUDIT_TABLES = (
 
 @dataclass(frozen=True)
 class Ingest:
-    """The steps that load some audit tables from ``files``.
+    """The steps that load some audit tables from the rows that ``files`` returns.
 
     The files are parsed once, into a table from which each load reads only its own nested columns.
     A run is identified by its run date, so starting it again resumes it; give a ``run_name`` to
@@ -43,7 +45,7 @@ class Ingest:
     """
 
     store: AuditStore
-    files: DataFrame
+    files: Callable[[], DataFrame]
     recipes: Sequence[Load]
     run_name: str | None = None
 
@@ -56,56 +58,66 @@ class Ingest:
         return uuid.uuid4().hex
 
     @cached_property
+    def _selection(self) -> str:
+        """Keeps what was prepared for other loads of the same run from passing for this one's."""
+        names = " ".join(sorted(load.table.name for load in self.recipes))
+        return f"{zlib.crc32(names.encode()):08x}"
+
+    @property
     def parse_step(self) -> Step:
-        kinds = sorted({load.kind for load in self.recipes})
-        parts = sorted({part for load in self.recipes for part in load.parts})
-        # A parse that was done for other loads may lack parts, so it must not pass for this one.
-        selection = zlib.crc32(" ".join(kinds + parts).encode())
-        return Step(
-            f"parse-{selection:08x}",
-            PARSED_FILES,
-            lambda: workspace.drop_superseded(workspace.parse_files(self.files, kinds, parts)),
-        )
+        kinds = {load.kind for load in self.recipes}
+        parts = {part for load in self.recipes for part in load.parts}
+
+        def current() -> DataFrame:
+            return workspace.drop_superseded(workspace.parse_files(self.files(), kinds, parts))
+
+        return Step(f"parse-{self._selection}", PARSED_FILES, current)
 
-    def load_step(self, load: Load) -> Step:
-        return Step("load", load.table.name, lambda: self._loaded(load))
+    @property
+    def _inactive_step(self) -> Step:
+        def inactive() -> DataFrame:
+            parameters = self.store.read(tables.PARAMETERS)
+            return upkeep.inactive_components(parameters, self.store.run_date).distinct()
+
+        return Step(f"find-{self._selection}", INACTIVE_COMPONENTS.name, inactive)
 
     def documents(self, load: Load) -> DataFrame:
         """The parsed files that a load reads."""
-        parsed = self.store.warehouse.read(
-            PARSED_FILES,
-            workspace.document_schema(load.parts),
-            label=self.parse_step.label(self.run_id),
-        )
+        parsed = self._written_by(self.parse_step, workspace.document_schema(load.parts))
         return parsed.where(f"kind = '{load.kind}'")
 
+    def phases(self, *preparations: Step) -> list[list[Step]]:
+        """The parse, beside any other ``preparations``, and then the loads."""
+
+        def steps(drop_inactive: bool) -> list[Step]:
+            chosen = (load for load in self.recipes if load.drop_inactive is drop_inactive)
+            return [Step("load", load.table.name, partial(self._loaded, load)) for load in chosen]
+
+        first = [self.parse_step, *preparations]
+        find_inactive = [self._inactive_step] if steps(True) else []
+        if loads.PARAMETERS in self.recipes:
+            # Inactive components are then looked up in the freshly loaded parameters.
+            return [first, steps(False), find_inactive, steps(True)]
+        return [first + find_inactive, steps(False) + steps(True)]
+
     def run(self, *phases: Sequence[Step]) -> None:
-        """Run the given phases; by default the parse and then all loads."""
-        phases = phases or ([self.parse_step], [self.load_step(load) for load in self.recipes])
-        run_steps(self.store.warehouse, *phases, run_id=self.run_id)
+        """Run the given phases, by default those of ``phases``."""
+        run_steps(self.store.warehouse, *(phases or self.phases()), run_id=self.run_id)
+
+    def _written_by(self, step: Step, schema: StructType) -> DataFrame:
+        return self.store.warehouse.read(step.table, schema, label=step.label(self.run_id))
 
     def _loaded(self, load: Load) -> DataFrame:
         store, needs = self.store, {}
         if load.is_dated:
             needs["run_date"] = store.run_date
-        if load.has_jobs:
+        if load.has_jobs and store.has(load.table):
             needs["registry"] = store.read(tables.REGISTRY)
         if load.drop_inactive:
-            parameters = store.read(tables.PARAMETERS)
-            needs["inactive"] = upkeep.inactive_components(parameters, store.run_date)
+            needs["inactive"] = self._written_by(self._inactive_step, INACTIVE_COMPONENTS.schema)
         return loads.apply_load(load, self.documents(load), store.read(load.table), **needs)
 
 
-def table_sizes(store: AuditStore, counted: Sequence[Table]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table."""
-    names = store.spark.range(1).select(
-        F.explode(F.lit([table.name for table in counted])).alias("table_name"), F.lit(False)
-    )
-    rows = (store.read(table).selectExpr(f"'{table.name}'", "true") for table in counted)
-    tallies = union_all(*(frame.toDF("table_name", "is_row") for frame in (names, *rows)))
-    return tallies.groupBy("table_name").agg(F.expr("count_if(is_row) AS row_count"))
-
-
 def ingest_folder(
     spark: SparkSession,
     data_dir: str,
@@ -116,12 +128,9 @@ def ingest_folder(
 ) -> DataFrame:
     """Ingest the folder tree ``source`` into all audit tables and return their sizes."""
     store = AuditStore(spark, data_dir, target)
-    ingest = Ingest(store, read_folder_tree(spark, source), loads.ALL_LOADS, run_name)
+    ingest = Ingest(store, partial(read_folder_tree, spark, source), loads.ALL_LOADS, run_name)
     ingest.run(
-        [ingest.parse_step, *purges.changed_job_steps(store)],
-        # The other loads look up switched-off components in the freshly loaded parameters.
-        [ingest.load_step(loads.PARAMETERS)],
-        [ingest.load_step(load) for load in loads.ALL_LOADS if load is not loads.PARAMETERS],
+        *ingest.phases(*purges.changed_job_steps(store)),
         [
             purges.switched_off_step(store, tables.PARAMETERS),
             purges.switched_off_step(store, tables.CHILD_JOB_CALLS),
@@ -129,7 +138,7 @@ def ingest_folder(
         ],
         [purges.cleaned_parameters_step(store)],
     )
-    return table_sizes(store, AUDIT_TABLES)
+    return store.warehouse.row_counts([table.name for table in AUDIT_TABLES])
 
 
 def scan_folder(

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joblens.analysis import calls, changes, column_types, contexts, datasets, projects, schemas
+from joblens.analysis import (
+    calls,
+    changes,
+    column_types,
+    components,
+    contexts,
+    datasets,
+    projects,
+    schemas,
+)
 from joblens.ingest import upkeep
 from joblens.lineage import end_to_end, transitive, usage
 from joblens.lineage.mappers import stored_mappers
@@ -130,13 +139,13 @@ def context_variable_audit(
     """The context variables that each exported job declares, against those it uses."""
     store = AuditStore(spark, data_dir, target)
     parts = ("descendants", "own_variables")
-    return contexts.variable_audit(current_documents(store.files, JOB_ITEM, parts))
+    return contexts.variable_audit(current_documents(store.files(), JOB_ITEM, parts))
 
 
 def job_change_diff(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The parameters that the exported files add, remove or alter against the stored audit."""
     store = AuditStore(spark, data_dir, target)
-    documents = snapshot(current_documents(store.files, JOB_ITEM, ["parameters"])).rows
+    documents = snapshot(current_documents(store.files(), JOB_ITEM, ["parameters"])).rows
     return changes.parameter_changes(documents, store.read(PARAMETERS))
 
 
@@ -196,3 +205,31 @@ def approx_value_length_quantiles(
     """How long parameter values get, to size database columns and spot oversized code."""
     read = AuditStore(spark, data_dir, target).read
     return projects.value_length_quantiles(read(PARAMETERS))
+
+
+def hardcoded_connection_settings(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Hosts, users and passwords that are typed into a component instead of a context."""
+    read = AuditStore(spark, data_dir, target).read
+    return contexts.hardcoded_settings(read(PARAMETERS))
+
+
+def dataset_schema_drift(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Columns on which the jobs that write a table or file and those that read it disagree."""
+    read = AuditStore(spark, data_dir, target).read
+    return schemas.dataset_drift(read(PARAMETERS), read(SCHEMA_COLUMNS))
+
+
+def component_inventory(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How widely each component type and version is used, to plan an upgrade or a migration."""
+    store = AuditStore(spark, data_dir, target)
+    return components.component_inventory(current_documents(store.files(), JOB_ITEM, ["nodes"]))
+
+
+def inactive_components(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The components that the latest run found switched off: a preview of their purge."""
+    store = AuditStore(spark, data_dir, target)
+    return upkeep.inactive_components(store.read(PARAMETERS), store.run_date).distinct()

@@ -36,6 +36,10 @@ class AuditStore:
         self.supplied = supplied
         self.warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was supplied or has been written."""
+        return _PLAIN_TWINS.get(table, table) in self.supplied or self.warehouse.has(table.name)
+
     def read(self, table: Table) -> DataFrame:
         """The table as last written, else as supplied, else empty."""
         if not self.warehouse.has(table.name):
@@ -54,7 +58,6 @@ class AuditStore:
         others = self.read(table).where(f"aud_componentname IS DISTINCT FROM '{tables.XML_MAPPER}'")
         return union_all(others, self.read(twin)).select(*table.column_names)
 
-    @property
     def files(self) -> DataFrame:
         """The exported files, spread over all cores since parsing costs far more than reading."""
         return fill_cores(self.read(tables.WORKSPACE_FILES), "file_path")

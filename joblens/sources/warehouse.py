@@ -10,10 +10,11 @@ retention job may remove.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from joblens.operators.constraints import REJECT_REASON
@@ -22,6 +23,7 @@ from joblens.operators.constraints import REJECT_REASON
 SUCCESS_MARKER_ON = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _NUMBER_DIGITS = 8
+_TABLE_OF_FILE = r"([^/]+)/\d+-(?:full|append)-[^/]+(?:/rejected=false)?/[^/]+\z"
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,19 @@ class Warehouse:
 
         Given a ``schema``, a table that was never written reads as empty.
         """
-        folders = []
-        for folder in self.current_folders(table, label):
-            if self._exists(f"{folder}/rejected=false"):
-                folders.append(f"{folder}/rejected=false")
-            elif not self._exists(f"{folder}/rejected=true"):
-                folders.append(folder)
-        return self._scan(table, folders, schema).drop(REJECT_REASON)
+        return self._scan(table, self._accepted_folders(table, label), schema).drop(REJECT_REASON)
+
+    def row_counts(self, tables: Sequence[str]) -> DataFrame:
+        """``table_name`` and ``row_count`` of each table, from one scan that reads no column."""
+        counts = self.spark.range(0, 1, numPartitions=1).select(
+            F.explode(F.lit(list(tables))).alias("table_name"), F.expr("0L AS row_count")
+        )
+        if folders := [folder for table in tables for folder in self._accepted_folders(table)]:
+            files = self.spark.read.schema(StructType()).parquet(*folders, recursiveFileLookup=True)
+            per_file = files.groupBy("_metadata.file_path").count()
+            table = F.url_decode(F.regexp_extract("file_path", _TABLE_OF_FILE, 1))
+            counts = counts.union(per_file.select(table, "count"))
+        return counts.groupBy("table_name").agg(F.expr("sum(row_count) AS row_count"))
 
     def rejects(
         self, table: str, schema: StructType | None = None, *, label_prefix: str | None = None
@@ -131,6 +139,15 @@ class Warehouse:
             number, mode, _ = name.split("-", 2)
             yield _Version(int(number), mode, f"{home}/{name}")
 
+    def _accepted_folders(self, table: str, label: str | None = None) -> list[str]:
+        folders = []
+        for folder in self.current_folders(table, label):
+            if self._exists(f"{folder}/rejected=false"):
+                folders.append(f"{folder}/rejected=false")
+            elif not self._exists(f"{folder}/rejected=true"):
+                folders.append(folder)
+        return folders
+
     def _is_complete(self, version: _Version) -> bool:
         return self._exists(f"{version.folder}/_SUCCESS")
 

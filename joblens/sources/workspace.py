@@ -97,7 +97,7 @@ def parse_files(files: DataFrame, kinds: Collection[str], parts: Collection[str]
 
     Switched-off nodes are left out. A node's ``component`` is the last name that it gives itself.
     """
-    wanted = identify(files).where(F.col("kind").isin(*kinds))
+    wanted = identify(files).where(F.col("kind").isin(sorted(kinds)))
     named = wanted.selectExpr(*IDENTITY, "if(name IS NULL, NULL, file_text) AS file_text")
     schema = document_schema(parts)
     columns = {name: name for name in schema.names}

@@ -298,8 +298,8 @@ def _describe(file: dict) -> dict:
     found |= {"kind": kind, "nameproject": project, "name": name, "version": version}
     try:
         root = ElementTree.fromstring(file["file_text"] or "")
-    except ElementTree.ParseError:
-        return {**found, "status": "malformed"}
+    except ElementTree.ParseError as error:
+        return {**found, "status": "malformed", "error": str(error)}
     return {**found, "status": "superseded", "root": root}
 
 

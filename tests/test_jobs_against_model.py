@@ -12,6 +12,7 @@ from joblens.ingest.loads import ALL_LOADS
 from joblens.lineage.mappers import INPUT
 from joblens.plans import extracts, ingest, lineage_runs, loads, reports, transfers
 from joblens.sources.store import AuditStore
+from joblens.sources.workspace import IDENTITY
 from joblens.tables import COMPONENT, JOB
 from tests.model import (
     active_nodes,
@@ -220,7 +221,32 @@ def refreshed_lineage(model, database):
                 }
 
 
+def component_inventory(model, _):
+    nodes = [
+        job | take(node, component_type="componentName", component_version="componentVersion")
+        for job, root in model.current()
+        for node, _ in active_nodes(root)
+    ]
+    for (name, version), group in grouped(nodes, ["component_type", "component_version"]).items():
+        yield {
+            "component_type": name,
+            "component_version": version,
+            "components": len(group),
+            "jobs": len(grouped(group, JOB)),
+            "projects": len(grouped(group, ["nameproject"])),
+        }
+
+
+def quarantine(model, _):
+    for file in model.files:
+        if file["status"] in ("misnamed", "malformed"):
+            reason = ": ".join(filter(None, pick(file, ["status", "error"])))
+            yield {column: file[column] for column in IDENTITY} | {"reject_reason": reason}
+
+
 EXPECTATIONS = {
+    extracts.quarantined_files: quarantine,
+    reports.component_inventory: component_inventory,
     extracts.mapper_links: mapper_links,
     extracts.property_extras: property_extras,
     extracts.job_own_contexts: own_contexts,
@@ -272,7 +298,5 @@ def test_whole_ingest_writes_every_table(spark, data_dir, model, tmp_path):
     for table in ingest.AUDIT_TABLES:
         written = store.read_keyed(table)
         assert_same_rows(written, model.table(table.name, written.columns))
-    assert_same_rows(
-        store.warehouse.rejects(ingest.PARSED_FILES).select("file_path"),
-        [{"file_path": f["file_path"]} for f in model.files if f["status"].startswith("m")],
-    )
+    set_aside = store.warehouse.rejects(ingest.PARSED_FILES).select(*IDENTITY, "reject_reason")
+    assert_same_rows(set_aside, quarantine(model, None))
