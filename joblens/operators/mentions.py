@@ -8,8 +8,8 @@ substrings that could be a name, and those are joined by equality:
   span, which is the whole name unless it holds unusual characters.
 * Wherever a text contains a name, the anchor lies inside one of the text's spans, dot on dot. If
   the name stands there as a whole word, the anchor equals the span.
-* So a text need only offer its spans or, for matches inside longer words, their parts in the
-  sizes that the anchors of its scope have.
+* So a text need only offer its spans or, for matches inside longer words, those parts of them
+  that begin and end like some anchor of its scope.
 
 The anchor is part of the join key, so a large scope spreads over all tasks.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.text import WORD_CHARACTERS, scan
-from joblens.operators.merge import keep_matching, mark_matching
+from joblens.operators.merge import keep_matching
 from joblens.operators.partitioning import hot_keys
 from joblens.operators.snapshots import Snapshot, snapshot
 
@@ -50,25 +50,36 @@ def _spans(text: str) -> Column:
     return F.array_distinct(scan(text, _NEXT_SPAN))
 
 
-def _anchor_sizes(names: DataFrame, scope: list[str]) -> DataFrame:
-    """Each scope's set of anchor sizes, which the length of its names bounds, not their number."""
-    size = "named_struct('head', instr(_anchor, '.'), 'total', length(_anchor))"
-    sizes = names.select(*scope, _anchor().alias("_anchor")).groupBy(*scope)
-    return sizes.agg(F.expr(f"collect_set({size}) AS _sizes"))
+def _shapes(names: DataFrame, scope: list[str]) -> DataFrame:
+    """How each scope's anchors begin and end. The number of names does not enlarge these sets."""
+    anchors = names.select(*scope, _anchor().alias("_anchor"))
+    return anchors.groupBy(*scope).agg(
+        F.expr("collect_set(struct(instr(_anchor, '.'), left(_anchor, 1))) AS _heads"),
+        F.expr("collect_set(length(_anchor) - instr(_anchor, '.')) AS _tails"),
+    )
 
 
-def _span_parts(texts: DataFrame, sizes: DataFrame, scope: list[str], text: str) -> DataFrame:
-    """The anchors that each text offers. In a scope without ``sizes`` that is just the dot."""
-    spans = F.when(F.expr("_sizes IS NULL"), F.array(F.lit("."))).otherwise(_spans(text))
-    only_dot = "array(named_struct('head', 1, 'total', 1))"
-    return (
-        texts.join(sizes, scope, "left")
-        .withColumn("_span", F.explode(spans))
+def _keyed_by_span_parts(
+    names: DataFrame, texts: DataFrame, scope: list[str], text: str, large: DataFrame
+) -> list[DataFrame]:
+    """Give both sides an ``_anchor`` hash: in a small scope that of the bare dot for every row."""
+    shapes = snapshot(_shapes(keep_matching(names, large), scope)).rows
+    is_small = F.expr("_heads IS NULL")
+    names = names.distinct().join(shapes, scope, "left")
+    names = names.withColumn("_anchor", F.when(is_small, ".").otherwise(_anchor()))
+    parts = (
+        texts.join(shapes, scope, "left")
+        .withColumn("_span", F.explode(F.when(is_small, F.lit(["."])).otherwise(_spans(text))))
         .selectExpr("*", "instr(_span, '.') AS _dot", "length(_span) AS _length")
-        .selectExpr("*", f"inline(coalesce(_sizes, {only_dot})) AS (_head, _total)")
-        .where("_head <= _dot AND _dot - _head + _total <= _length")
-        .selectExpr(*texts.columns, "substring(_span, _dot - _head + 1, _total) AS _anchor")
+        .selectExpr("*", "inline_outer(_heads) AS (_head, _first)")
+        .selectExpr("*", "_dot - _head + 1 AS _start")
+        .where("_head IS NULL OR (_start > 0 AND substring(_span, _start, 1) = _first)")
+        .selectExpr("*", "explode_outer(_tails) AS _tail")
+        .where("_tail IS NULL OR _dot + _tail <= _length")
+        .selectExpr(*texts.columns, "nvl(substring(_span, _start, _head + _tail), '.') AS _anchor")
     )
+    hashed = F.xxhash64(*scope, "_anchor")
+    return [side.withColumn("_anchor", hashed).drop("_heads", "_tails") for side in (names, parts)]
 
 
 def large_scopes(frames: Sequence[DataFrame], scope: Sequence[str]) -> Snapshot:
@@ -102,7 +113,8 @@ def join_mentions(
     The result is a set: how often a pair appears means nothing, and of texts that differ only in
     their ``row_id`` only the greatest is sure to appear.
     """
-    scope, key = list(scope), [*scope, "_anchor"]
+    # The anchor leads the key because it sorts a large scope's rows apart quickest.
+    scope, key = list(scope), ["_anchor", *scope]
     names = names.withColumn("_name", name)
     texts = texts.where(f"contains({text}, '.')")
     confirmed = mentions(text, "_name", whole_word=whole_word)
@@ -111,13 +123,11 @@ def join_mentions(
         texts = _without_copies(texts).withColumn("_anchor", F.explode(_spans(text)))
         confirmed = F.expr("_name = _anchor") | confirmed
     elif (large := large or large_scopes([names, texts], scope)).count:
-        scopes = large.rows.select(*scope)
-        sizes = snapshot(_anchor_sizes(keep_matching(names, scopes), scope)).rows
-        names = mark_matching(names.distinct(), scopes, "_is_large")
-        names = names.withColumn("_anchor", F.when(F.col("_is_large"), _anchor()).otherwise("."))
-        texts = _span_parts(_without_copies(texts), sizes, scope, text)
+        names, texts = _keyed_by_span_parts(
+            names, _without_copies(texts), scope, text, large.rows.select(*scope)
+        )
     else:
         names, key = names.repartition(*scope).distinct(), scope
     # Both sides grow with the data and compress well enough on disk to pass for broadcastable.
     pairs = names.hint("merge").join(texts, key)
-    return pairs.where(confirmed).drop("_name", "_anchor", "_is_large")
+    return pairs.where(confirmed).drop("_name", "_anchor")
