@@ -11,7 +11,7 @@ from joblens import tables
 from joblens.ingest import contexts, documentation, jobs, mappers, nodes
 from joblens.ingest.shredding import ORIGIN
 from joblens.ingest.upkeep import registered_names
-from joblens.operators.constraints import REJECT_REASON, reject_null_keys
+from joblens.operators.constraints import REJECT_REASON, reject_null_keys, reject_where
 from joblens.operators.merge import (
     delete_matching,
     insert_missing,
@@ -213,7 +213,9 @@ def apply_load(
         first_free = stored.selectExpr("coalesce(max(row_id) + 1, 0)").scalar()
         incoming = incoming.withColumn("row_id", first_free + F.monotonically_increasing_id())
     if load.table in tables.XML_TWINS:
-        stored = stored.where(f"aud_componentname = '{tables.PLAIN_MAPPER}'")
+        is_type = F.col("aud_componentname").eqNullSafe
+        stored = stored.where(~is_type(tables.XML_MAPPER))
+        stored = reject_where(stored, ~is_type(tables.PLAIN_MAPPER), "not_a_mapper")
     if registry is not None:
         stored = keep_matching(stored, registered_names(registry))
     merged = merge_rows(load.table, stored, incoming, load.mode, load.required, load.preserve)

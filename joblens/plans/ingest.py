@@ -52,16 +52,14 @@ class Ingest:
     @cached_property
     def run_id(self) -> str:
         if self.run_name:
-            return self.run_name
-        if any(load.is_dated for load in self.recipes):
-            return re.sub(r"\W", "", self.store.run_date_text or "undated")
-        return uuid.uuid4().hex
-
-    @cached_property
-    def _selection(self) -> str:
-        """Keeps what was prepared for other loads of the same run from passing for this one's."""
-        names = " ".join(sorted(load.table.name for load in self.recipes))
-        return f"{zlib.crc32(names.encode()):08x}"
+            occasion = self.run_name
+        elif any(load.is_dated for load in self.recipes):
+            occasion = re.sub(r"\W", "", self.store.run_date_text or "undated")
+        else:
+            occasion = uuid.uuid4().hex
+        # Loading another set of tables on the same occasion is another run.
+        loaded = " ".join(sorted(load.table.name for load in self.recipes))
+        return f"{occasion}.{zlib.crc32(loaded.encode()):08x}"
 
     @property
     def parse_step(self) -> Step:
@@ -71,7 +69,7 @@ class Ingest:
         def current() -> DataFrame:
             return workspace.drop_superseded(workspace.parse_files(self.files(), kinds, parts))
 
-        return Step(f"parse-{self._selection}", PARSED_FILES, current)
+        return Step("parse", PARSED_FILES, current)
 
     @property
     def _inactive_step(self) -> Step:
@@ -79,7 +77,7 @@ class Ingest:
             parameters = self.store.read(tables.PARAMETERS)
             return upkeep.inactive_components(parameters, self.store.run_date).distinct()
 
-        return Step(f"find-{self._selection}", INACTIVE_COMPONENTS.name, inactive)
+        return Step("find", INACTIVE_COMPONENTS.name, inactive)
 
     def documents(self, load: Load) -> DataFrame:
         """The parsed files that a load reads."""
@@ -93,7 +91,7 @@ class Ingest:
             chosen = (load for load in self.recipes if load.drop_inactive is drop_inactive)
             return [Step("load", load.table.name, partial(self._loaded, load)) for load in chosen]
 
-        first = [self.parse_step, *preparations]
+        first = [self.parse_step, *self._twin_steps(), *preparations]
         find_inactive = [self._inactive_step] if steps(True) else []
         if loads.PARAMETERS in self.recipes:
             # Inactive components are then looked up in the freshly loaded parameters.
@@ -104,6 +102,16 @@ class Ingest:
         """Run the given phases, by default those of ``phases``."""
         run_steps(self.store.warehouse, *(phases or self.phases()), run_id=self.run_id)
 
+    def _twin_steps(self) -> list[Step]:
+        """Give XML mappers their own tables before a load drops them from the shared ones."""
+        shared = (load.table for load in self.recipes if load.table in tables.XML_TWINS)
+        twins = (tables.XML_TWINS[table] for table in shared if self.store.has(table))
+        return [
+            Step("split", twin.name, partial(self.store.read, twin))
+            for twin in twins
+            if not self.store.warehouse.has(twin.name)
+        ]
+
     def _written_by(self, step: Step, schema: StructType) -> DataFrame:
         return self.store.warehouse.read(step.table, schema, label=step.label(self.run_id))
 
@@ -155,12 +163,11 @@ def scan_folder(
 def ingest_parameters(store: AuditStore, *, stop_after_load: bool = False) -> None:
     """Load the node parameters, delete switched-off components and rebuild the cleaned copy."""
     ingest = Ingest(store, store.files, [loads.PARAMETERS])
-    ingest.run()
-    if not stop_after_load:
-        ingest.run(
-            [purges.switched_off_step(store, tables.PARAMETERS)],
-            [purges.cleaned_parameters_step(store)],
-        )
+    clean_up = [
+        [purges.switched_off_step(store, tables.PARAMETERS)],
+        [purges.cleaned_parameters_step(store)],
+    ]
+    ingest.run(*ingest.phases(), *([] if stop_after_load else clean_up))
 
 
 def rehearse_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -99,7 +99,8 @@ def purge_stale_jobs(spark: SparkSession, data_dir: str, target: str | None = No
 
     # Context variables file their group under namejob, and groups are never registered.
     of_jobs = [load.table for load in loads.ALL_LOADS if load.kind.startswith("job_")]
-    return _purge(store, of_jobs, "stale_job", mark, JOB)
+    copies = [tables.CLEANED_PARAMETERS, tables.BUSINESS_COLUMNS]
+    return _purge(store, of_jobs + copies, "stale_job", mark, JOB)
 
 
 def purge_inactive_components(

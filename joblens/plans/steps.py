@@ -38,10 +38,20 @@ class RunFailed(RuntimeError):
         self.errors = errors
 
 
+def _unfinished(
+    warehouse: Warehouse, phases: Sequence[Sequence[Step]], run_id: str
+) -> list[list[Step]]:
+    # A finished step vouches for all earlier phases, whose own versions may have been removed.
+    remaining = []
+    for phase in reversed(phases):
+        remaining.insert(0, [s for s in phase if not warehouse.has(s.table, s.label(run_id))])
+        if len(remaining[0]) < len(phase):
+            log.info("resuming run %s with %d steps left", run_id, sum(map(len, remaining)))
+            break
+    return remaining
+
+
 def _run_step(warehouse: Warehouse, step: Step, run_id: str) -> None:
-    if warehouse.has(step.table, step.label(run_id)):
-        log.info("%s %s: already done in run %s", step.name, step.table, run_id)
-        return
     warehouse.spark.sparkContext.setJobDescription(f"{step.name} {step.table}")
     warehouse.write(step.table, step.rows(), step.label(run_id), append=step.append)
     log.info("%s %s: done", step.name, step.table)
@@ -54,15 +64,11 @@ def run_steps(warehouse: Warehouse, *phases: Sequence[Step], run_id: str | None
     the rest of its phase still runs; later phases, which may depend on it, do not.
     """
     run_id = run_id or uuid.uuid4().hex
+    in_thread = inheritable_thread_target(warehouse.spark)
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        for phase in phases:
-            running = {
-                step.table: pool.submit(
-                    inheritable_thread_target(warehouse.spark)(_run_step), warehouse, step, run_id
-                )
-                for step in phase
-            }
-            errors = {table: run.exception() for table, run in running.items() if run.exception()}
+        for phase in _unfinished(warehouse, phases, run_id):
+            runs = {s.table: pool.submit(in_thread(_run_step), warehouse, s, run_id) for s in phase}
+            errors = {table: run.exception() for table, run in runs.items() if run.exception()}
             for table, error in errors.items():
                 log.error("writing %s failed", table, exc_info=error)
             if errors:

@@ -1,30 +1,36 @@
 """Scratch space that every executor can reach and that survives the loss of any of them."""
 
-import atexit
-import shutil
 import tempfile
+import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ONE_AT_A_TIME = threading.Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="joblens-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, below ``spark.checkpoint.dir``.
+    """This application's folder below ``spark.checkpoint.dir``.
 
-    Where that is unset, a session on one machine gets a temporary folder and a cluster an error.
+    Where no such folder is set, a session on one machine gets a temporary one that goes when the
+    process ends, and a cluster gets an error.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="joblens-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        with _ONE_AT_A_TIME:
+            root = _local_folder().name
+    return f"{root.rstrip('/')}/joblens-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

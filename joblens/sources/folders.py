@@ -5,10 +5,11 @@ underscore, all of which an audit has to account for, and it holds the whole lis
 process. Here both listing and reading are tasks.
 """
 
-import os
+import re
 import sys
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,18 +34,16 @@ _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size":
 Batches = Iterator[pa.RecordBatch]
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a local path or URI, and the folder's absolute path within it."""
-    if folder.startswith("file:") or "://" not in folder:
-        local = "/" + folder[5:].lstrip("/") if folder.startswith("file:") else folder
-        return fs.LocalFileSystem(), os.path.abspath(local)
-    files, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return files, path.rstrip("/")
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """A folder as Spark would resolve it, spelt as the URI that Arrow expects."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    resolved = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return quote(re.sub(r"\As3a:", "s3:", resolved), safe="/:@")
 
 
-def _list_folders(folder: str, batches: Batches, *, recursive: bool) -> Batches:
+def _list_folders(uri: str, batches: Batches, *, recursive: bool) -> Batches:
     """Pass files through and replace each folder by its contents."""
-    files, root = open_folder(folder)
+    files, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         yield pa.record_batch(batch.filter(pc.invert(batch["is_folder"])).columns, _ENTRIES)
         for path in batch["file_path"].filter(batch["is_folder"]).to_pylist():
@@ -68,8 +67,8 @@ def _read_text(files: fs.FileSystem, path: str) -> str | None:
         return None
 
 
-def _read_files(folder: str, batches: Batches) -> Batches:
-    files, root = open_folder(folder)
+def _read_files(uri: str, batches: Batches) -> Batches:
+    files, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         start, size, texts = 0, 0, []
         for end, path in enumerate(batch["file_path"].to_pylist(), 1):
@@ -85,10 +84,10 @@ def read_folder_tree(spark: SparkSession, folder: str) -> DataFrame:
 
     The text is null if the file is not UTF-8 or has an extension that no job reads.
     """
-    cores = spark.sparkContext.defaultParallelism
+    uri, cores = folder_uri(spark, folder), spark.sparkContext.defaultParallelism
 
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
-        listing = partial(_list_folders, folder, recursive=recursive)
+        listing = partial(_list_folders, uri, recursive=recursive)
         return entries.mapInArrow(listing, from_arrow_schema(_ENTRIES))
 
     root = spark.sql("SELECT '' AS file_path, true AS is_folder, 0L AS size")
@@ -99,6 +98,6 @@ def read_folder_tree(spark: SparkSession, folder: str) -> DataFrame:
     return (
         files.rows.select("file_path")
         .repartition(max(cores, files.total // _TASK_BYTES), "file_path")
-        .mapInArrow(partial(_read_files, folder), "file_path string, file_text string")
+        .mapInArrow(partial(_read_files, uri), "file_path string, file_text string")
         .selectExpr("file_path", "substring_index(file_path, '/', 1) AS workspace", "file_text")
     )

@@ -38,22 +38,23 @@ class AuditStore:
 
     def has(self, table: Table) -> bool:
         """Whether the table was supplied or has been written."""
-        return _PLAIN_TWINS.get(table, table) in self.supplied or self.warehouse.has(table.name)
+        home = self._home(table)
+        return home in self.supplied or self.warehouse.has(home.name)
 
     def read(self, table: Table) -> DataFrame:
         """The table as last written, else as supplied, else empty."""
-        if not self.warehouse.has(table.name):
-            if table in self.supplied:
-                return self._scan(table.name, table)
-            if _PLAIN_TWINS.get(table) in self.supplied:
-                both_types = self._scan(_PLAIN_TWINS[table].name, table)
-                return both_types.where(f"aud_componentname = '{tables.XML_MAPPER}'")
-        return self.warehouse.read(table.name, table.schema)
+        home = self._home(table)
+        if home in self.supplied and not self.warehouse.has(home.name):
+            path = f"{self.data_dir}/{home.name}.parquet"
+            rows = self.spark.read.schema(table.schema).parquet(path)
+        else:
+            rows = self.warehouse.read(home.name, table.schema)
+        return rows if home is table else rows.where(f"aud_componentname = '{tables.XML_MAPPER}'")
 
     def read_with_twin(self, table: Table) -> DataFrame:
-        """A mapper table together with its XML twin, once ingest has separated the two."""
+        """A mapper table with the rows of both mapper types, wherever they are kept now."""
         twin = tables.XML_TWINS[table]
-        if not (self.warehouse.has(table.name) or self.warehouse.has(twin.name)):
+        if self._home(twin) is table:
             return self.read(table)
         others = self.read(table).where(f"aud_componentname IS DISTINCT FROM '{tables.XML_MAPPER}'")
         return union_all(others, self.read(twin)).select(*table.column_names)
@@ -79,5 +80,8 @@ class AuditStore:
         """The run date as a literal, which Spark can push into scans."""
         return F.lit(self.run_date_text).cast("timestamp_ntz")
 
-    def _scan(self, name: str, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{name}.parquet")
+    def _home(self, table: Table) -> Table:
+        """Where a table's rows are: an XML twin's lie in the plain table until it is written."""
+        if table in _PLAIN_TWINS and not self.warehouse.has(table.name):
+            return _PLAIN_TWINS[table]
+        return table

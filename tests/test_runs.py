@@ -6,6 +6,7 @@ import pytest
 
 from joblens import cli, tables
 from joblens.ingest import upkeep
+from joblens.ingest.loads import PARAMETER_CELLS, ROUTINES
 from joblens.lineage import plain
 from joblens.plans import ingest, lineage_runs, lineage_tables, loads, purges, transfers
 from joblens.plans.steps import RunFailed
@@ -165,6 +166,32 @@ def test_purging_again_deletes_nothing(spark, tmp_path, target):
     assert tuples(remaining, "namejob") == [("kept",)]
 
 
+def test_purged_xml_mappers_stay_purged_when_they_get_their_own_table(spark, tmp_path, target):
+    rows = [{"namejob": name, "aud_componentname": "tXMLMap"} for name in ("kept", "gone")]
+    rows.append({"namejob": "kept", "aud_componentname": None})
+    data_dir = write_tables(tmp_path, aud_vartable=rows, audit_jobs=registry("kept"))
+    store = AuditStore(spark, data_dir, target)
+    purges.purge_stale_jobs(spark, data_dir, target)
+    assert tuples(store.read(tables.XML_MAPPER_VARIABLES), "namejob") == [("kept",)]
+    loads.load_mapper_variables(spark, data_dir, target)
+    assert tuples(store.read_with_twin(tables.MAPPER_VARIABLES), "namejob") == [("kept",)]
+    assert tuples(store.warehouse.rejects("aud_vartable"), "reject_reason") == [("not_a_mapper",)]
+
+
+def test_a_single_load_does_not_pass_for_a_step_of_a_larger_run(spark, tmp_path, target):
+    table = parameter("LIST", None, "TABLE", xml("elementValue", elementRef="A", value="x"))
+    data_dir = write_tables(
+        tmp_path,
+        workspace_files=[job_file("P.a_1", node("tSortRow_1", table))],
+        audit_jobs_delta=registry("a"),
+    )
+    loads.load_table_parameter_values(spark, data_dir, target)
+    store = AuditStore(spark, data_dir, target)
+    larger = ingest.Ingest(store, store.files, [PARAMETER_CELLS, ROUTINES])
+    larger.run(*larger.phases(*purges.changed_job_steps(store)))
+    assert store.read(tables.PARAMETER_CELLS).count() == 1
+
+
 def test_command_line_runs_a_job_and_saves_its_result(spark, tmp_path, target):
     data_dir = write_tables(tmp_path, workspace_files=[job_file("P.a_1", node("tJava_1"))])
     output = str(tmp_path / "result")

@@ -85,6 +85,16 @@ def test_a_failed_step_keeps_its_table_and_a_restart_does_only_what_is_left(spar
     assert ids(warehouse.read("c")) == [0, 1, 2]
 
 
+def test_a_finished_run_stays_finished_when_its_replaced_versions_are_gone(spark, warehouse):
+    clear = Step("clear", "t", lambda: spark.range(0))
+    phases = [clear], [Step("fill", "t", lambda: spark.range(2))]
+    run_steps(warehouse, *phases, run_id="r1")
+    (replaced,) = warehouse.obsolete_folders("t")
+    (Path(replaced) / "_SUCCESS").unlink()
+    run_steps(warehouse, *phases, run_id="r1")
+    assert ids(warehouse.read("t")) == [0, 1]
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "anything")
 
