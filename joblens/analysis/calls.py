@@ -131,7 +131,7 @@ def change_impact(parameters: DataFrame, changed: DataFrame) -> DataFrame:
     edges = union_all(by_data, _edges(calls, callee, call), _edges(calls, call, job))
     return (
         graph.reachable(_start(changed), edges)
-        .where("distance % 2 = 0")
+        .where("node.kind = 'job'")
         .selectExpr("node.nameproject", "node.name AS namejob", "int(distance DIV 2) AS distance")
     )
 

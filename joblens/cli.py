@@ -43,9 +43,11 @@ def _database(settings_file: str) -> Database:
 
 # The options of jobs that take more than the three usual arguments.
 _OPTIONS = {
-    "source": {"required": True, "help": "folder to read"},
+    "source": {"help": "folder to read"},
     "run_name": {"help": "identifies the run, so that starting it again resumes it"},
     "whole_word": {"action": "store_true", "help": "do not find row1.id in row1.id_parent"},
+    "numeric_versions": {"action": "store_true", "help": "let version 0.10 supersede 0.9"},
+    "table": {"help": "name of the table"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "database": {"type": _database, "help": "JSON file with the JDBC 'url' and 'properties'"},
 }
@@ -66,14 +68,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("joblens", description="Audit ETL job definitions.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
-        summary = inspect.getdoc(job)
+        summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
         command.add_argument("--tables", dest="data_dir", required=True, help="supplied tables")
         command.add_argument("--target", help="warehouse folder (default: scratch space)")
         command.add_argument("--output", help="new folder for the result (default: show it)")
-        for option in list(inspect.signature(job).parameters)[3:]:
-            command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+        for option in list(inspect.signature(job).parameters.values())[3:]:
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                required=option.default is option.empty,
+                **_OPTIONS[option.name],
+            )
     return parser
 
 

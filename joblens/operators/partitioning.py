@@ -24,10 +24,14 @@ def fill_cores(rows: DataFrame, unique_column: str) -> DataFrame:
 
 
 def hot_keys(frames: Sequence[DataFrame], key: Sequence[str], more_than: int) -> Snapshot:
-    """The keys that have ``more_than`` so many rows in the frames together, and their ``_rows``."""
-    keys = union_all(*(rows.selectExpr(*key) for rows in frames))
-    counts = keys.groupBy(*key).agg(F.expr("count(*) AS _rows"))
-    return snapshot(counts.where(f"_rows > {more_than}"))
+    """The keys that have ``more_than`` so many rows in the frames together.
+
+    ``_rows`` is the array of a key's number of rows in each frame.
+    """
+    keys = union_all(*(rows.selectExpr(*key, f"{n} AS _frame") for n, rows in enumerate(frames)))
+    each = ", ".join(f"count_if(_frame = {n})" for n in range(len(frames)))
+    counts = keys.groupBy(*key).agg(F.expr("count(*) AS _total"), F.expr(f"array({each}) AS _rows"))
+    return snapshot(counts.where(f"_total > {more_than}").drop("_total"))
 
 
 def tiled_join(
@@ -36,26 +40,25 @@ def tiled_join(
     """An inner join for keys that are many-to-many by nature.
 
     The result of such a key is far larger than its input, which hides it from Spark's own skew
-    handling. So both sides of a large key are salted into bands, and each combination of two bands
-    is joined separately, as a tile of about ``tile_rows`` input rows.
+    handling. So each side of a large key is salted into bands of about ``tile_rows`` rows, and each
+    combination of two bands is joined separately. A row is copied once per band of the other side.
     """
     key = list(key)
     large = hot_keys([left, right], key, tile_rows)
     if not large.count:
         return left.join(right, key)
-    tile = [*key, "_left_band", "_right_band"]
-    bands = f"coalesce(ceil(_rows / {tile_rows}), 1)"
+    tile = [*key, "_band0", "_band1"]
+    bands = [f"greatest(ceil(_rows[{side}] / {tile_rows}), 1)" for side in (0, 1)]
 
-    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+    def salted(rows: DataFrame, own: int, other: int) -> DataFrame:
         return (
-            side.join(large.rows, key, "left")
+            rows.join(large.rows, key, "left")
             .selectExpr(
-                *side.columns,
-                f"pmod(xxhash64({', '.join(side.columns)}), {bands}) AS {own}_band",
-                f"explode(sequence(0, {bands} - 1)) AS {other}_band",
+                *rows.columns,
+                f"pmod(xxhash64({', '.join(rows.columns)}), {bands[own]}) AS _band{own}",
+                f"explode(sequence(0, {bands[other]} - 1)) AS _band{other}",
             )
-            .repartition(task_count(side.sparkSession), *tile)
+            .repartition(task_count(rows.sparkSession), *tile)
         )
 
-    joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), tile)
-    return joined.drop("_left_band", "_right_band")
+    return salted(left, 0, 1).hint("merge").join(salted(right, 1, 0), tile).drop("_band0", "_band1")

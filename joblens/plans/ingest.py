@@ -48,6 +48,7 @@ class Ingest:
     files: Callable[[], DataFrame]
     recipes: Sequence[Load]
     run_name: str | None = None
+    numeric_versions: bool = False
 
     @cached_property
     def run_id(self) -> str:
@@ -67,7 +68,8 @@ class Ingest:
         parts = {part for load in self.recipes for part in load.parts}
 
         def current() -> DataFrame:
-            return workspace.drop_superseded(workspace.parse_files(self.files(), kinds, parts))
+            parsed = workspace.parse_files(self.files(), kinds, parts)
+            return workspace.drop_superseded(parsed, numeric=self.numeric_versions)
 
         return Step("parse", PARSED_FILES, current)
 
@@ -133,10 +135,12 @@ def ingest_folder(
     *,
     source: str,
     run_name: str | None = None,
+    numeric_versions: bool = False,
 ) -> DataFrame:
     """Ingest the folder tree ``source`` into all audit tables and return their sizes."""
     store = AuditStore(spark, data_dir, target)
-    ingest = Ingest(store, partial(read_folder_tree, spark, source), loads.ALL_LOADS, run_name)
+    files = partial(read_folder_tree, spark, source)
+    ingest = Ingest(store, files, loads.ALL_LOADS, run_name, numeric_versions)
     ingest.run(
         *ingest.phases(*purges.changed_job_steps(store)),
         [

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from joblens.functions.versions import numeric_version
 from joblens.operators.constraints import REJECT_REASON
 from joblens.operators.merge import mark_matching
 from joblens.operators.windows import first_per_key
@@ -110,8 +111,8 @@ def parse_files(files: DataFrame, kinds: Collection[str], parts: Collection[str]
     return parsed.selectExpr(*columns.values(), reason)
 
 
-def drop_superseded(documents: DataFrame) -> DataFrame:
-    """Keep the greatest version, compared as text, of each job and context group.
+def drop_superseded(documents: DataFrame, *, numeric: bool = False) -> DataFrame:
+    """Keep the greatest version of each job and context group, as text unless ``numeric``.
 
     Like-named jobs compete across projects, context groups only within their workspace; the least
     path wins a tie. Rejected files compete with nothing and are all kept.
@@ -119,7 +120,8 @@ def drop_superseded(documents: DataFrame) -> DataFrame:
     rivals = ["kind", "name", F.expr(f"if({_IS_CONTEXT_FILE}, nameproject, NULL)")]
     if REJECT_REASON in documents.columns:
         rivals.append(F.expr(f"if({REJECT_REASON} IS NULL, NULL, file_path)"))
-    return first_per_key(documents, rivals, F.desc("version"), "file_path")
+    by_number = [numeric_version(F.col("version")).desc()] if numeric else []
+    return first_per_key(documents, rivals, *by_number, F.desc("version"), "file_path")
 
 
 def current_documents(files: DataFrame, kind: str, parts: Collection[str]) -> DataFrame:

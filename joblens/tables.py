@@ -237,4 +237,5 @@ STORED_TABLES = (
     MAPPER_VARIABLES,
     CONNECTIONS,
 )
-SUPPLIED_TABLES = (WORKSPACE_FILES, REGISTRY, CHANGE_LIST, EXECUTIONS, AUDIT_RUNS, *STORED_TABLES)
+EXTERNAL_LISTS = (REGISTRY, CHANGE_LIST, EXECUTIONS, AUDIT_RUNS)
+SUPPLIED_TABLES = (WORKSPACE_FILES, *EXTERNAL_LISTS, *STORED_TABLES)

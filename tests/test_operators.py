@@ -74,6 +74,12 @@ def test_tiled_join_equals_a_plain_join(spark, tile_rows):
     assert tuples(tiled_join(left, right, ["key"], tile_rows)) == tuples(left.join(right, "key"))
 
 
+def test_tiled_join_does_not_copy_many_rows_that_meet_few(spark):
+    one = spark.range(1).selectExpr("0 AS key", "id AS a")
+    many = spark.range(300_000).selectExpr("0 AS key", "id AS b")
+    assert tiled_join(one, many, ["key"], tile_rows=10).count() == 300_000
+
+
 @pytest.fixture
 def stored_and_incoming(spark):
     schema = "key string, turn int, value string, since int"

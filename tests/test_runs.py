@@ -10,11 +10,13 @@ from joblens.ingest.loads import PARAMETER_CELLS, ROUTINES
 from joblens.lineage import plain
 from joblens.plans import ingest, lineage_runs, lineage_tables, loads, purges, transfers
 from joblens.plans.steps import RunFailed
+from joblens.sources.database import Database
 from joblens.sources.store import AuditStore
 from tests.support import (
     RUN_DATE,
     file_row,
     job_file,
+    lay_out,
     node,
     parameter,
     tuples,
@@ -192,6 +194,27 @@ def test_a_single_load_does_not_pass_for_a_step_of_a_larger_run(spark, tmp_path,
     assert store.read(tables.PARAMETER_CELLS).count() == 1
 
 
+@pytest.mark.parametrize(("numeric", "expected"), [(False, "0.9"), (True, "0.10")])
+def test_imported_versions_compare_as_asked(spark, tmp_path, target, numeric, expected):
+    data_dir = write_tables(tmp_path)
+    source = lay_out(tmp_path / "export", [job_file("P.a_0.9"), job_file("P.a_0.10")])
+    transfers.import_folder(spark, data_dir, target, source=source)
+    store = AuditStore(spark, data_dir, target)
+    run = ingest.Ingest(store, store.files, [ROUTINES], numeric_versions=numeric)
+    run.run([run.parse_step])
+    assert tuples(run.documents(ROUTINES), "version") == [(expected,)]
+
+
+def test_a_table_survives_being_published_and_fetched(spark, tmp_path, target):
+    log = [{"execution_id": n, "jobname": "a", "started_at": RUN_DATE} for n in range(20)]
+    data_dir, table = write_tables(tmp_path, aud_taskexecution=log), tables.EXECUTIONS
+    store, database = AuditStore(spark, data_dir, target), Database.embedded(spark)
+    store.warehouse.write(table.name, store.read(table))
+    transfers.publish_table(spark, data_dir, target, table=table.name, database=database)
+    fetched = transfers.fetch_table(spark, next_week(tmp_path), table=table.name, database=database)
+    assert tuples(fetched) == tuples(store.read(table))
+
+
 def test_command_line_runs_a_job_and_saves_its_result(spark, tmp_path, target):
     data_dir = write_tables(tmp_path, workspace_files=[job_file("P.a_1", node("tJava_1"))])
     output = str(tmp_path / "result")
