@@ -20,6 +20,7 @@ from joblens.operators.merge import delete_matching, keep_matching
 from joblens.operators.partitioning import hot_keys
 from joblens.operators.snapshots import snapshot
 
+# A scope with at most this many distinct edges is searched by one task.
 SMALL_SCOPE_EDGES = 50_000
 
 _DISTANCES = pa.schema({"origin": pa.string(), "node": pa.string(), "distance": pa.int32()})
@@ -42,7 +43,6 @@ def _search(
     in_task: graph_tasks.Search,
     with_joins: Callable[[DataFrame], DataFrame],
     result: pa.Schema,
-    small_scope_edges: int,
 ) -> DataFrame:
     def in_tasks(small: DataFrame) -> DataFrame:
         search = partial(graph_tasks.search_each_scope, in_task, result)
@@ -50,8 +50,8 @@ def _search(
         return together.mapInArrow(search, from_arrow_schema(result))
 
     saved = snapshot(edges.distinct())
-    if saved.count > small_scope_edges:
-        large = hot_keys([saved.rows], ["scope"], small_scope_edges)
+    if saved.count > SMALL_SCOPE_EDGES:
+        large = hot_keys([saved.rows], ["scope"], SMALL_SCOPE_EDGES)
         if large.count:
             scopes = large.rows.select("scope")
             in_large = with_joins(snapshot(keep_matching(saved.rows, scopes).drop("scope")).rows)
@@ -59,9 +59,7 @@ def _search(
     return in_tasks(saved.rows)
 
 
-def reachable(
-    start: DataFrame, edges: DataFrame, small_scope_edges: int = SMALL_SCOPE_EDGES
-) -> DataFrame:
+def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that edges lead to from ``start``, with the fewest edges as ``distance``.
 
     ``start`` has a ``scope`` and a ``node``. If it has an ``origin`` too, each origin is a search
@@ -71,29 +69,25 @@ def reachable(
     entries = _encode(start, "origin" if "origin" in carried else "struct()", "node")
     steps = _encode(edges).selectExpr("*", "false AS is_start")
     rows = steps.union(entries.selectExpr("*", "true"))
-    found = _search(
-        rows, graph_tasks.reachable, graph_joins.reachable, _DISTANCES, small_scope_edges
-    )
+    found = _search(rows, graph_tasks.reachable, graph_joins.reachable, _DISTANCES)
     return _decode(found, **carried).select(*carried, "distance")
 
 
-def connected_components(edges: DataFrame, small_scope_edges: int = SMALL_SCOPE_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A text ``label`` per ``node``, shared by the nodes that edges of either direction tie.
 
     A node that is tied to no other may be left out.
     """
     searches = graph_tasks.connected_components, graph_joins.connected_components
-    labels = _search(_encode(edges), *searches, _LABELS, small_scope_edges)
+    labels = _search(_encode(edges), *searches, _LABELS)
     return _decode(labels, node=edges.schema["source"].dataType)
 
 
-def strongly_connected_components(
-    edges: DataFrame, small_scope_edges: int = SMALL_SCOPE_EDGES
-) -> DataFrame:
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """A text ``label`` per ``node``, shared by the nodes that reach each other.
 
     A node that shares a cycle with no other may be left out.
     """
     searches = graph_tasks.strongly_connected_components, graph_joins.strongly_connected_components
-    labels = _search(_encode(edges), *searches, _LABELS, small_scope_edges)
+    labels = _search(_encode(edges), *searches, _LABELS)
     return _decode(labels, node=edges.schema["source"].dataType)

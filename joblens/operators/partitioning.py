@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from joblens.operators.merge import union_all
 from joblens.operators.snapshots import Snapshot, snapshot
 
+TILE_ROWS = 1000
+
 
 def task_count(spark: SparkSession) -> int:
     """A number of tasks that fills the cluster and honours the configured shuffle width."""
@@ -34,21 +36,19 @@ def hot_keys(frames: Sequence[DataFrame], key: Sequence[str], more_than: int) ->
     return snapshot(counts.where(f"_total > {more_than}").drop("_total"))
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = 1000
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join for keys that are many-to-many by nature.
 
     The result of such a key is far larger than its input, which hides it from Spark's own skew
-    handling. So each side of a large key is salted into bands of about ``tile_rows`` rows, and each
+    handling. So each side of a large key is salted into bands of about ``TILE_ROWS`` rows, and each
     combination of two bands is joined separately. A row is copied once per band of the other side.
     """
     key = list(key)
-    large = hot_keys([left, right], key, tile_rows)
+    large = hot_keys([left, right], key, TILE_ROWS)
     if not large.count:
         return left.join(right, key)
     tile = [*key, "_band0", "_band1"]
-    bands = [f"greatest(ceil(_rows[{side}] / {tile_rows}), 1)" for side in (0, 1)]
+    bands = [f"greatest(ceil(_rows[{side}] / {TILE_ROWS}), 1)" for side in (0, 1)]
 
     def salted(rows: DataFrame, own: int, other: int) -> DataFrame:
         return (

@@ -88,12 +88,16 @@ def _record(element: ElementTree.Element, declared: Elements) -> dict:
     return record
 
 
-def _document(text: str | None, top: Elements) -> dict:
-    holder = ElementTree.Element("document")
+def _document(text: pa.StringScalar, top: Elements) -> dict:
+    # The bytes are UTF-8 whatever the text declares. With nothing to extract, no tree is built.
+    parser = ElementTree.XMLParser(encoding="utf-8", target=None if top.parts else object())
     try:
-        holder.append(ElementTree.fromstring(text or ""))
+        parser.feed(text.as_buffer() or b"")
+        root = parser.close()
     except ElementTree.ParseError as error:
         return {XML_ERROR: str(error)}
+    holder = ElementTree.Element("document")
+    holder.extend([root] if top.parts else [])
     return _record(holder, top)
 
 
@@ -109,7 +113,7 @@ def parse_xml(rows: DataFrame, text_column: str, layout: Layout) -> DataFrame:
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            documents = [_document(text.as_py(), top) for text in batch[text_column]]
+            documents = [_document(text, top) for text in batch[text_column]]
             others = batch.drop_columns([text_column])
             yield pa.record_batch(
                 others.columns + pa.array(documents, arrow_type).flatten(),

@@ -15,23 +15,26 @@ from joblens.plans.steps import Step, run_steps
 from joblens.sources.warehouse import Warehouse
 from joblens.tables import Table
 
+SMALL_TABLE_BYTES = 64 * 1024 * 1024
+MAX_PARTS = 20
+
 # The steps that one micro-batch takes, in phases; the second argument is the batch's run id.
 BatchPlan = Callable[[DataFrame, str], list[list[Step]]]
 
 
 @dataclass(frozen=True)
 class FoldedTable:
-    """A keyed table that is upserted without being rewritten for every batch.
+    """A keyed table whose upserts rarely rewrite it once it is large.
 
     ``fold`` reduces rows to the table's contents, and must give the same result however the rows
-    are ordered or were folded before. A batch is folded and appended; ``read`` folds the appended
-    parts together, and once there are ``max_parts`` they are replaced by their fold.
+    are ordered or were folded before. A small table is simply rewritten with the batch folded in.
+    A large one has the batch appended as a part, and is rewritten only at ``MAX_PARTS``; until
+    then ``read`` folds the parts together.
     """
 
     warehouse: Warehouse
     table: Table
     fold: Callable[[DataFrame], DataFrame]
-    max_parts: int = 10
 
     def parts(self) -> DataFrame:
         """The rows as written, for readers that narrow them down before folding."""
@@ -43,13 +46,17 @@ class FoldedTable:
 
     def upsert_step(self, batch: Callable[[], DataFrame]) -> Step:
         """The step that merges a batch into the table."""
-        append = len(self.warehouse.current_folders(self.table.name)) < self.max_parts
+        name = self.table.name
+        append = (
+            len(self.warehouse.current_folders(name)) < MAX_PARTS
+            and self.warehouse.size_bytes(name) > SMALL_TABLE_BYTES
+        )
 
         def folded() -> DataFrame:
             rows = batch().select(*self.table.column_names)
             return self.fold(rows if append else rows.union(self.parts()))
 
-        return Step("upsert", self.table.name, folded, append)
+        return Step("upsert", name, folded, append)
 
 
 def set_aside_step(table: str, checked: DataFrame) -> Step:

@@ -288,7 +288,7 @@ class _Maker(random.Random):
         return [file_row(path, text) for path, text in texts.items()]
 
 
-def write(folder: Path, sample: Path, seed: int = 1) -> str:
+def write(folder: Path, sample: Path, seed: int) -> str:
     """Write the sample's tables to ``folder``, with awkward rows added to each."""
     maker = _Maker(seed)
     rows = {table.name: read_rows(sample, table.name) for table in tables.SUPPLIED_TABLES}

@@ -14,6 +14,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables", help="compare on this folder of TEST_DATA_DIR, instead of the awkward tables"
     )
+    parser.addoption("--seed", type=int, default=1, help="varies the awkward tables")
 
 
 @pytest.fixture(scope="session")
@@ -43,7 +44,8 @@ def data_dir(request, sample_root, tmp_path_factory):
     """The smallest sample tables together with rows that are built to be awkward."""
     if chosen := request.config.getoption("--tables", None):
         return str(sample_root / chosen)
-    return awkward.write(tmp_path_factory.mktemp("tables"), sample_root / "sf0.001")
+    seed = request.config.getoption("--seed", 1)
+    return awkward.write(tmp_path_factory.mktemp("tables"), sample_root / "sf0.001", seed)
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,11 @@ import pytest
 from joblens.operators import graph, graph_joins
 from tests.support import tuples
 
-# With the lower limit, scope "big" is searched by joins and scope "small" by a task.
-LIMITS = [graph.SMALL_SCOPE_EDGES, 20]
+
+@pytest.fixture(params=[graph.SMALL_SCOPE_EDGES, 20])
+def either_way(request, monkeypatch):
+    """With the lower limit, scope "big" is searched by joins and scope "small" by a task."""
+    monkeypatch.setattr(graph, "SMALL_SCOPE_EDGES", request.param)
 
 
 def make_edges() -> list[tuple]:
@@ -54,25 +57,25 @@ def labelled_groups(labels) -> set[frozenset]:
     return {group for group in groups if len(group) > 1}
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_each_origin_reaches_nodes_by_the_shortest_path(spark, limit, monkeypatch):
+@pytest.mark.usefixtures("either_way")
+def test_each_origin_reaches_nodes_by_the_shortest_path(spark, monkeypatch):
     monkeypatch.setattr(graph_joins, "_FOUND_LEVELS", 3)
     origins = [("big", 0), ("big", 21), ("big", 45), ("big", 99), ("small", 1)]
     start = frame(spark, [(node, node) for node in origins]).toDF("scope", "origin", "node")
     expected = [(o, node, d) for o in origins for node, d in distances(o, EDGES).items()]
-    found = graph.reachable(start, frame(spark, EDGES), limit)
+    found = graph.reachable(start, frame(spark, EDGES))
     assert sorted(tuples(found)) == sorted(expected)
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_connected_components(spark, limit):
-    labels = graph.connected_components(frame(spark, EDGES), limit)
+@pytest.mark.usefixtures("either_way")
+def test_connected_components(spark):
+    labels = graph.connected_components(frame(spark, EDGES))
     assert labelled_groups(labels) == mutual_groups(EDGES + [edge[::-1] for edge in EDGES])
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_strongly_connected_components(spark, limit):
-    labels = graph.strongly_connected_components(frame(spark, EDGES), limit)
+@pytest.mark.usefixtures("either_way")
+def test_strongly_connected_components(spark):
+    labels = graph.strongly_connected_components(frame(spark, EDGES))
     assert labelled_groups(labels) == mutual_groups(EDGES)
 
 

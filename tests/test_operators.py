@@ -67,17 +67,19 @@ def test_mention_join_spreads_one_huge_scope_and_reads_long_texts_to_the_end(spa
 
 
 @pytest.mark.parametrize("tile_rows", [7, 1000])
-def test_tiled_join_equals_a_plain_join(spark, tile_rows):
+def test_tiled_join_equals_a_plain_join(spark, tile_rows, monkeypatch):
+    monkeypatch.setattr("joblens.operators.partitioning.TILE_ROWS", tile_rows)
     keys = "CASE WHEN id < 40 THEN 0 WHEN id < 58 THEN id % 5 END AS key"
     left = spark.range(60).selectExpr(keys, "id DIV 2 AS a")
     right = spark.range(10, 60).selectExpr(keys, "id AS b")
-    assert tuples(tiled_join(left, right, ["key"], tile_rows)) == tuples(left.join(right, "key"))
+    assert tuples(tiled_join(left, right, ["key"])) == tuples(left.join(right, "key"))
 
 
-def test_tiled_join_does_not_copy_many_rows_that_meet_few(spark):
+def test_tiled_join_does_not_copy_many_rows_that_meet_few(spark, monkeypatch):
+    monkeypatch.setattr("joblens.operators.partitioning.TILE_ROWS", 10)
     one = spark.range(1).selectExpr("0 AS key", "id AS a")
     many = spark.range(300_000).selectExpr("0 AS key", "id AS b")
-    assert tiled_join(one, many, ["key"], tile_rows=10).count() == 300_000
+    assert tiled_join(one, many, ["key"]).count() == 300_000
 
 
 @pytest.fixture

@@ -1,7 +1,6 @@
 """Streams end in the same table for any order and batching of their rows, stops included."""
 
 import random
-from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -36,6 +35,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Let every table count as large, so that batches are appended as parts."""
+    monkeypatch.setattr("joblens.streaming.tables.SMALL_TABLE_BYTES", 0)
+
+
 def test_each_key_keeps_its_newest_parameter(spark, data_dir, model, warehouse, tmp_path):
     rows = model.rows["aud_elementnode"]
     for inbox in deliver(rows, tables.PARAMETERS, tmp_path / "inbox", parts=2):
@@ -46,13 +51,14 @@ def test_each_key_keeps_its_newest_parameter(spark, data_dir, model, warehouse,
     assert_same_rows(side_output.drop("reject_reason"), rejected)
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_a_replayed_batch_and_merging_parts_double_nothing(
     spark, model, warehouse, tmp_path, monkeypatch
 ):
     rows = model.rows["aud_elementnode"]
     *_, inbox = deliver(rows, tables.PARAMETERS, tmp_path / "inbox", parts=4)
-    table = replace(parameters.live_parameters(warehouse), max_parts=2)
-    monkeypatch.setattr(parameters, "live_parameters", lambda _: table)
+    monkeypatch.setattr("joblens.streaming.tables.MAX_PARTS", 2)
+    table = parameters.live_parameters(warehouse)
 
     def follow():
         arrivals = read_arrivals(spark, inbox, tables.PARAMETERS, files_per_batch=1)
@@ -70,6 +76,7 @@ def test_a_replayed_batch_and_merging_parts_double_nothing(
     assert len(warehouse.current_folders(table.table.name)) == 2
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_runs_are_counted_once_per_day(spark, data_dir, model, warehouse, tmp_path):
     rows = model.rows["aud_taskexecution"]
     for inbox in deliver(rows, tables.EXECUTIONS, tmp_path / "inbox"):
@@ -93,6 +100,7 @@ def test_runs_are_counted_once_per_day(spark, data_dir, model, warehouse, tmp_pa
     assert warehouse.rejects(executions.REJECTED_EXECUTIONS).count() == len(rows) - len(usable)
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_each_job_ends_with_its_current_file(spark, data_dir, model, warehouse, tmp_path):
     for inbox in deliver(model.rows["workspace_files"], tables.WORKSPACE_FILES, tmp_path / "inbox"):
         result = streams.follow_job_files(spark, data_dir, warehouse.root, source=inbox)
