@@ -52,7 +52,8 @@ def _flows(connections: DataFrame, mappers: Mappers) -> DataFrame:
         "aud_sourcecomponent AS sender",
     )
     flows = flows.where("sender IS NOT NULL").distinct()
-    flows = mark_matching(flows, mappers.names.toDF(*JOB, "sender"), "from_mapper")
+    sending_mappers = mappers.outputs.select(*MAPPER).toDF(*JOB, "sender")
+    flows = mark_matching(flows, sending_mappers, "from_mapper")
     return flows.selectExpr("*", f"if(from_mapper, 'out:' || label, {_SCHEMA_PORT}) AS sender_port")
 
 

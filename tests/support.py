@@ -9,11 +9,14 @@ from xml.sax.saxutils import quoteattr
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+import joblens
 from joblens import tables
 
+STATEMENTS = {path.stem: path.read_text() for path in Path(joblens.__file__).parent.rglob("*.sql")}
 RUN_DATE = datetime(2024, 12, 30, 2, 0, 0, 250)
 EARLIER = datetime(2024, 3, 31, 2, 30)
 
@@ -38,6 +41,11 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*columns or ["*"]).collect()), key=repr)
 
 
+def names_whole_word(text: str, name: str) -> bool:
+    pattern = rf"(?<![\pL\p{{Nd}}_]){regex.escape(name)}(?![\pL\p{{Nd}}_])"
+    return name in text and bool(regex.search(pattern, text))
+
+
 def write_table(path: Path, table: tables.Table, rows: list[dict]):
     """Write rows as Parquet, filling in the columns that are never null."""
     filled = {"nameproject": "P", "namejob": "job", "exec_date": EARLIER, "modified_at": EARLIER}

@@ -25,8 +25,7 @@ from tests.model import (
     take,
     unquoted,
 )
-from tests.support import assert_same_rows, lay_out, run_sql
-from tests.test_jobs_against_sql import STATEMENTS
+from tests.support import STATEMENTS, assert_same_rows, lay_out, run_sql
 
 CONTEXT_USE = regex.compile(r"(?<![\pL\p{Nd}_])context\.([\pL\p{Nd}_]+)")
 SETTINGS_PATH = regex.compile(r"[^/]+/conf/(?:.*/)?(jobserver|scheduler)_[^/]*\.csv")

@@ -2,7 +2,6 @@ import itertools
 import random
 
 import pytest
-import regex
 from pyspark.sql import functions as F
 
 from joblens.functions.flags import flag
@@ -17,15 +16,13 @@ from joblens.operators.merge import (
 )
 from joblens.operators.partitioning import hot_keys, tiled_join
 from joblens.operators.windows import forward_fill
-from tests.support import tuples
+from tests.support import names_whole_word, tuples
 
 PIECES = ["a", "b", "ab", "_", "1", "é", "𠮷", "²", ".", ".", " ", "-", "\\E", "(", "\n", ""]
 
 
 def mentioned(name: str, text: str, whole_word: bool) -> bool:
-    if not whole_word:
-        return name in text
-    return bool(regex.search(rf"(?<![\pL\p{{Nd}}_]){regex.escape(name)}(?![\pL\p{{Nd}}_])", text))
+    return names_whole_word(text, name) if whole_word else name in text
 
 
 @pytest.mark.parametrize(

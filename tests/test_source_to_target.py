@@ -1,9 +1,18 @@
-"""Lineage from written columns to their sources, on a small project worked out by hand."""
+"""Lineage from written columns to their sources: worked out by hand, and by brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import regex
 
 from joblens.plans import reports
-from tests.support import tuples, write_tables
+from joblens.tables import COMPONENT, JOB, PARAMETERS
+from tests.model import grouped, last_per_key, pick
+from tests.support import STATEMENTS, names_whole_word, read_rows, run_sql, tuples, write_tables
+
+MAPPERS = ("tMap", "tXMLMap")
+INPUT_NAME = ("aud_namerowinput", "aud_namecolumninput")
+OUTPUT_NAME = ("aud_outputname", "aud_namecolumnoutput")
+VARIABLE_NAME = ("aud_var", "aud_namevar")
 
 
 class Canvas:
@@ -97,3 +106,109 @@ def test_columns_are_traced_through_components_and_jobs(spark, tmp_path):
         ("total", "report.xml:body", "staged:amount", 1, False),
         ("total", "report.xml:shop", None, None, None),
     ]
+
+
+def walk(start, following) -> dict:
+    """The fewest steps to everything that can be reached from the ``start`` nodes."""
+    distances, queue = dict.fromkeys(start, 0), list(start)
+    for node in queue:
+        for reached in set(following(node)) - distances.keys():
+            distances[reached] = distances[node] + 1
+            queue.append(reached)
+    return distances
+
+
+class Tracer:
+    """Follows one column at a time through the stored rows."""
+
+    def __init__(self, data_dir, database):
+        def stored(name):
+            return sorted(read_rows(data_dir, name), key=lambda row: row["row_id"])
+
+        def of_mappers(name, *names, versions=()):
+            key = [*COMPONENT, *names]
+            rows = (row for row in stored(name) if row["aud_componentname"] in MAPPERS)
+            named = (row for row in rows if None not in pick(row, key))
+            return grouped(last_per_key(named, [*key, *versions], allows_nulls=True), COMPONENT)
+
+        self.inputs = of_mappers("aud_inputtable", *INPUT_NAME)
+        self.outputs = of_mappers("aud_outputtable", *OUTPUT_NAME, versions=["aud_xpath"])
+        self.variables = of_mappers("aud_vartable", *VARIABLE_NAME)
+        self.parameters = last_per_key(stored("aud_elementnode"), PARAMETERS.key)
+        switches = grouped(self.parameters, ["aud_nameelementnode", "aud_valueelementnode"])
+        self.off = set(grouped(switches.get(("ACTIVATE", "false"), []), COMPONENT))
+        flows = (r for r in stored("aud_connectioncomponent") if r["aud_connectorname"] == "FLOW")
+        self.flows = grouped(flows, [*JOB, "aud_targetcomponent"])
+        columns = (row for row in stored("aud_metadata") if row["aud_connector"] == "FLOW")
+        self.columns = grouped((r for r in columns if r["aud_columnname"] is not None), COMPONENT)
+        records = run_sql(database, STATEMENTS["aggregate_lineage"])
+        self.aggregations = grouped(records, [*JOB, "component", "output_column"])
+
+    def ends(self):
+        """Each column of a reader or writer: whether it reads, its node, its stored column."""
+        for row in self.parameters:
+            owner, kind = pick(row, COMPONENT), row["aud_nameelementnode"]
+            text = regex.sub('["`]', "", row["aud_valueelementnode"] or "").replace("+", " ")
+            dataset = text.strip(" ").encode().lower().decode()
+            roles = regex.findall("Input|Output", row["aud_componentname"] or "")
+            if kind in ("TABLE", "FILENAME") and dataset and roles and owner not in self.off:
+                for name in {column["aud_columnname"] for column in self.columns.get(owner, [])}:
+                    yield "Input" in roles, (owner, None, name), (owner[0], kind, dataset, name)
+
+    def received(self, owner, column, label=None):
+        for flow in [] if owner in self.off else self.flows.get(owner, []):
+            sender = (*owner[:2], flow["aud_sourcecomponent"])
+            if sender[2] is not None and label in (None, flow["aud_labelrow"]):
+                port = ("out", flow["aud_labelrow"]) if sender in self.outputs else None
+                yield sender, port, column
+
+    def expressions(self, owner, port, column):
+        for row in self.outputs.get(owner, []):
+            document = regex.match(r"[^/:.]+\.([^/:]+):", row["aud_xpath"] or "")
+            name = document[1] if document else row["aud_namecolumnoutput"]
+            if (port, column) == (("out", row["aud_outputname"]), name):
+                yield row["aud_expressionoutput"]
+        for row in self.variables.get(owner, []):
+            if (port, column) == (("var", row["aud_var"]), row["aud_namevar"]):
+                yield row["aud_expressionvar"]
+
+    def before(self, node):
+        owner, port, column = node
+        for text in filter(None, self.expressions(*node)):
+            for table, name in (pick(row, INPUT_NAME) for row in self.inputs.get(owner, [])):
+                if names_whole_word(text, f"{table}.{name}"):
+                    yield from self.received(owner, name, table)
+            for table, name in (pick(row, VARIABLE_NAME) for row in self.variables.get(owner, [])):
+                if names_whole_word(text, f"{table}.{name}"):
+                    yield owner, ("var", table), name
+        if port is None:
+            for record in self.aggregations.get((*owner, column), []):
+                if None not in (column, record["input_column"]):
+                    yield from self.received(owner, record["input_column"])
+            for row in self.columns.get(owner, []):
+                kind = row["aud_componentname"] or ""
+                computes = kind in MAPPERS or kind.startswith("tAggregate")
+                if row["aud_columnname"] == column and not computes:
+                    yield from self.received(owner, column)
+
+    def lineage(self):
+        read, written = defaultdict(set), []
+        for reads, node, stored in sorted(self.ends(), key=lambda end: not end[0]):
+            if reads:
+                read[node].add(stored)
+            else:
+                sources = {source for found in walk([node], self.before) for source in read[found]}
+                written.append((node, stored, sources))
+        filled_from = defaultdict(set)
+        for _, stored, sources in written:
+            filled_from[stored] |= sources
+        for (owner, _, _), stored, sources in written:
+            if not sources:
+                yield (*owner, *stored[1:], None, None, None, None, None)
+            for source, steps in walk(sources, lambda column: filled_from.get(column, ())).items():
+                yield (*owner, *stored[1:], *source[1:], steps + 1, source not in filled_from)
+
+
+def test_tracing_all_columns_at_once_equals_tracing_each(spark, data_dir, database):
+    expected = Counter(Tracer(data_dir, database).lineage())
+    assert Counter(tuples(reports.source_to_target_lineage(spark, data_dir))) == expected
