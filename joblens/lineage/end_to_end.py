@@ -5,6 +5,7 @@ columns: its one schema or, in a mapper, each output table and the variables.
 
 * Mappers derive columns by their expressions, aggregators by their records.
 * Every other component passes the columns of its schema through by name.
+* A reader that names no table is taken to read the first table of its query.
 * Only values are followed: filters and join conditions choose rows and are no sources.
 * Switched-off components move no data, and only the latest stored row of a key counts.
 """
@@ -12,7 +13,7 @@ columns: its one schema or, in a mapper, each output table and the variables.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblens.analysis.datasets import DATASET, component_datasets
+from joblens.analysis.datasets import DATASET, component_datasets, with_queried_tables
 from joblens.ingest.upkeep import is_off_switch
 from joblens.lineage.aggregates import aggregation_lineage
 from joblens.lineage.mappers import MAPPER, OUTPUT, VARIABLE, Mappers
@@ -134,8 +135,9 @@ def written_column_sources(
         "aud_columnname AS column_name",
     )
     edges = union_all(_mapper_edges(mappers, flows), _other_edges(columns, cells, flows))
+    datasets = with_queried_tables(component_datasets(parameters), parameters)
     ends = (
-        delete_matching(component_datasets(parameters), switched_off)
+        delete_matching(datasets, switched_off)
         .join(columns, list(MAPPER))
         .selectExpr(
             "reads",

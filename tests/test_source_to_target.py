@@ -13,6 +13,7 @@ MAPPERS = ("tMap", "tXMLMap")
 INPUT_NAME = ("aud_namerowinput", "aud_namecolumninput")
 OUTPUT_NAME = ("aud_outputname", "aud_namecolumnoutput")
 VARIABLE_NAME = ("aud_var", "aud_namevar")
+QUERIED_TABLE = regex.compile(r"(?<![\w.])(?:from|join)[ \t\r\n]+([\w.]+)")
 
 
 class Canvas:
@@ -48,7 +49,7 @@ def example() -> Canvas:
     canvas = Canvas()
     canvas.job = "stage"
     canvas.component("tFileInput_1", "id id_shop price qty", FILENAME='"sales.csv"')
-    canvas.component("tDBInput_1", "id rate", TABLE='"rates"')
+    canvas.component("tDBInput_1", "id rate", TABLE='""', QUERY='"SELECT * FROM `rates`"')
     canvas.flow("tFileInput_1", "row1", "tMap_1", "id id_shop price qty")
     canvas.flow("tDBInput_1", "row2", "tMap_1", "id rate")
     net = "row1.price * row2.rate"
@@ -146,14 +147,20 @@ class Tracer:
 
     def ends(self):
         """Each column of a reader or writer: whether it reads, its node, its stored column."""
-        for row in self.parameters:
-            owner, kind = pick(row, COMPONENT), row["aud_nameelementnode"]
-            text = regex.sub('["`]', "", row["aud_valueelementnode"] or "").replace("+", " ")
-            dataset = text.strip(" ").encode().lower().decode()
-            roles = regex.findall("Input|Output", row["aud_componentname"] or "")
-            if kind in ("TABLE", "FILENAME") and dataset and roles and owner not in self.off:
+        for owner, rows in grouped(self.parameters, COMPONENT).items():
+            named, queried = [], []
+            for row in rows:
+                kind = row["aud_nameelementnode"]
+                text = regex.sub('["`]', "", row["aud_valueelementnode"] or "").replace("+", " ")
+                text = text.strip(" ").encode().lower().decode()
+                roles = regex.findall("Input|Output", row["aud_componentname"] or "")
+                if kind in ("TABLE", "FILENAME") and text and roles:
+                    named.append(("Input" in roles, kind, text))
+                if kind == "QUERY" and "Input" in roles and (table := QUERIED_TABLE.search(text)):
+                    queried.append((True, "TABLE", table[1]))
+            for reads, kind, dataset in [] if owner in self.off else named or queried:
                 for name in {column["aud_columnname"] for column in self.columns.get(owner, [])}:
-                    yield "Input" in roles, (owner, None, name), (owner[0], kind, dataset, name)
+                    yield reads, (owner, None, name), (owner[0], kind, dataset, name)
 
     def received(self, owner, column, label=None):
         for flow in [] if owner in self.off else self.flows.get(owner, []):
