@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens.analysis.datasets import DATASET, component_datasets
-from joblens.operators.merge import keep_matching, lookup_table
+from joblens.operators.merge import keep_matching, lookup_table, never_broadcast
 from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
 from joblens.tables import JOB
@@ -24,6 +24,10 @@ def _flow_columns(schema_columns: DataFrame) -> DataFrame:
     )
 
 
+def _latest(columns: DataFrame) -> DataFrame:
+    return never_broadcast(latest_per_key(columns, [*_SCHEMA, "column_name"]))
+
+
 def flow_mismatches(connections: DataFrame, schema_columns: DataFrame) -> DataFrame:
     """Columns of a flow that are ``not_received``, ``not_sent`` or differ in ``type``.
 
@@ -51,7 +55,7 @@ def flow_mismatches(connections: DataFrame, schema_columns: DataFrame) -> DataFr
     problem = """CASE WHEN NOT is_received THEN 'not_received' WHEN NOT is_sent THEN 'not_sent'
         WHEN sent_type != received_type THEN 'type' END AS problem"""
     return (
-        ends.join(latest_per_key(columns, [*_SCHEMA, "column_name"]), list(_SCHEMA))
+        ends.join(_latest(columns), list(_SCHEMA))
         .groupBy(*_FLOW, "column_name")
         .agg(
             F.expr("bool_or(sends) AS is_sent"),
@@ -72,9 +76,7 @@ def dataset_drift(parameters: DataFrame, schema_columns: DataFrame) -> DataFrame
     are counted per column, so writers are never paired with readers.
     """
     columns = _flow_columns(schema_columns).where("component = view_name")
-    uses = latest_per_key(columns, [*_SCHEMA, "column_name"]).join(
-        component_datasets(parameters), [*JOB, "component"]
-    )
+    uses = _latest(columns).join(component_datasets(parameters), [*JOB, "component"])
     measures = (
         "count_if(NOT reads) AS writers",
         "count_if(reads) AS readers",

@@ -19,7 +19,7 @@ from joblens.lineage.aggregates import aggregation_lineage
 from joblens.lineage.mappers import MAPPER, OUTPUT, VARIABLE, Mappers
 from joblens.lineage.transitive import JOB_SCOPE, computation_steps
 from joblens.operators.graph import reachable
-from joblens.operators.merge import delete_matching, mark_matching, union_all
+from joblens.operators.merge import delete_matching, mark_matching, never_broadcast, union_all
 from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
 from joblens.tables import COMPONENT, JOB, PLAIN_MAPPER, XML_MAPPER
@@ -88,7 +88,7 @@ def _other_edges(columns: DataFrame, cells: DataFrame, flows: DataFrame) -> Data
     return (
         passed.union(aggregated)
         .distinct()
-        .join(flows, list(MAPPER))
+        .join(never_broadcast(flows), list(MAPPER))
         .selectExpr(
             JOB_SCOPE,
             f"{_column_at('component', _SCHEMA_PORT, 'output_column')} AS source",
@@ -100,7 +100,7 @@ def _other_edges(columns: DataFrame, cells: DataFrame, flows: DataFrame) -> Data
 def _sources_within_jobs(ends: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``written`` column with the stored columns it ``fills`` and ``reads``, if any."""
     written = ends.where("NOT reads").selectExpr("node AS written", "stored AS fills")
-    read = ends.where("reads").selectExpr("node", "stored AS reads")
+    read = never_broadcast(ends.where("reads").selectExpr("node", "stored AS reads"))
     start = written.selectExpr(
         "struct(written.nameproject, written.namejob) AS scope",
         "written AS origin",
@@ -138,7 +138,7 @@ def written_column_sources(
     datasets = with_queried_tables(component_datasets(parameters), parameters)
     ends = (
         delete_matching(datasets, switched_off)
-        .join(columns, list(MAPPER))
+        .join(never_broadcast(columns), list(MAPPER))
         .selectExpr(
             "reads",
             f"{_column_at('component', _SCHEMA_PORT, 'column_name')} AS node",
@@ -152,7 +152,8 @@ def written_column_sources(
         sourced.selectExpr("scope", "struct(written, fills) AS origin", "reads AS node"),
         sourced.selectExpr("scope", "fills AS source", "reads AS target"),
     ).select("origin.*", "node", "distance")
-    upstream = mark_matching(upstream, direct.selectExpr("fills AS node"), "is_written")
+    filled = never_broadcast(direct.selectExpr("fills AS node"))
+    upstream = mark_matching(upstream, filled, "is_written")
     return union_all(upstream, direct.where("reads IS NULL")).selectExpr(
         "written.nameproject",
         "written.namejob",

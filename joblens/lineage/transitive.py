@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from joblens.lineage.mappers import MAPPER, OUTPUT, Mappers
 from joblens.operators.graph import reachable
+from joblens.operators.merge import never_broadcast
 from joblens.operators.snapshots import snapshot
 
 JOB_SCOPE = "struct(nameproject, namejob) AS scope"
@@ -38,9 +39,8 @@ def column_origins(mappers: Mappers) -> DataFrame:
         AND sent_project = nameproject AND sent_job = namejob
         AND sent_table = field_table AND sent_column = field_column"""
     steps = computation_steps(mappers, mappers.outputs, mappers.variables).distinct()
-    steps = snapshot(
-        steps.join(sent.hint("merge"), F.expr(continues), "left").select(*steps.columns, "sender")
-    ).rows
+    with_senders = steps.join(never_broadcast(sent), F.expr(continues), "left")
+    steps = snapshot(with_senders.select(*steps.columns, "sender")).rows
 
     source = _computed("coalesce(sender, component)", "is_input", "field_table", "field_column")
     target = _computed("component", "is_output", "target_table", "target_column")

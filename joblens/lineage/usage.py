@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from joblens.functions.text import WORD, has_content, scan
 from joblens.lineage.mappers import INPUT, MAPPER, OUTPUT, Mappers
-from joblens.operators.merge import delete_matching, keep_matching, union_all
+from joblens.operators.merge import delete_matching, keep_matching, never_broadcast, union_all
 
 _USES = (
     "in_output",
@@ -59,7 +59,7 @@ def dangling_references(mappers: Mappers) -> DataFrame:
     fields = mappers.fields.selectExpr(
         *MAPPER, "field_table AS missing_table", "field_column AS missing_column"
     )
-    unknown = delete_matching(references.distinct(), fields)
+    unknown = delete_matching(references.distinct(), never_broadcast(fields))
     return keep_matching(unknown, fields.drop("missing_column"))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblens.operators.merge import delete_matching, mark_matching
+from joblens.operators.merge import delete_matching, mark_matching, never_broadcast
 
 # Rows with a value in this column go to a table's side output when they are written.
 REJECT_REASON = "reject_reason"
@@ -40,6 +40,6 @@ def check_append(
         checked.where(f"{REJECT_REASON} IS NULL").groupBy(*key).agg(F.min("row_id").alias("row_id"))
     )
     # Joining back on the unique row id spreads the copies of a hot key over all tasks.
-    accepted = delete_matching(firsts, stored.select(*key)).select("row_id")
-    checked = mark_matching(checked, accepted, "_accepted")
+    accepted = delete_matching(firsts, never_broadcast(stored.select(*key))).select("row_id")
+    checked = mark_matching(checked, never_broadcast(accepted), "_accepted")
     return reject_where(checked, F.expr("NOT _accepted"), "duplicate_key").drop("_accepted")

@@ -53,7 +53,7 @@ def _search(
     if saved.count > SMALL_SCOPE_EDGES:
         large = hot_keys([saved.rows], ["scope"], SMALL_SCOPE_EDGES)
         if large.count:
-            scopes = large.rows.select("scope")
+            scopes = large.lookup.select("scope")
             in_large = with_joins(snapshot(keep_matching(saved.rows, scopes).drop("scope")).rows)
             return in_tasks(delete_matching(saved.rows, scopes)).unionByName(in_large)
     return in_tasks(saved.rows)

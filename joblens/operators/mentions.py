@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.text import WORD_CHARACTERS, scan
-from joblens.operators.merge import keep_matching
+from joblens.operators.merge import keep_matching, never_broadcast
 from joblens.operators.partitioning import hot_keys
 from joblens.operators.snapshots import Snapshot, snapshot
 
@@ -63,7 +63,7 @@ def _keyed_by_span_parts(
     names: DataFrame, texts: DataFrame, scope: list[str], text: str, large: DataFrame
 ) -> list[DataFrame]:
     """Give both sides an ``_anchor`` hash: in a small scope that of the bare dot for every row."""
-    shapes = snapshot(_shapes(keep_matching(names, large), scope)).rows
+    shapes = snapshot(_shapes(keep_matching(names, large), scope)).lookup
     is_small = F.expr("_heads IS NULL")
     names = names.distinct().join(shapes, scope, "left")
     names = names.withColumn("_anchor", F.when(is_small, ".").otherwise(_anchor()))
@@ -124,10 +124,9 @@ def join_mentions(
         confirmed = F.expr("_name = _anchor") | confirmed
     elif (large := large or large_scopes([names, texts], scope)).count:
         names, texts = _keyed_by_span_parts(
-            names, _without_copies(texts), scope, text, large.rows.select(*scope)
+            names, _without_copies(texts), scope, text, large.lookup.select(*scope)
         )
     else:
         names, key = names.repartition(*scope).distinct(), scope
-    # Both sides grow with the data and compress well enough on disk to pass for broadcastable.
-    pairs = names.hint("merge").join(texts, key)
+    pairs = never_broadcast(names).join(texts, key)
     return pairs.where(confirmed).drop("_name", "_anchor")

@@ -18,6 +18,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
     )
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is about as large as the table it comes from.
+
+    Audit tables compress so well that millions of rows can pass Spark's test of size on disk.
+    """
+    return rows.hint("merge")
+
+
 def _both(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return union_all(
         stored.selectExpr("*", "false AS _incoming"), incoming.selectExpr("*", "true AS _incoming")
@@ -45,7 +53,7 @@ def upsert(
         *(f"{column} AS _kept_{column}" for column in (*key, *preserve))
     )
     same_key = " AND ".join(f"{column} <=> _kept_{column}" for column in key)
-    return merged.join(kept, F.expr(same_key)).selectExpr(
+    return merged.join(never_broadcast(kept), F.expr(same_key)).selectExpr(
         *(f"_kept_{c} AS {c}" if c in preserve else c for c in merged.columns)
     )
 

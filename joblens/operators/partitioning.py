@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblens.operators.merge import union_all
+from joblens.operators.merge import never_broadcast, union_all
 from joblens.operators.snapshots import Snapshot, snapshot
 
 TILE_ROWS = 1000
@@ -46,13 +46,13 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     key = list(key)
     large = hot_keys([left, right], key, TILE_ROWS)
     if not large.count:
-        return left.join(right, key)
+        return never_broadcast(left).join(right, key)
     tile = [*key, "_band0", "_band1"]
     bands = [f"greatest(ceil(_rows[{side}] / {TILE_ROWS}), 1)" for side in (0, 1)]
 
     def salted(rows: DataFrame, own: int, other: int) -> DataFrame:
         return (
-            rows.join(large.rows, key, "left")
+            rows.join(large.lookup, key, "left")
             .selectExpr(
                 *rows.columns,
                 f"pmod(xxhash64({', '.join(rows.columns)}), {bands[own]}) AS _band{own}",
@@ -61,4 +61,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
             .repartition(task_count(rows.sparkSession), *tile)
         )
 
-    return salted(left, 0, 1).hint("merge").join(salted(right, 1, 0), tile).drop("_band0", "_band1")
+    joined = never_broadcast(salted(left, 0, 1)).join(salted(right, 1, 0), tile)
+    return joined.drop("_band0", "_band1")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from joblens.scratch import new_folder
 
+BROADCAST_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -16,6 +18,11 @@ class Snapshot:
     count: int
     total: int
 
+    @property
+    def lookup(self) -> DataFrame:
+        """Narrow rows as the side of a join: broadcast if they were counted to be few."""
+        return F.broadcast(self.rows) if self.count <= BROADCAST_ROWS else self.rows
+
 
 def snapshot(rows: DataFrame, total_of: str = "0") -> Snapshot:
     """Cut the lineage of ``rows``, counting them and summing the SQL expression ``total_of``.

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Judge what may be broadcast by its likely size in memory rather than on disk.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # A whole ingest runs far more distinct stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
