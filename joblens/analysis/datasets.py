@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from joblens.functions.text import WORD_CHARACTERS, ascii_lower, flatten_literal, fold_name, scan
 from joblens.operators.merge import delete_matching
 from joblens.operators.partitioning import tiled_join
+from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
 from joblens.tables import JOB, PARAMETERS
 
@@ -59,6 +60,7 @@ def job_dependencies(access: DataFrame) -> DataFrame:
 
     A dataset links all its writers to all its readers, so popular ones are joined in tiles.
     """
+    access = snapshot(access).rows
     writers = access.where("writers > 0").selectExpr(*DATASET, "namejob AS writer_job")
     readers = access.where("readers > 0").selectExpr(*DATASET, "namejob AS reader_job")
     return (

@@ -9,6 +9,7 @@ from joblens.functions.text import has_content, one_line, qualified
 from joblens.lineage.mappers import INPUT, MAPPER, VARIABLE, LineageTable, Mappers
 from joblens.operators.mentions import mentions
 from joblens.operators.partitioning import tiled_join
+from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import first_per_key, latest_per_key
 
 _REJECT_FLAGS = ("reject", "reject_inner_join")
@@ -43,7 +44,8 @@ def input_join(mappers: Mappers) -> DataFrame:
 
     A mapper with n join keys has n squared rows by definition, so large ones are built in tiles.
     """
-    keys = latest_per_key(mappers.inputs.where(has_content("join_expression")), INPUT)
+    joining = mappers.inputs.where(has_content("join_expression"))
+    keys = snapshot(latest_per_key(joining, INPUT).drop("filter_expression", "xpath")).rows
     firsts = keys.select(*INPUT, one_line("join_expression").alias("expression"), "inner_join")
     seconds = keys.selectExpr(
         *MAPPER, "input_table AS join_table", "input_column AS join_column", "join_expression"

@@ -80,7 +80,7 @@ def first_audit(spark: SparkSession, data_dir: str, target: str | None = None) -
     ]
     Ingest(store, store.files, recipes, run_name=uuid.uuid4().hex).run()
 
-    warehouse, mappers = store.warehouse, stored_mappers(store, PLAIN_MAPPER)
+    warehouse, mappers = store.warehouse, stored_mappers(store, PLAIN_MAPPER).measured()
     warehouse.write(plain.INPUT_OUTPUT.name, plain.input_output(mappers))
     reach = input_reach(mappers, warehouse.read(plain.INPUT_OUTPUT.name))
     warehouse.write(INPUT_REACH_TABLE, reach)
