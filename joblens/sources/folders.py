@@ -5,9 +5,11 @@ underscore, all of which an audit has to account for, and it holds the whole lis
 process. Here both listing and reading are tasks.
 """
 
+import codecs
 import re
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 from urllib.parse import quote
 
@@ -29,6 +31,7 @@ _BATCH_BYTES = 16 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 64 * 1024
+_DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*encoding=["']([\w-]+)""")
 _ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
@@ -56,14 +59,26 @@ def _list_folders(uri: str, batches: Batches, *, recursive: bool) -> Batches:
             yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
 
 
+def _decode(content: bytes) -> str | None:
+    encodings = ["utf-8"]
+    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        encodings.append("utf-16")
+    elif declared := _DECLARED_ENCODING.match(content):
+        encodings.append(declared[1].decode())
+    for encoding in encodings:
+        with suppress(UnicodeError, LookupError):
+            return content.decode(encoding)
+    return None
+
+
 def _read_text(files: fs.FileSystem, path: str) -> str | None:
     if not path.endswith(READ_EXTENSIONS):
         return None
-    with files.open_input_stream(path) as stream:
-        content = stream.read()
     try:
-        return content.decode("utf-8")
-    except UnicodeDecodeError:
+        with files.open_input_stream(path) as stream:
+            return _decode(stream.read())
+    except (FileNotFoundError, PermissionError):
+        # Any other error may pass, so it fails the task and Spark tries again.
         return None
 
 
@@ -82,7 +97,8 @@ def _read_files(uri: str, batches: Batches) -> Batches:
 def read_folder_tree(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` (relative to ``folder``), ``workspace`` and ``file_text`` of every file.
 
-    The text is null if the file is not UTF-8 or has an extension that no job reads.
+    Files are read as UTF-8 or, failing that, in the encoding that they declare. The text is null
+    if a file is unreadable or has an extension that no job reads.
     """
     uri, cores = folder_uri(spark, folder), spark.sparkContext.defaultParallelism
 

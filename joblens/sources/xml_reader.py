@@ -1,8 +1,8 @@
 """Read XML texts into nested columns by a declared layout.
 
 Spark's ``from_xml`` cannot do this job faithfully: it reports a document as corrupt once an
-attribute exceeds 512K characters (screenshots do), accepts anything after the root element, and
-has no schema for trees of unknown depth. So each Arrow batch goes through the standard library's
+attribute nears a megabyte (as a screenshot may), accepts anything after the root element, and has
+no schema for trees of unknown depth. So each Arrow batch goes through the standard library's
 C parser once, and everything after that is ordinary DataFrame work.
 """
 
