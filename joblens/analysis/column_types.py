@@ -14,13 +14,14 @@ from joblens.tables import JOB
 
 _NAME = "lower(aud_columnname)"
 _ENDING = f"substring_index({_NAME}, '_', -1)"
+_FORMAT = "nvl(aud_pattern, ''), nvl(aud_precision, '')"
 _CUES = (
     _NAME,
     _ENDING,
     f"substring_index({_NAME}, '_', -2)",
     "aud_sourcetype",
-    "aud_pattern, aud_precision, aud_length",
-    f"{_ENDING}, aud_pattern, aud_precision",
+    f"{_FORMAT}, aud_length",
+    f"{_FORMAT}, {_ENDING}",
 )
 # Added to a cue's count before its hit rate is taken, so that a rare cue cannot look certain.
 _DOUBT = 1.0

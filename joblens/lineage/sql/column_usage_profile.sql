@@ -17,13 +17,15 @@ WITH inputs AS (
     SELECT nameproject, namejob, component, 'in_output' AS place, aud_expressionoutput AS body
     FROM outputs
     UNION
-    SELECT nameproject, namejob, component, 'in_output_filter' AS place, aud_expressionfilteroutput AS body
+    SELECT nameproject, namejob, component, 'in_output_filter' AS place,
+        aud_expressionfilteroutput AS body
     FROM outputs
     UNION
     SELECT nameproject, namejob, component, 'in_join' AS place, aud_expressionjoin AS body
     FROM inputs
     UNION
-    SELECT nameproject, namejob, component, 'in_input_filter' AS place, aud_expressionfilterinput AS body
+    SELECT nameproject, namejob, component, 'in_input_filter' AS place,
+        aud_expressionfilterinput AS body
     FROM inputs
     UNION
     SELECT nameproject, namejob, component, 'in_variable' AS place, aud_expressionvar AS body

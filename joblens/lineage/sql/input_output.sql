@@ -16,5 +16,6 @@ SELECT nameproject, namejob, component, input_table, input_column, output_table,
 FROM inputs JOIN outputs USING (nameproject, namejob, component)
 WHERE contains(aud_expressionoutput, field)
 QUALIFY row_number() OVER (
-    PARTITION BY nameproject, namejob, component, input_table, input_column, output_table, output_column
+    PARTITION BY nameproject, namejob, component, input_table, input_column,
+        output_table, output_column
     ORDER BY outputs.row_id DESC) = 1

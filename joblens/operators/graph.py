@@ -16,12 +16,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType
 
 from joblens.operators import graph_joins, graph_tasks
-from joblens.operators.merge import delete_matching, keep_matching
+from joblens.operators.merge import delete_matching, keep_matching, union_all
 from joblens.operators.partitioning import hot_keys
 from joblens.operators.snapshots import snapshot
 
 # A scope with at most this many distinct edges is searched by one task.
 SMALL_SCOPE_EDGES = 50_000
+STARTS_PER_TASK = 500
+_MAX_EDGE_COPIES = 16
+_EDGES_PER_TASK = 1_000_000
 
 _DISTANCES = pa.schema({"origin": pa.string(), "node": pa.string(), "distance": pa.int32()})
 _LABELS = pa.schema({"node": pa.string(), "label": pa.string()})
@@ -38,25 +41,45 @@ def _decode(rows: DataFrame, **types: DataType) -> DataFrame:
     return rows.withColumns({name: F.from_json(name, kind) for name, kind in types.items()})
 
 
+def _deal_origins(rows: DataFrame) -> DataFrame:
+    """Split a scope with many origins into several that share its edges.
+
+    Its result can be far larger than its input, and so too much work for one task.
+    """
+    crowded = hot_keys([rows.where("is_start")], ["scope"], STARTS_PER_TASK)
+    if not crowded.count:
+        return rows
+    bands = f"least(nvl(ceil(_rows[0] / {STARTS_PER_TASK}), 1), {_MAX_EDGE_COPIES})"
+    own_bands = f"if(is_start, array(pmod(xxhash64(source), {bands})), sequence(0, {bands} - 1))"
+    return (
+        rows.join(crowded.lookup, "scope", "left")
+        .selectExpr("*", f"explode({own_bands}) AS band")
+        .selectExpr("xxhash64(scope, band) AS scope", "source", "target", "is_start")
+    )
+
+
 def _search(
     edges: DataFrame,
     in_task: graph_tasks.Search,
     with_joins: Callable[[DataFrame], DataFrame],
     result: pa.Schema,
+    *,
+    has_origins: bool = False,
 ) -> DataFrame:
-    def in_tasks(small: DataFrame) -> DataFrame:
-        search = partial(graph_tasks.search_each_scope, in_task, result)
-        together = small.repartition("scope").sortWithinPartitions("scope")
-        return together.mapInArrow(search, from_arrow_schema(result))
-
     saved = snapshot(edges.distinct())
+    small, found = saved.rows, []
     if saved.count > SMALL_SCOPE_EDGES:
         large = hot_keys([saved.rows], ["scope"], SMALL_SCOPE_EDGES)
         if large.count:
             scopes = large.lookup.select("scope")
-            in_large = with_joins(snapshot(keep_matching(saved.rows, scopes).drop("scope")).rows)
-            return in_tasks(delete_matching(saved.rows, scopes)).unionByName(in_large)
-    return in_tasks(saved.rows)
+            small = delete_matching(saved.rows, scopes)
+            found.append(with_joins(snapshot(keep_matching(saved.rows, scopes).drop("scope")).rows))
+    if has_origins:
+        small = _deal_origins(small)
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, saved.count // _EDGES_PER_TASK)
+    together = small.repartition(tasks, "scope").sortWithinPartitions("scope")
+    search = partial(graph_tasks.search_each_scope, in_task, result)
+    return union_all(together.mapInArrow(search, from_arrow_schema(result)), *found)
 
 
 def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
@@ -69,7 +92,8 @@ def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
     entries = _encode(start, "origin" if "origin" in carried else "struct()", "node")
     steps = _encode(edges).selectExpr("*", "false AS is_start")
     rows = steps.union(entries.selectExpr("*", "true"))
-    found = _search(rows, graph_tasks.reachable, graph_joins.reachable, _DISTANCES)
+    searches = graph_tasks.reachable, graph_joins.reachable
+    found = _search(rows, *searches, _DISTANCES, has_origins="origin" in carried)
     return _decode(found, **carried).select(*carried, "distance")
 
 

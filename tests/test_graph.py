@@ -60,6 +60,7 @@ def labelled_groups(labels) -> set[frozenset]:
 @pytest.mark.usefixtures("either_way")
 def test_each_origin_reaches_nodes_by_the_shortest_path(spark, monkeypatch):
     monkeypatch.setattr(graph_joins, "_FOUND_LEVELS", 3)
+    monkeypatch.setattr(graph, "STARTS_PER_TASK", 1)
     origins = [("big", 0), ("big", 21), ("big", 45), ("big", 99), ("small", 1)]
     start = frame(spark, [(node, node) for node in origins]).toDF("scope", "origin", "node")
     expected = [(o, node, d) for o in origins for node, d in distances(o, EDGES).items()]
