@@ -33,6 +33,12 @@ class _Version:
     folder: str
 
 
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", label):
+        raise ValueError(f"a label or run name holds only letters, digits and '_.-': {label!r}")
+    return label
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
@@ -43,6 +49,8 @@ class Warehouse:
     """The tables below one folder of any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if re.search(r"[*?\[{\\]", root):
+            raise ValueError(f"Spark would read this folder name as a pattern: {root!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -72,6 +80,8 @@ class Warehouse:
 
         Given a ``schema``, a table that was never written reads as empty.
         """
+        if label is not None and not self.has(table, label):
+            raise LookupError(f"table {table} has no complete version labelled {label}")
         return self._scan(table, self._accepted_folders(table, label), schema).drop(REJECT_REASON)
 
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
@@ -96,7 +106,7 @@ class Warehouse:
         if label_prefix is None:
             versions = self.current_folders(table)
         else:
-            labelled = self._versions(table, f"{label_prefix}*")
+            labelled = self._versions(table, f"{_checked(label_prefix)}*")
             versions = [version.folder for version in labelled if self._is_complete(version)]
         folders = (f"{version}/rejected=true" for version in versions)
         if schema is not None:
@@ -114,16 +124,14 @@ class Warehouse:
 
     def next_folder(self, table: str, label: str, *, append: bool = False) -> str:
         """Where to write the table's next version."""
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label holds only letters, digits and '_.-': {label!r}")
         number = next((version.number for version in self._versions(table)), 0) + 1
-        name = f"{number:0{_NUMBER_DIGITS}d}-{'append' if append else 'full'}-{label}"
+        name = f"{number:0{_NUMBER_DIGITS}d}-{'append' if append else 'full'}-{_checked(label)}"
         return f"{self.root}/{table}/{name}"
 
     def current_folders(self, table: str, label: str | None = None) -> list[str]:
         """The folders that make up the table, newest first."""
         folders = []
-        for version in self._versions(table, label or "*"):
+        for version in self._versions(table, "*" if label is None else _checked(label)):
             if self._is_complete(version):
                 folders.append(version.folder)
                 if version.mode == "full":

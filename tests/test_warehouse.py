@@ -62,6 +62,16 @@ def test_a_missing_table_is_empty_only_if_its_schema_is_given(spark, warehouse):
         warehouse.read("t")
 
 
+def test_a_missing_version_is_never_taken_for_an_empty_one(spark, warehouse):
+    with pytest.raises(LookupError):
+        warehouse.read("t", spark.range(1).schema, label="removed")
+
+
+def test_a_folder_name_that_is_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Warehouse(spark, str(tmp_path / "audit[1]"))
+
+
 def test_a_label_cannot_leave_the_table_folder(spark, warehouse):
     with pytest.raises(ValueError, match="label"):
         warehouse.write("t", spark.range(1), "../elsewhere")
