@@ -120,3 +120,21 @@ def test_each_job_ends_with_its_current_file(spark, data_dir, model, warehouse,
     assert dict(tuples(held)) == {row[3]: row[6] for row in expected if row[6]}
     quarantined = {(file["file_path"],) for file in items if "root" not in file}
     assert set(tuples(warehouse.rejects(files.ARRIVED_FILES), "file_path")) == quarantined
+
+
+def test_a_stream_with_an_interval_keeps_taking_in_arrivals(spark, model, warehouse, tmp_path):
+    rows, inbox = model.rows["aud_elementnode"], tmp_path / "inbox"
+    inbox.mkdir()
+    arrivals = read_arrivals(spark, str(inbox), tables.PARAMETERS)
+    query = parameters.follow_parameters(arrivals, warehouse, interval="200 milliseconds")
+    try:
+        for part in range(2):
+            # Written elsewhere first, so that the stream never sees half a file.
+            write_table(tmp_path / "part.parquet", tables.PARAMETERS, rows[part::2])
+            (tmp_path / "part.parquet").rename(inbox / f"{part}.parquet")
+            # The first wait can end on a trigger that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(parameters.live_parameters(warehouse).read(), newest_parameters(rows))
