@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblens.operators.merge import keep_matching, union_all
+from joblens.operators.merge import keep_matching
 from joblens.operators.snapshots import Snapshot, snapshot
 
 # How many levels a search piles up before it merges what it has seen, and what it has found.
@@ -21,58 +21,64 @@ _TRIM_WHILE_KEEPING = 0.9
 
 def reachable(rows: DataFrame) -> DataFrame:
     """Breadth-first search from all origins at once, one join per level."""
-    steps = rows.where("NOT is_start").selectExpr("source AS node", "target")
-    frontier = rows.where("is_start").selectExpr("source AS origin", "target AS node")
-    seen, found = [], []
-    for distance in itertools.count():
-        seen.append(frontier)
-        found.append(frontier.selectExpr("*", f"{distance} AS distance"))
-        if len(seen) > _SEEN_LEVELS:
-            # Origins whose search has ended need not be shuffled again.
-            seen = [snapshot(keep_matching(union_all(*seen), frontier.select("origin"))).rows]
-        if len(found) > _FOUND_LEVELS:
-            found = [snapshot(union_all(*found)).rows]
-        reached = frontier.join(steps, "node").selectExpr("origin", "target AS node").distinct()
-        new = snapshot(reached.join(union_all(*seen), ["origin", "node"], "left_anti"))
+    steps = rows.where(~F.col("is_start")).select(F.col("source").alias("node"), "target")
+    frontier = rows.where(F.col("is_start")).select(
+        F.col("source").alias("origin"), F.col("target").alias("node")
+    )
+    seen, found = frontier, frontier.withColumn("distance", F.lit(0))
+    for distance in itertools.count(1):
+        reached = frontier.join(steps, "node").select("origin", F.col("target").alias("node"))
+        new = snapshot(reached.distinct().join(seen, ["origin", "node"], "left_anti"))
         if not new.count:
-            return union_all(*found)
+            return found
         frontier = new.rows
+        seen = seen.unionByName(frontier)
+        found = found.unionByName(frontier.withColumn("distance", F.lit(distance)))
+        if distance % _SEEN_LEVELS == 0:
+            # Origins whose search has ended need not be shuffled again.
+            seen = snapshot(keep_matching(seen, frontier.select("origin"))).rows
+        if distance % _FOUND_LEVELS == 0:
+            found = snapshot(found).rows
 
 
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
+        edges = edges.join(labels.withColumnsRenamed({"node": end, "label": f"{end}_label"}), end)
     return edges
 
 
 def _links(edges: DataFrame, one: str, other: str) -> Snapshot:
-    ordered = (f"least({one}, {other}) AS source", f"greatest({one}, {other}) AS target")
-    return snapshot(edges.where(f"{one} != {other}").selectExpr(*ordered).distinct())
+    return snapshot(
+        edges.where(F.col(one) != F.col(other))
+        .select(F.least(one, other).alias("source"), F.greatest(one, other).alias("target"))
+        .distinct()
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Randomised contraction, after Bögeholz, Brand and Todor (2020).
 
     Each node merges into its neighbour of least hash, which shrinks any graph to nothing in a
-    logarithmic number of passes.
+    logarithmic number of passes. A hash serves for two passes, so that a star needs no more.
     """
     links = _links(edges, "source", "target")
     merges = []
     while links.count:
-        neighbourhoods = links.rows.selectExpr(
-            "explode(array(source, target)) AS node",
-            f"""if(xxhash64({len(merges)}, source) < xxhash64({len(merges)}, target),
-                source, target) AS label""",
+        seed = F.lit(len(merges) // 2)
+        source_is_less = F.xxhash64(seed, "source") < F.xxhash64(seed, "target")
+        neighbourhoods = links.rows.select(
+            F.explode(F.array("source", "target")).alias("node"),
+            F.when(source_is_less, F.col("source")).otherwise(F.col("target")).alias("label"),
         )
-        least = F.expr(f"min_by(label, xxhash64({len(merges)}, label)) AS label")
+        least = F.min_by("label", F.xxhash64(seed, "label")).alias("label")
         merges.append(snapshot(neighbourhoods.groupBy("node").agg(least)).rows)
         links = _links(_label_ends(links.rows, merges[-1]), "source_label", "target_label")
 
-    labels = links.rows.toDF("node", "label")
+    labels = merges.pop() if merges else links.rows.toDF("node", "label")
     for merge in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS final")
-        labels = merge.join(later, "label", "left").selectExpr(
-            "node", "coalesce(final, label) AS label"
+        later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
+        labels = merge.join(later, "label", "left").select(
+            "node", F.coalesce("final", "label").alias("label")
         )
     return labels
 
@@ -80,8 +86,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _trim(edges: Snapshot) -> Snapshot:
     """Drop edges that nothing leads into or that lead nowhere, for as long as that pays."""
     while edges.count:
-        entered = keep_matching(edges.rows, edges.rows.selectExpr("target AS source"))
-        trimmed = snapshot(keep_matching(entered, edges.rows.selectExpr("source AS target")))
+        entered = keep_matching(edges.rows, edges.rows.select(F.col("target").alias("source")))
+        leading_on = edges.rows.select(F.col("source").alias("target"))
+        trimmed = snapshot(keep_matching(entered, leading_on))
         if trimmed.count > _TRIM_WHILE_KEEPING * edges.count:
             return trimmed
         edges = trimmed
@@ -90,35 +97,42 @@ def _trim(edges: Snapshot) -> Snapshot:
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with its ancestor and its descendant of least hash, itself included."""
-    arcs = edges.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (forward, node, next)"
+    forward, node, label = F.col("forward"), F.col("node"), F.col("label")
+    arcs = edges.withColumn("forward", F.explode(F.lit([True, False]))).select(
+        "forward",
+        F.when(forward, F.col("source")).otherwise(F.col("target")).alias("node"),
+        F.when(forward, F.col("target")).otherwise(F.col("source")).alias("next"),
     )
-    labels = arcs.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
-    labels = labels.distinct()
+    labels = arcs.select(
+        F.explode(F.lit([True, False])).alias("forward"), "node", node.alias("label")
+    ).distinct()
     while True:
-        passed_on = labels.join(arcs, ["forward", "node"])
+        passed_on = labels.join(arcs, ["forward", "node"]).select(
+            "forward", F.col("next").alias("node"), "label"
+        )
         # A relative's relative is a relative, which crosses long paths in few iterations.
-        further = labels.selectExpr("forward", "node AS label", "label AS further")
-        offers = union_all(
-            labels.selectExpr("forward", "node", "label", "label AS previous"),
-            passed_on.selectExpr("forward", "next AS node", "label"),
-            labels.join(further, ["forward", "label"]).selectExpr(
-                "forward", "node", "further AS label"
-            ),
+        further = labels.select("forward", node.alias("label"), label.alias("further"))
+        jumped = labels.join(further, ["forward", "label"]).select(
+            "forward", "node", F.col("further").alias("label")
         )
-        best = offers.groupBy("forward", "node").agg(
-            F.expr(f"min(struct(xxhash64({seed}, label), label)).label AS label"),
-            F.expr("max(previous) AS previous"),
+        best = (
+            labels.withColumn("previous", label)
+            .unionByName(passed_on.unionByName(jumped), allowMissingColumns=True)
+            .groupBy("forward", "node")
+            .agg(
+                F.min(F.struct(F.xxhash64(F.lit(seed), label), label))["label"].alias("label"),
+                F.max("previous").alias("previous"),
+            )
         )
-        updated = snapshot(best, total_of="int(label != previous)")
+        updated = snapshot(best, total_of=(label != F.col("previous")).cast("int"))
         labels = updated.rows.drop("previous")
         if not updated.total:
             break
     return labels.groupBy("node").agg(
-        F.expr(
-            """named_struct('ancestor', max(if(forward, label, NULL)),
-                'descendant', max(if(forward, NULL, label))) AS label"""
-        )
+        F.struct(
+            F.max(F.when(forward, label)).alias("ancestor"),
+            F.max(F.when(~forward, label)).alias("descendant"),
+        ).alias("label")
     )
 
 
@@ -129,14 +143,16 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     differ in either cannot share a cycle, so the edges between them go and the rest is searched
     again.
     """
-    remaining = snapshot(edges.where("source != target"))
-    found = [remaining.rows.toDF("node", "label").limit(0)]
+    remaining = snapshot(edges.where(F.col("source") != F.col("target")))
+    found, seeds = remaining.rows.toDF("node", "label").limit(0), itertools.count()
+    settled = F.col("label.ancestor") == F.col("label.descendant")
     while (remaining := _trim(remaining)).count:
-        relatives = _least_relatives(remaining.rows, seed=len(found))
-        settled = "label.ancestor = label.descendant"
-        found.append(relatives.where(settled).selectExpr("node", "label.ancestor AS label"))
-        open_edges = _label_ends(remaining.rows, relatives.where(f"NOT {settled}"))
+        relatives = _least_relatives(remaining.rows, next(seeds))
+        cycles = relatives.where(settled).select("node", F.col("label.ancestor").alias("label"))
+        found = found.unionByName(cycles)
         remaining = snapshot(
-            open_edges.where("source_label = target_label").select("source", "target")
+            _label_ends(remaining.rows, relatives.where(~settled))
+            .where(F.col("source_label") == F.col("target_label"))
+            .select("source", "target")
         )
-    return union_all(*found)
+    return found

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from joblens.scratch import new_folder
@@ -24,8 +24,8 @@ class Snapshot:
         return F.broadcast(self.rows) if self.count <= BROADCAST_ROWS else self.rows
 
 
-def snapshot(rows: DataFrame, total_of: str = "0") -> Snapshot:
-    """Cut the lineage of ``rows``, counting them and summing the SQL expression ``total_of``.
+def snapshot(rows: DataFrame, total_of: Column | None = None) -> Snapshot:
+    """Cut the lineage of ``rows``, counting them and summing the expression ``total_of``.
 
     A written table, unlike a checkpoint, has a true size, so Spark broadcasts it only while it is
     small, and size estimates do not compound from one iteration of a loop to the next.
@@ -33,6 +33,7 @@ def snapshot(rows: DataFrame, total_of: str = "0") -> Snapshot:
     spark = rows.sparkSession
     folder = new_folder(spark, "snapshot")
     observation = Observation()
-    measures = map(F.expr, ("count(*) AS count", f"coalesce(sum({total_of}), 0) AS total"))
+    total = F.coalesce(F.sum(F.lit(0) if total_of is None else total_of), F.lit(0))
+    measures = F.count("*").alias("count"), total.alias("total")
     rows.observe(observation, *measures).write.parquet(folder)
     return Snapshot(spark.read.schema(rows.schema).parquet(folder), **observation.get)
