@@ -3,21 +3,21 @@
 A merge can only join two bytes that stand side by side in some token of the vocabulary. Between
 any other two bytes lies a *forced boundary*, which every encoding respects. Text is cut there, the
 fragments are encoded independently, and their ids are concatenated. Fragments are short and recur,
-so a task encodes most of them only once.
+so a task encodes each distinct fragment of a chunk of texts once, and all of them side by side.
 """
 
-import heapq
 import json
 import os
 import re
-import struct
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,17 +26,36 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
+# A task works on whole texts of about this many bytes at a time, which bounds its memory.
+CHUNK_BYTES = 2**20
 
-# A task remembers the ids of this many words, and of as many fragments, up to this length.
-_CACHE_ENTRIES = 200_000
-_CACHE_CHARS = 40
-_OUTPUT_ROWS = 200
-# No piece of the byte-level split pattern runs from a visible character into a space or line feed.
-_WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+_NO_MERGE = np.iinfo(np.int32).max
+# The kinds of character that the byte-level split pattern tells apart, and its English endings.
+_UNKNOWN, _LETTER, _NUMBER, _SYMBOL, _SPACE = range(5)
+_CONTRACTION = re.compile(r"'(?:s|t|re|ve|m|ll|d)")
 
 
-def _load_vocabulary(spark: SparkSession, tokenizer_file: str | None) -> Broadcast:
-    """Read a tokenizer file on the driver and send its tables, of fixed size, to the executors."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer as lookup tables; a few megabytes, whatever the corpus."""
+
+    byte_ids: np.ndarray
+    # Whether some token has these two bytes side by side.
+    inner_pairs: np.ndarray
+    # The pairs of ids that merge, packed into sorted keys, with their ranks and each rank's token.
+    pair_keys: np.ndarray
+    pair_ranks: np.ndarray
+    merged_ids: np.ndarray
+    # The bytes of each id. The last entry is empty and stands for every unknown id.
+    spellings: pa.LargeBinaryArray
+    added_ids: dict[str, int]
+
+
+def load_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:
+    """Read a byte-level BPE in the JSON format of the ``tokenizers`` library.
+
+    The default is ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``.
+    """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
@@ -51,129 +70,188 @@ def _load_vocabulary(spark: SparkSession, tokenizer_file: str | None) -> Broadca
         or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+
+    # Printable Latin-1 characters stand for their own byte; the other bytes follow from U+0100.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(0x100)) - set(printable))
+    to_latin1 = {0x100 + index: byte for index, byte in enumerate(others)}
     ids = model["vocab"]
-    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    return spark.sparkContext.broadcast(
-        {
-            "ids": ids,
-            "merges": {
-                (ids[left], ids[right]): (rank, ids[left + right])
-                for rank, (left, right) in enumerate(merges)
-            },
-            "inner_pairs": {a + b for token in ids for a, b in pairwise(token)},
-            "added": {token["content"]: token["id"] for token in definition["added_tokens"]},
-        }
+    added_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    spelling = {i: token.translate(to_latin1).encode("latin-1") for token, i in ids.items()}
+    single_bytes = {token[0]: i for i, token in spelling.items() if len(token) == 1}
+    inner_pairs = np.zeros((256, 256), bool)
+    for first, second in {pair for token in spelling.values() for pair in pairwise(token)}:
+        inner_pairs[first, second] = True
+    spelling |= {i: token.encode() for token, i in added_ids.items()}
+
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    keys = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
+    return Vocabulary(
+        byte_ids=np.array([single_bytes[byte] for byte in range(256)], np.int32),
+        inner_pairs=inner_pairs,
+        pair_keys=np.append(np.sort(keys), np.iinfo(np.int64).max),
+        pair_ranks=np.append(np.argsort(keys), _NO_MERGE).astype(np.int32),
+        merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+        spellings=pa.array(
+            [spelling.get(i, b"") for i in range(max(spelling) + 2)], pa.large_binary()
+        ),
+        added_ids=added_ids,
     )
 
 
-def _merge(ids: list[int | None], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply merges by rank, leftmost first. The heap keeps a long fragment at n log n."""
-    ids.append(None)
-    following = list(range(1, len(ids) + 1))
-    preceding = list(range(-1, len(ids) - 1))
-    heap = [(*merges[pair], at) for at, pair in enumerate(pairwise(ids)) if pair in merges]
-    heapq.heapify(heap)
-    while heap:
-        rank, merged, left = heapq.heappop(heap)
-        right = following[left]
-        if merges.get((ids[left], ids[right])) != (rank, merged):
-            continue
-        ids[left], ids[right] = merged, None
-        following[left] = following[right]
-        preceding[following[left]] = left
-        for at in (preceding[left], left):
-            if at >= 0 and (found := merges.get((ids[at], ids[following[at]]))):
-                heapq.heappush(heap, (*found, at))
-    return [token for token in ids if token is not None]
-
-
-def _remembering(encode: Callable[[str], bytes]) -> Callable[[Sequence[str]], bytes]:
-    """Encode and concatenate strings, through a cache of bounded size for the short ones."""
-    cached = lru_cache(_CACHE_ENTRIES)(encode)
-    return lambda parts: b"".join([cached(p) if len(p) <= _CACHE_CHARS else encode(p) for p in parts])
-
-
-def _text_encoder(vocabulary: dict) -> Callable[[str], bytes]:
-    ids, merges, inner_pairs = vocabulary["ids"], vocabulary["merges"], vocabulary["inner_pairs"]
-    added = vocabulary["added"]
-    longest_first = sorted(added, key=len, reverse=True)
-    added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-    # It yields the pieces that no token crosses, with one character standing for each byte.
-    splitter = ByteLevel(add_prefix_space=False)
+def _offsets(values: pa.LargeBinaryArray) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1)
+
+
+def _slices(content: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The stretches of ``content`` between neighbouring byte offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
-    @_remembering
-    def encode_fragments(fragment: str) -> bytes:
-        merged = _merge([ids[byte] for byte in fragment], merges)
-        return struct.pack(f"<{len(merged)}I", *merged)
-
-    @_remembering
-    def encode_words(word: str) -> bytes:
-        fragments = []
-        for piece, _ in splitter.pre_tokenize_str(word):
-            forced = [at for at in range(1, len(piece)) if piece[at - 1 : at + 1] not in inner_pairs]
-            fragments += [piece[start:end] for start, end in pairwise([0, *forced, len(piece)])]
-        return encode_fragments(fragments)
-
-    def encode_text(text: str) -> bytes:
-        return b"".join(
-            struct.pack("<I", added[part]) if index % 2 else encode_words(_WORD_END.split(part))
-            for index, part in enumerate(added_token.split(text))
-        )
 
-    return encode_text
+def _piece_starts(texts: list[str], kinds: np.ndarray) -> np.ndarray:
+    """For each character of the texts, whether the tokenizer's split pattern starts a piece there.
+
+    ``kinds`` remembers the kind of each code point. New ones are asked of the library's splitter,
+    so that both follow the same version of Unicode.
+    """
+    joined = "".join(texts)
+    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    splitter = ByteLevel(add_prefix_space=False)
+    for point in np.unique(points[kinds[points] == _UNKNOWN]):
+        kinds[point] = _SPACE
+        for kind, example in ((_LETTER, "x"), (_NUMBER, "0"), (_SYMBOL, "!")):
+            if len(splitter.pre_tokenize_str(example + chr(point))) == 1:
+                kinds[point] = kind
+
+    opens_text = np.zeros(len(points) + 1, bool)
+    opens_text[np.cumsum([0, *map(len, texts)])] = True
+    kind = kinds[points]
+    before_visible = (kind[:-1] == _SPACE) & (kind[1:] != _SPACE) & ~opens_text[1:-1]
+    starts = opens_text.copy()
+    # A piece is a run of one kind, and a blank belongs to the visible run that follows it.
+    starts[1:-1] |= (kind[1:] != kind[:-1]) & ~(before_visible & (points[:-1] == ord(" ")))
+    starts[:-2] |= before_visible
+    for ending in _CONTRACTION.finditer(joined):
+        start, end = ending.span()
+        if starts[start] and not opens_text[start + 1 : end].any():
+            starts[start + 1], starts[end] = False, True
+    return starts[:-1]
+
+
+def _merge_fragments(fragments: pa.LargeBinaryArray, vocabulary: Vocabulary) -> pa.LargeBinaryArray:
+    """The packed ids of each fragment. In every pass, each one applies its merge of lowest rank."""
+    offsets = _offsets(fragments)
+    ids = vocabulary.byte_ids[np.frombuffer(fragments.buffers()[2], np.uint8, offsets[-1])]
+    owner = np.arange(len(fragments), dtype=np.int32).repeat(np.diff(offsets))
+    rank, changed = np.empty(len(ids), np.int32), np.ones(len(ids), bool)
+    finished_ids, finished_owners = [], []
+    while len(ids):
+        is_last = np.append(owner[1:] != owner[:-1], True)
+        left = np.flatnonzero((changed | np.roll(changed, -1)) & ~is_last)
+        keys = ids[left].astype(np.int64) << 32 | ids[left + 1]
+        at = vocabulary.pair_keys.searchsorted(keys)
+        is_merge = vocabulary.pair_keys[at] == keys
+        rank[left] = np.where(is_merge, vocabulary.pair_ranks[at], _NO_MERGE)
+        rank[is_last] = _NO_MERGE
+
+        starts = np.flatnonzero(np.roll(is_last, 1))
+        lowest = np.minimum.reduceat(rank, starts).repeat(np.diff(starts, append=len(ids)))
+        done = lowest == _NO_MERGE
+        finished_ids.append(ids[done])
+        finished_owners.append(owner[done])
+
+        # Where such pairs overlap, as in "aaa", every second one merges, counted from the left.
+        left = np.flatnonzero((rank == lowest) & ~done)
+        run_start = np.maximum.accumulate(np.where(np.diff(left, prepend=-2) > 1, left, 0))
+        left = left[(left - run_start) % 2 == 0]
+        ids[left] = vocabulary.merged_ids[rank[left]]
+        changed, stays = np.zeros(len(ids), bool), ~done
+        changed[left], stays[left + 1] = True, False
+        ids, owner, rank, changed = ids[stays], owner[stays], rank[stays], changed[stays]
+
+    owner = np.concatenate(finished_owners)
+    in_order = np.concatenate(finished_ids)[np.argsort(owner, kind="stable")]
+    return _slices(in_order.astype("<u4"), ID_BYTES * np.append(0, np.bincount(owner).cumsum()))
+
+
+def _encode_texts(texts: list[str], vocabulary: Vocabulary, kinds: np.ndarray) -> list[bytes]:
+    """Cut texts without added tokens into fragments, encode those, and concatenate their ids."""
+    contents = [text.encode() for text in texts]
+    data = np.frombuffer(b"".join(contents), np.uint8)
+    if not len(data):
+        return contents
+    cuts = np.zeros(len(data) + 1, bool)
+    character_starts = np.flatnonzero(data & 0xC0 != 0x80)
+    cuts[character_starts[_piece_starts(texts, kinds)]] = True
+    cuts[1:-1] |= ~vocabulary.inner_pairs[data[:-1], data[1:]]
+    cuts[-1] = True
+
+    offsets = np.flatnonzero(cuts)
+    fragments = _slices(data, offsets).dictionary_encode()
+    encoded = _merge_fragments(fragments.dictionary, vocabulary).take(fragments.indices)
+    first_fragments = offsets.searchsorted(np.cumsum([0, *map(len, contents)]))
+    return _slices(encoded.buffers()[2], _offsets(encoded)[first_fragments]).to_pylist()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that hold about ``CHUNK_BYTES`` of a binary column."""
+    for batch in batches:
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        starts = np.flatnonzero(np.diff(lengths.cumsum() // CHUNK_BYTES, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def _encode_batches(
-    vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]
+    tables: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode_text = _text_encoder(vocabulary.value)
-    for whole_batch in batches:
-        for batch in pa.Table.from_batches([whole_batch]).to_batches(_OUTPUT_ROWS):
-            contents = batch["text"].to_pylist()
-            packed = [encode_text((text or b"").decode(errors="replace")) for text in contents]
-            yield batch.drop_columns("text").append_column(
-                "token_ids", pa.array(packed, pa.binary())
-            )
+    vocabulary = Vocabulary(**tables.value)
+    added = {token: i.to_bytes(ID_BYTES, "little") for token, i in vocabulary.added_ids.items()}
+    longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+    added_token = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+    kinds = np.full(0x110000, _UNKNOWN, np.uint8)
+    for chunk in _chunks(batches, "text"):
+        texts = ((content or b"").decode(errors="replace") for content in chunk["text"].to_pylist())
+        # Plain stretches and added tokens alternate in each of these lists.
+        splits = [added_token.split(text) for text in texts]
+        plain = iter(_encode_texts([p for parts in splits for p in parts[::2]], vocabulary, kinds))
+        packed = [
+            b"".join(added[part] if index % 2 else next(plain) for index, part in enumerate(parts))
+            for parts in splits
+        ]
+        yield chunk.drop_columns("text").append_column("token_ids", pa.array(packed, pa.binary()))
 
 
 def _decode_batches(
-    vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]
+    tables: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # Printable Latin-1 characters stand for their own byte; the other bytes follow from U+0100.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(0x100)) - set(printable))
-    to_latin1 = {0x100 + index: byte for index, byte in enumerate(others)}
-    spelling = {
-        token_id: token.translate(to_latin1).encode("latin-1")
-        for token, token_id in vocabulary.value["ids"].items()
-    } | {token_id: token.encode() for token, token_id in vocabulary.value["added"].items()}
-    table = np.array([spelling.get(i, b"") for i in range(max(spelling) + 2)], dtype=object)
-
-    def decode_ids(packed: bytes) -> str:
-        tokens = table.take(np.frombuffer(packed, "<u4"), mode="clip")
-        return b"".join(tokens.tolist()).decode(errors="replace")
-
-    for whole_batch in batches:
-        for batch in pa.Table.from_batches([whole_batch]).to_batches(_OUTPUT_ROWS):
-            texts = [decode_ids(packed or b"") for packed in batch["token_ids"].to_pylist()]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+    spellings = tables.value["spellings"]
+    for chunk in _chunks(batches, "token_ids"):
+        packed = [ids or b"" for ids in chunk["token_ids"].to_pylist()]
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        tokens = spellings.take(np.minimum(ids, len(spellings) - 1))
+        first_tokens = np.cumsum([0, *map(len, packed)]) // ID_BYTES
+        contents = _slices(tokens.buffers()[2], _offsets(tokens)[first_tokens]).to_pylist()
+        texts = [content.decode(errors="replace") for content in contents]
+        yield chunk.append_column("text", pa.array(texts, pa.string()))
 
 
 def encode(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``; nothing is shuffled.
 
-    ``tokenizer_file`` is a byte-level BPE in the JSON format of the ``tokenizers`` library, whose
-    ids this reproduces; by default ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``. Nothing
-    is added, padded or truncated, and a special token in the text becomes its id. ``token_ids`` is
-    packed as training jobs read it: ``numpy.frombuffer(token_ids, "<u4")``.
+    The ids are those that the ``tokenizers`` library gives with the same ``tokenizer_file`` (see
+    ``load_vocabulary``). Nothing is added, padded or truncated, and a special token in the text
+    becomes its id. ``token_ids`` is packed as training jobs read it:
+    ``numpy.frombuffer(token_ids, "<u4")``.
 
     A null or empty text has no tokens. Every row is encoded on its own, whatever its id. Other
     columns pass through, unless they bear the name of an output. An empty table stays empty.
     """
-    vocabulary = _load_vocabulary(documents.sparkSession, tokenizer_file)
+    tables = documents.sparkSession.sparkContext.broadcast(vars(load_vocabulary(tokenizer_file)))
     texts = documents.drop("token_ids").withColumn("text", F.col("text").cast("binary"))
     schema = StructType(list(texts.drop("text").schema)).add("token_ids", "binary")
-    encoded = texts.mapInArrow(partial(_encode_batches, vocabulary), schema)
+    encoded = texts.mapInArrow(partial(_encode_batches, tables), schema)
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_BYTES).cast("long"))
 
 
@@ -183,10 +261,10 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     Null ids give the empty text, unknown ids are skipped, and bytes that are not UTF-8 become
     U+FFFD. Other columns pass through, except an earlier ``text``.
     """
-    vocabulary = _load_vocabulary(encoded.sparkSession, tokenizer_file)
+    tables = encoded.sparkSession.sparkContext.broadcast(vars(load_vocabulary(tokenizer_file)))
     ids = encoded.drop("text")
     schema = StructType(list(ids.schema)).add("text", "string")
-    return ids.mapInArrow(partial(_decode_batches, vocabulary), schema)
+    return ids.mapInArrow(partial(_decode_batches, tables), schema)
 
 
 def length_histogram(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
