@@ -14,8 +14,8 @@ decide which pairs are counted, and none of them can change a component:
 2. Documents with the same set are one *node*.
 3. Two nodes can link only if they share one of their rarest shingles (prefix filter), and enough
    commoner ones follow it in both (position filter).
-4. A pair is skipped when other links already connect it. So a large group of near copies costs
-   about one comparison per member.
+4. Where only groups are wanted, a pair is skipped when other links already connect it. So a large
+   group of near copies costs about one comparison per member.
 """
 
 from collections.abc import Iterator
@@ -221,12 +221,11 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
         .groupBy("source", "target", "source_size", "target_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(_reaches(F.col("overlap"), F.col("source_size"), F.col("target_size"), percent))
-        .select("source", "target")
     )
 
 
 def _component_labels(segments: DataFrame, percent: int) -> DataFrame:
-    """A ``label`` per linked ``node``: first through the pivots, then across what they left apart."""
+    """A ``label`` per linked ``node``: first through the pivots, then across what is left apart."""
     members = snapshot(_prefix_lists(segments, percent)).rows
     links = snapshot(_links(_pivot_pairs(members, percent), segments, percent)).rows
     labels = snapshot(connected_components(links)).rows
@@ -238,7 +237,74 @@ def _component_labels(segments: DataFrame, percent: int) -> DataFrame:
     if not bridges.count:
         return labels
     known = labels.select(F.col("node").alias("source"), F.col("label").alias("target"))
-    return connected_components(known.unionByName(bridges.rows))
+    return connected_components(known.unionByName(bridges.rows.select("source", "target")))
+
+
+def _partition_vertically(
+    documents: DataFrame, shingle_words: int, percent: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set as a size and a digest, the nodes, and the nodes' segments by fragment."""
+    if not 0 < percent <= 100 or shingle_words < 1:
+        raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")
+    texts = documents.select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        F.col("text").cast("binary").alias("content"),
+    )
+    # Screen half again as much of the order as a linked document may have to itself.
+    screened = min(FRAGMENTS, 1 + FRAGMENTS * 3 * (100 - percent) // 200)
+    scanned = snapshot(
+        texts.mapInArrow(
+            partial(_cut_into_segments, shingle_words, screened),
+            f"doc_id long, text_hash long, {_SHINGLE_COLUMNS}",
+        )
+    ).rows
+    nodes = snapshot(_linkable_sets(scanned, percent)).rows
+    segments = snapshot(
+        texts.select(F.struct("doc_id", "text_hash").alias("example"), "content")
+        .join(nodes, "example")
+        .dropDuplicates(["example", "node"])
+        .select("node", "content")
+        .mapInArrow(
+            partial(_cut_into_segments, shingle_words, FRAGMENTS), f"node long, {_SHINGLE_COLUMNS}"
+        )
+        .select("node", "size", F.posexplode("segments").alias("fragment", "shingles"))
+        .where(F.size("shingles") > 0)
+    ).rows
+    return scanned, nodes, segments
+
+
+def jaccard_join(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets, and which set each document has.
+
+    A set goes by the smallest ``doc_id`` that has it. Returns the links (``left_id``, ``right_id``,
+    ``overlap``, ``similarity``) and one row per input row (``doc_id``, ``set_id``). Odd rows are
+    treated as in ``find_near_duplicates``. That is the one to use where only the groups matter,
+    since the links within a group of near copies grow with the square of its size.
+    """
+    with _releasing_shuffle_files(documents.sparkSession):
+        scanned, nodes, segments = _partition_vertically(documents, shingle_words, percent)
+        members = snapshot(_prefix_lists(segments, percent)).rows
+        no_labels = nodes.select("node", F.col("node").alias("label")).limit(0)
+        pairs = _unconnected_pairs(members, no_labels, percent)
+        links = snapshot(_links(pairs, segments, percent)).rows
+
+    for end in ("source", "target"):
+        ids = nodes.select(F.col("node").alias(end), F.col("example.doc_id").alias(f"{end}_id"))
+        links = links.join(ids, end)
+    union = F.col("source_size") + F.col("target_size") - F.col("overlap")
+    similar_sets = links.select(
+        F.least("source_id", "target_id").alias("left_id"),
+        F.greatest("source_id", "target_id").alias("right_id"),
+        "overlap",
+        (F.col("overlap") / union).alias("similarity"),
+    )
+    membership = scanned.join(nodes, "digest", "left").select(
+        "doc_id", F.coalesce("example.doc_id", "doc_id").alias("set_id")
+    )
+    return similar_sets, membership
 
 
 def find_near_duplicates(
@@ -257,36 +323,8 @@ def find_near_duplicates(
     component only if it has no other. Other columns are ignored, and an empty table gives an empty
     result.
     """
-    if not 0 < percent <= 100 or shingle_words < 1:
-        raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")
-    texts = documents.select(
-        F.col("doc_id").cast("long"),
-        F.xxhash64("text").alias("text_hash"),
-        F.col("text").cast("binary").alias("content"),
-    )
-    # Screen half again as much of the order as a linked document may have to itself.
-    screened = min(FRAGMENTS, 1 + FRAGMENTS * 3 * (100 - percent) // 200)
-
     with _releasing_shuffle_files(documents.sparkSession):
-        scanned = snapshot(
-            texts.mapInArrow(
-                partial(_cut_into_segments, shingle_words, screened),
-                f"doc_id long, text_hash long, {_SHINGLE_COLUMNS}",
-            )
-        ).rows
-        nodes = snapshot(_linkable_sets(scanned, percent)).rows
-        segments = snapshot(
-            texts.select(F.struct("doc_id", "text_hash").alias("example"), "content")
-            .join(nodes, "example")
-            .dropDuplicates(["example", "node"])
-            .select("node", "content")
-            .mapInArrow(
-                partial(_cut_into_segments, shingle_words, FRAGMENTS),
-                f"node long, {_SHINGLE_COLUMNS}",
-            )
-            .select("node", "size", F.posexplode("segments").alias("fragment", "shingles"))
-            .where(F.size("shingles") > 0)
-        ).rows
+        scanned, nodes, segments = _partition_vertically(documents, shingle_words, percent)
         labels = _component_labels(segments, percent)
 
         sets = snapshot(
