@@ -122,9 +122,8 @@ def gradients(weights: Weights, bags: list[np.ndarray], labels: np.ndarray) -> W
     d_gated = np.outer(d_logits, weights["attention"])
     d_content = d_gated * gate * (1 - content**2)
     d_gate = d_gated * content * gate * (1 - gate)
-    d_encoded = (
-        attention[:, None] * d_pooled + d_content @ weights["content"].T + d_gate @ weights["gate"].T
-    ) * (1 - encoded**2)
+    through_attention = d_content @ weights["content"].T + d_gate @ weights["gate"].T
+    d_encoded = (attention[:, None] * d_pooled + through_attention) * (1 - encoded**2)
     return {
         "encoder": layers["inputs"].T @ d_encoded,
         "encoder_bias": d_encoded.sum(axis=0),
@@ -139,8 +138,9 @@ def gradients(weights: Weights, bags: list[np.ndarray], labels: np.ndarray) -> W
 def fit(bags: list[np.ndarray], labels: np.ndarray, training: Training = Training()) -> Weights:
     """Minimise cross-entropy with Adam and decoupled weight decay. No bags give a score of 0.5."""
     random = np.random.default_rng(training.seed)
+    bag_means = [bag.mean(axis=0, dtype=float) for bag in bags]
     weights = {
-        "mean": np.mean([bag.mean(axis=0) for bag in bags] or [np.zeros(FEATURES)], axis=0),
+        "mean": np.mean(bag_means or [np.zeros(FEATURES)], axis=0),
         "encoder": random.normal(0, 0.1, (FEATURES, ENCODING_WIDTH)),
         "encoder_bias": np.zeros(ENCODING_WIDTH),
         "content": random.normal(0, 0.2, (ENCODING_WIDTH, ATTENTION_WIDTH)),
@@ -164,7 +164,8 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, training: Training = Trainin
 
 def _featurise_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bags = [passage_features(content.as_py() or b"").tobytes() for content in batch["content"]]
+        features = (passage_features(content.as_py() or b"") for content in batch["content"])
+        bags = [bag.astype(np.float16).tobytes() for bag in features]
         yield batch.drop_columns("content").append_column("bag", pa.array(bags, pa.binary()))
 
 
@@ -211,8 +212,11 @@ def train_classifier(
         .toArrow()
     )
     order = np.argsort(sample["place"].to_numpy())
-    bags = [np.frombuffer(bag.as_buffer(), np.float32).reshape(-1, FEATURES) for bag in sample["bag"]]
-    return fit([bags[i] for i in order], sample["label"].to_numpy()[order], training)
+    bags = [
+        np.frombuffer(sample["bag"][int(row)].as_buffer(), np.float16).reshape(-1, FEATURES)
+        for row in order
+    ]
+    return fit(bags, sample["label"].to_numpy()[order], training)
 
 
 def _score_batches(weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
