@@ -27,9 +27,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a source has on too many of its pages. Every document stays."""
+    """Cut the lines that a source has on too many of its pages; a page left blank goes."""
     cleaned = boilerplate.drop_boilerplate_lines(docs, count_column=None)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    has_words = F.col("text").rlike(mixing.WORD)
+    return cleaned.where(has_words).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
