@@ -42,9 +42,11 @@ def find_exact_duplicates(
         .withColumn("salt", F.pmod(F.xxhash64("local_id"), F.lit(salts)))
     )
 
-    salt_group = Window.partitionBy("digest", "salt", "content").orderBy(F.desc("local_id"))
+    # Different texts that share a digest are told apart by their ``variant``.
+    variant = F.dense_rank().over(Window.partitionBy("digest", "salt").orderBy("content"))
+    salt_group = Window.partitionBy("digest", "salt", "variant").orderBy(F.desc("local_id"))
     whole_salt_group = salt_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    salted = local_winners.withColumns(
+    salted = local_winners.withColumn("variant", variant).withColumns(
         {
             "place": F.row_number().over(salt_group),
             "salt_id": F.max("local_id").over(whole_salt_group),
@@ -58,7 +60,7 @@ def find_exact_duplicates(
     combined = salted.withColumns(
         {
             "content": F.when(won_salt, F.col("content")),
-            "bystander": F.when(~won_salt, F.struct("salt", "place")),
+            "bystander": F.when(~won_salt, F.struct("salt", "variant", "place")),
         }
     ).withColumns(
         {
@@ -68,7 +70,7 @@ def find_exact_duplicates(
     )
 
     # Each salt's winner hands the outcome down to the rows it has beaten.
-    followers = Window.partitionBy("digest", "salt", "salt_id")
+    followers = Window.partitionBy("digest", "salt", "variant")
     settled = combined.select(
         "members",
         "digest",
