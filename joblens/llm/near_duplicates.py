@@ -198,7 +198,10 @@ def _unconnected_pairs(members: DataFrame, labels: DataFrame, percent: int) -> D
         partners.join(strays, ["shingle", "band"])
         .where((F.col("label") == F.col("largest")) | (F.col("stray.label") < F.col("label")))
         .where(_reaches(most_shared, F.col("size"), F.col("stray.size"), percent))
-        .select(F.col("stray.node").alias("source"), F.col("node").alias("target"))
+        .select(
+            F.least("stray.node", "node").alias("source"),
+            F.greatest("stray.node", "node").alias("target"),
+        )
         .distinct()
     )
 
