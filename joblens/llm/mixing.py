@@ -71,7 +71,7 @@ def _preceding_total(rows: DataFrame, amount: str, order: Sequence[str]) -> Data
 def _source_targets(
     sized: DataFrame, weights: Weights, share: float, max_repeats: int
 ) -> DataFrame:
-    """Each source's ``target`` in words, and its part from ``low`` to ``high`` of the unit interval.
+    """Each source's ``target`` in words, and its part of the unit interval, ``low`` to ``high``.
 
     The windows run over one row per source.
     """
@@ -111,17 +111,14 @@ def _source_targets(
 def _ranked_slots(sources: DataFrame, n_slots: int) -> DataFrame:
     """Every ``slot`` with its source, and as ``block`` its rank among that source's slots."""
     # The unit interval is cut into cells, so that finding a point's source is a join on equality.
+    covered = F.sequence(F.floor(F.col("low") * RANGES), F.floor(F.col("high") * RANGES))
     cells = sources.where(F.col("target") > 0).select(
-        "source_rank",
-        "low",
-        "high",
-        F.explode(F.sequence(F.floor(F.col("low") * RANGES), F.floor(F.col("high") * RANGES))).alias(
-            "cell"
-        ),
+        "source_rank", "low", "high", F.explode(covered).alias("cell")
     )
     slots = (
         sources.sparkSession.range(n_slots)
-        .select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN_FRACTION % 1).alias("point"))
+        .withColumnRenamed("id", "slot")
+        .withColumn("point", (F.col("slot") + 0.5) * GOLDEN_FRACTION % 1)
         .withColumn("cell", F.floor(F.col("point") * RANGES))
         .join(cells, "cell")
         .where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))

@@ -16,7 +16,9 @@ from joblens.operators.snapshots import snapshot
 
 # What each kind of finding looks like. Findings that start together are listed in this order.
 PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
     "random": r"[A-Za-z0-9+/_-]{16,}",
@@ -90,8 +92,8 @@ def _test_randomness(matches: DataFrame, min_bits: int) -> DataFrame:
         if name in _NEED_A_DIGIT:
             fits &= token.rlike("[0-9]")
         long_enough = n >= min_bits / math.log2(len(symbols))
-        encoding = F.struct(F.lit(name).alias("name"), F.when(long_enough, symbols).alias("symbols"))
-        return F.when(fits, encoding)
+        tested_symbols = F.when(long_enough, symbols).alias("symbols")
+        return F.when(fits, F.struct(F.lit(name).alias("name"), tested_symbols))
 
     encoding = F.coalesce(*(inferred(name, symbols) for name, symbols in ENCODINGS.items()))
     encoded = matches.withColumn("inferred", F.when(F.col("kind") == "random", encoding)).select(
