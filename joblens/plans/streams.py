@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from joblens import tables
 from joblens.sources.store import AuditStore
 from joblens.streaming import executions, files, parameters
-from joblens.streaming.tables import read_arrivals
+
+_ARRIVAL_OPTIONS = {"maxFilesPerTrigger": 1000, "recursiveFileLookup": True}
 
 
 def follow_job_files(
@@ -22,9 +23,10 @@ def follow_job_files(
 ) -> DataFrame:
     """Ingest arriving job files, keeping only each job's current version."""
     warehouse = AuditStore(spark, data_dir, target).warehouse
-    arrivals = read_arrivals(spark, source, tables.WORKSPACE_FILES)
+    reader = spark.readStream.schema(tables.WORKSPACE_FILES.schema).options(**_ARRIVAL_OPTIONS)
+    arrivals = reader.parquet(source)
     files.follow_job_files(arrivals, warehouse, interval).awaitTermination()
-    return files.held_files(warehouse).read()
+    return warehouse.read(files.HELD_FILES.name, files.HELD_FILES.schema)
 
 
 def follow_parameters(
@@ -37,9 +39,10 @@ def follow_parameters(
 ) -> DataFrame:
     """Keep a keyed parameter table current from audit rows that repeat and arrive late."""
     warehouse = AuditStore(spark, data_dir, target).warehouse
-    arrivals = read_arrivals(spark, source, tables.PARAMETERS)
+    reader = spark.readStream.schema(tables.PARAMETERS.schema).options(**_ARRIVAL_OPTIONS)
+    arrivals = reader.parquet(source)
     parameters.follow_parameters(arrivals, warehouse, interval).awaitTermination()
-    return parameters.live_parameters(warehouse).read()
+    return warehouse.read(parameters.LIVE_PARAMETERS.name, parameters.LIVE_PARAMETERS.schema)
 
 
 def follow_executions(
@@ -52,7 +55,8 @@ def follow_executions(
 ) -> DataFrame:
     """Follow the scheduler's log, counting each job's runs and failures per day."""
     store = AuditStore(spark, data_dir, target)
-    arrivals = read_arrivals(spark, source, tables.EXECUTIONS)
+    reader = spark.readStream.schema(tables.EXECUTIONS.schema).options(**_ARRIVAL_OPTIONS)
+    arrivals = reader.parquet(source)
     registry = store.read(tables.REGISTRY)
     executions.follow_executions(arrivals, registry, store.warehouse, interval).awaitTermination()
-    return executions.daily_runs(store.warehouse).read()
+    return store.read(executions.DAILY_RUNS)

@@ -117,11 +117,6 @@ class Warehouse:
         """Whether the table was ever written completely, or was so under ``label``."""
         return bool(self.current_folders(table, label))
 
-    def size_bytes(self, table: str) -> int:
-        """The size of the table's current files."""
-        folders = map(self._path, self.current_folders(table))
-        return sum(self._files.getContentSummary(folder).getLength() for folder in folders)
-
     def next_folder(self, table: str, label: str, *, append: bool = False) -> str:
         """Where to write the table's next version."""
         number = next((version.number for version in self._versions(table)), 0) + 1

@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from joblens.ingest.upkeep import registered_jobs
 from joblens.operators.constraints import REJECT_REASON, reject_null_keys
-from joblens.operators.merge import keep_matching, mark_matching
-from joblens.operators.windows import first_per_key
+from joblens.operators.merge import delete_matching, keep_matching, mark_matching
 from joblens.plans.steps import Step
 from joblens.sources.warehouse import Warehouse
-from joblens.streaming.tables import FoldedTable, set_aside_step, start
+from joblens.streaming.tables import start
 from joblens.tables import JOB, Table
 
 _JOB_DAY = (*JOB, "run_day")
@@ -29,65 +28,59 @@ DAILY_RUNS = Table(
 REJECTED_EXECUTIONS = "live_executions_rejected"
 
 
-def _per_execution(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SEEN_EXECUTIONS.key).agg(
-        F.expr("bool_or(failed) AS failed"), F.expr("max(last_start) AS last_start")
-    )
-
-
-def _in_order_of_day(rows: DataFrame) -> DataFrame:
-    # Stored in this order, a batch skips the row groups that are older than its oldest row.
-    return _per_execution(rows).sortWithinPartitions("run_day")
-
-
-def _most_complete(days: DataFrame) -> DataFrame:
-    # A day's figures only ever grow, so the greatest are the latest.
-    return first_per_key(days, _JOB_DAY, *map(F.desc, ("runs", "failed_runs", "last_start")))
-
-
-def daily_runs(warehouse: Warehouse) -> FoldedTable:
-    """Each job's distinct and failed runs per day, and whether the registry knows the job."""
-    return FoldedTable(warehouse, DAILY_RUNS, _most_complete)
-
-
 def follow_executions(
     executions: DataFrame, registry: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Feed ``daily_runs`` from a stream of the scheduler's log.
+    """Keep ``DAILY_RUNS`` current from a stream of the scheduler's log.
 
+    It holds each job's distinct and failed runs per day, and whether the registry knows the job.
     An execution is logged several times, possibly weeks apart. So executions are kept one by one,
     and the days that a batch touches are counted anew.
     """
-    seen = FoldedTable(warehouse, SEEN_EXECUTIONS, _in_order_of_day)
 
     def plan(batch: DataFrame, _run_id: str) -> list[list[Step]]:
         checked = reject_null_keys(batch, ["generatedprojectname", "jobname", "started_at"])
-        accepted = checked.where(f"{REJECT_REASON} IS NULL").selectExpr(
-            "generatedprojectname AS nameproject",
-            "jobname AS namejob",
-            "CAST(started_at AS date) AS run_day",
+        rejected = checked.where(F.col(REJECT_REASON).isNotNull())
+        accepted = checked.where(F.col(REJECT_REASON).isNull()).select(
+            F.col("generatedprojectname").alias("nameproject"),
+            F.col("jobname").alias("namejob"),
+            F.col("started_at").cast("date").alias("run_day"),
             "execution_id",
-            "(run_status IN ('ERROR', 'KILLED')) IS TRUE AS failed",
-            "started_at AS last_start",
+            F.col("run_status").isin("ERROR", "KILLED").eqNullSafe(True).alias("failed"),
+            F.col("started_at").alias("last_start"),
         )
-        recent = seen.parts().where(F.col("run_day") >= accepted.agg(F.min("run_day")).scalar())
-        earlier = keep_matching(recent, accepted.select(*_JOB_DAY))
-        days = (
-            _per_execution(earlier.union(accepted))
-            .groupBy(*_JOB_DAY)
-            .agg(
-                F.expr("count(*) AS runs"),
-                F.expr("count_if(failed) AS failed_runs"),
-                F.expr("max(last_start) AS last_start"),
+
+        def merged_executions() -> DataFrame:
+            return (
+                warehouse.read(SEEN_EXECUTIONS.name, SEEN_EXECUTIONS.schema)
+                .unionByName(accepted)
+                .groupBy(*SEEN_EXECUTIONS.key)
+                .agg(F.bool_or("failed").alias("failed"), F.max("last_start").alias("last_start"))
             )
-        )
-        days = mark_matching(days, registered_jobs(registry), "is_registered")
+
+        def merged_days() -> DataFrame:
+            touched = accepted.select(*_JOB_DAY)
+            seen = warehouse.read(SEEN_EXECUTIONS.name, SEEN_EXECUTIONS.schema)
+            recounted = (
+                keep_matching(seen, touched)
+                .groupBy(*_JOB_DAY)
+                .agg(
+                    F.count("*").alias("runs"),
+                    F.count_if("failed").alias("failed_runs"),
+                    F.max("last_start").alias("last_start"),
+                )
+            )
+            stored = warehouse.read(DAILY_RUNS.name, DAILY_RUNS.schema)
+            return delete_matching(stored, touched).unionByName(
+                mark_matching(recounted, registered_jobs(registry), "is_registered")
+            )
+
         return [
             [
-                daily_runs(warehouse).upsert_step(lambda: days),
-                seen.upsert_step(lambda: accepted),
-                set_aside_step(REJECTED_EXECUTIONS, checked),
-            ]
+                Step("upsert", SEEN_EXECUTIONS.name, merged_executions),
+                Step("reject", REJECTED_EXECUTIONS, lambda: rejected, append=True),
+            ],
+            [Step("upsert", DAILY_RUNS.name, merged_days)],
         ]
 
     return start(executions, warehouse, DAILY_RUNS.name, plan, interval)

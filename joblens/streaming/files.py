@@ -11,7 +11,7 @@ from joblens.operators.partitioning import fill_cores
 from joblens.plans.steps import Step
 from joblens.sources import workspace
 from joblens.sources.warehouse import Warehouse
-from joblens.streaming.tables import FoldedTable, start
+from joblens.streaming.tables import start
 from joblens.tables import Table
 
 # Every usable file as parsed. The side output of this table is the quarantine.
@@ -30,58 +30,14 @@ HELD_PARAMETERS = Table(
 _PARTS = ("parameters",)
 
 
-def _current_per_job(files: DataFrame) -> DataFrame:
-    held = "struct(nameproject, version, file_path, active_nodes, parameters)"
-    total = F.expr("sum(files) AS files")
-    return (
-        files.groupBy("namejob", "version")
-        .agg(F.expr(f"min_by({held}, file_path) AS held"), total)
-        .groupBy("namejob")
-        .agg(F.expr("max_by(held, version) AS held"), total)
-        .selectExpr("namejob", "files", "held.*")
-    )
-
-
-def held_files(warehouse: Warehouse) -> FoldedTable:
-    """The file held for each job name, its size, and how many usable ``files`` have arrived."""
-    return FoldedTable(warehouse, HELD_FILES, _current_per_job)
-
-
-def held_parameters(warehouse: Warehouse) -> FoldedTable:
-    """The parameters of the held files. Those of a displaced file drop out."""
-
-    def still_held(parameters: DataFrame) -> DataFrame:
-        return keep_matching(parameters, held_files(warehouse).read().select("file_path"))
-
-    return FoldedTable(warehouse, HELD_PARAMETERS, still_held)
-
-
-def _file_sizes(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr(
-        "name AS namejob",
-        "nameproject",
-        "version",
-        "file_path",
-        "1L AS files",
-        "bigint(size(nodes)) AS active_nodes",
-        "aggregate(nodes, 0L, (total, n) -> total + size(n.parameters)) AS parameters",
-    )
-
-
-def _parameters(documents: DataFrame) -> DataFrame:
-    return component_rows(
-        unnest(active_nodes(documents), "node_parameters", "parameter"),
-        aud_field="parameter_field",
-        aud_nameelementnode="parameter_name",
-        aud_show=flag("parameter_show"),
-        aud_valueelementnode="parameter_value",
-    )
-
-
 def follow_job_files(
     files: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Feed ``held_files`` and ``held_parameters`` from a stream of files with unique paths."""
+    """Keep ``HELD_FILES`` and ``HELD_PARAMETERS`` current from a stream of files with unique paths.
+
+    The first has the file held for each job name, its size, and how many usable ``files`` have
+    arrived. The second has the parameters of those files; the rows of a displaced file are deleted.
+    """
 
     def plan(batch: DataFrame, run_id: str) -> list[list[Step]]:
         def parsed() -> DataFrame:
@@ -94,10 +50,46 @@ def follow_job_files(
             schema = workspace.document_schema(_PARTS)
             return warehouse.read(ARRIVED_FILES, schema, label=parse.label(run_id))
 
+        def held_files() -> DataFrame:
+            n_parameters = F.aggregate(
+                "nodes", F.lit(0).cast("long"), lambda n, node: n + F.size(node["parameters"])
+            )
+            sizes = arrived().select(
+                F.col("name").alias("namejob"),
+                "nameproject",
+                "version",
+                "file_path",
+                F.lit(1).alias("files"),
+                F.size("nodes").alias("active_nodes"),
+                n_parameters.alias("parameters"),
+            )
+            held = F.struct("nameproject", "version", "file_path", "active_nodes", "parameters")
+            return (
+                warehouse.read(HELD_FILES.name, HELD_FILES.schema)
+                .unionByName(sizes)
+                .groupBy("namejob", "version")
+                .agg(F.min_by(held, "file_path").alias("held"), F.sum("files").alias("files"))
+                .groupBy("namejob")
+                .agg(F.max_by("held", "version").alias("held"), F.sum("files").alias("files"))
+                .select("namejob", "files", "held.*")
+            )
+
+        def held_parameters() -> DataFrame:
+            incoming = component_rows(
+                unnest(active_nodes(arrived()), "node_parameters", "parameter"),
+                aud_field="parameter_field",
+                aud_nameelementnode="parameter_name",
+                aud_show=flag("parameter_show"),
+                aud_valueelementnode="parameter_value",
+            ).select(*HELD_PARAMETERS.column_names)
+            stored = warehouse.read(HELD_PARAMETERS.name, HELD_PARAMETERS.schema)
+            held_paths = warehouse.read(HELD_FILES.name, HELD_FILES.schema).select("file_path")
+            return keep_matching(stored.unionByName(incoming), held_paths)
+
         return [
             [parse],
-            [held_files(warehouse).upsert_step(lambda: _file_sizes(arrived()))],
-            [held_parameters(warehouse).upsert_step(lambda: _parameters(arrived()))],
+            [Step("upsert", HELD_FILES.name, held_files)],
+            [Step("upsert", HELD_PARAMETERS.name, held_parameters)],
         ]
 
     return start(files, warehouse, HELD_FILES.name, plan, interval)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from joblens.operators.constraints import REJECT_REASON, reject_null_keys
 from joblens.plans.steps import Step
 from joblens.sources.warehouse import Warehouse
-from joblens.streaming.tables import FoldedTable, set_aside_step, start
+from joblens.streaming.tables import start
 from joblens.tables import PARAMETERS, Table
 
 LIVE_PARAMETERS = Table(
@@ -19,35 +19,37 @@ LIVE_PARAMETERS = Table(
 REJECTED_PARAMETERS = "live_parameters_rejected"
 
 
-def _newest_per_key(rows: DataFrame) -> DataFrame:
-    values = "row_id, aud_componentname, aud_field, aud_show, aud_valueelementnode, exec_date"
-    return (
-        rows.groupBy(*LIVE_PARAMETERS.key)
-        .agg(
-            F.expr(f"max_by(struct({values}), struct(exec_date, row_id)) AS newest"),
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("sum(rows_seen) AS rows_seen"),
-        )
-        .selectExpr(*LIVE_PARAMETERS.key, "newest.*", "first_seen", "rows_seen")
-    )
-
-
-def live_parameters(warehouse: Warehouse) -> FoldedTable:
-    """Each key's newest row, when the key was ``first_seen`` and how many ``rows_seen`` it has."""
-    return FoldedTable(warehouse, LIVE_PARAMETERS, _newest_per_key)
-
-
 def follow_parameters(
     parameters: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Feed ``live_parameters`` from a stream of parameter rows."""
+    """Upsert a stream of parameter rows into ``LIVE_PARAMETERS``.
+
+    It holds each key's newest row, when the key was ``first_seen`` and how many ``rows_seen``.
+    """
+    table = LIVE_PARAMETERS
+    values = [name for name in PARAMETERS.column_names if name not in table.key]
 
     def plan(batch: DataFrame, _run_id: str) -> list[list[Step]]:
-        checked = reject_null_keys(batch, PARAMETERS.key)
-        accepted = checked.where(f"{REJECT_REASON} IS NULL").selectExpr(
-            "*", "exec_date AS first_seen", "1L AS rows_seen"
+        checked = reject_null_keys(batch, table.key)
+        rejected = checked.where(F.col(REJECT_REASON).isNotNull())
+        merged = (
+            checked.where(F.col(REJECT_REASON).isNull())
+            .withColumns({"first_seen": F.col("exec_date"), "rows_seen": F.lit(1)})
+            .select(*table.column_names)
+            .unionByName(warehouse.read(table.name, table.schema))
+            .groupBy(*table.key)
+            .agg(
+                F.max_by(F.struct(*values), F.struct("exec_date", "row_id")).alias("newest"),
+                F.min("first_seen").alias("first_seen"),
+                F.sum("rows_seen").alias("rows_seen"),
+            )
+            .select(*table.key, "newest.*", "first_seen", "rows_seen")
         )
-        upsert = live_parameters(warehouse).upsert_step(lambda: accepted)
-        return [[upsert, set_aside_step(REJECTED_PARAMETERS, checked)]]
-
-    return start(parameters, warehouse, LIVE_PARAMETERS.name, plan, interval)
+        return [
+            [
+                Step("upsert", table.name, lambda: merged),
+                Step("reject", REJECTED_PARAMETERS, lambda: rejected, append=True),
+            ]
+        ]
+
+    return start(parameters, warehouse, table.name, plan, interval)

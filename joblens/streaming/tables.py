@@ -1,77 +1,21 @@
-"""Tables that a stream keeps current, and the loop that feeds them.
+"""The loop that feeds the tables which a stream keeps current.
 
 No row is ever too late for these streams, so a watermark could never release Spark's own state.
-The state is a warehouse table instead.
+The state is a warehouse table instead, into which every batch is merged.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from joblens.operators.constraints import REJECT_REASON
 from joblens.plans.steps import Step, run_steps
 from joblens.sources.warehouse import Warehouse
-from joblens.tables import Table
-
-SMALL_TABLE_BYTES = 64 * 1024 * 1024
-MAX_PARTS = 20
 
 # The steps that one micro-batch takes, in phases; the second argument is the batch's run id.
 BatchPlan = Callable[[DataFrame, str], list[list[Step]]]
 
 
-@dataclass(frozen=True)
-class FoldedTable:
-    """A keyed table whose upserts rarely rewrite it once it is large.
-
-    ``fold`` reduces rows to the table's contents, and must give the same result however the rows
-    are ordered or were folded before. A small table is simply rewritten with the batch folded in.
-    A large one has the batch appended as a part, and is rewritten only at ``MAX_PARTS``; until
-    then ``read`` folds the parts together.
-    """
-
-    warehouse: Warehouse
-    table: Table
-    fold: Callable[[DataFrame], DataFrame]
-
-    def parts(self) -> DataFrame:
-        """The rows as written, for readers that narrow them down before folding."""
-        return self.warehouse.read(self.table.name, self.table.schema)
-
-    def read(self) -> DataFrame:
-        """The table's current contents."""
-        return self.fold(self.parts()).select(*self.table.column_names)
-
-    def upsert_step(self, batch: Callable[[], DataFrame]) -> Step:
-        """The step that merges a batch into the table."""
-        name = self.table.name
-        append = (
-            len(self.warehouse.current_folders(name)) < MAX_PARTS
-            and self.warehouse.size_bytes(name) > SMALL_TABLE_BYTES
-        )
-
-        def folded() -> DataFrame:
-            rows = batch().select(*self.table.column_names)
-            return self.fold(rows if append else rows.union(self.parts()))
-
-        return Step("upsert", name, folded, append)
-
-
-def set_aside_step(table: str, checked: DataFrame) -> Step:
-    """The step that appends a batch's rejected rows to a table."""
-    return Step("reject", table, lambda: checked.where(f"{REJECT_REASON} IS NOT NULL"), append=True)
-
-
-def read_arrivals(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream of the table's rows."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", "true").parquet(folder)
-
-
 def start(
     stream: DataFrame, warehouse: Warehouse, name: str, plan: BatchPlan, interval: str | None
 ) -> StreamingQuery:

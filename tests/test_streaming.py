@@ -9,17 +9,17 @@ from joblens import tables
 from joblens.plans import streams
 from joblens.sources.warehouse import Warehouse
 from joblens.streaming import executions, files, parameters
-from joblens.streaming.tables import read_arrivals
 from tests.model import active_nodes, grouped, parameters_of, pick
 from tests.support import assert_same_rows, tuples, write_table
 
 
 def deliver(rows, table, inbox, parts=3):
-    """Write the rows in random order, pausing after each part."""
-    rows = random.Random(parts).sample(rows, len(rows))
+    """Write the rows in random order, pausing after each part with the rows written so far."""
+    rows, arrived = random.Random(parts).sample(rows, len(rows)), []
     for part in range(parts):
         write_table(inbox / f"{part}.parquet", table, rows[part::parts])
-        yield str(inbox)
+        arrived += rows[part::parts]
+        yield str(inbox), arrived
 
 
 def newest_parameters(rows):
@@ -35,52 +35,48 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Let every table count as large, so that batches are appended as parts."""
-    monkeypatch.setattr("joblens.streaming.tables.SMALL_TABLE_BYTES", 0)
+def fail_once(monkeypatch, table: str):
+    """Let the first write of a table fail, so that Spark replays its batch."""
+    write, failures = Warehouse.write, [OSError("made to fail")]
+
+    def unreliable(self, name, *arguments, **options):
+        if name == table and failures:
+            raise failures.pop()
+        write(self, name, *arguments, **options)
 
+    monkeypatch.setattr(Warehouse, "write", unreliable)
 
-def test_each_key_keeps_its_newest_parameter(spark, data_dir, model, warehouse, tmp_path):
+
+def test_each_key_keeps_its_newest_parameter_through_a_replayed_batch(
+    spark, data_dir, model, warehouse, tmp_path, monkeypatch
+):
     rows = model.rows["aud_elementnode"]
-    for inbox in deliver(rows, tables.PARAMETERS, tmp_path / "inbox", parts=2):
+    fail_once(monkeypatch, parameters.REJECTED_PARAMETERS)
+    for part, (inbox, arrived) in enumerate(deliver(rows, tables.PARAMETERS, tmp_path / "inbox")):
+        if part == 0:
+            with pytest.raises(StreamingQueryException):
+                streams.follow_parameters(spark, data_dir, warehouse.root, source=inbox)
+            assert warehouse.has(parameters.LIVE_PARAMETERS.name)
         result = streams.follow_parameters(spark, data_dir, warehouse.root, source=inbox)
+        written = warehouse.read(parameters.LIVE_PARAMETERS.name)
+        assert_same_rows(written, newest_parameters(arrived))
     assert_same_rows(result, newest_parameters(rows))
     rejected = [row for row in rows if None in pick(row, tables.PARAMETERS.key)]
     side_output = warehouse.rejects(parameters.REJECTED_PARAMETERS)
     assert_same_rows(side_output.drop("reject_reason"), rejected)
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_a_replayed_batch_and_merging_parts_double_nothing(
-    spark, model, warehouse, tmp_path, monkeypatch
-):
-    rows = model.rows["aud_elementnode"]
-    *_, inbox = deliver(rows, tables.PARAMETERS, tmp_path / "inbox", parts=4)
-    monkeypatch.setattr("joblens.streaming.tables.MAX_PARTS", 2)
-    table = parameters.live_parameters(warehouse)
-
-    def follow():
-        arrivals = read_arrivals(spark, inbox, tables.PARAMETERS, files_per_batch=1)
-        parameters.follow_parameters(arrivals, warehouse).awaitTermination()
-
-    # The batch's upsert succeeds, but its other write fails, so Spark will replay the batch.
-    with monkeypatch.context() as patched:
-        working = parameters.set_aside_step
-        patched.setattr(parameters, "set_aside_step", lambda name, _: working(name, None))
-        with pytest.raises(StreamingQueryException):
-            follow()
-    assert warehouse.has(table.table.name)
-    follow()
-    assert_same_rows(table.read(), newest_parameters(rows))
-    assert len(warehouse.current_folders(table.table.name)) == 2
-
-
-@pytest.mark.usefixtures("large_tables")
-def test_runs_are_counted_once_per_day(spark, data_dir, model, warehouse, tmp_path):
+def test_runs_are_counted_once_per_day(spark, data_dir, model, warehouse, tmp_path, monkeypatch):
     rows = model.rows["aud_taskexecution"]
-    for inbox in deliver(rows, tables.EXECUTIONS, tmp_path / "inbox"):
+    fail_once(monkeypatch, executions.DAILY_RUNS.name)
+    for part, (inbox, _) in enumerate(deliver(rows, tables.EXECUTIONS, tmp_path / "inbox")):
+        if part == 0:
+            with pytest.raises(StreamingQueryException):
+                streams.follow_executions(spark, data_dir, warehouse.root, source=inbox)
         result = streams.follow_executions(spark, data_dir, warehouse.root, source=inbox)
+        for table in (executions.DAILY_RUNS, executions.SEEN_EXECUTIONS):
+            keys = tuples(warehouse.read(table.name), *table.key)
+            assert len(keys) == len(set(keys))
 
     names = ["generatedprojectname", "jobname"]
     usable = [row for row in rows if None not in pick(row, [*names, "started_at"])]
@@ -100,10 +96,20 @@ def test_runs_are_counted_once_per_day(spark, data_dir, model, warehouse, tmp_pa
     assert warehouse.rejects(executions.REJECTED_EXECUTIONS).count() == len(rows) - len(usable)
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_each_job_ends_with_its_current_file(spark, data_dir, model, warehouse, tmp_path):
-    for inbox in deliver(model.rows["workspace_files"], tables.WORKSPACE_FILES, tmp_path / "inbox"):
+def test_each_job_ends_with_its_current_file(
+    spark, data_dir, model, warehouse, tmp_path, monkeypatch
+):
+    rows = model.rows["workspace_files"]
+    fail_once(monkeypatch, files.HELD_PARAMETERS.name)
+    for part, (inbox, _) in enumerate(deliver(rows, tables.WORKSPACE_FILES, tmp_path / "inbox")):
+        if part == 0:
+            with pytest.raises(StreamingQueryException):
+                streams.follow_job_files(spark, data_dir, warehouse.root, source=inbox)
         result = streams.follow_job_files(spark, data_dir, warehouse.root, source=inbox)
+        held = tuples(warehouse.read(files.HELD_FILES.name), "namejob", "file_path", "parameters")
+        assert len(held) == len({name for name, _, _ in held})
+        stored = warehouse.read(files.HELD_PARAMETERS.name).groupBy("file_path").count()
+        assert dict(tuples(stored)) == {path: size for _, path, size in held if size}
 
     items = [file for file in model.files if file["kind"] == "job_item"]
     expected = [
@@ -116,8 +122,6 @@ def test_each_job_ends_with_its_current_file(spark, data_dir, model, warehouse,
         if file["status"] == "current"
     ]
     assert sorted(tuples(result)) == sorted(expected)
-    held = files.held_parameters(warehouse).read().groupBy("file_path").count()
-    assert dict(tuples(held)) == {row[3]: row[6] for row in expected if row[6]}
     quarantined = {(file["file_path"],) for file in items if "root" not in file}
     assert set(tuples(warehouse.rejects(files.ARRIVED_FILES), "file_path")) == quarantined
 
@@ -125,7 +129,7 @@ def test_each_job_ends_with_its_current_file(spark, data_dir, model, warehouse,
 def test_a_stream_with_an_interval_keeps_taking_in_arrivals(spark, model, warehouse, tmp_path):
     rows, inbox = model.rows["aud_elementnode"], tmp_path / "inbox"
     inbox.mkdir()
-    arrivals = read_arrivals(spark, str(inbox), tables.PARAMETERS)
+    arrivals = spark.readStream.schema(tables.PARAMETERS.schema).parquet(str(inbox))
     query = parameters.follow_parameters(arrivals, warehouse, interval="200 milliseconds")
     try:
         for part in range(2):
@@ -137,4 +141,4 @@ def test_a_stream_with_an_interval_keeps_taking_in_arrivals(spark, model, wareho
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(parameters.live_parameters(warehouse).read(), newest_parameters(rows))
+    assert_same_rows(warehouse.read(parameters.LIVE_PARAMETERS.name), newest_parameters(rows))
