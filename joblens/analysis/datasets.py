@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.text import WORD_CHARACTERS, ascii_lower, flatten_literal, fold_name, scan
-from joblens.operators.merge import delete_matching
 from joblens.operators.partitioning import tiled_join
 from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
@@ -75,14 +74,6 @@ def _named_tables(sql: str) -> Column:
     return scan(ascii_lower(sql), _SQL_SOURCE, skipped=_SQL_TOKEN)
 
 
-def with_queried_tables(datasets: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Add input components that name no dataset, with the first table of their query."""
-    queries = _latest_values(parameters, "QUERY").where("contains(aud_componentname, 'Input')")
-    queried = queries.select(*JOB, "component", F.get(_named_tables("value"), 0).alias("dataset"))
-    missing = delete_matching(queried.dropna(), datasets.select(*JOB, "component"))
-    return datasets.unionByName(missing.selectExpr("*", "'TABLE' AS dataset_kind", "true AS reads"))
-
-
 def sql_source_tables(parameters: DataFrame) -> DataFrame:
     """How often each component's SQL names a table after ``from`` or ``join``.
 

@@ -3,111 +3,204 @@
 A column is followed backwards from *port* to port. A port is a place where a component holds
 columns: its one schema or, in a mapper, each output table and the variables.
 
-* Mappers derive columns by their expressions, aggregators by their records.
+* Mappers derive columns by their expressions, aggregators by their records, and row-wise Java code
+  by its assignments to ``output_row``.
 * Every other component passes the columns of its schema through by name.
-* A reader that names no table is taken to read the first table of its query.
+* A reader with a query reads what that selects, and any other the table or file that it names.
 * Only values are followed: filters and join conditions choose rows and are no sources.
 * Switched-off components move no data, and only the latest stored row of a key counts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblens.analysis.datasets import DATASET, component_datasets, with_queried_tables
+from joblens.analysis.datasets import component_datasets
+from joblens.analysis.queries import queried_columns
+from joblens.functions.text import WORD, ascii_lower, has_content, scan, unquote
 from joblens.ingest.upkeep import is_off_switch
 from joblens.lineage.aggregates import aggregation_lineage
 from joblens.lineage.mappers import MAPPER, OUTPUT, VARIABLE, Mappers
-from joblens.lineage.transitive import JOB_SCOPE, computation_steps
+from joblens.lineage.transitive import computation_steps
 from joblens.operators.graph import reachable
-from joblens.operators.merge import delete_matching, mark_matching, never_broadcast, union_all
+from joblens.operators.merge import delete_matching, mark_matching
+from joblens.operators.partitioning import tiled_join
 from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
-from joblens.tables import COMPONENT, JOB, PLAIN_MAPPER, XML_MAPPER
+from joblens.tables import JOB, PARAMETERS, PLAIN_MAPPER, XML_MAPPER
 
-_SCHEMA_PORT = "''"
+TRACED, CONSTANT, UNRESOLVED = "traced", "constant", "unresolved"
+
+_SCHEMA_PORT = ""
 # A node below a document column has a path like out1.body:/trip/id and is part of that column.
 _DOCUMENT_COLUMN = r"\A[^/:.]+\.([^/:]+):"
+_JAVA_LITERAL_OR_COMMENT = r"""(?s)"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|//[^\n]*|/\*.*?\*/"""
+_ASSIGNMENT = rf"\boutput_row\.({WORD})\s*[-+*/]?=(?!=)([^;]*)"
+_ROW_FIELD = rf"\b((?:input|output)_row\.{WORD})"
+# Java that brings in no column: context variables, calls, numbers and reserved words.
+_NO_COLUMN = (
+    rf"\bcontext\.{WORD}|(?:\b\p{{Lu}}\w*+)?\.{WORD}\s*\(|\bnew\s+{WORD}|\b[0-9]\w*+"
+    r"|\b(?:null|true|false)\b"
+)
 
 
-def _column_at(component: str, port: str, column: str) -> str:
-    return f"""named_struct('nameproject', nameproject, 'namejob', namejob,
-        'component', {component}, 'port', {port}, 'column_name', {column})"""
+def _column_at(component: str, port: Column | str, column: Column | str) -> Column:
+    node = F.struct(*JOB, component, F.lit(port), column)
+    return node.cast(
+        "struct<nameproject string, namejob string, component string, port string, name string>"
+    )
 
 
-def _stored_column(kind: str, dataset: str, column: str) -> str:
-    return f"""named_struct('nameproject', nameproject,
-        'kind', {kind}, 'dataset', {dataset}, 'column_name', {column})"""
+def _stored_column(column: str) -> Column:
+    """Like SQL, this does not tell the case of a table's columns apart."""
+    name = F.when(F.col("dataset_kind") == "TABLE", ascii_lower(column)).otherwise(F.col(column))
+    stored = F.struct("nameproject", "dataset_kind", "dataset", name)
+    return stored.cast("struct<nameproject string, kind string, dataset string, name string>")
 
 
-def _switched_off(parameters: DataFrame) -> DataFrame:
-    switches = latest_per_key(parameters.where("aud_nameelementnode = 'ACTIVATE'"), COMPONENT)
-    return switches.where(is_off_switch()).select(*COMPONENT).toDF(*MAPPER)
+def _is_constant(java: Column | str) -> Column:
+    code = F.regexp_replace(java, _JAVA_LITERAL_OR_COMMENT, " ")
+    return ~F.regexp_replace(code, _NO_COLUMN, " ").rlike(r"[\p{L}_]").eqNullSafe(True)
 
 
 def _flows(connections: DataFrame, mappers: Mappers) -> DataFrame:
     """The row flows into each ``component``: their ``label``, ``sender`` and ``sender_port``."""
-    flows = connections.where("aud_connectorname = 'FLOW'").selectExpr(
-        *JOB,
-        "aud_targetcomponent AS component",
-        "aud_labelrow AS label",
-        "aud_sourcecomponent AS sender",
+    flows = (
+        connections.where(F.col("aud_connectorname") == "FLOW")
+        .where(F.col("aud_sourcecomponent").isNotNull())
+        .select(*JOB, "aud_targetcomponent", "aud_labelrow", "aud_sourcecomponent")
+        .toDF(*MAPPER, "label", "sender")
+        .distinct()
     )
-    flows = flows.where("sender IS NOT NULL").distinct()
     sending_mappers = mappers.outputs.select(*MAPPER).toDF(*JOB, "sender")
-    flows = mark_matching(flows, sending_mappers, "from_mapper")
-    return flows.selectExpr("*", f"if(from_mapper, 'out:' || label, {_SCHEMA_PORT}) AS sender_port")
+    port = F.when(F.col("from_mapper"), F.concat(F.lit("out:"), "label")).otherwise(_SCHEMA_PORT)
+    return mark_matching(flows, sending_mappers, "from_mapper").withColumn("sender_port", port)
 
 
-def _mapper_edges(mappers: Mappers, flows: DataFrame) -> DataFrame:
+def _through_mappers(mappers: Mappers, flows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges that mapper expressions make, and the ends that constant ones are."""
     document_column = F.nullif(F.regexp_extract("xpath", _DOCUMENT_COLUMN, 1), F.lit(""))
     outputs = latest_per_key(mappers.outputs, [*OUTPUT, "xpath"]).withColumn(
         "output_column", F.coalesce(document_column, "output_column")
     )
-    steps = computation_steps(mappers, outputs, latest_per_key(mappers.variables, VARIABLE))
-    inlets = flows.selectExpr("*", "label AS field_table", "true AS is_input")
-    computed = _column_at(
-        "component", "if(is_output, 'out:', 'var:') || target_table", "target_column"
-    )
-    received = _column_at("sender", "sender_port", "field_column")
-    variable = _column_at("component", "'var:' || field_table", "field_column")
-    return (
-        steps.join(inlets, [*MAPPER, "field_table", "is_input"], "left")
-        .where("sender IS NOT NULL OR NOT is_input")
-        .selectExpr(
-            JOB_SCOPE, f"{computed} AS source", f"if(is_input, {received}, {variable}) AS target"
+    variables = latest_per_key(mappers.variables, VARIABLE)
+
+    def port(is_output: Column | bool, table: str) -> Column:
+        return F.concat(F.when(F.lit(is_output), "out:").otherwise("var:"), table)
+
+    inlets = flows.withColumns({"field_table": F.col("label"), "is_input": F.lit(True)})
+    # An input that nothing feeds leads to a node without a component, where the trace is lost.
+    received = _column_at("sender", F.col("sender_port"), "field_column")
+    variable = _column_at("component", port(False, "field_table"), "field_column")
+    computed = _column_at("component", port(F.col("is_output"), "target_table"), "target_column")
+    edges = (
+        computation_steps(mappers, outputs, variables)
+        .join(inlets, [*MAPPER, "field_table", "is_input"], "left")
+        .select(
+            computed.alias("source"),
+            F.when(F.col("is_input"), received).otherwise(variable).alias("target"),
         )
     )
+    constant_outputs = outputs.where(_is_constant("expression")).select(
+        _column_at("component", port(True, "output_table"), "output_column").alias("node")
+    )
+    constant_variables = variables.where(_is_constant("expression")).select(
+        _column_at("component", port(False, "variable_table"), "variable_column").alias("node")
+    )
+    constants = constant_outputs.unionByName(constant_variables)
+    return edges, constants.withColumn("status", F.lit(CONSTANT))
 
 
-def _other_edges(columns: DataFrame, cells: DataFrame, flows: DataFrame) -> DataFrame:
-    passed = columns.where(
-        f"""(aud_componentname IN ('{PLAIN_MAPPER}', '{XML_MAPPER}')
-        OR startswith(aud_componentname, 'tAggregate')) IS NOT TRUE"""
-    ).selectExpr(*MAPPER, "column_name AS input_column", "column_name AS output_column")
-    aggregated = aggregation_lineage(cells).select(*passed.columns).dropna()
-    return (
-        passed.union(aggregated)
+def _through_other_components(
+    columns: DataFrame, cells: DataFrame, row_code: DataFrame, flows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The edges of Java code, aggregators and plain components, and the ends within the code."""
+    code = F.regexp_replace("value", _JAVA_LITERAL_OR_COMMENT, " ")
+    assignments = row_code.select(
+        *MAPPER, F.explode(F.regexp_extract_all(code, F.lit(_ASSIGNMENT), 0)).alias("statement")
+    ).select(
+        *MAPPER,
+        F.regexp_extract("statement", _ASSIGNMENT, 1).alias("output_column"),
+        F.regexp_extract("statement", _ASSIGNMENT, 2).alias("expression"),
+    )
+    own_column = _column_at("component", _SCHEMA_PORT, "output_column")
+    # Any other name, such as a local variable, may hide a source.
+    is_understood = _is_constant(F.regexp_replace("expression", _ROW_FIELD, " "))
+    ends = assignments.select(
+        own_column.alias("node"),
+        F.when(is_understood, CONSTANT).otherwise(UNRESOLVED).alias("status"),
+    )
+    fields = assignments.withColumn("field", F.explode(scan("expression", _ROW_FIELD))).withColumn(
+        "input_column", F.substring_index("field", ".", -1)
+    )
+    is_received = F.col("field").startswith("input_row")
+    among_outputs = fields.where(~is_received).select(
+        own_column.alias("source"),
+        _column_at("component", _SCHEMA_PORT, "input_column").alias("target"),
+    )
+
+    kind = F.col("aud_componentname")
+    computes = kind.isin(PLAIN_MAPPER, XML_MAPPER) | kind.startswith("tAggregate")
+    derivation = [*MAPPER, "input_column", "output_column"]
+    derived = (
+        delete_matching(columns.where(~computes.eqNullSafe(True)), row_code.select(*MAPPER))
+        .select(*MAPPER, "column_name", "column_name")
+        .toDF(*derivation)
+        .unionByName(aggregation_lineage(cells).select(*derivation).dropna())
+        .unionByName(fields.where(is_received).select(*derivation))
         .distinct()
-        .join(never_broadcast(flows), list(MAPPER))
-        .selectExpr(
-            JOB_SCOPE,
-            f"{_column_at('component', _SCHEMA_PORT, 'output_column')} AS source",
-            f"{_column_at('sender', 'sender_port', 'input_column')} AS target",
-        )
     )
+    from_senders = tiled_join(snapshot(derived).rows, flows, MAPPER).select(
+        own_column.alias("source"),
+        _column_at("sender", F.col("sender_port"), "input_column").alias("target"),
+    )
+    return from_senders.unionByName(among_outputs), ends
 
 
-def _sources_within_jobs(ends: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``written`` column with the stored columns it ``fills`` and ``reads``, if any."""
-    written = ends.where("NOT reads").selectExpr("node AS written", "stored AS fills")
-    read = never_broadcast(ends.where("reads").selectExpr("node", "stored AS reads"))
-    start = written.selectExpr(
-        "struct(written.nameproject, written.namejob) AS scope",
-        "written AS origin",
-        "written AS node",
+def _read_ends(named: DataFrame, queries: DataFrame, columns: DataFrame) -> DataFrame:
+    """What each column of a reader is: a ``stored`` column, a constant, or not known."""
+    unqueried = delete_matching(named, queries.select(*MAPPER))
+    known = unqueried.where(F.col("dataset_kind") == "TABLE").select(
+        "nameproject", "dataset", ascii_lower("column_name").alias("source_column")
     )
-    found = reachable(start, edges).join(read, "node").selectExpr("origin AS written", "reads")
-    return written.join(found.distinct(), "written", "left")
+    selected = queried_columns(queries, columns.select(*MAPPER, "column_name"), known)
+    reads = (
+        unqueried.where(F.col("reads"))
+        .withColumn("source_column", F.col("column_name"))
+        .unionByName(selected.withColumn("dataset_kind", F.lit("TABLE")), allowMissingColumns=True)
+    )
+    is_stored = F.col("dataset").isNotNull()
+    status = F.when(is_stored, TRACED).when(F.col("is_constant"), CONSTANT).otherwise(UNRESOLVED)
+    return reads.select(
+        _column_at("component", _SCHEMA_PORT, "column_name").alias("node"),
+        status.alias("status"),
+        F.when(is_stored, _stored_column("source_column")).alias("stored"),
+    )
+
+
+def _sources_within_jobs(written: DataFrame, edges: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each ``written`` column with the ``status`` and ``stored`` column of each end it meets."""
+    reached = reachable(
+        written.select(
+            F.struct("written.nameproject", "written.namejob").alias("scope"),
+            F.col("written").alias("origin"),
+            F.col("written").alias("node"),
+        ),
+        edges.withColumn("scope", F.struct("source.nameproject", "source.namejob")),
+    )
+    # A node that is no end and leads nowhere is where a trace is lost.
+    passages = edges.select(F.col("source").alias("node"), F.lit(CONSTANT).alias("status"))
+    explained = ends.unionByName(passages, allowMissingColumns=True).distinct()
+    met = (
+        reached.join(explained, "node", "left")
+        .select(
+            F.col("origin").alias("written"),
+            F.coalesce("status", F.lit(UNRESOLVED)).alias("status"),
+            "stored",
+        )
+        .where(F.col("status") != CONSTANT)
+        .distinct()
+    )
+    return written.join(met, "written", "left").fillna({"status": CONSTANT})
 
 
 def written_column_sources(
@@ -119,51 +212,74 @@ def written_column_sources(
 ) -> DataFrame:
     """One row per column that a component writes and stored column that it derives from.
 
-    ``jobs_crossed`` is 1 for a source that the writing job reads itself, and grows by one with
-    each earlier job of the project that wrote what a later one read. ``is_original`` marks sources
-    that no job of the project writes. A written column without any source, such as a constant, has
-    one row with null source columns.
+    Those rows have the ``status`` traced. ``jobs_crossed`` is 1 for a source that the writing job
+    reads itself, and grows by one with each earlier job of the project that wrote what a later one
+    read. ``is_original`` marks sources that no job of the project writes. Source columns of tables
+    are in lower case.
+
+    A column whose trace is lost within its job, wholly or in part, has an unresolved row, and one
+    that derives from no column at all a constant row. The source columns of both are null.
     """
-    switched_off = _switched_off(parameters)
-    flows = delete_matching(_flows(connections, mappers), switched_off)
-    columns = schema_columns.where(
-        "aud_connector = 'FLOW' AND aud_columnname IS NOT NULL"
-    ).selectExpr(
-        *JOB,
-        "aud_componentvalue AS component",
-        "aud_componentname",
-        "aud_columnname AS column_name",
-    )
-    edges = union_all(_mapper_edges(mappers, flows), _other_edges(columns, cells, flows))
-    datasets = with_queried_tables(component_datasets(parameters), parameters)
-    ends = (
-        delete_matching(datasets, switched_off)
-        .join(never_broadcast(columns), list(MAPPER))
-        .selectExpr(
-            "reads",
-            f"{_column_at('component', _SCHEMA_PORT, 'column_name')} AS node",
-            f"{_stored_column(*DATASET[1:], 'column_name')} AS stored",
-        )
+    kind, name = F.col("aud_componentname"), F.col("aud_nameelementnode")
+    settings = snapshot(
+        latest_per_key(parameters.where(name.isin("ACTIVATE", "QUERY", "CODE")), PARAMETERS.key)
+        .withColumns({"component": F.col("aud_componentvalue"), "is_off": is_off_switch()})
+        .select(*MAPPER, kind, name, "is_off", F.col("aud_valueelementnode").alias("value"))
+    ).rows
+    switched_off = settings.where(F.col("is_off")).select(*MAPPER)
+    row_code = settings.where((name == "CODE") & (kind == "tJavaRow"))
+    queries = settings.where(
+        (name == "QUERY") & kind.contains("Input") & has_content(unquote("value"))
+    ).select(*MAPPER, F.col("value").alias("query"))
+
+    flows = snapshot(delete_matching(_flows(connections, mappers), switched_off)).rows
+    schemas = (
+        schema_columns.where(F.col("aud_connector") == "FLOW")
+        .where(F.col("aud_columnname").isNotNull())
+        .select(*JOB, "aud_componentvalue", kind, "aud_columnname")
+        .toDF(*MAPPER, "aud_componentname", "column_name")
+    )
+    columns = snapshot(delete_matching(schemas.distinct(), switched_off)).rows
+    named = snapshot(component_datasets(parameters).join(columns, list(MAPPER))).rows
+
+    mapper_edges, mapper_ends = _through_mappers(mappers, flows)
+    other_edges, code_ends = _through_other_components(columns, cells, row_code, flows)
+    edges = snapshot(mapper_edges.unionByName(other_edges)).rows
+    ends = _read_ends(named, queries, columns).unionByName(
+        mapper_ends.unionByName(code_ends), allowMissingColumns=True
+    )
+    written = named.where(~F.col("reads")).select(
+        _column_at("component", _SCHEMA_PORT, "column_name").alias("written"),
+        _stored_column("column_name").alias("fills"),
     )
-    direct = snapshot(_sources_within_jobs(snapshot(ends.distinct()).rows, edges)).rows
+    direct = snapshot(_sources_within_jobs(written.distinct(), edges, ends)).rows
 
-    sourced = direct.where("reads IS NOT NULL").selectExpr("*", "written.nameproject AS scope")
+    # What lies upstream of a stored column is searched once, however many components read it.
+    traced = direct.where(F.col("status") == TRACED)
+    scope, stored = F.col("stored.nameproject").alias("scope"), F.col("stored")
     upstream = reachable(
-        sourced.selectExpr("scope", "struct(written, fills) AS origin", "reads AS node"),
-        sourced.selectExpr("scope", "fills AS source", "reads AS target"),
-    ).select("origin.*", "node", "distance")
-    filled = never_broadcast(direct.selectExpr("fills AS node"))
-    upstream = mark_matching(upstream, filled, "is_written")
-    return union_all(upstream, direct.where("reads IS NULL")).selectExpr(
-        "written.nameproject",
-        "written.namejob",
-        "written.component",
-        "fills.kind AS target_kind",
-        "fills.dataset AS target_dataset",
-        "fills.column_name AS target_column",
-        "node.kind AS source_kind",
-        "node.dataset AS source_dataset",
-        "node.column_name AS source_column",
-        "distance + 1 AS jobs_crossed",
-        "NOT is_written AS is_original",
+        traced.select(scope, stored.alias("origin"), stored.alias("node")),
+        traced.select(scope, F.col("fills").alias("source"), stored.alias("target")),
+    ).withColumnRenamed("origin", "stored")
+    filled = direct.select(F.col("fills").alias("node"))
+    upstream = snapshot(mark_matching(upstream, filled, "is_written")).rows
+    return (
+        tiled_join(traced, upstream, ["stored"])
+        .groupBy("written", "fills", "status", "node", "is_written")
+        .agg(F.min("distance").alias("distance"))
+        .unionByName(direct.where(F.col("status") != TRACED), allowMissingColumns=True)
+        .select(
+            "written.nameproject",
+            "written.namejob",
+            "written.component",
+            F.col("fills.kind").alias("target_kind"),
+            F.col("fills.dataset").alias("target_dataset"),
+            F.col("written.name").alias("target_column"),
+            F.col("node.kind").alias("source_kind"),
+            F.col("node.dataset").alias("source_dataset"),
+            F.col("node.name").alias("source_column"),
+            (F.col("distance") + 1).alias("jobs_crossed"),
+            (~F.col("is_written")).alias("is_original"),
+            "status",
+        )
     )

@@ -2,9 +2,15 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 import regex
+from pyspark.sql import functions as F
 
+from joblens import tables
+from joblens.lineage.end_to_end import written_column_sources
+from joblens.lineage.mappers import stored_mappers
 from joblens.plans import reports
+from joblens.sources.store import AuditStore
 from joblens.tables import COMPONENT, JOB, PARAMETERS
 from tests.model import grouped, last_per_key, pick
 from tests.support import STATEMENTS, names_whole_word, read_rows, run_sql, tuples, write_tables
@@ -13,7 +19,6 @@ MAPPERS = ("tMap", "tXMLMap")
 INPUT_NAME = ("aud_namerowinput", "aud_namecolumninput")
 OUTPUT_NAME = ("aud_outputname", "aud_namecolumnoutput")
 VARIABLE_NAME = ("aud_var", "aud_namevar")
-QUERIED_TABLE = regex.compile(r"(?<![\w.])(?:from|join)[ \t\r\n]+([\w.]+)")
 
 
 class Canvas:
@@ -87,25 +92,73 @@ def example() -> Canvas:
     return canvas
 
 
-def test_columns_are_traced_through_components_and_jobs(spark, tmp_path):
-    rows = {table: stored * 2 for table, stored in example().rows.items()}
-    lineage = reports.source_to_target_lineage(spark, write_tables(tmp_path, **rows)).selectExpr(
-        "namejob",
-        "target_dataset || ':' || target_column",
-        "source_dataset || ':' || source_column",
+def with_queries_and_code() -> Canvas:
+    canvas = example()
+
+    def copy(job: str, columns: str, query: str):
+        canvas.job = job
+        canvas.component("tDBInput_1", columns, TABLE='"orders"', QUERY=f'"{query}"')
+        canvas.flow("tDBInput_1", "row1", "tDBOutput_1")
+        canvas.component("tDBOutput_1", columns, TABLE=job)
+
+    orders = "FROM orders o JOIN customers AS c ON c.id = o.customer"
+    copy("joined", "id cname", f"SELECT o.id, c.name AS cname {orders}")
+    computed = "round(o.net + f(c.fee, 1), 2) Total, 'a, b' AS tag"
+    copy("mixed", "Total tag vague absent", f"SELECT {computed}, vague {orders} WHERE o.n > 1")
+    copy("nested", "id", "SELECT id FROM (SELECT code AS id FROM orders) o")
+    copy("starred", "id n", f"SELECT c.*, n {orders} LEFT JOIN counter k ON k.n = o.n")
+
+    canvas.job = "java"
+    canvas.component("tDBInput_1", "a b", TABLE="src")
+    canvas.flow("tDBInput_1", "row1", "tJavaRow_1")
+    code = """output_row.a = input_row.b; output_row.total = input_row.a + input_row.b;
+        // output_row.b = input_row.b;
+        output_row.text = "input_row.a;" + context.suffix; output_row.part = output_row.a * rate;"""
+    canvas.component("tJavaRow_1", "a b total text part", CODE=code)
+    canvas.flow("tJavaRow_1", "row2", "tDBOutput_1")
+    canvas.component("tDBOutput_1", "a b total text part", TABLE="java")
+    return canvas
+
+
+@pytest.mark.parametrize("small_scope_edges", [50_000, 1], ids=["in_tasks", "by_joins"])
+def test_columns_are_traced_through_components_and_jobs(
+    spark, tmp_path, monkeypatch, small_scope_edges
+):
+    monkeypatch.setattr("joblens.operators.graph.SMALL_SCOPE_EDGES", small_scope_edges)
+    rows = {table: stored * 2 for table, stored in with_queries_and_code().rows.items()}
+    lineage = reports.source_to_target_lineage(spark, write_tables(tmp_path, **rows)).select(
+        F.concat_ws(":", "target_dataset", "target_column"),
+        F.coalesce(F.concat("source_dataset", F.lit(":"), "source_column"), "status"),
         "jobs_crossed",
         "is_original",
     )
     assert tuples(lineage) == [
-        ("loop", "counter:n", "counter:n", 1, False),
-        ("stage", "staged:amount", "rates:rate", 1, True),
-        ("stage", "staged:amount", "sales.csv:price", 1, True),
-        ("stage", "staged:note", None, None, None),
-        ("stage", "staged:shop", "sales.csv:id_shop", 1, True),
-        ("total", "report.xml:body", "rates:rate", 2, True),
-        ("total", "report.xml:body", "sales.csv:price", 2, True),
-        ("total", "report.xml:body", "staged:amount", 1, False),
-        ("total", "report.xml:shop", None, None, None),
+        ("counter:n", "counter:n", 1, False),
+        ("java:a", "src:b", 1, True),
+        ("java:b", "unresolved", None, None),
+        ("java:part", "src:b", 1, True),
+        ("java:part", "unresolved", None, None),
+        ("java:text", "constant", None, None),
+        ("java:total", "src:a", 1, True),
+        ("java:total", "src:b", 1, True),
+        ("joined:cname", "customers:name", 1, True),
+        ("joined:id", "orders:id", 1, True),
+        ("mixed:Total", "customers:fee", 1, True),
+        ("mixed:Total", "orders:net", 1, True),
+        ("mixed:absent", "unresolved", None, None),
+        ("mixed:tag", "constant", None, None),
+        ("mixed:vague", "unresolved", None, None),
+        ("nested:id", "unresolved", None, None),
+        ("report.xml:body", "rates:rate", 2, True),
+        ("report.xml:body", "sales.csv:price", 2, True),
+        ("report.xml:body", "staged:amount", 1, False),
+        ("report.xml:shop", "unresolved", None, None),
+        ("staged:amount", "rates:rate", 1, True),
+        ("staged:amount", "sales.csv:price", 1, True),
+        ("staged:note", "constant", None, None),
+        ("staged:shop", "sales.csv:id_shop", 1, True),
+        ("starred:id", "customers:id", 1, True),
+        ("starred:n", "counter:n", 1, False),
     ]
 
 
@@ -120,7 +173,7 @@ def walk(start, following) -> dict:
 
 
 class Tracer:
-    """Follows one column at a time through the stored rows."""
+    """Follows one column at a time through the stored rows, as if no job had SQL or Java code."""
 
     def __init__(self, data_dir, database):
         def stored(name):
@@ -148,7 +201,7 @@ class Tracer:
     def ends(self):
         """Each column of a reader or writer: whether it reads, its node, its stored column."""
         for owner, rows in grouped(self.parameters, COMPONENT).items():
-            named, queried = [], []
+            named = []
             for row in rows:
                 kind = row["aud_nameelementnode"]
                 text = regex.sub('["`]', "", row["aud_valueelementnode"] or "").replace("+", " ")
@@ -156,11 +209,10 @@ class Tracer:
                 roles = regex.findall("Input|Output", row["aud_componentname"] or "")
                 if kind in ("TABLE", "FILENAME") and text and roles:
                     named.append(("Input" in roles, kind, text))
-                if kind == "QUERY" and "Input" in roles and (table := QUERIED_TABLE.search(text)):
-                    queried.append((True, "TABLE", table[1]))
-            for reads, kind, dataset in [] if owner in self.off else named or queried:
+            for reads, kind, dataset in [] if owner in self.off else named:
                 for name in {column["aud_columnname"] for column in self.columns.get(owner, [])}:
-                    yield reads, (owner, None, name), (owner[0], kind, dataset, name)
+                    stored = name.encode().lower().decode() if kind == "TABLE" else name
+                    yield reads, (owner, None, name), (owner[0], kind, dataset, stored)
 
     def received(self, owner, column, label=None):
         for flow in [] if owner in self.off else self.flows.get(owner, []):
@@ -209,13 +261,20 @@ class Tracer:
         filled_from = defaultdict(set)
         for _, stored, sources in written:
             filled_from[stored] |= sources
-        for (owner, _, _), stored, sources in written:
-            if not sources:
-                yield (*owner, *stored[1:], None, None, None, None, None)
+        for (owner, _, name), stored, sources in written:
             for source, steps in walk(sources, lambda column: filled_from.get(column, ())).items():
-                yield (*owner, *stored[1:], *source[1:], steps + 1, source not in filled_from)
+                is_original = source not in filled_from
+                yield (*owner, *stored[1:3], name, *source[1:], steps + 1, is_original)
 
 
 def test_tracing_all_columns_at_once_equals_tracing_each(spark, data_dir, database):
-    expected = Counter(Tracer(data_dir, database).lineage())
-    assert Counter(tuples(reports.source_to_target_lineage(spark, data_dir))) == expected
+    store = AuditStore(spark, data_dir)
+    lineage = written_column_sources(
+        store.read(PARAMETERS).where(~F.col("aud_nameelementnode").isin("QUERY", "CODE")),
+        store.read(tables.PARAMETER_CELLS),
+        store.read(tables.SCHEMA_COLUMNS),
+        store.read(tables.CONNECTIONS),
+        stored_mappers(store, *MAPPERS),
+    )
+    traced = lineage.where(F.col("status") == "traced").drop("status")
+    assert Counter(tuples(traced)) == Counter(Tracer(data_dir, database).lineage())
