@@ -11,7 +11,8 @@ substrings that could be a name, and those are joined by equality:
 * So a text need only offer its spans or, for matches inside longer words, those parts of them
   that begin and end like some anchor of its scope.
 
-The anchor is part of the join key, so a large scope spreads over all tasks.
+The anchor is part of the join key, so a large scope spreads over all tasks. Only a text's id
+travels with its substrings; the text itself is shuffled once, to meet the names that were found.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.text import WORD_CHARACTERS, scan
-from joblens.operators.merge import keep_matching, never_broadcast
+from joblens.operators.merge import delete_matching, keep_matching, never_broadcast
 from joblens.operators.partitioning import hot_keys
 from joblens.operators.snapshots import Snapshot, snapshot
 
@@ -50,36 +51,44 @@ def _spans(text: str) -> Column:
     return F.array_distinct(scan(text, _NEXT_SPAN))
 
 
-def _shapes(names: DataFrame, scope: list[str]) -> DataFrame:
-    """How each scope's anchors begin and end. The number of names does not enlarge these sets."""
-    anchors = names.select(*scope, _anchor().alias("_anchor"))
-    return anchors.groupBy(*scope).agg(
-        F.expr("collect_set(struct(instr(_anchor, '.'), left(_anchor, 1))) AS _heads"),
-        F.expr("collect_set(length(_anchor) - instr(_anchor, '.')) AS _tails"),
+def _span_parts(names: DataFrame, spans: DataFrame, scope: list[str]) -> DataFrame:
+    """Cut each span into the parts that begin and end like some anchor of its scope."""
+    anchor, dot = F.col("_anchor"), F.instr("_anchor", ".")
+    # The number of names does not enlarge these sets.
+    head = F.struct(dot.alias("_head"), anchor.substr(1, 1).alias("_first"))
+    shapes = names.groupBy(*scope).agg(
+        F.collect_set(head).alias("_heads"),
+        F.collect_set(F.length(anchor) - dot).alias("_tails"),
+    )
+    start = dot - F.col("_head") + 1
+    return (
+        spans.join(snapshot(shapes).lookup, scope)
+        .select("*", F.inline("_heads"))
+        .where((start > 0) & (F.substring(anchor, start, 1) == F.col("_first")))
+        .withColumn("_tail", F.explode("_tails"))
+        .where(dot + F.col("_tail") <= F.length(anchor))
+        .withColumn("_anchor", F.substring(anchor, start, F.col("_head") + F.col("_tail")))
+        .select(*spans.columns)
     )
 
 
-def _keyed_by_span_parts(
-    names: DataFrame, texts: DataFrame, scope: list[str], text: str, large: DataFrame
-) -> list[DataFrame]:
-    """Give both sides an ``_anchor`` hash: in a small scope that of the bare dot for every row."""
-    shapes = snapshot(_shapes(keep_matching(names, large), scope)).lookup
-    is_small = F.expr("_heads IS NULL")
-    names = names.distinct().join(shapes, scope, "left")
-    names = names.withColumn("_anchor", F.when(is_small, ".").otherwise(_anchor()))
-    parts = (
-        texts.join(shapes, scope, "left")
-        .withColumn("_span", F.explode(F.when(is_small, F.lit(["."])).otherwise(_spans(text))))
-        .selectExpr("*", "instr(_span, '.') AS _dot", "length(_span) AS _length")
-        .selectExpr("*", "inline_outer(_heads) AS (_head, _first)")
-        .selectExpr("*", "_dot - _head + 1 AS _start")
-        .where("_head IS NULL OR (_start > 0 AND substring(_span, _start, 1) = _first)")
-        .selectExpr("*", "explode_outer(_tails) AS _tail")
-        .where("_tail IS NULL OR _dot + _tail <= _length")
-        .selectExpr(*texts.columns, "nvl(substring(_span, _start, _head + _tail), '.') AS _anchor")
+def _join_by_anchor(
+    names: DataFrame, texts: DataFrame, scope: list[str], text: str, whole_word: bool
+) -> DataFrame:
+    names = names.distinct().withColumn("_anchor", _anchor())
+    texts = texts.withColumn("_text_id", F.xxhash64(text))
+    offered = texts.select(*scope, "_text_id", F.explode(_spans(text)).alias("_anchor"))
+    if not whole_word:
+        offered = _span_parts(names, offered, scope)
+    # The anchor leads the key because it sorts a large scope's rows apart quickest.
+    candidates = never_broadcast(names).join(offered.distinct(), ["_anchor", *scope])
+    is_anchor = F.col("_name") == F.col("_anchor")
+    return (
+        never_broadcast(candidates)
+        .join(_without_copies(texts), ["_text_id", *scope])
+        .where(is_anchor | mentions(text, "_name", whole_word=whole_word))
+        .drop("_anchor", "_text_id")
     )
-    hashed = F.xxhash64(*scope, "_anchor")
-    return [side.withColumn("_anchor", hashed).drop("_heads", "_tails") for side in (names, parts)]
 
 
 def large_scopes(frames: Sequence[DataFrame], scope: Sequence[str]) -> Snapshot:
@@ -91,7 +100,7 @@ def _without_copies(texts: DataFrame) -> DataFrame:
     # Copies of one text share all their keys, and compress too well for Spark to notice the skew.
     if "row_id" not in texts.columns:
         return texts.distinct()
-    return texts.groupBy(*texts.drop("row_id").columns).agg(F.expr("max(row_id) AS row_id"))
+    return texts.groupBy(*texts.drop("row_id").columns).agg(F.max("row_id").alias("row_id"))
 
 
 def join_mentions(
@@ -113,20 +122,22 @@ def join_mentions(
     The result is a set: how often a pair appears means nothing, and of texts that differ only in
     their ``row_id`` only the greatest is sure to appear.
     """
-    # The anchor leads the key because it sorts a large scope's rows apart quickest.
-    scope, key = list(scope), ["_anchor", *scope]
+    scope = list(scope)
     names = names.withColumn("_name", name)
-    texts = texts.where(f"contains({text}, '.')")
-    confirmed = mentions(text, "_name", whole_word=whole_word)
+    texts = texts.where(F.col(text).contains("."))
     if whole_word:
-        names = names.distinct().withColumn("_anchor", _anchor())
-        texts = _without_copies(texts).withColumn("_anchor", F.explode(_spans(text)))
-        confirmed = F.expr("_name = _anchor") | confirmed
-    elif (large := large or large_scopes([names, texts], scope)).count:
-        names, texts = _keyed_by_span_parts(
-            names, _without_copies(texts), scope, text, large.lookup.select(*scope)
-        )
-    else:
-        names, key = names.repartition(*scope).distinct(), scope
-    pairs = never_broadcast(names).join(texts, key)
-    return pairs.where(confirmed).drop("_name", "_anchor")
+        return _join_by_anchor(names, texts, scope, text, whole_word).drop("_name")
+
+    def directly(names: DataFrame, texts: DataFrame) -> DataFrame:
+        pairs = never_broadcast(names.repartition(*scope).distinct()).join(texts, scope)
+        return pairs.where(mentions(text, "_name"))
+
+    large = large or large_scopes([names, texts], scope)
+    if not large.count:
+        return directly(names, texts).drop("_name")
+    scopes = large.lookup.select(*scope)
+    in_small = directly(delete_matching(names, scopes), delete_matching(texts, scopes))
+    in_large = _join_by_anchor(
+        keep_matching(names, scopes), keep_matching(texts, scopes), scope, text, whole_word
+    )
+    return in_small.unionByName(in_large).drop("_name")
