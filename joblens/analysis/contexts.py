@@ -72,20 +72,25 @@ def variable_audit(documents: DataFrame) -> DataFrame:
 def hardcoded_settings(parameters: DataFrame) -> DataFrame:
     """Connection settings that hold a literal where a context variable belongs.
 
-    Such a job reaches the same server from every environment. Passwords are reported without
+    Such a job reaches the same server from every environment. A literal is a Java string or
+    number, or several joined by ``+``; anything computed is none. Passwords are reported without
     their value.
     """
-    named = parameters.where(F.col("aud_nameelementnode").isin(*CONNECTION_PARAMETER_NAMES))
-    latest = latest_per_key(named.where("aud_componentvalue IS NOT NULL"), tables.PARAMETERS.key)
-    is_secret = "aud_nameelementnode = 'PASS' OR aud_field <=> 'PASSWORD'"
+    name, value = F.col("aud_nameelementnode"), F.col("aud_valueelementnode")
+    named = parameters.where(name.isin(*CONNECTION_PARAMETER_NAMES))
+    latest = latest_per_key(
+        named.where(F.col("aud_componentvalue").isNotNull()), tables.PARAMETERS.key
+    )
+    literal = r"""\s*(?:"(?:[^"\\]++|\\.)*+"|[0-9]++)\s*"""
+    is_secret = (name == "PASS") | F.col("aud_field").eqNullSafe("PASSWORD")
     return (
-        latest.where(has_content(unquote("aud_valueelementnode")))
-        .where("NOT contains(aud_valueelementnode, 'context.')")
-        .selectExpr(
+        latest.where(has_content(unquote(value)))
+        .where(value.rlike(rf"\A{literal}(?:\+{literal})*+\z"))
+        .select(
             *JOB,
-            "aud_componentvalue AS component",
-            "aud_nameelementnode AS parameter_name",
-            f"({is_secret}) AS is_secret",
-            f"if({is_secret}, NULL, aud_valueelementnode) AS literal",
+            F.col("aud_componentvalue").alias("component"),
+            name.alias("parameter_name"),
+            is_secret.alias("is_secret"),
+            F.when(~is_secret, value).alias("literal"),
         )
     )

@@ -11,4 +11,5 @@ SELECT nameproject, namejob, aud_componentvalue AS component, aud_nameelementnod
     CASE WHEN NOT is_secret THEN aud_valueelementnode END AS literal
 FROM latest
 WHERE regexp_matches(aud_valueelementnode, '[^" \t\r\n]')
-    AND aud_valueelementnode NOT LIKE '%context.%'
+    AND regexp_full_match(aud_valueelementnode,
+        '\s*("([^"\\]|\\.)*"|[0-9]+)\s*(\+\s*("([^"\\]|\\.)*"|[0-9]+)\s*)*')
