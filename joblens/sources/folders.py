@@ -6,27 +6,35 @@ process. Here both listing and reading are tasks.
 """
 
 import codecs
+import logging
+import os
 import re
 import sys
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import partial
-from urllib.parse import quote
+from itertools import islice
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from joblens.operators.merge import union_all
 from joblens.operators.snapshots import snapshot
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
+AREAS = ("process", "context", "conf")
 READ_EXTENSIONS = (".item", ".properties", ".screenshot", ".csv")
 
+_BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 16 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 # Opening a file costs about as much as reading this many bytes.
@@ -44,19 +52,31 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
     return quote(re.sub(r"\As3a:", "s3:", resolved), safe="/:@")
 
 
-def _list_folders(uri: str, batches: Batches, *, recursive: bool) -> Batches:
-    """Pass files through and replace each folder by its contents."""
+def _folder_entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None]]:
+    """The name, whether it is a folder, and the size of everything directly inside a folder."""
+    if isinstance(files, fs.LocalFileSystem):
+        # Unlike Arrow, this does not hold all the names of a folder at once.
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_dir() or entry.is_file():
+                    yield entry.name, entry.is_dir(), entry.stat().st_size
+    else:
+        for entry in files.get_file_info(fs.FileSelector(folder)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield entry.base_name, not entry.is_file, entry.size
+
+
+def _list_folders(uri: str, batches: Batches) -> Batches:
+    """Replace each folder by its own entries, in batches of bounded size."""
     files, root = fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        yield pa.record_batch(batch.filter(pc.invert(batch["is_folder"])).columns, _ENTRIES)
-        for path in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-            selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
-            entries = [
-                (entry.path.removeprefix(f"{root}/"), not entry.is_file, entry.size)
-                for entry in files.get_file_info(selector)
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
+    entries = (
+        (f"{path}/{name}".lstrip("/"), is_folder, size)
+        for batch in batches
+        for path in batch["file_path"].to_pylist()
+        for name, is_folder, size in _folder_entries(files, f"{root}/{path}".rstrip("/"))
+    )
+    while chunk := list(islice(entries, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(_ENTRIES)))
 
 
 def _decode(content: bytes) -> str | None:
@@ -94,26 +114,41 @@ def _read_files(uri: str, batches: Batches) -> Batches:
                 start, size, texts = end, 0, []
 
 
-def read_folder_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` (relative to ``folder``), ``workspace`` and ``file_text`` of every file.
+def read_folder_tree(spark: SparkSession, folder: str, project: str | None = None) -> DataFrame:
+    """``file_path`` (``WORKSPACE/AREA/.../NAME``), ``workspace`` and ``file_text`` of every file.
 
-    Files are read as UTF-8 or, failing that, in the encoding that they declare. The text is null
-    if a file is unreadable or has an extension that no job reads.
+    ``folder`` holds workspaces, or is itself one of the ``AREAS``. The workspace of such a folder
+    is ``project``, by default the name of the folder above it. Files are read as UTF-8 or, failing
+    that, in the encoding that they declare. The text is null if a file is unreadable or has an
+    extension that no job reads.
     """
     uri, cores = folder_uri(spark, folder), spark.sparkContext.defaultParallelism
-
-    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
-        listing = partial(_list_folders, uri, recursive=recursive)
-        return entries.mapInArrow(listing, from_arrow_schema(_ENTRIES))
-
-    root = spark.sql("SELECT '' AS file_path, true AS is_folder, 0L AS size")
-    workspaces = descend(root, False).repartition(cores, "file_path")
-    # The folders inside the areas are dealt out anew, so that no task walks a whole workspace.
-    inside_areas = descend(descend(workspaces, False), False).repartition(cores, "file_path")
-    files = snapshot(descend(inside_areas, True).where("NOT is_folder"), f"size + {_OPENING_BYTES}")
+    *_, above, name = unquote(uri).split("/")
+    prefix = f"{project or above}/{name}/" if name in AREAS else ""
+    is_folder, full_path = F.col("is_folder"), F.concat(F.lit(prefix), "file_path")
+
+    # The folders of each level are dealt out anew, so that no task walks a whole subtree.
+    folders, levels = spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path")), []
+    while True:
+        entries = folders.mapInArrow(partial(_list_folders, uri), from_arrow_schema(_ENTRIES))
+        level = snapshot(entries, total_of=is_folder.cast("int"))
+        levels.append(level.rows.where(~is_folder))
+        if not level.total:
+            break
+        tasks = min(level.total, cores)
+        folders = level.rows.where(is_folder).select("file_path").repartition(tasks, "file_path")
+
+    files = union_all(*levels)
+    in_an_area = F.split_part(full_path, F.lit("/"), F.lit(2)).isin(*AREAS)
+    cost, n_in_areas = files.agg(
+        F.sum(F.col("size") + _OPENING_BYTES), F.count_if(in_an_area)
+    ).first()
+    if not n_in_areas:
+        log.warning("no file of %s lies in WORKSPACE/AREA, with AREA one of %s", folder, AREAS)
     return (
-        files.rows.select("file_path")
-        .repartition(max(cores, files.total // _TASK_BYTES), "file_path")
+        files.select("file_path")
+        .repartition(max(cores, (cost or 0) // _TASK_BYTES), "file_path")
         .mapInArrow(partial(_read_files, uri), "file_path string, file_text string")
-        .selectExpr("file_path", "substring_index(file_path, '/', 1) AS workspace", "file_text")
+        .withColumn("file_path", full_path)
+        .select("file_path", F.substring_index("file_path", "/", 1).alias("workspace"), "file_text")
     )
