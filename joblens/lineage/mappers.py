@@ -162,7 +162,7 @@ def stored_mappers(store: AuditStore, *types: str, whole_word: bool = False) ->
 
 @dataclass(frozen=True)
 class LineageTable:
-    """A derived table. With a ``key`` it can be upserted; without one it is always replaced."""
+    """A derived table. If it has a ``key``, it holds one row for each."""
 
     name: str
     derive: Callable[[Mappers], DataFrame]

@@ -40,8 +40,8 @@ class Ingest:
     """The steps that load some audit tables from the rows that ``files`` returns.
 
     The files are parsed once, into a table from which each load reads only its own nested columns.
-    A run is identified by its run date, so starting it again resumes it; give a ``run_name`` to
-    ingest a second export under the same date.
+    A run is identified by its run date and by the contents of the export, so starting it again
+    resumes it and a changed export is loaded anew. A ``run_name`` takes the place of both.
     """
 
     store: AuditStore
@@ -50,12 +50,17 @@ class Ingest:
     run_name: str | None = None
     numeric_versions: bool = False
 
+    @cached_property
+    def _export(self) -> DataFrame:
+        return self.files()
+
     @cached_property
     def run_id(self) -> str:
         if self.run_name:
             occasion = self.run_name
         elif any(load.is_dated for load in self.recipes):
-            occasion = re.sub(r"\W", "", self.store.run_date_text or "undated")
+            date = re.sub(r"\W", "", self.store.run_date_text or "undated")
+            occasion = f"{date}.{workspace.fingerprint(self._export)}"
         else:
             occasion = uuid.uuid4().hex
         # Loading another set of tables on the same occasion is another run.
@@ -68,7 +73,7 @@ class Ingest:
         parts = {part for load in self.recipes for part in load.parts}
 
         def current() -> DataFrame:
-            parsed = workspace.parse_files(self.files(), kinds, parts)
+            parsed = workspace.parse_files(self._export, kinds, parts)
             return workspace.drop_superseded(parsed, numeric=self.numeric_versions)
 
         return Step("parse", PARSED_FILES, current)
@@ -93,7 +98,7 @@ class Ingest:
             chosen = (load for load in self.recipes if load.drop_inactive is drop_inactive)
             return [Step("load", load.table.name, partial(self._loaded, load)) for load in chosen]
 
-        first = [self.parse_step, *self._twin_steps(), *preparations]
+        first = [self.parse_step, *self.twin_steps(), *preparations]
         find_inactive = [self._inactive_step] if steps(True) else []
         if loads.PARAMETERS in self.recipes:
             # Inactive components are then looked up in the freshly loaded parameters.
@@ -104,7 +109,7 @@ class Ingest:
         """Run the given phases, by default those of ``phases``."""
         run_steps(self.store.warehouse, *(phases or self.phases()), run_id=self.run_id)
 
-    def _twin_steps(self) -> list[Step]:
+    def twin_steps(self) -> list[Step]:
         """Give XML mappers their own tables before a load drops them from the shared ones."""
         shared = (load.table for load in self.recipes if load.table in tables.XML_TWINS)
         twins = (tables.XML_TWINS[table] for table in shared if self.store.has(table))
@@ -134,12 +139,13 @@ def ingest_folder(
     target: str | None = None,
     *,
     source: str,
+    project: str | None = None,
     run_name: str | None = None,
     numeric_versions: bool = False,
 ) -> DataFrame:
     """Ingest the folder tree ``source`` into all audit tables and return their sizes."""
     store = AuditStore(spark, data_dir, target)
-    files = partial(read_folder_tree, spark, source)
+    files = partial(read_folder_tree, spark, source, project)
     ingest = Ingest(store, files, loads.ALL_LOADS, run_name, numeric_versions)
     ingest.run(
         *ingest.phases(*purges.changed_job_steps(store)),

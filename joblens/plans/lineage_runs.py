@@ -13,10 +13,10 @@ from joblens import tables
 from joblens.ingest import loads, upkeep
 from joblens.lineage import plain, trees
 from joblens.lineage.aggregates import AGGREGATION_TABLE, aggregation_lineage
-from joblens.lineage.mappers import LineageTable, Mappers, sizes_per_mapper, stored_mappers
+from joblens.lineage.mappers import INPUT, LineageTable, Mappers, sizes_per_mapper, stored_mappers
 from joblens.lineage.usage import input_reach
 from joblens.operators.constraints import REJECT_REASON
-from joblens.operators.merge import delete_matching, keep_matching, mark_matching
+from joblens.operators.merge import delete_matching, keep_matching, mark_matching, union_all
 from joblens.plans.ingest import Ingest
 from joblens.plans.steps import Step, run_steps
 from joblens.sources.store import AuditStore
@@ -34,7 +34,19 @@ def _run(
     store: AuditStore, mappers: Mappers, counted: dict[str, LineageTable], inputs: LineageTable
 ) -> DataFrame:
     warehouse, mappers = store.warehouse, mappers.measured()
-    run_steps(warehouse, [_derive_step(table, mappers) for table in (*counted.values(), inputs)])
+    unused = counted["unused_columns"]
+    uses = [table for measure, table in counted.items() if measure.startswith("input_")]
+
+    def in_no_written_table() -> DataFrame:
+        listed = union_all(*(warehouse.read(table.name).select(*INPUT) for table in uses))
+        return delete_matching(mappers.inputs.select(*INPUT).distinct(), listed)
+
+    derived = [table for table in (*counted.values(), inputs) if table is not unused]
+    run_steps(
+        warehouse,
+        [_derive_step(table, mappers) for table in derived],
+        [Step("derive", unused.name, in_no_written_table)],
+    )
     written = {measure: warehouse.read(table.name) for measure, table in counted.items()}
     return sizes_per_mapper(mappers, written, warehouse.read(inputs.name))
 
@@ -68,7 +80,8 @@ def aggregate_lineage(spark: SparkSession, data_dir: str, target: str | None = N
 def first_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """From the exported files alone to each mapper input column's reach and whether it is unused.
 
-    Replaces the three plain-mapper tables, then derives the lineage from them.
+    Replaces the three plain-mapper tables, then derives the lineage from them. In a ``target``
+    that other jobs will read, stored XML mappers are first given their own tables.
     """
     store = AuditStore(spark, data_dir, target, supplied=[tables.WORKSPACE_FILES])
     named_variables = replace(
@@ -78,6 +91,10 @@ def first_audit(spark: SparkSession, data_dir: str, target: str | None = None) -
         replace(load, mode=loads.Mode.REPLACE, drop_inactive=False)
         for load in (loads.MAPPER_INPUTS, loads.MAPPER_OUTPUTS, named_variables)
     ]
+    if target is not None:
+        supplied = [table for table in tables.XML_TWINS if store.has_supplied(table)]
+        stored = AuditStore(spark, data_dir, target, supplied)
+        run_steps(store.warehouse, Ingest(stored, store.files, recipes).twin_steps())
     Ingest(store, store.files, recipes, run_name=uuid.uuid4().hex).run()
 
     warehouse, mappers = store.warehouse, stored_mappers(store, PLAIN_MAPPER).measured()

@@ -1,4 +1,8 @@
-"""Jobs that derive one lineage table, write it and return it."""
+"""Jobs that derive one lineage table, write it and return it.
+
+Each derives its table from all stored mappers and puts that in place of the written one at once.
+So new links are added, changed ones are updated, and those that no longer hold are deleted.
+"""
 
 from functools import partial
 
@@ -6,22 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from joblens.lineage import plain, trees
 from joblens.lineage.mappers import MAPPER, VARIABLE, LineageTable, stored_mappers
-from joblens.operators.merge import upsert
 from joblens.plans.steps import Step, run_steps
 from joblens.sources.store import AuditStore
 from joblens.tables import PLAIN_MAPPER, XML_MAPPER
 
 
-def _next_rows(store: AuditStore, table: LineageTable, mapper_type: str) -> DataFrame:
-    rows = table.derive(stored_mappers(store, mapper_type))
-    if table.key and store.warehouse.has(table.name):
-        return upsert(store.warehouse.read(table.name, rows.schema), rows, table.key)
-    return rows
-
-
 def _publish(store: AuditStore, mapper_types: dict[LineageTable, str]) -> list[DataFrame]:
     steps = [
-        Step("derive", table.name, partial(_next_rows, store, table, mapper_type))
+        Step("derive", table.name, partial(table.derive, stored_mappers(store, mapper_type)))
         for table, mapper_type in mapper_types.items()
     ]
     run_steps(store.warehouse, steps)

@@ -8,149 +8,177 @@ from joblens.plans.ingest import Ingest
 from joblens.sources.store import AuditStore
 
 
-def _load(load: Load, spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+def _load(
+    load: Load, spark: SparkSession, data_dir: str, target: str | None, run_name: str | None
+) -> DataFrame:
     store = AuditStore(spark, data_dir, target)
-    Ingest(store, store.files, [load]).run()
+    Ingest(store, store.files, [load], run_name).run()
     return store.read_keyed(load.table)
 
 
 def load_node_parameters(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Merge every parameter of every active component into the stored parameters."""
-    return _load(loads.PARAMETERS, spark, data_dir, target)
+    return _load(loads.PARAMETERS, spark, data_dir, target, run_name)
 
 
-def load_nodes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_nodes(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load each active component's type, version and position on the canvas."""
-    return _load(loads.NODES, spark, data_dir, target)
+    return _load(loads.NODES, spark, data_dir, target, run_name)
 
 
 def load_table_parameter_values(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Merge the cells of table-typed parameters, as numbered records, into the stored cells."""
-    return _load(loads.PARAMETER_CELLS, spark, data_dir, target)
+    return _load(loads.PARAMETER_CELLS, spark, data_dir, target, run_name)
 
 
-def load_schema_columns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_schema_columns(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Merge the schema columns of every active component into the stored ones."""
-    return _load(loads.SCHEMA_COLUMNS, spark, data_dir, target)
+    return _load(loads.SCHEMA_COLUMNS, spark, data_dir, target, run_name)
 
 
-def load_libraries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_libraries(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load the libraries and imports that code components bring into each job."""
-    return _load(loads.LIBRARIES, spark, data_dir, target)
+    return _load(loads.LIBRARIES, spark, data_dir, target, run_name)
 
 
 def load_child_job_calls(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Load the parameters of the components that run other jobs."""
-    return _load(loads.CHILD_JOB_CALLS, spark, data_dir, target)
+    return _load(loads.CHILD_JOB_CALLS, spark, data_dir, target, run_name)
 
 
-def load_joblets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_joblets(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load which reusable job fragments each job uses."""
-    return _load(loads.JOBLETS, spark, data_dir, target)
+    return _load(loads.JOBLETS, spark, data_dir, target, run_name)
 
 
-def load_mapper_inputs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_mapper_inputs(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Merge plain mappers' input columns, joins and filters into the stored ones."""
-    return _load(loads.MAPPER_INPUTS, spark, data_dir, target).drop("aud_xpath")
+    return _load(loads.MAPPER_INPUTS, spark, data_dir, target, run_name).drop("aud_xpath")
 
 
-def load_mapper_outputs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_mapper_outputs(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Merge plain mappers' output columns, expressions and filters into the stored ones."""
-    return _load(loads.MAPPER_OUTPUTS, spark, data_dir, target).drop("aud_xpath")
+    return _load(loads.MAPPER_OUTPUTS, spark, data_dir, target, run_name).drop("aud_xpath")
 
 
 def load_mapper_variables(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Merge plain mappers' variables into the stored ones."""
-    return _load(loads.MAPPER_VARIABLES, spark, data_dir, target)
+    return _load(loads.MAPPER_VARIABLES, spark, data_dir, target, run_name)
 
 
 def load_xml_mapper_inputs(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Merge XML mappers' top-level input columns in; a known column keeps its first date."""
-    return _load(loads.XML_MAPPER_INPUTS, spark, data_dir, target)
+    return _load(loads.XML_MAPPER_INPUTS, spark, data_dir, target, run_name)
 
 
 def load_xml_mapper_outputs(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Merge the nodes of XML mappers' output trees, however deep, into the stored ones."""
-    return _load(loads.XML_MAPPER_OUTPUTS, spark, data_dir, target)
+    return _load(loads.XML_MAPPER_OUTPUTS, spark, data_dir, target, run_name)
 
 
 def load_xml_mapper_variables(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Append XML mappers' variables to the stored ones, once per run."""
-    return _load(loads.XML_MAPPER_VARIABLES, spark, data_dir, target)
+    return _load(loads.XML_MAPPER_VARIABLES, spark, data_dir, target, run_name)
 
 
-def load_connections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_connections(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Merge the connections between components, with their parameters, into the stored ones."""
-    return _load(loads.CONNECTIONS, spark, data_dir, target)
+    return _load(loads.CONNECTIONS, spark, data_dir, target, run_name)
 
 
-def load_job_parameters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_job_parameters(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load the job-level parameters."""
-    return _load(loads.JOB_PARAMETERS, spark, data_dir, target)
+    return _load(loads.JOB_PARAMETERS, spark, data_dir, target, run_name)
 
 
 def load_job_parameter_values(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Add the cells of table-typed job-level parameters that the table does not have yet."""
-    return _load(loads.JOB_PARAMETER_CELLS, spark, data_dir, target)
+    return _load(loads.JOB_PARAMETER_CELLS, spark, data_dir, target, run_name)
 
 
-def load_run_settings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_run_settings(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load each job's virtual-machine arguments and screen offsets."""
-    return _load(loads.RUN_SETTINGS, spark, data_dir, target)
+    return _load(loads.RUN_SETTINGS, spark, data_dir, target, run_name)
 
 
-def load_routines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_routines(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load the shared code routines that each job declares."""
-    return _load(loads.ROUTINES, spark, data_dir, target)
+    return _load(loads.ROUTINES, spark, data_dir, target, run_name)
 
 
-def load_subjobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_subjobs(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load the names and titles of each job's subjobs."""
-    return _load(loads.SUBJOBS, spark, data_dir, target)
+    return _load(loads.SUBJOBS, spark, data_dir, target, run_name)
 
 
-def load_job_docs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_job_docs(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load each job's purpose, description and status."""
-    return _load(loads.JOB_DOCS, spark, data_dir, target)
+    return _load(loads.JOB_DOCS, spark, data_dir, target, run_name)
 
 
-def load_screenshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_screenshots(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
+) -> DataFrame:
     """Load the pictures of each job with their width and height."""
-    return _load(loads.SCREENSHOTS, spark, data_dir, target)
+    return _load(loads.SCREENSHOTS, spark, data_dir, target, run_name)
 
 
 def load_context_variables(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Load the variables of the shared context groups, per environment."""
-    return _load(loads.CONTEXT_VARIABLES, spark, data_dir, target)
+    return _load(loads.CONTEXT_VARIABLES, spark, data_dir, target, run_name)
 
 
 def load_context_group_details(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Load each context group's variable names with their comments."""
-    return _load(loads.CONTEXT_GROUP_DETAILS, spark, data_dir, target)
+    return _load(loads.CONTEXT_GROUP_DETAILS, spark, data_dir, target, run_name)
 
 
 def load_context_group_docs(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
     """Replace the documentation of the context groups."""
-    return _load(loads.CONTEXT_GROUP_DOCS, spark, data_dir, target)
+    return _load(loads.CONTEXT_GROUP_DOCS, spark, data_dir, target, run_name)

@@ -10,6 +10,7 @@ from joblens import tables
 from joblens.ingest import loads, upkeep
 from joblens.operators.constraints import reject_where
 from joblens.operators.merge import delete_matching, mark_matching, union_all
+from joblens.operators.snapshots import snapshot
 from joblens.plans.steps import Step, run_steps
 from joblens.sources.store import AuditStore
 from joblens.tables import COMPONENT, JOB, Table
@@ -108,7 +109,8 @@ def purge_inactive_components(
 ) -> DataFrame:
     """Delete the components that the latest run found switched off, and report what went."""
     store = AuditStore(spark, data_dir, target)
-    inactive = upkeep.inactive_components(store.read(tables.PARAMETERS), store.run_date)
+    found = upkeep.inactive_components(store.read(tables.PARAMETERS), store.run_date)
+    inactive = snapshot(found.distinct()).rows
     mark = partial(mark_matching, keys=inactive, mark="outdated")
     dependent = [load.table for load in loads.ALL_LOADS if load.drop_inactive]
     report = _purge(store, dependent, "inactive_component", mark, COMPONENT)

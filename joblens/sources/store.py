@@ -41,6 +41,11 @@ class AuditStore:
         home = self._home(table)
         return home in self.supplied or self.warehouse.has(home.name)
 
+    def has_supplied(self, table: Table) -> bool:
+        """Whether ``data_dir`` holds the table."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.data_dir}/{table.name}.parquet")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def read(self, table: Table) -> DataFrame:
         """The table as last written, else as supplied, else empty."""
         home = self._home(table)

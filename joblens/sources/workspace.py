@@ -78,6 +78,13 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint(files: DataFrame) -> str:
+    """A short name for an export, which changes with the path or the text of any of its files."""
+    hashes = F.xxhash64("file_path", "file_text").cast("decimal(20, 0)")
+    total = files.agg(F.sum(hashes)).first()[0] or 0
+    return f"{int(total) % 2**64:016x}"
+
+
 def document_schema(parts: Collection[str]) -> StructType:
     """The columns of a parsed file from which the given parts of the layout were read."""
     schema = schema_of(prune(FILE_LAYOUT, parts), " ".join(IDENTITY))

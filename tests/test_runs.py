@@ -8,7 +8,7 @@ from joblens import cli, tables
 from joblens.ingest import upkeep
 from joblens.ingest.loads import PARAMETER_CELLS, ROUTINES
 from joblens.lineage import plain
-from joblens.plans import ingest, lineage_runs, lineage_tables, loads, purges, transfers
+from joblens.plans import ingest, lineage_runs, lineage_tables, loads, purges, reports, transfers
 from joblens.plans.steps import RunFailed
 from joblens.sources.database import Database
 from joblens.sources.store import AuditStore
@@ -84,7 +84,41 @@ def test_restarting_a_run_appends_nothing_twice(spark, tmp_path, target):
     data_dir = write_tables(tmp_path, workspace_files=files, audit_jobs=registry("a"))
     for _ in range(2):
         assert loads.load_xml_mapper_variables(spark, data_dir, target).count() == 1
-        assert transfers.import_settings(spark, data_dir, target, run_name="r1").count() == 1
+        assert transfers.import_settings(spark, data_dir, target).count() == 1
+    assert transfers.import_settings(spark, data_dir, target, run_name="again").count() == 2
+
+
+def test_a_changed_export_is_loaded_under_the_same_date_and_dead_links_go(spark, tmp_path, target):
+    for folder, expression, column in (("one", "row1.id", "id"), ("two", "row1.other", None)):
+        files = [job_file("P.a_1", mapper("tMap_1", expression))]
+        data_dir = write_tables(tmp_path / folder, workspace_files=files, audit_jobs=registry("a"))
+        loads.load_mapper_inputs(spark, data_dir, target)
+        outputs = loads.load_mapper_outputs(spark, data_dir, target)
+        assert tuples(outputs, "aud_expressionoutput") == [(expression,)]
+        links = lineage_tables.input_output(spark, data_dir, target)
+        assert tuples(links, "input_column") == ([(column,)] if column else [])
+
+
+def test_a_first_audit_keeps_the_stored_xml_mappers(spark, tmp_path, target):
+    owner = {"aud_componentname": "tXMLMap", "aud_componentvalue": "tXMLMap_1"}
+    stored = [owner | {"aud_namerowinput": "row1", "aud_namecolumninput": "id"}]
+    files = [job_file("P.a_1", mapper("tMap_1", "row1.id"))]
+    data_dir = write_tables(tmp_path, workspace_files=files, aud_inputtable=stored)
+    assert lineage_runs.first_audit(spark, data_dir, target).count() == 2
+    assert lineage_tables.xml_unused_columns(spark, data_dir, target).count() == 1
+
+
+def test_only_java_literals_are_hardcoded_settings(spark, tmp_path):
+    # Made-up settings.
+    literals = ['"db" + 1', '"svc-context.reader"', "5432"]
+    computed = ['globalMap.get("host")', 'System.getenv("DB_PASS")', '"a" + context.host', '""']
+    rows = [
+        {"aud_componentvalue": str(n), "aud_nameelementnode": "USER", "aud_valueelementnode": value}
+        for n, value in enumerate(literals + computed)
+    ]
+    data_dir = write_tables(tmp_path, aud_elementnode=rows)
+    found = reports.hardcoded_connection_settings(spark, data_dir)
+    assert sorted(row.literal for row in found.collect()) == literals
 
 
 def test_bad_files_and_rows_are_kept_with_their_reason(spark, tmp_path, target):
