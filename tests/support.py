@@ -16,7 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import joblens
 from joblens import tables
 
-STATEMENTS = {path.stem: path.read_text() for path in Path(joblens.__file__).parent.rglob("*.sql")}
+STATEMENTS = {
+    path.stem: path.read_text()
+    for package in ("analysis", "ingest", "lineage", "plans")
+    for path in (Path(joblens.__file__).parent / package / "sql").glob("*.sql")
+}
 RUN_DATE = datetime(2024, 12, 30, 2, 0, 0, 250)
 EARLIER = datetime(2024, 3, 31, 2, 30)
 
