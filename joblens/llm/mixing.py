@@ -42,7 +42,9 @@ class Mix:
 
 
 def _document_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("source", "text").alias("content_hash"))
+    # Typed as it is read back from a file, or a join with such a key would shuffle the texts again.
+    key = F.struct("doc_id", F.xxhash64("source", "text"))
+    return key.cast("struct<doc_id: long, content_hash: long>")
 
 
 def _preceding_total(rows: DataFrame, amount: str, order: Sequence[str]) -> DataFrame:
