@@ -6,7 +6,7 @@ document into as many *segments*. The overlap of two documents is counted in eac
 separately and summed per pair (after Rong et al., "Fast and Scalable Distributed Set Similarity
 Joins for Big Data Analytics", 2017).
 
-Comparing all pairs that share a shingle would be quadratic in every common line. Four filters
+Comparing all pairs that share a shingle would be quadratic in every common line. Five filters
 decide which pairs are counted, and none of them can change a component:
 
 1. A document that shares too few of its shingles with anyone is ruled out, which the first
@@ -14,7 +14,9 @@ decide which pairs are counted, and none of them can change a component:
 2. Documents with the same set are one *node*.
 3. Two nodes can link only if they share one of their rarest shingles (prefix filter), and enough
    commoner ones follow it in both (position filter).
-4. Where only groups are wanted, a pair is skipped when other links already connect it. So a large
+4. Two nodes differ in at least as many shingles as their parity signatures differ in bits (the
+   bitmap filter of Sandes, Teodoro and Melo, 2020).
+5. Where only groups are wanted, a pair is skipped when other links already connect it. So a large
    group of near copies costs about one comparison per member.
 """
 
@@ -164,7 +166,21 @@ def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _unconnected_pairs(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _signatures(segments: DataFrame) -> DataFrame:
+    """Per ``node``, a word for each fragment, in which every shingle has flipped one bit."""
+    position = F.col("shingle").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    words = (F.bit_xor(F.when(F.col("fragment") == n, bit).otherwise(0)) for n in range(FRAGMENTS))
+    return (
+        segments.select("node", "fragment", F.explode("shingles").alias("shingle"))
+        .groupBy("node")
+        .agg(F.array(*words).alias("signature"))
+    )
+
+
+def _unconnected_pairs(
+    members: DataFrame, segments: DataFrame, labels: DataFrame, percent: int
+) -> DataFrame:
     """Every pair within a list that could link two different components.
 
     Only the members outside a list's largest component look for partners, so the pairs within
@@ -186,14 +202,21 @@ def _unconnected_pairs(members: DataFrame, labels: DataFrame, percent: int) -> D
         )
         .where(F.col("components") > 1)
     ).rows
-    contested = snapshot(labelled.join(divided_lists, "shingle")).rows
+    contested = snapshot(
+        labelled.join(divided_lists, "shingle").join(_signatures(segments), "node")
+    ).rows
     strays = contested.where(F.col("label") != F.col("largest")).select(
         "shingle",
         F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("band"),
-        F.struct("node", "size", "rest", "label").alias("stray"),
+        F.struct("node", "size", "rest", "label", "signature").alias("stray"),
     )
     partners = contested.withColumn("band", F.pmod(F.xxhash64("node"), F.col("bands")))
-    most_shared = F.least("rest", "stray.rest")
+    differing_bits = sum(
+        F.bit_count(F.col("signature")[n].bitwiseXOR(F.col("stray.signature")[n]))
+        for n in range(FRAGMENTS)
+    )
+    by_signature = F.shiftright(F.col("size") + F.col("stray.size") - differing_bits, 1)
+    most_shared = F.least("rest", "stray.rest", by_signature)
     return (
         partners.join(strays, ["shingle", "band"])
         .where((F.col("label") == F.col("largest")) | (F.col("stray.label") < F.col("label")))
@@ -233,7 +256,7 @@ def _component_labels(segments: DataFrame, percent: int) -> DataFrame:
     links = snapshot(_links(_pivot_pairs(members, percent), segments, percent)).rows
     labels = snapshot(connected_components(links)).rows
 
-    open_pairs = snapshot(_unconnected_pairs(members, labels, percent))
+    open_pairs = snapshot(_unconnected_pairs(members, segments, labels, percent))
     if not open_pairs.count:
         return labels
     bridges = snapshot(_links(open_pairs.rows, segments, percent))
@@ -291,7 +314,7 @@ def jaccard_join(
         scanned, nodes, segments = _partition_vertically(documents, shingle_words, percent)
         members = snapshot(_prefix_lists(segments, percent)).rows
         no_labels = nodes.select("node", F.col("node").alias("label")).limit(0)
-        pairs = _unconnected_pairs(members, no_labels, percent)
+        pairs = _unconnected_pairs(members, segments, no_labels, percent)
         links = snapshot(_links(pairs, segments, percent)).rows
 
     for end in ("source", "target"):
