@@ -13,7 +13,7 @@ from joblens.analysis import (
     schemas,
 )
 from joblens.ingest import upkeep
-from joblens.lineage import end_to_end, transitive, usage
+from joblens.lineage import end_to_end, row_code, transitive, usage
 from joblens.lineage.mappers import stored_mappers
 from joblens.operators.snapshots import snapshot
 from joblens.sources.store import AuditStore
@@ -54,6 +54,11 @@ def transitive_column_lineage(
     return transitive.column_origins(stored_mappers(store, PLAIN_MAPPER))
 
 
+def code_column_lineage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Which input column feeds which output column in components of hand-written Java."""
+    return row_code.code_column_lineage(AuditStore(spark, data_dir, target).read(PARAMETERS))
+
+
 def source_to_target_lineage(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
