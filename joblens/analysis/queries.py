@@ -1,14 +1,16 @@
 """Which stored columns the columns of a reader's SQL come from.
 
-Only plain ``SELECT ... FROM ... JOIN ...`` statements are read. Whatever is not certain, such as a
-subquery or a bare name that several joined tables could have, is left without a table.
+``select_list_sources`` reports on the select lists themselves, and ``queried_columns`` traces a
+reader's schema through them. Whatever is not certain, such as a bare name that several joined
+tables could have, is left without a table.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from joblens.functions.text import WORD_CHARACTERS, ascii_lower, scan
-from joblens.tables import JOB
+from joblens.functions.text import WORD, WORD_CHARACTERS, ascii_lower, flatten_literal, scan
+from joblens.operators.snapshots import snapshot
+from joblens.tables import COMPONENT, JOB
 
 READER = [*JOB, "component"]
 
@@ -28,6 +30,24 @@ _ALIAS = rf"(?<=[{WORD_CHARACTERS})])\s+(?:as\s+)?({_NAME})\s*\z"
 # A column with its qualifier, if any. The names of functions and of types are passed over.
 _COLUMN = rf"((?:{_NAME}\.)*+{_NAME})(?!\s*\()"
 _NOT_A_COLUMN = rf"as\s+{_TOKEN}|{_TOKEN}"
+# An item that is one name is a column even if that is a keyword, unless it stands for a value.
+_LONE_NAME = (
+    r"\A(?!(?:null|true|false|current_date|current_timestamp)\z)"
+    rf"(?![0-9])(?:{WORD}\.)*+(?:{WORD}|\*)\z"
+)
+
+_CLAUSE = rf"(?:where|group|order|having|limit|union|intersect|except|minus){_WORD_END}"
+_TABLE_ENTRY = rf"{_TOKEN}(?:\s++(?:as\s++)?(?!{_CLAUSE}){_NAME})?"
+# The tables are only looked at, not consumed, since they may be keywords themselves.
+_TABLE_LIST = rf"(?:from|join)[ \t\r\n]++(?=({_TABLE_ENTRY}(?:\s*+,\s*+{_TABLE_ENTRY})*+))"
+_AFTER_SELECT = rf"(?s)(?<![{WORD_CHARACTERS}.])select{_WORD_END}(?:\s+(?:distinct|all)\b)?(.*)"
+_LIST_END = rf"(?<![{WORD_CHARACTERS}.])(?:from|union){_WORD_END}"
+# Literals, and the words of a select item that look like names without being any.
+_LITERAL = r"\binterval\s+(?:'[^']*'|[0-9]+)\s+\w+|(?:\b(?:date|time|timestamp)\s*)?'[^']*'"
+_SYNTAX = (
+    r"(?s)/\*.*?\*/|--[^\n]*|\b(?:partition|order)\s+by\b|\s(?:asc|desc)(?=\s*\))"
+    r"|(?<=\bextract\()\s*\w+\s+from\b"
+)
 
 
 def _select_items(statements: DataFrame) -> DataFrame:
@@ -45,7 +65,7 @@ def _select_items(statements: DataFrame) -> DataFrame:
         .agg(F.btrim(F.array_join(pieces, ","), F.lit(" \t\r\n")).alias("text"))
     )
     alias = F.nullif(F.regexp_extract("text", _ALIAS, 1), F.lit(""))
-    is_bare = F.col("text").rlike(rf"\A(?:{_NAME}\.)*(?:{_NAME}|\*)\z")
+    is_bare = F.col("text").rlike(_LONE_NAME)
     computed_from = scan(F.regexp_replace("text", _ALIAS, ""), _COLUMN, skipped=_NOT_A_COLUMN)
     return items.select(
         *READER,
@@ -61,7 +81,7 @@ def queried_columns(queries: DataFrame, columns: DataFrame, known: DataFrame) ->
     given to the one table that is ``known`` (``nameproject``, ``dataset``, ``source_column``) to
     have it. Returns a row per source, with its ``dataset`` and ``source_column`` in lower case.
     Both are null if the column ``is_constant`` or a source is not certain. A column that the query
-    does not explain has no row.
+    does not explain has no row. Only plain ``SELECT ... FROM ... JOIN ...`` statements are read.
     """
     unquoted = F.translate(F.regexp_replace("query", r"\\[nrt]", " "), '"`\\', "")
     without_literals = F.regexp_replace(unquoted, r"'[^']*'", " 0 ")
@@ -122,3 +142,86 @@ def queried_columns(queries: DataFrame, columns: DataFrame, known: DataFrame) ->
             F.col("used").isNull().alias("is_constant"),
         )
     )
+
+
+def _first_select_lists(queries: DataFrame) -> DataFrame:
+    """What stands between each query's first ``select`` and the ``from`` that belongs to it."""
+    code = F.regexp_replace(F.regexp_replace("sql", _LITERAL, " 0 "), _SYNTAX, " ")
+    pieces = F.split(F.regexp_extract(code, _AFTER_SELECT, 1), f"(?=[()]|{_LIST_END})")
+    piece, depth = F.col("piece"), F.col("depth")
+    step = F.when(piece.startswith("("), 1).when(piece.startswith(")"), -1).otherwise(0)
+    ends_list = (depth < 0) | ((depth == 0) & piece.rlike(rf"\A{_LIST_END}"))
+    so_far = Window.partitionBy(*READER).orderBy("at")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "piece")))["piece"]
+    return (
+        queries.select(*READER, F.posexplode(pieces).alias("at", "piece"))
+        .withColumn("depth", F.sum(step).over(so_far))
+        .withColumn("has_ended", F.max(ends_list).over(so_far))
+        .where(~F.col("has_ended"))
+        .groupBy(*READER)
+        .agg(F.array_join(in_order, "").alias("select_list"))
+    )
+
+
+def select_list_sources(parameters: DataFrame) -> DataFrame:
+    """Each ``output_column`` of a reader's latest query with each ``source_column`` that it uses.
+
+    An item goes by its alias, else by its bare column's name; stars and other unnamed items give
+    nothing. A qualified column belongs to the one table of that name or alias. Any other belongs to
+    the query's only table or, among several, to the only one from which some one-table query of the
+    project selects it. Failing that, ``source_table`` is null. Names are in lower case.
+
+    As in ``datasets.sql_source_tables``, any name after ``from`` or ``join`` counts as a table.
+    """
+    sql = ascii_lower(flatten_literal(F.max_by("aud_valueelementnode", "row_id")))
+    table_lists = F.array_join(scan("sql", _TABLE_LIST, skipped=_TOKEN), ",")
+    tables = F.transform(
+        F.regexp_extract_all(table_lists, F.lit(r"[^,\s][^,]*"), 0),
+        lambda entry: F.struct(
+            F.regexp_extract(entry, r"\A\S+", 0).alias("name"),
+            F.regexp_extract(entry, r"(\S+)\s*\z", 1).alias("alias"),
+        ),
+    )
+    queries = snapshot(
+        parameters.where(
+            (F.col("aud_nameelementnode") == "QUERY")
+            & F.col("aud_componentname").contains("Input")
+            & F.col("aud_componentvalue").isNotNull()
+        )
+        .groupBy(*COMPONENT)
+        .agg(sql)
+        .toDF(*READER, "sql")
+        .withColumn("tables", tables)
+    ).rows
+
+    qualifier = F.regexp_extract("used", r"\A(.*)\.", 1)
+    fitting = F.filter("tables", lambda table: qualifier.isin("", table["name"], table["alias"]))
+    references = snapshot(
+        _select_items(_first_select_lists(queries))
+        .where(F.col("name") != "*")
+        .withColumn("used", F.explode("uses"))
+        .join(queries.drop("sql"), READER)
+        .select(
+            *READER,
+            F.col("name").alias("output_column"),
+            F.substring_index("used", ".", -1).alias("source_column"),
+            qualifier.alias("qualifier"),
+            F.array_distinct(fitting["name"]).alias("candidates"),
+            F.size(F.array_distinct("tables.name")).alias("n_tables"),
+        )
+        .withColumn("source_table", F.explode_outer("candidates"))
+    ).rows
+    stored_column = ["nameproject", "source_table", "source_column"]
+    known = snapshot(
+        references.where(F.col("n_tables") == 1).select(*stored_column).dropna().distinct()
+    ).rows
+
+    fits = (F.col("qualifier") != "") | (F.col("n_tables") == 1) | F.col("is_known")
+    table = F.when(fits, F.col("source_table"))
+    return (
+        references.join(known.withColumn("is_known", F.lit(True)), stored_column, "left")
+        .groupBy(*READER, "output_column", "source_column", "qualifier")
+        .agg(F.when(F.min(table) == F.max(table), F.min(table)).alias("source_table"))
+        .select(*READER, "output_column", "source_table", "source_column")
+        .distinct()
+    )

@@ -10,10 +10,11 @@ from joblens.analysis import (
     contexts,
     datasets,
     projects,
+    queries,
     schemas,
 )
 from joblens.ingest import upkeep
-from joblens.lineage import end_to_end, row_code, transitive, usage
+from joblens.lineage import column_links, end_to_end, row_code, transitive, usage
 from joblens.lineage.mappers import stored_mappers
 from joblens.operators.snapshots import snapshot
 from joblens.sources.store import AuditStore
@@ -22,6 +23,8 @@ from joblens.tables import (
     CHANGE_LIST,
     CONNECTIONS,
     EXECUTIONS,
+    MAPPER_OUTPUTS,
+    MAPPER_VARIABLES,
     PARAMETER_CELLS,
     PARAMETERS,
     PLAIN_MAPPER,
@@ -59,6 +62,26 @@ def code_column_lineage(spark: SparkSession, data_dir: str, target: str | None =
     return row_code.code_column_lineage(AuditStore(spark, data_dir, target).read(PARAMETERS))
 
 
+def sql_column_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each column that a reader's SQL selects, resolved to its table through aliases and joins."""
+    return queries.select_list_sources(AuditStore(spark, data_dir, target).read(PARAMETERS))
+
+
+def component_column_links(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Which column feeds which across each connection of every job."""
+    store = AuditStore(spark, data_dir, target)
+    return column_links.column_links(
+        store.read(PARAMETERS),
+        store.read(PARAMETER_CELLS),
+        store.read(SCHEMA_COLUMNS),
+        store.read(CONNECTIONS),
+        store.read_with_twin(MAPPER_OUTPUTS),
+        store.read_with_twin(MAPPER_VARIABLES),
+    )
+
+
 def source_to_target_lineage(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
