@@ -44,6 +44,9 @@ def _database(settings_file: str) -> Database:
 # The options of jobs that take more than the three usual arguments.
 _OPTIONS = {
     "source": {"help": "folder to read"},
+    "jobs": {"help": "folder of the jobs' item and property files"},
+    "screenshots": {"help": "folder of the jobs' screenshot files"},
+    "contexts": {"help": "folder of the context groups' files"},
     "project": {"help": "project of the context files, if the source is one area's folder"},
     "run_name": {"help": "identifies the run, so that starting it again resumes it"},
     "whole_word": {"action": "store_true", "help": "do not find row1.id in row1.id_parent"},

@@ -105,7 +105,7 @@ VARIABLE_FILTER = LineageTable(
     "aud_agg_tmapvarinfilter", variable_filter, (*VARIABLE, "output_table")
 )
 UNUSED_COLUMNS = LineageTable("aud_agg_tmapcolumunused", unused_columns)
-INPUT_COUNTS = LineageTable("aud_agg_tmapinput", Mappers.input_counts)
+INPUT_COUNTS = LineageTable("aud_agg_tmapinput", Mappers.input_counts, MAPPER)
 
 # The tables of a whole run, by the name under which its report counts their rows.
 COUNTED_TABLES = {

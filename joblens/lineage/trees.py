@@ -80,7 +80,7 @@ INPUT_VARIABLE = LineageTable("aud_agg_txmlmapinputinvar", input_variable)
 VARIABLE_OUTPUT = LineageTable("aud_agg_txmlmapvarinoutput", variable_output)
 VARIABLE_FILTER = LineageTable("aud_agg_txmlmapvarinfilter", variable_filter)
 UNUSED_COLUMNS = LineageTable("aud_agg_txmlmapcolumunused", unused_columns)
-INPUT_COUNTS = LineageTable("aud_agg_txmlmapinput", Mappers.input_counts)
+INPUT_COUNTS = LineageTable("aud_agg_txmlmapinput", Mappers.input_counts, MAPPER)
 
 # The tables of a whole run, by the name under which its report counts their rows.
 COUNTED_TABLES = {

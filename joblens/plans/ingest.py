@@ -109,6 +109,19 @@ class Ingest:
         """Run the given phases, by default those of ``phases``."""
         run_steps(self.store.warehouse, *(phases or self.phases()), run_id=self.run_id)
 
+    def run_with_upkeep(self) -> None:
+        """Purge changed jobs, load, delete switched-off components and renew the two copies."""
+        store = self.store
+        self.run(
+            *self.phases(*purges.changed_job_steps(store)),
+            [
+                purges.switched_off_step(store, tables.PARAMETERS),
+                purges.switched_off_step(store, tables.CHILD_JOB_CALLS),
+                purges.business_columns_step(store),
+            ],
+            [purges.cleaned_parameters_step(store)],
+        )
+
     def twin_steps(self) -> list[Step]:
         """Give XML mappers their own tables before a load drops them from the shared ones."""
         shared = (load.table for load in self.recipes if load.table in tables.XML_TWINS)
@@ -146,19 +159,45 @@ def ingest_folder(
     """Ingest the folder tree ``source`` into all audit tables and return their sizes."""
     store = AuditStore(spark, data_dir, target)
     files = partial(read_folder_tree, spark, source, project)
-    ingest = Ingest(store, files, loads.ALL_LOADS, run_name, numeric_versions)
-    ingest.run(
-        *ingest.phases(*purges.changed_job_steps(store)),
-        [
-            purges.switched_off_step(store, tables.PARAMETERS),
-            purges.switched_off_step(store, tables.CHILD_JOB_CALLS),
-            purges.business_columns_step(store),
-        ],
-        [purges.cleaned_parameters_step(store)],
-    )
+    Ingest(store, files, loads.ALL_LOADS, run_name, numeric_versions).run_with_upkeep()
     return store.warehouse.row_counts([table.name for table in AUDIT_TABLES])
 
 
+def ingest_area_folders(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    *,
+    jobs: str,
+    screenshots: str,
+    contexts: str,
+    project: str,
+) -> DataFrame:
+    """Run a first ingest from one folder per area, and return each table's size per project.
+
+    Files are found by their extension at any depth; the names of folders mean nothing. All context
+    files belong to ``project``, so like-named groups compete to be current. Stored audit tables in
+    ``data_dir`` are not read.
+    """
+    store = AuditStore(spark, data_dir, target, supplied=tables.EXTERNAL_LISTS)
+    definitions = (".item", ".properties")
+
+    def files() -> DataFrame:
+        return (
+            read_folder_tree(spark, jobs, project, "process", definitions)
+            .union(read_folder_tree(spark, screenshots, project, "process", [".screenshot"]))
+            .union(read_folder_tree(spark, contexts, project, "context", definitions))
+        )
+
+    Ingest(store, files, loads.ALL_LOADS).run_with_upkeep()
+    rows = (
+        store.read(table).select(F.lit(table.name).alias("table_name"), "nameproject")
+        for table in AUDIT_TABLES
+    )
+    sizes = union_all(*rows).groupBy("table_name", "nameproject").count()
+    return sizes.withColumnRenamed("count", "row_count")
+
+
 def scan_folder(
     spark: SparkSession, data_dir: str, target: str | None = None, *, source: str
 ) -> DataFrame:

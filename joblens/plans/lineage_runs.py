@@ -8,6 +8,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joblens import tables
 from joblens.ingest import loads, upkeep
@@ -19,11 +20,29 @@ from joblens.operators.constraints import REJECT_REASON
 from joblens.operators.merge import delete_matching, keep_matching, mark_matching, union_all
 from joblens.plans.ingest import Ingest
 from joblens.plans.steps import Step, run_steps
+from joblens.sources.folders import read_folder_tree
 from joblens.sources.store import AuditStore
 from joblens.sources.warehouse import empty_frame
-from joblens.tables import PLAIN_MAPPER, XML_MAPPER, Table
+from joblens.tables import JOB, PLAIN_MAPPER, XML_MAPPER, Table
 
 INPUT_REACH_TABLE = "aud_agg_tmapinputreach"
+EARLIER_LINKS = "lineage_before_ingest"
+
+# The tables whose changes an audit reports. The others depend on the order of stored rows.
+COMPARED_TABLES = (
+    plain.INPUT_OUTPUT,
+    plain.INPUT_JOIN,
+    plain.INPUT_FILTER,
+    plain.INPUT_VARIABLE,
+    plain.VARIABLE_OUTPUT,
+    plain.VARIABLE_FILTER,
+    plain.INPUT_COUNTS,
+    trees.INPUT_OUTPUT,
+    trees.INPUT_JOIN,
+    trees.INPUT_FILTER,
+    trees.INPUT_VARIABLE,
+    trees.INPUT_COUNTS,
+)
 
 
 def _derive_step(table: LineageTable, mappers: Mappers) -> Step:
@@ -77,6 +96,62 @@ def aggregate_lineage(spark: SparkSession, data_dir: str, target: str | None = N
     return store.warehouse.read(AGGREGATION_TABLE)
 
 
+def audit_cycle(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, source: str | None = None
+) -> DataFrame:
+    """Ingest a new export, renew all 17 lineage tables and report how each job's lineage changed.
+
+    The export is the folder tree ``source``, by default the supplied table of files. Lineage that
+    the target lacks is first derived from the stored audit. Returns, per table and job, how many
+    links were ``kept``, ``added`` and ``removed``. The earlier links are saved under the run's id,
+    so starting the same export again, also after a stop, finishes it and gives the same report.
+    """
+    store = AuditStore(spark, data_dir, target)
+    warehouse = store.warehouse
+    files = store.files if source is None else partial(read_folder_tree, spark, source)
+    ingest = Ingest(store, files, loads.ALL_LOADS)
+    # Each job with the table that it writes last.
+    lineage_jobs = {
+        mapper_lineage: plain.UNUSED_COLUMNS.name,
+        xml_mapper_lineage: trees.UNUSED_COLUMNS.name,
+        aggregate_lineage: AGGREGATION_TABLE,
+    }
+
+    def written_links() -> DataFrame:
+        # Keys may hold whole expressions, so they are compared by their digests.
+        links = []
+        for table in COMPARED_TABLES:
+            rows = warehouse.read(table.name)
+            digest = F.unhex(F.sha2(F.to_json(F.struct(*table.key or rows.columns)), 256))
+            name = F.lit(table.name).alias("table_name")
+            links.append(rows.select(name, *JOB, digest.alias("link")))
+        return union_all(*links)
+
+    for job, last_table in lineage_jobs.items():
+        if not warehouse.has(last_table):
+            job(spark, data_dir, warehouse.root)
+    save_links = Step("save", EARLIER_LINKS, written_links)
+    ingest.run([save_links])
+    ingest.run_with_upkeep()
+    for job in lineage_jobs:
+        job(spark, data_dir, warehouse.root)
+
+    earlier = warehouse.read(EARLIER_LINKS, label=save_links.label(ingest.run_id))
+    before, after = F.col("before"), F.col("after")
+    return (
+        earlier.withColumn("is_new", F.lit(False))
+        .unionByName(written_links().withColumn("is_new", F.lit(True)))
+        .groupBy("table_name", *JOB, "link")
+        .agg(F.bool_or(~F.col("is_new")).alias("before"), F.bool_or("is_new").alias("after"))
+        .groupBy("table_name", *JOB)
+        .agg(
+            F.count_if(before & after).alias("kept"),
+            F.count_if(~before).alias("added"),
+            F.count_if(~after).alias("removed"),
+        )
+    )
+
+
 def first_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """From the exported files alone to each mapper input column's reach and whether it is unused.
 

@@ -10,7 +10,7 @@ import logging
 import os
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from functools import partial
 from itertools import islice
@@ -114,17 +114,28 @@ def _read_files(uri: str, batches: Batches) -> Batches:
                 start, size, texts = end, 0, []
 
 
-def read_folder_tree(spark: SparkSession, folder: str, project: str | None = None) -> DataFrame:
+def read_folder_tree(
+    spark: SparkSession,
+    folder: str,
+    project: str | None = None,
+    area: str | None = None,
+    extensions: Sequence[str] | None = None,
+) -> DataFrame:
     """``file_path`` (``WORKSPACE/AREA/.../NAME``), ``workspace`` and ``file_text`` of every file.
 
-    ``folder`` holds workspaces, or is itself one of the ``AREAS``. The workspace of such a folder
-    is ``project``, by default the name of the folder above it. Files are read as UTF-8 or, failing
-    that, in the encoding that they declare. The text is null if a file is unreadable or has an
-    extension that no job reads.
+    ``folder`` holds workspaces, or is itself one of the ``AREAS``: the given ``area``, else the one
+    it is named after. The workspace of such a folder is ``project``, by default the name of the
+    folder above it. Given ``extensions``, files with any other are left out.
+
+    Files are read as UTF-8 or, failing that, in the encoding that they declare. The text is null if
+    a file is unreadable or has an extension that no job reads.
     """
     uri, cores = folder_uri(spark, folder), spark.sparkContext.defaultParallelism
     *_, above, name = unquote(uri).split("/")
-    prefix = f"{project or above}/{name}/" if name in AREAS else ""
+    if project and "/" in project:
+        raise ValueError(f"a project's name holds no slash: {project!r}")
+    area = area or name
+    prefix = f"{project or above}/{area}/" if area in AREAS else ""
     is_folder, full_path = F.col("is_folder"), F.concat(F.lit(prefix), "file_path")
 
     # The folders of each level are dealt out anew, so that no task walks a whole subtree.
@@ -139,12 +150,16 @@ def read_folder_tree(spark: SparkSession, folder: str, project: str | None = Non
         folders = level.rows.where(is_folder).select("file_path").repartition(tasks, "file_path")
 
     files = union_all(*levels)
+    wanted = extensions or READ_EXTENSIONS
+    is_wanted = F.regexp_extract("file_path", r"\.[^./]*\z", 0).isin(*wanted)
+    if extensions:
+        files = files.where(is_wanted)
     in_an_area = F.split_part(full_path, F.lit("/"), F.lit(2)).isin(*AREAS)
-    cost, n_in_areas = files.agg(
-        F.sum(F.col("size") + _OPENING_BYTES), F.count_if(in_an_area)
+    cost, n_known = files.agg(
+        F.sum(F.col("size") + _OPENING_BYTES), F.count_if(in_an_area & is_wanted)
     ).first()
-    if not n_in_areas:
-        log.warning("no file of %s lies in WORKSPACE/AREA, with AREA one of %s", folder, AREAS)
+    if not n_known:
+        log.warning("%s has no %s file in WORKSPACE/AREA, with AREA in %s", folder, wanted, AREAS)
     return (
         files.select("file_path")
         .repartition(max(cores, (cost or 0) // _TASK_BYTES), "file_path")

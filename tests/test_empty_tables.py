@@ -16,9 +16,10 @@ JOBS = {name: job for name, job in cli.jobs().items() if not name.endswith("_tab
 def results(spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("tables"), executiondate=[])
     source = str(tmp_path_factory.mktemp("source"))
+    known = dict.fromkeys(["source", "jobs", "screenshots", "contexts"], source) | {"project": "P"}
 
     def rows_of(job):
-        options = {"source": source} if "source" in inspect.signature(job).parameters else {}
+        options = {name: known[name] for name in inspect.signature(job).parameters if name in known}
         return job(spark, data_dir, **options).collect()
 
     with ThreadPoolExecutor(6) as pool:
