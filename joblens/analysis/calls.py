@@ -1,6 +1,6 @@
 """The graph of jobs that run other jobs. Calls never leave a project."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.analysis.datasets import component_datasets
@@ -18,24 +18,28 @@ from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
 from joblens.tables import COMPONENT, JOB, JOB_CALLER
 
-_IS_CALL = f"aud_componentname = '{JOB_CALLER}' AND aud_nameelementnode = 'PROCESS'"
+
+def _calls(parameters: DataFrame) -> DataFrame:
+    return parameters.where(
+        (F.col("aud_componentname") == JOB_CALLER) & (F.col("aud_nameelementnode") == "PROCESS")
+    )
 
 
-def _node(name: str = "namejob", kind: str = "'job'") -> str:
-    return f"named_struct('nameproject', nameproject, 'kind', {kind}, 'name', {name})"
+def _node(name: str = "namejob", kind: Column | str = "job") -> Column:
+    return F.struct("nameproject", F.lit(kind).alias("kind"), F.col(name).alias("name"))
 
 
-def _edges(rows: DataFrame, source: str, target: str) -> DataFrame:
-    return rows.selectExpr("nameproject AS scope", f"{source} AS source", f"{target} AS target")
+def _edges(rows: DataFrame, source: Column, target: Column) -> DataFrame:
+    return rows.select("nameproject", source, target).toDF("scope", "source", "target")
 
 
 def _start(jobs: DataFrame) -> DataFrame:
-    return jobs.selectExpr("nameproject AS scope", f"{_node()} AS node")
+    return jobs.select("nameproject", _node()).toDF("scope", "node")
 
 
 def call_edges(parameters: DataFrame) -> DataFrame:
     """An edge from caller to callee for every stored call, old and switched-off ones included."""
-    calls = parameters.where(f"{_IS_CALL} AND aud_valueelementnode IS NOT NULL")
+    calls = _calls(parameters).where(F.col("aud_valueelementnode").isNotNull())
     return _edges(calls, _node(), _node("aud_valueelementnode"))
 
 
@@ -45,7 +49,7 @@ def scheduled_jobs(executions: DataFrame) -> DataFrame:
 
 
 def _nodes(jobs: DataFrame) -> DataFrame:
-    return jobs.selectExpr(f"{_node()} AS node")
+    return jobs.select(_node().alias("node"))
 
 
 def hierarchy_levels(
@@ -59,13 +63,13 @@ def hierarchy_levels(
     tiers = [_nodes(scheduled_jobs(executions)).distinct()]
     while len(tiers) < levels:
         called = keep_matching(edges, tiers[-1].toDF("source"))
-        tiers.append(called.selectExpr("target AS node").distinct())
+        tiers.append(called.select(F.col("target").alias("node")).distinct())
     placed = union_all(
         *(
-            tier.selectExpr(
-                "node.nameproject AS project_name",
-                "node.name AS job_name",
-                f"'{level}' AS call_level",
+            tier.select(
+                F.col("node.nameproject").alias("project_name"),
+                F.col("node.name").alias("job_name"),
+                F.lit(str(level)).alias("call_level"),
             )
             for level, tier in enumerate(tiers, 1)
         )
@@ -79,31 +83,34 @@ def depth_from_schedule(
     """Each registered job's least level below the schedule; a job that has none ``is_dead``."""
     reached = graph.reachable(_start(scheduled_jobs(executions)), call_edges(parameters))
     jobs = _nodes(registered_jobs(registry).dropna()).distinct()
-    return jobs.join(reached, "node", "left").selectExpr(
-        "node.nameproject AS project_name",
-        "node.name AS job_name",
-        "distance + 1 AS depth",
-        "distance IS NULL AS is_dead",
+    return jobs.join(reached, "node", "left").select(
+        F.col("node.nameproject").alias("project_name"),
+        F.col("node.name").alias("job_name"),
+        (F.col("distance") + 1).alias("depth"),
+        F.col("distance").isNull().alias("is_dead"),
     )
 
 
 def _with_group_facts(members: DataFrame, name: str, size: str) -> DataFrame:
     """Add the least job name and the size of each group; a job without a label stands alone."""
     members = snapshot(members.withColumn("label", F.coalesce("label", F.to_json("node")))).rows
-    groups = lookup_table(members, ["label"], f"min(node.name) AS {name}", f"count(*) AS {size}")
+    facts = F.min("node.name").alias(name), F.count("*").alias(size)
+    groups = lookup_table(members, ["label"], *facts)
     extras = members.drop("node", "label").columns
-    return members.join(groups, "label").selectExpr(
-        "node.nameproject", "node.name AS namejob", name, size, *extras
+    return members.join(groups, "label").select(
+        "node.nameproject", F.col("node.name").alias("namejob"), name, size, *extras
     )
 
 
 def call_cycles(parameters: DataFrame) -> DataFrame:
     """The jobs that can end up calling themselves, grouped by the loop they share."""
     edges = call_edges(parameters)
-    loops = edges.where("source = target").selectExpr("source AS node", "true AS calls_itself")
+    loops = edges.where(F.col("source") == F.col("target")).select(
+        F.col("source").alias("node"), F.lit(True).alias("calls_itself")
+    )
     members = graph.strongly_connected_components(edges).join(loops.distinct(), "node", "full")
     cycles = _with_group_facts(members.fillna(False), "cycle_name", "cycle_size")
-    return cycles.where("cycle_size > 1 OR calls_itself")
+    return cycles.where((F.col("cycle_size") > 1) | F.col("calls_itself"))
 
 
 def job_families(parameters: DataFrame) -> DataFrame:
@@ -119,36 +126,41 @@ def change_impact(parameters: DataFrame, changed: DataFrame) -> DataFrame:
 
     Datasets are nodes of the search, so their writers are never paired with their readers.
     """
-    job, dataset = _node(), _node("dataset", "dataset_kind")
+    job, dataset = _node(), _node("dataset", F.col("dataset_kind"))
     by_data = _edges(
         component_datasets(parameters),
-        f"if(reads, {dataset}, {job})",
-        f"if(reads, {job}, {dataset})",
+        F.when(F.col("reads"), dataset).otherwise(job),
+        F.when(F.col("reads"), job).otherwise(dataset),
     )
     # A call gets a node in the middle as well, so that every effect is two edges long.
-    calls = parameters.where(f"{_IS_CALL} AND aud_valueelementnode IS NOT NULL")
-    callee, call = _node("aud_valueelementnode"), _node("aud_valueelementnode", "'call'")
+    calls = _calls(parameters).where(F.col("aud_valueelementnode").isNotNull())
+    callee, call = _node("aud_valueelementnode"), _node("aud_valueelementnode", "call")
     edges = union_all(by_data, _edges(calls, callee, call), _edges(calls, call, job))
     return (
         graph.reachable(_start(changed), edges)
-        .where("node.kind = 'job'")
-        .selectExpr("node.nameproject", "node.name AS namejob", "int(distance DIV 2) AS distance")
+        .where(F.col("node.kind") == "job")
+        .select("node.nameproject", "node.name", (F.col("distance") / 2).cast("int"))
+        .toDF(*JOB, "distance")
     )
 
 
 def broken_calls(parameters: DataFrame, registry: DataFrame) -> DataFrame:
     """Current calls to a job that the caller's project does not have, with the likely reason."""
-    calls = latest_per_key(
-        parameters.where(f"{_IS_CALL} AND aud_componentvalue IS NOT NULL"), COMPONENT
-    ).selectExpr(*JOB, "aud_componentvalue AS component", "aud_valueelementnode AS child_job")
+    calls = (
+        latest_per_key(_calls(parameters).where(F.col("aud_componentvalue").isNotNull()), COMPONENT)
+        .select(*COMPONENT, "aud_valueelementnode")
+        .toDF(*JOB, "component", "child_job")
+    )
     known = registered_jobs(registry).toDF("nameproject", "child_job")
     folded = fold_name("child_job").alias("folded")
 
     broken = delete_matching(calls, known).select("*", folded)
     broken = mark_matching(broken, known.select("nameproject", folded), "is_misspelt")
     broken = mark_matching(broken, known.select("child_job"), "is_elsewhere")
-    reason = """CASE WHEN coalesce(child_job, '') = '' THEN 'no_name'
-        WHEN is_misspelt THEN 'misspelt'
-        WHEN is_elsewhere THEN 'other_project'
-        ELSE 'unknown' END AS reason"""
-    return broken.selectExpr(*calls.columns, reason)
+    reason = (
+        F.when(F.col("child_job").isNull() | (F.col("child_job") == ""), "no_name")
+        .when(F.col("is_misspelt"), "misspelt")
+        .when(F.col("is_elsewhere"), "other_project")
+        .otherwise("unknown")
+    )
+    return broken.select(*calls.columns, reason.alias("reason"))

@@ -13,26 +13,29 @@ from joblens.tables import JOB
 def parameter_changes(documents: DataFrame, parameters: DataFrame) -> DataFrame:
     """The parameters that each exported job has ``added``, ``removed`` or ``changed``."""
     key = [*JOB, "component", "parameter_name"]
-    exported = unnest(active_nodes(documents), "node_parameters", "parameter").selectExpr(
-        *key, "struct(position, parameter_value AS value) AS exported"
+    exported = unnest(active_nodes(documents), "node_parameters", "parameter").select(
+        *key, F.struct("position", F.col("parameter_value").alias("value")).alias("exported")
     )
-    stored = keep_matching(
-        parameters, documents.selectExpr("nameproject", "name AS namejob")
-    ).selectExpr(
-        *JOB,
-        "aud_componentvalue AS component",
-        "aud_nameelementnode AS parameter_name",
-        "struct(row_id, aud_valueelementnode AS value) AS stored",
+    stored = (
+        keep_matching(parameters, documents.select("nameproject", "name").toDF(*JOB))
+        .withColumn("value", F.col("aud_valueelementnode"))
+        .select(*JOB, "aud_componentvalue", "aud_nameelementnode", F.struct("row_id", "value"))
+        .toDF(*key, "stored")
+    )
+    old_value, new_value = F.col("stored.value"), F.col("exported.value")
+    change_kind = (
+        F.when(F.col("stored").isNull(), "added")
+        .when(F.col("exported").isNull(), "removed")
+        .when(~old_value.eqNullSafe(new_value), "changed")
     )
-    change_kind = """CASE WHEN stored IS NULL THEN 'added' WHEN exported IS NULL THEN 'removed'
-        WHEN stored.value IS DISTINCT FROM exported.value THEN 'changed' END AS change_kind"""
     return (
         union_all(exported, stored)
-        .where("component IS NOT NULL AND parameter_name IS NOT NULL")
+        .dropna(subset=["component", "parameter_name"])
         .groupBy(*key)
-        .agg(F.expr("max(stored) AS stored"), F.expr("max(exported) AS exported"))
-        .selectExpr(*key, change_kind, "stored.value AS old_value", "exported.value AS new_value")
-        .where("change_kind IS NOT NULL")
+        .agg(F.max("stored").alias("stored"), F.max("exported").alias("exported"))
+        .select(*key, change_kind, old_value, new_value)
+        .toDF(*key, "change_kind", "old_value", "new_value")
+        .where(F.col("change_kind").isNotNull())
     )
 
 
@@ -42,25 +45,25 @@ def newest_versions(files: DataFrame) -> DataFrame:
     Ingest compares versions as text, where 0.9 beats 0.10; ``differs`` shows whom that affects.
     Versions that are not numeric rank lowest.
     """
-    items = identify(files).where(f"kind = '{JOB_ITEM}' AND name IS NOT NULL")
+    items = identify(files).where((F.col("kind") == JOB_ITEM) & F.col("name").isNotNull())
     versions = items.groupBy("nameproject", "name", "version").agg(
-        F.expr("min(file_path) AS file_path"), F.expr("count(*) AS files")
+        F.min("file_path").alias("file_path"), F.count("*").alias("files")
     )
     ranked = F.struct(numeric_version(F.col("version")), "version", "file_path")
     return (
         versions.groupBy("nameproject", "name")
         .agg(
             F.max(ranked).alias("newest"),
-            F.expr("max(version) AS text_version"),
-            F.expr("sum(files) AS files"),
+            F.max("version").alias("text_version"),
+            F.sum("files").alias("files"),
         )
-        .selectExpr(
+        .select(
             "nameproject",
-            "name AS namejob",
+            F.col("name").alias("namejob"),
             "newest.file_path",
             "newest.version",
             "text_version",
-            "newest.version != text_version AS differs",
+            (F.col("newest.version") != F.col("text_version")).alias("differs"),
             "files",
         )
     )

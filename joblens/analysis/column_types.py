@@ -45,7 +45,7 @@ def _rules(labelled: DataFrame, folds: int) -> DataFrame:
     )
     rule = f"""struct(max(seen) / (sum(seen) + {_DOUBT}D) AS reliability,
         max(struct(seen, declared_type)).declared_type AS type) AS rule"""
-    return lookup_table(counts.where("seen > 0"), ["cue", "fold"], rule)
+    return lookup_table(counts.where("seen > 0"), ["cue", "fold"], F.expr(rule))
 
 
 def _with_fallback(columns: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def suggest_types(schema_columns: DataFrame, folds: int = 10) -> DataFrame:
     rules = _rules(columns.where("declared_type IS NOT NULL"), folds)
     # Like columns abound, so each profile is judged once per fold rather than once per row.
     votes = _with_cues(columns.select("profile", "fold").distinct()).join(rules, ["cue", "fold"])
-    verdicts = lookup_table(votes, ["profile", "fold"], "max(rule).type AS learnt_type")
+    verdicts = lookup_table(votes, ["profile", "fold"], F.max("rule")["type"].alias("learnt_type"))
     return (
         _with_fallback(columns)
         .join(verdicts, ["profile", "fold"], "left")

@@ -15,13 +15,13 @@ def component_inventory(documents: DataFrame) -> DataFrame:
     Counting rolls up from jobs to projects, so the commonest type is no larger a group than others.
     """
     nodes = active_nodes(documents).select(*JOB, "node_componentName", "node_componentVersion")
-    components = F.expr("sum(components) AS components")
+    components = F.sum("components").alias("components")
     return (
         nodes.toDF(*JOB, *_KIND)
         .groupBy(*_KIND, *JOB)
-        .agg(F.expr("count(*) AS components"))
+        .agg(F.count("*").alias("components"))
         .groupBy(*_KIND, "nameproject")
-        .agg(components, F.expr("count(*) AS jobs"))
+        .agg(components, F.count("*").alias("jobs"))
         .groupBy(*_KIND)
-        .agg(components, F.expr("sum(jobs) AS jobs"), F.expr("count(*) AS projects"))
+        .agg(components, F.sum("jobs").alias("jobs"), F.count("*").alias("projects"))
     )

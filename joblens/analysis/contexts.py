@@ -1,6 +1,8 @@
 """Where context variables are used, and whether they are declared."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,8 @@ CONNECTION_PARAMETER_NAMES = ("HOST", "PORT", "DBNAME", "USER", "PASS")
 def _expressions(table: Table, rows: DataFrame) -> DataFrame:
     columns = EXPRESSION_COLUMNS[table]
     if table in tables.XML_TWINS:
-        rows = rows.where(f"aud_componentname = '{tables.PLAIN_MAPPER}'")
-    rows = rows.where(" OR ".join(f"contains({column}, 'context.')" for column in columns))
+        rows = rows.where(F.col("aud_componentname") == tables.PLAIN_MAPPER)
+    rows = rows.where(reduce(or_, (F.col(column).contains("context.") for column in columns)))
     owner = [*JOB, "aud_componentname", "aud_componentvalue"]
     texts = rows.unpivot(owner, list(columns), "found_in", "aud_expression")
     return texts.select("found_in", *owner, "aud_expression")
@@ -37,7 +39,7 @@ def _expressions(table: Table, rows: DataFrame) -> DataFrame:
 def context_usage(stored: Mapping[Table, DataFrame]) -> DataFrame:
     """Each distinct parameter, plain-mapper expression and filter that uses a context variable."""
     texts = union_all(*(_expressions(table, rows) for table, rows in stored.items()))
-    return texts.where("contains(aud_expression, 'context.')").distinct()
+    return texts.where(F.col("aud_expression").contains("context.")).distinct()
 
 
 def variable_audit(documents: DataFrame) -> DataFrame:
@@ -45,27 +47,35 @@ def variable_audit(documents: DataFrame) -> DataFrame:
 
     That is ``unused``, ``undeclared``, ``incomplete`` (some environment lacks it) or ``ok``.
     """
-    texts = unnest(active_nodes(documents), "node_descendants", "part").selectExpr(
-        *JOB, "concat_ws(' ', part_value, part_expression, part_expressionFilter) AS text"
+    text = F.concat_ws(" ", "part_value", "part_expression", "part_expressionFilter")
+    uses = (
+        unnest(active_nodes(documents), "node_descendants", "part")
+        .withColumn("text", text)
+        .where(F.col("text").contains("context."))
+        .select(*JOB, F.explode(scan("text", rf"context\.(?=({WORD}))")).alias("variable_name"))
     )
-    used = F.explode(scan("text", rf"context\.(?=({WORD}))")).alias("variable_name")
-    uses = texts.where("contains(text, 'context.')").select(*JOB, used)
 
-    environments = elements(documents, "own_contexts", "environment", "size(own_contexts) AS total")
-    declared = "explode(array_distinct(array_compact(environment_own_variables.name)))"
-    declarations = environments.selectExpr(*JOB, "total", f"{declared} AS variable_name")
+    total = F.size("own_contexts").alias("total")
+    declared = F.explode(F.array_distinct(F.array_compact("environment_own_variables.name")))
+    declarations = elements(documents, "own_contexts", "environment", total).select(
+        *JOB, "total", declared.alias("variable_name")
+    )
 
-    status = """CASE WHEN uses = 0 THEN 'unused' WHEN environments = 0 THEN 'undeclared'
-        WHEN environments < total THEN 'incomplete' ELSE 'ok' END AS status"""
+    status = (
+        F.when(F.col("uses") == 0, "unused")
+        .when(F.col("environments") == 0, "undeclared")
+        .when(F.col("environments") < F.col("total"), "incomplete")
+        .otherwise("ok")
+    )
     return (
         union_all(uses, declarations)
         .groupBy(*JOB, "variable_name")
         .agg(
-            F.expr("count_if(total IS NULL) AS uses"),
-            F.expr("count(total) AS environments"),
-            F.expr("max(total) AS total"),
+            F.count_if(F.col("total").isNull()).alias("uses"),
+            F.count("total").alias("environments"),
+            F.max("total").alias("total"),
         )
-        .selectExpr(*JOB, "variable_name", "uses", "environments", status)
+        .select(*JOB, "variable_name", "uses", "environments", status.alias("status"))
     )
 
 

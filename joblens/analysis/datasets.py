@@ -18,7 +18,7 @@ _SQL_SOURCE = rf"(?:from|join)[ \t\r\n]++(?=({_SQL_TOKEN}))"
 
 def _latest_values(parameters: DataFrame, *names: str) -> DataFrame:
     named = parameters.where(F.col("aud_nameelementnode").isin(*names))
-    latest = latest_per_key(named.where("aud_componentvalue IS NOT NULL"), PARAMETERS.key)
+    latest = latest_per_key(named.where(F.col("aud_componentvalue").isNotNull()), PARAMETERS.key)
     return latest.withColumnRenamed("aud_componentvalue", "component").withColumn(
         "value", flatten_literal("aud_valueelementnode")
     )
@@ -30,17 +30,17 @@ def component_datasets(parameters: DataFrame) -> DataFrame:
     Names are compared without quoting, outer spaces and ASCII case. Context variables in them are
     not resolved.
     """
+    kind = F.col("aud_componentname")
     return (
         _latest_values(parameters, "TABLE", "FILENAME")
         .withColumn("dataset", fold_name("value"))
-        .where("contains(aud_componentname, 'Input') OR contains(aud_componentname, 'Output')")
-        .where("dataset != ''")
-        .selectExpr(
+        .where((kind.contains("Input") | kind.contains("Output")) & (F.col("dataset") != ""))
+        .select(
             *JOB,
             "component",
-            "aud_nameelementnode AS dataset_kind",
+            F.col("aud_nameelementnode").alias("dataset_kind"),
             "dataset",
-            "contains(aud_componentname, 'Input') AS reads",
+            kind.contains("Input").alias("reads"),
         )
     )
 
@@ -50,7 +50,7 @@ def dataset_access(parameters: DataFrame) -> DataFrame:
     return (
         component_datasets(parameters)
         .groupBy(*JOB, "dataset_kind", "dataset")
-        .agg(F.expr("count_if(reads) AS readers"), F.expr("count_if(NOT reads) AS writers"))
+        .agg(F.count_if("reads").alias("readers"), F.count_if(~F.col("reads")).alias("writers"))
     )
 
 
@@ -60,13 +60,14 @@ def job_dependencies(access: DataFrame) -> DataFrame:
     A dataset links all its writers to all its readers, so popular ones are joined in tiles.
     """
     access = snapshot(access).rows
-    writers = access.where("writers > 0").selectExpr(*DATASET, "namejob AS writer_job")
-    readers = access.where("readers > 0").selectExpr(*DATASET, "namejob AS reader_job")
+    job = F.col("namejob")
+    writers = access.where(F.col("writers") > 0).select(*DATASET, job.alias("writer_job"))
+    readers = access.where(F.col("readers") > 0).select(*DATASET, job.alias("reader_job"))
     return (
         tiled_join(writers, readers, DATASET)
-        .where("writer_job != reader_job")
+        .where(F.col("writer_job") != F.col("reader_job"))
         .groupBy("nameproject", "writer_job", "reader_job")
-        .agg(F.expr("count(*) AS datasets"), F.expr("min(dataset) AS first_dataset"))
+        .agg(F.count("*").alias("datasets"), F.min("dataset").alias("first_dataset"))
     )
 
 
@@ -83,5 +84,5 @@ def sql_source_tables(parameters: DataFrame) -> DataFrame:
         _latest_values(parameters, "QUERY", "sql", "query")
         .select(*JOB, "component", F.explode(_named_tables("value")).alias("source_table"))
         .groupBy(*JOB, "component", "source_table")
-        .agg(F.expr("count(*) AS mentions"))
+        .agg(F.count("*").alias("mentions"))
     )

@@ -19,32 +19,31 @@ def project_summary(
 ) -> DataFrame:
     """One line per project, rolled up from components to jobs to projects."""
     components = parameters.groupBy(*COMPONENT).agg(
-        F.expr(f"bool_or(aud_componentname IN ('{PLAIN_MAPPER}', '{XML_MAPPER}')) AS is_mapper"),
+        F.bool_or(F.col("aud_componentname").isin(PLAIN_MAPPER, XML_MAPPER)).alias("is_mapper"),
         F.bool_or(is_off_switch()).alias("is_off"),
         F.bool_or(F.col("exec_date") == run_date).alias("is_fresh"),
-        F.expr("max(exec_date) AS last_loaded"),
+        F.max("exec_date").alias("last_loaded"),
     )
-    named = "aud_componentvalue IS NOT NULL"
+    named = F.col("aud_componentvalue").isNotNull()
     jobs = components.groupBy(*JOB).agg(
-        F.expr(f"count_if({named}) AS components"),
-        F.expr(f"count_if({named} AND is_mapper) AS mappers"),
-        F.expr(f"count_if({named} AND is_off) AS switched_off"),
-        F.expr("bool_or(is_fresh) AS is_fresh"),
-        F.expr("max(last_loaded) AS last_loaded"),
+        F.count_if(named).alias("components"),
+        F.count_if(named & F.col("is_mapper")).alias("mappers"),
+        F.count_if(named & F.col("is_off")).alias("switched_off"),
+        F.bool_or("is_fresh").alias("is_fresh"),
+        F.max("last_loaded").alias("last_loaded"),
     )
     jobs = mark_matching(jobs, scheduled_jobs(executions), "is_scheduled")
     jobs = mark_matching(jobs, registered_names(registry), "is_registered")
-    totals = (
-        "count(*) AS jobs",
-        "sum(components) AS components",
-        "sum(mappers) AS mappers",
-        "sum(switched_off) AS switched_off",
-        "count_if(NOT is_registered) AS stale_jobs",
-        "count_if(is_scheduled) AS scheduled_jobs",
-        "count_if(is_fresh) AS fresh_jobs",
-        "max(last_loaded) AS last_loaded",
+    return jobs.groupBy("nameproject").agg(
+        F.count("*").alias("jobs"),
+        F.sum("components").alias("components"),
+        F.sum("mappers").alias("mappers"),
+        F.sum("switched_off").alias("switched_off"),
+        F.count_if(~F.col("is_registered")).alias("stale_jobs"),
+        F.count_if("is_scheduled").alias("scheduled_jobs"),
+        F.count_if("is_fresh").alias("fresh_jobs"),
+        F.max("last_loaded").alias("last_loaded"),
     )
-    return jobs.groupBy("nameproject").agg(*map(F.expr, totals))
 
 
 def stale_job_preview(parameters: DataFrame, registry: DataFrame) -> DataFrame:
@@ -52,10 +51,10 @@ def stale_job_preview(parameters: DataFrame, registry: DataFrame) -> DataFrame:
 
     A nameless registry row could be any job, so it makes staleness unknown for all unmatched jobs.
     """
-    jobs = parameters.groupBy(*JOB).agg(F.expr("count(*) AS stored_rows"))
+    jobs = parameters.groupBy(*JOB).agg(F.count("*").alias("stored_rows"))
     jobs = mark_matching(jobs, registered_jobs(registry), "in_own_project")
     jobs = mark_matching(jobs, registered_names(registry), "is_registered")
-    all_named = registry.selectExpr("count_if(job_name IS NULL) = 0").scalar()
+    all_named = registry.select(F.count_if(F.col("job_name").isNull()) == 0).scalar()
     is_stale = F.when(F.col("is_registered"), False).when(all_named, True)
     return jobs.select(*JOB, "stored_rows", is_stale.alias("is_stale"), "in_own_project")
 
@@ -65,11 +64,11 @@ def approximate_cardinalities(parameters: DataFrame) -> DataFrame:
 
     def estimate(name: str, *columns: str) -> Column:
         # Hashing first lets the sketch count empty strings and pairs.
-        item = f"if({columns[-1]} IS NULL, NULL, xxhash64({', '.join(columns)}))"
-        return F.expr(f"hll_sketch_estimate(hll_sketch_agg({item}, {_SKETCH_BITS})) AS {name}")
+        item = F.when(F.col(columns[-1]).isNotNull(), F.xxhash64(*columns))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(item, _SKETCH_BITS)).alias(name)
 
     return parameters.groupBy("nameproject").agg(
-        F.expr("count(*) AS parameter_rows"),
+        F.count("*").alias("parameter_rows"),
         estimate("jobs", "namejob"),
         estimate("components", "namejob", "aud_componentvalue"),
         estimate("parameter_values", "aud_valueelementnode"),
@@ -78,16 +77,15 @@ def approximate_cardinalities(parameters: DataFrame) -> DataFrame:
 
 def value_length_quantiles(parameters: DataFrame) -> DataFrame:
     """How long each parameter's values get: the maximum and three approximate quantiles."""
-    lengths = parameters.selectExpr(
-        "aud_nameelementnode AS parameter_name", "length(aud_valueelementnode) AS size"
-    )
+    quantiles = F.percentile_approx("size", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
-        lengths.where("parameter_name IS NOT NULL AND size IS NOT NULL")
+        parameters.select("aud_nameelementnode", F.length("aud_valueelementnode"))
+        .toDF("parameter_name", "size")
+        .dropna()
         .groupBy("parameter_name")
         .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr("max(size) AS max_length"),
-            F.expr(f"percentile_approx(size, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q"),
+            F.count("*").alias("value_count"),
+            F.max("size").alias("max_length"),
+            *(quantiles[n].alias(name) for n, name in enumerate(("p50", "p90", "p99"))),
         )
-        .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

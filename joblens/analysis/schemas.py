@@ -14,11 +14,13 @@ _SCHEMA = (*JOB, "component", "view_name")
 
 
 def _flow_columns(schema_columns: DataFrame) -> DataFrame:
-    return schema_columns.where("aud_connector = 'FLOW' AND aud_columnname IS NOT NULL").selectExpr(
+    return schema_columns.where(
+        (F.col("aud_connector") == "FLOW") & F.col("aud_columnname").isNotNull()
+    ).select(
         *JOB,
-        "aud_componentvalue AS component",
-        "aud_namecomponentview AS view_name",
-        "aud_columnname AS column_name",
+        F.col("aud_componentvalue").alias("component"),
+        F.col("aud_namecomponentview").alias("view_name"),
+        F.col("aud_columnname").alias("column_name"),
         "aud_type",
         "row_id",
     )
@@ -36,35 +38,40 @@ def flow_mismatches(connections: DataFrame, schema_columns: DataFrame) -> DataFr
     """
     columns = _flow_columns(schema_columns)
     flows = (
-        connections.where("aud_connectorname = 'FLOW'")
+        connections.where(F.col("aud_connectorname") == "FLOW")
         .select(*JOB, "aud_sourcecomponent", "aud_targetcomponent", "aud_metaname")
         .toDF(*_FLOW)
-        .where("NOT startswith(target_component, 'tAggregate')")
+        .where(~F.col("target_component").startswith("tAggregate"))
         .distinct()
     )
     schemas = columns.select(*_SCHEMA)
     flows = keep_matching(flows, schemas.toDF(*JOB, "source_component", "schema_name"))
-    receivers = schemas.where("component = view_name").drop("view_name")
+    receivers = schemas.where(F.col("component") == F.col("view_name")).drop("view_name")
     flows = keep_matching(flows, receivers.toDF(*JOB, "target_component"))
 
-    ends = flows.selectExpr(
-        "*",
-        """stack(2, true, source_component, schema_name, false, target_component, target_component)
-        AS (sends, component, view_name)""",
+    sends, receiver = F.col("sends"), F.col("target_component")
+    ends = flows.withColumn("sends", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "component": F.when(sends, F.col("source_component")).otherwise(receiver),
+            "view_name": F.when(sends, F.col("schema_name")).otherwise(receiver),
+        }
+    )
+    problem = (
+        F.when(~F.col("is_received"), "not_received")
+        .when(~F.col("is_sent"), "not_sent")
+        .when(F.col("sent_type") != F.col("received_type"), "type")
     )
-    problem = """CASE WHEN NOT is_received THEN 'not_received' WHEN NOT is_sent THEN 'not_sent'
-        WHEN sent_type != received_type THEN 'type' END AS problem"""
     return (
         ends.join(_latest(columns), list(_SCHEMA))
         .groupBy(*_FLOW, "column_name")
         .agg(
-            F.expr("bool_or(sends) AS is_sent"),
-            F.expr("bool_or(NOT sends) AS is_received"),
-            F.expr("max(if(sends, aud_type, NULL)) AS sent_type"),
-            F.expr("max(if(sends, NULL, aud_type)) AS received_type"),
+            F.bool_or(sends).alias("is_sent"),
+            F.bool_or(~sends).alias("is_received"),
+            F.max(F.when(sends, F.col("aud_type"))).alias("sent_type"),
+            F.max(F.when(~sends, F.col("aud_type"))).alias("received_type"),
         )
-        .selectExpr(*_FLOW, "column_name", problem, "sent_type", "received_type")
-        .where("problem IS NOT NULL")
+        .select(*_FLOW, "column_name", problem.alias("problem"), "sent_type", "received_type")
+        .where(F.col("problem").isNotNull())
     )
 
 
@@ -75,20 +82,25 @@ def dataset_drift(parameters: DataFrame, schema_columns: DataFrame) -> DataFrame
     datasets that their project both writes and reads with a known schema are compared. Both sides
     are counted per column, so writers are never paired with readers.
     """
-    columns = _flow_columns(schema_columns).where("component = view_name")
+    columns = _flow_columns(schema_columns).where(F.col("component") == F.col("view_name"))
     uses = _latest(columns).join(component_datasets(parameters), [*JOB, "component"])
-    measures = (
-        "count_if(NOT reads) AS writers",
-        "count_if(reads) AS readers",
-        "min(aud_type) AS first_type",
-        "max(aud_type) AS last_type",
+    counts = snapshot(
+        uses.groupBy(*DATASET, "column_name").agg(
+            F.count_if(~F.col("reads")).alias("writers"),
+            F.count_if("reads").alias("readers"),
+            F.min("aud_type").alias("first_type"),
+            F.max("aud_type").alias("last_type"),
+        )
+    ).rows
+    is_shared = (F.max("writers") > 0) & (F.max("readers") > 0)
+    sides = lookup_table(counts, DATASET, is_shared.alias("is_shared"))
+    problem = (
+        F.when(F.col("writers") == 0, "never_written")
+        .when(F.col("readers") == 0, "never_read")
+        .when(F.col("first_type") != F.col("last_type"), "type")
     )
-    counts = snapshot(uses.groupBy(*DATASET, "column_name").agg(*map(F.expr, measures))).rows
-    sides = lookup_table(counts, DATASET, "max(writers) > 0 AND max(readers) > 0 AS is_shared")
-    problem = """CASE WHEN writers = 0 THEN 'never_written' WHEN readers = 0 THEN 'never_read'
-        WHEN first_type != last_type THEN 'type' END AS problem"""
     return (
-        counts.join(sides.where("is_shared"), list(DATASET), "left_semi")
-        .selectExpr("*", problem)
-        .where("problem IS NOT NULL")
+        counts.join(sides.where(F.col("is_shared")), list(DATASET), "left_semi")
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
     )

@@ -9,7 +9,5 @@ def flag(column: str, default: bool | None = None) -> Column:
 
     Stricter than a cast, which would also accept ``TRUE``, ``1`` or ``yes``.
     """
-    otherwise = "NULL" if default is None else default
-    return F.expr(
-        f"CASE `{column}` WHEN 'true' THEN true WHEN 'false' THEN false ELSE {otherwise} END"
-    )
+    text = F.col(column)
+    return F.when(text == "true", True).when(text == "false", False).otherwise(default)

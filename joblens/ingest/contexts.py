@@ -1,6 +1,7 @@
 """Shredders for context variables, the settings that differ from one environment to the next."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from joblens.functions.flags import flag
 from joblens.ingest.shredding import ORIGIN, elements, job_rows, unnest
@@ -39,8 +40,8 @@ def own_variables(documents: DataFrame) -> DataFrame:
     environments = elements(documents, "own_contexts", "environment")
     return job_rows(
         unnest(environments, "environment_own_variables", "variable"),
-        context_number="position[0] + 1",
-        variable_number="position[1] + 1",
+        context_number=F.col("position")[0] + 1,
+        variable_number=F.col("position")[1] + 1,
         environment="environment_name",
         confirmation_needed="environment_confirmationNeeded",
         variable_name="variable_name",

@@ -28,7 +28,7 @@ def context_group_docs(documents: DataFrame) -> DataFrame:
     return job_rows(
         elements(documents, "properties", "property"),
         namecontextgroup="property_label",
-        property_id="coalesce(property_id, property_xmi_id)",
+        property_id=F.coalesce("property_id", "property_xmi_id"),
         **_DESCRIPTION,
     ).drop("namejob")
 
@@ -36,7 +36,7 @@ def context_group_docs(documents: DataFrame) -> DataFrame:
 def property_extras(documents: DataFrame) -> DataFrame:
     """The free key-value pairs attached to each job; the last value of a key counts."""
     extras = unnest(elements(documents, "properties", "property"), "property_extras", "extra")
-    latest = last_in_file(extras.where("extra_key IS NOT NULL"), ["extra_key"])
+    latest = last_in_file(extras.where(F.col("extra_key").isNotNull()), ["extra_key"])
     return latest.select(*JOB, "extra_key", "extra_value")
 
 
@@ -50,4 +50,4 @@ def screenshots(documents: DataFrame) -> DataFrame:
         width="size.width",
         height="size.height",
     )
-    return reject_where(rows, F.expr("width IS NULL"), "not_a_png")
+    return reject_where(rows, F.col("width").isNull(), "not_a_png")

@@ -78,7 +78,7 @@ def subjobs(documents: DataFrame) -> DataFrame:
     """The names and titles of the job's subjobs."""
     subjob_parameters = elements(documents, "subjob_parameters", "parameter")
     return job_rows(
-        subjob_parameters.where("parameter_name IN ('UNIQUE_NAME', 'SUBJOB_TITLE')"),
+        subjob_parameters.where(F.col("parameter_name").isin("UNIQUE_NAME", "SUBJOB_TITLE")),
         aud_name="parameter_name",
         aud_value="parameter_value",
     )

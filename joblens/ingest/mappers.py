@@ -35,7 +35,7 @@ def outputs(documents: DataFrame) -> DataFrame:
     """Output columns of plain mappers' named tables, with their expression and table filter."""
     tables = unnest(active_nodes(documents, PLAIN_MAPPER), "node_output_tables", "table")
     return component_rows(
-        unnest(tables.where("table_name != ''"), "table_outputs", "entry"),
+        unnest(tables.where(F.col("table_name") != ""), "table_outputs", "entry"),
         aud_outputname="table_name",
         aud_sizestate="table_sizeState",
         aud_expressionfilteroutput="table_expressionFilter",
@@ -60,7 +60,7 @@ def _variables(documents: DataFrame, mapper_type: str) -> DataFrame:
         aud_namevar="entry_name",
         aud_type="entry_type",
         aud_expressionvar="entry_expression",
-        aud_shellmaximized="get(editor_windows, 0).shellMaximized",
+        aud_shellmaximized=F.get("editor_windows", 0)["shellMaximized"],
     )
 
 

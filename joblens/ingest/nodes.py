@@ -1,6 +1,6 @@
 """Shredders for what any component holds: its place, parameters and schemas."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.flags import flag
@@ -16,11 +16,16 @@ from joblens.ingest.shredding import (
 from joblens.operators.windows import forward_fill, running_count
 from joblens.tables import JOB, JOB_CALLER
 
-# TRIM_COLUMN merely repeats the component's schema.
-_IS_TABLE = "parameter_field = 'TABLE' AND parameter_name IS DISTINCT FROM 'TRIM_COLUMN'"
-# A table is stored as a flat list of cells. Its first cell's reference starts every record.
-_LEAD = "get(parameter_cells, 0).elementRef AS lead"
-_STARTS_RECORD = "cell_elementRef <=> lead"
+
+def _is_table() -> Column:
+    # TRIM_COLUMN merely repeats the component's schema.
+    repeats_schema = F.col("parameter_name").eqNullSafe("TRIM_COLUMN")
+    return (F.col("parameter_field") == "TABLE") & ~repeats_schema
+
+
+def _lead() -> Column:
+    """A table is stored as a flat list of cells. Its first cell's reference starts every record."""
+    return F.get("parameter_cells", 0)["elementRef"]
 
 
 def placements(documents: DataFrame) -> DataFrame:
@@ -52,9 +57,10 @@ def parameter_cells(documents: DataFrame) -> DataFrame:
     ``aud_id`` runs through the whole file and advances only inside a table, so a table's first
     record has the same number as the last record of the table before it.
     """
-    tables = carried_parameters(active_nodes(documents), _IS_TABLE).selectExpr("*", _LEAD)
+    tables = carried_parameters(active_nodes(documents), _is_table()).withColumn("lead", _lead())
     cells = unnest(tables, "parameter_cells", "cell").withColumn("value", unquote("cell_value"))
-    starts_later_record = F.expr(f"{_STARTS_RECORD} AND element_at(position, -1) > 0")
+    starts_record = F.col("cell_elementRef").eqNullSafe(F.col("lead"))
+    starts_later_record = starts_record & (F.element_at("position", -1) > 0)
     return component_rows(
         cells,
         aud_posx="node_posX",
@@ -63,7 +69,7 @@ def parameter_cells(documents: DataFrame) -> DataFrame:
         aud_elementref="cell_elementRef",
         aud_valueelementref="value",
         aud_id=running_count(starts_later_record, *ORIGIN) + 1,
-        aud_columnname=forward_fill("value", F.expr(_STARTS_RECORD), *ORIGIN),
+        aud_columnname=forward_fill("value", starts_record, *ORIGIN),
     )
 
 
@@ -71,11 +77,12 @@ def parameter_records(documents: DataFrame) -> DataFrame:
     """The records of table-typed parameters as arrays, numbered from 1 within each table."""
     tables = (
         unnest(active_nodes(documents), "node_parameters", "parameter")
-        .where(_IS_TABLE)
+        .where(_is_table())
         .withColumn("table_number", running_count(F.lit(True), *ORIGIN))
-        .selectExpr("*", _LEAD)
+        .withColumn("lead", _lead())
     )
-    number = running_count(F.expr(_STARTS_RECORD), ["file_path", "table_number"], "position")
+    starts_record = F.col("cell_elementRef").eqNullSafe(F.col("lead"))
+    number = running_count(starts_record, ["file_path", "table_number"], "position")
     record = [*JOB, "table_number", "record_number", "component", "parameter_name"]
     cell = F.struct("position", "cell_elementRef", unquote("cell_value").alias("value"))
     # A record lies within one file, so its list of cells is no larger than the row it came from.
@@ -84,7 +91,8 @@ def parameter_records(documents: DataFrame) -> DataFrame:
         .withColumn("record_number", number)
         .groupBy("file_path", *record)
         .agg(F.sort_array(F.collect_list(cell)).alias("ordered"))
-        .selectExpr(*record, "ordered.cell_elementRef AS refs", "ordered.value AS cells")
+        .select(*record, "ordered.cell_elementRef", "ordered.value")
+        .toDF(*record, "refs", "cells")
     )
 
 
@@ -113,10 +121,12 @@ def schema_columns(documents: DataFrame) -> DataFrame:
 
 def libraries(documents: DataFrame) -> DataFrame:
     """Imports and libraries of code components, except texts that hold a ``//`` comment."""
-    wanted = "parameter_name IN ('IMPORT', 'LIBRARY') AND NOT contains(parameter_value, '//')"
+    is_import = F.col("parameter_name").isin("IMPORT", "LIBRARY")
+    wanted = is_import & ~F.col("parameter_value").contains("//")
+    component = F.col("component")
     imports = carried_parameters(active_nodes(documents), wanted)
     return job_rows(
-        imports.where("contains(component, 'Java') OR contains(component, 'tLibraryLoad')"),
+        imports.where(component.contains("Java") | component.contains("tLibraryLoad")),
         aud_componentname="component",
         aud_typeinput="parameter_name",
         aud_libraryimport="parameter_value",
@@ -138,7 +148,7 @@ def joblets(documents: DataFrame) -> DataFrame:
     """Components that are reusable job fragments, known by a parameter with the value Joblets."""
     all_parameters = unnest(active_nodes(documents), "node_parameters", "parameter")
     return component_rows(
-        all_parameters.where("parameter_value = 'Joblets'"),
+        all_parameters.where(F.col("parameter_value") == "Joblets"),
         aud_field="parameter_field",
         aud_name="parameter_name",
         aud_show="parameter_show",

@@ -15,25 +15,23 @@ from joblens.tables import JOB
 
 ORIGIN = ("file_path", "position")
 
-_NAMES_COMPONENT = "parameter_field = 'TEXT' AND parameter_name = 'UNIQUE_NAME'"
-
 
 def unnest(rows: DataFrame, array: str, prefix: str) -> DataFrame:
     """One row per element of ``array``, whose fields become columns named ``PREFIX_FIELD``."""
     kept = [column for column in rows.columns if column not in (array, "position")]
     fields = rows.schema[array].dataType.elementType.names
-    return rows.selectExpr("*", f"posexplode({array}) AS (index, element)").selectExpr(
+    return rows.select("*", F.posexplode(array).alias("index", "element")).select(
         *kept,
-        "concat(position, array(index)) AS position",
-        *(f"element.{field} AS {prefix}_{field}" for field in fields),
+        F.concat("position", F.array("index")).alias("position"),
+        *(F.col("element")[field].alias(f"{prefix}_{field}") for field in fields),
     )
 
 
-def elements(documents: DataFrame, part: str, prefix: str, *per_file: str) -> DataFrame:
-    """One row per element of a top-level part, with any SQL expressions computed ``per_file``."""
-    start = "CAST(array() AS array<int>) AS position"
-    files = documents.selectExpr(
-        "file_path", "nameproject", "name AS namejob", part, start, *per_file
+def elements(documents: DataFrame, part: str, prefix: str, *per_file: Column) -> DataFrame:
+    """One row per element of a top-level part, with any columns computed ``per_file``."""
+    start = F.array().cast("array<int>").alias("position")
+    files = documents.select(
+        "file_path", "nameproject", F.col("name").alias("namejob"), part, start, *per_file
     )
     return unnest(files, part, prefix)
 
@@ -41,30 +39,27 @@ def elements(documents: DataFrame, part: str, prefix: str, *per_file: str) -> Da
 def active_nodes(documents: DataFrame, node_type: str | None = None) -> DataFrame:
     """One row per node, or per node of one type; ``component`` is the node's own name."""
     nodes = elements(documents, "nodes", "node").withColumnRenamed("node_component", "component")
-    return nodes.where(f"node_componentName = '{node_type}'") if node_type else nodes
+    return nodes.where(F.col("node_componentName") == node_type) if node_type else nodes
 
 
-def carried_parameters(nodes: DataFrame, wanted: str = "true") -> DataFrame:
-    """The nodes' parameters that meet the SQL condition ``wanted``.
+def carried_parameters(nodes: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """The nodes' parameters that meet the condition ``wanted``.
 
     Here ``component`` is the last name given at or before the parameter, which is the previous
     node's name for parameters that stand before their own node's.
     """
-    parameters = unnest(nodes, "node_parameters", "parameter")
-    carried = forward_fill("parameter_value", F.expr(_NAMES_COMPONENT), *ORIGIN)
+    gives_name = (F.col("parameter_field") == "TEXT") & (F.col("parameter_name") == "UNIQUE_NAME")
     return (
-        parameters.where(f"({wanted}) OR ({_NAMES_COMPONENT})")
-        .withColumn("component", carried)
-        .where(wanted)
+        unnest(nodes, "node_parameters", "parameter")
+        .where(gives_name | wanted)
+        .withColumn("component", forward_fill("parameter_value", gives_name, *ORIGIN))
+        .where(F.lit(wanted))
     )
 
 
 def job_rows(rows: DataFrame, **columns: Column | str) -> DataFrame:
-    """The job, the origin and the given columns, each a SQL expression or a column."""
-    named = (
-        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
-        for name, value in columns.items()
-    )
+    """The job, the origin and the given columns, each a name or an expression."""
+    named = ((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items())
     return rows.select(*ORIGIN, *JOB, *named)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from joblens.functions.text import flatten_literal
 from joblens.operators.merge import delete_matching
-from joblens.tables import COMPONENT
+from joblens.tables import COMPONENT, JOB
 
 # The parameters that name databases, tables, files and queries.
 DATA_PARAMETER_NAMES = ("DBNAME", "TYPE", "QUERY", "TABLE", "FILENAME", "TEMPDIR", "sql", "query")
@@ -15,17 +15,17 @@ ERROR_COLUMN_NAMES = ("errorCode", "errorMessage")
 
 def registered_names(registry: DataFrame) -> DataFrame:
     """The ``namejob`` of every existing job. A job under any other name is stale."""
-    return registry.selectExpr("job_name AS namejob")
+    return registry.select(F.col("job_name").alias("namejob"))
 
 
 def registered_jobs(registry: DataFrame) -> DataFrame:
     """The project and name of every existing job."""
-    return registry.selectExpr("project_name AS nameproject", "job_name AS namejob")
+    return registry.select("project_name", "job_name").toDF(*JOB)
 
 
 def confirmed_changes(change_list: DataFrame) -> DataFrame:
     """The change-list entries that count: those saved by a known version of the design tool."""
-    return change_list.where("studio_version IS NOT NULL")
+    return change_list.where(F.col("studio_version").isNotNull())
 
 
 def changed_jobs(change_list: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def changed_jobs(change_list: DataFrame) -> DataFrame:
 
 def is_off_switch(name: str = "aud_nameelementnode", value: str = "aud_valueelementnode") -> Column:
     """Whether a stored parameter, given by its name and value columns, switches a component off."""
-    return F.expr(f"{name} <=> 'ACTIVATE' AND {value} <=> 'false'")
+    return F.col(name).eqNullSafe("ACTIVATE") & F.col(value).eqNullSafe("false")
 
 
 def without_switched_off(parameters: DataFrame, off_switch: Column) -> DataFrame:

@@ -18,29 +18,23 @@ def aggregation_lineage(cells: DataFrame) -> DataFrame:
     Each record of the ``GROUPBYS`` and ``OPERATIONS`` parameters is pivoted in one aggregation,
     taking the last stored value of each cell. Incomplete records give nothing.
     """
-    relevant = cells.where(
-        f"""startswith(aud_componentname, 'tAggregate')
-        AND aud_typefield IN ('GROUPBYS', 'OPERATIONS')
-        AND aud_elementref IN {tuple(_CELLS.values())}
-        AND aud_componentvalue IS NOT NULL AND aud_id IS NOT NULL"""
-    )
-    last_cells = (
-        F.expr(
-            f"""max(struct(row_id, aud_valueelementref AS value))
-            FILTER (WHERE aud_elementref = '{cell}') AS {name}"""
-        )
-        for name, cell in _CELLS.items()
-    )
+    reference, parameter = F.col("aud_elementref"), F.col("aud_typefield")
+    stored = F.struct("row_id", F.col("aud_valueelementref").alias("value"))
+    last_cells = (F.max(F.when(reference == cell, stored)).alias(n) for n, cell in _CELLS.items())
+    groups = parameter == "GROUPBYS"
     return (
-        relevant.groupBy(*_RECORD)
+        cells.where(F.col("aud_componentname").startswith("tAggregate"))
+        .where(parameter.isin("GROUPBYS", "OPERATIONS") & reference.isin(*_CELLS.values()))
+        .where(F.col("aud_componentvalue").isNotNull() & F.col("aud_id").isNotNull())
+        .groupBy(*_RECORD)
         .agg(*last_cells)
-        .where("source IS NOT NULL AND result IS NOT NULL")
-        .where("aud_typefield = 'GROUPBYS' OR operation IS NOT NULL")
-        .selectExpr(
+        .where(F.col("source").isNotNull() & F.col("result").isNotNull())
+        .where(groups | F.col("operation").isNotNull())
+        .select(
             *JOB,
-            "aud_componentvalue AS component",
-            "source.value AS input_column",
-            "result.value AS output_column",
-            "if(aud_typefield = 'GROUPBYS', 'GROUPBY', operation.value) AS function_name",
+            F.col("aud_componentvalue").alias("component"),
+            F.col("source.value").alias("input_column"),
+            F.col("result.value").alias("output_column"),
+            F.when(groups, "GROUPBY").otherwise(F.col("operation.value")).alias("function_name"),
         )
     )

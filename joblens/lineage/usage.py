@@ -20,8 +20,8 @@ _USES = (
 
 
 def _texts(rows: DataFrame, **uses: str) -> DataFrame:
-    pairs = ", ".join(f"'{use}', {text}" for use, text in uses.items())
-    return rows.selectExpr(*MAPPER, f"stack({len(uses)}, {pairs}) AS (use, expression)")
+    texts = [F.col(text).alias(use) for use, text in uses.items()]
+    return rows.unpivot(list(MAPPER), texts, "use", "expression")
 
 
 def usage_profile(mappers: Mappers) -> DataFrame:
@@ -40,8 +40,8 @@ def usage_profile(mappers: Mappers) -> DataFrame:
         mappers.inputs.select(*INPUT, own_use),
         replace(mappers, whole_word=True).inputs_in(texts).select(*INPUT, "use"),
     )
-    flags = (F.expr(f"bool_or(use <=> '{use}') AS {use}") for use in _USES)
-    return evidence.groupBy(*INPUT).agg(*flags, F.expr("count(use) = 0 AS is_unused"))
+    flags = (F.bool_or(F.col("use").eqNullSafe(use)).alias(use) for use in _USES)
+    return evidence.groupBy(*INPUT).agg(*flags, (F.count("use") == 0).alias("is_unused"))
 
 
 def dangling_references(mappers: Mappers) -> DataFrame:
@@ -51,14 +51,12 @@ def dangling_references(mappers: Mappers) -> DataFrame:
     """
     named = scan("expression", rf"({WORD}\.{WORD})", skipped=rf"\.?{WORD}")
     references = mappers.outputs.select(*OUTPUT, F.explode(F.array_distinct(named)).alias("name"))
-    references = references.selectExpr(
+    references = references.select(
         *OUTPUT,
-        "substring_index(name, '.', 1) AS missing_table",
-        "substring_index(name, '.', -1) AS missing_column",
-    )
-    fields = mappers.fields.selectExpr(
-        *MAPPER, "field_table AS missing_table", "field_column AS missing_column"
+        F.substring_index("name", ".", 1).alias("missing_table"),
+        F.substring_index("name", ".", -1).alias("missing_column"),
     )
+    fields = mappers.fields.drop("is_input").toDF(*MAPPER, "missing_table", "missing_column")
     unknown = delete_matching(references.distinct(), never_broadcast(fields))
     return keep_matching(unknown, fields.drop("missing_column"))
 
@@ -72,9 +70,9 @@ def input_reach(mappers: Mappers, input_output: DataFrame) -> DataFrame:
     uses_itself = has_content("join_expression") | mappers.in_own_filter
     evidence = union_all(
         mappers.inputs.select(*INPUT, uses_itself.alias("used")),
-        mappers.inputs_in(texts).selectExpr(*INPUT, "true AS used"),
-        input_output.selectExpr(*INPUT, "true AS used", "true AS feeds"),
+        mappers.inputs_in(texts).select(*INPUT, F.lit(True).alias("used")),
+        input_output.select(*INPUT, F.lit(True).alias("used"), F.lit(True).alias("feeds")),
     )
     return evidence.groupBy(*INPUT).agg(
-        F.expr("count_if(feeds) AS outputs_fed"), F.expr("count_if(used) = 0 AS is_unused")
+        F.count_if("feeds").alias("outputs_fed"), (F.count_if("used") == 0).alias("is_unused")
     )

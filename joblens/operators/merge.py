@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.operators.windows import first_per_key
@@ -28,7 +28,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 def _both(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return union_all(
-        stored.selectExpr("*", "false AS _incoming"), incoming.selectExpr("*", "true AS _incoming")
+        stored.withColumn("_incoming", F.lit(False)), incoming.withColumn("_incoming", F.lit(True))
     )
 
 
@@ -49,12 +49,12 @@ def upsert(
     merged = first_per_key(rows, key, F.desc("_incoming"), *last_first).drop("_incoming")
     if not preserve:
         return merged
-    kept = first_per_key(rows, key, "_incoming", *last_first).selectExpr(
-        *(f"{column} AS _kept_{column}" for column in (*key, *preserve))
+    kept = first_per_key(rows, key, "_incoming", *last_first).select(
+        *(F.col(column).alias(f"_kept_{column}") for column in (*key, *preserve))
     )
-    same_key = " AND ".join(f"{column} <=> _kept_{column}" for column in key)
-    return merged.join(never_broadcast(kept), F.expr(same_key)).selectExpr(
-        *(f"_kept_{c} AS {c}" if c in preserve else c for c in merged.columns)
+    same_key = [F.col(column).eqNullSafe(F.col(f"_kept_{column}")) for column in key]
+    return merged.join(never_broadcast(kept), same_key).select(
+        *(F.col(f"_kept_{c}").alias(c) if c in preserve else c for c in merged.columns)
     )
 
 
@@ -65,20 +65,20 @@ def insert_missing(
     return first_per_key(_both(stored, incoming), key, "_incoming", *order).drop("_incoming")
 
 
-def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
-    """One row per key with its SQL ``aggregates``, to be joined to rows that may have a hot key.
+def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key with its ``aggregates``, to be joined to rows that may have a hot key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, but it would reuse
     the partitioning of a plain ``groupBy(*key)``. Grouping by a struct of the key prevents that.
     """
-    packed = F.expr(f"struct({', '.join(key)}) AS _key")
+    packed = F.struct(*key).alias("_key")
     if not aggregates:
         return rows.select(packed).distinct().select("_key.*")
-    return rows.groupBy(packed).agg(*map(F.expr, aggregates)).select("_key.*", "*").drop("_key")
+    return rows.groupBy(packed).agg(*aggregates).select("_key.*", "*").drop("_key")
 
 
 def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(lookup_table(keys, keys.columns), keys.columns, how).selectExpr(*rows.columns)
+    return rows.join(lookup_table(keys, keys.columns), keys.columns, how).select(*rows.columns)
 
 
 def delete_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def mark_matching(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
     """All rows, with a boolean column ``mark`` telling whether ``keep_matching`` keeps them."""
-    marked = lookup_table(keys, keys.columns).selectExpr("*", f"true AS {mark}")
-    return rows.join(marked, keys.columns, "left").selectExpr(
-        *rows.columns, f"{mark} IS NOT NULL AS {mark}"
+    marked = lookup_table(keys, keys.columns).withColumn(mark, F.lit(True))
+    return rows.join(marked, keys.columns, "left").select(
+        *rows.columns, F.col(mark).isNotNull().alias(mark)
     )

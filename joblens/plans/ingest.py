@@ -237,5 +237,5 @@ def rehearse_restart(spark: SparkSession, data_dir: str, target: str | None = No
         F.expr("count(DISTINCT aud_componentvalue) AS components"),
         F.expr("count_if(is_cleaned IS NULL) AS parameters"),
         F.count_if(F.col("exec_date") == store.run_date).alias("refreshed"),
-        F.expr("count(is_cleaned) AS filtered"),
+        F.count("is_cleaned").alias("filtered"),
     )
