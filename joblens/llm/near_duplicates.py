@@ -286,9 +286,10 @@ def _partition_vertically(
         )
     ).rows
     nodes = snapshot(_linkable_sets(scanned, percent)).rows
+    # The nodes grow with the corpus, so they are not broadcast.
     segments = snapshot(
         texts.select(F.struct("doc_id", "text_hash").alias("example"), "content")
-        .join(nodes, "example")
+        .join(nodes.hint("merge"), "example")
         .dropDuplicates(["example", "node"])
         .select("node", "content")
         .mapInArrow(
