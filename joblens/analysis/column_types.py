@@ -12,72 +12,81 @@ from pyspark.sql import functions as F
 from joblens.operators.merge import lookup_table
 from joblens.tables import JOB
 
-_NAME = "lower(aud_columnname)"
-_ENDING = f"substring_index({_NAME}, '_', -1)"
-_FORMAT = "nvl(aud_pattern, ''), nvl(aud_precision, '')"
-_CUES = (
-    _NAME,
-    _ENDING,
-    f"substring_index({_NAME}, '_', -2)",
-    "aud_sourcetype",
-    f"{_FORMAT}, aud_length",
-    f"{_FORMAT}, {_ENDING}",
-)
 # Added to a cue's count before its hit rate is taken, so that a rare cue cannot look certain.
 _DOUBT = 1.0
 
 
 def _with_cues(profiles: DataFrame) -> DataFrame:
-    cues = ", ".join(f"xxhash64({number}, {cue})" for number, cue in enumerate(_CUES))
-    return profiles.select("*", "profile.*").selectExpr(
-        *profiles.columns, f"explode(array({cues})) AS cue"
+    profile = F.col("profile")
+    name = F.lower(profile["aud_columnname"])
+    ending = F.substring_index(name, "_", -1)
+    layout = [F.coalesce(profile[part], F.lit("")) for part in ("aud_pattern", "aud_precision")]
+    cues = (
+        [name],
+        [ending],
+        [F.substring_index(name, "_", -2)],
+        [profile["aud_sourcetype"]],
+        [*layout, profile["aud_length"]],
+        [*layout, ending],
     )
+    hashes = (F.xxhash64(F.lit(number), *cue) for number, cue in enumerate(cues))
+    return profiles.withColumn("cue", F.explode(F.array(*hashes)))
 
 
 def _rules(labelled: DataFrame, folds: int) -> DataFrame:
     """For each cue and fold, the best ``rule`` (reliability and type) among the other folds."""
-    others = ", ".join(f"count_if(fold != {fold})" for fold in range(folds))
+    in_other_folds = (F.count_if(F.col("fold") != fold) for fold in range(folds))
     counts = (
         _with_cues(labelled)
         .groupBy("cue", "declared_type")
-        .agg(F.expr(f"array({others}) AS counts"))
-        .selectExpr("cue", "declared_type", "posexplode(counts) AS (fold, seen)")
+        .agg(F.array(*in_other_folds).alias("counts"))
+        .select("cue", "declared_type", F.posexplode("counts").alias("fold", "seen"))
+        .where(F.col("seen") > 0)
     )
-    rule = f"""struct(max(seen) / (sum(seen) + {_DOUBT}D) AS reliability,
-        max(struct(seen, declared_type)).declared_type AS type) AS rule"""
-    return lookup_table(counts.where("seen > 0"), ["cue", "fold"], F.expr(rule))
+    rule = F.struct(
+        (F.max("seen") / (F.sum("seen") + _DOUBT)).alias("reliability"),
+        F.max(F.struct("seen", "declared_type"))["declared_type"].alias("type"),
+    )
+    return lookup_table(counts, ["cue", "fold"], rule.alias("rule"))
 
 
 def _with_fallback(columns: DataFrame) -> DataFrame:
     """Add some type used in another job, for columns that share no cue with any other fold."""
-    job = f"struct({', '.join(JOB)})"
-    example = f"named_struct('job', {job}, 'type', declared_type)"
-    extremes = columns.where("declared_type IS NOT NULL").selectExpr(
-        f"named_struct('first', min({example}), 'last', max({example}))"
+    job = F.struct(*JOB)
+    example = F.struct(job.alias("job"), F.col("declared_type").alias("type"))
+    extremes = columns.where(F.col("declared_type").isNotNull()).agg(
+        F.struct(F.min(example).alias("first"), F.max(example).alias("last"))
     )
-    return columns.withColumn("examples", extremes.scalar()).selectExpr(
-        "*",
-        f"""CASE WHEN examples.first.job != {job} THEN examples.first.type
-        WHEN examples.last.job != {job} THEN examples.last.type END AS fallback_type""",
+    first, last = F.col("examples.first"), F.col("examples.last")
+    return columns.withColumn("examples", extremes.scalar()).withColumn(
+        "fallback_type",
+        F.when(first["job"] != job, first["type"]).when(last["job"] != job, last["type"]),
     )
 
 
 def suggest_types(schema_columns: DataFrame, folds: int = 10) -> DataFrame:
     """A ``suggested_type`` for every named column; it ``is_suspect`` if declared otherwise."""
-    columns = schema_columns.where("aud_columnname IS NOT NULL").selectExpr(
+    columns = schema_columns.where(F.col("aud_columnname").isNotNull()).select(
         "row_id",
         *JOB,
-        "aud_type AS declared_type",
-        f"int(pmod(xxhash64(nameproject, namejob), {folds})) AS fold",
-        "struct(aud_columnname, aud_sourcetype, aud_length, aud_precision, aud_pattern) AS profile",
+        F.col("aud_type").alias("declared_type"),
+        F.pmod(F.xxhash64(*JOB), F.lit(folds)).cast("int").alias("fold"),
+        F.struct(
+            "aud_columnname", "aud_sourcetype", "aud_length", "aud_precision", "aud_pattern"
+        ).alias("profile"),
     )
-    rules = _rules(columns.where("declared_type IS NOT NULL"), folds)
+    rules = _rules(columns.where(F.col("declared_type").isNotNull()), folds)
     # Like columns abound, so each profile is judged once per fold rather than once per row.
     votes = _with_cues(columns.select("profile", "fold").distinct()).join(rules, ["cue", "fold"])
     verdicts = lookup_table(votes, ["profile", "fold"], F.max("rule")["type"].alias("learnt_type"))
+    suggested = F.coalesce("learnt_type", "fallback_type")
     return (
         _with_fallback(columns)
         .join(verdicts, ["profile", "fold"], "left")
-        .selectExpr("row_id", "declared_type", "nvl(learnt_type, fallback_type) AS suggested_type")
-        .selectExpr("*", "(declared_type != suggested_type) IS TRUE AS is_suspect")
+        .select(
+            "row_id",
+            "declared_type",
+            suggested.alias("suggested_type"),
+            (F.col("declared_type") != suggested).eqNullSafe(True).alias("is_suspect"),
+        )
     )

@@ -176,9 +176,9 @@ def merge_rows(
 
     def checked(rows: DataFrame) -> DataFrame:
         # Each rejected row is a key of its own, so all of them come through the one shuffle.
-        identity = f"string(struct({', '.join(ordering(rows))}))"
-        return reject_null_keys(rows, table.key if required is None else required).selectExpr(
-            "*", f"if({REJECT_REASON} IS NULL, NULL, {identity}) AS _rejected_row"
+        identity = F.struct(*ordering(rows)).cast("string")
+        return reject_null_keys(rows, table.key if required is None else required).withColumn(
+            "_rejected_row", F.when(F.col(REJECT_REASON).isNotNull(), identity)
         )
 
     key, order = [*table.key, "_rejected_row"], ordering(stored, incoming)
@@ -190,7 +190,7 @@ def merge_rows(
         merged = insert_missing(stored, incoming, key, order)
     else:
         merged = upsert(stored, incoming, key, order, preserve)
-    return merged.selectExpr(*table.column_names, REJECT_REASON)
+    return merged.select(*table.column_names, REJECT_REASON)
 
 
 def apply_load(
@@ -210,7 +210,7 @@ def apply_load(
     if run_date is not None:
         incoming = incoming.withColumn("exec_date", run_date)
     if "row_id" in load.table.column_names:
-        first_free = stored.selectExpr("coalesce(max(row_id) + 1, 0)").scalar()
+        first_free = stored.agg(F.coalesce(F.max("row_id") + 1, F.lit(0))).scalar()
         incoming = incoming.withColumn("row_id", first_free + F.monotonically_increasing_id())
     if load.table in tables.XML_TWINS:
         is_type = F.col("aud_componentname").eqNullSafe
@@ -221,5 +221,5 @@ def apply_load(
     merged = merge_rows(load.table, stored, incoming, load.mode, load.required, load.preserve)
     if inactive is None:
         return merged
-    merged = merged.selectExpr("*", f"{REJECT_REASON} IS NULL AS _accepted")
-    return delete_matching(merged, inactive.selectExpr("*", "true AS _accepted")).drop("_accepted")
+    merged = merged.withColumn("_accepted", F.col(REJECT_REASON).isNull())
+    return delete_matching(merged, inactive.withColumn("_accepted", F.lit(True))).drop("_accepted")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens.sources.csv_files import parse_headed_csv
-from joblens.sources.workspace import AREA, FILE_NAME
 from joblens.tables import Table
 
 SETTING_COLUMNS = ("host", "setting", "setting_value", "remark")
@@ -17,7 +16,10 @@ SETTING_TABLES = {
 
 def settings(files: DataFrame, target: str) -> DataFrame:
     """The records of the ``TARGET_*.csv`` files in area ``conf``, accepted or rejected."""
-    is_named_so = F.expr(FILE_NAME).startswith(f"{target}_")
-    own = files.where(f"{AREA} = 'conf' AND endswith(file_path, '.csv')").where(is_named_so)
+    own = files.where(
+        (F.split_part("file_path", F.lit("/"), F.lit(2)) == "conf")
+        & F.substring_index("file_path", "/", -1).startswith(f"{target}_")
+        & F.col("file_path").endswith(".csv")
+    )
     labelled = own.select(F.lit(target).alias("target"), "file_path", "file_text")
     return parse_headed_csv(labelled, "file_text", SETTING_COLUMNS)

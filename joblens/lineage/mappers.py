@@ -41,48 +41,48 @@ class Mappers:
         """The same mappers with the large ones found once, for a run of many joins."""
         return replace(self, large=large_scopes([self.names], MAPPER))
 
-    def _view(self, table: Table, *columns: str) -> DataFrame:
-        listed = ", ".join(f"'{mapper_type}'" for mapper_type in self.types)
+    def _view(self, table: Table, *columns: Column | str) -> DataFrame:
         return (
             self.read(table)
-            .where(f"aud_componentname IN ({listed}) AND aud_componentvalue IS NOT NULL")
-            .selectExpr(*JOB, "aud_componentvalue AS component", *columns)
+            .where(F.col("aud_componentname").isin(*self.types))
+            .where(F.col("aud_componentvalue").isNotNull())
+            .select(*JOB, F.col("aud_componentvalue").alias("component"), *columns)
         )
 
     @cached_property
     def inputs(self) -> DataFrame:
         return self._view(
             MAPPER_INPUTS,
-            "aud_namerowinput AS input_table",
-            "aud_namecolumninput AS input_column",
-            "aud_expressionjoin AS join_expression",
-            "aud_expressionfilterinput AS filter_expression",
-            "aud_innerjoin AS inner_join",
-            "aud_xpath AS xpath",
+            F.col("aud_namerowinput").alias("input_table"),
+            F.col("aud_namecolumninput").alias("input_column"),
+            F.col("aud_expressionjoin").alias("join_expression"),
+            F.col("aud_expressionfilterinput").alias("filter_expression"),
+            F.col("aud_innerjoin").alias("inner_join"),
+            F.col("aud_xpath").alias("xpath"),
             "row_id",
-        ).where("input_table IS NOT NULL AND input_column IS NOT NULL")
+        ).where(F.col("input_table").isNotNull() & F.col("input_column").isNotNull())
 
     @cached_property
     def outputs(self) -> DataFrame:
         return self._view(
             MAPPER_OUTPUTS,
-            "aud_outputname AS output_table",
-            "aud_namecolumnoutput AS output_column",
-            "aud_expressionoutput AS expression",
-            "aud_expressionfilteroutput AS filter_expression",
-            "aud_reject AS reject",
-            "aud_rejectinnerjoin AS reject_inner_join",
-            "aud_xpath AS xpath",
+            F.col("aud_outputname").alias("output_table"),
+            F.col("aud_namecolumnoutput").alias("output_column"),
+            F.col("aud_expressionoutput").alias("expression"),
+            F.col("aud_expressionfilteroutput").alias("filter_expression"),
+            F.col("aud_reject").alias("reject"),
+            F.col("aud_rejectinnerjoin").alias("reject_inner_join"),
+            F.col("aud_xpath").alias("xpath"),
             "row_id",
-        ).where("output_table IS NOT NULL AND output_column IS NOT NULL")
+        ).where(F.col("output_table").isNotNull() & F.col("output_column").isNotNull())
 
     @property
     def output_filters(self) -> DataFrame:
         """The output rows with their table's filter as ``expression``."""
-        return self.outputs.selectExpr(
+        return self.outputs.select(
             *MAPPER,
             "output_table",
-            "filter_expression AS expression",
+            F.col("filter_expression").alias("expression"),
             "reject",
             "reject_inner_join",
             "row_id",
@@ -92,19 +92,21 @@ class Mappers:
     def variables(self) -> DataFrame:
         return self._view(
             MAPPER_VARIABLES,
-            "aud_var AS variable_table",
-            "aud_namevar AS variable_column",
-            "aud_var || '.' || aud_namevar AS variable_name",
-            "aud_expressionvar AS expression",
+            F.col("aud_var").alias("variable_table"),
+            F.col("aud_namevar").alias("variable_column"),
+            qualified("aud_var", "aud_namevar").alias("variable_name"),
+            F.col("aud_expressionvar").alias("expression"),
             "row_id",
-        ).where("variable_table IS NOT NULL AND variable_column IS NOT NULL")
+        ).where(F.col("variable_table").isNotNull() & F.col("variable_column").isNotNull())
 
     @property
     def fields(self) -> DataFrame:
         """Everything an expression may name: ``is_input``, ``field_table`` and ``field_column``."""
         columns = (*MAPPER, "is_input", "field_table", "field_column")
-        inputs = self.inputs.selectExpr(*MAPPER, "true", "input_table", "input_column")
-        variables = self.variables.selectExpr(*MAPPER, "false", "variable_table", "variable_column")
+        inputs = self.inputs.select(*MAPPER, F.lit(True), "input_table", "input_column")
+        variables = self.variables.select(
+            *MAPPER, F.lit(False), "variable_table", "variable_column"
+        )
         return inputs.union(variables).toDF(*columns)
 
     @property
@@ -144,15 +146,15 @@ class Mappers:
         expressions = union_all(*(rows.select(*MAPPER, "expression") for rows in texts))
         evidence = union_all(
             self.inputs.select(*INPUT, uses_itself.alias("used")),
-            self.inputs_in(expressions).selectExpr(*INPUT, "true AS used"),
+            self.inputs_in(expressions).select(*INPUT, F.lit(True).alias("used")),
         )
-        verdicts = evidence.groupBy(*INPUT).agg(F.expr("bool_or(used) AS used"))
-        return verdicts.where("used IS NOT TRUE").drop("used")
+        verdicts = evidence.groupBy(*INPUT).agg(F.bool_or("used").alias("used"))
+        return verdicts.where(~F.col("used").eqNullSafe(True)).drop("used")
 
     def input_counts(self) -> DataFrame:
         """``nb_input``, the number of distinct named input tables of each mapper with inputs."""
         tables = self._view(MAPPER_INPUTS, "aud_namerowinput")
-        return tables.groupBy(*MAPPER).agg(F.expr("count(DISTINCT aud_namerowinput) AS nb_input"))
+        return tables.groupBy(*MAPPER).agg(F.count_distinct("aud_namerowinput").alias("nb_input"))
 
 
 def stored_mappers(store: AuditStore, *types: str, whole_word: bool = False) -> Mappers:
@@ -175,14 +177,16 @@ def sizes_per_mapper(
     """One row per mapper: its number of rows in each ``counted`` table, and ``nb_input``."""
     tallies = union_all(
         mappers.names,
-        input_counts.selectExpr(*MAPPER, "'nb_input' AS measure", "nb_input AS amount"),
+        input_counts.select(
+            *MAPPER, F.lit("nb_input").alias("measure"), F.col("nb_input").alias("amount")
+        ),
         *(
-            rows.selectExpr(*MAPPER, f"'{measure}' AS measure", "1L AS amount")
+            rows.select(*MAPPER, F.lit(measure).alias("measure"), F.lit(1).alias("amount"))
             for measure, rows in counted.items()
         ),
     )
     totals = (
-        F.expr(f"sum(if(measure = '{measure}', amount, 0)) AS {measure}")
+        F.sum(F.when(F.col("measure") == measure, F.col("amount")).otherwise(0)).alias(measure)
         for measure in (*counted, "nb_input")
     )
     return tallies.groupBy(*MAPPER).agg(*totals)

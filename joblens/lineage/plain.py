@@ -4,6 +4,7 @@ Where several stored rows give the same link, the one stored last supplies its d
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from joblens.functions.text import has_content, one_line, qualified
 from joblens.lineage.mappers import INPUT, MAPPER, VARIABLE, LineageTable, Mappers
@@ -47,8 +48,11 @@ def input_join(mappers: Mappers) -> DataFrame:
     joining = mappers.inputs.where(has_content("join_expression"))
     keys = snapshot(latest_per_key(joining, INPUT).drop("filter_expression", "xpath")).rows
     firsts = keys.select(*INPUT, one_line("join_expression").alias("expression"), "inner_join")
-    seconds = keys.selectExpr(
-        *MAPPER, "input_table AS join_table", "input_column AS join_column", "join_expression"
+    seconds = keys.select(
+        *MAPPER,
+        F.col("input_table").alias("join_table"),
+        F.col("input_column").alias("join_column"),
+        "join_expression",
     )
     name = qualified("input_table", "input_column")
     is_joined = mentions("join_expression", name, whole_word=mappers.whole_word)

@@ -5,6 +5,7 @@ expressions, so these tables hold every distinct link rather than one row per ke
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from joblens.functions.text import one_line, qualified
 from joblens.lineage.mappers import INPUT, MAPPER, VARIABLE, LineageTable, Mappers
@@ -16,7 +17,8 @@ def _input_links(pairs: DataFrame, *target: str, text: str = "expression") -> Da
 
 
 def _first_output_filter(mappers: Mappers) -> DataFrame:
-    return first_per_key(mappers.output_filters.where("expression IS NOT NULL"), MAPPER, "row_id")
+    filters = mappers.output_filters.where(F.col("expression").isNotNull())
+    return first_per_key(filters, MAPPER, "row_id")
 
 
 def input_output(mappers: Mappers) -> DataFrame:
@@ -32,13 +34,16 @@ def input_output_filter(mappers: Mappers) -> DataFrame:
 def input_join(mappers: Mappers) -> DataFrame:
     """Each input column with the input nodes whose path goes through it."""
     columns = mappers.inputs.select(*INPUT, "join_expression")
-    paths = mappers.inputs.selectExpr(
-        *MAPPER, "input_table AS join_table", "input_column AS join_column", "xpath"
+    paths = mappers.inputs.select(
+        *MAPPER,
+        F.col("input_table").alias("join_table"),
+        F.col("input_column").alias("join_column"),
+        "xpath",
     )
     name = qualified("input_table", "input_column")
     pairs = mappers.join(columns, name, paths.distinct(), "xpath")
     links = _input_links(pairs, "join_table", "join_column", text="join_expression")
-    return links.selectExpr("*", "true AS is_column_joined")
+    return links.withColumn("is_column_joined", F.lit(True))
 
 
 def input_filter(mappers: Mappers) -> DataFrame:

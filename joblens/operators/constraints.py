@@ -1,6 +1,8 @@
 """Table rules that set a failing row aside with a reason, instead of losing it or stopping."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ def reject_where(rows: DataFrame, condition: Column, reason: Column | str) -> Da
 
 def reject_null_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Reject the rows that have a null in any ``key`` column."""
-    any_null = " OR ".join(f"{column} IS NULL" for column in key) or "false"
-    return reject_where(rows, F.expr(any_null), "null_key")
+    any_null = reduce(or_, (F.col(column).isNull() for column in key), F.lit(False))
+    return reject_where(rows, any_null, "null_key")
 
 
 def check_append(
@@ -37,9 +39,11 @@ def check_append(
     for column, limit in max_lengths.items():
         checked = reject_where(checked, F.length(column) > limit, "too_long")
     firsts = (
-        checked.where(f"{REJECT_REASON} IS NULL").groupBy(*key).agg(F.min("row_id").alias("row_id"))
+        checked.where(F.col(REJECT_REASON).isNull())
+        .groupBy(*key)
+        .agg(F.min("row_id").alias("row_id"))
     )
     # Joining back on the unique row id spreads the copies of a hot key over all tasks.
     accepted = delete_matching(firsts, never_broadcast(stored.select(*key))).select("row_id")
     checked = mark_matching(checked, never_broadcast(accepted), "_accepted")
-    return reject_where(checked, F.expr("NOT _accepted"), "duplicate_key").drop("_accepted")
+    return reject_where(checked, ~F.col("_accepted"), "duplicate_key").drop("_accepted")

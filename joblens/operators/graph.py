@@ -10,7 +10,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType
@@ -30,10 +30,12 @@ _DISTANCES = pa.schema({"origin": pa.string(), "node": pa.string(), "distance":
 _LABELS = pa.schema({"node": pa.string(), "label": pa.string()})
 
 
-def _encode(rows: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
+def _encode(rows: DataFrame, source: Column | str = "source", target: str = "target") -> DataFrame:
     # Two scopes that share a hash are merely searched together.
-    return rows.selectExpr(
-        "xxhash64(scope) AS scope", f"to_json({source}) AS source", f"to_json({target}) AS target"
+    return rows.select(
+        F.xxhash64("scope").alias("scope"),
+        F.to_json(source).alias("source"),
+        F.to_json(target).alias("target"),
     )
 
 
@@ -46,15 +48,17 @@ def _deal_origins(rows: DataFrame) -> DataFrame:
 
     Its result can be far larger than its input, and so too much work for one task.
     """
-    crowded = hot_keys([rows.where("is_start")], ["scope"], STARTS_PER_TASK)
+    crowded = hot_keys([rows.where(F.col("is_start"))], ["scope"], STARTS_PER_TASK)
     if not crowded.count:
         return rows
-    bands = f"least(nvl(ceil(_rows[0] / {STARTS_PER_TASK}), 1), {_MAX_EDGE_COPIES})"
-    own_bands = f"if(is_start, array(pmod(xxhash64(source), {bands})), sequence(0, {bands} - 1))"
+    needed = F.coalesce(F.ceil(F.col("_rows")[0] / STARTS_PER_TASK), F.lit(1))
+    bands = F.least(needed, F.lit(_MAX_EDGE_COPIES))
+    one_band = F.array(F.pmod(F.xxhash64("source"), bands))
+    own_bands = F.when(F.col("is_start"), one_band).otherwise(F.sequence(F.lit(0), bands - 1))
     return (
         rows.join(crowded.lookup, "scope", "left")
-        .selectExpr("*", f"explode({own_bands}) AS band")
-        .selectExpr("xxhash64(scope, band) AS scope", "source", "target", "is_start")
+        .withColumn("band", F.explode(own_bands))
+        .select(F.xxhash64("scope", "band").alias("scope"), "source", "target", "is_start")
     )
 
 
@@ -89,9 +93,9 @@ def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
     of its own, and the result says from which one a node was reached.
     """
     carried = {c.name: c.dataType for c in start.schema if c.name in ("origin", "node")}
-    entries = _encode(start, "origin" if "origin" in carried else "struct()", "node")
-    steps = _encode(edges).selectExpr("*", "false AS is_start")
-    rows = steps.union(entries.selectExpr("*", "true"))
+    entries = _encode(start, "origin" if "origin" in carried else F.struct(), "node")
+    steps = _encode(edges).withColumn("is_start", F.lit(False))
+    rows = steps.unionByName(entries.withColumn("is_start", F.lit(True)))
     searches = graph_tasks.reachable, graph_joins.reachable
     found = _search(rows, *searches, _DISTANCES, has_origins="origin" in carried)
     return _decode(found, **carried).select(*carried, "distance")

@@ -30,10 +30,12 @@ def hot_keys(frames: Sequence[DataFrame], key: Sequence[str], more_than: int) ->
 
     ``_rows`` is the array of a key's number of rows in each frame.
     """
-    keys = union_all(*(rows.selectExpr(*key, f"{n} AS _frame") for n, rows in enumerate(frames)))
-    each = ", ".join(f"count_if(_frame = {n})" for n in range(len(frames)))
-    counts = keys.groupBy(*key).agg(F.expr("count(*) AS _total"), F.expr(f"array({each}) AS _rows"))
-    return snapshot(counts.where(f"_total > {more_than}").drop("_total"))
+    keys = union_all(
+        *(rows.select(*key, F.lit(n).alias("_frame")) for n, rows in enumerate(frames))
+    )
+    each = F.array(*(F.count_if(F.col("_frame") == n) for n in range(len(frames))))
+    counts = keys.groupBy(*key).agg(F.count("*").alias("_total"), each.alias("_rows"))
+    return snapshot(counts.where(F.col("_total") > more_than).drop("_total"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,15 +50,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     if not large.count:
         return never_broadcast(left).join(right, key)
     tile = [*key, "_band0", "_band1"]
-    bands = [f"greatest(ceil(_rows[{side}] / {TILE_ROWS}), 1)" for side in (0, 1)]
+    bands = [F.greatest(F.ceil(F.col("_rows")[side] / TILE_ROWS), F.lit(1)) for side in (0, 1)]
 
     def salted(rows: DataFrame, own: int, other: int) -> DataFrame:
         return (
             rows.join(large.lookup, key, "left")
-            .selectExpr(
+            .select(
                 *rows.columns,
-                f"pmod(xxhash64({', '.join(rows.columns)}), {bands[own]}) AS _band{own}",
-                f"explode(sequence(0, {bands[other]} - 1)) AS _band{other}",
+                F.pmod(F.xxhash64(*rows.columns), bands[own]).alias(f"_band{own}"),
+                F.explode(F.sequence(F.lit(0), bands[other] - 1)).alias(f"_band{other}"),
             )
             .repartition(task_count(rows.sparkSession), *tile)
         )

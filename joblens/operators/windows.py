@@ -15,7 +15,7 @@ def first_per_key(
     per input partition.
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

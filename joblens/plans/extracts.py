@@ -1,6 +1,7 @@
 """Jobs that list what the exported files hold beyond the audit tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joblens.ingest import contexts, documentation, mappers, nodes
 from joblens.operators.constraints import REJECT_REASON
@@ -43,4 +44,4 @@ def table_parameter_records(
 def quarantined_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The files that an ingest would set aside, with the line and column of any XML error."""
     parsed = parse_files(AuditStore(spark, data_dir, target).files(), KINDS, parts=())
-    return parsed.where(f"{REJECT_REASON} IS NOT NULL")
+    return parsed.where(F.col(REJECT_REASON).isNotNull())

@@ -89,7 +89,7 @@ class Ingest:
     def documents(self, load: Load) -> DataFrame:
         """The parsed files that a load reads."""
         parsed = self._written_by(self.parse_step, workspace.document_schema(load.parts))
-        return parsed.where(f"kind = '{load.kind}'")
+        return parsed.where(F.col("kind") == load.kind)
 
     def phases(self, *preparations: Step) -> list[list[Step]]:
         """The parse, beside any other ``preparations``, and then the loads."""
@@ -231,11 +231,11 @@ def rehearse_restart(spark: SparkSession, data_dir: str, target: str | None = No
 
     rows = union_all(
         store.read(tables.PARAMETERS).select(*tables.COMPONENT, "exec_date"),
-        store.read(tables.CLEANED_PARAMETERS).selectExpr(*JOB, "true AS is_cleaned"),
+        store.read(tables.CLEANED_PARAMETERS).select(*JOB, F.lit(True).alias("is_cleaned")),
     )
     return rows.groupBy(*JOB).agg(
-        F.expr("count(DISTINCT aud_componentvalue) AS components"),
-        F.expr("count_if(is_cleaned IS NULL) AS parameters"),
+        F.count_distinct("aud_componentvalue").alias("components"),
+        F.count_if(F.col("is_cleaned").isNull()).alias("parameters"),
         F.count_if(F.col("exec_date") == store.run_date).alias("refreshed"),
         F.count("is_cleaned").alias("filtered"),
     )

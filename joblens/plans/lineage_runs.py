@@ -197,7 +197,7 @@ def refresh_changed_lineage(
         load = recipes[table]
         documents = keep_matching(ingest.documents(load), changed.toDF("nameproject", "name"))
         rows = loads.merge_rows(table, empty_frame(spark, table.schema), load.shred(documents))
-        return rows.where(f"{REJECT_REASON} IS NULL")
+        return rows.where(F.col(REJECT_REASON).isNull())
 
     def refreshed() -> DataFrame:
         fresh = lineage.derive(Mappers(exported, (PLAIN_MAPPER,)))

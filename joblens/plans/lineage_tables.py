@@ -7,6 +7,7 @@ So new links are added, changed ones are updated, and those that no longer hold
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joblens.lineage import plain, trees
 from joblens.lineage.mappers import MAPPER, VARIABLE, LineageTable, stored_mappers
@@ -110,9 +111,11 @@ def xml_variable_uses(spark: SparkSession, data_dir: str, target: str | None = N
         AuditStore(spark, data_dir, target),
         {trees.VARIABLE_OUTPUT: XML_MAPPER, trees.VARIABLE_FILTER: XML_MAPPER},
     )
-    return in_outputs.selectExpr(
-        *VARIABLE, "'output' AS used_in", "output_table", "output_column", "expression"
-    ).union(in_filters.selectExpr(*VARIABLE, "'filter'", "output_table", "NULL", "expression"))
+    return (
+        in_outputs.withColumn("used_in", F.lit("output"))
+        .unionByName(in_filters.withColumn("used_in", F.lit("filter")), allowMissingColumns=True)
+        .select(*VARIABLE, "used_in", "output_table", "output_column", "expression")
+    )
 
 
 def input_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -120,7 +123,7 @@ def input_counts(spark: SparkSession, data_dir: str, target: str | None = None)
     types = {plain.INPUT_COUNTS: PLAIN_MAPPER, trees.INPUT_COUNTS: XML_MAPPER}
     written = _publish(AuditStore(spark, data_dir, target), types)
     of_plain, of_xml = (
-        counts.selectExpr(*MAPPER, f"'{mapper_type}' AS mapper_type", "nb_input")
+        counts.select(*MAPPER, F.lit(mapper_type).alias("mapper_type"), "nb_input")
         for counts, mapper_type in zip(written, types.values(), strict=True)
     )
     return of_plain.union(of_xml)

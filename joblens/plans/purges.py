@@ -83,10 +83,10 @@ def _purge(
 
     run_steps(warehouse, [Step(reason, table.name, partial(split, table)) for table in present])
     deleted = (
-        warehouse.rejects(table.name).selectExpr(f"'{table.name}' AS table_name", *unit)
+        warehouse.rejects(table.name).select(F.lit(table.name).alias("table_name"), *unit)
         for table in present
     )
-    return union_all(*deleted).groupBy("table_name", *unit).agg(F.expr("count(*) AS deleted_rows"))
+    return union_all(*deleted).groupBy("table_name", *unit).agg(F.count("*").alias("deleted_rows"))
 
 
 def purge_stale_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def purge_stale_jobs(spark: SparkSession, data_dir: str, target: str | None = No
 
     def mark(rows: DataFrame) -> DataFrame:
         marked = mark_matching(rows, registered, "registered")
-        return marked.selectExpr(*rows.columns, "NOT registered AS outdated")
+        return marked.select(*rows.columns, (~F.col("registered")).alias("outdated"))
 
     # Context variables file their group under namejob, and groups are never registered.
     of_jobs = [load.table for load in loads.ALL_LOADS if load.kind.startswith("job_")]

@@ -67,13 +67,16 @@ def parse_headed_csv(files: DataFrame, text_column: str, columns: Sequence[str])
     records = (
         files.select(*kept, lines.alias("lines"))
         .withColumn("header", _fields(F.get("lines", 0)))
-        .selectExpr(*kept, "header", "posexplode(lines) AS (line, record)")
+        .select(*kept, "header", F.posexplode("lines").alias("line", "record"))
         .withColumn("fields", _fields("record"))
     )
     known = F.array_intersect("header", F.lit(list(columns)))
     records = reject_where(records, F.size(known) != F.size("header"), "bad_header")
-    records = reject_where(records, F.expr("size(fields) != size(header)"), "field_count")
-    values = (f"get(fields, int(array_position(header, '{c}')) - 1) AS {c}" for c in columns)
-    return records.where(f"line > 0 OR {REJECT_REASON} IS NOT NULL").selectExpr(
+    records = reject_where(records, F.size("fields") != F.size("header"), "field_count")
+    values = (
+        F.get("fields", F.array_position("header", column).cast("int") - 1).alias(column)
+        for column in columns
+    )
+    return records.where((F.col("line") > 0) | F.col(REJECT_REASON).isNotNull()).select(
         *kept, *values, "record", REJECT_REASON
     )

@@ -54,14 +54,16 @@ class AuditStore:
             rows = self.spark.read.schema(table.schema).parquet(path)
         else:
             rows = self.warehouse.read(home.name, table.schema)
-        return rows if home is table else rows.where(f"aud_componentname = '{tables.XML_MAPPER}'")
+        if home is table:
+            return rows
+        return rows.where(F.col("aud_componentname") == tables.XML_MAPPER)
 
     def read_with_twin(self, table: Table) -> DataFrame:
         """A mapper table with the rows of both mapper types, wherever they are kept now."""
         twin = tables.XML_TWINS[table]
         if self._home(twin) is table:
             return self.read(table)
-        others = self.read(table).where(f"aud_componentname IS DISTINCT FROM '{tables.XML_MAPPER}'")
+        others = self.read(table).where(~F.col("aud_componentname").eqNullSafe(tables.XML_MAPPER))
         return union_all(others, self.read(twin)).select(*table.column_names)
 
     def files(self) -> DataFrame:
@@ -71,13 +73,13 @@ class AuditStore:
     def read_keyed(self, table: Table) -> DataFrame:
         """The table as its users see it: key columns first, and no storage order."""
         others = (name for name in table.column_names if name not in (*table.key, "row_id"))
-        return self.read(table).selectExpr(*table.key, *others)
+        return self.read(table).select(*table.key, *others)
 
     @cached_property
     def run_date_text(self) -> str | None:
         """The date of the latest audit run; ``None`` if there has been none."""
         latest = self.read(tables.AUDIT_RUNS).orderBy(F.desc("lastexecutiondate")).limit(1)
-        row = latest.selectExpr("CAST(lastexecutiondate AS string)").first()
+        row = latest.select(F.col("lastexecutiondate").cast("string")).first()
         return row[0] if row else None
 
     @property

@@ -41,8 +41,8 @@ def _checked(label: str) -> str:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).where(F.lit(False))
 
 
 class Warehouse:
@@ -66,7 +66,7 @@ class Warehouse:
         """
         schema = rows.schema
         if REJECT_REASON in schema.names:
-            rows = rows.selectExpr("*", f"{REJECT_REASON} IS NOT NULL AS rejected")
+            rows = rows.withColumn("rejected", F.col(REJECT_REASON).isNotNull())
             writer = rows.write.partitionBy("rejected")
         else:
             writer = rows.write
@@ -87,14 +87,15 @@ class Warehouse:
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
         """``table_name`` and ``row_count`` of each table, from one scan that reads no column."""
         counts = self.spark.range(0, 1, numPartitions=1).select(
-            F.explode(F.lit(list(tables))).alias("table_name"), F.expr("0L AS row_count")
+            F.explode(F.lit(list(tables))).alias("table_name"),
+            F.lit(0).cast("long").alias("row_count"),
         )
         if folders := [folder for table in tables for folder in self._accepted_folders(table)]:
             files = self.spark.read.schema(StructType()).parquet(*folders, recursiveFileLookup=True)
             per_file = files.groupBy("_metadata.file_path").count()
             table = F.url_decode(F.regexp_extract("file_path", _TABLE_OF_FILE, 1))
             counts = counts.union(per_file.select(table, "count"))
-        return counts.groupBy("table_name").agg(F.expr("sum(row_count) AS row_count"))
+        return counts.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
     def rejects(
         self, table: str, schema: StructType | None = None, *, label_prefix: str | None = None

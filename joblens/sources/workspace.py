@@ -5,7 +5,7 @@ Files are rows of ``file_path`` (``WORKSPACE/AREA/.../NAME``), ``workspace`` and
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,22 +32,12 @@ KINDS = {
     CONTEXT_PROPERTIES: ("context", ".properties"),
 }
 
-AREA = "split_part(file_path, '/', 2)"
-FILE_NAME = "substring_index(file_path, '/', -1)"
 IDENTITY = ("file_path", "kind", "nameproject", "name", "version")
 
 # PROJECT.JOB_VERSION.EXTENSION, and GROUP_VERSION.EXTENSION or GROUP.EXTENSION.
 _JOB_FILE_NAME = r"(?s)\A([^.]+)\.(.+)_([^_]+)\.[a-z]+\z"
 _CONTEXT_FILE_NAME = r"(?s)\A(.*?)(_[^_]*)?\.[a-z]+\z"
 
-_IS_JOB_FILE = "startswith(kind, 'job_')"
-_IS_CONTEXT_FILE = "startswith(kind, 'context_')"
-
-_IS_SWITCHED_OFF = """exists(
-    node.parameters, p -> p.field <=> 'CHECK' AND p.name <=> 'ACTIVATE' AND p.value <=> 'false')"""
-_OWN_NAME = """try_element_at(
-    filter(node.parameters, p -> p.field = 'TEXT' AND p.name = 'UNIQUE_NAME'), -1).value"""
-
 
 def identify(files: DataFrame) -> DataFrame:
     """Read ``kind``, ``nameproject``, ``name`` and ``version`` from each file's path.
@@ -55,25 +45,25 @@ def identify(files: DataFrame) -> DataFrame:
     ``name`` is the job or the context group. The last three are null for files of no known kind
     and for job files that are misnamed.
     """
-    cases = " ".join(
-        f"WHEN {AREA} = '{area}' AND endswith(file_path, '{extension}') THEN '{kind}'"
-        for kind, (area, extension) in KINDS.items()
+    area = F.split_part("file_path", F.lit("/"), F.lit(2))
+    file_name = F.substring_index("file_path", "/", -1)
+    known_kinds = (
+        F.when((area == folder) & file_name.endswith(extension), kind)
+        for kind, (folder, extension) in KINDS.items()
     )
 
-    def piece(pattern: str, group: int) -> str:
-        return f"regexp_extract({FILE_NAME}, r'{pattern}', {group})"
+    def by_kind(job_group: int, of_context: Column) -> Column:
+        of_job = F.nullif(F.regexp_extract(file_name, _JOB_FILE_NAME, job_group), F.lit(""))
+        kind = F.col("kind")
+        return F.when(kind.startswith("job_"), of_job).when(kind.startswith("context_"), of_context)
 
-    def by_kind(job_group: int, of_context: str) -> str:
-        return f"""CASE WHEN {_IS_JOB_FILE} THEN nullif({piece(_JOB_FILE_NAME, job_group)}, '')
-            WHEN {_IS_CONTEXT_FILE} THEN {of_context} END"""
-
-    context_version = f"nvl(substring(nullif({piece(_CONTEXT_FILE_NAME, 2)}, ''), 2), 'unknown')"
-    return files.selectExpr("*", f"CASE {cases} ELSE '{OTHER}' END AS kind").selectExpr(
+    suffix = F.nullif(F.regexp_extract(file_name, _CONTEXT_FILE_NAME, 2), F.lit(""))
+    return files.withColumn("kind", F.coalesce(*known_kinds, F.lit(OTHER))).select(
         "file_path",
         "kind",
-        f"{by_kind(1, 'workspace')} AS nameproject",
-        f"{by_kind(2, piece(_CONTEXT_FILE_NAME, 1))} AS name",
-        f"{by_kind(3, context_version)} AS version",
+        by_kind(1, F.col("workspace")).alias("nameproject"),
+        by_kind(2, F.regexp_extract(file_name, _CONTEXT_FILE_NAME, 1)).alias("name"),
+        by_kind(3, F.coalesce(F.substr(suffix, F.lit(2)), F.lit("unknown"))).alias("version"),
         "file_text",
     )
 
@@ -93,11 +83,24 @@ def document_schema(parts: Collection[str]) -> StructType:
     return schema
 
 
-def _active_nodes(node: StructType) -> str:
-    fields = (f"node.{field}" for field in node.names if field != "component")
-    return f"""transform(
-        filter(nodes, node -> NOT {_IS_SWITCHED_OFF}),
-        node -> struct({", ".join(fields)}, {_OWN_NAME} AS component)) AS nodes"""
+def _active_nodes(schema: StructType) -> Column:
+    def is_off_switch(parameter: Column) -> Column:
+        return (
+            parameter["field"].eqNullSafe("CHECK")
+            & parameter["name"].eqNullSafe("ACTIVATE")
+            & parameter["value"].eqNullSafe("false")
+        )
+
+    def is_own_name(parameter: Column) -> Column:
+        return (parameter["field"] == "TEXT") & (parameter["name"] == "UNIQUE_NAME")
+
+    def with_component(node: Column) -> Column:
+        fields = (node[field].alias(field) for field in schema.names if field != "component")
+        last_name = F.try_element_at(F.filter(node["parameters"], is_own_name), F.lit(-1))
+        return F.struct(*fields, last_name["value"].alias("component"))
+
+    active = F.filter("nodes", lambda node: ~F.exists(node["parameters"], is_off_switch))
+    return F.transform(active, with_component).alias("nodes")
 
 
 def parse_files(files: DataFrame, kinds: Collection[str], parts: Collection[str]) -> DataFrame:
@@ -106,16 +109,19 @@ def parse_files(files: DataFrame, kinds: Collection[str], parts: Collection[str]
     Switched-off nodes are left out. A node's ``component`` is the last name that it gives itself.
     """
     wanted = identify(files).where(F.col("kind").isin(sorted(kinds)))
-    named = wanted.selectExpr(*IDENTITY, "if(name IS NULL, NULL, file_text) AS file_text")
+    named = wanted.withColumn("file_text", F.when(F.col("name").isNotNull(), F.col("file_text")))
     schema = document_schema(parts)
     columns = {name: name for name in schema.names}
     if "nodes" in columns:
         columns["nodes"] = _active_nodes(schema["nodes"].dataType.elementType)
         parts = [*parts, "parameters"]
-    reason = f"""CASE WHEN kind = '{OTHER}' THEN NULL WHEN name IS NULL THEN 'misnamed'
-        ELSE 'malformed: ' || {XML_ERROR} END AS {REJECT_REASON}"""
+    reason = (
+        F.when(F.col("kind") == OTHER, None)
+        .when(F.col("name").isNull(), "misnamed")
+        .otherwise(F.concat(F.lit("malformed: "), XML_ERROR))
+    )
     parsed = parse_xml(named, "file_text", prune(FILE_LAYOUT, parts))
-    return parsed.selectExpr(*columns.values(), reason)
+    return parsed.select(*columns.values(), reason.alias(REJECT_REASON))
 
 
 def drop_superseded(documents: DataFrame, *, numeric: bool = False) -> DataFrame:
@@ -124,26 +130,29 @@ def drop_superseded(documents: DataFrame, *, numeric: bool = False) -> DataFrame
     Like-named jobs compete across projects, context groups only within their workspace; the least
     path wins a tie. Rejected files compete with nothing and are all kept.
     """
-    rivals = ["kind", "name", F.expr(f"if({_IS_CONTEXT_FILE}, nameproject, NULL)")]
+    rivals = ["kind", "name", F.when(F.col("kind").startswith("context_"), F.col("nameproject"))]
     if REJECT_REASON in documents.columns:
-        rivals.append(F.expr(f"if({REJECT_REASON} IS NULL, NULL, file_path)"))
+        rivals.append(F.when(F.col(REJECT_REASON).isNotNull(), F.col("file_path")))
     by_number = [numeric_version(F.col("version")).desc()] if numeric else []
     return first_per_key(documents, rivals, *by_number, F.desc("version"), "file_path")
 
 
 def current_documents(files: DataFrame, kind: str, parts: Collection[str]) -> DataFrame:
     """The given parts of the current files of one kind."""
-    usable = parse_files(files, [kind], parts).where(f"{REJECT_REASON} IS NULL")
+    usable = parse_files(files, [kind], parts).where(F.col(REJECT_REASON).isNull())
     return drop_superseded(usable.drop(REJECT_REASON))
 
 
 def inventory(usable: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Every file's identity and ``status``: current, superseded, ignored, misnamed or malformed."""
-    current = drop_superseded(usable.where(f"kind != '{OTHER}'")).select("file_path")
-    status = f"""CASE WHEN kind = '{OTHER}' THEN 'ignored'
-        WHEN is_current THEN 'current' ELSE 'superseded' END AS status"""
+    current = drop_superseded(usable.where(F.col("kind") != OTHER)).select("file_path")
+    status = (
+        F.when(F.col("kind") == OTHER, "ignored")
+        .when(F.col("is_current"), "current")
+        .otherwise("superseded")
+    )
     return (
         mark_matching(usable, current, "is_current")
-        .selectExpr(*IDENTITY, status)
-        .union(quarantined.selectExpr(*IDENTITY, f"substring_index({REJECT_REASON}, ':', 1)"))
+        .select(*IDENTITY, status.alias("status"))
+        .union(quarantined.select(*IDENTITY, F.substring_index(REJECT_REASON, ":", 1)))
     )
