@@ -2,26 +2,34 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.lineage.mappers import MAPPER, OUTPUT, Mappers
 from joblens.operators.graph import reachable
-from joblens.operators.merge import never_broadcast
+from joblens.operators.merge import lookup_table, never_broadcast
+from joblens.operators.partitioning import tiled_join
 from joblens.operators.snapshots import snapshot
+from joblens.tables import JOB
 
-JOB_SCOPE = "struct(nameproject, namejob) AS scope"
+# The name under which a column passes from one mapper of a job to another.
+_PASSED_AS = (*JOB, "field_table", "field_column")
 
 
-def _computed(component: str, is_output: str, table: str, column: str) -> str:
-    return f"""struct(nameproject, namejob, {component} AS component, {is_output} AS is_output,
-        {table} AS table_name, {column} AS column_name)"""
+def _node(component: str, is_output: str, table: str, column: str) -> Column:
+    return F.struct(
+        *JOB,
+        F.col(component).alias("component"),
+        F.col(is_output).alias("is_output"),
+        F.col(table).alias("table_name"),
+        F.col(column).alias("column_name"),
+    )
 
 
 def computation_steps(mappers: Mappers, outputs: DataFrame, variables: DataFrame) -> DataFrame:
     """Each field with the given output columns and variables that name it as a whole word."""
-    targets = outputs.selectExpr(*OUTPUT, "true", "expression").union(
-        variables.selectExpr(*MAPPER, "variable_table", "variable_column", "false", "expression")
+    targets = outputs.select(*OUTPUT, F.lit(True), "expression").union(
+        variables.select(*MAPPER, "variable_table", "variable_column", F.lit(False), "expression")
     )
     targets = targets.toDF(*MAPPER, "target_table", "target_column", "is_output", "expression")
     return replace(mappers, whole_word=True).fields_in(targets).drop("expression")
@@ -33,30 +41,49 @@ def column_origins(mappers: Mappers) -> DataFrame:
     A hop is one expression. An output column continues as the like-named input column of any other
     mapper of the job; an origin is an input column that continues nothing.
     """
-    sent = mappers.outputs.select(*OUTPUT).distinct()
-    sent = sent.toDF("sent_project", "sent_job", "sender", "sent_table", "sent_column")
-    continues = """is_input AND sender != component
-        AND sent_project = nameproject AND sent_job = namejob
-        AND sent_table = field_table AND sent_column = field_column"""
-    steps = computation_steps(mappers, mappers.outputs, mappers.variables).distinct()
-    with_senders = steps.join(never_broadcast(sent), F.expr(continues), "left")
-    steps = snapshot(with_senders.select(*steps.columns, "sender")).rows
-
-    source = _computed("coalesce(sender, component)", "is_input", "field_table", "field_column")
-    target = _computed("component", "is_output", "target_table", "target_column")
-    from_origin = "is_input AND sender IS NULL"
+    sent = mappers.outputs.select(
+        *JOB,
+        F.col("component").alias("sender"),
+        F.col("output_table").alias("field_table"),
+        F.col("output_column").alias("field_column"),
+    )
+    senders = lookup_table(
+        sent, _PASSED_AS, F.min("sender").alias("first"), F.max("sender").alias("last")
+    )
+    from_another = (F.col("first") != F.col("component")) | (F.col("last") != F.col("component"))
+    steps = snapshot(
+        computation_steps(mappers, mappers.outputs, mappers.variables)
+        .distinct()
+        .join(never_broadcast(senders), list(_PASSED_AS), "left")
+        .withColumn("continues", (F.col("is_input") & from_another).eqNullSafe(True))
+        .drop("first", "last")
+    ).rows
+
+    # Many mappers of a job may send and receive the same name, so they meet in tiles.
+    received = tiled_join(steps.where(F.col("continues")), sent.distinct(), _PASSED_AS)
+    between_mappers = received.where(F.col("sender") != F.col("component"))
+    from_variables = steps.where(~F.col("is_input")).withColumn("sender", F.col("component"))
+
+    scope = F.struct(*JOB).alias("scope")
+    target = _node("component", "is_output", "target_table", "target_column")
     reached = reachable(
-        steps.where(from_origin).selectExpr(JOB_SCOPE, f"{source} AS origin", f"{target} AS node"),
-        steps.where(f"NOT ({from_origin})").selectExpr(
-            JOB_SCOPE, f"{source} AS source", f"{target} AS target"
+        steps.where(F.col("is_input") & ~F.col("continues")).select(
+            scope,
+            _node("component", "is_input", "field_table", "field_column").alias("origin"),
+            target.alias("node"),
+        ),
+        between_mappers.unionByName(from_variables).select(
+            scope,
+            _node("sender", "is_input", "field_table", "field_column").alias("source"),
+            target.alias("target"),
         ),
     )
-    return reached.where("node.is_output").selectExpr(
+    return reached.where(F.col("node.is_output")).select(
         *(f"node.{column}" for column in MAPPER),
-        "node.table_name AS output_table",
-        "node.column_name AS output_column",
-        "origin.component AS origin_component",
-        "origin.table_name AS origin_table",
-        "origin.column_name AS origin_column",
-        "distance + 1 AS hops",
+        F.col("node.table_name").alias("output_table"),
+        F.col("node.column_name").alias("output_column"),
+        F.col("origin.component").alias("origin_component"),
+        F.col("origin.table_name").alias("origin_table"),
+        F.col("origin.column_name").alias("origin_column"),
+        (F.col("distance") + 1).alias("hops"),
     )
