@@ -18,8 +18,10 @@ from joblens.lineage.mappers import INPUT, LineageTable, Mappers, sizes_per_mapp
 from joblens.lineage.usage import input_reach
 from joblens.operators.constraints import REJECT_REASON
 from joblens.operators.merge import delete_matching, keep_matching, mark_matching, union_all
-from joblens.plans.ingest import Ingest
+from joblens.operators.snapshots import snapshot
+from joblens.plans.ingest import PARSED_FILES, Ingest
 from joblens.plans.steps import Step, run_steps
+from joblens.sources import workspace
 from joblens.sources.folders import read_folder_tree
 from joblens.sources.store import AuditStore
 from joblens.sources.warehouse import empty_frame
@@ -184,18 +186,30 @@ def refresh_changed_lineage(
 ) -> DataFrame:
     """Recompute the input-to-output lineage of just the changed jobs, from their exported files.
 
-    The table is first derived from the stored audit if it does not exist yet. Returns the table,
-    with ``refreshed`` marking the rows of changed jobs.
+    The table is first derived from the stored audit if it does not exist yet. Nothing is extracted
+    from the files of other jobs; they are only checked for the quarantine. Returns the table, with
+    ``refreshed`` marking the rows of changed jobs.
     """
     store = AuditStore(spark, data_dir, target)
     warehouse, lineage = store.warehouse, plain.INPUT_OUTPUT
     changed = upkeep.changed_jobs(store.read(tables.CHANGE_LIST))
     recipes = {load.table: load for load in (loads.MAPPER_INPUTS, loads.MAPPER_OUTPUTS)}
-    ingest = Ingest(store, store.files, list(recipes.values()), run_name=uuid.uuid4().hex)
+
+    def parsed() -> DataFrame:
+        # Like-named jobs compete across projects, so files are chosen by the job's name alone.
+        names = snapshot(changed.select("namejob").distinct()).lookup
+        wanted, others = workspace.of_named_jobs(store.files(), names)
+        parts = {part for load in recipes.values() for part in load.parts}
+        documents = workspace.parse_files(wanted, [workspace.JOB_ITEM], parts)
+        checked = workspace.parse_files(others, [workspace.JOB_ITEM], parts=())
+        return workspace.drop_superseded(documents).unionByName(
+            checked.where(F.col(REJECT_REASON).isNotNull()), allowMissingColumns=True
+        )
 
     def exported(table: Table) -> DataFrame:
         load = recipes[table]
-        documents = keep_matching(ingest.documents(load), changed.toDF("nameproject", "name"))
+        current = warehouse.read(PARSED_FILES, workspace.document_schema(load.parts))
+        documents = keep_matching(current, changed.toDF("nameproject", "name"))
         rows = loads.merge_rows(table, empty_frame(spark, table.schema), load.shred(documents))
         return rows.where(F.col(REJECT_REASON).isNull())
 
@@ -203,9 +217,9 @@ def refresh_changed_lineage(
         fresh = lineage.derive(Mappers(exported, (PLAIN_MAPPER,)))
         return delete_matching(warehouse.read(lineage.name, fresh.schema), changed).union(fresh)
 
-    preparation = [ingest.parse_step]
+    preparation = [Step("parse", PARSED_FILES, parsed)]
     if not warehouse.has(lineage.name):
         preparation.append(_derive_step(lineage, stored_mappers(store, PLAIN_MAPPER)))
-    ingest.run(preparation, [Step("refresh", lineage.name, refreshed)])
+    run_steps(warehouse, preparation, [Step("refresh", lineage.name, refreshed)])
     links = warehouse.read(lineage.name).select(*lineage.key, "expression")
     return mark_matching(links, changed, "refreshed")

@@ -68,6 +68,13 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
+def of_named_jobs(files: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files named after one of the jobs in ``names`` (``namejob``), and all the others."""
+    file_name = F.substring_index("file_path", "/", -1)
+    is_listed = F.regexp_extract(file_name, _JOB_FILE_NAME, 2) == names["namejob"]
+    return files.join(names, is_listed, "left_semi"), files.join(names, is_listed, "left_anti")
+
+
 def fingerprint(files: DataFrame) -> str:
     """A short name for an export, which changes with the path or the text of any of its files."""
     hashes = F.xxhash64("file_path", "file_text").cast("decimal(20, 0)")

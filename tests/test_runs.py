@@ -191,6 +191,21 @@ def test_refreshing_changed_jobs_leaves_the_others_and_can_be_repeated(spark, tm
         ]
 
 
+def test_a_refresh_extracts_only_changed_jobs_and_still_quarantines(spark, tmp_path, target):
+    # The two broken files are made up for the test.
+    broken = [file_row("P/process/P.c_1.item", "<open>"), file_row("P/process/c.item", "<a/>")]
+    files = [job_file(f"P.{name}_1", mapper("tMap_1", "row1.id")) for name in "ab"]
+    data_dir = write_tables(
+        tmp_path, workspace_files=files + broken, audit_jobs_delta=registry("a")
+    )
+    links = lineage_runs.refresh_changed_lineage(spark, data_dir, target)
+    warehouse = AuditStore(spark, data_dir, target).warehouse
+    assert tuples(links, "namejob", "input_column") == [("a", "id")]
+    assert tuples(warehouse.read(ingest.PARSED_FILES), "name") == [("a",)]
+    quarantined = tuples(warehouse.rejects(ingest.PARSED_FILES), "file_path")
+    assert quarantined == [(file["file_path"],) for file in broken]
+
+
 def test_purging_again_deletes_nothing(spark, tmp_path, target):
     rows = [{"namejob": "kept"}, {"namejob": "gone"}, {"namejob": "gone"}]
     data_dir = write_tables(tmp_path, aud_metadata=rows, audit_jobs=registry("kept", None))
