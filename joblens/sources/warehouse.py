@@ -12,6 +12,7 @@ retention job may remove.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ _TABLE_OF_FILE = r"([^/]+)/\d+-(?:full|append)-[^/]+(?:/rejected=false)?/[^/]+\z
 class _Version:
     number: int
     mode: str
+    label: str
     folder: str
 
 
@@ -46,9 +48,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Warehouse:
-    """The tables below one folder of any file system that Spark can reach."""
+    """The tables below one folder of any file system that Spark can reach.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A ``sole_writer``, such as a running stream, lists each table's versions once and then keeps
+    track of its own writes. It does not see what others write to those tables later.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, sole_writer: bool = False):
         if re.search(r"[*?\[{\\]", root):
             raise ValueError(f"Spark would read this folder name as a pattern: {root!r}")
         self.spark = spark
@@ -56,6 +62,8 @@ class Warehouse:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written_schemas: dict[str, StructType] = {}
+        self._sole_writer = sole_writer
+        self._histories: dict[str, list[_Version]] = {}
 
     def write(
         self, table: str, rows: DataFrame, label: str = "write", *, append: bool = False
@@ -120,9 +128,11 @@ class Warehouse:
 
     def next_folder(self, table: str, label: str, *, append: bool = False) -> str:
         """Where to write the table's next version."""
-        number = next((version.number for version in self._versions(table)), 0) + 1
-        name = f"{number:0{_NUMBER_DIGITS}d}-{'append' if append else 'full'}-{_checked(label)}"
-        return f"{self.root}/{table}/{name}"
+        history = self._history(table)
+        number, mode = history[-1].number + 1 if history else 1, "append" if append else "full"
+        folder = f"{self.root}/{table}/{number:0{_NUMBER_DIGITS}d}-{mode}-{_checked(label)}"
+        history.append(_Version(number, mode, label, folder))
+        return folder
 
     def current_folders(self, table: str, label: str | None = None) -> list[str]:
         """The folders that make up the table, newest first."""
@@ -140,13 +150,21 @@ class Warehouse:
         return sorted({version.folder for version in self._versions(table)} - current)
 
     def _versions(self, table: str, label_glob: str = "*") -> Iterator[_Version]:
-        """Newest first and one at a time, since a stream leaves many and few are looked at."""
-        home = f"{self.root}/{table}"
-        pattern = f"{home}/{'[0-9]' * _NUMBER_DIGITS}-{{full,append}}-{label_glob}"
-        for status in reversed(self._files.globStatus(self._path(pattern)) or []):
+        """The versions with a matching label, newest first."""
+        newest_first = reversed(self._history(table))
+        return (version for version in newest_first if fnmatchcase(version.label, label_glob))
+
+    def _history(self, table: str) -> list[_Version]:
+        """All versions, finished or not, oldest first."""
+        if table in self._histories:
+            return self._histories[table]
+        home, history = f"{self.root}/{table}", []
+        pattern = f"{home}/{'[0-9]' * _NUMBER_DIGITS}-{{full,append}}-*"
+        for status in self._files.globStatus(self._path(pattern)) or []:
             name = status.getPath().getName()
-            number, mode, _ = name.split("-", 2)
-            yield _Version(int(number), mode, f"{home}/{name}")
+            number, mode, label = name.split("-", 2)
+            history.append(_Version(int(number), mode, label, f"{home}/{name}"))
+        return self._histories.setdefault(table, history) if self._sole_writer else history
 
     def _accepted_folders(self, table: str, label: str | None = None) -> list[str]:
         folders = []

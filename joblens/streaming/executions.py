@@ -37,6 +37,7 @@ def follow_executions(
     An execution is logged several times, possibly weeks apart. So executions are kept one by one,
     and the days that a batch touches are counted anew.
     """
+    warehouse = Warehouse(warehouse.spark, warehouse.root, sole_writer=True)
 
     def plan(batch: DataFrame, _run_id: str) -> list[list[Step]]:
         checked = reject_null_keys(batch, ["generatedprojectname", "jobname", "started_at"])

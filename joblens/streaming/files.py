@@ -38,6 +38,7 @@ def follow_job_files(
     The first has the file held for each job name, its size, and how many usable ``files`` have
     arrived. The second has the parameters of those files; the rows of a displaced file are deleted.
     """
+    warehouse = Warehouse(warehouse.spark, warehouse.root, sole_writer=True)
 
     def plan(batch: DataFrame, run_id: str) -> list[list[Step]]:
         def parsed() -> DataFrame:

@@ -26,6 +26,7 @@ def follow_parameters(
 
     It holds each key's newest row, when the key was ``first_seen`` and how many ``rows_seen``.
     """
+    warehouse = Warehouse(warehouse.spark, warehouse.root, sole_writer=True)
     table = LIVE_PARAMETERS
     values = [name for name in PARAMETERS.column_names if name not in table.key]
 

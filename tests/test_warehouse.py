@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -47,6 +48,18 @@ def test_an_unfinished_version_is_never_read_and_is_listed_as_obsolete(spark, wa
     assert warehouse.obsolete_folders("t") == [unfinished]
 
 
+def test_a_sole_writer_lists_the_versions_of_a_table_once(spark, warehouse):
+    warehouse.write("t", spark.range(1))
+    writer = Warehouse(spark, warehouse.root, sole_writer=True)
+    writer._files = Mock(wraps=writer._files, spec=["globStatus", "exists"])
+    for batch in range(3):
+        grown = Step("grow", "t", lambda: writer.read("t").union(spark.range(1)))
+        for _ in range(2):
+            run_steps(writer, [grown], run_id=f"batch{batch}")
+    assert writer._files.globStatus.call_count == 1
+    assert ids(warehouse.read("t")) == [0, 0, 0, 0]
+
+
 @pytest.mark.parametrize("kept", [0, 2, 4])
 def test_rejected_rows_go_to_the_side_output(spark, warehouse, kept):
     rows = spark.range(4).selectExpr("id", f"if(id < {kept}, NULL, 'bad') AS reject_reason")
