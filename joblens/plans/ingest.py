@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from joblens import tables
 from joblens.ingest import loads, upkeep
 from joblens.ingest.loads import Load
-from joblens.operators.merge import union_all
+from joblens.operators.merge import delete_matching, union_all
 from joblens.plans import purges
 from joblens.plans.steps import Step, run_steps
 from joblens.sources import workspace
@@ -91,12 +91,18 @@ class Ingest:
         parsed = self._written_by(self.parse_step, workspace.document_schema(load.parts))
         return parsed.where(F.col("kind") == load.kind)
 
-    def phases(self, *preparations: Step) -> list[list[Step]]:
-        """The parse, beside any other ``preparations``, and then the loads."""
+    def phases(self, *preparations: Step, changed: DataFrame | None = None) -> list[list[Step]]:
+        """The parse, beside any other ``preparations``, and then the loads.
+
+        The ``changed`` jobs lose their stored table-parameter cells in the write that loads them.
+        """
 
         def steps(drop_inactive: bool) -> list[Step]:
             chosen = (load for load in self.recipes if load.drop_inactive is drop_inactive)
-            return [Step("load", load.table.name, partial(self._loaded, load)) for load in chosen]
+            return [
+                Step("load", load.table.name, partial(self._loaded, load, changed))
+                for load in chosen
+            ]
 
         first = [self.parse_step, *self.twin_steps(), *preparations]
         find_inactive = [self._inactive_step] if steps(True) else []
@@ -112,8 +118,10 @@ class Ingest:
     def run_with_upkeep(self) -> None:
         """Purge changed jobs, load, delete switched-off components and renew the two copies."""
         store = self.store
+        changes = store.read(tables.CHANGE_LIST)
+        record = Step("list", purges.CHANGED_JOBS, upkeep.confirmed_changes(changes).distinct)
         self.run(
-            *self.phases(*purges.changed_job_steps(store)),
+            *self.phases(record, changed=upkeep.changed_jobs(changes)),
             [
                 purges.switched_off_step(store, tables.PARAMETERS),
                 purges.switched_off_step(store, tables.CHILD_JOB_CALLS),
@@ -135,15 +143,18 @@ class Ingest:
     def _written_by(self, step: Step, schema: StructType) -> DataFrame:
         return self.store.warehouse.read(step.table, schema, label=step.label(self.run_id))
 
-    def _loaded(self, load: Load) -> DataFrame:
+    def _loaded(self, load: Load, changed: DataFrame | None) -> DataFrame:
         store, needs = self.store, {}
+        stored = store.read(load.table)
+        if changed is not None and load is loads.PARAMETER_CELLS:
+            stored = delete_matching(stored, changed)
         if load.is_dated:
             needs["run_date"] = store.run_date
         if load.has_jobs and store.has(load.table):
             needs["registry"] = store.read(tables.REGISTRY)
         if load.drop_inactive:
             needs["inactive"] = self._written_by(self._inactive_step, INACTIVE_COMPONENTS.schema)
-        return loads.apply_load(load, self.documents(load), store.read(load.table), **needs)
+        return loads.apply_load(load, self.documents(load), stored, **needs)
 
 
 def ingest_folder(
