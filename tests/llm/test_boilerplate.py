@@ -5,7 +5,7 @@ from pathlib import Path
 
 from joblens.llm import boilerplate
 from tests.llm.conftest import ODD_ROWS, prose, run_on_documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 
 
 def body(seed, n_words=30):
@@ -67,6 +67,22 @@ def test_measures_equal_their_definitions(corpus):
     )
 
 
+def test_report_measures_the_sample_and_keeps_its_good_documents(spark, sample_root):
+    data_dir = sample_root / "sf0.01"
+    report = {row.doc_id: row for row in boilerplate.quality_report(spark, str(data_dir)).collect()}
+    assert {doc_id: row[1:7] for doc_id, row in report.items()} == {
+        row["doc_id"]: measures(row["text"] or "") for row in read_rows(data_dir, "documents")
+    }
+    assert not any(row.kept and row.base_failed for row in report.values())
+    good = [report[row["doc_id"]] for row in read_rows(data_dir, "labels") if row["quality"] == 1]
+    assert good and all(row.kept or row.base_failed for row in good)
+
+
+def test_empty_table(corpus):
+    assert boilerplate.drop_boilerplate_lines(corpus([])).collect() == []
+    assert boilerplate.judge_quality(corpus([])).collect() == []
+
+
 def test_overused_lines_go_and_depleted_documents_with_them(corpus):
     notice = body(99, 40)
     rows = [(n, f"{notice.upper()}  {n}\n{body(n)}", "web") for n in range(12)]

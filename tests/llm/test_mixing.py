@@ -4,6 +4,7 @@ import pytest
 
 from joblens.llm import mixing
 from tests.llm.conftest import ODD_ROWS, prose
+from tests.support import read_rows
 
 # The second and third source are too small for their weights.
 SOURCES = ["big"] * 200 + ["dwarf"] * 2 + ["few"] * 25 + ["many"] * 90
@@ -58,6 +59,26 @@ def test_sources_meet_their_capped_targets_in_every_stretch(corpus, monkeypatch)
             assert stretch[source] == pytest.approx(500 * 20 * target / sizes.total(), abs=5 * 20)
 
 
+def test_report_brings_every_source_of_the_sample_to_its_target(spark, sample_root):
+    data_dir = sample_root / "sf0.01"
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(data_dir, "documents")]
+    sizes, targets = reshared_targets(rows)
+    report, taken = mixing.mix_report(spark, str(data_dir)).collect(), Counter()
+    assert Counter((row.doc_id, row.size, row.source_size) for row in report) == Counter(
+        (doc_id, size_of(text), sizes[source]) for doc_id, text, source in rows
+    )
+    for row in report:
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.taken <= 3 * row.size
+        taken[row.source] += row.taken
+    assert taken == pytest.approx(targets, rel=0.01)
+
+
+def test_empty_table(corpus):
+    mix = mixing.plan_mix(corpus([]), (1, 2, 3))
+    assert mix.documents.collect() == mix.schedule.collect() == []
+
+
 def test_mixed_documents_are_whole_and_the_same_however_stored(corpus):
     documents = corpus(ROWS + ODD_ROWS)
     weights = {"big": 1, "few": 1, None: 0}

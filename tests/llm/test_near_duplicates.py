@@ -6,6 +6,7 @@ import pytest
 
 from joblens.llm import near_duplicates
 from tests.llm.conftest import ODD_ROWS, prose
+from tests.support import read_rows
 
 
 def shingles(text):
@@ -59,6 +60,22 @@ def test_components_equal_those_of_all_pairs(corpus, rows, monkeypatch):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_report_equals_all_pairs_of_the_sample(spark, sample_root):
+    data_dir = sample_root / "sf0.001"
+    sets = {row["doc_id"]: shingles(row["text"]) for row in read_rows(data_dir, "documents")}
+    component = {doc_id: doc_id for doc_id in sets}
+    for one, other in combinations(sets, 2):
+        if not sets[one].isdisjoint(sets[other]) and are_linked(sets[one], sets[other]):
+            kept, merged = sorted([component[one], component[other]])
+            component = {n: kept if label == merged else label for n, label in component.items()}
+    assert len(set(component.values())) < len(component)
+
+    report = near_duplicates.near_duplicate_report(spark, str(data_dir))
+    assert sorted(map(tuple, report.select("doc_id", "n_shingles", "component_id").collect())) == [
+        (doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sorted(sets)
+    ]
+
+
 def test_join_returns_every_link_between_different_sets(corpus, rows):
     names = {}
     for doc_id, text, _ in rows:
