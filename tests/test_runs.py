@@ -206,6 +206,21 @@ def test_a_refresh_extracts_only_changed_jobs_and_still_quarantines(spark, tmp_p
     assert quarantined == [(file["file_path"],) for file in broken]
 
 
+def test_an_ingest_purges_and_loads_the_cells_in_one_write(spark, tmp_path, target):
+    cells = tables.PARAMETER_CELLS
+    cell = dict.fromkeys(cells.key, "x") | {"nameproject": "P", "aud_id": 1}
+    data_dir = write_tables(
+        tmp_path,
+        aud_elementvaluenode=[cell | {"namejob": job} for job in "ab"],
+        audit_jobs=registry("a", "b"),
+        audit_jobs_delta=registry("a"),
+    )
+    store = AuditStore(spark, data_dir, target)
+    ingest.Ingest(store, store.files, [PARAMETER_CELLS]).run_with_upkeep()
+    assert tuples(store.read(cells), "namejob") == [("b",)]
+    assert store.warehouse.obsolete_folders(cells.name) == []
+
+
 def test_purging_again_deletes_nothing(spark, tmp_path, target):
     rows = [{"namejob": "kept"}, {"namejob": "gone"}, {"namejob": "gone"}]
     data_dir = write_tables(tmp_path, aud_metadata=rows, audit_jobs=registry("kept", None))
