@@ -1,25 +1,26 @@
 """Mixing sources to target weights, on a low-discrepancy schedule.
 
-The mix is a sequence of *slots* of equally many words. Slot ``i`` goes to the source whose part of
-the cumulative weights holds the fraction of ``i`` times the golden ratio. These points spread so
-evenly that every stretch of the mix, and not only the whole, is within a few slots of the weights.
-Each source is a stream of its shuffled documents, cut into *blocks* of the size of a slot, and its
-k-th slot takes its k-th block.
+The mix is a sequence of *slots*. Each source is a stream of its shuffled documents, cut into
+*blocks* of equally many words up to its target, so that only its last block may be short. Slot
+``i`` has the point at the fraction of ``i`` times the golden ratio. In ascending order, the points
+are dealt out along the sources' cumulative numbers of blocks, and a source's k-th slot takes its
+k-th block. So every source gets exactly the slots it needs, and the points spread so evenly that
+every stretch of the mix, and not only the whole, is within a few slots of the weights.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from joblens.operators.snapshots import snapshot
+from joblens.llm.ranking import add_preceding, quotient
+from joblens.operators.snapshots import Snapshot, snapshot
 
 WORD = r"[^\x20\x09-\x0D]+"
-GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
-# Blocks shrink until a mix has this many slots, so that a small corpus meets its weights as well.
-MIN_SLOTS = 2**16
+# A decimal, since a double would leave few digits of the points of late slots.
+GOLDEN_FRACTION = Decimal("0.618033988749894848")
 # A source's order is cut into this many ranges, which are summed in parallel.
 RANGES = 1024
 
@@ -70,90 +71,96 @@ def _preceding_total(rows: DataFrame, amount: str, order: Sequence[str]) -> Data
     )
 
 
+def _words_per_weight(sources: DataFrame, budget: float) -> float:
+    """Share the budget by weight, and reshare what exceeds a ``cap`` until nothing does."""
+    level, n_capped = 0.0, -1
+    while True:
+        is_capped = F.col("cap") <= F.col("weight") * level
+        count, capped_words, free_weight = (
+            sources.where(F.col("weight") > 0)
+            .agg(
+                F.count_if(is_capped),
+                F.sum(F.when(is_capped, F.col("cap")).otherwise(0)),
+                F.sum(F.when(~is_capped, F.col("weight"))),
+            )
+            .first()
+        )
+        if count <= n_capped or free_weight is None:
+            return level
+        level, n_capped = (budget - capped_words) / free_weight, count
+
+
 def _source_targets(
-    sized: DataFrame, weights: Weights, share: float, max_repeats: int
-) -> DataFrame:
-    """Each source's ``target`` in words, and its part of the unit interval, ``low`` to ``high``.
+    sized: DataFrame, weights: Weights, share: float, max_repeats: int, block_words: int
+) -> Snapshot:
+    """Each source's ``target``, its whole ``words``, and the ``blocks_before`` its own.
 
-    The windows run over one row per source.
+    The snapshot's total is the number of all blocks.
     """
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), w) for name, w in weights.items())
         weight = F.coalesce(*named, F.lit(0))
     else:
-        weight = F.lit([float(w) for w in weights])[(F.col("source_rank") - 1) % len(weights)]
-    sources = (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_rank", F.row_number().over(by_name))
-        .withColumns({"weight": weight.cast("double"), "cap": max_repeats * F.col("source_size")})
+        turn = (F.col("source_rank") % len(weights)).cast("int")
+        weight = F.get(F.lit([float(w) for w in weights]), turn)
+    sizes = snapshot(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size")), F.col("source_size")
     )
+    weighted = snapshot(
+        add_preceding(sizes.rows, "source_rank", [F.asc_nulls_last("source")]).withColumns(
+            {"weight": weight.cast("double"), "cap": max_repeats * F.col("source_size")}
+        )
+    ).rows
+    level = _words_per_weight(weighted, share * sizes.total)
+    blocks = quotient(F.col("words") + block_words - 1, block_words)
+    targets = weighted.withColumn(
+        "target", F.least(F.col("cap").cast("double"), F.col("weight") * level)
+    ).withColumn("words", F.round("target").cast("long"))
+    return snapshot(add_preceding(targets, "blocks_before", ["source_rank"], amount=blocks), blocks)
 
-    # Sources reach their cap in the order of cap per weight. Supposing that all before some source
-    # are capped gives a level of words per weight, and the true level is the highest of these.
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    headroom = F.try_divide("cap", "weight")
-    capped_first = Window.orderBy(headroom.asc_nulls_last(), "source_rank")
-    capped_last = Window.orderBy(headroom.desc_nulls_first(), F.desc("source_rank"))
-    budget = share * F.sum("source_size").over(everything)
-    capped_words = F.sum("cap").over(capped_first) - F.col("cap")
-    level = F.try_divide(budget - capped_words, F.sum("weight").over(capped_last))
-    target = F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0))
-    return (
-        sources.withColumn("level", level)
-        .withColumn("target", F.least(F.col("cap").cast("double"), target))
-        .withColumn("up_to_here", F.sum("target").over(by_name))
-        .withColumn("high", F.try_divide("up_to_here", F.max("up_to_here").over(everything)))
-        .withColumn("low", F.lag("high", 1, 0.0).over(by_name))
-        .select("source", "source_rank", "source_size", "target", "low", "high")
-    )
 
+def _ranked_slots(owners: DataFrame, n_slots: int) -> DataFrame:
+    """Every ``slot`` with its source, and as ``block`` its rank among that source's slots.
 
-def _ranked_slots(sources: DataFrame, n_slots: int) -> DataFrame:
-    """Every ``slot`` with its source, and as ``block`` its rank among that source's slots."""
-    # The unit interval is cut into cells, so that finding a point's source is a join on equality.
-    covered = F.sequence(F.floor(F.col("low") * RANGES), F.floor(F.col("high") * RANGES))
-    cells = sources.where(F.col("target") > 0).select(
-        "source_rank", "low", "high", F.explode(covered).alias("cell")
+    ``owners`` has the ``source_rank`` for each ``point_rank``.
+    """
+    points = owners.sparkSession.range(n_slots).select(
+        F.col("id").alias("slot"),
+        ((F.col("id") + 1).cast("decimal(18, 0)") * F.lit(GOLDEN_FRACTION) % 1).alias("point"),
     )
-    slots = (
-        sources.sparkSession.range(n_slots)
-        .withColumnRenamed("id", "slot")
-        .withColumn("point", (F.col("slot") + 0.5) * GOLDEN_FRACTION % 1)
-        .withColumn("cell", F.floor(F.col("point") * RANGES))
-        .join(cells, "cell")
-        .where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
-        .select(
+    dealt = snapshot(
+        add_preceding(points, "point_rank", ["point", "slot"]).join(owners, "point_rank").select(
             "slot",
             "source_rank",
-            F.floor(F.col("slot") / (n_slots // RANGES + 1)).alias("range"),
+            quotient("slot", n_slots // RANGES + 1).alias("range"),
             F.lit(1).alias("blocks"),
         )
-    )
-    ranked = _preceding_total(slots, "blocks", ["slot"])
+    ).rows
+    ranked = _preceding_total(dealt, "blocks", ["slot"])
     return ranked.select("slot", "source_rank", F.col("preceding").alias("block"))
 
 
 def _shuffled_blocks(members: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Each source's stream, reshuffled for every epoch, as the parts of documents in each block."""
-    epochs = F.ceil(F.col("target") / F.col("source_size"))
+    epochs = quotient(F.col("words") + F.col("source_size") - 1, F.col("source_size"))
     copies = (
-        members.where((F.col("size") > 0) & (F.col("target") > 0))
+        members.where((F.col("size") > 0) & (F.col("words") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
         .withColumn("draw", F.xxhash64("document", "epoch", F.lit(seed)))
         .withColumn("range", F.col("epoch") * RANGES + F.pmod("draw", F.lit(RANGES)))
-        .select("source_rank", "range", "draw", "source", "document", "size", "epoch")
+        .drop("source_size", "target")
     )
-    start, end = F.col("preceding"), F.col("preceding") + F.col("size")
-    blocks = F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))
+    start, end = F.col("preceding"), F.least(F.col("preceding") + F.col("size"), "words")
+    blocks = F.sequence(quotient(start, block_words), quotient(end - 1, block_words))
     block_start = F.col("block") * block_words
     part_start = F.greatest(start, block_start)
     return (
         _preceding_total(copies, "size", ["draw", "document"])
+        .where(start < end)
         .withColumn("block", F.explode(blocks))
         .select(
             "source_rank",
+            "blocks_before",
             "block",
             (part_start - block_start).alias("slot_offset"),
             "source",
@@ -178,12 +185,14 @@ def plan_mix(
 
     ``weights`` maps sources to weights, where a missing source has none, or is a sequence that is
     dealt out in turn to the sources in code point order, null last. No source is asked for more
-    than ``max_repeats`` times its words; the excess goes to the others by weight. A source comes
-    within a few blocks of its target, and all its documents are used before any is used again.
-    No text is shuffled, and the same rows and ``seed`` give the same mix however they are stored.
-
-    Null and empty texts have size zero and are never scheduled. A null source is a source like any
-    other. Rows that repeat id, source and text are one document, and a null ``doc_id`` is no
+    than ``max_repeats`` times its words; the excess goes to the others by weight. However small a
+    source is, it gets its target to the nearest word, and all its documents are used before any is
+    used again. Blocks have ``block_words`` words at every size of corpus. No text is shuffled, and
+    the same rows and ``seed`` give the same mix however they are stored.
+
+    Null and empty texts have size zero and are never scheduled; a very long one spans many blocks.
+    A null source is a source like any other. Documents that tie in the shuffle go by id and
+    content. Rows that repeat id, source and text are one document, and a null ``doc_id`` is no
     obstacle. Other columns are ignored, and an empty table gives an empty mix.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
@@ -193,23 +202,18 @@ def plan_mix(
     sized = snapshot(
         documents.select(_document_key().alias("document"), "source", size.alias("size")).distinct()
     ).rows
-    sources = snapshot(_source_targets(sized, weights, share, max_repeats)).rows
-    total_words = round(sources.agg(F.sum("target")).first()[0] or 0)
-    block_words = max(1, min(block_words, total_words // MIN_SLOTS))
+    sources = _source_targets(sized, weights, share, max_repeats, block_words)
 
-    known_as = sources.withColumnRenamed("source", "name")
+    known_as = sources.lookup.withColumnRenamed("source", "name").drop("weight", "cap")
     members = snapshot(
-        sized.join(known_as, F.col("source").eqNullSafe(F.col("name"))).select(
-            "document", "source", "size", "source_rank", "source_size", "target"
-        )
+        sized.join(known_as, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     ).rows
-    slots = _ranked_slots(sources, round(total_words / block_words))
-    schedule = (
-        _shuffled_blocks(members, block_words, seed)
-        .join(slots, ["source_rank", "block"])
-        .select(
-            "slot", "slot_offset", "source", "document", "size", "epoch", "first_word", "n_words"
-        )
+    parts = snapshot(_shuffled_blocks(members, block_words, seed)).rows
+    owners = parts.where(F.col("slot_offset") == 0).select(
+        "source_rank", (F.col("blocks_before") + F.col("block")).alias("point_rank")
+    )
+    schedule = parts.join(_ranked_slots(owners, sources.total), ["source_rank", "block"]).select(
+        "slot", "slot_offset", "source", "document", "size", "epoch", "first_word", "n_words"
     )
     usage = schedule.groupBy("document").agg(F.sum("n_words").alias("taken"))
     planned = members.join(usage, "document", "left").select(

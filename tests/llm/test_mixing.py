@@ -31,8 +31,7 @@ def reshared_targets(rows):
             del weights[source]
 
 
-def test_sources_meet_their_capped_targets_in_every_stretch(corpus, monkeypatch):
-    monkeypatch.setattr(mixing, "MIN_SLOTS", 2000)
+def test_sources_meet_their_capped_targets_in_every_stretch(corpus):
     rows = set(ROWS + ODD_ROWS)
     sizes, targets = reshared_targets(rows)
     mix = mixing.plan_mix(corpus(ROWS + ODD_ROWS), (1, 2, 3), block_words=20)
@@ -47,7 +46,7 @@ def test_sources_meet_their_capped_targets_in_every_stretch(corpus, monkeypatch)
         epochs = row.target / row.source_size
         assert row.taken <= min(3, epochs // 1 + 1) * row.size
         taken[row.source] += row.taken
-    assert taken == pytest.approx(targets, abs=5 * 20)
+    assert taken == pytest.approx(targets, abs=0.5)
 
     slots = defaultdict(Counter)
     for part in mix.schedule.collect():
@@ -59,6 +58,28 @@ def test_sources_meet_their_capped_targets_in_every_stretch(corpus, monkeypatch)
             assert stretch[source] == pytest.approx(500 * 20 * target / sizes.total(), abs=5 * 20)
 
 
+def test_tiny_sources_beside_a_large_one_get_the_slots_of_a_plain_schedule(corpus):
+    rows = [(n, "word " * (500 + n), "large") for n in range(400)]
+    rows += [(1000 + n, "word " * 20, f"tiny{n}") for n in range(300)]
+    _, targets = reshared_targets(rows)
+    words = {source: round(targets[source]) for source in sorted(targets)}
+    blocks = [
+        (source, min(1024, total - start))
+        for source, total in words.items()
+        for start in range(0, total, 1024)
+    ]
+    by_point = sorted(range(len(blocks)), key=lambda slot: (slot + 1) * mixing.GOLDEN_FRACTION % 1)
+    dealt = sorted((source, slot) for (source, _), slot in zip(blocks, by_point))
+
+    mix, slots, taken = mixing.plan_mix(corpus(rows), (1, 2, 3)), Counter(), Counter()
+    for part in mix.schedule.collect():
+        slots[part.source, part.slot] += part.n_words
+    assert slots == {slot: size for slot, (_, size) in zip(dealt, blocks)}
+    for row in mix.documents.collect():
+        taken[row.source] += row.taken
+    assert taken == words and taken["tiny7"] == 60
+
+
 def test_report_brings_every_source_of_the_sample_to_its_target(spark, sample_root):
     data_dir = sample_root / "sf0.01"
     rows = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(data_dir, "documents")]
