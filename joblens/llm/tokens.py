@@ -9,7 +9,7 @@ so a task encodes each distinct fragment of a chunk of texts once, and all of th
 import json
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -237,6 +237,19 @@ def _decode_batches(
         yield chunk.append_column("text", pa.array(texts, pa.string()))
 
 
+def _map_batches(rows: DataFrame, convert: Callable, consumed: str | None, added: str) -> DataFrame:
+    """Apply ``convert``, which drops the column ``consumed`` and appends the one ``added``.
+
+    The other columns pass under plain names, since Spark would take a dot in one for a path.
+    """
+    own = ("text", "token_ids")
+    plain = rows.toDF(*(name if name in own else f"_{n}" for n, name in enumerate(rows.columns)))
+    new_column = StructType.fromDDL(added)[0]
+    schema = StructType([*(field for field in plain.schema if field.name != consumed), new_column])
+    names = [*(name for name in rows.columns if name != consumed), new_column.name]
+    return plain.mapInArrow(convert, schema).toDF(*names)
+
+
 def encode(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``; nothing is shuffled.
 
@@ -245,13 +258,13 @@ def encode(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame
     becomes its id. ``token_ids`` is packed as training jobs read it:
     ``numpy.frombuffer(token_ids, "<u4")``.
 
-    A null or empty text has no tokens. Every row is encoded on its own, whatever its id. Other
-    columns pass through, unless they bear the name of an output. An empty table stays empty.
+    A null or empty text has no tokens, and a long one is encoded whole. Every row is encoded on its
+    own, whatever its id. Other columns pass through, unless they bear the name of an output. An
+    empty table stays empty.
     """
     tables = documents.sparkSession.sparkContext.broadcast(vars(load_vocabulary(tokenizer_file)))
     texts = documents.drop("token_ids").withColumn("text", F.col("text").cast("binary"))
-    schema = StructType(list(texts.drop("text").schema)).add("token_ids", "binary")
-    encoded = texts.mapInArrow(partial(_encode_batches, tables), schema)
+    encoded = _map_batches(texts, partial(_encode_batches, tables), "text", "token_ids binary")
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_BYTES).cast("long"))
 
 
@@ -262,9 +275,7 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     U+FFFD. Other columns pass through, except an earlier ``text``.
     """
     tables = encoded.sparkSession.sparkContext.broadcast(vars(load_vocabulary(tokenizer_file)))
-    ids = encoded.drop("text")
-    schema = StructType(list(ids.schema)).add("text", "string")
-    return ids.mapInArrow(partial(_decode_batches, tables), schema)
+    return _map_batches(encoded.drop("text"), partial(_decode_batches, tables), None, "text string")
 
 
 def length_histogram(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -276,8 +287,9 @@ def length_histogram(documents: DataFrame, tokenizer_file: str | None = None) ->
     ``total_tokens`` are the same in every row.
 
     The sums run in one task, over lengths and not documents: T tokens can have no more than
-    sqrt(2 T) + 1 different lengths. Null and empty texts have length zero, repeated rows each
-    count, other columns are ignored, and an empty table gives an empty histogram.
+    sqrt(2 T) + 1 different lengths. Null and empty texts have length zero, and a long one its whole
+    length. Documents that tie share a row, repeated rows each count, other columns are ignored, and
+    an empty table gives an empty histogram.
     """
     histogram = (
         encode(documents.select("text"), tokenizer_file)

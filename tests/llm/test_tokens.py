@@ -50,6 +50,19 @@ def test_report_digests(spark, sample_root, library_ids):
     assert {row[0]: row[1:] for row in report} == {d.doc_id: expected(d.text) for d in documents}
 
 
+def test_columns_with_dots_in_their_names_pass_through(corpus):
+    documents = corpus([(1, "some text", "web")], extra_columns=["meta.url", "_0"])
+    (row,) = tokens.decode(tokens.encode(documents)).collect()
+    assert (row["meta.url"], row["_0"], row.text) == ("extra", "extra", "some text")
+
+
+def test_length_report_counts_the_sample(spark, sample_root, library_ids):
+    documents = spark.read.parquet(f"{sample_root}/sf0.001/documents.parquet").collect()
+    report = tokens.token_length_report(spark, f"{sample_root}/sf0.001").collect()
+    lengths = Counter(len(library_ids(document.text)) for document in documents)
+    assert {row.n_tokens: row.n_documents for row in report} == lengths
+
+
 def test_decoding_survives_null_unknown_and_broken_ids(spark, library_ids):
     half_a_character = library_ids("😀")[0]
     ids = np.array([*library_ids("ok"), 99_999, half_a_character], "<u4").tobytes()
