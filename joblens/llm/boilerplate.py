@@ -61,12 +61,15 @@ def drop_boilerplate_lines(
     max_ratio: float = 0.01,
     min_pages: int = 5,
     count_column: str | None = "n_removed_lines",
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Remove from each page the lines that are on more than ``max_ratio`` of its host's pages.
 
     A line must also be on ``min_pages`` pages, or every line of a small site would qualify. Lines
     end at line feeds and are compared without the white space around them. A line counts once per
-    page, blank lines always stay, and a ratio of exactly ``max_ratio`` stays too.
+    page, blank lines always stay, and a ratio of exactly ``max_ratio`` stays too. With
+    ``copies_count_once``, identical texts of a host are one page, so that the lines of a much-copied
+    article do not pass for boilerplate. Long texts count whole, in time linear in their lines.
 
     Returns every input row with the shortened ``text`` and, unless ``count_column`` is None, the
     number of lines it lost, in place of any column of that name. A null text stays null and a page
@@ -86,9 +89,13 @@ def drop_boilerplate_lines(
             F.transform(F.split("text", "\n"), hash_unless_blank).alias("lines"),
         )
     ).rows
-    site_sizes = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    counted = pages
+    if copies_count_once:
+        contents = pages.select("page.content_hash", "site", "lines")
+        counted = snapshot(contents.dropDuplicates(["content_hash", "site"])).rows
+    site_sizes = counted.groupBy("site").agg(F.count("*").alias("site_pages"))
     repeated_lines = (
-        pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+        counted.select("site", F.explode(F.array_distinct("lines")).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("site", "line")
         .agg(F.count("*").alias("line_pages"))
@@ -190,9 +197,9 @@ def judge_quality(
     * ``removed`` (the positions of its overused lines) and ``n_remaining_words``;
     * ``depleted``: too little remains; and ``kept``: it neither failed nor is depleted.
 
-    A null text has no words and fails. A value exactly at a limit passes. Rows with a null host
-    form one site. Repeated rows get the same verdict, a null ``doc_id`` is no obstacle, other
-    columns are ignored, and an empty table gives an empty result.
+    A null text has no words and fails, and a long one is measured whole. A value exactly at a limit
+    passes. Rows with a null host form one site. Repeated rows get the same verdict, a null
+    ``doc_id`` is no obstacle, other columns are ignored, and an empty table gives an empty result.
     """
     texts = documents.select(
         _page_key(host).alias("page"),

@@ -33,6 +33,21 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus, tmp_pa
     assert all(row.round_trips and row.n_tokens for row in result)
 
 
+def test_exactly_one_of_many_copies_on_a_host_survives(spark, corpus, tmp_path):
+    def article(n):
+        return "\n".join(" ".join(prose(10 * n + line, 15)) for line in range(4))
+
+    rows = [(n, article(n), "a") for n in range(300)]
+    rows += [(1000 + n, article(400), "a") for n in range(5)]
+    rows += [(2000 + n, article(401), "a") for n in range(500)]
+    docs = corpus(rows, extra_columns=())
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    expected = [*rows[:300], (1000, article(400), "a"), (2000, article(401), "a")]
+    assert sorted((row.doc_id, row.text, row.source) for row in docs.collect()) == expected
+
+
 def test_empty_table_passes_through_every_stage(spark, corpus, tmp_path):
     corpus([], extra_columns=()).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
