@@ -3,8 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
-Null and empty texts go in the first stage. Null sources count as one source, repeated rows are
-thinned with the other copies, extra columns are carried along, and an empty table stays empty.
+Null and empty texts go in the first stage, and every stage reads long texts whole. Null sources
+count as one source, repeated rows are thinned with the other copies, extra columns are carried
+along, and an empty table stays empty. A value that ties with a limit passes it.
 """
 
 import argparse
@@ -27,19 +28,25 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a source has on too many of its pages; a page left blank goes."""
-    cleaned = boilerplate.drop_boilerplate_lines(docs, count_column=None)
+    """Cut the lines that a source has on too many of its pages; a page left blank goes.
+
+    Copies count as one page, so they keep their lines and the next stage can keep one of them.
+    """
+    cleaned = boilerplate.drop_boilerplate_lines(docs, count_column=None, copies_count_once=True)
     has_words = F.col("text").rlike(mixing.WORD)
     return cleaned.where(has_words).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that of the smallest id."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their weights, in training order."""
+    """Repeat or leave out documents so that sources meet their weights, in training order.
+
+    Documents that tie in the shuffle go by id and content, so a rerun gives the same order.
+    """
     return mixing.mixed_documents(docs, mixing.plan_mix(docs, SOURCE_WEIGHTS))
 
 
