@@ -5,24 +5,40 @@ and filters are Java text that names fields as ``table.column``.
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblens.functions.text import qualified
-from joblens.operators.mentions import join_mentions, large_scopes, mentions
+from joblens.operators.mentions import (
+    join_colocated_mentions,
+    join_mentions,
+    large_scopes,
+    mentions,
+)
 from joblens.operators.merge import union_all
-from joblens.operators.snapshots import Snapshot
+from joblens.operators.snapshots import Snapshot, bucketed_snapshot
 from joblens.sources.store import AuditStore
-from joblens.tables import JOB, MAPPER_INPUTS, MAPPER_OUTPUTS, MAPPER_VARIABLES, Table
+from joblens.tables import COMPONENT, JOB, MAPPER_INPUTS, MAPPER_OUTPUTS, MAPPER_VARIABLES, Table
 
 MAPPER = (*JOB, "component")
 INPUT = (*MAPPER, "input_table", "input_column")
 OUTPUT = (*MAPPER, "output_table", "output_column")
 VARIABLE = (*MAPPER, "variable_name")
 
+# The stored columns that lineage reads, besides a row's mapper and its ``row_id``.
+_USED_COLUMNS = {
+    MAPPER_INPUTS: """aud_namerowinput aud_namecolumninput aud_expressionjoin
+        aud_expressionfilterinput aud_innerjoin aud_xpath""",
+    MAPPER_OUTPUTS: """aud_outputname aud_namecolumnoutput aud_expressionoutput
+        aud_expressionfilteroutput aud_reject aud_rejectinnerjoin aud_xpath""",
+    MAPPER_VARIABLES: "aud_var aud_namevar aud_expressionvar",
+}
+
 
 @dataclass(frozen=True)
 class Mappers:
@@ -36,11 +52,44 @@ class Mappers:
     types: tuple[str, ...]
     whole_word: bool = False
     large: Snapshot | None = None
+    is_colocated: bool = False
 
     def measured(self) -> "Mappers":
         """The same mappers with the large ones found once, for a run of many joins."""
         return replace(self, large=large_scopes([self.names], MAPPER))
 
+    def colocated(self) -> list["Mappers"]:
+        """The mappers in shares, to derive many tables from: those of ordinary size, and any others.
+
+        The three tables of the first share are shuffled once, into the same buckets by mapper. All
+        its joins, windows and aggregations then run without a shuffle. A large mapper would swamp
+        its bucket, so those form a second share, whose joins spread over all tasks.
+        """
+        measured, spark = self.measured(), self.inputs.sparkSession
+        large = measured.large.lookup.select(*MAPPER).toDF(*COMPONENT)
+        stored = {
+            table: self.read(table)
+            .where(F.col("aud_componentname").isin(*self.types))
+            .select(*COMPONENT, "aud_componentname", "row_id", *columns.split())
+            .dropna(subset=COMPONENT)
+            for table, columns in _USED_COLUMNS.items()
+        }
+        scan_tasks = (rows.rdd.getNumPartitions() for rows in stored.values())
+        buckets = max(spark.sparkContext.defaultParallelism, *scan_tasks)
+
+        def in_buckets(rows: DataFrame) -> DataFrame:
+            if measured.large.count:
+                rows = rows.join(large, list(COMPONENT), "left_anti")
+            return bucketed_snapshot(rows, COMPONENT, buckets)
+
+        with ThreadPoolExecutor(len(stored)) as pool:
+            written = pool.map(inheritable_thread_target(spark)(in_buckets), stored.values())
+            ordinary = replace(self, read=dict(zip(stored, written)).get, is_colocated=True)
+        if not measured.large.count:
+            return [ordinary]
+        of_large = {t: rows.join(large, list(COMPONENT), "left_semi") for t, rows in stored.items()}
+        return [ordinary, replace(measured, read=of_large.get)]
+
     def _view(self, table: Table, *columns: Column | str) -> DataFrame:
         return (
             self.read(table)
@@ -137,19 +186,30 @@ class Mappers:
         self, names: DataFrame, name: Column, texts: DataFrame, text: str = "expression"
     ) -> DataFrame:
         """Pair rows that have a ``name`` with the texts of their mapper that mention it."""
+        if self.is_colocated:
+            return join_colocated_mentions(
+                names, texts, MAPPER, name, text, whole_word=self.whole_word
+            )
         return join_mentions(
             names, texts, MAPPER, name, text, whole_word=self.whole_word, large=self.large
         )
 
     def inputs_unused(self, texts: list[DataFrame], uses_itself: Column) -> DataFrame:
         """The input columns that no ``expression`` mentions and no row of their own uses."""
-        expressions = union_all(*(rows.select(*MAPPER, "expression") for rows in texts))
-        evidence = union_all(
-            self.inputs.select(*INPUT, uses_itself.alias("used")),
-            self.inputs_in(expressions).select(*INPUT, F.lit(True).alias("used")),
-        )
+        expressions = [rows.select(*MAPPER, "expression") for rows in texts]
+        evidence = self.inputs.select(*INPUT, uses_itself.alias("used"))
+        if not self.is_colocated:
+            mentioned = self.inputs_in(union_all(*expressions))
+            evidence = union_all(evidence, mentioned.select(*INPUT, F.lit(True).alias("used")))
         verdicts = evidence.groupBy(*INPUT).agg(F.bool_or("used").alias("used"))
-        return verdicts.where(~F.col("used").eqNullSafe(True)).drop("used")
+        unused = verdicts.where(~F.col("used").eqNullSafe(True)).drop("used")
+        # A union would lose the buckets, so there each kind of text takes its turn.
+        for rows in expressions if self.is_colocated else ():
+            name, options = qualified("input_table", "input_column"), {"whole_word": self.whole_word}
+            unused = join_colocated_mentions(
+                unused, rows, MAPPER, name, "expression", how="left_anti", **options
+            )
+        return unused
 
     def input_counts(self) -> DataFrame:
         """``nb_input``, the number of distinct named input tables of each mapper with inputs."""

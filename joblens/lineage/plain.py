@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from joblens.functions.text import has_content, one_line, qualified
 from joblens.lineage.mappers import INPUT, MAPPER, VARIABLE, LineageTable, Mappers
 from joblens.operators.mentions import mentions
+from joblens.operators.merge import never_broadcast
 from joblens.operators.partitioning import tiled_join
 from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import first_per_key, latest_per_key
@@ -46,7 +47,9 @@ def input_join(mappers: Mappers) -> DataFrame:
     A mapper with n join keys has n squared rows by definition, so large ones are built in tiles.
     """
     joining = mappers.inputs.where(has_content("join_expression"))
-    keys = snapshot(latest_per_key(joining, INPUT).drop("filter_expression", "xpath")).rows
+    keys = latest_per_key(joining, INPUT).drop("filter_expression", "xpath")
+    if not mappers.is_colocated:
+        keys = snapshot(keys).rows
     firsts = keys.select(*INPUT, one_line("join_expression").alias("expression"), "inner_join")
     seconds = keys.select(
         *MAPPER,
@@ -56,7 +59,11 @@ def input_join(mappers: Mappers) -> DataFrame:
     )
     name = qualified("input_table", "input_column")
     is_joined = mentions("join_expression", name, whole_word=mappers.whole_word)
-    return tiled_join(firsts, seconds, MAPPER).select(
+    if mappers.is_colocated:
+        pairs = never_broadcast(firsts).join(seconds, list(MAPPER))
+    else:
+        pairs = tiled_join(firsts, seconds, MAPPER)
+    return pairs.select(
         *INPUT_JOIN.key, "expression", "inner_join", is_joined.alias("is_column_joined")
     )
 

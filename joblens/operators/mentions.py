@@ -103,6 +103,26 @@ def _without_copies(texts: DataFrame) -> DataFrame:
     return texts.groupBy(*texts.drop("row_id").columns).agg(F.max("row_id").alias("row_id"))
 
 
+def join_colocated_mentions(
+    names: DataFrame,
+    texts: DataFrame,
+    scope: Sequence[str],
+    name: Column,
+    text: str,
+    *,
+    whole_word: bool = False,
+    how: str = "inner",
+) -> DataFrame:
+    """Like ``join_mentions``, without any shuffle, for small scopes that are bucketed alike."""
+    own_scope = {column: f"_text_{column}" for column in scope}
+    conditions = [F.col(column) == F.col(own) for column, own in own_scope.items()]
+    conditions.append(mentions(text, name))
+    if whole_word:
+        conditions.append(mentions(text, name, whole_word=True))
+    texts = texts.withColumnsRenamed(own_scope)
+    return never_broadcast(names.distinct()).join(texts, conditions, how).drop(*own_scope.values())
+
+
 def join_mentions(
     names: DataFrame,
     texts: DataFrame,

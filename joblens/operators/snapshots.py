@@ -1,5 +1,7 @@
 """Intermediate results that survive the loss of any executor."""
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from joblens.scratch import new_folder
 
 BROADCAST_ROWS = 20_000
+# Spark's own default limit.
+MAX_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -37,3 +41,19 @@ def snapshot(rows: DataFrame, total_of: Column | None = None) -> Snapshot:
     measures = F.count("*").alias("count"), total.alias("total")
     rows.observe(observation, *measures).write.parquet(folder)
     return Snapshot(spark.read.schema(rows.schema).parquet(folder), **observation.get)
+
+
+def bucketed_snapshot(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Save ``rows`` in buckets, so that Spark need not shuffle them by ``key`` ever again.
+
+    Only a catalog table can tell Spark its buckets. The entry is dropped at once, and the files stay
+    in the shared folder like those of any snapshot.
+    """
+    spark, buckets = rows.sparkSession, min(buckets, MAX_BUCKETS)
+    name = f"joblens_buckets_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
