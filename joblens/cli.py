@@ -17,7 +17,9 @@ from joblens.plans import (
     loads,
     purges,
     reports,
+    retention,
     streams,
+    sync,
     transfers,
 )
 from joblens.session import build_session
@@ -25,8 +27,10 @@ from joblens.sources.database import Database
 
 _JOB_MODULES = (
     ingest,
+    sync,
     loads,
     purges,
+    retention,
     lineage_runs,
     lineage_tables,
     reports,
@@ -48,10 +52,11 @@ _OPTIONS = {
     "screenshots": {"help": "folder of the jobs' screenshot files"},
     "contexts": {"help": "folder of the context groups' files"},
     "project": {"help": "project of the context files, if the source is one area's folder"},
-    "run_name": {"help": "identifies the run, so that starting it again resumes it"},
+    "run_name": {"help": "a run of the same name replaces the rows that this one appends"},
     "whole_word": {"action": "store_true", "help": "do not find row1.id in row1.id_parent"},
     "numeric_versions": {"action": "store_true", "help": "let version 0.10 supersede 0.9"},
     "table": {"help": "name of the table"},
+    "run_number": {"type": int, "help": "number of the run, as list_runs shows it"},
     "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "database": {"type": _database, "help": "JSON file with the JDBC 'url' and 'properties'"},
 }

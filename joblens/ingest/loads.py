@@ -1,8 +1,9 @@
 """How each audit table is loaded: from which files, by which shredder, under which merge rule."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from joblens import tables
 from joblens.ingest import contexts, documentation, jobs, mappers, nodes
 from joblens.ingest.shredding import ORIGIN
-from joblens.ingest.upkeep import registered_names
+from joblens.ingest.upkeep import SWITCH, SWITCH_COLUMNS, is_off_switch, registered_names
 from joblens.operators.constraints import REJECT_REASON, reject_null_keys, reject_where
 from joblens.operators.merge import (
     delete_matching,
@@ -22,6 +23,10 @@ from joblens.operators.merge import (
 from joblens.sources import workspace
 from joblens.tables import Table
 
+# The note on a table in which every row has been through ``merge_rows``, so that a later load need
+# not look at the partitions that it has no row for.
+MERGED = "merged"
+
 
 class Mode(Enum):
     """What happens to the stored rows."""
@@ -201,16 +206,22 @@ def apply_load(
     run_date: Column | None = None,
     registry: DataFrame | None = None,
     inactive: DataFrame | None = None,
+    run_name: str | None = None,
+    whole_table: DataFrame | None = None,
 ) -> DataFrame:
     """Purge stale jobs, merge in the shredded documents, then purge inactive components.
 
-    Either purge is skipped if its input is not given.
+    Either purge is skipped if its input is not given. If ``stored`` is only a part of the table,
+    new rows are numbered after those of the ``whole_table``.
     """
     incoming = load.shred(documents)
+    if "run_name" in load.table.column_names:
+        incoming = incoming.withColumn("run_name", F.lit(run_name).cast("string"))
     if run_date is not None:
         incoming = incoming.withColumn("exec_date", run_date)
     if "row_id" in load.table.column_names:
-        first_free = stored.agg(F.coalesce(F.max("row_id") + 1, F.lit(0))).scalar()
+        numbered = stored if whole_table is None else whole_table
+        first_free = numbered.agg(F.coalesce(F.max("row_id") + 1, F.lit(0))).scalar()
         incoming = incoming.withColumn("row_id", first_free + F.monotonically_increasing_id())
     if load.table in tables.XML_TWINS:
         is_type = F.col("aud_componentname").eqNullSafe
@@ -223,3 +234,20 @@ def apply_load(
         return merged
     merged = merged.withColumn("_accepted", F.col(REJECT_REASON).isNull())
     return delete_matching(merged, inactive.withColumn("_accepted", F.lit(True))).drop("_accepted")
+
+
+def switched_off(load: Load, documents: DataFrame, stored: DataFrame, **needs) -> DataFrame:
+    """The components that a table's own rows will switch off once it is loaded, with their date.
+
+    Only the switches are merged for this, so the load can leave those components out as it writes.
+    """
+    name, value = SWITCH_COLUMNS[load.table]
+
+    def switches(documents: DataFrame) -> DataFrame:
+        shred = partial(load.shred, name=SWITCH) if load is PARAMETERS else load.shred
+        return shred(documents).where(F.col(name) == SWITCH)
+
+    stored = stored.where(F.col(name) == SWITCH)
+    merged = apply_load(replace(load, shred=switches), documents, stored, **needs)
+    is_off = F.col(REJECT_REASON).isNull() & is_off_switch(name, value)
+    return merged.where(is_off).select(*tables.COMPONENT, "exec_date")

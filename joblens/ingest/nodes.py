@@ -40,10 +40,10 @@ def placements(documents: DataFrame) -> DataFrame:
     )
 
 
-def parameters(documents: DataFrame) -> DataFrame:
-    """Every parameter of every component."""
+def parameters(documents: DataFrame, name: str | None = None) -> DataFrame:
+    """Every parameter of every component, or those of one ``name``."""
     return component_rows(
-        carried_parameters(active_nodes(documents)),
+        carried_parameters(active_nodes(documents), name is None or F.col("parameter_name") == name),
         aud_field="parameter_field",
         aud_nameelementnode="parameter_name",
         aud_show=flag("parameter_show"),

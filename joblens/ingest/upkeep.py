@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from joblens.functions.text import flatten_literal
 from joblens.operators.merge import delete_matching
-from joblens.tables import COMPONENT, JOB
+from joblens.tables import CHILD_JOB_CALLS, COMPONENT, JOB, PARAMETERS
 
 # The parameters that name databases, tables, files and queries.
 DATA_PARAMETER_NAMES = ("DBNAME", "TYPE", "QUERY", "TABLE", "FILENAME", "TEMPDIR", "sql", "query")
 # The columns that the design tool adds to every reject flow.
 ERROR_COLUMN_NAMES = ("errorCode", "errorMessage")
+# The parameter that switches a component off, and the name and value columns of tables that have it.
+SWITCH = "ACTIVATE"
+SWITCH_COLUMNS = {
+    PARAMETERS: ("aud_nameelementnode", "aud_valueelementnode"),
+    CHILD_JOB_CALLS: ("aud_name", "aud_value"),
+}
 
 
 def registered_names(registry: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def changed_jobs(change_list: DataFrame) -> DataFrame:
 
 def is_off_switch(name: str = "aud_nameelementnode", value: str = "aud_valueelementnode") -> Column:
     """Whether a stored parameter, given by its name and value columns, switches a component off."""
-    return F.col(name).eqNullSafe("ACTIVATE") & F.col(value).eqNullSafe("false")
+    return F.col(name).eqNullSafe(SWITCH) & F.col(value).eqNullSafe("false")
 
 
 def without_switched_off(parameters: DataFrame, off_switch: Column) -> DataFrame:

@@ -1,32 +1,29 @@
 """The ingest stage: from exported files to the audit tables."""
 
-import re
-import uuid
-import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from joblens import tables
 from joblens.ingest import loads, upkeep
-from joblens.ingest.loads import Load
-from joblens.operators.merge import delete_matching, union_all
+from joblens.ingest.loads import MERGED, Load, Mode
+from joblens.operators.merge import delete_matching, keep_matching, union_all
 from joblens.plans import purges
 from joblens.plans.steps import Step, run_steps
-from joblens.sources import workspace
-from joblens.sources.folders import read_folder_tree
+from joblens.sources import exports, workspace
+from joblens.sources.exports import PARSED_FILES
+from joblens.sources.folders import list_folder_tree, read_folder_tree
+from joblens.sources.ledger import Run
 from joblens.sources.store import AuditStore
-from joblens.tables import JOB, Table
+from joblens.sources.warehouse import Partitions, Update
+from joblens.tables import COMPONENT, JOB, Table
 
-# The current files as parsed. The side output of this table is the quarantine.
-PARSED_FILES = "parsed_files"
-# Every file of a scanned export, with the same side output.
+# Every file of a scanned export. The side output of this table is the quarantine.
 SCANNED_FILES = "scanned_files"
-INACTIVE_COMPONENTS = Table("inactive_components", " ".join(tables.COMPONENT))
+SWITCHED_OFF = Table("switched_off_components", f"{' '.join(COMPONENT)} exec_date:time")
 
 AUDIT_TABLES = (
     *(load.table for load in loads.ALL_LOADS),
@@ -37,11 +34,15 @@ AUDIT_TABLES = (
 
 @dataclass(frozen=True)
 class Ingest:
-    """The steps that load some audit tables from the rows that ``files`` returns.
+    """The steps that load some audit tables from what ``files`` returns: texts, or a listing.
 
     The files are parsed once, into a table from which each load reads only its own nested columns.
-    A run is identified by its run date and by the contents of the export, so starting it again
-    resumes it and a changed export is loaded anew. A ``run_name`` takes the place of both.
+    A load rewrites only the partitions in which it adds or purges rows.
+
+    Starting again with the same inputs resumes the run, provided that it is the target's latest;
+    anything else is a new run. That replaces the rows which an earlier one appended to a table
+    without a key: all those of the same ``run_name``, or by default those of the same run date and
+    of the exported jobs.
     """
 
     store: AuditStore
@@ -49,85 +50,81 @@ class Ingest:
     recipes: Sequence[Load]
     run_name: str | None = None
     numeric_versions: bool = False
+    job: str = "ingest"
 
     @cached_property
     def _export(self) -> DataFrame:
         return self.files()
 
-    @cached_property
-    def run_id(self) -> str:
-        if self.run_name:
-            occasion = self.run_name
-        elif any(load.is_dated for load in self.recipes):
-            date = re.sub(r"\W", "", self.store.run_date_text or "undated")
-            occasion = f"{date}.{workspace.fingerprint(self._export)}"
-        else:
-            occasion = uuid.uuid4().hex
-        # Loading another set of tables on the same occasion is another run.
-        loaded = " ".join(sorted(load.table.name for load in self.recipes))
-        return f"{occasion}.{zlib.crc32(loaded.encode()):08x}"
-
     @property
-    def parse_step(self) -> Step:
-        kinds = {load.kind for load in self.recipes}
-        parts = {part for load in self.recipes for part in load.parts}
-
-        def current() -> DataFrame:
-            parsed = workspace.parse_files(self._export, kinds, parts)
-            return workspace.drop_superseded(parsed, numeric=self.numeric_versions)
+    def inputs(self) -> str:
+        """All that decides what the run writes. Of a listing, no file is opened for this."""
+        store = self.store
+        lists = [
+            store.read(table)
+            for table in (tables.REGISTRY, tables.CHANGE_LIST)
+            if store.has_supplied(table) or store.warehouse.has(table.name)
+        ]
+        date = store.run_date_text if any(load.is_dated for load in self.recipes) else None
+        loaded = sorted((load.table.name, load.mode.name) for load in self.recipes)
+        contents = workspace.fingerprint(self._export.drop("modified_at"), *lists)
+        return repr((contents, date, loaded, self.run_name, self.numeric_versions))
 
-        return Step("parse", PARSED_FILES, current)
+    @cached_property
+    def entry(self) -> Run:
+        """This run in the target's ledger."""
+        return self.store.warehouse.ledger.begin(self.job, self.inputs)
 
     @property
-    def _inactive_step(self) -> Step:
-        def inactive() -> DataFrame:
-            parameters = self.store.read(tables.PARAMETERS)
-            return upkeep.inactive_components(parameters, self.store.run_date).distinct()
+    def parse_step(self) -> Step:
+        def parsed() -> DataFrame | Update:
+            kinds = {load.kind for load in self.recipes}
+            parts = {part for load in self.recipes for part in load.parts}
+            return exports.parse_export(
+                self.store.warehouse, self._export, kinds, parts, numeric=self.numeric_versions
+            )
 
-        return Step("find", INACTIVE_COMPONENTS.name, inactive)
+        return Step("parse", PARSED_FILES, parsed)
 
-    def documents(self, load: Load) -> DataFrame:
-        """The parsed files that a load reads."""
-        parsed = self._written_by(self.parse_step, workspace.document_schema(load.parts))
-        return parsed.where(F.col("kind") == load.kind)
+    def documents(self, load: Load, partitions: Partitions = None) -> DataFrame:
+        """The current files that a load reads."""
+        schema = workspace.document_schema(load.parts).add("is_current", "boolean")
+        parsed = self.store.warehouse.read(PARSED_FILES, schema, partitions=partitions)
+        return parsed.where(F.col("is_current") & (F.col("kind") == load.kind))
 
     def phases(self, *preparations: Step, changed: DataFrame | None = None) -> list[list[Step]]:
         """The parse, beside any other ``preparations``, and then the loads.
 
-        The ``changed`` jobs lose their stored table-parameter cells in the write that loads them.
+        Given the ``changed`` jobs, the loads do the upkeep in their own write: those jobs lose their
+        stored table-parameter cells, and tables with switches lose their switched-off components.
         """
-
-        def steps(drop_inactive: bool) -> list[Step]:
-            chosen = (load for load in self.recipes if load.drop_inactive is drop_inactive)
-            return [
-                Step("load", load.table.name, partial(self._loaded, load, changed))
-                for load in chosen
-            ]
-
         first = [self.parse_step, *self.twin_steps(), *preparations]
-        find_inactive = [self._inactive_step] if steps(True) else []
-        if loads.PARAMETERS in self.recipes:
-            # Inactive components are then looked up in the freshly loaded parameters.
-            return [first, steps(False), find_inactive, steps(True)]
-        return [first + find_inactive, steps(False) + steps(True)]
-
-    def run(self, *phases: Sequence[Step]) -> None:
-        """Run the given phases, by default those of ``phases``."""
-        run_steps(self.store.warehouse, *(phases or self.phases()), run_id=self.run_id)
+        last = [
+            Step("load", load.table.name, partial(self._loaded, load, changed))
+            for load in self.recipes
+        ]
+        if changed is None and not any(load.drop_inactive for load in self.recipes):
+            return [first, last]
+        find = Step("find", SWITCHED_OFF.name, self._switched_off)
+        return [first, [find], last] if loads.PARAMETERS in self.recipes else [[*first, find], last]
+
+    def run(self, *phases: Sequence[Step], finish: bool = True) -> None:
+        """Run the given phases, by default those of ``phases``, unless the run has finished."""
+        warehouse = self.store.warehouse
+        if not self.entry.is_finished:
+            run_steps(warehouse, *(phases or self.phases()), run_id=self.entry.id)
+            if finish:
+                warehouse.ledger.finish(self.entry)
 
     def run_with_upkeep(self) -> None:
         """Purge changed jobs, load, delete switched-off components and renew the two copies."""
-        store = self.store
+        store, loaded = self.store, [load.table for load in self.recipes]
         changes = store.read(tables.CHANGE_LIST)
         record = Step("list", purges.CHANGED_JOBS, upkeep.confirmed_changes(changes).distinct)
         self.run(
             *self.phases(record, changed=upkeep.changed_jobs(changes)),
-            [
-                purges.switched_off_step(store, tables.PARAMETERS),
-                purges.switched_off_step(store, tables.CHILD_JOB_CALLS),
-                purges.business_columns_step(store),
-            ],
-            [purges.cleaned_parameters_step(store)],
+            [purges.switched_off_step(store, t) for t in upkeep.SWITCH_COLUMNS if t not in loaded],
+            [purges.cleaned_parameters_step(store), purges.business_columns_step(store)],
         )
 
     def twin_steps(self) -> list[Step]:
@@ -140,21 +137,65 @@ class Ingest:
             if not self.store.warehouse.has(twin.name)
         ]
 
-    def _written_by(self, step: Step, schema: StructType) -> DataFrame:
-        return self.store.warehouse.read(step.table, schema, label=step.label(self.run_id))
+    def _stored(self, load: Load, partitions: Partitions = None) -> DataFrame:
+        """The rows that a load starts from."""
+        return self.store.read(load.table, partitions)
 
-    def _loaded(self, load: Load, changed: DataFrame | None) -> DataFrame:
-        store, needs = self.store, {}
-        stored = store.read(load.table)
-        if changed is not None and load is loads.PARAMETER_CELLS:
-            stored = delete_matching(stored, changed)
+    def _needs(self, load: Load) -> dict:
+        needs = {}
         if load.is_dated:
-            needs["run_date"] = store.run_date
-        if load.has_jobs and store.has(load.table):
-            needs["registry"] = store.read(tables.REGISTRY)
+            needs["run_date"] = self.store.run_date
+            needs["run_name"] = self.run_name or self.store.run_date_text or "undated"
+        if load.has_jobs and self.store.has(load.table):
+            needs["registry"] = self.store.read(tables.REGISTRY)
+        return needs
+
+    def _switched_off(self, load: Load = loads.PARAMETERS) -> DataFrame:
+        stored = self._stored(load)
+        if load in self.recipes:
+            return loads.switched_off(load, self.documents(load), stored, **self._needs(load))
+        return stored.where(upkeep.is_off_switch()).select(*SWITCHED_OFF.column_names).distinct()
+
+    def _inactive(self, load: Load, with_upkeep: bool) -> DataFrame | None:
+        """The components that must not be in the loaded table."""
         if load.drop_inactive:
-            needs["inactive"] = self._written_by(self._inactive_step, INACTIVE_COMPONENTS.schema)
-        return loads.apply_load(load, self.documents(load), stored, **needs)
+            found = self.store.read(SWITCHED_OFF).where(F.col("exec_date") == self.store.run_date)
+        elif with_upkeep and load is loads.PARAMETERS:
+            found = self.store.read(SWITCHED_OFF)
+        elif with_upkeep and load is loads.CHILD_JOB_CALLS:
+            found = self._switched_off(load)
+        else:
+            return None
+        return found.select(*COMPONENT)
+
+    def _loaded(self, load: Load, changed: DataFrame | None) -> Update:
+        store, table, needs = self.store, load.table, self._needs(load)
+        documents, inactive = self.documents(load), self._inactive(load, changed is not None)
+        exported = documents.select(F.col("name").alias(table.owner))
+
+        # The keys of the stored rows that go before anything is merged.
+        dropped = []
+        if changed is not None and load is loads.PARAMETER_CELLS:
+            dropped.append(changed)
+        if load.mode is Mode.APPEND:
+            run = store.spark.range(1) if self.run_name else exported
+            dropped.append(run.withColumn("run_name", F.lit(needs["run_name"])).drop("id"))
+
+        touched, whole_table = None, self._stored(load)
+        if load.mode is not Mode.REPLACE and store.warehouse.note(table.name) == MERGED:
+            purged = [keep_matching(whole_table, keys) for keys in (*dropped, inactive) if keys]
+            if "registry" in needs:
+                purged.append(delete_matching(whole_table, upkeep.registered_names(needs["registry"])))
+            names = union_all(exported, *(rows.select(table.owner) for rows in purged))
+            touched = store.warehouse.partitions_of(table.name, names)
+
+        stored = whole_table if touched is None else self._stored(load, touched)
+        for keys in dropped:
+            stored = delete_matching(stored, keys)
+        rows = loads.apply_load(
+            load, documents, stored, inactive=inactive, whole_table=whole_table, **needs
+        )
+        return Update(rows, table.owner, touched, MERGED)
 
 
 def ingest_folder(
@@ -167,9 +208,12 @@ def ingest_folder(
     run_name: str | None = None,
     numeric_versions: bool = False,
 ) -> DataFrame:
-    """Ingest the folder tree ``source`` into all audit tables and return their sizes."""
+    """Ingest the folder tree ``source`` into all audit tables and return their sizes.
+
+    Each file is opened once, and not at all if the target's last ingest saw it unchanged.
+    """
     store = AuditStore(spark, data_dir, target)
-    files = partial(read_folder_tree, spark, source, project)
+    files = partial(list_folder_tree, spark, source, project)
     Ingest(store, files, loads.ALL_LOADS, run_name, numeric_versions).run_with_upkeep()
     return store.warehouse.row_counts([table.name for table in AUDIT_TABLES])
 
@@ -195,9 +239,9 @@ def ingest_area_folders(
 
     def files() -> DataFrame:
         return (
-            read_folder_tree(spark, jobs, project, "process", definitions)
-            .union(read_folder_tree(spark, screenshots, project, "process", [".screenshot"]))
-            .union(read_folder_tree(spark, contexts, project, "context", definitions))
+            list_folder_tree(spark, jobs, project, "process", definitions)
+            .union(list_folder_tree(spark, screenshots, project, "process", [".screenshot"]))
+            .union(list_folder_tree(spark, contexts, project, "context", definitions))
         )
 
     Ingest(store, files, loads.ALL_LOADS).run_with_upkeep()
@@ -222,12 +266,12 @@ def scan_folder(
 
 def ingest_parameters(store: AuditStore, *, stop_after_load: bool = False) -> None:
     """Load the node parameters, delete switched-off components and rebuild the cleaned copy."""
-    ingest = Ingest(store, store.files, [loads.PARAMETERS])
+    ingest = Ingest(store, store.files, [loads.PARAMETERS], job="ingest_parameters")
     clean_up = [
         [purges.switched_off_step(store, tables.PARAMETERS)],
         [purges.cleaned_parameters_step(store)],
     ]
-    ingest.run(*ingest.phases(), *([] if stop_after_load else clean_up))
+    ingest.run(*ingest.phases(), *([] if stop_after_load else clean_up), finish=not stop_after_load)
 
 
 def rehearse_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

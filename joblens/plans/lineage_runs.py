@@ -3,7 +3,6 @@
 A run replaces each of its tables atomically, so running it again never doubles anything.
 """
 
-import uuid
 from dataclasses import replace
 from functools import partial
 
@@ -14,17 +13,17 @@ from joblens import tables
 from joblens.ingest import loads, upkeep
 from joblens.lineage import plain, trees
 from joblens.lineage.aggregates import AGGREGATION_TABLE, aggregation_lineage
-from joblens.lineage.mappers import INPUT, LineageTable, Mappers, sizes_per_mapper, stored_mappers
+from joblens.lineage.mappers import LineageTable, Mappers, sizes_per_mapper, stored_mappers
 from joblens.lineage.usage import input_reach
 from joblens.operators.constraints import REJECT_REASON
-from joblens.operators.merge import delete_matching, keep_matching, mark_matching, union_all
+from joblens.operators.merge import keep_matching, mark_matching, union_all
 from joblens.operators.snapshots import snapshot
 from joblens.plans.ingest import PARSED_FILES, Ingest
-from joblens.plans.steps import Step, run_steps
+from joblens.plans.steps import Step, run_once, run_steps
 from joblens.sources import workspace
-from joblens.sources.folders import read_folder_tree
+from joblens.sources.folders import list_folder_tree
 from joblens.sources.store import AuditStore
-from joblens.sources.warehouse import empty_frame
+from joblens.sources.warehouse import Update, empty_frame
 from joblens.tables import JOB, PLAIN_MAPPER, XML_MAPPER, Table
 
 INPUT_REACH_TABLE = "aud_agg_tmapinputreach"
@@ -47,27 +46,16 @@ COMPARED_TABLES = (
 )
 
 
-def _derive_step(table: LineageTable, mappers: Mappers) -> Step:
-    return Step("derive", table.name, partial(table.derive, mappers))
-
-
 def _run(
     store: AuditStore, mappers: Mappers, counted: dict[str, LineageTable], inputs: LineageTable
 ) -> DataFrame:
-    warehouse, mappers = store.warehouse, mappers.measured()
-    unused = counted["unused_columns"]
-    uses = [table for measure, table in counted.items() if measure.startswith("input_")]
-
-    def in_no_written_table() -> DataFrame:
-        listed = union_all(*(warehouse.read(table.name).select(*INPUT) for table in uses))
-        return delete_matching(mappers.inputs.select(*INPUT).distinct(), listed)
-
-    derived = [table for table in (*counted.values(), inputs) if table is not unused]
-    run_steps(
-        warehouse,
-        [_derive_step(table, mappers) for table in derived],
-        [Step("derive", unused.name, in_no_written_table)],
-    )
+    warehouse, shares = store.warehouse, mappers.colocated()
+
+    def derived(table: LineageTable) -> DataFrame:
+        return union_all(*map(table.derive, shares))
+
+    steps = [Step("derive", t.name, partial(derived, t)) for t in (*counted.values(), inputs)]
+    run_steps(warehouse, steps)
     written = {measure: warehouse.read(table.name) for measure, table in counted.items()}
     return sizes_per_mapper(mappers, written, warehouse.read(inputs.name))
 
@@ -107,16 +95,16 @@ def audit_cycle(
     the target lacks is first derived from the stored audit. Returns, per table and job, how many
     links were ``kept``, ``added`` and ``removed``. The earlier links are saved under the run's id,
     so starting the same export again, also after a stop, finishes it and gives the same report.
+    An export that returns to an earlier state is a new run, and is loaded and reported as such.
     """
     store = AuditStore(spark, data_dir, target)
     warehouse = store.warehouse
-    files = store.files if source is None else partial(read_folder_tree, spark, source)
-    ingest = Ingest(store, files, loads.ALL_LOADS)
-    # Each job with the table that it writes last.
+    files = store.files if source is None else partial(list_folder_tree, spark, source)
+    ingest = Ingest(store, files, loads.ALL_LOADS, job="audit_cycle")
     lineage_jobs = {
-        mapper_lineage: plain.UNUSED_COLUMNS.name,
-        xml_mapper_lineage: trees.UNUSED_COLUMNS.name,
-        aggregate_lineage: AGGREGATION_TABLE,
+        mapper_lineage: [t.name for t in (*plain.COUNTED_TABLES.values(), plain.INPUT_COUNTS)],
+        xml_mapper_lineage: [t.name for t in (*trees.COUNTED_TABLES.values(), trees.INPUT_COUNTS)],
+        aggregate_lineage: [AGGREGATION_TABLE],
     }
 
     def written_links() -> DataFrame:
@@ -129,16 +117,16 @@ def audit_cycle(
             links.append(rows.select(name, *JOB, digest.alias("link")))
         return union_all(*links)
 
-    for job, last_table in lineage_jobs.items():
-        if not warehouse.has(last_table):
+    for job, written_tables in lineage_jobs.items():
+        if not all(map(warehouse.has, written_tables)):
             job(spark, data_dir, warehouse.root)
     save_links = Step("save", EARLIER_LINKS, written_links)
-    ingest.run([save_links])
+    ingest.run([save_links], finish=False)
     ingest.run_with_upkeep()
     for job in lineage_jobs:
         job(spark, data_dir, warehouse.root)
 
-    earlier = warehouse.read(EARLIER_LINKS, label=save_links.label(ingest.run_id))
+    earlier = warehouse.read(EARLIER_LINKS, label=save_links.label(ingest.entry.id))
     before, after = F.col("before"), F.col("after")
     return (
         earlier.withColumn("is_new", F.lit(False))
@@ -172,7 +160,7 @@ def first_audit(spark: SparkSession, data_dir: str, target: str | None = None) -
         supplied = [table for table in tables.XML_TWINS if store.has_supplied(table)]
         stored = AuditStore(spark, data_dir, target, supplied)
         run_steps(store.warehouse, Ingest(stored, store.files, recipes).twin_steps())
-    Ingest(store, store.files, recipes, run_name=uuid.uuid4().hex).run()
+    run_once(store.warehouse, "first_audit", *Ingest(store, store.files, recipes).phases())
 
     warehouse, mappers = store.warehouse, stored_mappers(store, PLAIN_MAPPER).measured()
     warehouse.write(plain.INPUT_OUTPUT.name, plain.input_output(mappers))
@@ -187,8 +175,8 @@ def refresh_changed_lineage(
     """Recompute the input-to-output lineage of just the changed jobs, from their exported files.
 
     The table is first derived from the stored audit if it does not exist yet. Nothing is extracted
-    from the files of other jobs; they are only checked for the quarantine. Returns the table, with
-    ``refreshed`` marking the rows of changed jobs.
+    from the files of other jobs; they are only checked for the quarantine. Only the partitions of the
+    changed jobs are rewritten. Returns the table, with ``refreshed`` marking the rows of those jobs.
     """
     store = AuditStore(spark, data_dir, target)
     warehouse, lineage = store.warehouse, plain.INPUT_OUTPUT
@@ -213,13 +201,16 @@ def refresh_changed_lineage(
         rows = loads.merge_rows(table, empty_frame(spark, table.schema), load.shred(documents))
         return rows.where(F.col(REJECT_REASON).isNull())
 
-    def refreshed() -> DataFrame:
+    def from_stored_audit() -> Update:
+        return Update(lineage.derive(stored_mappers(store, PLAIN_MAPPER)), "namejob")
+
+    def refreshed() -> Update:
         fresh = lineage.derive(Mappers(exported, (PLAIN_MAPPER,)))
-        return delete_matching(warehouse.read(lineage.name, fresh.schema), changed).union(fresh)
+        return warehouse.replacing(lineage.name, "namejob", changed, fresh)
 
     preparation = [Step("parse", PARSED_FILES, parsed)]
     if not warehouse.has(lineage.name):
-        preparation.append(_derive_step(lineage, stored_mappers(store, PLAIN_MAPPER)))
-    run_steps(warehouse, preparation, [Step("refresh", lineage.name, refreshed)])
+        preparation.append(Step("derive", lineage.name, from_stored_audit))
+    run_once(warehouse, "refresh_lineage", preparation, [Step("refresh", lineage.name, refreshed)])
     links = warehouse.read(lineage.name).select(*lineage.key, "expression")
     return mark_matching(links, changed, "refreshed")

@@ -12,7 +12,7 @@ def _load(
     load: Load, spark: SparkSession, data_dir: str, target: str | None, run_name: str | None
 ) -> DataFrame:
     store = AuditStore(spark, data_dir, target)
-    Ingest(store, store.files, [load], run_name).run()
+    Ingest(store, store.files, [load], run_name, job="load").run()
     return store.read_keyed(load.table)
 
 
@@ -103,7 +103,7 @@ def load_xml_mapper_outputs(
 def load_xml_mapper_variables(
     spark: SparkSession, data_dir: str, target: str | None = None, *, run_name: str | None = None
 ) -> DataFrame:
-    """Append XML mappers' variables to the stored ones, once per run."""
+    """Append XML mappers' variables to the stored ones; a run done again replaces its own."""
     return _load(loads.XML_MAPPER_VARIABLES, spark, data_dir, target, run_name)
 
 

@@ -1,4 +1,7 @@
-"""Jobs that remove outdated rows from the audit tables and rebuild their filtered copies."""
+"""Jobs that remove outdated rows from the audit tables and rebuild their filtered copies.
+
+Each first finds the keys of what has to go, and then rewrites only the partitions that hold them.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -11,8 +14,9 @@ from joblens.ingest import loads, upkeep
 from joblens.operators.constraints import reject_where
 from joblens.operators.merge import delete_matching, mark_matching, union_all
 from joblens.operators.snapshots import snapshot
-from joblens.plans.steps import Step, run_steps
+from joblens.plans.steps import Step, run_once, run_steps
 from joblens.sources.store import AuditStore
+from joblens.sources.warehouse import Partitions, Update
 from joblens.tables import COMPONENT, JOB, Table
 
 CHANGED_JOBS = "changed_jobs"
@@ -25,8 +29,9 @@ def changed_job_steps(store: AuditStore) -> list[Step]:
     """
     changes = store.read(tables.CHANGE_LIST)
 
-    def remaining_cells() -> DataFrame:
-        return delete_matching(store.read(tables.PARAMETER_CELLS), upkeep.changed_jobs(changes))
+    def remaining_cells() -> Update:
+        jobs = upkeep.changed_jobs(changes)
+        return store.rewriting(tables.PARAMETER_CELLS, jobs, partial(delete_matching, keys=jobs))
 
     return [
         Step("list", CHANGED_JOBS, upkeep.confirmed_changes(changes).distinct),
@@ -36,41 +41,61 @@ def changed_job_steps(store: AuditStore) -> list[Step]:
 
 def switched_off_step(store: AuditStore, table: Table) -> Step:
     """Delete from the parameters or the child-job calls the components that it has switched off."""
-    name, value = {
-        tables.PARAMETERS: ("aud_nameelementnode", "aud_valueelementnode"),
-        tables.CHILD_JOB_CALLS: ("aud_name", "aud_value"),
-    }[table]
+    is_off = upkeep.is_off_switch(*upkeep.SWITCH_COLUMNS[table])
 
-    def remaining() -> DataFrame:
-        return upkeep.without_switched_off(store.read(table), upkeep.is_off_switch(name, value))
+    def remaining() -> Update:
+        touched = store.warehouse.partitions_of(table.name, store.read(table).where(is_off))
+        rows = upkeep.without_switched_off(store.read(table, touched), is_off)
+        return Update(rows, table.owner, touched)
 
     return Step("purge-switched-off", table.name, remaining)
 
 
+def _copy_step(
+    store: AuditStore,
+    name: str,
+    source: Table,
+    copy: Table,
+    derive: Callable[[DataFrame, Partitions], DataFrame],
+) -> Step:
+    """Renew the partitions of a copy in which its source has changed since the copy was made."""
+    warehouse = store.warehouse
+
+    def renewed() -> Update:
+        copied_version, outdated = warehouse.note(copy.name) or "", None
+        count = warehouse.partition_count(source.name)
+        if copied_version.isdigit() and warehouse.partition_count(copy.name) == count > 1:
+            outdated = warehouse.changed_since(source.name, int(copied_version))
+        rows = derive(store.read(source, outdated), outdated)
+        return Update(rows, copy.owner, outdated, str(warehouse.version(source.name)))
+
+    return Step(name, copy.name, renewed)
+
+
 def cleaned_parameters_step(store: AuditStore) -> Step:
     """Replace the cleaned copy of the parameters that name data."""
 
-    def cleaned() -> DataFrame:
-        return upkeep.cleaned_parameters(store.read(tables.PARAMETERS))
+    def cleaned(parameters: DataFrame, _partitions: Partitions) -> DataFrame:
+        return upkeep.cleaned_parameters(parameters)
 
-    return Step("rebuild", tables.CLEANED_PARAMETERS.name, cleaned)
+    return _copy_step(store, "rebuild", tables.PARAMETERS, tables.CLEANED_PARAMETERS, cleaned)
 
 
 def business_columns_step(store: AuditStore) -> Step:
     """Upsert the schema columns other than error columns into their copy."""
     copy = tables.BUSINESS_COLUMNS
 
-    def merged() -> DataFrame:
-        incoming = upkeep.business_columns(store.read(tables.SCHEMA_COLUMNS))
-        return loads.merge_rows(copy, store.read(copy), incoming)
+    def merged(columns: DataFrame, partitions: Partitions) -> DataFrame:
+        return loads.merge_rows(copy, store.read(copy, partitions), upkeep.business_columns(columns))
 
-    return Step("refresh", copy.name, merged)
+    return _copy_step(store, "refresh", tables.SCHEMA_COLUMNS, copy, merged)
 
 
 def _purge(
     store: AuditStore,
     candidates: Sequence[Table],
     reason: str,
+    touched: Callable[[Table], Partitions],
     mark: Callable[[DataFrame], DataFrame],
     unit: Sequence[str],
 ) -> DataFrame:
@@ -78,13 +103,18 @@ def _purge(
     warehouse = store.warehouse
     present = [t for t in candidates if t in tables.STORED_TABLES or warehouse.has(t.name)]
 
-    def split(table: Table) -> DataFrame:
-        return reject_where(mark(store.read(table)), F.col("outdated"), reason).drop("outdated")
+    def split(table: Table) -> Update:
+        partitions = touched(table)
+        rows = reject_where(mark(store.read(table, partitions)), F.col("outdated"), reason)
+        return Update(rows.drop("outdated"), table.owner, partitions)
 
-    run_steps(warehouse, [Step(reason, table.name, partial(split, table)) for table in present])
+    steps = {table: Step(reason, table.name, partial(split, table)) for table in present}
+    run_id = run_once(warehouse, "purge", list(steps.values()))
     deleted = (
-        warehouse.rejects(table.name).select(F.lit(table.name).alias("table_name"), *unit)
-        for table in present
+        warehouse.rejects(table.name, table.schema, label=step.label(run_id)).select(
+            F.lit(table.name).alias("table_name"), *unit
+        )
+        for table, step in steps.items()
     )
     return union_all(*deleted).groupBy("table_name", *unit).agg(F.count("*").alias("deleted_rows"))
 
@@ -94,6 +124,10 @@ def purge_stale_jobs(spark: SparkSession, data_dir: str, target: str | None = No
     store = AuditStore(spark, data_dir, target)
     registered = upkeep.registered_names(store.read(tables.REGISTRY))
 
+    def touched(table: Table) -> Partitions:
+        stale = delete_matching(store.read(table).select("namejob"), registered)
+        return store.warehouse.partitions_of(table.name, stale)
+
     def mark(rows: DataFrame) -> DataFrame:
         marked = mark_matching(rows, registered, "registered")
         return marked.select(*rows.columns, (~F.col("registered")).alias("outdated"))
@@ -101,7 +135,7 @@ def purge_stale_jobs(spark: SparkSession, data_dir: str, target: str | None = No
     # Context variables file their group under namejob, and groups are never registered.
     of_jobs = [load.table for load in loads.ALL_LOADS if load.kind.startswith("job_")]
     copies = [tables.CLEANED_PARAMETERS, tables.BUSINESS_COLUMNS]
-    return _purge(store, of_jobs + copies, "stale_job", mark, JOB)
+    return _purge(store, of_jobs + copies, "stale_job", touched, mark, JOB)
 
 
 def purge_inactive_components(
@@ -113,14 +147,15 @@ def purge_inactive_components(
     inactive = snapshot(found.distinct()).rows
     mark = partial(mark_matching, keys=inactive, mark="outdated")
     dependent = [load.table for load in loads.ALL_LOADS if load.drop_inactive]
-    report = _purge(store, dependent, "inactive_component", mark, COMPONENT)
+    touched = partial(store.partitions_holding, keys=inactive)
+    report = _purge(store, dependent, "inactive_component", touched, mark, COMPONENT)
     return report.withColumnRenamed("aud_componentvalue", "component")
 
 
 def purge_changed_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Delete the table-parameter cells of changed jobs, and return the cells that remain."""
     store = AuditStore(spark, data_dir, target)
-    run_steps(store.warehouse, changed_job_steps(store))
+    run_once(store.warehouse, "purge", changed_job_steps(store))
     return store.read(tables.PARAMETER_CELLS)
 
 
@@ -135,7 +170,7 @@ def delete_inactive_nodes(
     steps = [switched_off_step(store, tables.PARAMETERS)]
     if store.warehouse.has(tables.CHILD_JOB_CALLS.name):
         steps.append(switched_off_step(store, tables.CHILD_JOB_CALLS))
-    run_steps(store.warehouse, steps)
+    run_once(store.warehouse, "purge", steps)
     return store.read(tables.PARAMETERS)
 
 

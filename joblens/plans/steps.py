@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from joblens.sources.warehouse import Warehouse
+from joblens.sources.warehouse import Update, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -18,11 +18,14 @@ CONCURRENT_STEPS = 8
 
 @dataclass(frozen=True)
 class Step:
-    """One atomic write. ``rows`` is called when the step's turn comes, so it sees earlier ones."""
+    """One atomic write. ``rows`` is called when the step's turn comes, so it sees earlier ones.
+
+    A step that finds nothing to write leaves no record, and a restart lets it look again.
+    """
 
     name: str
     table: str
-    rows: Callable[[], DataFrame]
+    rows: Callable[[], DataFrame | Update | None]
     append: bool = False
 
     def label(self, run_id: str) -> str:
@@ -53,7 +56,8 @@ def _unfinished(
 
 def _run_step(warehouse: Warehouse, step: Step, run_id: str) -> None:
     warehouse.spark.sparkContext.setJobDescription(f"{step.name} {step.table}")
-    warehouse.write(step.table, step.rows(), step.label(run_id), append=step.append)
+    if (rows := step.rows()) is not None:
+        warehouse.write(step.table, rows, step.label(run_id), append=step.append)
     log.info("%s %s: done", step.name, step.table)
 
 
@@ -73,3 +77,10 @@ def run_steps(warehouse: Warehouse, *phases: Sequence[Step], run_id: str | None
                 log.error("writing %s failed", table, exc_info=error)
             if errors:
                 raise RunFailed(errors) from next(iter(errors.values()))
+
+
+def run_once(warehouse: Warehouse, job: str, *phases: Sequence[Step]) -> str:
+    """Enter a run in the ledger that is never resumed but simply done again; returns its id."""
+    run = warehouse.ledger.begin(job)
+    run_steps(warehouse, *phases, run_id=run.id)
+    return warehouse.ledger.finish(run).id

@@ -1,4 +1,4 @@
-"""Read an exported folder tree into one row per file.
+"""List an exported folder tree, and read it into one row per file.
 
 Spark's ``binaryFile`` source silently omits empty files and names that start with a dot or an
 underscore, all of which an audit has to account for, and it holds the whole listing in one
@@ -10,9 +10,9 @@ import logging
 import os
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from functools import partial
+from functools import cache, partial
 from itertools import islice
 from urllib.parse import quote, unquote
 
@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from joblens.operators.merge import union_all
 from joblens.operators.snapshots import snapshot
+from joblens.tables import Table
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 AREAS = ("process", "context", "conf")
 READ_EXTENSIONS = (".item", ".properties", ".screenshot", ".csv")
+# A file lies at ``inner_path`` below the URI ``root``. ``modified`` is in nanoseconds since 1970.
+LISTING = Table("listing", "file_path workspace root inner_path size:long modified:long").schema
 
 _BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 16 * 1024 * 1024
@@ -40,7 +43,9 @@ _TASK_BYTES = 128 * 1024 * 1024
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 64 * 1024
 _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*encoding=["']([\w-]+)""")
-_ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
+_ENTRIES = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified": pa.int64()}
+)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -52,28 +57,30 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
     return quote(re.sub(r"\As3a:", "s3:", resolved), safe="/:@")
 
 
-def _folder_entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None]]:
-    """The name, whether it is a folder, and the size of everything directly inside a folder."""
+def _folder_entries(files: fs.FileSystem, folder: str) -> Iterator[tuple]:
+    """The name, whether it is a folder, the size and the time of everything inside a folder."""
     if isinstance(files, fs.LocalFileSystem):
         # Unlike Arrow, this does not hold all the names of a folder at once.
         with os.scandir(folder) as entries:
             for entry in entries:
                 if entry.is_dir() or entry.is_file():
-                    yield entry.name, entry.is_dir(), entry.stat().st_size
+                    # Copying tools set the time of modification back, but cannot set that of change.
+                    status = entry.stat()
+                    yield entry.name, entry.is_dir(), status.st_size, status.st_ctime_ns
     else:
         for entry in files.get_file_info(fs.FileSelector(folder)):
             if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                yield entry.base_name, not entry.is_file, entry.size
+                yield entry.base_name, not entry.is_file, entry.size, entry.mtime_ns
 
 
 def _list_folders(uri: str, batches: Batches) -> Batches:
     """Replace each folder by its own entries, in batches of bounded size."""
     files, root = fs.FileSystem.from_uri(uri)
     entries = (
-        (f"{path}/{name}".lstrip("/"), is_folder, size)
+        (f"{path}/{name}".lstrip("/"), *details)
         for batch in batches
         for path in batch["file_path"].to_pylist()
-        for name, is_folder, size in _folder_entries(files, f"{root}/{path}".rstrip("/"))
+        for name, *details in _folder_entries(files, f"{root}/{path}".rstrip("/"))
     )
     while chunk := list(islice(entries, _BATCH_ENTRIES)):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(_ENTRIES)))
@@ -102,33 +109,42 @@ def _read_text(files: fs.FileSystem, path: str) -> str | None:
         return None
 
 
-def _read_files(uri: str, batches: Batches) -> Batches:
-    files, root = fs.FileSystem.from_uri(uri)
+def text_reader() -> Callable[[dict], str | None]:
+    """For use in one task: a function from a row of a listing to the text of its file."""
+    connect = cache(fs.FileSystem.from_uri)
+
+    def read(file: dict) -> str | None:
+        files, root = connect(file["root"])
+        return _read_text(files, f"{root}/{file['inner_path']}")
+
+    return read
+
+
+def _read_files(batches: Batches) -> Batches:
+    read = text_reader()
     for batch in batches:
         start, size, texts = 0, 0, []
-        for end, path in enumerate(batch["file_path"].to_pylist(), 1):
-            texts.append(_read_text(files, f"{root}/{path}"))
+        for end, file in enumerate(batch.to_pylist(), 1):
+            texts.append(read(file))
             size += len(texts[-1] or "")
             if size >= _BATCH_BYTES or end == len(batch):
-                yield batch[start:end].append_column("file_text", pa.array(texts, pa.string()))
+                names = batch[start:end].select(["file_path", "workspace"])
+                yield names.append_column("file_text", pa.array(texts, pa.string()))
                 start, size, texts = end, 0, []
 
 
-def read_folder_tree(
+def list_folder_tree(
     spark: SparkSession,
     folder: str,
     project: str | None = None,
     area: str | None = None,
     extensions: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``file_path`` (``WORKSPACE/AREA/.../NAME``), ``workspace`` and ``file_text`` of every file.
+    """The ``LISTING`` of every file, with ``WORKSPACE/AREA/.../NAME`` as its path. None is opened.
 
     ``folder`` holds workspaces, or is itself one of the ``AREAS``: the given ``area``, else the one
     it is named after. The workspace of such a folder is ``project``, by default the name of the
     folder above it. Given ``extensions``, files with any other are left out.
-
-    Files are read as UTF-8 or, failing that, in the encoding that they declare. The text is null if
-    a file is unreadable or has an extension that no job reads.
     """
     uri, cores = folder_uri(spark, folder), spark.sparkContext.defaultParallelism
     *_, above, name = unquote(uri).split("/")
@@ -154,16 +170,25 @@ def read_folder_tree(
     is_wanted = F.regexp_extract("file_path", r"\.[^./]*\z", 0).isin(*wanted)
     if extensions:
         files = files.where(is_wanted)
-    in_an_area = F.split_part(full_path, F.lit("/"), F.lit(2)).isin(*AREAS)
-    cost, n_known = files.agg(
-        F.sum(F.col("size") + _OPENING_BYTES), F.count_if(in_an_area & is_wanted)
-    ).first()
-    if not n_known:
+    if files.where(F.split_part(full_path, F.lit("/"), F.lit(2)).isin(*AREAS) & is_wanted).isEmpty():
         log.warning("%s has no %s file in WORKSPACE/AREA, with AREA in %s", folder, wanted, AREAS)
-    return (
-        files.select("file_path")
-        .repartition(max(cores, (cost or 0) // _TASK_BYTES), "file_path")
-        .mapInArrow(partial(_read_files, uri), "file_path string, file_text string")
-        .withColumn("file_path", full_path)
-        .select("file_path", F.substring_index("file_path", "/", 1).alias("workspace"), "file_text")
-    )
+    workspace = F.substring_index(full_path, "/", 1)
+    listed = files.select(full_path, workspace, F.lit(uri), "file_path", "size", "modified")
+    return listed.toDF(*LISTING.names)
+
+
+def reading_tasks(listing: DataFrame) -> int:
+    """How many tasks should share the reading of the listed files."""
+    cost = listing.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    return max(listing.sparkSession.sparkContext.defaultParallelism, cost // _TASK_BYTES)
+
+
+def read_folder_tree(spark: SparkSession, folder: str, project: str | None = None) -> DataFrame:
+    """``file_path``, ``workspace`` and ``file_text`` of every file that ``list_folder_tree`` lists.
+
+    Files are read as UTF-8 or, failing that, in the encoding that they declare. The text is null if
+    a file is unreadable or has an extension that no job reads.
+    """
+    listing = list_folder_tree(spark, folder, project)
+    spread = listing.repartition(reading_tasks(listing), "file_path")
+    return spread.mapInArrow(_read_files, "file_path string, workspace string, file_text string")

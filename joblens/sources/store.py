@@ -1,16 +1,17 @@
 """One place to get any table as it stands now."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens import tables
-from joblens.operators.merge import union_all
+from joblens.operators.merge import keep_matching, union_all
 from joblens.operators.partitioning import fill_cores
 from joblens.scratch import new_folder
-from joblens.sources.warehouse import Warehouse
+from joblens.sources.filesystem import FileSystem
+from joblens.sources.warehouse import Partitions, Update, Warehouse
 from joblens.tables import Table
 
 _PLAIN_TWINS = {xml: plain for plain, xml in tables.XML_TWINS.items()}
@@ -20,8 +21,8 @@ class AuditStore:
     """Supplied tables in ``data_dir``, overlaid by what jobs have written to ``target``.
 
     ``data_dir`` holds one ``NAME.parquet`` file or folder per supplied table and is never changed.
-    Without a ``target``, writes go to a fresh folder in the shared scratch space. Tables that are
-    left out of ``supplied`` start empty.
+    Without a ``target``, writes go to a fresh folder in the shared scratch space, unpartitioned
+    since no later run will update them. Tables that are left out of ``supplied`` start empty.
     """
 
     def __init__(
@@ -34,7 +35,8 @@ class AuditStore:
         self.spark = spark
         self.data_dir = data_dir
         self.supplied = supplied
-        self.warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
+        root, partitions = (target, None) if target else (new_folder(spark, "warehouse"), 1)
+        self.warehouse = Warehouse(spark, root, partitions=partitions)
 
     def has(self, table: Table) -> bool:
         """Whether the table was supplied or has been written."""
@@ -43,21 +45,35 @@ class AuditStore:
 
     def has_supplied(self, table: Table) -> bool:
         """Whether ``data_dir`` holds the table."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.data_dir}/{table.name}.parquet")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        return FileSystem(self.spark, self.data_dir).exists(f"{self.data_dir}/{table.name}.parquet")
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table as last written, else as supplied, else empty."""
         home = self._home(table)
         if home in self.supplied and not self.warehouse.has(home.name):
             path = f"{self.data_dir}/{home.name}.parquet"
             rows = self.spark.read.schema(table.schema).parquet(path)
         else:
-            rows = self.warehouse.read(home.name, table.schema)
+            rows = self.warehouse.read(home.name, table.schema, partitions=partitions)
         if home is table:
             return rows
         return rows.where(F.col("aud_componentname") == tables.XML_MAPPER)
 
+    def partitions_holding(self, table: Table, keys: DataFrame) -> Partitions:
+        """The partitions that have a row matching ``keys``. Only those of the keys are looked at."""
+        candidates = self.warehouse.partitions_of(table.name, keys)
+        if not candidates:
+            return candidates
+        matching = keep_matching(self.read(table, candidates), keys)
+        return self.warehouse.partitions_of(table.name, matching)
+
+    def rewriting(
+        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> Update:
+        """The update that applies ``change`` to the partitions in which a row matches ``keys``."""
+        touched = self.partitions_holding(table, keys)
+        return Update(change(self.read(table, touched)), table.owner, touched)
+
     def read_with_twin(self, table: Table) -> DataFrame:
         """A mapper table with the rows of both mapper types, wherever they are kept now."""
         twin = tables.XML_TWINS[table]
@@ -71,8 +87,9 @@ class AuditStore:
         return fill_cores(self.read(tables.WORKSPACE_FILES), "file_path")
 
     def read_keyed(self, table: Table) -> DataFrame:
-        """The table as its users see it: key columns first, and no storage order."""
-        others = (name for name in table.column_names if name not in (*table.key, "row_id"))
+        """The table as its users see it: key columns first, and no bookkeeping."""
+        hidden = (*table.key, *tables.BOOKKEEPING)
+        others = (name for name in table.column_names if name not in hidden)
         return self.read(table).select(*table.key, *others)
 
     @cached_property

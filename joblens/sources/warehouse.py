@@ -1,43 +1,61 @@
-"""Parquet tables that change atomically.
+"""Parquet tables that change atomically, whole or a few partitions at a time.
 
-Every write goes to a new folder, ``ROOT/TABLE/NUMBER-MODE-LABEL``, and counts only once Spark has
-put its ``_SUCCESS`` marker there. A table is its newest complete ``full`` version plus the
-complete ``append`` versions after it. So a job may read the table it is replacing, a stopped
-write leaves the table as it was, and the label proves durably that a step has been done.
+No write touches an existing file (see ``versions``). So a job may read the table it is changing, a
+stopped write leaves the table as it was, and a version's label proves durably that a step has been
+done. A table has one writer at a time.
 
-A table has one writer at a time. Nothing is ever deleted here; ``obsolete_folders`` lists what a
-retention job may remove.
+A table that is written as an ``Update`` is partitioned by the hash of one column, for audit tables
+the job's name. The keys of an upsert or a delete then tell which partitions to read and to write
+anew, and the files of all others stay as they are.
 """
 
+import copy
+import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from joblens.operators.constraints import REJECT_REASON
+from joblens.operators.merge import delete_matching
+from joblens.sources import versions
+from joblens.sources.filesystem import FileSystem
+from joblens.sources.ledger import Ledger
+from joblens.sources.versions import APPEND, FULL, PARTITION, PATCH, Layout, Version
 
 # Some clusters switch the marker off, and a version without it would never count.
 SUCCESS_MARKER_ON = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+PARTITIONS_SETTING = "spark.joblens.tablePartitions"
+MIN_PARTITIONS = 16
 
-_NUMBER_DIGITS = 8
-_TABLE_OF_FILE = r"([^/]+)/\d+-(?:full|append)-[^/]+(?:/rejected=false)?/[^/]+\z"
+_TABLE_OF_FILE = rf"([^/]+)/{versions.VERSION_NAME}(?:/\w+=\w+)*/[^/]+\z"
+
+# Some partitions of a table; None stands for the whole table, partitioned or not.
+Partitions = frozenset[int] | None
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int
-    mode: str
-    label: str
-    folder: str
+class Update:
+    """The next ``rows`` of some ``partitions`` of a table that is partitioned ``by`` a column.
+
+    Attributes:
+        note: Kept with the table for its next writer; by default the note that it has.
+        is_arranged: Each task already holds the rows of few partitions, so none need be shuffled.
+    """
+
+    rows: DataFrame
+    by: str
+    partitions: Partitions = None
+    note: str | None = None
+    is_arranged: bool = False
 
 
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[\w.-]+", label):
-        raise ValueError(f"a label or run name holds only letters, digits and '_.-': {label!r}")
+        raise ValueError(f"a label holds only letters, digits and '_.-': {label!r}")
     return label
 
 
@@ -47,50 +65,98 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def partition_of(column: str, partitions: int) -> Column:
+    """The partition that a row belongs to."""
+    return F.pmod(F.xxhash64(column), F.lit(partitions)).cast("int")
+
+
 class Warehouse:
-    """The tables below one folder of any file system that Spark can reach.
+    """The tables below one folder of any file system that Spark can reach, and their ledger.
+
+    A table that is written whole gets ``partitions``: by default ``spark.joblens.tablePartitions``,
+    else a tenth of the session's shuffle width and at least ``MIN_PARTITIONS``.
 
     A ``sole_writer``, such as a running stream, lists each table's versions once and then keeps
     track of its own writes. It does not see what others write to those tables later.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, sole_writer: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        partitions: int | None = None,
+        sole_writer: bool = False,
+    ):
         if re.search(r"[*?\[{\\]", root):
             raise ValueError(f"Spark would read this folder name as a pattern: {root!r}")
         self.spark = spark
         self.root = root.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        by_width = max(MIN_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")) // 10)
+        self.partitions = partitions or int(spark.conf.get(PARTITIONS_SETTING, str(by_width)))
+        self._files = FileSystem(spark, root)
+        self.ledger = Ledger(self._files, f"{self.root}/_runs")
         self._written_schemas: dict[str, StructType] = {}
         self._sole_writer = sole_writer
-        self._histories: dict[str, list[_Version]] = {}
+        self._histories: dict[str, list[Version]] = {}
+        self._hidden_runs: Collection[str] = ()
 
     def write(
-        self, table: str, rows: DataFrame, label: str = "write", *, append: bool = False
+        self, table: str, rows: DataFrame | Update, label: str = "write", *, append: bool = False
     ) -> None:
-        """Replace the table by ``rows``, or add them.
+        """Replace the table or some of its partitions by ``rows``, or add them.
 
         Rows that carry a reject reason go to the table's side output in the same atomic write.
         """
-        schema = rows.schema
+        update, rows = (rows, rows.rows) if isinstance(rows, Update) else (None, rows)
+        schema, mode, layout, folder_columns = rows.schema, APPEND if append else FULL, None, []
         if REJECT_REASON in schema.names:
             rows = rows.withColumn("rejected", F.col(REJECT_REASON).isNotNull())
-            writer = rows.write.partitionBy("rejected")
-        else:
-            writer = rows.write
-        writer.options(**SUCCESS_MARKER_ON).parquet(self.next_folder(table, label, append=append))
+            folder_columns.append("rejected")
+        if update is not None:
+            if update.partitions == frozenset():
+                return
+            mode, layout = FULL if update.partitions is None else PATCH, self._layout_of(table, update)
+            if layout.partitions > 1:
+                rows = _with_partition(rows, layout, update.is_arranged)
+                folder_columns.append(PARTITION)
+        folder = self._start_version(table, mode, label, layout).folder
+        writer = rows.write.partitionBy(*folder_columns) if folder_columns else rows.write
+        writer.options(**SUCCESS_MARKER_ON).parquet(folder, mode="append")
         self._written_schemas[table] = schema
 
     def read(
-        self, table: str, schema: StructType | None = None, *, label: str | None = None
+        self,
+        table: str,
+        schema: StructType | None = None,
+        *,
+        label: str | None = None,
+        partitions: Partitions = None,
     ) -> DataFrame:
-        """The table's rows, or those of the version written under ``label``.
+        """The table's rows, those of some ``partitions``, or those written under ``label``.
 
         Given a ``schema``, a table that was never written reads as empty.
         """
         if label is not None and not self.has(table, label):
             raise LookupError(f"table {table} has no complete version labelled {label}")
-        return self._scan(table, self._accepted_folders(table, label), schema).drop(REJECT_REASON)
+        folders = self._data_folders(table, False, label, partitions)
+        return self._scan(table, folders, schema).drop(REJECT_REASON)
+
+    def rejects(
+        self,
+        table: str,
+        schema: StructType | None = None,
+        *,
+        label: str | None = None,
+        partitions: Partitions = None,
+    ) -> DataFrame:
+        """The rows that the table's current versions set aside, with their reason.
+
+        A ``label`` chooses the version instead, even a replaced one.
+        """
+        if schema is not None and REJECT_REASON not in schema.names:
+            schema = StructType(list(schema)).add(REJECT_REASON, "string")
+        return self._scan(table, self._data_folders(table, True, label, partitions), schema)
 
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
         """``table_name`` and ``row_count`` of each table, from one scan that reads no column."""
@@ -98,97 +164,169 @@ class Warehouse:
             F.explode(F.lit(list(tables))).alias("table_name"),
             F.lit(0).cast("long").alias("row_count"),
         )
-        if folders := [folder for table in tables for folder in self._accepted_folders(table)]:
+        if folders := [folder for table in tables for folder in self._data_folders(table, False)]:
             files = self.spark.read.schema(StructType()).parquet(*folders, recursiveFileLookup=True)
             per_file = files.groupBy("_metadata.file_path").count()
             table = F.url_decode(F.regexp_extract("file_path", _TABLE_OF_FILE, 1))
             counts = counts.union(per_file.select(table, "count"))
         return counts.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
-    def rejects(
-        self, table: str, schema: StructType | None = None, *, label_prefix: str | None = None
-    ) -> DataFrame:
-        """The rows that the table's current versions set aside, with their reason.
-
-        A ``label_prefix``, such as a run id, chooses versions instead, replaced ones included.
-        """
-        if label_prefix is None:
-            versions = self.current_folders(table)
-        else:
-            labelled = self._versions(table, f"{_checked(label_prefix)}*")
-            versions = [version.folder for version in labelled if self._is_complete(version)]
-        folders = (f"{version}/rejected=true" for version in versions)
-        if schema is not None:
-            schema = StructType(list(schema)).add(REJECT_REASON, "string")
-        return self._scan(table, list(filter(self._exists, folders)), schema)
+    def tables(self) -> list[str]:
+        """The names of all tables that have a version, finished or not."""
+        return [name for name in self._files.names(self.root) if self._history(name)]
 
     def has(self, table: str, label: str | None = None) -> bool:
         """Whether the table was ever written completely, or was so under ``label``."""
-        return bool(self.current_folders(table, label))
-
-    def next_folder(self, table: str, label: str, *, append: bool = False) -> str:
-        """Where to write the table's next version."""
-        history = self._history(table)
-        number, mode = history[-1].number + 1 if history else 1, "append" if append else "full"
-        folder = f"{self.root}/{table}/{number:0{_NUMBER_DIGITS}d}-{mode}-{_checked(label)}"
-        history.append(_Version(number, mode, label, folder))
-        return folder
-
-    def current_folders(self, table: str, label: str | None = None) -> list[str]:
-        """The folders that make up the table, newest first."""
-        folders = []
-        for version in self._versions(table, "*" if label is None else _checked(label)):
-            if self._is_complete(version):
-                folders.append(version.folder)
-                if version.mode == "full":
-                    break
-        return folders
-
-    def obsolete_folders(self, table: str) -> list[str]:
-        """Replaced and unfinished versions, safe to remove once no run is open or unfinished."""
-        current = set(self.current_folders(table))
-        return sorted({version.folder for version in self._versions(table)} - current)
-
-    def _versions(self, table: str, label_glob: str = "*") -> Iterator[_Version]:
-        """The versions with a matching label, newest first."""
-        newest_first = reversed(self._history(table))
-        return (version for version in newest_first if fnmatchcase(version.label, label_glob))
-
-    def _history(self, table: str) -> list[_Version]:
-        """All versions, finished or not, oldest first."""
-        if table in self._histories:
-            return self._histories[table]
-        home, history = f"{self.root}/{table}", []
-        pattern = f"{home}/{'[0-9]' * _NUMBER_DIGITS}-{{full,append}}-*"
-        for status in self._files.globStatus(self._path(pattern)) or []:
-            name = status.getPath().getName()
-            number, mode, label = name.split("-", 2)
-            history.append(_Version(int(number), mode, label, f"{home}/{name}"))
-        return self._histories.setdefault(table, history) if self._sole_writer else history
-
-    def _accepted_folders(self, table: str, label: str | None = None) -> list[str]:
-        folders = []
-        for folder in self.current_folders(table, label):
-            if self._exists(f"{folder}/rejected=false"):
-                folders.append(f"{folder}/rejected=false")
-            elif not self._exists(f"{folder}/rejected=true"):
-                folders.append(folder)
-        return folders
-
-    def _is_complete(self, version: _Version) -> bool:
-        return self._exists(f"{version.folder}/_SUCCESS")
-
-    def _exists(self, path: str) -> bool:
-        return self._files.exists(self._path(path))
+        return self._newest(table, label) is not None
+
+    def version(self, table: str) -> int:
+        """The number of the table's newest version; 0 if it has none."""
+        newest = self._newest(table)
+        return newest.number if newest else 0
+
+    def note(self, table: str) -> str | None:
+        """What the table's last writer noted; None if that was no ``Update``."""
+        layout = self._layout(table)
+        return layout and layout.note
+
+    def partition_count(self, table: str) -> int:
+        """Into how many partitions the table is cut."""
+        layout = self._layout(table)
+        return layout.partitions if layout else 1
+
+    def partitions_of(self, table: str, keys: DataFrame) -> Partitions:
+        """The partitions to which the ``keys`` belong, without reading the table.
+
+        That is the whole table unless it is partitioned by one of their columns. The driver gets at
+        most one number per partition.
+        """
+        layout = self._layout(table)
+        if layout is None or layout.partitions == 1 or layout.by not in keys.columns:
+            return None
+        numbers = keys.agg(F.collect_set(partition_of(layout.by, layout.partitions)))
+        return frozenset(numbers.first()[0])
+
+    def changed_since(self, table: str, version: int) -> Partitions:
+        """The partitions that were written after the version of that number."""
+        changed = frozenset()
+        for live, _ in versions.live_versions(self._history(table)):
+            if live.number <= version:
+                return changed
+            if live.mode != PATCH:
+                return None
+            changed = changed.union(live.layout.replaces)
+        return None if changed else changed
+
+    def replacing(self, table: str, by: str, keys: DataFrame, rows: DataFrame) -> Update:
+        """The update that puts ``rows`` in place of all that match ``keys``, set aside or not.
+
+        Each of the ``rows`` must itself match one of the keys in the column ``by``.
+        """
+        touched = self.partitions_of(table, keys)
+        stored = self.read(table, rows.schema, partitions=touched)
+        if REJECT_REASON in rows.columns:
+            set_aside = self.rejects(table, rows.schema, partitions=touched)
+            stored = set_aside.unionByName(stored, allowMissingColumns=True)
+        return Update(rows.unionByName(delete_matching(stored, keys)), by, touched)
+
+    def as_sole_writer(self) -> "Warehouse":
+        """The same warehouse for a writer that nobody else will disturb."""
+        return Warehouse(self.spark, self.root, partitions=self.partitions, sole_writer=True)
+
+    def before(self, run_ids: Collection[str]) -> "Warehouse":
+        """For reading: the tables as they would be if these runs had written nothing."""
+        earlier = copy.copy(self)
+        earlier._hidden_runs = run_ids
+        return earlier
+
+    def next_folder(self, table: str, label: str) -> str:
+        """Where to write the table's next version in a format other than Parquet."""
+        return self._start_version(table, FULL, label, None).folder
+
+    def current_folders(self, table: str) -> list[str]:
+        """The version folders that make up the table, newest first."""
+        return [version.folder for version, _ in versions.live_versions(self._history(table))]
+
+    def obsolete_folders(self, table: str, open_runs: Collection[str] = ()) -> list[str]:
+        """Stopped writes, and what has been replaced other than by one of the ``open_runs``."""
+        return sorted(versions.obsolete_folders(self._history(table), open_runs))
+
+    def free(self, table: str, open_runs: Collection[str] = ()) -> dict[str, bool]:
+        """Remove the obsolete folders that this process wrote; tells of each one whether it went.
+
+        Nothing may be writing the table, and DataFrames over its replaced versions stop working.
+        """
+        history, freed = self._history(table), {}
+        for folder, version in versions.obsolete_folders(history, open_runs).items():
+            freed[folder] = versions.remove_if_own(folder, version)
+            if freed[folder] and folder == version.folder:
+                history.remove(version)
+        return freed
+
+    def _history(self, table: str) -> list[Version]:
+        history = self._histories.get(table)
+        if history is None:
+            history = versions.list_versions(self._files, f"{self.root}/{table}")
+            if self._sole_writer:
+                self._histories[table] = history
+        if self._hidden_runs:
+            return [version for version in history if not version.is_of(self._hidden_runs)]
+        return history
+
+    def _newest(self, table: str, label: str | None = None) -> Version | None:
+        labelled = (v for v in reversed(self._history(table)) if label in (None, v.label))
+        return next((version for version in labelled if version.is_complete), None)
+
+    def _layout(self, table: str) -> Layout | None:
+        newest = self._newest(table)
+        return newest and newest.layout
+
+    def _layout_of(self, table: str, update: Update) -> Layout:
+        current = self._layout(table)
+        partitions = self.partitions if update.partitions is None else current.partitions
+        note = (current.note if current else "") if update.note is None else update.note
+        replaces = sorted(update.partitions or ())
+        return Layout(update.by, partitions, replaces, note, update.rows.schema.json())
+
+    def _start_version(self, table: str, mode: str, label: str, layout: Layout | None) -> Version:
+        history, home = self._history(table), f"{self.root}/{table}"
+        number = history[-1].number + 1 if history else 1
+        history.append(versions.start_version(self._files, home, number, mode, _checked(label), layout))
+        return history[-1]
+
+    def _data_folders(
+        self, table: str, rejected: bool, label: str | None = None, partitions: Partitions = None
+    ) -> list[str]:
+        if label is None:
+            chosen = versions.live_versions(self._history(table))
+        else:
+            chosen = [(version, ()) for version in [self._newest(table, label)] if version]
+        return [
+            folder
+            for version, replaced in chosen
+            for folder in version.data_folders(rejected, replaced, partitions)
+        ]
 
     def _scan(self, table: str, folders: list[str], schema: StructType | None) -> DataFrame:
         schema = schema or self._written_schemas.get(table) or self._stored_schema(table)
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _stored_schema(self, table: str) -> StructType:
+        if layout := self._layout(table):
+            return StructType.fromJson(json.loads(layout.schema))
         folders = self.current_folders(table)
         if not folders:
             raise LookupError(f"table {table} has not been written to {self.root}")
         return self.spark.read.parquet(*folders, recursiveFileLookup=True).schema
+
+
+def _with_partition(rows: DataFrame, layout: Layout, is_arranged: bool) -> DataFrame:
+    number = partition_of(layout.by, layout.partitions)
+    if layout.replaces:
+        stray = F.raise_error(F.lit("a row lies outside the partitions that its update replaces"))
+        number = F.when(number.isin(layout.replaces), number).otherwise(stray)
+    rows = rows.withColumn(PARTITION, number)
+    # Rebalancing gives a partition one file, or several tasks and files if it is large.
+    return rows if is_arranged else rows.hint("rebalance", PARTITION)

@@ -3,7 +3,7 @@
 Files are rows of ``file_path`` (``WORKSPACE/AREA/.../NAME``), ``workspace`` and ``file_text``.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,17 @@ from pyspark.sql.types import StructType
 
 from joblens.functions.versions import numeric_version
 from joblens.operators.constraints import REJECT_REASON
-from joblens.operators.merge import mark_matching
+from joblens.operators.merge import mark_matching, union_all
 from joblens.operators.windows import first_per_key
 from joblens.sources.file_layout import FILE_LAYOUT
-from joblens.sources.xml_reader import XML_ERROR, parse_xml, prune, schema_of
+from joblens.sources.xml_reader import (
+    XML_ERROR,
+    Layout,
+    parse_first_well_formed,
+    parse_xml,
+    prune,
+    schema_of,
+)
 
 JOB_ITEM = "job_item"
 JOB_PROPERTIES = "job_properties"
@@ -43,7 +50,7 @@ def identify(files: DataFrame) -> DataFrame:
     """Read ``kind``, ``nameproject``, ``name`` and ``version`` from each file's path.
 
     ``name`` is the job or the context group. The last three are null for files of no known kind
-    and for job files that are misnamed.
+    and for job files that are misnamed. The text, or the columns of a listing, are kept.
     """
     area = F.split_part("file_path", F.lit("/"), F.lit(2))
     file_name = F.substring_index("file_path", "/", -1)
@@ -64,7 +71,7 @@ def identify(files: DataFrame) -> DataFrame:
         by_kind(1, F.col("workspace")).alias("nameproject"),
         by_kind(2, F.regexp_extract(file_name, _CONTEXT_FILE_NAME, 1)).alias("name"),
         by_kind(3, F.coalesce(F.substr(suffix, F.lit(2)), F.lit("unknown"))).alias("version"),
-        "file_text",
+        *files.drop("file_path", "workspace", "modified_at").columns,
     )
 
 
@@ -75,10 +82,14 @@ def of_named_jobs(files: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFr
     return files.join(names, is_listed, "left_semi"), files.join(names, is_listed, "left_anti")
 
 
-def fingerprint(files: DataFrame) -> str:
-    """A short name for an export, which changes with the path or the text of any of its files."""
-    hashes = F.xxhash64("file_path", "file_text").cast("decimal(20, 0)")
-    total = files.agg(F.sum(hashes)).first()[0] or 0
+def fingerprint(*tables: DataFrame) -> str:
+    """A short name for the contents of some tables, which changes with any value in them."""
+    # Spark's hash passes over nulls, so where they are is hashed as well.
+    hashes = (
+        rows.select(F.xxhash64(F.lit(n), "*", *map(F.isnull, rows.columns)).alias("hash"))
+        for n, rows in enumerate(tables)
+    )
+    total = union_all(*hashes).agg(F.sum(F.col("hash").cast("decimal(20, 0)"))).first()[0] or 0
     return f"{int(total) % 2**64:016x}"
 
 
@@ -110,38 +121,64 @@ def _active_nodes(schema: StructType) -> Column:
     return F.transform(active, with_component).alias("nodes")
 
 
-def parse_files(files: DataFrame, kinds: Collection[str], parts: Collection[str]) -> DataFrame:
-    """Parse the files of the given kinds; misnamed and malformed ones get a reject reason.
+def _layout(parts: Collection[str]) -> Layout:
+    # A node's parameters say whether it is active, and what it is called.
+    has_nodes = "nodes" in prune(FILE_LAYOUT, parts)
+    return prune(FILE_LAYOUT, [*parts, "parameters"] if has_nodes else parts)
 
-    Switched-off nodes are left out. A node's ``component`` is the last name that it gives itself.
-    """
-    wanted = identify(files).where(F.col("kind").isin(sorted(kinds)))
-    named = wanted.withColumn("file_text", F.when(F.col("name").isNotNull(), F.col("file_text")))
+
+def _as_documents(parsed: DataFrame, parts: Collection[str]) -> DataFrame:
     schema = document_schema(parts)
-    columns = {name: name for name in schema.names}
-    if "nodes" in columns:
-        columns["nodes"] = _active_nodes(schema["nodes"].dataType.elementType)
-        parts = [*parts, "parameters"]
+    if "nodes" in schema.names:
+        parsed = parsed.withColumn("nodes", _active_nodes(schema["nodes"].dataType.elementType))
     reason = (
         F.when(F.col("kind") == OTHER, None)
         .when(F.col("name").isNull(), "misnamed")
         .otherwise(F.concat(F.lit("malformed: "), XML_ERROR))
     )
-    parsed = parse_xml(named, "file_text", prune(FILE_LAYOUT, parts))
-    return parsed.select(*columns.values(), reason.alias(REJECT_REASON))
+    return parsed.withColumn(REJECT_REASON, reason).drop(XML_ERROR)
 
 
-def drop_superseded(documents: DataFrame, *, numeric: bool = False) -> DataFrame:
-    """Keep the greatest version of each job and context group, as text unless ``numeric``.
+def parse_files(files: DataFrame, kinds: Collection[str], parts: Collection[str]) -> DataFrame:
+    """Parse the files of the given kinds; misnamed and malformed ones get a reject reason.
+
+    Switched-off nodes are left out. A node's ``component`` is the last name that it gives itself.
+    """
+    wanted = identify(files).where(F.col("kind").isin(sorted(kinds)))
+    text = F.when(F.col("name").isNotNull(), F.col("file_text"))
+    named = wanted.select(*IDENTITY, text.alias("file_text"))
+    return _as_documents(parse_xml(named, "file_text", _layout(parts)), parts)
+
+
+def parse_rivals(
+    files: DataFrame, parts: Collection[str], text_reader: Callable[[], Callable] | None
+) -> DataFrame:
+    """Like ``parse_files``, for identified files that are sorted by ``rivals`` and ``best_first``.
 
-    Like-named jobs compete across projects, context groups only within their workspace; the least
-    path wins a tie. Rejected files compete with nothing and are all kept.
+    Only the file that ``is_current`` among its rivals has its parts extracted.
     """
-    rivals = ["kind", "name", F.when(F.col("kind").startswith("context_"), F.col("nameproject"))]
+    named = files.withColumn("rivals", F.when(F.col("name").isNotNull(), F.col("rivals")))
+    return _as_documents(parse_first_well_formed(named, _layout(parts), text_reader), parts)
+
+
+def rival_key() -> list[Column]:
+    """Like-named jobs compete across projects, context groups only within their workspace."""
+    workspace = F.when(F.col("kind").startswith("context_"), F.col("nameproject"))
+    return [F.col("kind"), F.col("name"), workspace]
+
+
+def best_first(numeric: bool) -> list[Column]:
+    """The greatest version wins, as text unless ``numeric``; the least path wins a tie."""
+    by_number = [numeric_version(F.col("version")).desc()] if numeric else []
+    return [*by_number, F.desc("version"), F.asc("file_path")]
+
+
+def drop_superseded(documents: DataFrame, *, numeric: bool = False) -> DataFrame:
+    """Keep the best version of each job and context group. Rejected files are all kept."""
+    rivals = rival_key()
     if REJECT_REASON in documents.columns:
         rivals.append(F.when(F.col(REJECT_REASON).isNotNull(), F.col("file_path")))
-    by_number = [numeric_version(F.col("version")).desc()] if numeric else []
-    return first_per_key(documents, rivals, *by_number, F.desc("version"), "file_path")
+    return first_per_key(documents, rivals, *best_first(numeric))
 
 
 def current_documents(files: DataFrame, kind: str, parts: Collection[str]) -> DataFrame:

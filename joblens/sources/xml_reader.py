@@ -6,8 +6,9 @@ no schema for trees of unknown depth. So each Arrow batch goes through the stand
 C parser once, and everything after that is ordinary DataFrame work.
 """
 
+import hashlib
 import sys
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from xml.etree import ElementTree
@@ -23,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 XML_ERROR = "xml_error"
 
+_BATCH_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Elements:
@@ -88,11 +91,11 @@ def _record(element: ElementTree.Element, declared: Elements) -> dict:
     return record
 
 
-def _document(text: pa.StringScalar, top: Elements) -> dict:
+def _document(content: bytes | pa.Buffer | None, top: Elements) -> dict:
     # The bytes are UTF-8 whatever the text declares. With nothing to extract, no tree is built.
     parser = ElementTree.XMLParser(encoding="utf-8", target=None if top.parts else object())
     try:
-        parser.feed(text.as_buffer() or b"")
+        parser.feed(content or b"")
         root = parser.close()
     except ElementTree.ParseError as error:
         return {XML_ERROR: str(error)}
@@ -113,7 +116,7 @@ def parse_xml(rows: DataFrame, text_column: str, layout: Layout) -> DataFrame:
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            documents = [_document(text, top) for text in batch[text_column]]
+            documents = [_document(text.as_buffer(), top) for text in batch[text_column]]
             others = batch.drop_columns([text_column])
             yield pa.record_batch(
                 others.columns + pa.array(documents, arrow_type).flatten(),
@@ -121,3 +124,44 @@ def parse_xml(rows: DataFrame, text_column: str, layout: Layout) -> DataFrame:
             )
 
     return rows.mapInArrow(parse_batches, StructType(kept + parsed.fields))
+
+
+def parse_first_well_formed(
+    rows: DataFrame, layout: Layout, text_reader: Callable[[], Callable] | None = None
+) -> DataFrame:
+    """Like ``parse_xml``, but of adjacent rows with equal ``rivals`` only one is extracted.
+
+    That is the first well-formed one, which ``is_current``; the others are only checked. A text is
+    the row's ``file_text``, or what the function made by ``text_reader`` returns for the row. Each
+    gets its SHA-256 as ``digest``. A row that has one already is known to be well-formed, and is
+    read only if it would be current. Rows whose ``rivals`` are null are not read at all.
+    """
+    parsed = schema_of(layout, f"{XML_ERROR} digest").add("is_current", "boolean")
+    arrow_type = to_arrow_type(parsed)
+    kept = StructType([field for field in rows.schema if field.name not in ("file_text", "digest")])
+    top, nothing = Elements(".", parts=layout), Elements(".")
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, decided = text_reader and text_reader(), None
+        for batch in batches:
+            start, size, documents = 0, 0, []
+            for at, row in enumerate(batch.select([*kept.names, "digest"]).to_pylist()):
+                is_open = row["rivals"] not in (decided, None)
+                document = {"digest": row["digest"]}
+                if is_open or (row["rivals"] and not row["digest"]):
+                    text = (read(row) or "").encode() if read else batch["file_text"][at].as_buffer()
+                    document = _document(text, top if is_open else nothing)
+                    document["digest"] = hashlib.sha256(text or b"").hexdigest()
+                    size += len(text or b"")
+                document["is_current"] = is_open and XML_ERROR not in document
+                decided = row["rivals"] if document["is_current"] else decided
+                documents.append(document)
+                if size >= _BATCH_BYTES or at + 1 == len(batch):
+                    others = batch[start : at + 1].select(kept.names)
+                    yield pa.record_batch(
+                        others.columns + pa.array(documents, arrow_type).flatten(),
+                        names=kept.names + parsed.names,
+                    )
+                    start, size, documents = at + 1, 0, []
+
+    return rows.mapInArrow(parse_batches, StructType([*kept, *parsed]))

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from joblens.ingest.upkeep import registered_jobs
 from joblens.operators.constraints import REJECT_REASON, reject_null_keys
-from joblens.operators.merge import delete_matching, keep_matching, mark_matching
+from joblens.operators.merge import keep_matching, mark_matching
 from joblens.plans.steps import Step
-from joblens.sources.warehouse import Warehouse
-from joblens.streaming.tables import start
+from joblens.sources.warehouse import Partitions, Update, Warehouse
+from joblens.streaming.tables import reject_step, start
 from joblens.tables import JOB, Table
 
 _JOB_DAY = (*JOB, "run_day")
@@ -37,11 +37,10 @@ def follow_executions(
     An execution is logged several times, possibly weeks apart. So executions are kept one by one,
     and the days that a batch touches are counted anew.
     """
-    warehouse = Warehouse(warehouse.spark, warehouse.root, sole_writer=True)
+    warehouse = warehouse.as_sole_writer()
 
     def plan(batch: DataFrame, _run_id: str) -> list[list[Step]]:
         checked = reject_null_keys(batch, ["generatedprojectname", "jobname", "started_at"])
-        rejected = checked.where(F.col(REJECT_REASON).isNotNull())
         accepted = checked.where(F.col(REJECT_REASON).isNull()).select(
             F.col("generatedprojectname").alias("nameproject"),
             F.col("jobname").alias("namejob"),
@@ -51,19 +50,24 @@ def follow_executions(
             F.col("started_at").alias("last_start"),
         )
 
-        def merged_executions() -> DataFrame:
-            return (
-                warehouse.read(SEEN_EXECUTIONS.name, SEEN_EXECUTIONS.schema)
-                .unionByName(accepted)
+        def seen_of_these_jobs() -> tuple[DataFrame, Partitions]:
+            touched = warehouse.partitions_of(SEEN_EXECUTIONS.name, accepted)
+            seen = warehouse.read(SEEN_EXECUTIONS.name, SEEN_EXECUTIONS.schema, partitions=touched)
+            return seen, touched
+
+        def merged_executions() -> Update:
+            seen, touched = seen_of_these_jobs()
+            rows = (
+                seen.unionByName(accepted)
                 .groupBy(*SEEN_EXECUTIONS.key)
                 .agg(F.bool_or("failed").alias("failed"), F.max("last_start").alias("last_start"))
             )
+            return Update(rows, SEEN_EXECUTIONS.owner, touched)
 
-        def merged_days() -> DataFrame:
-            touched = accepted.select(*_JOB_DAY)
-            seen = warehouse.read(SEEN_EXECUTIONS.name, SEEN_EXECUTIONS.schema)
+        def merged_days() -> Update:
+            days, (seen, _) = accepted.select(*_JOB_DAY), seen_of_these_jobs()
             recounted = (
-                keep_matching(seen, touched)
+                keep_matching(seen, days)
                 .groupBy(*_JOB_DAY)
                 .agg(
                     F.count("*").alias("runs"),
@@ -71,15 +75,13 @@ def follow_executions(
                     F.max("last_start").alias("last_start"),
                 )
             )
-            stored = warehouse.read(DAILY_RUNS.name, DAILY_RUNS.schema)
-            return delete_matching(stored, touched).unionByName(
-                mark_matching(recounted, registered_jobs(registry), "is_registered")
-            )
+            rows = mark_matching(recounted, registered_jobs(registry), "is_registered")
+            return warehouse.replacing(DAILY_RUNS.name, DAILY_RUNS.owner, days, rows)
 
         return [
             [
                 Step("upsert", SEEN_EXECUTIONS.name, merged_executions),
-                Step("reject", REJECTED_EXECUTIONS, lambda: rejected, append=True),
+                reject_step(REJECTED_EXECUTIONS, lambda: checked),
             ],
             [Step("upsert", DAILY_RUNS.name, merged_days)],
         ]

@@ -1,20 +1,24 @@
 """Ingest job files as they arrive, holding only the current version of each job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from joblens.functions.flags import flag
 from joblens.ingest.shredding import active_nodes, component_rows, unnest
-from joblens.operators.merge import keep_matching
+from joblens.operators.merge import delete_matching, keep_matching
 from joblens.operators.partitioning import fill_cores
 from joblens.plans.steps import Step
 from joblens.sources import workspace
-from joblens.sources.warehouse import Warehouse
-from joblens.streaming.tables import start
+from joblens.sources.warehouse import Partitions, Update, Warehouse
+from joblens.streaming.tables import reject_step, start
 from joblens.tables import Table
 
-# Every usable file as parsed. The side output of this table is the quarantine.
+# The files of the latest batch as parsed.
+BATCH_FILES = "live_batch_files"
+# The side output of this table is the quarantine of all batches.
 ARRIVED_FILES = "live_arrived_files"
 HELD_FILES = Table(
     "live_job_files",
@@ -38,20 +42,22 @@ def follow_job_files(
     The first has the file held for each job name, its size, and how many usable ``files`` have
     arrived. The second has the parameters of those files; the rows of a displaced file are deleted.
     """
-    warehouse = Warehouse(warehouse.spark, warehouse.root, sole_writer=True)
+    warehouse, identity = warehouse.as_sole_writer(), workspace.document_schema(())
 
-    def plan(batch: DataFrame, run_id: str) -> list[list[Step]]:
+    def plan(batch: DataFrame, _run_id: str) -> list[list[Step]]:
         def parsed() -> DataFrame:
             spread = fill_cores(batch, "file_path")
             return workspace.parse_files(spread, [workspace.JOB_ITEM], _PARTS)
 
-        parse = Step("parse", ARRIVED_FILES, parsed, append=True)
-
         def arrived() -> DataFrame:
-            schema = workspace.document_schema(_PARTS)
-            return warehouse.read(ARRIVED_FILES, schema, label=parse.label(run_id))
+            return warehouse.read(BATCH_FILES, workspace.document_schema(_PARTS))
 
-        def held_files() -> DataFrame:
+        def stored(table: Table) -> tuple[DataFrame, Partitions]:
+            names = arrived().select(F.col("name").alias(table.owner))
+            touched = warehouse.partitions_of(table.name, names)
+            return warehouse.read(table.name, table.schema, partitions=touched), touched
+
+        def held_files() -> Update:
             n_parameters = F.aggregate(
                 "nodes", F.lit(0).cast("long"), lambda n, node: n + F.size(node["parameters"])
             )
@@ -65,17 +71,18 @@ def follow_job_files(
                 n_parameters.alias("parameters"),
             )
             held = F.struct("nameproject", "version", "file_path", "active_nodes", "parameters")
-            return (
-                warehouse.read(HELD_FILES.name, HELD_FILES.schema)
-                .unionByName(sizes)
+            earlier, touched = stored(HELD_FILES)
+            rows = (
+                earlier.unionByName(sizes)
                 .groupBy("namejob", "version")
                 .agg(F.min_by(held, "file_path").alias("held"), F.sum("files").alias("files"))
                 .groupBy("namejob")
                 .agg(F.max_by("held", "version").alias("held"), F.sum("files").alias("files"))
                 .select("namejob", "files", "held.*")
             )
+            return Update(rows, HELD_FILES.owner, touched)
 
-        def held_parameters() -> DataFrame:
+        def held_parameters() -> Update:
             incoming = component_rows(
                 unnest(active_nodes(arrived()), "node_parameters", "parameter"),
                 aud_field="parameter_field",
@@ -83,13 +90,20 @@ def follow_job_files(
                 aud_show=flag("parameter_show"),
                 aud_valueelementnode="parameter_value",
             ).select(*HELD_PARAMETERS.column_names)
-            stored = warehouse.read(HELD_PARAMETERS.name, HELD_PARAMETERS.schema)
-            held_paths = warehouse.read(HELD_FILES.name, HELD_FILES.schema).select("file_path")
-            return keep_matching(stored.unionByName(incoming), held_paths)
+            (earlier, touched), (held, _) = stored(HELD_PARAMETERS), stored(HELD_FILES)
+            names = arrived().select(F.col("name").alias("namejob"))
+            contested = keep_matching(earlier, names).unionByName(incoming)
+            rows = delete_matching(earlier, names).unionByName(
+                keep_matching(contested, held.select("file_path"))
+            )
+            return Update(rows, HELD_PARAMETERS.owner, touched)
 
         return [
-            [parse],
-            [Step("upsert", HELD_FILES.name, held_files)],
+            [Step("parse", BATCH_FILES, parsed)],
+            [
+                Step("upsert", HELD_FILES.name, held_files),
+                reject_step(ARRIVED_FILES, partial(warehouse.rejects, BATCH_FILES, identity)),
+            ],
             [Step("upsert", HELD_PARAMETERS.name, held_parameters)],
         ]
 

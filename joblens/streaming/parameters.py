@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from joblens.operators.constraints import REJECT_REASON, reject_null_keys
 from joblens.plans.steps import Step
-from joblens.sources.warehouse import Warehouse
-from joblens.streaming.tables import start
+from joblens.sources.warehouse import Update, Warehouse
+from joblens.streaming.tables import reject_step, start
 from joblens.tables import PARAMETERS, Table
 
 LIVE_PARAMETERS = Table(
@@ -26,31 +26,31 @@ def follow_parameters(
 
     It holds each key's newest row, when the key was ``first_seen`` and how many ``rows_seen``.
     """
-    warehouse = Warehouse(warehouse.spark, warehouse.root, sole_writer=True)
+    warehouse = warehouse.as_sole_writer()
     table = LIVE_PARAMETERS
     values = [name for name in PARAMETERS.column_names if name not in table.key]
 
     def plan(batch: DataFrame, _run_id: str) -> list[list[Step]]:
         checked = reject_null_keys(batch, table.key)
-        rejected = checked.where(F.col(REJECT_REASON).isNotNull())
-        merged = (
-            checked.where(F.col(REJECT_REASON).isNull())
-            .withColumns({"first_seen": F.col("exec_date"), "rows_seen": F.lit(1)})
-            .select(*table.column_names)
-            .unionByName(warehouse.read(table.name, table.schema))
-            .groupBy(*table.key)
-            .agg(
-                F.max_by(F.struct(*values), F.struct("exec_date", "row_id")).alias("newest"),
-                F.min("first_seen").alias("first_seen"),
-                F.sum("rows_seen").alias("rows_seen"),
+        accepted = checked.where(F.col(REJECT_REASON).isNull())
+
+        def merged() -> Update:
+            touched = warehouse.partitions_of(table.name, accepted)
+            rows = (
+                accepted.withColumns({"first_seen": F.col("exec_date"), "rows_seen": F.lit(1)})
+                .select(*table.column_names)
+                .unionByName(warehouse.read(table.name, table.schema, partitions=touched))
+                .groupBy(*table.key)
+                .agg(
+                    F.max_by(F.struct(*values), F.struct("exec_date", "row_id")).alias("newest"),
+                    F.min("first_seen").alias("first_seen"),
+                    F.sum("rows_seen").alias("rows_seen"),
+                )
+                .select(*table.key, "newest.*", "first_seen", "rows_seen")
             )
-            .select(*table.key, "newest.*", "first_seen", "rows_seen")
-        )
-        return [
-            [
-                Step("upsert", table.name, lambda: merged),
-                Step("reject", REJECTED_PARAMETERS, lambda: rejected, append=True),
-            ]
-        ]
+            return Update(rows, table.owner, touched)
+
+        upsert = Step("upsert", table.name, merged)
+        return [[upsert, reject_step(REJECTED_PARAMETERS, lambda: checked)]]
 
     return start(parameters, warehouse, table.name, plan, interval)

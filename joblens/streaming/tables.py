@@ -1,14 +1,17 @@
 """The loop that feeds the tables which a stream keeps current.
 
 No row is ever too late for these streams, so a watermark could never release Spark's own state.
-The state is a warehouse table instead, into which every batch is merged.
+The state is a warehouse table instead. A batch is merged into the partitions of its own jobs, and
+what the batches before it have replaced is freed.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from joblens.operators.constraints import REJECT_REASON
 from joblens.plans.steps import Step, run_steps
 from joblens.sources.warehouse import Warehouse
 
@@ -16,19 +19,33 @@ from joblens.sources.warehouse import Warehouse
 BatchPlan = Callable[[DataFrame, str], list[list[Step]]]
 
 
+def reject_step(table: str, rows: Callable[[], DataFrame]) -> Step:
+    """Add those of the ``rows`` that have a reject reason, if any, to the side output of a table."""
+
+    def rejected() -> DataFrame | None:
+        found = rows().where(F.col(REJECT_REASON).isNotNull())
+        return None if found.isEmpty() else found
+
+    return Step("reject", table, rejected, append=True)
+
+
 def start(
     stream: DataFrame, warehouse: Warehouse, name: str, plan: BatchPlan, interval: str | None
 ) -> StreamingQuery:
     """Apply ``plan`` to every batch: each ``interval``, or else to what has arrived, then stop.
 
     Writes are labelled with the query's id, which its checkpoint keeps, and the batch's number. So
-    a batch that is replayed after a stop skips the writes that it had finished.
+    a batch that is replayed after a stop skips the writes that it had finished. A reader of the
+    tables has one whole batch's time to finish before its files can be freed.
     """
 
     def apply(batch: DataFrame, batch_number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         run_id = f"{query_id}.{batch_number}"
-        run_steps(warehouse, *plan(batch, run_id), run_id=run_id)
+        phases = plan(batch, run_id)
+        run_steps(warehouse, *phases, run_id=run_id)
+        for step in (step for phase in phases for step in phase if not step.append):
+            warehouse.free(step.table, open_runs=[run_id])
 
     writer = stream.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")

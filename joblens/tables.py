@@ -2,7 +2,8 @@
 
 A *component* (``aud_componentvalue``, such as ``tMap_1``) is one node of a job's canvas, and
 ``aud_componentname`` is its type (``tMap``). ``exec_date`` is the date of the audit run that wrote
-a row. ``row_id`` is unique within a table and grows in storage order.
+a row. ``row_id`` is unique within a table and grows in storage order. A table without a key keeps
+the ``run_name`` of each row, so that a run which is done again replaces its own rows.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,9 @@ PLAIN_MAPPER = "tMap"
 XML_MAPPER = "tXMLMap"
 JOB_CALLER = "tRunJob"
 
+# Columns that serve the upkeep of a table, and say nothing about a job.
+BOOKKEEPING = ("row_id", "run_name")
+
 _TYPES = {
     "": T.StringType(),
     "date": T.DateType(),
@@ -43,6 +47,14 @@ class Table:
     def column_names(self) -> list[str]:
         return self.schema.names
 
+    @property
+    def owner(self) -> str:
+        """The column that names a row's job or context group, by which the table is partitioned.
+
+        The project is left out, since like-named jobs replace each other and go stale together.
+        """
+        return "namejob" if "namejob" in self.column_names else "namecontextgroup"
+
 
 # Supplied by other systems and only read here.
 
@@ -152,7 +164,7 @@ XML_MAPPER_OUTPUTS = Table(
 XML_MAPPER_VARIABLES = Table(
     "aud_vartable_xml",
     f"""{_COMPONENT_ROW} aud_var aud_sizestate aud_namevar aud_type aud_expressionvar
-    exec_date:time""",
+    exec_date:time run_name""",
 )
 
 # The supplied mapper tables mix both mapper types; ingest keeps XML mappers in twin tables.

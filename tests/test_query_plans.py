@@ -62,6 +62,16 @@ def test_lineage_of_ordinary_mappers_shuffles_each_table_once(mappers):
     assert "aud_expressionfilter" not in read_schemas(links)
 
 
+@pytest.mark.parametrize(
+    ("mapper_type", "module"), [(tables.PLAIN_MAPPER, plain), (tables.XML_MAPPER, trees)]
+)
+def test_colocated_mappers_give_every_lineage_table_without_a_shuffle(store, mapper_type, module):
+    (ordinary,) = stored_mappers(store, mapper_type).colocated()
+    for table in (*module.COUNTED_TABLES.values(), module.INPUT_COUNTS):
+        assert "Exchange" not in plan_of(table.derive(ordinary)), table.name
+    assert not store.spark.catalog.listTables()
+
+
 def test_a_load_reads_only_its_own_part_of_the_parsed_files(store):
     ingest = Ingest(store, store.files, loads.ALL_LOADS)
     ingest.run([ingest.parse_step])

@@ -99,6 +99,37 @@ def test_a_changed_export_is_loaded_under_the_same_date_and_dead_links_go(spark,
         assert tuples(links, "input_column") == ([(column,)] if column else [])
 
 
+def test_an_export_that_returns_to_an_earlier_state_is_loaded_again(spark, tmp_path, target):
+    def exported(expression):
+        entry = xml("mapperTableEntries", name="v", expression=expression)
+        variables = node("tXMLMap_1", xml("nodeData", xml("varTables", entry, name="Var")))
+        files = [job_file("P.a_1", mapper("tMap_1", expression), variables)]
+        return write_tables(tmp_path / expression, workspace_files=files, audit_jobs=registry("a"))
+
+    states = {expression: exported(expression) for expression in "AB"}
+    for load, column in (
+        (loads.load_mapper_outputs, "aud_expressionoutput"),
+        (loads.load_xml_mapper_variables, "aud_expressionvar"),
+    ):
+        for state in "ABAA":
+            assert tuples(load(spark, states[state], target), column) == [(state,)]
+    assert len(AuditStore(spark, states["A"], target).warehouse.ledger.runs()) == 6
+
+
+def test_a_corrected_load_replaces_the_rows_of_its_run_and_no_others(spark, tmp_path, target):
+    def load(name, run_name):
+        entry = xml("mapperTableEntries", name="v")
+        variables = node("tXMLMap_1", xml("nodeData", xml("varTables", entry, name="Var")))
+        files = [job_file(f"P.{name}_1", variables), file_row("P/conf/scheduler_1.csv", f"host\n{name}")]
+        data_dir = write_tables(tmp_path / name, workspace_files=files, audit_jobs=registry(*"abc"))
+        jobs = loads.load_xml_mapper_variables(spark, data_dir, target, run_name=run_name)
+        hosts = transfers.import_settings(spark, data_dir, target, run_name=run_name)
+        assert tuples(jobs, "namejob") == tuples(hosts, "host")
+        return "".join(host for (host,) in tuples(hosts, "host"))
+
+    assert [load("a", "monday"), load("b", "tuesday"), load("c", "monday")] == ["a", "ab", "bc"]
+
+
 def test_a_first_audit_keeps_the_stored_xml_mappers(spark, tmp_path, target):
     owner = {"aud_componentname": "tXMLMap", "aud_componentvalue": "tXMLMap_1"}
     stored = [owner | {"aud_namerowinput": "row1", "aud_namecolumninput": "id"}]

@@ -51,12 +51,12 @@ def test_an_unfinished_version_is_never_read_and_is_listed_as_obsolete(spark, wa
 def test_a_sole_writer_lists_the_versions_of_a_table_once(spark, warehouse):
     warehouse.write("t", spark.range(1))
     writer = Warehouse(spark, warehouse.root, sole_writer=True)
-    writer._files = Mock(wraps=writer._files, spec=["globStatus", "exists"])
+    writer._files = Mock(wraps=writer._files)
     for batch in range(3):
         grown = Step("grow", "t", lambda: writer.read("t").union(spark.range(1)))
         for _ in range(2):
             run_steps(writer, [grown], run_id=f"batch{batch}")
-    assert writer._files.globStatus.call_count == 1
+    assert writer._files.names.call_count == 1
     assert ids(warehouse.read("t")) == [0, 0, 0, 0]
 
 

@@ -14,7 +14,7 @@ def mapper_job(expression: str) -> dict:
     return job_file("P.job_0.1", node("tMap_1", xml("nodeData", *tables)))
 
 
-def test_an_audit_reports_changed_links_and_a_rerun_agrees(spark, tmp_path):
+def test_an_audit_reports_changed_links_also_of_a_rollback_and_a_rerun_agrees(spark, tmp_path):
     output = {"aud_outputname": "out", "aud_namecolumnoutput": "x"}
     data_dir = write_tables(
         tmp_path / "tables",
@@ -25,10 +25,15 @@ def test_an_audit_reports_changed_links_and_a_rerun_agrees(spark, tmp_path):
         ],
         aud_outputtable=[MAPPER | output | {"aud_expressionoutput": "row1.a + row1.b"}],
     )
-    for _ in range(2):
-        assert tuples(lineage_runs.audit_cycle(spark, data_dir, str(tmp_path / "audit"))) == [
+    edited = write_tables(
+        tmp_path / "edited", audit_jobs=REGISTERED, workspace_files=[mapper_job("row1.a")]
+    )
+    # The same export twice, an edit, and its rollback.
+    runs = [(data_dir, (1, 1, 1))] * 2 + [(edited, (0, 1, 2)), (data_dir, (0, 2, 1))]
+    for export, changes in runs:
+        assert tuples(lineage_runs.audit_cycle(spark, export, str(tmp_path / "audit"))) == [
             ("aud_agg_tmapinput", "P", "job", 1, 0, 0),
-            ("aud_agg_tmapinputinoutput", "P", "job", 1, 1, 1),
+            ("aud_agg_tmapinputinoutput", "P", "job", *changes),
         ]
 
 
