@@ -1,8 +1,9 @@
 """Secrets in text: known patterns, and any other token that statistics cannot tell from random.
 
 A key is drawn uniformly from the alphabet of its encoding; words, names and paths are not. Every
-long token is put through four tests of that hypothesis, and what passes them is reported. All of
-it is column expressions, and a secret's value never leaves the task that reads it.
+long token, and every long run of a narrower alphabet within one, is put through four tests of that
+hypothesis, and what passes them is reported. All of it is column expressions, and a secret's value
+never leaves the task that reads it.
 """
 
 import math
@@ -24,6 +25,13 @@ PATTERNS = {
     "random": r"[A-Za-z0-9+/_-]{16,}",
 }
 MIN_ASSIGNED_CHARS = 6
+# The runs inside a token that are candidates too, so that a path or a prefix does not hide a key.
+_INNER_RUNS = {
+    "base64_run": r"[A-Za-z0-9+/]{16,}",
+    "base64url_run": r"[A-Za-z0-9_-]{16,}",
+    "base62_run": r"[A-Za-z0-9]{16,}",
+    "upper_hex_run": r"[0-9A-F]{20,}",
+}
 
 # Alphabets from narrow to wide. A token is taken to be in the first one that has all its symbols.
 ENCODINGS = {
@@ -44,30 +52,38 @@ _LEVELS = 1000
 
 
 def _matches(documents: DataFrame) -> DataFrame:
-    """The leftmost, non-overlapping matches of each kind, each with the ``gap`` since the last."""
-    found = documents.select(
-        "document",
-        "text",
-        *(
-            F.regexp_extract_all("text", F.lit(pattern), 0).alias(kind)
-            for kind, pattern in PATTERNS.items()
-        ),
-    )
-
-    def with_gaps(kind: str) -> Column:
-        gaps = F.slice(F.split("text", PATTERNS[kind]), 1, F.size(kind))
+    """The leftmost, non-overlapping matches of each ``pattern``, with the ``gap`` before each."""
+    patterns = PATTERNS | _INNER_RUNS
+
+    def matches_of(name: str) -> Column:
+        return F.regexp_extract_all("text", F.lit(patterns[name]), 0)
+
+    def inner_runs(name: str) -> Column:
+        # The text is searched again only if such a run is a proper part of one of its tokens.
+        run = patterns[name]
+        has_part = F.exists("random", lambda token: token.rlike(run) & ~token.rlike(f"^{run}$"))
+        return F.when(has_part, matches_of(name)).otherwise(F.array())
+
+    def with_gaps(name: str) -> Column:
+        gaps = F.slice(F.split("text", patterns[name]), 1, F.size(name))
         paired = F.zip_with(
-            kind,
+            name,
             gaps,
             lambda value, gap: F.struct(
-                F.lit(kind).alias("kind"), value.alias("value"), F.length(gap).alias("gap")
+                F.lit(name).alias("pattern"),
+                F.lit(name if name in PATTERNS else "random").alias("kind"),
+                value.alias("value"),
+                F.length(gap).alias("gap"),
             ),
         )
-        return F.when(F.size(kind) > 0, paired).otherwise(F.array())
+        return F.when(F.size(name) > 0, paired).otherwise(F.array())
 
-    every_kind = F.concat(*map(with_gaps, PATTERNS))
-    return found.select("document", F.posexplode(every_kind).alias("ordinal", "match")).select(
-        "document", "ordinal", "match.*"
+    every_match = F.concat(*map(with_gaps, patterns))
+    return (
+        documents.select("document", "text", *(matches_of(name).alias(name) for name in PATTERNS))
+        .withColumns({name: inner_runs(name) for name in _INNER_RUNS})
+        .select("document", F.posexplode(every_match).alias("ordinal", "match"))
+        .select("document", "ordinal", "match.*")
     )
 
 
@@ -175,6 +191,14 @@ def _undismissed(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
     )
 
 
+def _outermost(spans: DataFrame) -> DataFrame:
+    """The spans that lie within no other of their document."""
+    wider_first = Window.partitionBy("document").orderBy("start", F.desc("end"))
+    reach = F.max("end").over(wider_first.rowsBetween(Window.unboundedPreceding, -1))
+    covered = spans.withColumn("reach", F.coalesce(reach, F.lit(0)))
+    return covered.where(F.col("end") > F.col("reach")).drop("reach")
+
+
 def find_secrets(
     documents: DataFrame, false_discovery_rate: float = 0.01, min_bits: int = 80
 ) -> DataFrame:
@@ -183,12 +207,14 @@ def find_secrets(
     Matches of the ``assign``, ``access`` and ``hex`` patterns are always reported, an assignment
     from its keyword on and only with a value of ``MIN_ASSIGNED_CHARS``. A ``random`` token is
     reported if it could hold ``min_bits`` and the tests do not dismiss it. Of the tokens that they
-    dismiss, at most ``false_discovery_rate`` are expected to be random after all.
+    dismiss, at most ``false_discovery_rate`` are expected to be random after all. A run inside a
+    token is judged alike, and reported unless a reported token or run contains it.
 
     Returns one row per input row: ``doc_id`` and ``spans``, an array of ``start``, ``end`` (in code
     points from zero, the end excluded), ``kind``, and for random tokens ``encoding`` and
     ``p_value``. It is ordered by start, then by kind, and spans of different kinds may overlap.
-    A null or empty text has no spans. Repeated rows get the same spans, a null ``doc_id`` is no
+    A null or empty text has no spans, and a long one is searched to its end.
+    Repeated rows get the same spans, a null ``doc_id`` is no
     obstacle, other columns are ignored, and an empty table gives an empty result.
     """
     texts = documents.select(
@@ -200,7 +226,7 @@ def find_secrets(
         .when(F.col("kind") == "random", F.col("p_value").isNotNull())
         .otherwise(True)
     )
-    earlier_matches = Window.partitionBy("document", "kind").orderBy("ordinal")
+    earlier_matches = Window.partitionBy("document", "pattern").orderBy("ordinal")
     candidates = snapshot(
         _test_randomness(_matches(texts), min_bits)
         .withColumns({"length": F.length("value"), "is_valid": is_valid})
@@ -211,11 +237,12 @@ def find_secrets(
         .where(F.col("is_valid"))
         .withColumn("start", F.col("end") - F.col("length"))
         .select("document", "kind", "start", "end", "encoding", "p_value")
+        .distinct()
     ).rows
 
     is_token = F.col("kind") == "random"
     findings = candidates.where(~is_token).unionByName(
-        _undismissed(candidates.where(is_token), false_discovery_rate)
+        _outermost(_undismissed(candidates.where(is_token), false_discovery_rate))
     )
     kind_order = F.array_position(F.lit(list(PATTERNS)), F.col("kind"))
     span = F.struct("start", "end", "kind", "encoding", "p_value").alias("span")
