@@ -15,7 +15,8 @@ decide which pairs are counted, and none of them can change a component:
 3. Two nodes can link only if they share one of their rarest shingles (prefix filter), and enough
    commoner ones follow it in both (position filter).
 4. Two nodes differ in at least as many shingles as their parity signatures differ in bits (the
-   bitmap filter of Sandes, Teodoro and Melo, 2020).
+   bitmap filter of Sandes, Teodoro and Melo, 2020). Large sets saturate a signature of fixed
+   width, so each of their pairs is compared once more, by signatures that grow with the sets.
 5. Where only groups are wanted, a pair is skipped when other links already connect it. So a large
    group of near copies costs about one comparison per member.
 """
@@ -36,6 +37,8 @@ from joblens.operators.snapshots import snapshot
 FRAGMENTS = 16
 # Nodes that share a shingle are compared in bands of about this many, each in a task of its own.
 BAND_NODES = 1000
+# A signature has a 64-bit word for at most this many shingles, or else it is compared again wider.
+SHINGLES_PER_WORD = 32
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FRAGMENT_STARTS = np.arange(FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS)
@@ -166,10 +169,14 @@ def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _own_bit() -> Column:
+    position = F.col("shingle").bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
 def _signatures(segments: DataFrame) -> DataFrame:
     """Per ``node``, a word for each fragment, in which every shingle has flipped one bit."""
-    position = F.col("shingle").bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    bit = _own_bit()
     words = (F.bit_xor(F.when(F.col("fragment") == n, bit).otherwise(0)) for n in range(FRAGMENTS))
     return (
         segments.select("node", "fragment", F.explode("shingles").alias("shingle"))
@@ -178,6 +185,42 @@ def _signatures(segments: DataFrame) -> DataFrame:
     )
 
 
+def _by_wide_signatures(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """The pairs that signatures of as many ``words`` as they ask for do not rule out."""
+    is_wide = F.col("words") > FRAGMENTS
+    saved = snapshot(pairs, total_of=is_wide.cast("int"))
+    if not saved.total:
+        return saved.rows.select("source", "target")
+    wide = saved.rows.where(is_wide)
+    wanted = wide.select(F.explode(F.array("source", "target")).alias("node"), "words").distinct()
+    flips = (
+        wanted.join(segments, "node")
+        .select("node", "words", F.explode("shingles").alias("shingle"))
+        .select("node", "words", F.pmod(F.shiftright("shingle", 6), "words"), _own_bit())
+    )
+    every_word = F.explode(F.sequence(F.lit(0), F.col("words") - 1))
+    blank = wanted.select("*", every_word.alias("word"), F.lit(0).alias("bits"))
+    signatures = snapshot(
+        blank.union(flips)
+        .groupBy("node", "words", "word")
+        .agg(F.bit_xor("bits").alias("bits"))
+        .groupBy("node", "words")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("signature"))
+    ).rows
+    for end in ("source", "target"):
+        wide = wide.join(signatures.toDF(end, "words", f"{end}_signature"), [end, "words"])
+    per_word = F.zip_with(
+        "source_signature", "target_signature", lambda a, b: F.bit_count(a.bitwiseXOR(b))
+    )
+    differing_bits = F.aggregate(per_word, F.lit(0), lambda total, bits: total + bits)
+    most_shared = F.shiftright(F.col("sizes") - differing_bits, 1)
+    return (
+        wide.where(_reaches(most_shared, F.col("sizes"), F.lit(0), percent))
+        .select("source", "target")
+        .union(saved.rows.where(~is_wide).select("source", "target"))
+    )
+
+
 def _unconnected_pairs(
     members: DataFrame, segments: DataFrame, labels: DataFrame, percent: int
 ) -> DataFrame:
@@ -217,16 +260,21 @@ def _unconnected_pairs(
     )
     by_signature = F.shiftright(F.col("size") + F.col("stray.size") - differing_bits, 1)
     most_shared = F.least("rest", "stray.rest", by_signature)
-    return (
+    # A power of two, so that a node needs only one or two widths for all its partners.
+    doublings = F.ceil(F.log2(F.greatest("size", "stray.size") / SHINGLES_PER_WORD))
+    pairs = (
         partners.join(strays, ["shingle", "band"])
         .where((F.col("label") == F.col("largest")) | (F.col("stray.label") < F.col("label")))
         .where(_reaches(most_shared, F.col("size"), F.col("stray.size"), percent))
         .select(
             F.least("stray.node", "node").alias("source"),
             F.greatest("stray.node", "node").alias("target"),
+            (F.col("size") + F.col("stray.size")).alias("sizes"),
+            F.pow(2, doublings).cast("long").alias("words"),
         )
         .distinct()
     )
+    return _by_wide_signatures(pairs, segments, percent)
 
 
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:

@@ -106,3 +106,25 @@ def test_one_document_of_each_group_stays_with_its_columns(corpus):
 def test_threshold_is_checked(corpus):
     with pytest.raises(ValueError, match="percent"):
         near_duplicates.find_near_duplicates(corpus([]), percent=0)
+
+
+def test_long_texts_of_stock_passages_send_few_pairs_to_the_overlap_join(corpus, monkeypatch):
+    chance, stock = random.Random(2), [prose(seed, 400) for seed in range(40)]
+    texts = [[word for part in chance.sample(stock, 10) for word in part] for _ in range(120)]
+    texts += [words[:3500] + prose(n, 100) for n, words in enumerate(texts[:5], 100)]
+    sets, counted, links = [shingles(" ".join(words)) for words in texts], [], near_duplicates._links
+
+    def counting_links(pairs, *arguments):
+        counted.append(pairs.count())
+        return links(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_links)
+    documents = corpus([(n, " ".join(words), "web") for n, words in enumerate(texts)])
+    found, _ = near_duplicates.jaccard_join(documents)
+    expected = {(a, b) for a, b in combinations(range(125), 2) if are_linked(sets[a], sets[b])}
+    assert {(row.left_id, row.right_id) for row in found.collect()} == expected
+    assert 5 <= len(expected) <= counted[0] <= len(expected) + 10
+
+
+def test_empty_table(corpus):
+    assert near_duplicates.find_near_duplicates(corpus([])).collect() == []
