@@ -68,7 +68,7 @@ def drop_boilerplate_lines(
     A line must also be on ``min_pages`` pages, or every line of a small site would qualify. Lines
     end at line feeds and are compared without the white space around them. A line counts once per
     page, blank lines always stay, and a ratio of exactly ``max_ratio`` stays too. With
-    ``copies_count_once``, identical texts of a host are one page, so that the lines of a much-copied
+    ``copies_count_once``, identical texts of a host are one page, so that the lines of a copied
     article do not pass for boilerplate. Long texts count whole, in time linear in their lines.
 
     Returns every input row with the shortened ``text`` and, unless ``count_column`` is None, the

@@ -29,7 +29,7 @@ def find_exact_duplicates(
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
     A null text equals the empty one, and long texts are compared to their last byte. A null
     ``doc_id`` ranks below all others. Repeated rows each count, and exactly one row per group is
-    ``kept`` even where ids tie. Other columns are ignored, and an empty table gives an empty result.
+    ``kept`` even where ids tie. Other columns are ignored, and an empty table stays empty.
     """
     contents = documents.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("content")

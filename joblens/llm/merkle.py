@@ -313,7 +313,8 @@ def add_proofs(manifest: Manifest, leaves: DataFrame) -> DataFrame:
     shape = Postorder(manifest.fanout, max(manifest.max_leaves, manifest.n_trees))
     top_height = Postorder(manifest.fanout, manifest.n_trees).max_height
     source_height = Postorder(manifest.fanout, manifest.max_leaves).max_height
-    depth = shape.height - F.col("level") + F.when(F.col("tree") != TOP_TREE, top_height).otherwise(0)
+    above_tree = F.when(F.col("tree") != TOP_TREE, top_height).otherwise(0)
+    depth = above_tree + shape.height - F.col("level")
     runs = snapshot(_runs_on_paths(manifest, leaves.where(F.col("tree").isNotNull()), shape)).rows
 
     proven = [runs.where(depth == 0).withColumn("proof", F.array().cast(_PROOF))]
@@ -321,7 +322,8 @@ def add_proofs(manifest: Manifest, leaves: DataFrame) -> DataFrame:
         extended = _extend_proofs(runs.where(depth == own_depth), proven[-1], manifest, shape)
         proven.append(snapshot(extended).rows)
     lowest = union_all(*proven).where(F.col("level") == 1)
-    return _extend_proofs(leaves.withColumn("level", F.lit(0)), lowest, manifest, shape).drop("level")
+    nodes = leaves.withColumn("level", F.lit(0))
+    return _extend_proofs(nodes, lowest, manifest, shape).drop("level")
 
 
 def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
@@ -373,7 +375,7 @@ def verify_documents(manifest: Manifest, documents: DataFrame) -> DataFrame:
 
 
 def verification_report(original: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Which ``delivered`` documents are still the ``original`` ones, with a digest of each proof."""
+    """Which ``delivered`` documents are still the ``original`` ones, with each proof's digest."""
     siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
     return verify_documents(build_manifest(original), delivered).select(
         "doc_id",

@@ -127,7 +127,7 @@ def runs_in(words: list[bytes], min_length: int = 24, min_exponent: int = 3) ->
             position = parents[position]
         return position
 
-    for one, other, shared in zip(edges.tolist(), previous[edges].tolist(), lengths[edges].tolist()):
+    for one, other, shared in np.column_stack([edges, previous[edges], lengths[edges]]).tolist():
         one, other = find(one), find(other)
         larger = classes.pop(one, None) or _Positions(one)
         smaller = classes.pop(other, None) or _Positions(other)
@@ -161,8 +161,9 @@ def _search_batches(
             words = (content.as_py() or b"").split()
             runs = runs_in(words, min_length, min_exponent)
             kept = _collapse(words, runs)
-            found.append((doc_id.as_py(), len(words), runs, len(words) - len(kept), b" ".join(kept)))
-            size += len(found[-1][-1])
+            collapsed = b" ".join(kept)
+            found.append((doc_id.as_py(), len(words), runs, len(words) - len(kept), collapsed))
+            size += len(collapsed)
             if size >= _BATCH_BYTES or row == len(batch):
                 yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_FOUND)))
                 found, size = [], 0
@@ -171,7 +172,7 @@ def _search_batches(
 def find_periodic_runs(
     documents: DataFrame, min_length: int = 24, min_exponent: int = 3
 ) -> DataFrame:
-    """Find every run of at least ``min_length`` words and ``min_exponent`` periods, and collapse it.
+    """Find and collapse every run of at least ``min_length`` words and ``min_exponent`` periods.
 
     Words are separated by ASCII white space, compared exactly and numbered from 0. A run's period
     is its smallest. Runs may overlap or lie inside one another, and each is reported once. Texts
@@ -203,9 +204,10 @@ def steepest_run(runs: str = "runs") -> Column:
 
 
 def periodic_run_report(documents: DataFrame) -> DataFrame:
-    """For every document, its steepest run and digests of all its runs and of its collapsed text."""
+    """For every document, its steepest run and digests of its runs and its collapsed text."""
     listed = F.transform(
-        "runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+        "runs",
+        lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]),
     )
     exponent = F.call_function("div", 1000 * F.col("steepest.length"), F.col("steepest.period"))
     return (

@@ -3,6 +3,8 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from joblens.llm import boilerplate
 from tests.llm.conftest import ODD_ROWS, prose, run_on_documents
 from tests.support import assert_same_rows, read_rows
@@ -95,3 +97,56 @@ def test_overused_lines_go_and_depleted_documents_with_them(corpus):
     kept = boilerplate.apply_quality_rules(documents)
     assert kept.columns == documents.columns
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(expected)
+
+
+def pages_of_shared_lines():
+    """Hosts of several sizes, whose pages draw on common lines with falling frequency."""
+    chance, rows = random.Random(8), []
+    for doc_id in range(400):
+        common = (f"Part {int(chance.paretovariate(0.6))} of " + "the menu " * 3 for _ in range(4))
+        lines = [*common, f" {body(int(chance.paretovariate(0.4)), 9)}\t", "", body(doc_id + 999, 14)]
+        text = "\n".join(chance.sample(lines, chance.randint(1, 7)))
+        rows.append((doc_id, text, chance.choice(["a", "a", "a", "b", "b", None])))
+    return rows
+
+
+@pytest.mark.parametrize("copies_count_once", [False, True])
+def test_line_removal_equals_plain_counting(corpus, copies_count_once):
+    rows = pages_of_shared_lines()
+    pages = [row[1:] for row in rows]
+    pages = set(pages) if copies_count_once else pages
+    sizes = Counter(host for _, host in pages)
+    counts = Counter(
+        (host, line) for text, host in pages for line in set(map(str.strip, text.split("\n"))) if line
+    )
+    common = {key for key, count in counts.items() if count >= 5 and count / sizes[key[0]] > 0.04}
+    expected = {
+        doc_id: "\n".join(line for line in text.split("\n") if (host, line.strip()) not in common)
+        for doc_id, text, host in rows
+    }
+    cleaned = boilerplate.drop_boilerplate_lines(
+        corpus(rows), max_ratio=0.04, copies_count_once=copies_count_once
+    )
+    assert {row.doc_id: row.text for row in cleaned.collect()} == expected
+    assert 0 < len(common) < sum(count >= 5 for count in counts.values())
+
+
+def test_quality_rules_equal_plain_counting(corpus):
+    def normalised(line):
+        return re.sub("[0-9]+", "0", " ".join(line.lower().split()))
+
+    rows, expected = pages_of_shared_lines(), {}
+    pages = {row[1:] for row in rows}
+    sizes = Counter(host for _, host in pages)
+    counts = Counter(
+        (host, line) for text, host in pages for line in set(map(normalised, text.split("\n"))) if line
+    )
+    overused = {key for key, count in counts.items() if count > max(10, 0.03 * sizes[key[0]])}
+    for doc_id, text, host in rows:
+        n_words, _, _, _, repeated, *_ = measures(text)
+        left = "\n".join(s for s in text.split("\n") if (host, normalised(s)) not in overused)
+        if 100 * repeated <= 20 * n_words and len(left.split()) >= max(10, 0.3 * n_words):
+            expected[doc_id] = left
+    kept = boilerplate.apply_quality_rules(corpus(rows)).collect()
+    assert {row.doc_id: row.text for row in kept} == expected
+    assert 20 < len(expected) < 380

@@ -73,3 +73,29 @@ def test_no_examples_give_an_undecided_model(spark, corpus):
     weights = classifier.train_classifier(corpus([]), labels)
     assert classifier.score_documents(corpus([]), weights).collect() == []
     assert classifier.score_documents(corpus([(1, "a", "b")]), weights).first().score == 0.5
+
+
+def test_scores_equal_a_passage_by_passage_calculation(corpus):
+    bags = [classifier.passage_features(passages(n, n or None).encode()) for n in range(3)]
+    weights = classifier.fit(bags, np.array([1.0, 0.0, 0.0]), Training(steps=20))
+
+    def plain_score(text):
+        pooled, total = 0, 0
+        for passage in classifier.passage_features((text or "").encode()):
+            state = np.tanh((passage - weights["mean"]) @ weights["encoder"] + weights["encoder_bias"])
+            gate = 1 / (1 + np.exp(-state @ weights["gate"]))
+            attention = np.exp((np.tanh(state @ weights["content"]) * gate) @ weights["attention"])
+            pooled, total = pooled + attention * state, total + attention
+        return 1 / (1 + np.exp(-(pooled / total @ weights["output"] + weights["output_bias"][0])))
+
+    rows = [(n, passages(n, n % 6), "web") for n in range(10)] + ODD_ROWS[:5]
+    scores = {row.doc_id: row.score for row in classifier.score_documents(corpus(rows), weights).collect()}
+    assert scores == pytest.approx({doc_id: plain_score(text) for doc_id, text, _ in rows}, rel=1e-4)
+
+
+@pytest.mark.parametrize(("bound", "expected"), [({"max_documents": 7}, 7), ({"max_bytes": 55}, 5)])
+def test_the_sample_stays_within_its_bounds(spark, corpus, monkeypatch, bound, expected):
+    monkeypatch.setattr(classifier, "fit", lambda bags, labels, training: len(bags))
+    documents = corpus([(n, "ten bytes.", "web") for n in range(30)])
+    labels = spark.range(30).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
+    assert classifier.train_classifier(documents, labels, Training(**bound)) == expected

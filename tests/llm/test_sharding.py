@@ -48,3 +48,12 @@ def test_bucket_of_exactly_the_limit_stays_whole(corpus):
 def test_empty_table(spark, corpus, tmp_path):
     corpus([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert sharding.shard_documents(spark, str(tmp_path)).collect() == []
+
+
+def test_report_lists_every_document_with_the_size_of_its_shard(spark, corpus, tmp_path):
+    corpus(ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sharding.shard_documents(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.n_bytes for row in report} == {n: len(text) for n, text, _ in ROWS}
+    for row in report:
+        fellows = [other.n_bytes for other in report if other.shard == row.shard]
+        assert (row.shard_documents, row.shard_bytes) == (len(fellows), sum(fellows))
