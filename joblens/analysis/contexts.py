@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joblens import tables
-from joblens.functions.text import WORD, has_content, scan, unquote
+from joblens.functions.text import JAVA_STRING, WORD, has_content, java_string_value, scan, unquote
 from joblens.ingest.shredding import active_nodes, elements, unnest
 from joblens.operators.merge import union_all
-from joblens.operators.windows import latest_per_key
+from joblens.operators.windows import first_per_key, latest_per_key
 from joblens.tables import JOB, Table
 
 # The stored columns that hold Java text.
@@ -79,6 +79,54 @@ def variable_audit(documents: DataFrame) -> DataFrame:
     )
 
 
+def resolved_settings(documents: DataFrame) -> DataFrame:
+    """Each parameter that uses a context variable, with its value in every ``environment``.
+
+    A value can be resolved if it only joins string literals and ``context.NAME`` terms by plus signs.
+    ``status`` is the first that applies: ``code`` if it does more, ``unset`` if the environment gives
+    a variable no value, ``secret`` for a password, else ``resolved``. Only then is there a
+    ``resolved_value``, in which variables stand verbatim. The last parameter or variable of a name
+    counts. Everything is joined within its own file, so no key is larger than one of those.
+    """
+    term, blank = rf"{JAVA_STRING}|context\.{WORD}", r"[ \t\r\n]*+"
+    is_plain = F.col("value").rlike(rf"\A{blank}(?:{term})(?:{blank}\+{blank}(?:{term}))*+{blank}\z")
+    setting = ["file_path", *JOB, "component", "parameter_name"]
+    parameters = unnest(active_nodes(documents), "node_parameters", "parameter").select(
+        *setting, "position", "parameter_field", F.col("parameter_value").alias("value")
+    )
+    terms = (
+        first_per_key(parameters.dropna(subset=setting), setting, F.desc("position"))
+        .where(F.col("value").contains("context."))
+        .withColumn("terms", F.when(is_plain, F.regexp_extract_all("value", F.lit(term), 0)))
+        .select(*setting, "parameter_field", F.posexplode_outer("terms").alias("at", "term"))
+        .withColumn("variable_name", F.regexp_extract("term", r"(?s)\Acontext\.(.*)", 1))
+    )
+
+    contexts = elements(documents, "own_contexts", "context").where(F.col("context_name").isNotNull())
+    variable = ["file_path", "context_name", "variable_name"]
+    declared = unnest(contexts, "context_own_variables", "variable")
+    variables = first_per_key(declared.where(F.col("variable_name") != ""), variable, F.desc("position"))
+
+    is_literal = F.col("term").startswith('"')
+    text = F.when(is_literal, java_string_value(F.col("term"))).otherwise(F.col("variable_value"))
+    is_secret = (F.col("parameter_field") == "PASSWORD") | (F.col("variable_type") == "id_Password")
+    status = (
+        F.when(F.count("term") == 0, "code")
+        .when(F.bool_or(F.col("text").isNull()), "unset")
+        .when(F.bool_or(is_secret), "secret")
+        .otherwise("resolved")
+    )
+    value = F.array_join(F.sort_array(F.collect_list(F.struct("at", "text")))["text"], "")
+    return (
+        terms.join(contexts.select("file_path", "context_name").distinct(), "file_path")
+        .join(variables.select(*variable, "variable_type", "variable_value"), variable, "left")
+        .withColumn("text", text)
+        .groupBy(*setting, F.col("context_name").alias("environment"))
+        .agg(status.alias("status"), F.when(status == "resolved", value).alias("resolved_value"))
+        .drop("file_path")
+    )
+
+
 def hardcoded_settings(parameters: DataFrame) -> DataFrame:
     """Connection settings that hold a literal where a context variable belongs.
 

@@ -5,162 +5,158 @@ reader's schema through them. Whatever is not certain, such as a bare name that
 tables could have, is left without a table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from joblens.functions.text import WORD, WORD_CHARACTERS, ascii_lower, flatten_literal, scan
+from joblens.analysis.select_lists import PLACEHOLDER, READER, TOP_SCOPE, select_blocks, tables_in
+from joblens.functions.text import ascii_lower, flatten_literal
+from joblens.operators.merge import union_all
 from joblens.operators.snapshots import snapshot
-from joblens.tables import COMPONENT, JOB
-
-READER = [*JOB, "component"]
-
-# Words of SQL that are neither columns nor aliases.
-_KEYWORDS = """and as between case cross current_date current_timestamp distinct else end false from
-    full in inner interval is join left like natural not null on or outer right then true using
-    when""".split()
-_WORD_END = f"(?![{WORD_CHARACTERS}])"
-_NAME = rf"(?!(?:{'|'.join(_KEYWORDS)}){_WORD_END})[\p{{L}}_][{WORD_CHARACTERS}]*+"
-_TOKEN = f"[{WORD_CHARACTERS}.]++"
-_STATEMENT = (
-    r"(?s)\A\s*select\s+(?:distinct\s+)?(.*?)\s(from\s.*?)"
-    r"(?:\s(?:where|group\s+by|order\s+by|having|limit)\s.*)?\z"
-)
-_TABLE = rf"(?:\bfrom\s|\bjoin\s|,)\s*([{WORD_CHARACTERS}.+]++(?:\s+(?:as\s+)?{_NAME})?)"
-_ALIAS = rf"(?<=[{WORD_CHARACTERS})])\s+(?:as\s+)?({_NAME})\s*\z"
-# A column with its qualifier, if any. The names of functions and of types are passed over.
-_COLUMN = rf"((?:{_NAME}\.)*+{_NAME})(?!\s*\()"
-_NOT_A_COLUMN = rf"as\s+{_TOKEN}|{_TOKEN}"
-# An item that is one name is a column even if that is a keyword, unless it stands for a value.
-_LONE_NAME = (
-    r"\A(?!(?:null|true|false|current_date|current_timestamp)\z)"
-    rf"(?![0-9])(?:{WORD}\.)*+(?:{WORD}|\*)\z"
-)
-
-_CLAUSE = rf"(?:where|group|order|having|limit|union|intersect|except|minus){_WORD_END}"
-_TABLE_ENTRY = rf"{_TOKEN}(?:\s++(?:as\s++)?(?!{_CLAUSE}){_NAME})?"
-# The tables are only looked at, not consumed, since they may be keywords themselves.
-_TABLE_LIST = rf"(?:from|join)[ \t\r\n]++(?=({_TABLE_ENTRY}(?:\s*+,\s*+{_TABLE_ENTRY})*+))"
-_AFTER_SELECT = rf"(?s)(?<![{WORD_CHARACTERS}.])select{_WORD_END}(?:\s+(?:distinct|all)\b)?(.*)"
-_LIST_END = rf"(?<![{WORD_CHARACTERS}.])(?:from|union){_WORD_END}"
-# Literals, and the words of a select item that look like names without being any.
-_LITERAL = r"\binterval\s+(?:'[^']*'|[0-9]+)\s+\w+|(?:\b(?:date|time|timestamp)\s*)?'[^']*'"
-_SYNTAX = (
-    r"(?s)/\*.*?\*/|--[^\n]*|\b(?:partition|order)\s+by\b|\s(?:asc|desc)(?=\s*\))"
-    r"|(?<=\bextract\()\s*\w+\s+from\b"
-)
-
-
-def _select_items(statements: DataFrame) -> DataFrame:
-    """Each item of a select list as its result's ``name`` and the columns it ``uses``."""
-    earlier = Window.partitionBy(*READER).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    opened = F.regexp_count("piece", F.lit(r"\(")) - F.regexp_count("piece", F.lit(r"\)"))
-    pieces = F.sort_array(F.collect_list(F.struct("at", "piece")))["piece"]
-    # Only a comma outside all parentheses starts an item.
-    items = (
-        statements.select(*READER, F.posexplode(F.split("select_list", ",")).alias("at", "piece"))
-        .withColumn("depth", F.coalesce(F.sum(opened).over(earlier), F.lit(0)))
-        .withColumn("item", F.count_if(F.col("depth") == 0).over(earlier))
-        .withColumn("item", F.col("item") - (F.col("depth") != 0).cast("int"))
-        .groupBy(*READER, "item")
-        .agg(F.btrim(F.array_join(pieces, ","), F.lit(" \t\r\n")).alias("text"))
+from joblens.operators.windows import first_per_key
+from joblens.tables import COMPONENT
+
+# Stands for whatever Java code splices into a query.
+_SPLICED = "__spliced"
+
+
+def _sql_of(java: Column) -> Column:
+    """A Java string as lower-case SQL. A plus sign stays unless it joins Java strings."""
+    joined = F.regexp_replace(java, r'\+(?=\s*")|(?<=[^\\]")\s*\+|\\[nrt]', " ")
+    return ascii_lower(F.translate(joined, '"`\\', ""))
+
+
+def _scope_of(name: str) -> Column:
+    """The scope that a placeholder stands for; null for any other name."""
+    return F.regexp_extract(name, PLACEHOLDER, 1).try_cast("int")
+
+
+def _uses_in_blocks(wanted: DataFrame, blocks: DataFrame) -> DataFrame:
+    """What each block of a ``scope`` has ``used`` for its column ``name``, or for any if that is null.
+
+    The parts of a union are matched by place, or by name where a star hides the places.
+    """
+    name, items = F.col("name"), F.col("items")
+    stars = F.filter(items, lambda item: item["name"] == "*")
+    place = F.array_position("first_names", name) - 1
+    has_places = (F.size(stars) == 0) & ~F.exists("first_names", lambda n: n.eqNullSafe("*"))
+    by_place = F.get(items, place.cast("int"))
+    by_name = F.get(F.filter(items, lambda item: item["name"] == name), 0)
+    # Behind several stars, a column is as good as a bare name.
+    star = F.when(F.size(stars) == 1, F.get(stars, 0)["uses"][0]).otherwise("*")
+    uses = F.coalesce(
+        F.when(name.isNull(), F.flatten(items["uses"])),
+        F.when(has_places, by_place).otherwise(by_name)["uses"],
+        F.when(F.size(stars) > 0, F.array(F.replace(star, F.lit("*"), name))),
+        F.array(F.lit(_SPLICED)),
     )
-    alias = F.nullif(F.regexp_extract("text", _ALIAS, 1), F.lit(""))
-    is_bare = F.col("text").rlike(_LONE_NAME)
-    computed_from = scan(F.regexp_replace("text", _ALIAS, ""), _COLUMN, skipped=_NOT_A_COLUMN)
-    return items.select(
-        *READER,
-        F.when(is_bare, F.substring_index("text", ".", -1)).otherwise(alias).alias("name"),
-        F.when(is_bare, F.array("text")).otherwise(computed_from).alias("uses"),
+    in_scope = wanted.join(blocks, [*READER, "scope"])
+    return in_scope.withColumn("used", F.explode_outer(uses)).drop("name", "items", "first_names")
+
+
+def _tables_of_uses(uses: DataFrame, known: DataFrame, offered: DataFrame) -> DataFrame:
+    """The ``dataset``, a table or a placeholder, that each use certainly reads; else null."""
+    qualifier, alias = F.regexp_extract("used", r"\A(.*)\.", 1), F.col("table.alias")
+    definitions = F.filter("named_subqueries", lambda named: named["name"] == F.col("table.name"))
+    # Within its own definition, a name means the stored table.
+    visible = F.filter(definitions["placeholder"], lambda p: ~F.array_contains("path", p))
+    candidates = (
+        uses.withColumn("table", F.explode_outer("tables"))
+        .withColumn("dataset", F.coalesce(F.get(visible, 0), "table.name"))
+        .withColumn("source_column", F.substring_index("used", ".", -1))
+        .join(known, ["nameproject", "dataset", "source_column"], "left")
+        .join(offered, [*READER, "dataset", "source_column"], "left")
+    )
+    has_it = (F.size("tables") == 1) | F.col("is_known") | F.col("is_offered")
+    fits = F.when(qualifier == "", has_it).otherwise(
+        (qualifier == alias) | alias.endswith(F.concat(F.lit("."), qualifier))
+    )
+    is_spelt_out = ~F.concat("dataset", "used").contains(_SPLICED) & (F.col("source_column") != "*")
+    fitting = F.when(fits & is_spelt_out, F.col("dataset"))
+    return candidates.groupBy(*READER, "column_name", "path", "block", "used", "source_column").agg(
+        F.when(F.min(fitting) == F.max(fitting), F.min(fitting)).alias("dataset")
     )
 
 
 def queried_columns(queries: DataFrame, columns: DataFrame, known: DataFrame) -> DataFrame:
     """Trace the ``column_name`` of each reader in ``columns`` through its ``query``.
 
-    A column belongs to the select item of its name, or else to a ``*``. A bare name in a join is
-    given to the one table that is ``known`` (``nameproject``, ``dataset``, ``source_column``) to
+    A column belongs to the select item of its name, or else to a ``*``, and is followed into every
+    part of a union and down through subqueries, named or not, to any depth. A bare name in a join
+    is given to the one table that is ``known`` (``nameproject``, ``dataset``, ``source_column``) to
     have it. Returns a row per source, with its ``dataset`` and ``source_column`` in lower case.
-    Both are null if the column ``is_constant`` or a source is not certain. A column that the query
-    does not explain has no row. Only plain ``SELECT ... FROM ... JOIN ...`` statements are read.
+    Both are null if the column ``is_constant`` or a source is not certain. A text without a
+    ``select`` gives no row.
     """
-    unquoted = F.translate(F.regexp_replace("query", r"\\[nrt]", " "), '"`\\', "")
-    without_literals = F.regexp_replace(unquoted, r"'[^']*'", " 0 ")
-    sql = ascii_lower(F.regexp_replace(without_literals, r"(?s)/\*.*?\*/|--[^\n]*", " "))
-    statements = (
-        queries.select(*READER, sql.alias("sql"))
-        .where(F.regexp_count("sql", F.lit(r"\bselect\b")) == 1)
-        .select(
-            *READER,
-            F.regexp_extract("sql", _STATEMENT, 1).alias("select_list"),
-            F.regexp_extract_all(F.regexp_extract("sql", _STATEMENT, 2), F.lit(_TABLE)).alias(
-                "tables"
-            ),
-        )
-    )
-    items = _select_items(statements)
-    named = columns.withColumn("name", ascii_lower("column_name"))
-    stars = items.where(F.col("name") == "*")
-    stars = stars.groupBy(*READER).agg(F.collect_list("uses").alias("of"))
-    # Behind several stars, a column is as good as a bare name.
-    star = F.when(F.size("of") == 1, F.col("of")[0][0]).otherwise("*")
-    by_star = (
-        named.join(items, [*READER, "name"], "left_anti")
-        .join(stars, READER)
-        .withColumn("used", F.replace(star, F.lit("*"), "name"))
+    literals_joined = F.regexp_replace("query", r'(?<!\\)"\s*\+\s*"', "")
+    java = F.regexp_replace(literals_joined, r'(?<!\\)"\s*\+[^"]*"?', _SPLICED)
+    first_names = F.first("items").over(Window.partitionBy(*READER, "scope").orderBy("block"))["name"]
+    blocks = snapshot(
+        select_blocks(queries.select(*READER, _sql_of(java).alias("sql")))
+        .where(~F.col("is_excluded"))
+        .withColumn("first_names", first_names)
+    ).rows
+    known = known.distinct().withColumn("is_known", F.lit(True))
+    offered = blocks.where(F.col("scope") != TOP_SCOPE).select(
+        *READER,
+        F.concat(F.lit("__"), "scope").alias("dataset"),
+        F.explode("first_names").alias("source_column"),
+        F.lit(True).alias("is_offered"),
     )
-    by_name = named.join(items, [*READER, "name"]).withColumn("used", F.explode_outer("uses"))
-    use = [*READER, "column_name", "used"]
 
-    qualifier = F.regexp_extract("used", r"\A(.*)\.", 1)
-    table, alias = (F.regexp_extract("table", word, 0) for word in (r"\A\S+", r"\S+\z"))
-    candidates = (
-        by_name.select(*use)
-        .unionByName(by_star.select(*use))
-        .join(statements.select(*READER, "tables"), READER)
-        .withColumn("table", F.explode_outer("tables"))
-        .withColumns({"dataset": table, "source_column": F.substring_index("used", ".", -1)})
-        .join(
-            known.distinct().withColumn("is_known", F.lit(True)),
-            ["nameproject", "dataset", "source_column"],
-            "left",
-        )
-    )
-    fits = F.when(qualifier == "", (F.size("tables") == 1) | F.col("is_known")).otherwise(
-        (qualifier == alias) | alias.endswith(F.concat(F.lit("."), qualifier))
+    wanted = columns.select(
+        *READER,
+        "column_name",
+        F.array().cast("array<string>").alias("path"),
+        F.lit(TOP_SCOPE).alias("scope"),
+        ascii_lower("column_name").alias("name"),
     )
-    # A table whose name Java code completes is not known by name.
-    fitting = F.when(fits & ~F.col("dataset").contains("+"), F.col("dataset"))
-    is_certain = F.col("used").isNotNull() & (F.col("first") == F.col("last"))
-    return (
-        candidates.groupBy(*use, "source_column")
-        .agg(F.min(fitting).alias("first"), F.max(fitting).alias("last"))
-        .select(
+    # A subquery is entered for one of its columns, or as a value that all its items make up.
+    is_value = _scope_of("used").isNotNull()
+    entered = F.when(is_value, F.col("used")).otherwise(F.col("dataset"))
+    goes_on, ends = _scope_of("entered").isNotNull(), []
+    while True:
+        resolved = _tables_of_uses(_uses_in_blocks(wanted, blocks), known, offered)
+        found = snapshot(resolved.withColumn("entered", entered), goes_on.cast("int"))
+        ends.append(found.rows.where(~goes_on))
+        if not found.total:
+            break
+        wanted = found.rows.where(goes_on).select(
             *READER,
             "column_name",
-            F.when(is_certain, F.col("first")).alias("dataset"),
-            F.when(is_certain, F.col("source_column")).alias("source_column"),
-            F.col("used").isNull().alias("is_constant"),
+            F.array_append("path", F.col("entered")).alias("path"),
+            _scope_of("entered").alias("scope"),
+            F.when(~is_value, F.col("source_column")).alias("name"),
         )
+        wanted = wanted.where(F.size(F.array_distinct("path")) == F.size("path")).distinct()
+    return union_all(*ends).select(
+        *READER,
+        "column_name",
+        "dataset",
+        F.when(F.col("dataset").isNotNull(), F.col("source_column")).alias("source_column"),
+        F.col("used").isNull().alias("is_constant"),
     )
 
 
-def _first_select_lists(queries: DataFrame) -> DataFrame:
-    """What stands between each query's first ``select`` and the ``from`` that belongs to it."""
-    code = F.regexp_replace(F.regexp_replace("sql", _LITERAL, " 0 "), _SYNTAX, " ")
-    pieces = F.split(F.regexp_extract(code, _AFTER_SELECT, 1), f"(?=[()]|{_LIST_END})")
-    piece, depth = F.col("piece"), F.col("depth")
-    step = F.when(piece.startswith("("), 1).when(piece.startswith(")"), -1).otherwise(0)
-    ends_list = (depth < 0) | ((depth == 0) & piece.rlike(rf"\A{_LIST_END}"))
-    so_far = Window.partitionBy(*READER).orderBy("at")
-    in_order = F.sort_array(F.collect_list(F.struct("at", "piece")))["piece"]
-    return (
-        queries.select(*READER, F.posexplode(pieces).alias("at", "piece"))
-        .withColumn("depth", F.sum(step).over(so_far))
-        .withColumn("has_ended", F.max(ends_list).over(so_far))
-        .where(~F.col("has_ended"))
-        .groupBy(*READER)
-        .agg(F.array_join(in_order, "").alias("select_list"))
+def _first_list_uses(queries: DataFrame) -> DataFrame:
+    """Each ``name`` of a query's first select list with every column ``used`` for it."""
+    blocks = snapshot(select_blocks(queries).select(*READER, "scope", "block", "items")).rows
+    uses = (
+        first_per_key(blocks, READER, "block")
+        .select(*READER, F.inline("items"))
+        .where(F.col("name") != "*")
+        .select(*READER, "name", F.explode("uses").alias("used"))
     )
+    is_subquery, columns = _scope_of("used").isNotNull(), []
+    while True:
+        found = snapshot(uses, is_subquery.cast("int"))
+        columns.append(found.rows.where(~is_subquery & ~F.col("used").endswith("*")))
+        if not found.total:
+            return union_all(*columns)
+        uses = (
+            found.rows.withColumn("scope", _scope_of("used"))
+            .join(blocks, [*READER, "scope"])
+            .select(*READER, "name", F.explode(F.flatten("items.uses")).alias("used"))
+        )
 
 
 def select_list_sources(parameters: DataFrame) -> DataFrame:
@@ -173,15 +169,7 @@ def select_list_sources(parameters: DataFrame) -> DataFrame:
 
     As in ``datasets.sql_source_tables``, any name after ``from`` or ``join`` counts as a table.
     """
-    sql = ascii_lower(flatten_literal(F.max_by("aud_valueelementnode", "row_id")))
-    table_lists = F.array_join(scan("sql", _TABLE_LIST, skipped=_TOKEN), ",")
-    tables = F.transform(
-        F.regexp_extract_all(table_lists, F.lit(r"[^,\s][^,]*"), 0),
-        lambda entry: F.struct(
-            F.regexp_extract(entry, r"\A\S+", 0).alias("name"),
-            F.regexp_extract(entry, r"(\S+)\s*\z", 1).alias("alias"),
-        ),
-    )
+    java = F.col("java")
     queries = snapshot(
         parameters.where(
             (F.col("aud_nameelementnode") == "QUERY")
@@ -189,18 +177,16 @@ def select_list_sources(parameters: DataFrame) -> DataFrame:
             & F.col("aud_componentvalue").isNotNull()
         )
         .groupBy(*COMPONENT)
-        .agg(sql)
-        .toDF(*READER, "sql")
-        .withColumn("tables", tables)
+        .agg(F.max_by("aud_valueelementnode", "row_id"))
+        .toDF(*READER, "java")
+        .withColumns({"sql": _sql_of(java), "tables": tables_in(ascii_lower(flatten_literal(java)))})
     ).rows
 
     qualifier = F.regexp_extract("used", r"\A(.*)\.", 1)
     fitting = F.filter("tables", lambda table: qualifier.isin("", table["name"], table["alias"]))
     references = snapshot(
-        _select_items(_first_select_lists(queries))
-        .where(F.col("name") != "*")
-        .withColumn("used", F.explode("uses"))
-        .join(queries.drop("sql"), READER)
+        _first_list_uses(queries)
+        .join(queries.select(*READER, "tables"), READER)
         .select(
             *READER,
             F.col("name").alias("output_column"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Unicode letters, decimal digits and the underscore, for use inside a character class.
 WORD_CHARACTERS = r"\p{L}\p{Nd}_"
 WORD = f"[{WORD_CHARACTERS}]++"
+# A string literal with Java's escapes, and here with line breaks too.
+JAVA_STRING = r'''"(?:[^"\\]++|\\(?:[btnfrs"'\\0-7]|u++[0-9a-fA-F]{4}))*+"'''
 
 
 def has_content(text: Column | str) -> Column:
@@ -30,6 +32,26 @@ def flatten_literal(text: Column | str) -> Column:
     return F.translate(text, '+"`', " ")
 
 
+def java_string_value(literal: Column) -> Column:
+    """The text that a ``JAVA_STRING`` stands for."""
+    part_pattern = r"(?s)[^\\]++|(?:\\u++[0-9a-fA-F]{4})++|\\(?:[0-3][0-7]{2}|[0-7]{1,2}|.)"
+
+    def decoded(part: Column) -> Column:
+        escaped = F.substr(part, F.lit(2))
+        # JSON spells code units as Java does, and pairs their surrogates up.
+        as_json = F.concat(F.lit('["'), F.regexp_replace(part, "u+", "u"), F.lit('"]'))
+        return (
+            F.when(~part.startswith("\\"), part)
+            .when(escaped.startswith("u"), F.from_json(as_json, "array<string>")[0])
+            .when(escaped.rlike("^[0-7]"), F.char(F.conv(escaped, 8, 10).cast("int")))
+            .otherwise(F.translate(escaped, "btnfrs", "\b\t\n\f\r "))
+        )
+
+    contents = F.substr(literal, F.lit(2), F.length(literal) - 2)
+    parts = F.regexp_extract_all(contents, F.lit(part_pattern), 0)
+    return F.array_join(F.transform(parts, decoded), "")
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case ASCII letters only, so that no locale or Unicode rule merges distinct names."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -4,9 +4,10 @@ A column is followed backwards from *port* to port. A port is a place where a co
 columns: its one schema or, in a mapper, each output table and the variables.
 
 * Mappers derive columns by their expressions, aggregators by their records, and row-wise Java code
-  by its assignments to ``output_row``.
+  by its assignments, through local variables.
 * Every other component passes the columns of its schema through by name.
-* A reader with a query reads what that selects, and any other the table or file that it names.
+* A reader with a query reads what that selects, through subqueries and unions. Any other reads the
+  table or file that it names.
 * Only values are followed: filters and join conditions choose rows and are no sources.
 * Switched-off components move no data, and only the latest stored row of a key counts.
 """
@@ -16,31 +17,24 @@ from pyspark.sql import functions as F
 
 from joblens.analysis.datasets import component_datasets
 from joblens.analysis.queries import queried_columns
-from joblens.functions.text import WORD, ascii_lower, has_content, scan, unquote
+from joblens.functions.text import ascii_lower, has_content, unquote
 from joblens.ingest.upkeep import is_off_switch
 from joblens.lineage.aggregates import aggregation_lineage
 from joblens.lineage.mappers import MAPPER, OUTPUT, VARIABLE, Mappers
+from joblens.lineage.row_code import code_sources, is_constant
 from joblens.lineage.transitive import computation_steps
 from joblens.operators.graph import reachable
 from joblens.operators.merge import delete_matching, mark_matching
 from joblens.operators.partitioning import tiled_join
 from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
-from joblens.tables import JOB, PARAMETERS, PLAIN_MAPPER, XML_MAPPER
+from joblens.tables import COMPONENT, JOB, PARAMETERS, PLAIN_MAPPER, XML_MAPPER
 
 TRACED, CONSTANT, UNRESOLVED = "traced", "constant", "unresolved"
 
 _SCHEMA_PORT = ""
 # A node below a document column has a path like out1.body:/trip/id and is part of that column.
 _DOCUMENT_COLUMN = r"\A[^/:.]+\.([^/:]+):"
-_JAVA_LITERAL_OR_COMMENT = r"""(?s)"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|//[^\n]*|/\*.*?\*/"""
-_ASSIGNMENT = rf"\boutput_row\.({WORD})\s*[-+*/]?=(?!=)([^;]*)"
-_ROW_FIELD = rf"\b((?:input|output)_row\.{WORD})"
-# Java that brings in no column: context variables, calls, numbers and reserved words.
-_NO_COLUMN = (
-    rf"\bcontext\.{WORD}|(?:\b\p{{Lu}}\w*+)?\.{WORD}\s*\(|\bnew\s+{WORD}|\b[0-9]\w*+"
-    r"|\b(?:null|true|false)\b"
-)
 
 
 def _column_at(component: str, port: Column | str, column: Column | str) -> Column:
@@ -57,11 +51,6 @@ def _stored_column(column: str) -> Column:
     return stored.cast("struct<nameproject string, kind string, dataset string, name string>")
 
 
-def _is_constant(java: Column | str) -> Column:
-    code = F.regexp_replace(java, _JAVA_LITERAL_OR_COMMENT, " ")
-    return ~F.regexp_replace(code, _NO_COLUMN, " ").rlike(r"[\p{L}_]").eqNullSafe(True)
-
-
 def _flows(connections: DataFrame, mappers: Mappers) -> DataFrame:
     """The row flows into each ``component``: their ``label``, ``sender`` and ``sender_port``."""
     flows = (
@@ -100,10 +89,10 @@ def _through_mappers(mappers: Mappers, flows: DataFrame) -> tuple[DataFrame, Dat
             F.when(F.col("is_input"), received).otherwise(variable).alias("target"),
         )
     )
-    constant_outputs = outputs.where(_is_constant("expression")).select(
+    constant_outputs = outputs.where(is_constant("expression")).select(
         _column_at("component", port(True, "output_table"), "output_column").alias("node")
     )
-    constant_variables = variables.where(_is_constant("expression")).select(
+    constant_variables = variables.where(is_constant("expression")).select(
         _column_at("component", port(False, "variable_table"), "variable_column").alias("node")
     )
     constants = constant_outputs.unionByName(constant_variables)
@@ -114,46 +103,30 @@ def _through_other_components(
     columns: DataFrame, cells: DataFrame, row_code: DataFrame, flows: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The edges of Java code, aggregators and plain components, and the ends within the code."""
-    code = F.regexp_replace("value", _JAVA_LITERAL_OR_COMMENT, " ")
-    assignments = row_code.select(
-        *MAPPER, F.explode(F.regexp_extract_all(code, F.lit(_ASSIGNMENT), 0)).alias("statement")
-    ).select(
-        *MAPPER,
-        F.regexp_extract("statement", _ASSIGNMENT, 1).alias("output_column"),
-        F.regexp_extract("statement", _ASSIGNMENT, 2).alias("expression"),
-    )
+    assigned, sources = code_sources(row_code)
+    sources, is_hidden = snapshot(sources).rows, F.col("input_column").isNull()
     own_column = _column_at("component", _SCHEMA_PORT, "output_column")
-    # Any other name, such as a local variable, may hide a source.
-    is_understood = _is_constant(F.regexp_replace("expression", _ROW_FIELD, " "))
-    ends = assignments.select(
-        own_column.alias("node"),
-        F.when(is_understood, CONSTANT).otherwise(UNRESOLVED).alias("status"),
-    )
-    fields = assignments.withColumn("field", F.explode(scan("expression", _ROW_FIELD))).withColumn(
-        "input_column", F.substring_index("field", ".", -1)
-    )
-    is_received = F.col("field").startswith("input_row")
-    among_outputs = fields.where(~is_received).select(
-        own_column.alias("source"),
-        _column_at("component", _SCHEMA_PORT, "input_column").alias("target"),
+    ends = assigned.select(own_column.alias("node"), F.lit(CONSTANT).alias("status")).union(
+        sources.where(is_hidden).select(own_column, F.lit(UNRESOLVED))
     )
+    coded = row_code.select(*COMPONENT).toDF(*MAPPER)
 
     kind = F.col("aud_componentname")
     computes = kind.isin(PLAIN_MAPPER, XML_MAPPER) | kind.startswith("tAggregate")
     derivation = [*MAPPER, "input_column", "output_column"]
     derived = (
-        delete_matching(columns.where(~computes.eqNullSafe(True)), row_code.select(*MAPPER))
+        delete_matching(columns.where(~computes.eqNullSafe(True)), coded)
         .select(*MAPPER, "column_name", "column_name")
         .toDF(*derivation)
         .unionByName(aggregation_lineage(cells).select(*derivation).dropna())
-        .unionByName(fields.where(is_received).select(*derivation))
+        .unionByName(sources.where(~is_hidden).select(*derivation))
         .distinct()
     )
     from_senders = tiled_join(snapshot(derived).rows, flows, MAPPER).select(
         own_column.alias("source"),
         _column_at("sender", F.col("sender_port"), "input_column").alias("target"),
     )
-    return from_senders.unionByName(among_outputs), ends
+    return from_senders, ends
 
 
 def _read_ends(named: DataFrame, queries: DataFrame, columns: DataFrame) -> DataFrame:
@@ -222,12 +195,12 @@ def written_column_sources(
     """
     kind, name = F.col("aud_componentname"), F.col("aud_nameelementnode")
     settings = snapshot(
-        latest_per_key(parameters.where(name.isin("ACTIVATE", "QUERY", "CODE")), PARAMETERS.key)
+        latest_per_key(parameters.where(name.isin("ACTIVATE", "QUERY")), PARAMETERS.key)
         .withColumns({"component": F.col("aud_componentvalue"), "is_off": is_off_switch()})
         .select(*MAPPER, kind, name, "is_off", F.col("aud_valueelementnode").alias("value"))
     ).rows
     switched_off = settings.where(F.col("is_off")).select(*MAPPER)
-    row_code = settings.where((name == "CODE") & (kind == "tJavaRow"))
+    row_code = parameters.where((name == "CODE") & (kind == "tJavaRow"))
     queries = settings.where(
         (name == "QUERY") & kind.contains("Input") & has_content(unquote("value"))
     ).select(*MAPPER, F.col("value").alias("query"))

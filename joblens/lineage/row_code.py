@@ -1,6 +1,6 @@
 """Column lineage through hand-written Java that turns an ``input_row`` into an ``output_row``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joblens.functions.text import WORD, WORD_CHARACTERS
@@ -17,6 +17,17 @@ _LITERAL_OR_COMMENT = (
 _NAME = rf"(?<![{WORD_CHARACTERS}.])((?:(?:input|output)_row\.)?{WORD})"
 # The right side is only looked at, since it may hold further assignments.
 _ASSIGNMENT = rf"{_NAME}\s*(?:[-+*/%&|^]|<<|>>>?)?=(?!=)(?=([^;]*))"
+# Java that brings in no column: context variables, calls, casts, numbers and reserved words.
+_NO_COLUMN = (
+    rf"\bcontext\.{WORD}|(?:\b\p{{Lu}}\w*+)?\.{WORD}\s*\(|\bnew\s+{WORD}|\b[0-9]\w*+"
+    r"|\((?:\p{Lu}\w*+|int|long|short|byte|char|float|double|boolean)\)|\b(?:null|true|false)\b"
+)
+
+
+def is_constant(java: Column | str) -> Column:
+    """Whether a Java expression names nothing that could hold a column's value."""
+    code = F.regexp_replace(java, _LITERAL_OR_COMMENT, " ")
+    return ~F.regexp_replace(code, _NO_COLUMN, " ").rlike(r"[\p{L}_]").eqNullSafe(True)
 
 
 def code_column_lineage(parameters: DataFrame) -> DataFrame:
@@ -26,6 +37,16 @@ def code_column_lineage(parameters: DataFrame) -> DataFrame:
     Values are followed through local variables and other output columns. Every earlier assignment
     counts, in any branch and even if it is overwritten. Conditions around it add nothing.
     """
+    outputs, sources = code_sources(parameters)
+    return outputs.join(sources.dropna(), outputs.columns, "left")
+
+
+def code_sources(parameters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The assigned ``output_column`` of each component, and each with its every ``input_column``.
+
+    There null stands for a name that the code reads without ever having assigned it, such as a
+    variable of another component, which may hide any source.
+    """
     scripts = parameters.where(
         (F.col("aud_componentname") == "tJavaRow")
         & (F.col("aud_nameelementnode") == "CODE")
@@ -40,12 +61,16 @@ def code_column_lineage(parameters: DataFrame) -> DataFrame:
         .select("scope", "at", "sides.*")
     )
     used = F.explode(F.array_distinct(F.regexp_extract_all("right", F.lit(_NAME))))
+    values = F.regexp_extract_all(F.regexp_replace("right", _NO_COLUMN, " "), F.lit(_NAME))
+    uses = assignments.withColumn("values", values).withColumn("name", used)
+    is_value = F.array_contains("values", F.col("name"))
     # Each use or assignment of a name leads to its last assignment before, and so to all of them.
     before = Window.partitionBy("scope", "name").orderBy("at")
     before = before.rangeBetween(Window.unboundedPreceding, -1)
     events = snapshot(
-        assignments.select("scope", "at", "name", F.lit(True).alias("assigns"))
-        .union(assignments.select("scope", "at", used, F.lit(False)))
+        assignments.select("scope", "at", "name", F.lit(True), F.lit(False))
+        .union(uses.select("scope", "at", "name", F.lit(False), is_value))
+        .toDF("scope", "at", "name", "assigns", "is_value")
         .withColumn("previous", F.max(F.when(F.col("assigns"), F.col("at"))).over(before))
         .withColumn("node", F.struct("scope", "at"))
         .withColumn("column", F.substring_index("name", ".", -1))
@@ -59,12 +84,15 @@ def code_column_lineage(parameters: DataFrame) -> DataFrame:
         F.col("node").alias("source"),
         F.struct("scope", F.col("previous").alias("at")).alias("target"),
     )
-    inputs = events.where(~F.col("assigns") & F.col("name").startswith("input_row."))
-    sources = reachable(outputs, edges).join(inputs, "node").select("origin", "column")
+    is_input = ~F.col("assigns") & F.col("name").startswith("input_row.")
+    origins = events.where(is_input | (F.col("is_value") & F.col("previous").isNull())).select(
+        "node", F.when(is_input, F.col("column")).alias("input_column")
+    )
+    sources = reachable(outputs, edges).join(origins, "node")
+    assigned = [*MAPPER, "output_column"]
     return (
-        outputs.select("origin")
-        .distinct()
-        .join(sources.distinct(), "origin", "left")
-        .select("origin.scope.*", "origin.column", "column")
-        .toDF(*MAPPER, "output_column", "input_column")
+        outputs.select("origin.scope.*", "origin.column").toDF(*assigned).distinct(),
+        sources.select("origin.scope.*", "origin.column", "input_column")
+        .toDF(*assigned, "input_column")
+        .distinct(),
     )

@@ -170,6 +170,14 @@ def context_variable_audit(
     return contexts.variable_audit(current_documents(store.files(), JOB_ITEM, parts))
 
 
+def resolve_context_settings(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """The hosts, databases, files and queries that each exported job uses in each environment."""
+    files, parts = AuditStore(spark, data_dir, target).files(), ("parameters", "own_variables")
+    return contexts.resolved_settings(snapshot(current_documents(files, JOB_ITEM, parts)).rows)
+
+
 def job_change_diff(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The parameters that the exported files add, remove or alter against the stored audit."""
     store = AuditStore(spark, data_dir, target)

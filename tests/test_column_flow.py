@@ -42,6 +42,36 @@ def test_select_lists_are_resolved_and_never_guessed(spark, tmp_path):
     }
 
 
+SYNTAX = {
+    "select top 10 a from t": "a=a",
+    """select sum(x) over (order by d rows between unbounded preceding and current row) as s
+        from t""": "s=x s=d",
+    "select trim(leading '0' from a) as b, c div 2 as e, f mod (g) h, i div j from t": (
+        "b=a e=c h=f h=g"
+    ),
+    "select distinct top (5) leading, binary as b, a + range c from t": (
+        "leading=leading b=binary c=a c=range"
+    ),
+    "select case when a is not null and b not in (1, c) then d else -e end f from t": (
+        "f=a f=b f=c f=d f=e"
+    ),
+    "select cast(a as double precision) x, b::text y, dateadd(day, n, c) z from t": (
+        "x=a y=b z=n z=c"
+    ),
+    "select rank() over (partition by a order by b desc nulls last) r, 'it''s' q from t": "r=a r=b",
+    "select (select max(v) from t where k = 1) m, count(t.*) n from t -- a, b": "m=v",
+}
+
+
+def test_syntax_is_told_from_columns_by_its_position(spark, tmp_path):
+    reader = {"aud_componentname": "tDBInput", "aud_nameelementnode": "QUERY"}
+    rows = [reader | {"aud_componentvalue": sql, "aud_valueelementnode": sql} for sql in SYNTAX]
+    data_dir, found = write_tables(tmp_path, aud_elementnode=rows), defaultdict(set)
+    for row in reports.sql_column_sources(spark, data_dir).collect():
+        found[row.component].add(f"{row.output_column}={row.source_column}")
+    assert found == {sql: set(links.split()) for sql, links in SYNTAX.items()}
+
+
 def by_component(data_dir, table):
     grouped = defaultdict(list)
     for row in sorted(read_rows(data_dir, table), key=lambda row: row["row_id"]):

@@ -106,6 +106,12 @@ def with_queries_and_code() -> Canvas:
     computed = "round(o.net + f(c.fee, 1), 2) Total, 'a, b' AS tag"
     copy("mixed", "Total tag vague absent", f"SELECT {computed}, vague {orders} WHERE o.n > 1")
     copy("nested", "id", "SELECT id FROM (SELECT code AS id FROM orders) o")
+    copy("united", "id", "SELECT id FROM a UNION ALL (SELECT id FROM b) UNION SELECT no FROM c")
+    copy("except", "id", "SELECT id FROM a EXCEPT SELECT id FROM b")
+    deep = "SELECT z FROM (SELECT * FROM (SELECT x + y AS z FROM t) i) j"
+    named = f"WITH t AS ({deep}) SELECT z, (SELECT max(v) FROM u) AS m FROM t JOIN w ON w.k = z"
+    copy("named", "z m", named)
+    copy("spliced", "a", 'SELECT " + "a FROM t_" + context.suffix + " WHERE b = 1')
     copy("starred", "id n", f"SELECT c.*, n {orders} LEFT JOIN counter k ON k.n = o.n")
 
     canvas.job = "java"
@@ -113,10 +119,11 @@ def with_queries_and_code() -> Canvas:
     canvas.flow("tDBInput_1", "row1", "tJavaRow_1")
     code = """output_row.a = input_row.b; output_row.total = input_row.a + input_row.b;
         // output_row.b = input_row.b;
-        output_row.text = "input_row.a;" + context.suffix; output_row.part = output_row.a * rate;"""
-    canvas.component("tJavaRow_1", "a b total text part", CODE=code)
+        output_row.text = "input_row.a;" + context.suffix; output_row.part = output_row.a * rate;
+        String t = (String) input_row.a; output_row.local = t.trim();"""
+    canvas.component("tJavaRow_1", "a b total text part local", CODE=code)
     canvas.flow("tJavaRow_1", "row2", "tDBOutput_1")
-    canvas.component("tDBOutput_1", "a b total text part", TABLE="java")
+    canvas.component("tDBOutput_1", "a b total text part local", TABLE="java")
     return canvas
 
 
@@ -134,8 +141,10 @@ def test_columns_are_traced_through_components_and_jobs(
     )
     assert tuples(lineage) == [
         ("counter:n", "counter:n", 1, False),
+        ("except:id", "a:id", 1, True),
         ("java:a", "src:b", 1, True),
         ("java:b", "unresolved", None, None),
+        ("java:local", "src:a", 1, True),
         ("java:part", "src:b", 1, True),
         ("java:part", "unresolved", None, None),
         ("java:text", "constant", None, None),
@@ -148,17 +157,24 @@ def test_columns_are_traced_through_components_and_jobs(
         ("mixed:absent", "unresolved", None, None),
         ("mixed:tag", "constant", None, None),
         ("mixed:vague", "unresolved", None, None),
-        ("nested:id", "unresolved", None, None),
+        ("named:m", "u:v", 1, True),
+        ("named:z", "t:x", 1, True),
+        ("named:z", "t:y", 1, True),
+        ("nested:id", "orders:code", 1, True),
         ("report.xml:body", "rates:rate", 2, True),
         ("report.xml:body", "sales.csv:price", 2, True),
         ("report.xml:body", "staged:amount", 1, False),
         ("report.xml:shop", "unresolved", None, None),
+        ("spliced:a", "unresolved", None, None),
         ("staged:amount", "rates:rate", 1, True),
         ("staged:amount", "sales.csv:price", 1, True),
         ("staged:note", "constant", None, None),
         ("staged:shop", "sales.csv:id_shop", 1, True),
         ("starred:id", "customers:id", 1, True),
         ("starred:n", "counter:n", 1, False),
+        ("united:id", "a:id", 1, True),
+        ("united:id", "b:id", 1, True),
+        ("united:id", "c:no", 1, True),
     ]
 
 
