@@ -104,21 +104,25 @@ def pages_of_shared_lines():
     chance, rows = random.Random(8), []
     for doc_id in range(400):
         common = (f"Part {int(chance.paretovariate(0.6))} of " + "the menu " * 3 for _ in range(4))
-        lines = [*common, f" {body(int(chance.paretovariate(0.4)), 9)}\t", "", body(doc_id + 999, 14)]
+        padded = f" {body(int(chance.paretovariate(0.4)), 9)}\t"
+        lines = [*common, padded, "", body(doc_id + 999, 14)]
         text = "\n".join(chance.sample(lines, chance.randint(1, 7)))
         rows.append((doc_id, text, chance.choice(["a", "a", "a", "b", "b", None])))
     return rows
 
 
+def pages_per_line(pages, normalise):
+    lines = ((host, set(map(normalise, text.split("\n")))) for text, host in pages)
+    return Counter((host, line) for host, own in lines for line in own if line)
+
+
 @pytest.mark.parametrize("copies_count_once", [False, True])
 def test_line_removal_equals_plain_counting(corpus, copies_count_once):
     rows = pages_of_shared_lines()
     pages = [row[1:] for row in rows]
     pages = set(pages) if copies_count_once else pages
     sizes = Counter(host for _, host in pages)
-    counts = Counter(
-        (host, line) for text, host in pages for line in set(map(str.strip, text.split("\n"))) if line
-    )
+    counts = pages_per_line(pages, str.strip)
     common = {key for key, count in counts.items() if count >= 5 and count / sizes[key[0]] > 0.04}
     expected = {
         doc_id: "\n".join(line for line in text.split("\n") if (host, line.strip()) not in common)
@@ -138,9 +142,7 @@ def test_quality_rules_equal_plain_counting(corpus):
     rows, expected = pages_of_shared_lines(), {}
     pages = {row[1:] for row in rows}
     sizes = Counter(host for _, host in pages)
-    counts = Counter(
-        (host, line) for text, host in pages for line in set(map(normalised, text.split("\n"))) if line
-    )
+    counts = pages_per_line(pages, normalised)
     overused = {key for key, count in counts.items() if count > max(10, 0.03 * sizes[key[0]])}
     for doc_id, text, host in rows:
         n_words, _, _, _, repeated, *_ = measures(text)

@@ -82,15 +82,17 @@ def test_scores_equal_a_passage_by_passage_calculation(corpus):
     def plain_score(text):
         pooled, total = 0, 0
         for passage in classifier.passage_features((text or "").encode()):
-            state = np.tanh((passage - weights["mean"]) @ weights["encoder"] + weights["encoder_bias"])
+            centred = passage - weights["mean"]
+            state = np.tanh(centred @ weights["encoder"] + weights["encoder_bias"])
             gate = 1 / (1 + np.exp(-state @ weights["gate"]))
             attention = np.exp((np.tanh(state @ weights["content"]) * gate) @ weights["attention"])
             pooled, total = pooled + attention * state, total + attention
         return 1 / (1 + np.exp(-(pooled / total @ weights["output"] + weights["output_bias"][0])))
 
     rows = [(n, passages(n, n % 6), "web") for n in range(10)] + ODD_ROWS[:5]
-    scores = {row.doc_id: row.score for row in classifier.score_documents(corpus(rows), weights).collect()}
-    assert scores == pytest.approx({doc_id: plain_score(text) for doc_id, text, _ in rows}, rel=1e-4)
+    scores = classifier.score_documents(corpus(rows), weights).select("doc_id", "score")
+    expected = {doc_id: plain_score(text) for doc_id, text, _ in rows}
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-4)
 
 
 @pytest.mark.parametrize(("bound", "expected"), [({"max_documents": 7}, 7), ({"max_bytes": 55}, 5)])

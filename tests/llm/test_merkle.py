@@ -111,4 +111,5 @@ def test_a_lone_document_is_its_own_root(corpus):
 def test_an_empty_table_has_no_root_and_vouches_for_nothing(corpus):
     manifest = merkle.build_manifest(corpus([]))
     assert manifest.root is None
-    assert tuples(merkle.verify_documents(manifest, corpus(ODD_ROWS[-1:])), "verified") == [(False,)]
+    checked = merkle.verify_documents(manifest, corpus(ODD_ROWS[-1:]))
+    assert tuples(checked, "verified") == [(False,)]

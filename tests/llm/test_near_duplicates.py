@@ -112,7 +112,8 @@ def test_long_texts_of_stock_passages_send_few_pairs_to_the_overlap_join(corpus,
     chance, stock = random.Random(2), [prose(seed, 400) for seed in range(40)]
     texts = [[word for part in chance.sample(stock, 10) for word in part] for _ in range(120)]
     texts += [words[:3500] + prose(n, 100) for n, words in enumerate(texts[:5], 100)]
-    sets, counted, links = [shingles(" ".join(words)) for words in texts], [], near_duplicates._links
+    sets = [shingles(" ".join(words)) for words in texts]
+    counted, links = [], near_duplicates._links
 
     def counting_links(pairs, *arguments):
         counted.append(pairs.count())

@@ -66,7 +66,8 @@ def test_documents_are_collapsed_and_odd_rows_pass(corpus):
         words = (text or "").encode().split()
         runs = plain_runs(words) if len(set(words)) < 1000 else []
         kept = plain_collapse(words, runs)
-        expected.append((doc_id, len(words), runs, len(words) - len(kept), b" ".join(kept).decode()))
+        collapsed = b" ".join(kept).decode()
+        expected.append((doc_id, len(words), runs, len(words) - len(kept), collapsed))
     found = periodic_runs.find_periodic_runs(corpus(rows)).collect()
     as_tuples = ((*row[:2], list(map(tuple, row.runs)), *row[3:]) for row in found)
     assert Counter(map(repr, as_tuples)) == Counter(map(repr, expected))
@@ -75,9 +76,8 @@ def test_documents_are_collapsed_and_odd_rows_pass(corpus):
 def test_the_report_names_the_first_of_the_steepest_runs(corpus):
     words = ["x", *"ab" * 13, "y", *"cde" * 25, "z", *"f" * 25]
     report = periodic_runs.periodic_run_report(corpus([(1, " ".join(words), "a"), ODD_ROWS[0]]))
-    listed, collapsed, nothing = (
-        sha256(text).hexdigest() for text in (b"1,26,2\n28,75,3\n104,25,1\n", b"x a b y c d e z f", b"")
-    )
+    texts = b"1,26,2\n28,75,3\n104,25,1\n", b"x a b y c d e z f", b""
+    listed, collapsed, nothing = (sha256(text).hexdigest() for text in texts)
     assert tuples(report) == [
         (1, 3, 28, 75, 3, 25_000, listed, collapsed, 120),
         (9001, 0, None, None, None, None, nothing, nothing, 0),

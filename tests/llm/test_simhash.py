@@ -109,7 +109,8 @@ def test_bits_that_copy_each_other_share_a_partition():
 
 def test_report_on_the_sample_equals_all_pairs(spark, sample_root):
     data_dir = sample_root / "sf0.001"
-    rows = [(row["doc_id"], plain_fingerprint(row["text"])) for row in read_rows(data_dir, "documents")]
+    documents = read_rows(data_dir, "documents")
+    rows = [(row["doc_id"], plain_fingerprint(row["text"])) for row in documents]
     expected = [(row[0], f"{row[1]:016x}", *row[2:]) for row in components_of_all_pairs(rows)]
     assert Counter(tuples(simhash.simhash_report(spark, str(data_dir)))) == Counter(expected)
 
