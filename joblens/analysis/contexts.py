@@ -82,14 +82,15 @@ def variable_audit(documents: DataFrame) -> DataFrame:
 def resolved_settings(documents: DataFrame) -> DataFrame:
     """Each parameter that uses a context variable, with its value in every ``environment``.
 
-    A value can be resolved if it only joins string literals and ``context.NAME`` terms by plus signs.
-    ``status`` is the first that applies: ``code`` if it does more, ``unset`` if the environment gives
-    a variable no value, ``secret`` for a password, else ``resolved``. Only then is there a
-    ``resolved_value``, in which variables stand verbatim. The last parameter or variable of a name
-    counts. Everything is joined within its own file, so no key is larger than one of those.
+    A value can be resolved if it only joins string literals and ``context.NAME`` terms by plus
+    signs. ``status`` is the first that applies: ``code`` if it does more, ``unset`` if the
+    environment gives a variable no value, ``secret`` for a password, else ``resolved``. Only then
+    is there a ``resolved_value``, in which variables stand verbatim. The last parameter or variable
+    of a name counts. Every join stays within one file, so no key is larger than a file.
     """
-    term, blank = rf"{JAVA_STRING}|context\.{WORD}", r"[ \t\r\n]*+"
-    is_plain = F.col("value").rlike(rf"\A{blank}(?:{term})(?:{blank}\+{blank}(?:{term}))*+{blank}\z")
+    term, blank = rf"(?:{JAVA_STRING}|context\.{WORD})", r"[ \t\r\n]*+"
+    is_plain = F.col("value").rlike(rf"\A{blank}{term}(?:{blank}\+{blank}{term})*+{blank}\z")
+    is_literal = F.col("term").startswith('"')
     setting = ["file_path", *JOB, "component", "parameter_name"]
     parameters = unnest(active_nodes(documents), "node_parameters", "parameter").select(
         *setting, "position", "parameter_field", F.col("parameter_value").alias("value")
@@ -99,15 +100,14 @@ def resolved_settings(documents: DataFrame) -> DataFrame:
         .where(F.col("value").contains("context."))
         .withColumn("terms", F.when(is_plain, F.regexp_extract_all("value", F.lit(term), 0)))
         .select(*setting, "parameter_field", F.posexplode_outer("terms").alias("at", "term"))
-        .withColumn("variable_name", F.regexp_extract("term", r"(?s)\Acontext\.(.*)", 1))
+        .withColumn("variable_name", F.when(~is_literal, F.substring_index("term", ".", -1)))
     )
 
-    contexts = elements(documents, "own_contexts", "context").where(F.col("context_name").isNotNull())
+    contexts = elements(documents, "own_contexts", "context").dropna(subset="context_name")
     variable = ["file_path", "context_name", "variable_name"]
     declared = unnest(contexts, "context_own_variables", "variable")
-    variables = first_per_key(declared.where(F.col("variable_name") != ""), variable, F.desc("position"))
+    variables = first_per_key(declared, variable, F.desc("position"))
 
-    is_literal = F.col("term").startswith('"')
     text = F.when(is_literal, java_string_value(F.col("term"))).otherwise(F.col("variable_value"))
     is_secret = (F.col("parameter_field") == "PASSWORD") | (F.col("variable_type") == "id_Password")
     status = (

@@ -31,7 +31,7 @@ def _scope_of(name: str) -> Column:
 
 
 def _uses_in_blocks(wanted: DataFrame, blocks: DataFrame) -> DataFrame:
-    """What each block of a ``scope`` has ``used`` for its column ``name``, or for any if that is null.
+    """What each block of a ``scope`` has ``used`` for its column ``name``; for null, for any.
 
     The parts of a union are matched by place, or by name where a star hides the places.
     """
@@ -89,7 +89,7 @@ def queried_columns(queries: DataFrame, columns: DataFrame, known: DataFrame) ->
     """
     literals_joined = F.regexp_replace("query", r'(?<!\\)"\s*\+\s*"', "")
     java = F.regexp_replace(literals_joined, r'(?<!\\)"\s*\+[^"]*"?', _SPLICED)
-    first_names = F.first("items").over(Window.partitionBy(*READER, "scope").orderBy("block"))["name"]
+    first_names = F.first("items.name").over(Window.partitionBy(*READER, "scope").orderBy("block"))
     blocks = snapshot(
         select_blocks(queries.select(*READER, _sql_of(java).alias("sql")))
         .where(~F.col("is_excluded"))
@@ -169,7 +169,6 @@ def select_list_sources(parameters: DataFrame) -> DataFrame:
 
     As in ``datasets.sql_source_tables``, any name after ``from`` or ``join`` counts as a table.
     """
-    java = F.col("java")
     queries = snapshot(
         parameters.where(
             (F.col("aud_nameelementnode") == "QUERY")
@@ -179,7 +178,8 @@ def select_list_sources(parameters: DataFrame) -> DataFrame:
         .groupBy(*COMPONENT)
         .agg(F.max_by("aud_valueelementnode", "row_id"))
         .toDF(*READER, "java")
-        .withColumns({"sql": _sql_of(java), "tables": tables_in(ascii_lower(flatten_literal(java)))})
+        .withColumn("sql", _sql_of(F.col("java")))
+        .withColumn("tables", tables_in(ascii_lower(flatten_literal("java"))))
     ).rows
 
     qualifier = F.regexp_extract("used", r"\A(.*)\.", 1)

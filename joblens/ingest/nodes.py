@@ -42,8 +42,9 @@ def placements(documents: DataFrame) -> DataFrame:
 
 def parameters(documents: DataFrame, name: str | None = None) -> DataFrame:
     """Every parameter of every component, or those of one ``name``."""
+    wanted = True if name is None else F.col("parameter_name") == name
     return component_rows(
-        carried_parameters(active_nodes(documents), name is None or F.col("parameter_name") == name),
+        carried_parameters(active_nodes(documents), wanted),
         aud_field="parameter_field",
         aud_nameelementnode="parameter_name",
         aud_show=flag("parameter_show"),

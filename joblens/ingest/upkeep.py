@@ -11,7 +11,7 @@ from joblens.tables import CHILD_JOB_CALLS, COMPONENT, JOB, PARAMETERS
 DATA_PARAMETER_NAMES = ("DBNAME", "TYPE", "QUERY", "TABLE", "FILENAME", "TEMPDIR", "sql", "query")
 # The columns that the design tool adds to every reject flow.
 ERROR_COLUMN_NAMES = ("errorCode", "errorMessage")
-# The parameter that switches a component off, and the name and value columns of tables that have it.
+# The parameter that switches a component off, and the name and value columns that can hold it.
 SWITCH = "ACTIVATE"
 SWITCH_COLUMNS = {
     PARAMETERS: ("aud_nameelementnode", "aud_valueelementnode"),

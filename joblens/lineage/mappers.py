@@ -59,7 +59,7 @@ class Mappers:
         return replace(self, large=large_scopes([self.names], MAPPER))
 
     def colocated(self) -> list["Mappers"]:
-        """The mappers in shares, to derive many tables from: those of ordinary size, and any others.
+        """The mappers in shares, to derive many tables from: the ordinary ones, and any others.
 
         The three tables of the first share are shuffled once, into the same buckets by mapper. All
         its joins, windows and aggregations then run without a shuffle. A large mapper would swamp
@@ -203,12 +203,13 @@ class Mappers:
             evidence = union_all(evidence, mentioned.select(*INPUT, F.lit(True).alias("used")))
         verdicts = evidence.groupBy(*INPUT).agg(F.bool_or("used").alias("used"))
         unused = verdicts.where(~F.col("used").eqNullSafe(True)).drop("used")
-        # A union would lose the buckets, so there each kind of text takes its turn.
-        for rows in expressions if self.is_colocated else ():
-            name, options = qualified("input_table", "input_column"), {"whole_word": self.whole_word}
-            unused = join_colocated_mentions(
-                unused, rows, MAPPER, name, "expression", how="left_anti", **options
-            )
+        if self.is_colocated:
+            # A union would lose the buckets, so each kind of text takes its turn.
+            name, whole = qualified("input_table", "input_column"), self.whole_word
+            for rows in expressions:
+                unused = join_colocated_mentions(
+                    unused, rows, MAPPER, name, "expression", whole_word=whole, how="left_anti"
+                )
         return unused
 
     def input_counts(self) -> DataFrame:

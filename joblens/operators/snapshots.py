@@ -46,8 +46,8 @@ def snapshot(rows: DataFrame, total_of: Column | None = None) -> Snapshot:
 def bucketed_snapshot(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
     """Save ``rows`` in buckets, so that Spark need not shuffle them by ``key`` ever again.
 
-    Only a catalog table can tell Spark its buckets. The entry is dropped at once, and the files stay
-    in the shared folder like those of any snapshot.
+    Only a catalog table can tell Spark its buckets. The entry is dropped at once, and the files
+    stay in the shared folder like those of any snapshot.
     """
     spark, buckets = rows.sparkSession, min(buckets, MAX_BUCKETS)
     name = f"joblens_buckets_{uuid.uuid4().hex}"

@@ -95,8 +95,8 @@ class Ingest:
     def phases(self, *preparations: Step, changed: DataFrame | None = None) -> list[list[Step]]:
         """The parse, beside any other ``preparations``, and then the loads.
 
-        Given the ``changed`` jobs, the loads do the upkeep in their own write: those jobs lose their
-        stored table-parameter cells, and tables with switches lose their switched-off components.
+        Given the ``changed`` jobs, the loads do the upkeep in their own write: those jobs lose
+        their stored cells, and tables with switches lose their switched-off components.
         """
         first = [self.parse_step, *self.twin_steps(), *preparations]
         last = [
@@ -183,9 +183,11 @@ class Ingest:
 
         touched, whole_table = None, self._stored(load)
         if load.mode is not Mode.REPLACE and store.warehouse.note(table.name) == MERGED:
-            purged = [keep_matching(whole_table, keys) for keys in (*dropped, inactive) if keys]
+            matched = dropped if inactive is None else [*dropped, inactive]
+            purged = [keep_matching(whole_table, keys) for keys in matched]
             if "registry" in needs:
-                purged.append(delete_matching(whole_table, upkeep.registered_names(needs["registry"])))
+                registered = upkeep.registered_names(needs["registry"])
+                purged.append(delete_matching(whole_table, registered))
             names = union_all(exported, *(rows.select(table.owner) for rows in purged))
             touched = store.warehouse.partitions_of(table.name, names)
 
@@ -266,7 +268,7 @@ def scan_folder(
 
 def ingest_parameters(store: AuditStore, *, stop_after_load: bool = False) -> None:
     """Load the node parameters, delete switched-off components and rebuild the cleaned copy."""
-    ingest = Ingest(store, store.files, [loads.PARAMETERS], job="ingest_parameters")
+    ingest = Ingest(store, store.export, [loads.PARAMETERS], job="ingest_parameters")
     clean_up = [
         [purges.switched_off_step(store, tables.PARAMETERS)],
         [purges.cleaned_parameters_step(store)],

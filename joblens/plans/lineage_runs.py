@@ -99,7 +99,7 @@ def audit_cycle(
     """
     store = AuditStore(spark, data_dir, target)
     warehouse = store.warehouse
-    files = store.files if source is None else partial(list_folder_tree, spark, source)
+    files = store.export if source is None else partial(list_folder_tree, spark, source)
     ingest = Ingest(store, files, loads.ALL_LOADS, job="audit_cycle")
     lineage_jobs = {
         mapper_lineage: [t.name for t in (*plain.COUNTED_TABLES.values(), plain.INPUT_COUNTS)],
@@ -159,8 +159,8 @@ def first_audit(spark: SparkSession, data_dir: str, target: str | None = None) -
     if target is not None:
         supplied = [table for table in tables.XML_TWINS if store.has_supplied(table)]
         stored = AuditStore(spark, data_dir, target, supplied)
-        run_steps(store.warehouse, Ingest(stored, store.files, recipes).twin_steps())
-    run_once(store.warehouse, "first_audit", *Ingest(store, store.files, recipes).phases())
+        run_steps(store.warehouse, Ingest(stored, store.export, recipes).twin_steps())
+    run_once(store.warehouse, "first_audit", *Ingest(store, store.export, recipes).phases())
 
     warehouse, mappers = store.warehouse, stored_mappers(store, PLAIN_MAPPER).measured()
     warehouse.write(plain.INPUT_OUTPUT.name, plain.input_output(mappers))
@@ -175,8 +175,8 @@ def refresh_changed_lineage(
     """Recompute the input-to-output lineage of just the changed jobs, from their exported files.
 
     The table is first derived from the stored audit if it does not exist yet. Nothing is extracted
-    from the files of other jobs; they are only checked for the quarantine. Only the partitions of the
-    changed jobs are rewritten. Returns the table, with ``refreshed`` marking the rows of those jobs.
+    from the files of other jobs; they are only checked for the quarantine. Only the partitions of
+    the changed jobs are rewritten. Returns the table, with ``refreshed`` marking their rows.
     """
     store = AuditStore(spark, data_dir, target)
     warehouse, lineage = store.warehouse, plain.INPUT_OUTPUT

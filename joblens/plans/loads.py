@@ -12,7 +12,7 @@ def _load(
     load: Load, spark: SparkSession, data_dir: str, target: str | None, run_name: str | None
 ) -> DataFrame:
     store = AuditStore(spark, data_dir, target)
-    Ingest(store, store.files, [load], run_name, job="load").run()
+    Ingest(store, store.export, [load], run_name, job="load").run()
     return store.read_keyed(load.table)
 
 

@@ -86,7 +86,8 @@ def business_columns_step(store: AuditStore) -> Step:
     copy = tables.BUSINESS_COLUMNS
 
     def merged(columns: DataFrame, partitions: Partitions) -> DataFrame:
-        return loads.merge_rows(copy, store.read(copy, partitions), upkeep.business_columns(columns))
+        incoming = upkeep.business_columns(columns)
+        return loads.merge_rows(copy, store.read(copy, partitions), incoming)
 
     return _copy_step(store, "refresh", tables.SCHEMA_COLUMNS, copy, merged)
 

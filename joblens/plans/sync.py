@@ -1,10 +1,11 @@
 """Keep the audit tables equal to what one folder holds now, whatever happens to that folder.
 
 An ingest only adds and overwrites. A synchronisation also takes away: the rows of a vanished file
-go, and a superseded version can become current again. Every audit row derives from the current
-files of one name, so only the names whose current file changed are shredded and replaced.
+go, and a superseded version can become current again. An audit row derives from the current files
+of one name, so only the names whose current file changed are shredded and replaced.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import takewhile
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from joblens import tables
 from joblens.ingest import loads, upkeep
-from joblens.ingest.loads import MERGED, Load
+from joblens.ingest.loads import MERGED, Load, Mode
 from joblens.operators.constraints import REJECT_REASON
 from joblens.operators.merge import keep_matching, union_all
 from joblens.operators.snapshots import Snapshot, snapshot
@@ -57,8 +58,9 @@ class Sync(Ingest):
     @cached_property
     def _open_runs(self) -> list[Run]:
         """This run, and the stopped synchronisations directly before it, whose work it finishes."""
-        earlier = (run for run in self.store.warehouse.ledger.runs() if run.number < self.entry.number)
-        stopped = takewhile(lambda run: run.job == SYNC and not run.is_finished, [*earlier][::-1])
+        number, ledger = self.entry.number, self.store.warehouse.ledger
+        earlier = [run for run in reversed(ledger.runs()) if run.number < number]
+        stopped = takewhile(lambda run: run.job == SYNC and not run.is_finished, earlier)
         return [self.entry, *stopped]
 
     @cached_property
@@ -82,8 +84,12 @@ class Sync(Ingest):
         warehouse = self.store.warehouse
         return {k: warehouse.partitions_of(PARSED_FILES, n.rows) for k, n in self._changed.items()}
 
+    def _is_whole(self, load: Load) -> bool:
+        # The documentation of context groups is keyed by a label inside the files, not their name.
+        return self._changed is None or load.mode is Mode.REPLACE
+
     def documents(self, load: Load, partitions: Partitions = None) -> DataFrame:
-        if self._changed is None:
+        if self._is_whole(load):
             return super().documents(load)
         nearby = super().documents(load, self._parsed_partitions[load.kind])
         return nearby.join(self._changed[load.kind].lookup, "name", "left_semi")
@@ -123,34 +129,36 @@ class Sync(Ingest):
     def _is_unchanged(self, kind: str) -> bool:
         return self._changed is not None and self._parsed_partitions[kind] == frozenset()
 
-    def _replacing(self, table: Table, kind: str, rows: DataFrame, note: str | None) -> Update:
-        if self._changed is None:
-            return Update(rows, table.owner, note=note or "")
+    def _replacing(self, table: Table, kind: str, rows: DataFrame) -> Update:
         names = self._changed[kind].lookup.toDF(table.owner)
-        return replace(self.store.warehouse.replacing(table.name, table.owner, names, rows), note=note)
+        return self.store.warehouse.replacing(table.name, table.owner, names, rows)
 
     def _synchronised(self, load: Load) -> Update | None:
         if self._is_unchanged(load.kind):
             return None
+        table, is_whole = load.table, self._is_whole(load)
         rows = loads.apply_load(
             load,
             self.documents(load),
             self._stored(load),
             inactive=self._inactive(load, with_upkeep=True),
-            whole_table=None if self._changed is None else self.store.read(load.table),
+            whole_table=None if is_whole else self.store.read(table),
             **self._needs(load),
         )
-        return self._replacing(load.table, load.kind, rows, MERGED)
+        if is_whole:
+            return Update(rows, table.owner, note=MERGED)
+        return self._replacing(table, load.kind, rows)
 
-    def _copied(self, source: Table, copy: Table, derive) -> Update | None:
+    def _copied(
+        self, source: Table, copy: Table, derive: Callable[[DataFrame], DataFrame]
+    ) -> Update | None:
         if self._is_unchanged(workspace.JOB_ITEM):
             return None
-        rows = self.store.read(source)
-        if self._changed is not None:
-            names = self._changed[workspace.JOB_ITEM].lookup.toDF(source.owner)
-            nearby = self.store.read(source, self.store.warehouse.partitions_of(source.name, names))
-            rows = keep_matching(nearby, names)
-        return self._replacing(copy, workspace.JOB_ITEM, derive(rows), None)
+        if self._changed is None:
+            return Update(derive(self.store.read(source)), copy.owner, note="")
+        names = self._changed[workspace.JOB_ITEM].lookup.toDF(source.owner)
+        nearby = self.store.read(source, self.store.warehouse.partitions_of(source.name, names))
+        return self._replacing(copy, workspace.JOB_ITEM, derive(keep_matching(nearby, names)))
 
     def synchronise(self) -> DataFrame:
         """Do or finish the run, free what it replaced, and report what it changed."""
@@ -177,7 +185,7 @@ class Sync(Ingest):
 
 
 def _differences(before: Warehouse, after: Warehouse) -> DataFrame:
-    """Each table's rows per project, and those gained and lost. Only rewritten ones are compared."""
+    """Each table's rows per project, and those gained and lost in its rewritten partitions."""
     sizes, signed_rows = [], []
     for table in AUDIT_TABLES:
         name = F.lit(table.name).alias("table_name")

@@ -24,7 +24,7 @@ from joblens.operators.partitioning import hot_keys
 from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import first_per_key
 from joblens.sources import folders, workspace
-from joblens.sources.warehouse import Update, Warehouse, partition_of
+from joblens.sources.warehouse import Partitions, Update, Warehouse, partition_of
 
 # The side output of this table is the quarantine.
 PARSED_FILES = "parsed_files"
@@ -42,11 +42,14 @@ def parsed_schema(parts: Collection[str]) -> StructType:
     return schema.add("digest", "string").add("is_current", "boolean")
 
 
+def _stored(warehouse: Warehouse, schema: StructType, partitions: Partitions = None) -> DataFrame:
+    usable = warehouse.read(PARSED_FILES, schema, partitions=partitions)
+    return union_all(usable, warehouse.rejects(PARSED_FILES, schema, partitions=partitions))
+
+
 def manifest(warehouse: Warehouse) -> DataFrame:
     """Every file of the export that was parsed last, with its stamp, digest and verdict."""
-    schema = parsed_schema(())
-    usable, quarantined = warehouse.read(PARSED_FILES, schema), warehouse.rejects(PARSED_FILES, schema)
-    return union_all(usable, quarantined)
+    return _stored(warehouse, parsed_schema(()))
 
 
 def _rivals() -> Column:
@@ -76,7 +79,7 @@ class _Parser:
         return workspace.parse_rivals(best_first, parts, read).drop("rivals", "inner_path")
 
     def parse(self, files: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """A row per file. The ``known`` ones have their verdict, and are read only to be current."""
+        """A row per file. The ``known`` ones have a verdict, and are read only to be current."""
         unread = files if known is None else delete_matching(files, known.select("file_path"))
         unread = unread.withColumn("digest", F.lit(None).cast("string"))
         crowded = hot_keys([unread], ["rivals"], MAX_RIVALS)
@@ -92,7 +95,8 @@ class _Parser:
         usable = known.where(F.col(REJECT_REASON).isNull())
         best = first_per_key(usable, workspace.rival_key(), *workspace.best_first(self.numeric))
         best = snapshot(best.select("file_path", "digest")).lookup
-        beaten = delete_matching(known, best.select("file_path")).withColumn("is_current", F.lit(False))
+        beaten = delete_matching(known, best.select("file_path"))
+        beaten = beaten.withColumn("is_current", F.lit(False))
         contestants = unread.unionByName(files.join(best, "file_path"))
         return union_all(self._parse(contestants, self.parts), beaten)
 
@@ -128,14 +132,12 @@ def parse_export(
     affected = snapshot(differing.select("rivals", "name").distinct())
     if not affected.count:
         return Update(files, "name", frozenset())
-    touched, groups = warehouse.partitions_of(PARSED_FILES, affected.rows), affected.lookup.drop("name")
+    touched = warehouse.partitions_of(PARSED_FILES, affected.rows)
+    groups = affected.lookup.select("rivals")
     files = snapshot(keep_matching(files, groups)).rows
     known = snapshot(keep_matching(seen, files.select(*_STAMP)).drop("rivals")).rows
     count = warehouse.partitions if touched is None else warehouse.partition_count(PARSED_FILES)
     fresh = _Parser(parts, numeric, folders.reading_tasks(files), count).parse(files, known)
-    stored = union_all(
-        warehouse.read(PARSED_FILES, schema, partitions=touched),
-        warehouse.rejects(PARSED_FILES, schema, partitions=touched),
-    )
-    kept = stored.withColumn("rivals", _rivals()).join(groups, "rivals", "left_anti").drop("rivals")
+    stored = _stored(warehouse, schema, touched).withColumn("rivals", _rivals())
+    kept = stored.join(groups, "rivals", "left_anti").drop("rivals")
     return Update(union_all(fresh, kept), "name", touched, is_arranged=True)

@@ -17,7 +17,8 @@ class FileSystem:
         """What lies directly in a folder, in order; nothing if there is no such folder."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
+        entries = self._files.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

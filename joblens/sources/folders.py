@@ -64,7 +64,7 @@ def _folder_entries(files: fs.FileSystem, folder: str) -> Iterator[tuple]:
         with os.scandir(folder) as entries:
             for entry in entries:
                 if entry.is_dir() or entry.is_file():
-                    # Copying tools set the time of modification back, but cannot set that of change.
+                    # Copying tools can set the time of modification back, but not that of change.
                     status = entry.stat()
                     yield entry.name, entry.is_dir(), status.st_size, status.st_ctime_ns
     else:
@@ -170,7 +170,8 @@ def list_folder_tree(
     is_wanted = F.regexp_extract("file_path", r"\.[^./]*\z", 0).isin(*wanted)
     if extensions:
         files = files.where(is_wanted)
-    if files.where(F.split_part(full_path, F.lit("/"), F.lit(2)).isin(*AREAS) & is_wanted).isEmpty():
+    in_an_area = F.split_part(full_path, F.lit("/"), F.lit(2)).isin(*AREAS)
+    if files.where(in_an_area & is_wanted).isEmpty():
         log.warning("%s has no %s file in WORKSPACE/AREA, with AREA in %s", folder, wanted, AREAS)
     workspace = F.substring_index(full_path, "/", 1)
     listed = files.select(full_path, workspace, F.lit(uri), "file_path", "size", "modified")

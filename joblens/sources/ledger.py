@@ -41,7 +41,7 @@ class Ledger:
         """All runs, oldest first."""
         names = set(self._files.names(self._folder))
         entries = filter(None, map(_ENTRY.fullmatch, sorted(names)))
-        return [Run(int(entry[1]), entry[2], entry[3], f"{entry[0]}.done" in names) for entry in entries]
+        return [Run(int(run[1]), run[2], run[3], f"{run[0]}.done" in names) for run in entries]
 
     def unfinished(self) -> list[Run]:
         """The runs since the last finished one, oldest first."""

@@ -60,7 +60,7 @@ class AuditStore:
         return rows.where(F.col("aud_componentname") == tables.XML_MAPPER)
 
     def partitions_holding(self, table: Table, keys: DataFrame) -> Partitions:
-        """The partitions that have a row matching ``keys``. Only those of the keys are looked at."""
+        """The partitions that have a row matching ``keys``; only the keys' own are looked at."""
         candidates = self.warehouse.partitions_of(table.name, keys)
         if not candidates:
             return candidates
@@ -82,9 +82,13 @@ class AuditStore:
         others = self.read(table).where(~F.col("aud_componentname").eqNullSafe(tables.XML_MAPPER))
         return union_all(others, self.read(twin)).select(*table.column_names)
 
+    def export(self) -> DataFrame:
+        """The exported files."""
+        return self.read(tables.WORKSPACE_FILES)
+
     def files(self) -> DataFrame:
         """The exported files, spread over all cores since parsing costs far more than reading."""
-        return fill_cores(self.read(tables.WORKSPACE_FILES), "file_path")
+        return fill_cores(self.export(), "file_path")
 
     def read_keyed(self, table: Table) -> DataFrame:
         """The table as its users see it: key columns first, and no bookkeeping."""

@@ -116,7 +116,8 @@ class Warehouse:
         if update is not None:
             if update.partitions == frozenset():
                 return
-            mode, layout = FULL if update.partitions is None else PATCH, self._layout_of(table, update)
+            mode = FULL if update.partitions is None else PATCH
+            layout = self._layout_of(table, update)
             if layout.partitions > 1:
                 rows = _with_partition(rows, layout, update.is_arranged)
                 folder_columns.append(PARTITION)
@@ -291,8 +292,9 @@ class Warehouse:
     def _start_version(self, table: str, mode: str, label: str, layout: Layout | None) -> Version:
         history, home = self._history(table), f"{self.root}/{table}"
         number = history[-1].number + 1 if history else 1
-        history.append(versions.start_version(self._files, home, number, mode, _checked(label), layout))
-        return history[-1]
+        version = versions.start_version(self._files, home, number, mode, _checked(label), layout)
+        history.append(version)
+        return version
 
     def _data_folders(
         self, table: str, rejected: bool, label: str | None = None, partitions: Partitions = None

@@ -144,12 +144,12 @@ def parse_first_well_formed(
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, decided = text_reader and text_reader(), None
         for batch in batches:
-            start, size, documents = 0, 0, []
+            start, size, documents, texts = 0, 0, [], None if read else batch["file_text"]
             for at, row in enumerate(batch.select([*kept.names, "digest"]).to_pylist()):
                 is_open = row["rivals"] not in (decided, None)
                 document = {"digest": row["digest"]}
                 if is_open or (row["rivals"] and not row["digest"]):
-                    text = (read(row) or "").encode() if read else batch["file_text"][at].as_buffer()
+                    text = (read(row) or "").encode() if read else texts[at].as_buffer()
                     document = _document(text, top if is_open else nothing)
                     document["digest"] = hashlib.sha256(text or b"").hexdigest()
                     size += len(text or b"")

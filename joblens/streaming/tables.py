@@ -20,7 +20,7 @@ BatchPlan = Callable[[DataFrame, str], list[list[Step]]]
 
 
 def reject_step(table: str, rows: Callable[[], DataFrame]) -> Step:
-    """Add those of the ``rows`` that have a reject reason, if any, to the side output of a table."""
+    """Add the ``rows`` that have a reject reason, if any, to the side output of a table."""
 
     def rejected() -> DataFrame | None:
         found = rows().where(F.col(REJECT_REASON).isNotNull())

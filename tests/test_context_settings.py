@@ -36,7 +36,8 @@ def test_settings_are_resolved_per_environment(spark, tmp_path):
     files = [job_file("P.a_1", *contexts, node("tDB_1", *settings), switched_off)]
     files.append(job_file("P.without_environments_1", node("tDB_1", *settings)))
 
-    resolved = reports.resolve_context_settings(spark, write_tables(tmp_path, workspace_files=files))
+    data_dir = write_tables(tmp_path, workspace_files=files)
+    resolved = reports.resolve_context_settings(spark, data_dir)
     outcomes = dict(enumerate(OUTCOMES.values())) | {"PASS": ("secret", "secret")}
     assert set(tuples(resolved)) == {
         ("P", "a", "tDB_1", str(name), place)

@@ -71,7 +71,7 @@ def code_of(store) -> dict:
     return dict(tuples(code, "namejob", "aud_valueelementnode"))
 
 
-def test_a_first_ingest_opens_each_file_once_and_a_second_only_changed_ones(store, tmp_path, opened):
+def test_an_ingest_opens_each_file_once_and_the_next_only_changed_ones(store, tmp_path, opened):
     def run():
         ingest.Ingest(store, listing_of(store, tmp_path), [loads.PARAMETERS]).run()
         return code_of(store)
@@ -130,10 +130,14 @@ def test_a_stopped_synchronisation_is_finished_though_the_folder_went_back(
 
     lay_out(export, [job("new_1", "new")])
     write = Warehouse.write
+
+    def unreliable(warehouse, table, *arguments, **options):
+        if table == tables.NODES.name:
+            raise OSError("made to fail")
+        write(warehouse, table, *arguments, **options)
+
     with monkeypatch.context() as patched, pytest.raises(RunFailed):
-        patched.setattr(
-            Warehouse, "write", lambda w, t, *a, **k: write(w, t, *a, **k) if t != "aud_node" else 1 / 0
-        )
+        patched.setattr(Warehouse, "write", unreliable)
         run()
     assert "new" in code_of(store)
 

@@ -104,8 +104,9 @@ def test_freeing_spares_an_unfinished_run_and_what_other_processes_wrote(
 def test_an_ingest_of_one_job_rewrites_one_partition_of_each_table(spark, tmp_path, target):
     def run(folder, names, value):
         schema = xml("metadata", xml("column", name="c", type=value), connector="FLOW", name="m")
-        files = [job_file(f"P.{n}_1", node("t_1", parameter("TABLE", value), schema)) for n in names]
-        data_dir = write_tables(tmp_path / folder, workspace_files=files, audit_jobs=registry(*NAMES))
+        component = node("t_1", parameter("TABLE", value), schema)
+        files, jobs = [job_file(f"P.{name}_1", component) for name in names], registry(*NAMES)
+        data_dir = write_tables(tmp_path / folder, workspace_files=files, audit_jobs=jobs)
         store = AuditStore(spark, data_dir, target)
         ingest.Ingest(store, store.files, [PARAMETERS, SCHEMA_COLUMNS]).run_with_upkeep()
         return store, {table: store.read(table).inputFiles() for table in written}
@@ -126,7 +127,8 @@ def test_a_load_purges_stale_jobs_from_partitions_it_has_no_file_for(spark, tmp_
     files = [job_file(f"P.{name}_1", node("tJava_1")) for name in NAMES]
     loads.load_nodes(spark, write_tables(tmp_path, workspace_files=files), target)
     later = next_week(tmp_path, workspace_files=files[:1], audit_jobs=registry(*NAMES[:30]))
-    assert {row.namejob for row in loads.load_nodes(spark, later, target).collect()} == {*NAMES[:30]}
+    loaded = loads.load_nodes(spark, later, target)
+    assert {row.namejob for row in loaded.collect()} == set(NAMES[:30])
 
 
 def test_purging_one_job_reads_one_partition(spark, tmp_path, target):
@@ -167,7 +169,8 @@ def test_the_disk_use_of_a_stream_stays_flat_and_it_restarts(spark, warehouse, t
             rows = [row | {"aud_nameelementnode": "p"}]
             write_table(tmp_path / "inbox" / f"{batch:02d}.parquet", tables.PARAMETERS, rows)
         reader = spark.readStream.schema(tables.PARAMETERS.schema).option("maxFilesPerTrigger", 1)
-        parameters.follow_parameters(reader.parquet(f"{tmp_path}/inbox"), warehouse).awaitTermination()
+        arrivals = reader.parquet(f"{tmp_path}/inbox")
+        parameters.follow_parameters(arrivals, warehouse).awaitTermination()
         home = Path(warehouse.root, parameters.LIVE_PARAMETERS.name)
         return max(len(parquet_files(home)), len(list(home.iterdir())))
 
@@ -177,7 +180,7 @@ def test_the_disk_use_of_a_stream_stays_flat_and_it_restarts(spark, warehouse, t
     assert dict(tuples(live, "namejob", "rows_seen")) == {NAMES[n]: 7 + (n == 0) for n in range(7)}
 
 
-def test_a_sweep_keeps_the_last_row_of_each_key_and_then_frees_nothing(spark, data_dir, model, target):
+def test_a_sweep_keeps_each_key_s_last_row_and_then_frees_nothing(spark, data_dir, model, target):
     expected = []
     for table in (*tables.STORED_TABLES, *tables.XML_TWINS.values()):
         stored = model.rows[table.name]

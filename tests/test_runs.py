@@ -120,7 +120,8 @@ def test_a_corrected_load_replaces_the_rows_of_its_run_and_no_others(spark, tmp_
     def load(name, run_name):
         entry = xml("mapperTableEntries", name="v")
         variables = node("tXMLMap_1", xml("nodeData", xml("varTables", entry, name="Var")))
-        files = [job_file(f"P.{name}_1", variables), file_row("P/conf/scheduler_1.csv", f"host\n{name}")]
+        files = [job_file(f"P.{name}_1", variables)]
+        files.append(file_row("P/conf/scheduler_1.csv", f"host\n{name}"))
         data_dir = write_tables(tmp_path / name, workspace_files=files, audit_jobs=registry(*"abc"))
         jobs = loads.load_xml_mapper_variables(spark, data_dir, target, run_name=run_name)
         hosts = transfers.import_settings(spark, data_dir, target, run_name=run_name)
