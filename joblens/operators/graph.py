@@ -3,7 +3,8 @@
 Edges are rows of ``scope``, ``source`` and ``target``. Nodes are structs, and no edge leaves its
 scope, such as a project or a job. Nearly all scopes are small, and a pass over the whole data per
 step of the longest path would be wasted on them. So scopes are counted first: each small one is
-searched by a single task after one shuffle, and only the large ones by iterated joins.
+searched by a single task after one shuffle, and only the large ones by iterated joins, for which
+their nodes are numbered first.
 """
 
 from collections.abc import Callable
@@ -62,6 +63,25 @@ def _deal_origins(rows: DataFrame) -> DataFrame:
     )
 
 
+def _by_numbers(
+    edges: DataFrame, with_joins: Callable[[DataFrame], DataFrame], result: pa.Schema
+) -> DataFrame:
+    """Search with a number in place of each node's text, since every iteration shuffles them."""
+    texts = edges.select(F.explode(F.array("source", "target")).alias("text")).distinct()
+    nodes = snapshot(texts.withColumn("number", F.monotonically_increasing_id())).rows
+
+    def translated(rows: DataFrame, columns: list[str], given: str, wanted: str) -> DataFrame:
+        for column in columns:
+            lookup = nodes.select(F.col(given).alias(column), F.col(wanted).alias("_other"))
+            rows = rows.join(lookup, column).drop(column).withColumnRenamed("_other", column)
+        return rows
+
+    numbered = translated(edges, ["source", "target"], "text", "number").select(*edges.columns)
+    found = with_joins(snapshot(numbered).rows)
+    of_nodes = [field.name for field in result if field.type == pa.string()]
+    return translated(found, of_nodes, "number", "text")
+
+
 def _search(
     edges: DataFrame,
     in_task: graph_tasks.Search,
@@ -77,7 +97,8 @@ def _search(
         if large.count:
             scopes = large.lookup.select("scope")
             small = delete_matching(saved.rows, scopes)
-            found.append(with_joins(snapshot(keep_matching(saved.rows, scopes).drop("scope")).rows))
+            of_large = snapshot(keep_matching(saved.rows, scopes).drop("scope")).rows
+            found.append(_by_numbers(of_large, with_joins, result))
     if has_origins:
         small = _deal_origins(small)
     tasks = max(edges.sparkSession.sparkContext.defaultParallelism, saved.count // _EDGES_PER_TASK)

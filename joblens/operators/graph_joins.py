@@ -9,9 +9,12 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblens.operators.merge import keep_matching
-from joblens.operators.snapshots import Snapshot, snapshot
+from joblens.operators.merge import keep_matching, union_all
+from joblens.operators.partitioning import hot_keys
+from joblens.operators.snapshots import Snapshot, bucketed_snapshot, snapshot
 
+# A search keeps about this many edges in a bucket, and no node that has more of its own.
+BUCKET_EDGES = 5_000_000
 # How many levels a search piles up before it merges what it has seen, and what it has found.
 _SEEN_LEVELS = 4
 _FOUND_LEVELS = 32
@@ -19,15 +22,27 @@ _FOUND_LEVELS = 32
 _TRIM_WHILE_KEEPING = 0.9
 
 
+def _shuffled_once(steps: DataFrame) -> list[DataFrame]:
+    """The edges in buckets by ``node``, and apart those of any hubs, whose join Spark splits."""
+    buckets = max(steps.sparkSession.sparkContext.defaultParallelism, steps.count() // BUCKET_EDGES)
+    hubs = hot_keys([steps], ["node"], BUCKET_EDGES)
+    if not hubs.count:
+        return [bucketed_snapshot(steps, ["node"], buckets)]
+    ordinary, of_hubs = (steps.join(hubs.lookup, "node", how) for how in ("left_anti", "left_semi"))
+    return [bucketed_snapshot(ordinary, ["node"], buckets), snapshot(of_hubs).rows]
+
+
 def reachable(rows: DataFrame) -> DataFrame:
-    """Breadth-first search from all origins at once, one join per level."""
+    """Breadth-first search from all origins at once. Each level's frontier goes to the edges."""
     steps = rows.where(~F.col("is_start")).select(F.col("source").alias("node"), "target")
+    shares = _shuffled_once(steps)
     frontier = rows.where(F.col("is_start")).select(
         F.col("source").alias("origin"), F.col("target").alias("node")
     )
     seen, found = frontier, frontier.withColumn("distance", F.lit(0))
     for distance in itertools.count(1):
-        reached = frontier.join(steps, "node").select("origin", F.col("target").alias("node"))
+        followed = union_all(*(frontier.join(share, "node") for share in shares))
+        reached = followed.select("origin", F.col("target").alias("node"))
         new = snapshot(reached.distinct().join(seen, ["origin", "node"], "left_anti"))
         if not new.count:
             return found

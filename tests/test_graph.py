@@ -1,11 +1,13 @@
 """Each search gives the brute-force answer, inside a task and as iterated joins alike."""
 
 import random
+import re
 
 import pytest
 
 from joblens.operators import graph, graph_joins
 from tests.support import tuples
+from tests.test_query_plans import plan_of
 
 
 @pytest.fixture(params=[graph.SMALL_SCOPE_EDGES, 20])
@@ -60,6 +62,7 @@ def labelled_groups(labels) -> set[frozenset]:
 @pytest.mark.usefixtures("either_way")
 def test_each_origin_reaches_nodes_by_the_shortest_path(spark, monkeypatch):
     monkeypatch.setattr(graph_joins, "_FOUND_LEVELS", 3)
+    monkeypatch.setattr(graph_joins, "BUCKET_EDGES", 1)
     monkeypatch.setattr(graph, "STARTS_PER_TASK", 1)
     origins = [("big", 0), ("big", 21), ("big", 45), ("big", 99), ("small", 1)]
     start = frame(spark, [(node, node) for node in origins]).toDF("scope", "origin", "node")
@@ -80,6 +83,12 @@ def test_strongly_connected_components(spark):
     assert labelled_groups(labels) == mutual_groups(EDGES)
 
 
+def test_a_level_of_a_large_search_does_not_shuffle_the_edges(spark):
+    (edges,) = graph_joins._shuffled_once(spark.range(100).selectExpr("id AS node", "id AS target"))
+    level = spark.range(10).toDF("node").hint("merge").join(edges, "node")
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(level))) == 1
+
+
 def test_paths_have_no_length_limit(spark):
     ring = frame(spark, [(("s", n), ("s", (n + 1) % 5000)) for n in range(5000)])
     start = ring.where("source.id = 0").selectExpr("scope", "source AS node")
