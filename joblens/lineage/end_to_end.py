@@ -24,7 +24,7 @@ from joblens.lineage.mappers import MAPPER, OUTPUT, VARIABLE, Mappers
 from joblens.lineage.row_code import code_sources, is_constant
 from joblens.lineage.transitive import computation_steps
 from joblens.operators.graph import reachable
-from joblens.operators.merge import delete_matching, mark_matching
+from joblens.operators.merge import delete_matching, mark_matching, union_all
 from joblens.operators.partitioning import tiled_join
 from joblens.operators.snapshots import snapshot
 from joblens.operators.windows import latest_per_key
@@ -106,8 +106,12 @@ def _through_other_components(
     assigned, sources = code_sources(row_code)
     sources, is_hidden = snapshot(sources).rows, F.col("input_column").isNull()
     own_column = _column_at("component", _SCHEMA_PORT, "output_column")
-    ends = assigned.select(own_column.alias("node"), F.lit(CONSTANT).alias("status")).union(
-        sources.where(is_hidden).select(own_column, F.lit(UNRESOLVED))
+    node = own_column.alias("node")
+    ends = union_all(
+        assigned.select(node, F.lit(CONSTANT).alias("status")),
+        sources.where(is_hidden).select(
+            node, F.lit(UNRESOLVED).alias("status"), F.lit("java").alias("lost_in")
+        ),
     )
     coded = row_code.select(*COMPONENT).toDF(*MAPPER)
 
@@ -147,6 +151,7 @@ def _read_ends(named: DataFrame, queries: DataFrame, columns: DataFrame) -> Data
         _column_at("component", _SCHEMA_PORT, "column_name").alias("node"),
         status.alias("status"),
         F.when(is_stored, _stored_column("source_column")).alias("stored"),
+        F.when(status == UNRESOLVED, "query").alias("lost_in"),
     )
 
 
@@ -163,15 +168,20 @@ def _sources_within_jobs(written: DataFrame, edges: DataFrame, ends: DataFrame)
     # A node that is no end and leads nowhere is where a trace is lost.
     passages = edges.select(F.col("source").alias("node"), F.lit(CONSTANT).alias("status"))
     explained = ends.unionByName(passages, allowMissingColumns=True).distinct()
+    place = F.when(F.col("node.port") != _SCHEMA_PORT, "mapper").otherwise("flow")
+    lost_in = F.when(F.col("status").isNull(), place).otherwise(F.col("lost_in"))
+    places = F.array_join(F.sort_array(F.collect_set("lost_in")), ",")
     met = (
         reached.join(explained, "node", "left")
         .select(
             F.col("origin").alias("written"),
             F.coalesce("status", F.lit(UNRESOLVED)).alias("status"),
             "stored",
+            lost_in.alias("lost_in"),
         )
         .where(F.col("status") != CONSTANT)
-        .distinct()
+        .groupBy("written", "status", "stored")
+        .agg(F.nullif(places, F.lit("")).alias("lost_in"))
     )
     return written.join(met, "written", "left").fillna({"status": CONSTANT})
 
@@ -192,6 +202,8 @@ def written_column_sources(
 
     A column whose trace is lost within its job, wholly or in part, has an unresolved row, and one
     that derives from no column at all a constant row. The source columns of both are null.
+    ``lost_in`` lists where the trace was lost: in a reader's ``query``, in ``java`` code, at a
+    ``mapper`` column without a usable expression, or in a ``flow`` that does not carry the column.
     """
     kind, name = F.col("aud_componentname"), F.col("aud_nameelementnode")
     settings = snapshot(
@@ -218,9 +230,7 @@ def written_column_sources(
     mapper_edges, mapper_ends = _through_mappers(mappers, flows)
     other_edges, code_ends = _through_other_components(columns, cells, row_code, flows)
     edges = snapshot(mapper_edges.unionByName(other_edges)).rows
-    ends = _read_ends(named, queries, columns).unionByName(
-        mapper_ends.unionByName(code_ends), allowMissingColumns=True
-    )
+    ends = union_all(_read_ends(named, queries, columns), mapper_ends, code_ends)
     written = named.where(~F.col("reads")).select(
         _column_at("component", _SCHEMA_PORT, "column_name").alias("written"),
         _stored_column("column_name").alias("fills"),
@@ -254,5 +264,6 @@ def written_column_sources(
             (F.col("distance") + 1).alias("jobs_crossed"),
             (~F.col("is_written")).alias("is_original"),
             "status",
+            "lost_in",
         )
     )

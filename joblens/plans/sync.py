@@ -72,8 +72,9 @@ class Sync(Ingest):
         first, runs = self._open_runs[-1].number, self.store.warehouse.ledger.runs()
         if [run.job for run in runs if run.number == first - 1] != [SYNC]:
             return None
-        changes = self.store.read(FILE_CHANGES).where(F.col("run_number") >= first)
-        names = snapshot(changes.where("changes_audit").select("kind", "name").distinct())
+        is_pending = (F.col("run_number") >= first) & F.col("changes_audit")
+        changes = self.store.read(FILE_CHANGES).where(is_pending)
+        names = snapshot(changes.select("kind", "name").distinct())
         return {
             kind: replace(names, rows=names.rows.where(F.col("kind") == kind).select("name"))
             for kind in workspace.KINDS
@@ -111,6 +112,7 @@ class Sync(Ingest):
             "file_path", F.struct("kind", "name", "digest", "status").alias("then")
         )
         is_same = F.struct("kind", "name", "digest", "status") == F.col("then")
+        is_or_was_current = F.lit(CURRENT).isin(F.col("status"), F.col("then.status"))
         return (
             now.join(then, "file_path", "full")
             .where(~is_same.eqNullSafe(True))
@@ -122,7 +124,7 @@ class Sync(Ingest):
                 "size",
                 "digest",
                 F.coalesce("status", F.lit(REMOVED)).alias("status"),
-                F.lit(CURRENT).isin(F.col("status"), F.col("then.status")).alias("changes_audit"),
+                is_or_was_current.eqNullSafe(True).alias("changes_audit"),
             )
         )
 

@@ -133,9 +133,10 @@ def test_columns_are_traced_through_components_and_jobs(
 ):
     monkeypatch.setattr("joblens.operators.graph.SMALL_SCOPE_EDGES", small_scope_edges)
     rows = {table: stored * 2 for table, stored in with_queries_and_code().rows.items()}
+    outcome = F.concat_ws(" in ", "status", "lost_in")
     lineage = reports.source_to_target_lineage(spark, write_tables(tmp_path, **rows)).select(
         F.concat_ws(":", "target_dataset", "target_column"),
-        F.coalesce(F.concat("source_dataset", F.lit(":"), "source_column"), "status"),
+        F.coalesce(F.concat("source_dataset", F.lit(":"), "source_column"), outcome),
         "jobs_crossed",
         "is_original",
     )
@@ -143,10 +144,10 @@ def test_columns_are_traced_through_components_and_jobs(
         ("counter:n", "counter:n", 1, False),
         ("except:id", "a:id", 1, True),
         ("java:a", "src:b", 1, True),
-        ("java:b", "unresolved", None, None),
+        ("java:b", "unresolved in flow", None, None),
         ("java:local", "src:a", 1, True),
         ("java:part", "src:b", 1, True),
-        ("java:part", "unresolved", None, None),
+        ("java:part", "unresolved in java", None, None),
         ("java:text", "constant", None, None),
         ("java:total", "src:a", 1, True),
         ("java:total", "src:b", 1, True),
@@ -154,9 +155,9 @@ def test_columns_are_traced_through_components_and_jobs(
         ("joined:id", "orders:id", 1, True),
         ("mixed:Total", "customers:fee", 1, True),
         ("mixed:Total", "orders:net", 1, True),
-        ("mixed:absent", "unresolved", None, None),
+        ("mixed:absent", "unresolved in query", None, None),
         ("mixed:tag", "constant", None, None),
-        ("mixed:vague", "unresolved", None, None),
+        ("mixed:vague", "unresolved in query", None, None),
         ("named:m", "u:v", 1, True),
         ("named:z", "t:x", 1, True),
         ("named:z", "t:y", 1, True),
@@ -164,8 +165,8 @@ def test_columns_are_traced_through_components_and_jobs(
         ("report.xml:body", "rates:rate", 2, True),
         ("report.xml:body", "sales.csv:price", 2, True),
         ("report.xml:body", "staged:amount", 1, False),
-        ("report.xml:shop", "unresolved", None, None),
-        ("spliced:a", "unresolved", None, None),
+        ("report.xml:shop", "unresolved in mapper", None, None),
+        ("spliced:a", "unresolved in query", None, None),
         ("staged:amount", "rates:rate", 1, True),
         ("staged:amount", "sales.csv:price", 1, True),
         ("staged:note", "constant", None, None),
@@ -292,5 +293,5 @@ def test_tracing_all_columns_at_once_equals_tracing_each(spark, data_dir, databa
         store.read(tables.CONNECTIONS),
         stored_mappers(store, *MAPPERS),
     )
-    traced = lineage.where(F.col("status") == "traced").drop("status")
+    traced = lineage.where(F.col("status") == "traced").drop("status", "lost_in")
     assert Counter(tuples(traced)) == Counter(Tracer(data_dir, database).lineage())
