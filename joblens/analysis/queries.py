@@ -83,7 +83,9 @@ def queried_columns(queries: DataFrame, columns: DataFrame, known: DataFrame) ->
     A column belongs to the select item of its name, or else to a ``*``, and is followed into every
     part of a union and down through subqueries, named or not, to any depth. A bare name in a join
     is given to the one table that is ``known`` (``nameproject``, ``dataset``, ``source_column``) to
-    have it. Returns a row per source, with its ``dataset`` and ``source_column`` in lower case.
+    have it, or from which a one-table query of the project selects it.
+
+    Returns a row per source, with its ``dataset`` and ``source_column`` in lower case.
     Both are null if the column ``is_constant`` or a source is not certain. A text without a
     ``select`` gives no row.
     """
@@ -95,7 +97,16 @@ def queried_columns(queries: DataFrame, columns: DataFrame, known: DataFrame) ->
         .where(~F.col("is_excluded"))
         .withColumn("first_names", first_names)
     ).rows
-    known = known.distinct().withColumn("is_known", F.lit(True))
+    selected_alone = (
+        blocks.where((F.size("tables") == 1) & (F.col("scope") == TOP_SCOPE))
+        .where(F.size("named_subqueries") == 0)
+        .withColumn("used", F.explode(F.flatten("items.uses")))
+        .select("nameproject", F.col("tables")[0]["name"], F.substring_index("used", ".", -1))
+        .toDF("nameproject", "dataset", "source_column")
+        .where(_scope_of("dataset").isNull())
+    )
+    known = snapshot(known.unionByName(selected_alone).distinct()).rows
+    known = known.withColumn("is_known", F.lit(True))
     offered = blocks.where(F.col("scope") != TOP_SCOPE).select(
         *READER,
         F.concat(F.lit("__"), "scope").alias("dataset"),

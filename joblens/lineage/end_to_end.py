@@ -26,7 +26,7 @@ from joblens.lineage.transitive import computation_steps
 from joblens.operators.graph import reachable
 from joblens.operators.merge import delete_matching, mark_matching, union_all
 from joblens.operators.partitioning import tiled_join
-from joblens.operators.snapshots import snapshot
+from joblens.operators.snapshots import side_by_side, snapshot
 from joblens.operators.windows import latest_per_key
 from joblens.tables import COMPONENT, JOB, PARAMETERS, PLAIN_MAPPER, XML_MAPPER
 
@@ -217,20 +217,31 @@ def written_column_sources(
         (name == "QUERY") & kind.contains("Input") & has_content(unquote("value"))
     ).select(*MAPPER, F.col("value").alias("query"))
 
-    flows = snapshot(delete_matching(_flows(connections, mappers), switched_off)).rows
     schemas = (
         schema_columns.where(F.col("aud_connector") == "FLOW")
         .where(F.col("aud_columnname").isNotNull())
         .select(*JOB, "aud_componentvalue", kind, "aud_columnname")
         .toDF(*MAPPER, "aud_componentname", "column_name")
     )
-    columns = snapshot(delete_matching(schemas.distinct(), switched_off)).rows
-    named = snapshot(component_datasets(parameters).join(columns, list(MAPPER))).rows
+    spark = parameters.sparkSession
+    flows, columns, datasets = side_by_side(
+        spark,
+        lambda: snapshot(delete_matching(_flows(connections, mappers), switched_off)).rows,
+        lambda: snapshot(delete_matching(schemas.distinct(), switched_off)).rows,
+        lambda: snapshot(component_datasets(parameters)).rows,
+    )
+    named = datasets.join(columns, list(MAPPER))
+
+    def saved(*frames: DataFrame) -> list[DataFrame]:
+        return [snapshot(rows).rows for rows in frames]
 
-    mapper_edges, mapper_ends = _through_mappers(mappers, flows)
-    other_edges, code_ends = _through_other_components(columns, cells, row_code, flows)
-    edges = snapshot(mapper_edges.unionByName(other_edges)).rows
-    ends = union_all(_read_ends(named, queries, columns), mapper_ends, code_ends)
+    (mapper_edges, mapper_ends), (other_edges, code_ends), (read_ends,) = side_by_side(
+        spark,
+        lambda: saved(*_through_mappers(mappers, flows)),
+        lambda: saved(*_through_other_components(columns, cells, row_code, flows)),
+        lambda: saved(_read_ends(named, queries, columns)),
+    )
+    edges, ends = union_all(mapper_edges, other_edges), union_all(read_ends, mapper_ends, code_ends)
     written = named.where(~F.col("reads")).select(
         _column_at("component", _SCHEMA_PORT, "column_name").alias("written"),
         _stored_column("column_name").alias("fills"),

@@ -5,11 +5,9 @@ and filters are Java text that names fields as ``table.column``.
 """
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from joblens.operators.mentions import (
     mentions,
 )
 from joblens.operators.merge import union_all
-from joblens.operators.snapshots import Snapshot, bucketed_snapshot
+from joblens.operators.snapshots import Snapshot, bucketed_snapshot, side_by_side
 from joblens.sources.store import AuditStore
 from joblens.tables import COMPONENT, JOB, MAPPER_INPUTS, MAPPER_OUTPUTS, MAPPER_VARIABLES, Table
 
@@ -82,9 +80,8 @@ class Mappers:
                 rows = rows.join(large, list(COMPONENT), "left_anti")
             return bucketed_snapshot(rows, COMPONENT, buckets)
 
-        with ThreadPoolExecutor(len(stored)) as pool:
-            written = pool.map(inheritable_thread_target(spark)(in_buckets), stored.values())
-            ordinary = replace(self, read=dict(zip(stored, written)).get, is_colocated=True)
+        written = side_by_side(spark, *(partial(in_buckets, rows) for rows in stored.values()))
+        ordinary = replace(self, read=dict(zip(stored, written)).get, is_colocated=True)
         if not measured.large.count:
             return [ordinary]
         of_large = {t: rows.join(large, list(COMPONENT), "left_semi") for t, rows in stored.items()}

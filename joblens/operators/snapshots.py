@@ -1,10 +1,12 @@
 """Intermediate results that survive the loss of any executor."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from joblens.scratch import new_folder
@@ -43,6 +45,13 @@ def snapshot(rows: DataFrame, total_of: Column | None = None) -> Snapshot:
     return Snapshot(spark.read.schema(rows.schema).parquet(folder), **observation.get)
 
 
+def side_by_side(spark: SparkSession, *branches: Callable) -> list:
+    """The results of independent branches that take snapshots, so that none waits for another."""
+    with ThreadPoolExecutor(len(branches)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        return [branch.result() for branch in running]
+
+
 def bucketed_snapshot(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
     """Save ``rows`` in buckets, so that Spark need not shuffle them by ``key`` ever again.
 

@@ -107,6 +107,7 @@ def with_queries_and_code() -> Canvas:
     copy("mixed", "Total tag vague absent", f"SELECT {computed}, vague {orders} WHERE o.n > 1")
     copy("nested", "id", "SELECT id FROM (SELECT code AS id FROM orders) o")
     copy("united", "id", "SELECT id FROM a UNION ALL (SELECT id FROM b) UNION SELECT no FROM c")
+    copy("learnt", "no", "SELECT no FROM a JOIN c ON a.id = c.id")
     copy("except", "id", "SELECT id FROM a EXCEPT SELECT id FROM b")
     deep = "SELECT z FROM (SELECT * FROM (SELECT x + y AS z FROM t) i) j"
     named = f"WITH t AS ({deep}) SELECT z, (SELECT max(v) FROM u) AS m FROM t JOIN w ON w.k = z"
@@ -153,6 +154,7 @@ def test_columns_are_traced_through_components_and_jobs(
         ("java:total", "src:b", 1, True),
         ("joined:cname", "customers:name", 1, True),
         ("joined:id", "orders:id", 1, True),
+        ("learnt:no", "c:no", 1, True),
         ("mixed:Total", "customers:fee", 1, True),
         ("mixed:Total", "orders:net", 1, True),
         ("mixed:absent", "unresolved in query", None, None),
