@@ -72,8 +72,8 @@ class Mappers:
             .dropna(subset=COMPONENT)
             for table, columns in _USED_COLUMNS.items()
         }
-        scan_tasks = (rows.rdd.getNumPartitions() for rows in stored.values())
-        buckets = max(spark.sparkContext.defaultParallelism, *scan_tasks)
+        # Spark cuts a scan by its bytes and the number of cores, which suits the buckets as well.
+        buckets = max(2, *(rows.rdd.getNumPartitions() for rows in stored.values()))
 
         def in_buckets(rows: DataFrame) -> DataFrame:
             if measured.large.count:
