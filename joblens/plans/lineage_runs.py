@@ -1,6 +1,7 @@
 """The lineage stage: jobs that write a whole set of lineage tables.
 
-A run replaces each of its tables atomically, so running it again never doubles anything.
+A run changes each of its tables atomically, so running it again never doubles anything. On a used
+target it derives only the partitions in which the audit has changed since the last run.
 """
 
 from dataclasses import replace
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from joblens import tables
 from joblens.ingest import loads, upkeep
 from joblens.lineage import plain, trees
-from joblens.lineage.aggregates import AGGREGATION_TABLE, aggregation_lineage
+from joblens.lineage.aggregates import AGGREGATION_TABLE
 from joblens.lineage.mappers import LineageTable, Mappers, sizes_per_mapper, stored_mappers
 from joblens.lineage.usage import input_reach
 from joblens.operators.constraints import REJECT_REASON
 from joblens.operators.merge import keep_matching, mark_matching, union_all
 from joblens.operators.snapshots import snapshot
+from joblens.plans import renewal
 from joblens.plans.ingest import PARSED_FILES, Ingest
 from joblens.plans.steps import Step, run_once, run_steps
 from joblens.sources import workspace
@@ -47,16 +49,16 @@ COMPARED_TABLES = (
 
 
 def _run(
-    store: AuditStore, mappers: Mappers, counted: dict[str, LineageTable], inputs: LineageTable
+    store: AuditStore,
+    mapper_type: str,
+    counted: dict[str, LineageTable],
+    inputs: LineageTable,
+    whole_word: bool,
 ) -> DataFrame:
-    warehouse, shares = store.warehouse, mappers.colocated()
-
-    def derived(table: LineageTable) -> DataFrame:
-        return union_all(*map(table.derive, shares))
-
-    steps = [Step("derive", t.name, partial(derived, t)) for t in (*counted.values(), inputs)]
-    run_steps(warehouse, steps)
+    warehouse, wanted = store.warehouse, renewal.MAPPER_TABLES[mapper_type]
+    run_steps(warehouse, renewal.mapper_steps(store, mapper_type, wanted, whole_word))
     written = {measure: warehouse.read(table.name) for measure, table in counted.items()}
+    mappers = stored_mappers(store, mapper_type)
     return sizes_per_mapper(mappers, written, warehouse.read(inputs.name))
 
 
@@ -65,8 +67,7 @@ def mapper_lineage(
 ) -> DataFrame:
     """Write the nine lineage tables of plain mappers and report their sizes per mapper."""
     store = AuditStore(spark, data_dir, target)
-    mappers = stored_mappers(store, PLAIN_MAPPER, whole_word=whole_word)
-    return _run(store, mappers, plain.COUNTED_TABLES, plain.INPUT_COUNTS)
+    return _run(store, PLAIN_MAPPER, plain.COUNTED_TABLES, plain.INPUT_COUNTS, whole_word)
 
 
 def xml_mapper_lineage(
@@ -74,18 +75,29 @@ def xml_mapper_lineage(
 ) -> DataFrame:
     """Write the seven lineage tables of XML mappers and report their sizes per mapper."""
     store = AuditStore(spark, data_dir, target)
-    mappers = stored_mappers(store, XML_MAPPER, whole_word=whole_word)
-    return _run(store, mappers, trees.COUNTED_TABLES, trees.INPUT_COUNTS)
+    return _run(store, XML_MAPPER, trees.COUNTED_TABLES, trees.INPUT_COUNTS, whole_word)
 
 
 def aggregate_lineage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return which column each aggregator turns into which, by which function."""
     store = AuditStore(spark, data_dir, target)
-    links = aggregation_lineage(store.read(tables.PARAMETER_CELLS))
-    store.warehouse.write(AGGREGATION_TABLE, links)
+    run_steps(store.warehouse, renewal.aggregation_steps(store))
     return store.warehouse.read(AGGREGATION_TABLE)
 
 
+def renew_lineage(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, whole_word: bool = False
+) -> DataFrame:
+    """Bring all 17 lineage tables up to date with the audit, and return their sizes.
+
+    This is the job to run after a synchronisation, a load or a purge. It reads and rewrites only
+    the partitions that those have changed, and after a stop it does only the tables that are left.
+    """
+    store = AuditStore(spark, data_dir, target)
+    renewal.renew_all(store, whole_word)
+    return store.warehouse.row_counts(renewal.LINEAGE_TABLES)
+
+
 def audit_cycle(
     spark: SparkSession, data_dir: str, target: str | None = None, *, source: str | None = None
 ) -> DataFrame:
@@ -101,11 +113,6 @@ def audit_cycle(
     warehouse = store.warehouse
     files = store.export if source is None else partial(list_folder_tree, spark, source)
     ingest = Ingest(store, files, loads.ALL_LOADS, job="audit_cycle")
-    lineage_jobs = {
-        mapper_lineage: [t.name for t in (*plain.COUNTED_TABLES.values(), plain.INPUT_COUNTS)],
-        xml_mapper_lineage: [t.name for t in (*trees.COUNTED_TABLES.values(), trees.INPUT_COUNTS)],
-        aggregate_lineage: [AGGREGATION_TABLE],
-    }
 
     def written_links() -> DataFrame:
         # Keys may hold whole expressions, so they are compared by their digests.
@@ -117,14 +124,11 @@ def audit_cycle(
             links.append(rows.select(name, *JOB, digest.alias("link")))
         return union_all(*links)
 
-    for job, written_tables in lineage_jobs.items():
-        if not all(map(warehouse.has, written_tables)):
-            job(spark, data_dir, warehouse.root)
+    renewal.renew_all(store, only_missing=True)
     save_links = Step("save", EARLIER_LINKS, written_links)
     ingest.run([save_links], finish=False)
     ingest.run_with_upkeep()
-    for job in lineage_jobs:
-        job(spark, data_dir, warehouse.root)
+    renewal.renew_all(store)
 
     earlier = warehouse.read(EARLIER_LINKS, label=save_links.label(ingest.entry.id))
     before, after = F.col("before"), F.col("after")
@@ -206,7 +210,8 @@ def refresh_changed_lineage(
 
     def refreshed() -> Update:
         fresh = lineage.derive(Mappers(exported, (PLAIN_MAPPER,)))
-        return warehouse.replacing(lineage.name, "namejob", changed, fresh)
+        # The table no longer follows from the stored audit, so it must not keep a note saying so.
+        return replace(warehouse.replacing(lineage.name, "namejob", changed, fresh), note="")
 
     preparation = [Step("parse", PARSED_FILES, parsed)]
     if not warehouse.has(lineage.name):

@@ -1,27 +1,23 @@
 """Jobs that derive one lineage table, write it and return it.
 
-Each derives its table from all stored mappers and puts that in place of the written one at once.
+Each derives its table anew where the stored mappers have changed, and puts that in place at once.
 So new links are added, changed ones are updated, and those that no longer hold are deleted.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens.lineage import plain, trees
-from joblens.lineage.mappers import MAPPER, VARIABLE, LineageTable, stored_mappers
-from joblens.plans.steps import Step, run_steps
+from joblens.lineage.mappers import MAPPER, VARIABLE, LineageTable
+from joblens.plans.renewal import mapper_steps
+from joblens.plans.steps import run_steps
 from joblens.sources.store import AuditStore
 from joblens.tables import PLAIN_MAPPER, XML_MAPPER
 
 
 def _publish(store: AuditStore, mapper_types: dict[LineageTable, str]) -> list[DataFrame]:
-    steps = [
-        Step("derive", table.name, partial(table.derive, stored_mappers(store, mapper_type)))
-        for table, mapper_type in mapper_types.items()
-    ]
-    run_steps(store.warehouse, steps)
+    each = (mapper_steps(store, kind, [table]) for table, kind in mapper_types.items())
+    run_steps(store.warehouse, [step for steps in each for step in steps])
     return [store.warehouse.read(table.name) for table in mapper_types]
 
 

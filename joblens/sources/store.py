@@ -40,7 +40,7 @@ class AuditStore:
 
     def has(self, table: Table) -> bool:
         """Whether the table was supplied or has been written."""
-        home = self._home(table)
+        home = self.home(table)
         return home in self.supplied or self.warehouse.has(home.name)
 
     def has_supplied(self, table: Table) -> bool:
@@ -49,7 +49,7 @@ class AuditStore:
 
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table as last written, else as supplied, else empty."""
-        home = self._home(table)
+        home = self.home(table)
         if home in self.supplied and not self.warehouse.has(home.name):
             path = f"{self.data_dir}/{home.name}.parquet"
             rows = self.spark.read.schema(table.schema).parquet(path)
@@ -77,7 +77,7 @@ class AuditStore:
     def read_with_twin(self, table: Table) -> DataFrame:
         """A mapper table with the rows of both mapper types, wherever they are kept now."""
         twin = tables.XML_TWINS[table]
-        if self._home(twin) is table:
+        if self.home(twin) is table:
             return self.read(table)
         others = self.read(table).where(~F.col("aud_componentname").eqNullSafe(tables.XML_MAPPER))
         return union_all(others, self.read(twin)).select(*table.column_names)
@@ -108,7 +108,7 @@ class AuditStore:
         """The run date as a literal, which Spark can push into scans."""
         return F.lit(self.run_date_text).cast("timestamp_ntz")
 
-    def _home(self, table: Table) -> Table:
+    def home(self, table: Table) -> Table:
         """Where a table's rows are: an XML twin's lie in the plain table until it is written."""
         if table in _PLAIN_TWINS and not self.warehouse.has(table.name):
             return _PLAIN_TWINS[table]

@@ -44,6 +44,7 @@ class Update:
     Attributes:
         note: Kept with the table for its next writer; by default the note that it has.
         is_arranged: Each task already holds the rows of few partitions, so none need be shuffled.
+        count: Into how many partitions a whole table is cut; by default the warehouse's number.
     """
 
     rows: DataFrame
@@ -51,6 +52,7 @@ class Update:
     partitions: Partitions = None
     note: str | None = None
     is_arranged: bool = False
+    count: int | None = None
 
 
 def _checked(label: str) -> str:
@@ -284,7 +286,8 @@ class Warehouse:
 
     def _layout_of(self, table: str, update: Update) -> Layout:
         current = self._layout(table)
-        partitions = self.partitions if update.partitions is None else current.partitions
+        is_whole = update.partitions is None
+        partitions = (update.count or self.partitions) if is_whole else current.partitions
         note = (current.note if current else "") if update.note is None else update.note
         replaces = sorted(update.partitions or ())
         return Layout(update.by, partitions, replaces, note, update.rows.schema.json())

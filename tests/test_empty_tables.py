@@ -10,6 +10,8 @@ from tests.support import write_tables
 
 # The two jobs that copy one named table need that table to exist.
 JOBS = {name: job for name, job in cli.jobs().items() if not name.endswith("_table")}
+# These jobs return the size of each of so many tables.
+SIZED_TABLES = {"ingest_folder": 26, "renew_lineage": 17}
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,7 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_returns_nothing(name, results):
     rows = results[name].result()
-    if name == "ingest_folder":
-        assert [row.row_count for row in rows] == [0] * 26
+    if name in SIZED_TABLES:
+        assert [row.row_count for row in rows] == [0] * SIZED_TABLES[name]
     else:
         assert rows == []
