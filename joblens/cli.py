@@ -54,6 +54,7 @@ _OPTIONS = {
     "project": {"help": "project of the context files, if the source is one area's folder"},
     "run_name": {"help": "a run of the same name replaces the rows that this one appends"},
     "whole_word": {"action": "store_true", "help": "do not find row1.id in row1.id_parent"},
+    "expanded": {"action": "store_true", "help": "list all upstream sources per written column"},
     "numeric_versions": {"action": "store_true", "help": "let version 0.10 supersede 0.9"},
     "table": {"help": "name of the table"},
     "run_number": {"type": int, "help": "number of the run, as list_runs shows it"},

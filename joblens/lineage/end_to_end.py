@@ -186,19 +186,49 @@ def _sources_within_jobs(written: DataFrame, edges: DataFrame, ends: DataFrame)
     return written.join(met, "written", "left").fillna({"status": CONSTANT})
 
 
+def _across_jobs(traced: DataFrame, expanded: bool) -> DataFrame:
+    """The ``traced`` columns and the stored columns they read, each with a ``node`` upstream."""
+    # What lies upstream of a stored column is searched once, however many components read it.
+    scope, stored = F.col("stored.nameproject").alias("scope"), F.col("stored")
+    upstream = reachable(
+        traced.select(scope, stored.alias("origin"), stored.alias("node")),
+        traced.select(scope, F.col("fills").alias("source"), stored.alias("target")),
+    )
+    if expanded:
+        upstream = snapshot(upstream.withColumnRenamed("origin", "stored")).rows
+        return (
+            tiled_join(traced, upstream, ["stored"])
+            .groupBy("written", "fills", "node")
+            .agg((F.min("distance") + 1).alias("jobs_crossed"))
+        )
+    return union_all(
+        traced.select("written", "fills", stored.alias("node"), F.lit(1).alias("jobs_crossed")),
+        upstream.where(F.col("distance") > 0).select(
+            F.col("origin").alias("fills"), "node", F.col("distance").alias("jobs_crossed")
+        ),
+    )
+
+
 def written_column_sources(
     parameters: DataFrame,
     cells: DataFrame,
     schema_columns: DataFrame,
     connections: DataFrame,
     mappers: Mappers,
+    *,
+    expanded: bool = False,
 ) -> DataFrame:
-    """One row per column that a component writes and stored column that it derives from.
+    """The stored columns that each written column derives from, within its job and before it.
 
-    Those rows have the ``status`` traced. ``jobs_crossed`` is 1 for a source that the writing job
-    reads itself, and grows by one with each earlier job of the project that wrote what a later one
-    read. ``is_original`` marks sources that no job of the project writes. Source columns of tables
-    are in lower case.
+    A column that a component writes has a row for each source that its own job reads. Where earlier
+    jobs of the project wrote that source, all that lies upstream of it is listed once, however many
+    jobs read it: in rows that have it as their target, and no job or component. So a table with w
+    writers and r readers gives rows in proportion to w + r. ``expanded`` instead repeats the
+    upstream for every written column, which takes w * r rows.
+
+    All these rows have the ``status`` traced. ``jobs_crossed`` is the fewest jobs between source
+    and target, and ``is_original`` marks sources that no job of the project writes. Stored columns
+    of tables are in lower case.
 
     A column whose trace is lost within its job, wholly or in part, has an unresolved row, and one
     that derives from no column at all a constant row. The source columns of both are null.
@@ -248,31 +278,22 @@ def written_column_sources(
     )
     direct = snapshot(_sources_within_jobs(written.distinct(), edges, ends)).rows
 
-    # What lies upstream of a stored column is searched once, however many components read it.
-    traced = direct.where(F.col("status") == TRACED)
-    scope, stored = F.col("stored.nameproject").alias("scope"), F.col("stored")
-    upstream = reachable(
-        traced.select(scope, stored.alias("origin"), stored.alias("node")),
-        traced.select(scope, F.col("fills").alias("source"), stored.alias("target")),
-    ).withColumnRenamed("origin", "stored")
-    filled = direct.select(F.col("fills").alias("node"))
-    upstream = snapshot(mark_matching(upstream, filled, "is_written")).rows
+    is_traced, filled = F.col("status") == TRACED, direct.select(F.col("fills").alias("node"))
     return (
-        tiled_join(traced, upstream, ["stored"])
-        .groupBy("written", "fills", "status", "node", "is_written")
-        .agg(F.min("distance").alias("distance"))
-        .unionByName(direct.where(F.col("status") != TRACED), allowMissingColumns=True)
+        mark_matching(_across_jobs(direct.where(is_traced), expanded), filled, "is_written")
+        .withColumn("status", F.lit(TRACED))
+        .unionByName(direct.where(~is_traced), allowMissingColumns=True)
         .select(
-            "written.nameproject",
+            "fills.nameproject",
             "written.namejob",
             "written.component",
             F.col("fills.kind").alias("target_kind"),
             F.col("fills.dataset").alias("target_dataset"),
-            F.col("written.name").alias("target_column"),
+            F.coalesce("written.name", "fills.name").alias("target_column"),
             F.col("node.kind").alias("source_kind"),
             F.col("node.dataset").alias("source_dataset"),
             F.col("node.name").alias("source_column"),
-            (F.col("distance") + 1).alias("jobs_crossed"),
+            "jobs_crossed",
             (~F.col("is_written")).alias("is_original"),
             "status",
             "lost_in",

@@ -83,9 +83,13 @@ def component_column_links(
 
 
 def source_to_target_lineage(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, *, expanded: bool = False
 ) -> DataFrame:
-    """Each written table or file column traced to its sources, through components and jobs."""
+    """Each written table or file column traced to its sources, through components and jobs.
+
+    Rows with a job give the sources that this job reads. Rows without one give, once, all that lies
+    upstream of such a source. ``expanded`` repeats the latter for every column that they feed.
+    """
     store = AuditStore(spark, data_dir, target)
     return end_to_end.written_column_sources(
         store.read(PARAMETERS),
@@ -93,6 +97,7 @@ def source_to_target_lineage(
         store.read(SCHEMA_COLUMNS),
         store.read(CONNECTIONS),
         stored_mappers(store, PLAIN_MAPPER, XML_MAPPER),
+        expanded=expanded,
     )
 
 

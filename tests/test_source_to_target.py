@@ -135,7 +135,8 @@ def test_columns_are_traced_through_components_and_jobs(
     monkeypatch.setattr("joblens.operators.graph.SMALL_SCOPE_EDGES", small_scope_edges)
     rows = {table: stored * 2 for table, stored in with_queries_and_code().rows.items()}
     outcome = F.concat_ws(" in ", "status", "lost_in")
-    lineage = reports.source_to_target_lineage(spark, write_tables(tmp_path, **rows)).select(
+    data_dir = write_tables(tmp_path, **rows)
+    lineage = reports.source_to_target_lineage(spark, data_dir, expanded=True).select(
         F.concat_ws(":", "target_dataset", "target_column"),
         F.coalesce(F.concat("source_dataset", F.lit(":"), "source_column"), outcome),
         "jobs_crossed",
@@ -269,7 +270,8 @@ class Tracer:
                 if row["aud_columnname"] == column and not computes:
                     yield from self.received(owner, column)
 
-    def lineage(self):
+    def direct_sources(self):
+        """Each written column with its job's sources, and the same per stored column."""
         read, written = defaultdict(set), []
         for reads, node, stored in sorted(self.ends(), key=lambda end: not end[0]):
             if reads:
@@ -280,13 +282,27 @@ class Tracer:
         filled_from = defaultdict(set)
         for _, stored, sources in written:
             filled_from[stored] |= sources
+        return written, dict(filled_from)
+
+    def lineage(self, expanded):
+        written, filled_from = self.direct_sources()
+
+        def upstream(columns):
+            for source, steps in walk(columns, lambda column: filled_from.get(column, ())).items():
+                yield source[1:], steps, source not in filled_from
+
         for (owner, _, name), stored, sources in written:
-            for source, steps in walk(sources, lambda column: filled_from.get(column, ())).items():
-                is_original = source not in filled_from
-                yield (*owner, *stored[1:3], name, *source[1:], steps + 1, is_original)
+            for source, steps, is_original in upstream(sources):
+                if expanded or not steps:
+                    yield (*owner, *stored[1:3], name, *source, steps + 1, is_original)
+        for stored in () if expanded else set().union(*filled_from.values()):
+            for source, steps, is_original in upstream([stored]):
+                if steps:
+                    yield (stored[0], None, None, *stored[1:], *source, steps, is_original)
 
 
-def test_tracing_all_columns_at_once_equals_tracing_each(spark, data_dir, database):
+@pytest.mark.parametrize("expanded", [False, True], ids=["compact", "expanded"])
+def test_tracing_all_columns_at_once_equals_tracing_each(spark, data_dir, database, expanded):
     store = AuditStore(spark, data_dir)
     lineage = written_column_sources(
         store.read(PARAMETERS).where(~F.col("aud_nameelementnode").isin("QUERY", "CODE")),
@@ -294,6 +310,24 @@ def test_tracing_all_columns_at_once_equals_tracing_each(spark, data_dir, databa
         store.read(tables.SCHEMA_COLUMNS),
         store.read(tables.CONNECTIONS),
         stored_mappers(store, *MAPPERS),
+        expanded=expanded,
     )
     traced = lineage.where(F.col("status") == "traced").drop("status", "lost_in")
-    assert Counter(tuples(traced)) == Counter(Tracer(data_dir, database).lineage())
+    assert Counter(tuples(traced)) == Counter(Tracer(data_dir, database).lineage(expanded))
+
+
+def test_the_upstream_of_a_shared_table_is_listed_once_for_all_its_readers(spark, tmp_path):
+    canvas = Canvas()
+    copies = [(f"in{n}", "hub") for n in range(30)] + [("hub", f"out{n}") for n in range(30)]
+    for source, target in [("raw", "in0"), *copies]:
+        canvas.job = f"{source}_to_{target}"
+        canvas.component("tDBInput_1", "id", TABLE=source)
+        canvas.flow("tDBInput_1", "row1", "tDBOutput_1")
+        canvas.component("tDBOutput_1", "id", TABLE=target)
+    lineage = reports.source_to_target_lineage(spark, write_tables(tmp_path, **canvas.rows))
+    found = tuples(lineage, "namejob", "source_dataset", "target_dataset", "jobs_crossed")
+    assert Counter(found) == Counter(
+        [(f"{source}_to_{target}", source, target, 1) for source, target in copies]
+        + [(None, f"in{n}", "hub", 1) for n in range(30)]
+        + [("raw_to_in0", "raw", "in0", 1), (None, "raw", "in0", 1), (None, "raw", "hub", 2)]
+    )
