@@ -13,7 +13,8 @@ decide which pairs are counted, and none of them can change a component:
    fragments alone can prove for most of a corpus.
 2. Documents with the same set are one *node*.
 3. Two nodes can link only if they share one of their rarest shingles (prefix filter), and enough
-   commoner ones follow it in both (position filter).
+   commoner ones follow it in both (position filter). A shared passage counts as one shingle here,
+   and nodes that crowd under one are told apart by the next ones (see ``prefix_lists``).
 4. Two nodes differ in at least as many shingles as their parity signatures differ in bits (the
    bitmap filter of Sandes, Teodoro and Melo, 2020). Large sets saturate a signature of fixed
    width, so each of their pairs is compared once more, by signatures that grow with the sets.
@@ -28,14 +29,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joblens.llm.prefix_lists import PrefixLists, reaches
 from joblens.operators.graph_joins import connected_components
 from joblens.operators.snapshots import snapshot
 
 FRAGMENTS = 16
-# Nodes that share a shingle are compared in bands of about this many, each in a task of its own.
+# The nodes of a list are compared in bands of about this many, each in a task of its own.
 BAND_NODES = 1000
 # A signature has a 64-bit word for at most this many shingles, or else it is compared again wider.
 SHINGLES_PER_WORD = 32
@@ -93,11 +95,6 @@ def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, previous)
 
 
-def _reaches(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """Whether two sets with this overlap are similar enough, in exact integer arithmetic."""
-    return 100 * overlap >= percent * (size + other_size - overlap)
-
-
 def _linkable_sets(scanned: DataFrame, percent: int) -> DataFrame:
     """One ``node`` per distinct set that the screened fragments cannot rule out."""
     private_shingles = (
@@ -125,45 +122,12 @@ def _linkable_sets(scanned: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _prefix_lists(segments: DataFrame, percent: int) -> DataFrame:
-    """Under each shingle, the nodes for which it could be the rarest one shared with a partner.
-
-    ``rest`` is how many shingles a node has from this one on, rarest first, and so the most that
-    it can share with such a partner. ``pivot`` is the member with the fewest rarer shingles, which
-    in a group of near copies is the one closest to their common original.
-    """
-    occurrences = segments.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = snapshot(occurrences.groupBy("shingle").count().where(F.col("count") > 1)).rows
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
-    prefixes = snapshot(
-        occurrences.join(shared, "shingle")
-        .select("shingle", "node", "size", F.row_number().over(commonest_first).alias("rest"))
-        .withColumn("rest", F.col("rest").cast("long"))
-        .where(100 * F.col("rest") >= percent * F.col("size"))
-    ).rows
-    rarer = (F.col("size") - F.col("rest")).alias("rarer")
-    lists = snapshot(
-        prefixes.groupBy("shingle")
-        .agg(
-            F.count("*").alias("members"),
-            F.min("size").alias("smallest"),
-            F.min(F.struct(rarer, "size", "node", "rest")).alias("pivot"),
-        )
-        .where(F.col("members") > 1)
-    ).rows
-    return (
-        prefixes.join(lists, "shingle")
-        .where(_reaches(F.col("rest"), F.col("size"), F.col("smallest"), percent))
-        .select("shingle", "node", "size", "rest", "pivot")
-    )
-
-
 def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each member of a list with the list's pivot."""
     most_shared = F.least("rest", "pivot.rest")
     return (
         members.where(F.col("node") != F.col("pivot.node"))
-        .where(_reaches(most_shared, F.col("size"), F.col("pivot.size"), percent))
+        .where(reaches(most_shared, F.col("size"), F.col("pivot.size"), percent))
         .select(F.col("pivot.node").alias("source"), F.col("node").alias("target"))
         .distinct()
     )
@@ -215,41 +179,27 @@ def _by_wide_signatures(pairs: DataFrame, segments: DataFrame, percent: int) ->
     differing_bits = F.aggregate(per_word, F.lit(0), lambda total, bits: total + bits)
     most_shared = F.shiftright(F.col("sizes") - differing_bits, 1)
     return (
-        wide.where(_reaches(most_shared, F.col("sizes"), F.lit(0), percent))
+        wide.where(reaches(most_shared, F.col("sizes"), F.lit(0), percent))
         .select("source", "target")
         .union(saved.rows.where(~is_wide).select("source", "target"))
     )
 
 
 def _unconnected_pairs(
-    members: DataFrame, segments: DataFrame, labels: DataFrame, percent: int
+    lists: PrefixLists, segments: DataFrame, labels: DataFrame, percent: int
 ) -> DataFrame:
     """Every pair within a list that could link two different components.
 
     Only the members outside a list's largest component look for partners, so the pairs within
     that component are never formed.
     """
-    labelled = snapshot(
-        members.join(labels, "node", "left").select(
-            "shingle", "node", "size", "rest", F.coalesce("label", "node").alias("label")
-        )
-    ).rows
-    divided_lists = snapshot(
-        labelled.groupBy("shingle", "label")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            F.count("*").alias("components"),
-            F.max_by("label", "count").alias("largest"),
-            F.ceil(F.sum("count") / BAND_NODES).alias("bands"),
-        )
-        .where(F.col("components") > 1)
-    ).rows
     contested = snapshot(
-        labelled.join(divided_lists, "shingle").join(_signatures(segments), "node")
+        lists.contested(labels)
+        .withColumn("bands", F.ceil(F.col("members") / BAND_NODES))
+        .join(_signatures(segments), "node")
     ).rows
     strays = contested.where(F.col("label") != F.col("largest")).select(
-        "shingle",
+        "list",
         F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("band"),
         F.struct("node", "size", "rest", "label", "signature").alias("stray"),
     )
@@ -263,9 +213,9 @@ def _unconnected_pairs(
     # A power of two, so that a node needs only one or two widths for all its partners.
     doublings = F.ceil(F.log2(F.greatest("size", "stray.size") / SHINGLES_PER_WORD))
     pairs = (
-        partners.join(strays, ["shingle", "band"])
+        partners.join(strays, ["list", "band"])
         .where((F.col("label") == F.col("largest")) | (F.col("stray.label") < F.col("label")))
-        .where(_reaches(most_shared, F.col("size"), F.col("stray.size"), percent))
+        .where(reaches(most_shared, F.col("size"), F.col("stray.size"), percent))
         .select(
             F.least("stray.node", "node").alias("source"),
             F.greatest("stray.node", "node").alias("target"),
@@ -294,17 +244,17 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
         .join(sources, ["source", "fragment"])
         .groupBy("source", "target", "source_size", "target_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
-        .where(_reaches(F.col("overlap"), F.col("source_size"), F.col("target_size"), percent))
+        .where(reaches(F.col("overlap"), F.col("source_size"), F.col("target_size"), percent))
     )
 
 
 def _component_labels(segments: DataFrame, percent: int) -> DataFrame:
     """A ``label`` per linked ``node``: first through the pivots, then across what is left apart."""
-    members = snapshot(_prefix_lists(segments, percent)).rows
-    links = snapshot(_links(_pivot_pairs(members, percent), segments, percent)).rows
+    lists = PrefixLists(segments, percent)
+    links = snapshot(_links(_pivot_pairs(lists.members, percent), segments, percent)).rows
     labels = snapshot(connected_components(links)).rows
 
-    open_pairs = snapshot(_unconnected_pairs(members, segments, labels, percent))
+    open_pairs = snapshot(_unconnected_pairs(lists, segments, labels, percent))
     if not open_pairs.count:
         return labels
     bridges = snapshot(_links(open_pairs.rows, segments, percent))
@@ -361,9 +311,9 @@ def jaccard_join(
     """
     with _releasing_shuffle_files(documents.sparkSession):
         scanned, nodes, segments = _partition_vertically(documents, shingle_words, percent)
-        members = snapshot(_prefix_lists(segments, percent)).rows
+        lists = PrefixLists(segments, percent)
         no_labels = nodes.select("node", F.col("node").alias("label")).limit(0)
-        pairs = _unconnected_pairs(members, segments, no_labels, percent)
+        pairs = _unconnected_pairs(lists, segments, no_labels, percent)
         links = snapshot(_links(pairs, segments, percent)).rows
 
     for end in ("source", "target"):
