@@ -8,12 +8,20 @@ from joblens.lineage import plain
 from joblens.lineage.aggregates import AGGREGATION_TABLE
 from joblens.lineage.mappers import stored_mappers
 from joblens.operators.snapshots import side_by_side
-from joblens.plans import lineage_runs, lineage_tables, renewal
+from joblens.plans import lineage_runs, lineage_tables, renewal, sync
 from joblens.plans.derived import Derivation
 from joblens.plans.steps import run_steps
 from joblens.sources.store import AuditStore
 from joblens.sources.warehouse import Update, Warehouse
-from tests.support import STATEMENTS, assert_same_rows, job_file, run_sql, tuples, write_tables
+from tests.support import (
+    STATEMENTS,
+    assert_same_rows,
+    job_file,
+    lay_out,
+    run_sql,
+    tuples,
+    write_tables,
+)
 from tests.test_partial_updates import NAMES, numbered, partitions_in
 from tests.test_runs import mapper, registry
 
@@ -141,3 +149,22 @@ def test_a_table_that_was_refreshed_from_files_is_derived_from_the_audit_again(s
     refreshed = lineage_runs.refresh_changed_lineage(spark, data_dir, target)
     assert tuples(refreshed, "expression") == [("-row1.id",)]
     assert tuples(lineage_tables.input_output(spark, data_dir, target)) == expected
+
+
+def test_lineage_follows_a_synchronised_edit_in_one_partition(spark, tmp_path, monkeypatch):
+    # Every mapper counts as large, so that those outside the buckets are renewed too.
+    monkeypatch.setattr("joblens.operators.mentions.SMALL_SCOPE_ROWS", 2)
+    data_dir, target = write_tables(tmp_path / "tables"), str(tmp_path / "warehouse")
+    warehouse, name = Warehouse(spark, target), plain.INPUT_OUTPUT.name
+
+    def edit(jobs, expression):
+        files = [job_file(f"P.{job}_1", mapper("tMap_1", expression)) for job in jobs]
+        sync.sync_folder(spark, data_dir, target, source=lay_out(tmp_path / "export", files))
+        lineage_runs.renew_lineage(spark, data_dir, target)
+        return warehouse.version(name)
+
+    first = edit(NAMES[:8], "row1.id")
+    edit(["job7"], "-row1.id")
+    assert len(warehouse.changed_since(name, first)) == 1
+    expected = dict.fromkeys(NAMES[:8], "row1.id") | {"job7": "-row1.id"}
+    assert tuples(warehouse.read(name), "namejob", "expression") == sorted(expected.items())
