@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblens.operators.graph_joins import connected_components
+from joblens.operators.merge import never_broadcast
 from joblens.operators.snapshots import snapshot
 
 BITS = 64
@@ -266,8 +267,10 @@ def _links(distinct: DataFrame, statistics: BitStatistics, max_distance: int) ->
         "members",
         lambda member: (member < probe) & (F.bit_count(member.bitwiseXOR(probe)) <= max_distance),
     )
+    # Spark takes the probes to be as few as the fingerprints, and would collect them to broadcast.
     return (
-        probes.join(index, ["bucket", "band"])
+        never_broadcast(probes)
+        .join(index, ["bucket", "band"])
         .select("probe", F.explode(F.array(neighbours)).alias("neighbours"))
         .where(F.size("neighbours") > 0)
         .mapInArrow(_spanning_links, "source long, target long")
@@ -303,7 +306,7 @@ def hamming_components(rows: DataFrame, max_distance: int = 3, partitions: int =
             F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
         )
     ).rows
-    return labelled.join(components, "label").select(
+    return labelled.join(never_broadcast(components), "label").select(
         "fingerprint", "component_id", "component_size"
     )
 
@@ -335,7 +338,8 @@ def find_simhash_duplicates(
     )
     hash_all = partial(_fingerprint_batches, shingle_words, seed)
     hashed = snapshot(texts.mapInArrow(hash_all, "doc_id long, fingerprint long")).rows
-    return hashed.join(hamming_components(hashed, max_distance, partitions), "fingerprint").select(
+    components = never_broadcast(hamming_components(hashed, max_distance, partitions))
+    return hashed.join(components, "fingerprint").select(
         "doc_id", "fingerprint", "component_id", "component_size"
     )
 

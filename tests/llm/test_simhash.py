@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -9,6 +10,7 @@ import xxhash
 from joblens.llm import simhash
 from tests.llm.conftest import ODD_ROWS, prose
 from tests.support import read_rows, tuples
+from tests.test_query_plans import plan_of
 
 
 def plain_fingerprint(text):
@@ -89,6 +91,13 @@ def test_a_crowd_probes_where_it_is_sparse_and_others_evenly(spark):
     assert simhash.allocate_thresholds(costs).T.tolist() == [[1, 1], [-1, 3]]
 
 
+def test_neither_probes_nor_index_are_broadcast(spark):
+    distinct = as_rows(spark, skewed_fingerprints(200)).select("fingerprint").distinct()
+    links = simhash._links(distinct, simhash.measure_bits(distinct, 200, partitions=2), 3)
+    assert links.collect()
+    assert set(re.findall(r"(\w+Join) Inner", plan_of(links))) == {"SortMergeJoin"}
+
+
 def test_allocation_is_the_cheapest_of_all_that_find_everything():
     costs = np.random.default_rng(0).random((3, 5, 50)).cumsum(axis=1)
     thresholds = simhash.allocate_thresholds(costs)
