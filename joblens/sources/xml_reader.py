@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from joblens.operators.partitioning import limit_input_batches
+
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 XML_ERROR = "xml_error"
 
-_BATCH_BYTES = 16 * 1024 * 1024
+# Parsed documents are handed on after this much text; as Python objects they are many times larger.
+_BATCH_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -116,13 +119,20 @@ def parse_xml(rows: DataFrame, text_column: str, layout: Layout) -> DataFrame:
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            documents = [_document(text.as_buffer(), top) for text in batch[text_column]]
-            others = batch.drop_columns([text_column])
-            yield pa.record_batch(
-                others.columns + pa.array(documents, arrow_type).flatten(),
-                names=others.schema.names + parsed.names,
-            )
+            start, size, documents = 0, 0, []
+            for end, text in enumerate(batch[text_column], 1):
+                content = text.as_buffer()
+                documents.append(_document(content, top))
+                size += len(content or b"")
+                if size >= _BATCH_BYTES or end == len(batch):
+                    others = batch[start:end].drop_columns([text_column])
+                    yield pa.record_batch(
+                        others.columns + pa.array(documents, arrow_type).flatten(),
+                        names=others.schema.names + parsed.names,
+                    )
+                    start, size, documents = end, 0, []
 
+    limit_input_batches(rows.sparkSession)
     return rows.mapInArrow(parse_batches, StructType(kept + parsed.fields))
 
 
@@ -164,4 +174,5 @@ def parse_first_well_formed(
                     )
                     start, size, documents = at + 1, 0, []
 
+    limit_input_batches(rows.sparkSession)
     return rows.mapInArrow(parse_batches, StructType([*kept, *parsed]))
