@@ -145,12 +145,14 @@ def join_mentions(
     scope = list(scope)
     names = names.withColumn("_name", name)
     texts = texts.where(F.col(text).contains("."))
-    if whole_word:
-        return _join_by_anchor(names, texts, scope, text, whole_word).drop("_name")
 
     def directly(names: DataFrame, texts: DataFrame) -> DataFrame:
-        pairs = never_broadcast(names.repartition(*scope).distinct()).join(texts, scope)
-        return pairs.where(mentions(text, "_name"))
+        found = mentions(text, "_name")
+        if whole_word:
+            # The pattern is compiled for each pair, so only those that contain the name get to it.
+            found = F.when(found, mentions(text, "_name", whole_word=True))
+            texts = _without_copies(texts.repartition(*scope))
+        return never_broadcast(names.repartition(*scope).distinct()).join(texts, scope).where(found)
 
     large = large or large_scopes([names, texts], scope)
     if not large.count:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from joblens.operators.mentions import join_mentions
+from tests.support import tuples
+from tests.test_query_plans import plan_of
 
 UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20, "GiB": 2**30}
 
@@ -28,3 +30,12 @@ def test_shuffle_grows_in_proportion_to_the_names(spark, capsys, monkeypatch, wh
     monkeypatch.setattr("joblens.operators.mentions.SMALL_SCOPE_ROWS", 100)
     few, many = (shuffled_bytes(spark, capsys, n, whole_word) for n in (500, 4000))
     assert 0 < many < 10 * few
+
+
+def test_small_scopes_are_shuffled_once_for_whole_words(spark):
+    names = spark.createDataFrame([("m", "a.id"), ("m", "a.id2")], "mapper string, name string")
+    expressions = [("m", "a.id2 + ba.id"), ("m", "(a.id)"), ("m", "(a.id)"), ("other", "a.id")]
+    texts = spark.createDataFrame(expressions, "mapper string, text string")
+    found = join_mentions(names, texts, ["mapper"], F.col("name"), "text", whole_word=True)
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(found))) == 2
+    assert sorted(tuples(found, "name", "text")) == [("a.id", "(a.id)"), ("a.id2", "a.id2 + ba.id")]
