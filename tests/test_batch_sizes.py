@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from joblens.sources.xml_reader import Elements, parse_xml
+from joblens.sources.xml_reader import Elements, parse_first_well_formed, parse_xml
+from tests.support import tuples
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 LAYOUT = {"items": Elements("r/item", "name")}
@@ -44,3 +45,11 @@ def test_a_batch_limit_of_the_user_is_kept(files):
     files.sparkSession.conf.set(SETTING, "32m")
     parse_xml(files, "file_text", LAYOUT)
     assert files.sparkSession.conf.get(SETTING) == "32m"
+
+
+@pytest.mark.usefixtures("batch_sizes")
+def test_rivals_are_parsed_a_few_at_a_time(files):
+    rivals = F.floor(F.col("id") / 3).cast("string")
+    files = files.withColumns({"rivals": rivals, "digest": F.lit(None).cast("string")})
+    current = parse_first_well_formed(files, LAYOUT).where("is_current")
+    assert sorted(tuples(current, "id")) == [(n,) for n in range(0, 40, 3)]
