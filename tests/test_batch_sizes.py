@@ -1,8 +1,10 @@
 """A Python task holds only a few files at a time, however many it works through."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from joblens.sources import folders
 from joblens.sources.xml_reader import Elements, parse_first_well_formed, parse_xml
 from tests.support import tuples
 
@@ -53,3 +55,14 @@ def test_rivals_are_parsed_a_few_at_a_time(files):
     files = files.withColumns({"rivals": rivals, "digest": F.lit(None).cast("string")})
     current = parse_first_well_formed(files, LAYOUT).where("is_current")
     assert sorted(tuples(current, "id")) == [(n,) for n in range(0, 40, 3)]
+
+
+def test_a_folder_is_read_a_few_files_at_a_time(tmp_path):
+    names = [f"{n}.item" for n in range(10)]
+    for name in names:
+        (tmp_path / name).write_text(" " * FILE_BYTES)
+    place = {"workspace": "W", "root": tmp_path.as_uri()}
+    listing = [{"file_path": name, "inner_path": name, **place} for name in names]
+    batches = list(folders._read_files([pa.RecordBatch.from_pylist(listing)]))
+    assert [len(batch) for batch in batches] == [4, 4, 2]
+    assert [path for batch in batches for path in batch["file_path"].to_pylist()] == names
