@@ -41,25 +41,30 @@ def _fields_behind_outputs(
         *COMPONENT, F.concat("aud_var", F.lit("."), "aud_namevar"), "aud_expressionvar"
     ).toDF(*MAPPER, "variable", "expression")
 
-    fields = delivered.select(*MAPPER, "field").union(variable_texts.select(*MAPPER, "variable"))
+    fields = delivered.select(*MAPPER, "field", F.lit(False).alias("names_variable")).union(
+        variable_texts.select(*MAPPER, "variable", F.lit(True))
+    )
     texts = output_texts.dropna().unionByName(variable_texts.dropna(), allowMissingColumns=True)
     uses = snapshot(
-        join_mentions(fields.dropna(), texts, MAPPER, F.col("field"), "expression", whole_word=True)
-        .drop("expression")
-        .withColumn("scope", F.struct(*MAPPER))
-        .withColumn("node", F.struct(*MAPPER, "field"))
+        join_mentions(
+            fields.dropna(), texts, MAPPER, F.col("field"), "expression", whole_word=True
+        ).drop("expression")
     ).rows
+    by_outputs, names_variable = uses.where(F.col("variable").isNull()), F.col("names_variable")
+    scope, node = F.struct(*MAPPER).alias("scope"), F.struct(*MAPPER, "field")
+    # Only a variable leads any further, so the fields that an output names itself need no search.
     reached = reachable(
-        uses.where(F.col("variable").isNull()).select(
-            "scope", F.struct(*_RECEIVING_COLUMN).alias("origin"), "node"
+        by_outputs.where(names_variable).select(
+            scope, F.struct(*_RECEIVING_COLUMN).alias("origin"), node.alias("node")
         ),
         uses.where(F.col("variable").isNotNull()).select(
-            "scope",
+            scope,
             F.struct(*MAPPER, F.col("variable").alias("field")).alias("source"),
-            F.col("node").alias("target"),
+            node.alias("target"),
         ),
     )
-    return reached.select("origin.*", "node.field")
+    direct = by_outputs.where(~names_variable).select(*_RECEIVING_COLUMN, "field")
+    return direct.unionByName(reached.select("origin.*", "node.field"))
 
 
 def column_links(
