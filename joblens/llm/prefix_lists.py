@@ -33,14 +33,41 @@ def reaches(overlap: Column, size: Column, other_size: Column, percent: int) ->
     return 100 * overlap >= percent * (size + other_size - overlap)
 
 
-def _occurrences(segments: DataFrame) -> DataFrame:
-    return segments.select("node", "size", F.explode("shingles").alias("shingle"))
+def _held_bundles(segments: DataFrame) -> DataFrame:
+    """Each node's bundles: their least ``shingle``, ``weight`` in shingles and ``count`` of sets.
+
+    One shuffle of the shingles serves both to find the bundles and to hand them to their holders.
+    Spark shares it only while both uses read the same rows and columns.
+    """
+    occurrences = (
+        segments.select("node", "size", F.explode("shingles").alias("shingle"))
+        .where(F.col("shingle").isNotNull())
+        .repartition("shingle")
+    )
+    # The holders of a shingle are told by a digest of 128 bits that ignores their order.
+    halves = ("holders_low", "holders_high")
+    digest = (F.bit_xor(F.xxhash64("node", "size", F.lit(half))).alias(half) for half in halves)
+    bundles = (
+        occurrences.groupBy("shingle")
+        .agg(F.count("*").alias("count"), *digest)
+        .where(F.col("count") > 1)
+        .groupBy("count", *halves)
+        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+        .drop(*halves)
+    )
+    return occurrences.join(bundles, "shingle")
 
 
 def _commonest_first() -> WindowSpec:
     return Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
 
 
+def _placed(held: DataFrame) -> DataFrame:
+    """Give each bundle of a node its ``place``: the node's shingles from that bundle on."""
+    so_far = _commonest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return held.withColumn("place", F.sum("weight").over(so_far))
+
+
 def _list_sizes(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each list's ``members``, its ``largest`` label, its ``strays`` and their comparisons."""
     return (
@@ -66,8 +93,8 @@ class PrefixLists:
     """
 
     def __init__(self, segments: DataFrame, percent: int):
-        self._segments, self._percent = segments, percent
-        self._bundles = snapshot(self._find_bundles()).rows
+        self._percent = percent
+        self._held = snapshot(_held_bundles(segments)).rows
         self.members = snapshot(self._first_lists()).rows
 
     def contested(self, labels: DataFrame) -> DataFrame:
@@ -107,30 +134,9 @@ class PrefixLists:
             "list", "node", "size", "rest", "label", "members", "largest"
         )
 
-    def _find_bundles(self) -> DataFrame:
-        """Each bundle's least ``shingle``, its ``weight`` in shingles and its ``count`` of sets."""
-        # The holders of a shingle are told by a digest of 128 bits that ignores their order.
-        halves = ("holders_low", "holders_high")
-        digest = (F.bit_xor(F.xxhash64("node", F.lit(half))).alias(half) for half in halves)
-        return (
-            _occurrences(self._segments)
-            .groupBy("shingle")
-            .agg(F.count("*").alias("count"), *digest)
-            .where(F.col("count") > 1)
-            .groupBy("count", *halves)
-            .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
-            .drop(*halves)
-        )
-
-    def _placed(self, segments: DataFrame) -> DataFrame:
-        """The bundles of each node. A ``place`` counts the node's shingles from that bundle on."""
-        so_far = _commonest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        held = _occurrences(segments).join(self._bundles, "shingle")
-        return held.withColumn("place", F.sum("weight").over(so_far))
-
     def _first_lists(self) -> DataFrame:
         prefixes = snapshot(
-            self._placed(self._segments)
+            _placed(self._held)
             .select(F.col("shingle").alias("list"), "node", "size", F.col("place").alias("rest"))
             .where(100 * F.col("rest") >= self._percent * F.col("size"))
         ).rows
@@ -159,7 +165,7 @@ class PrefixLists:
             _commonest_first().rowsBetween(-LOOKAHEAD, -1)
         )
         end = F.struct(F.lit(None).cast("long").alias("shingle"), F.lit(0).alias("place"))
-        return self._placed(self._segments.join(nodes, "node", "left_semi")).select(
+        return _placed(self._held.join(nodes, "node", "left_semi")).select(
             "node",
             "place",
             (F.col("place") - F.col("weight")).alias("after"),
