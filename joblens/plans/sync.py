@@ -5,7 +5,7 @@ go, and a superseded version can become current again. An audit row derives from
 of one name, so only the names whose current file changed are shredded and replaced.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import takewhile
@@ -162,6 +162,15 @@ class Sync(Ingest):
         nearby = self.store.read(source, self.store.warehouse.partitions_of(source.name, names))
         return self._replacing(copy, workspace.JOB_ITEM, derive(keep_matching(nearby, names)))
 
+    def _replaced_names(self) -> dict[Table, DataFrame]:
+        """For each table that is not replaced whole, the names whose rows may have changed."""
+        if self._changed is None:
+            return {}
+        kinds = {load.table: load.kind for load in self.recipes if not self._is_whole(load)}
+        for copy in (tables.CLEANED_PARAMETERS, tables.BUSINESS_COLUMNS):
+            kinds[copy] = workspace.JOB_ITEM
+        return {table: self._changed[kind].lookup for table, kind in kinds.items()}
+
     def synchronise(self) -> DataFrame:
         """Do or finish the run, free what it replaced, and report what it changed."""
         warehouse = self.store.warehouse
@@ -179,19 +188,29 @@ class Sync(Ingest):
             run_id=self.entry.id,
         )
         before = warehouse.before([run.id for run in self._open_runs])
-        report = snapshot(_differences(before, warehouse)).rows
+        report = snapshot(_differences(before, warehouse, self._replaced_names())).rows
         warehouse.ledger.finish(self.entry)
         for table in (PARSED_FILES, SWITCHED_OFF.name, *(table.name for table in AUDIT_TABLES)):
             warehouse.free(table)
         return report.select(F.lit(self.entry.number).alias("run_number"), "*")
 
 
-def _differences(before: Warehouse, after: Warehouse) -> DataFrame:
-    """Each table's rows per project, and those gained and lost in its rewritten partitions."""
+def _differences(
+    before: Warehouse, after: Warehouse, replaced: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
+    """Each table's rows per project, and those gained and lost in its rewritten partitions.
+
+    Where the ``replaced`` names of a table are known, only their rows are compared, since the rest
+    of a partition was copied as it was. A new table has gained all its rows, so none are compared.
+    """
     sizes, signed_rows = [], []
     for table in AUDIT_TABLES:
         name = F.lit(table.name).alias("table_name")
-        sizes.append(after.read(table.name, table.schema).select(name, "nameproject"))
+        is_new = not before.has(table.name)
+        gained = F.lit(int(is_new)).alias("net")
+        sizes.append(after.read(table.name, table.schema).select(name, "nameproject", gained))
+        if is_new:
+            continue
         rewritten = after.changed_since(table.name, before.version(table.name))
         shown = (column for column in table.column_names if column not in tables.BOOKKEEPING)
         text = F.to_json(F.struct(*shown), {"timestampNTZFormat": "yyyyMMddHHmmssSSSSSS"})
@@ -199,9 +218,11 @@ def _differences(before: Warehouse, after: Warehouse) -> DataFrame:
         for state, sign in ((before, -1), (after, 1)):
             if state.has(table.name) and rewritten != frozenset():
                 rows = state.read(table.name, table.schema, partitions=rewritten)
+                if replaced and table in replaced:
+                    rows = rows.join(replaced[table].toDF(table.owner), table.owner, "left_semi")
                 signed_rows.append(rows.select(name, "nameproject", row, F.lit(sign).alias("net")))
 
-    tallies = union_all(*sizes).select("*", F.lit(1).alias("rows"), F.lit(0).alias("net"))
+    tallies = union_all(*sizes).select("*", F.lit(1).alias("rows"))
     if signed_rows:
         distinct_rows = union_all(*signed_rows).groupBy("table_name", "nameproject", "row")
         tallies = union_all(tallies, distinct_rows.agg(F.sum("net").alias("net")).drop("row"))
