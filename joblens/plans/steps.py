@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -68,10 +68,16 @@ def run_steps(warehouse: Warehouse, *phases: Sequence[Step], run_id: str | None
     the rest of its phase still runs; later phases, which may depend on it, do not.
     """
     run_id = run_id or uuid.uuid4().hex
-    in_thread = inheritable_thread_target(warehouse.spark)
+
+    def start(step: Step) -> Future:
+        # Tasks get the session's settings from their thread's properties, which a query resets when
+        # it ends. Each wrapper has its own copy of them, so no two steps may share a wrapper.
+        in_thread = inheritable_thread_target(warehouse.spark)
+        return pool.submit(in_thread(_run_step), warehouse, step, run_id)
+
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
         for phase in _unfinished(warehouse, phases, run_id):
-            runs = {s.table: pool.submit(in_thread(_run_step), warehouse, s, run_id) for s in phase}
+            runs = {step.table: start(step) for step in phase}
             errors = {table: run.exception() for table, run in runs.items() if run.exception()}
             for table, error in errors.items():
                 log.error("writing %s failed", table, exc_info=error)
