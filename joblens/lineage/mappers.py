@@ -78,7 +78,7 @@ class Mappers:
         def in_buckets(rows: DataFrame) -> DataFrame:
             if measured.large.count:
                 rows = rows.join(large, list(COMPONENT), "left_anti")
-            return bucketed_snapshot(rows, COMPONENT, buckets)
+            return bucketed_snapshot(rows, COMPONENT, buckets, in_order=True)
 
         written = side_by_side(spark, *(partial(in_buckets, rows) for rows in stored.values()))
         ordinary = replace(self, read=dict(zip(stored, written)).get, is_colocated=True)

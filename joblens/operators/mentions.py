@@ -116,11 +116,13 @@ def join_colocated_mentions(
     """Like ``join_mentions``, without any shuffle, for small scopes that are bucketed alike."""
     own_scope = {column: f"_text_{column}" for column in scope}
     conditions = [F.col(column) == F.col(own) for column, own in own_scope.items()]
-    conditions.append(mentions(text, name))
+    conditions.append(mentions(text, "_name"))
     if whole_word:
-        conditions.append(mentions(text, name, whole_word=True))
-    texts = texts.withColumnsRenamed(own_scope)
-    return never_broadcast(names.distinct()).join(texts, conditions, how).drop(*own_scope.values())
+        conditions.append(mentions(text, "_name", whole_word=True))
+    # Inside the join's condition, a name would be put together anew for every text of its scope.
+    names = names.distinct().withColumn("_name", name)
+    texts = texts.where(F.col(text).contains(".")).withColumnsRenamed(own_scope)
+    return never_broadcast(names).join(texts, conditions, how).drop("_name", *own_scope.values())
 
 
 def join_mentions(

@@ -87,7 +87,10 @@ def business_columns_step(store: AuditStore) -> Step:
 
     def merged(columns: DataFrame, partitions: Partitions) -> DataFrame:
         incoming = upkeep.business_columns(columns)
-        return loads.merge_rows(copy, store.read(copy, partitions), incoming)
+        # A merged table has one row per key already, so its first copy needs no shuffle.
+        is_merged = store.warehouse.note(tables.SCHEMA_COLUMNS.name) == loads.MERGED
+        mode = loads.Mode.APPEND if is_merged and not store.has(copy) else loads.Mode.UPSERT
+        return loads.merge_rows(copy, store.read(copy, partitions), incoming, mode)
 
     return _copy_step(store, "refresh", tables.SCHEMA_COLUMNS, copy, merged)
 

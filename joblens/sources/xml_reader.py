@@ -48,6 +48,12 @@ class Elements:
     def prefixed(self) -> list[list[str]]:
         return [name.split(":") for name in self.attributes.split() if ":" in name]
 
+    @cached_property
+    def tags(self) -> list[str] | None:
+        """The steps of a path that names only child after child; None for any other."""
+        steps = self.path.split("/")
+        return steps if self.nested is None and all(map(str.isalnum, steps)) else None
+
 
 Layout = Mapping[str, Elements]
 
@@ -72,6 +78,12 @@ def prune(layout: Layout, wanted: Collection[str]) -> Layout:
 
 
 def _find(parent: ElementTree.Element, elements: Elements) -> list[ElementTree.Element]:
+    if tags := elements.tags:
+        # ElementTree looks for a single tag in C, but follows a path in Python.
+        found = parent.findall(tags[0])
+        for tag in tags[1:]:
+            found = [child for element in found for child in element.findall(tag)]
+        return found
     found = [match for path in elements.path.split("|") for match in parent.findall(path)]
     if elements.nested is None:
         return found
@@ -89,8 +101,10 @@ def _record(element: ElementTree.Element, declared: Elements) -> dict:
         values = [value for key, value in record.items() if key.endswith("}" + name)]
         record[f"{prefix}_{name}"] = values[0] if values else None
     for name, part in declared.parts.items():
-        is_leaf = not (part.parts or part.prefixed)
-        record[name] = [m.attrib if is_leaf else _record(m, part) for m in _find(element, part)]
+        if found := _find(element, part):
+            is_leaf = not (part.parts or part.prefixed)
+            found = [match.attrib if is_leaf else _record(match, part) for match in found]
+        record[name] = found
     return record
 
 
